@@ -48,8 +48,8 @@ def stars(p_value: str) -> Column:
 
 
 def nth_label(number: str, labels: Sequence[str]) -> Column:
-    """The label at the place, from 1, that the column ``number`` gives."""
-    return F.expr(f"element_at({array(map(literal, labels))}, {quote(number)})")
+    """The label at the place, from 1, that the column ``number`` gives; null stays null."""
+    return F.expr(f"get({array(map(literal, labels))}, {quote(number)} - 1)")
 
 
 def slug(name: str) -> Column:

@@ -25,11 +25,13 @@ from arealens.operators.reshape import melt_pairs, name_at_sql, union_tagged
 from arealens.operators.summaries import describe, per_column
 from arealens.runtime.lookups import materialize
 from arealens.runtime.storage import stage
-from arealens.runtime.tasks import concurrently
+from arealens.runtime.tasks import once
 
 # A column that is not a measure is a category if it has at most this many values.
-MAX_CATEGORIES = 50
+MAX_CATEGORIES = 100
 VALUES_LISTED = 10
+HISTOGRAM_BINS = 50
+INTERACTION_BINS = 10
 HIGH_ASSOCIATION = 0.9
 
 # Alerts over a row of the variables table: the condition, and the figure to show with it.
@@ -38,7 +40,7 @@ ALERTS = {
     "missing": ("n > 0 AND missing_rate > 0.01", "missing_rate"),
     "constant": ("n_unique = 1", "n"),
     "unique": ("n > 1 AND n_unique = n", "n_unique"),
-    "high_cardinality": (f"data_type = 'string' AND n_unique > {MAX_CATEGORIES}", "n_unique"),
+    "high_cardinality": ("data_type = 'string' AND n_unique > 50", "n_unique"),
     "imbalance": ("n_unique > 1 AND top_freq > 0.9 * n", "top_freq / n"),
     "zeros": ("n_zeros > 0.01 * n", "n_zeros / n"),
     "infinite": ("n_infinite > 0", "n_infinite"),
@@ -149,21 +151,16 @@ def describe_all(
     )
 
 
-def repeated_rows(df: DataFrame, id_col: str) -> DataFrame:
-    """Sets of rows that differ only in ``id_col``: ``first_id``, ``last_id``, ``n_copies`` and the
-    shared values.
+def repeated_rows(df: DataFrame, id_col: str | None = None) -> DataFrame:
+    """Sets of equal rows with their ``n_copies``. ``id_col`` is left out of the comparison, and
+    its range in each set is given as ``first_id`` and ``last_id``.
     """
-    shared = [quote(col) for col in df.columns if col != id_col]
+    span = [F.min(id_col).alias("first_id"), F.max(id_col).alias("last_id")] if id_col else []
     return (
         null_sentinels(df, tokens=())
-        .groupBy(*shared)
-        .agg(
-            F.min(id_col).alias("first_id"),
-            F.max(id_col).alias("last_id"),
-            F.count("*").alias("n_copies"),
-        )
+        .groupBy(*(quote(col) for col in df.columns if col != id_col))
+        .agg(*span, F.count("*").alias("n_copies"))
         .where("n_copies > 1")
-        .select("first_id", "last_id", "n_copies", *shared)
     )
 
 
@@ -180,37 +177,39 @@ def associations(df: DataFrame, measures: Sequence[str], categories: Sequence[st
 
 
 def profile(
-    df: DataFrame, id_col: str | None = None, ids: Sequence[str] = (), minimal: bool = False
+    df: DataFrame, ids: Sequence[str] = (), minimal: bool = False
 ) -> dict[str, Callable[[], DataFrame]]:
     """The automatic profile of a table, as named tables for ``sinks.write_bundle``.
 
     It covers variables, alerts, frequent and extreme values, histograms and gaps. Unless
-    ``minimal``, it adds associations, interactions, the correlation of gaps and, given
-    ``id_col``, repeated rows. Numbers in ``id_col`` and ``ids`` are not treated as measures.
+    ``minimal``, it adds associations, interactions, the correlation of gaps and repeated rows.
+    ``ids`` are keys rather than measures, and the first of them identifies a row.
     """
-    measures = columns_of_kind(df, "number", exclude=[id_col, *ids])
-    frequencies = stage(value_frequencies(df))
-    jobs = [lambda: materialize(_variables(df, measures, frequencies))]
-    if not minimal:
-        categories = _categories(df, measures, frequencies)
-        jobs.append(lambda: materialize(associations(df, measures, categories)))
-    variables, *linked = concurrently(df.sparkSession, *jobs)
-
+    measures = columns_of_kind(df, "number", exclude=ids)
+    frequencies = once(lambda: stage(value_frequencies(df)))
+    variables = once(lambda: materialize(_variables(df, measures, frequencies())))
     tables = {
-        "variables": lambda: variables,
-        "alerts": lambda: _alerts(variables, *linked),
-        "frequent_values": lambda: _listed(frequencies, [F.desc("n_rows"), "text", "number"]),
-        "extreme_values": lambda: _extreme_values(frequencies, measures),
-        "histograms": lambda: histogram(df, measures, bins=MAX_CATEGORIES),
+        "variables": variables,
+        "alerts": lambda: _alerts(variables()),
+        "frequent_values": lambda: _listed(frequencies(), [F.desc("n_rows"), "text", "number"]),
+        "extreme_values": lambda: _extreme_values(frequencies(), measures),
+        "histograms": lambda: histogram(df, measures, HISTOGRAM_BINS),
         "missing": lambda: missing_summary(df, only_missing=False),
     }
-    if not minimal:
-        tables["associations"] = lambda: linked[0]
-        tables["interactions"] = lambda: pair_grid(df, measures, bins=10)
-        tables["missing_correlations"] = lambda: missing_corr(df)
-        if id_col:
-            tables["repeated_rows"] = lambda: repeated_rows(df, id_col)
-    return tables
+    if minimal:
+        return tables
+
+    @once
+    def linked() -> DataFrame:
+        return materialize(associations(df, measures, _categories(df, [*ids, *measures])))
+
+    return tables | {
+        "associations": linked,
+        "alerts": lambda: _alerts(variables(), linked()),
+        "interactions": lambda: pair_grid(df, measures, INTERACTION_BINS),
+        "missing_correlations": lambda: missing_corr(df),
+        "repeated_rows": lambda: repeated_rows(df, *ids[:1]),
+    }
 
 
 def _variables(df: DataFrame, measures: Sequence[str], frequencies: DataFrame) -> DataFrame:
@@ -230,9 +229,9 @@ def _variables(df: DataFrame, measures: Sequence[str], frequencies: DataFrame) -
     return describe_all(df, measures, frequencies).join(shapes, "column_name", "left")
 
 
-def _categories(df: DataFrame, measures: Sequence[str], frequencies: DataFrame) -> list[str]:
-    others = [col for col in df.columns if col not in measures]
-    counts = frequencies.where(F.col("column_name").isin(others)).groupBy("column_name").count()
+def _categories(df: DataFrame, exclude: Sequence[str]) -> list[str]:
+    others = [col for col in df.columns if col not in exclude]
+    counts = value_frequencies(df, others).groupBy("column_name").count()
     few = counts.where(f"count BETWEEN 2 AND {MAX_CATEGORIES}").agg(F.collect_set("column_name"))
     return sorted(few.first()[0])
 

@@ -112,7 +112,8 @@ def quantile_significance(df: DataFrame, model: QuantileModel, alpha: float = 0.
     quartiles = attach(quantile_edges(residuals, "residual", [0.25, 0.75], keys), groups, fit.by)
     bandwidths = materialize(_bandwidths(quartiles, alpha).select(*keys, "n", "terms", "bandwidth"))
 
-    side = "IF(residual > 0, tau, 1 - tau)"
+    # The line passes through some rows, and the solver's last digits must not decide their side.
+    side = "IF(residual > 1e-6 * bandwidth, tau, 1 - tau)"
     kernel = "0.75D * greatest(1 - pow(residual / bandwidth, 2), 0) / bandwidth"
     roots = array(f"sqrt(sum(pow(weight{j} * {side}, 2)))" for j in range(len(terms) + 1))
     sandwich = (

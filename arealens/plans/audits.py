@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from arealens.operators.cleaning import columns_of_kind, null_sentinels
 from arealens.operators.distributions import box_stats, histogram
@@ -36,6 +37,7 @@ def run_missing_study(
         "patterns": lambda: missing_patterns(cleared, pattern_cols),
         "indicators": lambda: missing_matrix(cleared, ids),
         "indicator_correlations": lambda: missing_corr(cleared),
+        "filled": filled,
         "missing_after": lambda: missing_summary(filled(), only_missing=False),
     }
     write_bundle(df.sparkSession, tables, output_dir)
@@ -57,15 +59,10 @@ def run_distribution_study(df: DataFrame, output_dir: str, ids: Sequence[str] =
     return histograms()
 
 
-def run_profile_report(
-    df: DataFrame, output_dir: str, id_col: str | None = None, ids: Sequence[str] = ()
-) -> DataFrame:
+def run_profile_report(df: DataFrame, output_dir: str, ids: Sequence[str] = ()) -> DataFrame:
     """Publish the full automatic profile of a table; return each variable with its alerts."""
-    tables = profile(df, id_col, ids)
+    tables = profile(df, ids)
     write_bundle(df.sparkSession, tables, output_dir)
-    alerts = tables["alerts"]().groupBy("column_name").agg({"alert": "collect_set"}).toDF("column_name", "raised")
-    return (
-        tables["variables"]()
-        .join(alerts, "column_name", "left")
-        .selectExpr("* EXCEPT (raised)", "array_join(sort_array(raised), ', ') AS alerts")
-    )
+    listed = F.expr("array_join(sort_array(collect_set(alert)), ', ') AS alerts")
+    alerts = tables["alerts"]().groupBy("column_name").agg(listed)
+    return tables["variables"]().join(alerts, "column_name", "left")

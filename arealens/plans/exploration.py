@@ -166,7 +166,7 @@ def run_tradeoff_study(areas: DataFrame, output_dir: str) -> DataFrame:
 
 def _profile_sample(areas: DataFrame, output_dir: str) -> None:
     sample = materialize(sample_n(areas, PROFILE_SAMPLE_ROWS, ROW_ID).drop("draw_no", "sampled"))
-    tables = profile(sample, ROW_ID, ["district_id"], minimal=True)
+    tables = profile(sample, [ROW_ID, "district_id"], minimal=True)
     tables["missing_indicators"] = lambda: missing_matrix(sample, [ROW_ID])
     write_bundle(areas.sparkSession, tables, output_dir)
 

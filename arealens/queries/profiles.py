@@ -28,7 +28,7 @@ def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Publish the full automatic profile; return each column's figures with its alerts."""
     areas = read_table(spark, data_dir, "areas")
     folder = output_dir or new_folder(spark, "profile-report")
-    return audits.run_profile_report(areas, folder, ROW_ID, ["district_id"])
+    return audits.run_profile_report(areas, folder, [ROW_ID, "district_id"])
 
 
 def distribution_study(

@@ -36,15 +36,17 @@ def materialize(summary: DataFrame) -> DataFrame:
 def attach(df: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of ``summary`` to the rows of their group (``how``: inner or left).
 
-    A null key is a group like any other. Without keys, ``summary`` has at most one row.
+    A null key is a group like any other. Without keys there is a single group, whose figures
+    reach the rows as a scalar subquery.
     """
     summary = materialize(summary)
     if by:
         return join_groups(df, F.broadcast(summary) if summary.isLocal() else summary, by, how)
-    attached = df.withColumn("_summary", summary.selectExpr("struct(*)").scalar())
-    if how == "inner" and not summary.take(1):
-        attached = attached.where("false")
-    return attached.selectExpr("* EXCEPT (_summary)", "_summary.*")
+    if len(summary.take(2)) == 1:
+        figures = summary.selectExpr("struct(*)").scalar().alias("_figures")
+        return df.select("*", figures).selectExpr("* EXCEPT (_figures)", "_figures.*")
+    variants = summary.selectExpr("collect_list(struct(*))").scalar()
+    return df.select("*", F.inline(variants) if how == "inner" else F.inline_outer(variants))
 
 
 def join_groups(

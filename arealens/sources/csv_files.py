@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +14,11 @@ from arealens.functions.sql import quote
 from arealens.operators.cleaning import CleaningSpec, clean, null_sentinels
 from arealens.operators.ranking import top_k
 from arealens.runtime.lookups import attach
-from arealens.runtime.storage import exists
+from arealens.runtime.storage import find_file
 from arealens.sources.csv_text import inferred_type_sql, split_records
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def read_csv(
     spark: SparkSession,
@@ -55,31 +57,25 @@ def search_roots(
 ) -> DataFrame:
     """Look for the expected files (``manifest``: tag value to file names) in ordered folders.
 
-    Gives ``file_id``, the ``tag``, ``file_name``, ``root_rank`` from 1 and ``content`` for each copy
-    found. Each expected file also has a row without content, so absent files can be reported.
+    Gives one row per expected file and root: ``file_id``, the ``tag``, ``file_name``,
+    ``root_rank`` from 1, and ``content``, which is null where that root lacks the file.
     """
-    wanted = [
-        (key, name)
+    searched = [
+        (key, name, rank, *(find_file(spark, f"{root}/{name}") or (None, None)))
         for key, names in manifest.items()
         for name in ([names] if isinstance(names, str) else names)
+        for rank, root in enumerate(roots, start=1)
     ]
-    slots = len(roots) + 1
-    expected = spark.createDataFrame(
-        [(place * slots, *entry) for place, entry in enumerate(wanted)],
-        f"first_id bigint, {quote(tag)} string, file_name string",
-    )
-    copies = [expected.selectExpr("*", f"{slots} AS root_rank", "string(NULL) AS content")]
-    for rank, root in enumerate(roots, start=1):
-        if paths := [path for name in {n for _, n in wanted} if exists(spark, path := f"{root}/{name}")]:
-            found = spark.read.text(paths, wholetext=True).selectExpr(
-                "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-                f"{rank} AS root_rank",
-                "value AS content",
-            )
-            copies.append(attach(found, expected, ["file_name"]))
-    return reduce(DataFrame.unionByName, copies).selectExpr(
-        "first_id + root_rank AS file_id", quote(tag), "file_name", "root_rank", "content"
+    listing = spark.createDataFrame(
+        [(file_id, *entry) for file_id, entry in enumerate(searched, start=1)],
+        f"file_id bigint, {quote(tag)} string, file_name string, root_rank int, path string, size bigint",
     )
+    files = listing.where("size IS NULL OR size = 0").selectExpr("*", "IF(size = 0, '', NULL) AS content")
+    if patterns := {_GLOB_CHARACTER.sub(r"\\\g<0>", path) for *_, path, size in searched if size}:
+        contents = spark.read.format("binaryFile").load(sorted(patterns))
+        texts = contents.selectExpr("path", "string(content) AS content")
+        files = files.unionByName(attach(texts, listing, ["path"]))
+    return files.drop("path", "size")
 
 
 def first_copies(files: DataFrame, tag: str) -> DataFrame:
