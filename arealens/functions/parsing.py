@@ -36,9 +36,14 @@ def is_number_sql(text: str) -> str:
     return f"({text} RLIKE {literal(_DECIMAL)} AND abs(try_cast({text} AS DOUBLE)) < double('inf'))"
 
 
+def to_number_sql(text: str) -> str:
+    """The text of :func:`to_number`, for the expression ``text``."""
+    return f"IF({is_number_sql(text)}, try_cast({text} AS DOUBLE), NULL)"
+
+
 def to_number(name: str) -> Column:
     """Read decimals such as ``+3``, ``.25`` or ``1.2e+03``, but not ``1,250`` or ``12%``."""
-    return F.expr(f"IF({is_number_sql(quote(name))}, try_cast({quote(name)} AS DOUBLE), NULL)")
+    return F.expr(to_number_sql(quote(name)))
 
 
 def to_time(name: str, formats: Sequence[str] = ()) -> Column:

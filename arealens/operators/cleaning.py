@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arealens.functions.numeric import finite, finite_sql, is_finite_sql, round_half_even
-from arealens.functions.parsing import null_tokens_sql, ordered_category, to_number, to_time
-from arealens.functions.sql import quote
+from arealens.functions.parsing import null_tokens_sql, ordered_category, to_number_sql, to_time
+from arealens.functions.sql import array, quote
 
 KINDS = {
     "number": (T.NumericType,),
@@ -63,17 +63,19 @@ def clean(df: DataFrame, spec: CleaningSpec) -> DataFrame:
     that are already typed keep their values, so cleaning twice changes nothing.
     """
     text = columns_of_kind(df, "text")
-    cleaned = {
-        name: to_number(name) if name in text else finite(name)
-        for name in present(df, spec.numbers)
-    }
+    unread = [name for name in spec.numbers if name in text]
+    # One loop over all cells of a row: a copy of the number test per column is too much to compile.
+    cells = f"CAST({array(map(quote, unread))} AS ARRAY<STRING>)"
+    numbers = F.expr(f"transform({cells}, _cell -> {to_number_sql('_cell')})")
+    cleaned = {name: finite(name) for name in present(df, spec.numbers) if name not in text}
+    cleaned |= {name: F.expr(f"get(_numbers, {place})") for place, name in enumerate(unread)}
     cleaned |= {name: to_time(name) for name in spec.times if name in text}
     cleaned |= {
         name: ordered_category(name, levels)
         for name, levels in spec.categories.items()
         if name in text
     }
-    return df.withColumns(cleaned)
+    return df.withColumn("_numbers", numbers).withColumns(cleaned).drop("_numbers")
 
 
 def null_sentinels(df: DataFrame, tokens: Sequence[str] = ("?",)) -> DataFrame:
@@ -97,6 +99,15 @@ def complete_cases(df: DataFrame, cols: Sequence[str], how: str = "any") -> Data
     return df.where(is_complete_sql(df, cols, how))
 
 
+def complete_numbers(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` and ``cols`` of the rows complete in ``cols``, which become doubles.
+
+    Spark is told that these cannot be null, which halves the code it generates for arithmetic.
+    """
+    numbers = (f"coalesce(double({quote(col)}), 0) AS {quote(col)}" for col in cols)
+    return complete_cases(df, cols).selectExpr(*map(quote, keep), *numbers)
+
+
 def round_numeric(df: DataFrame, digits: int) -> DataFrame:
     """Round every floating-point column half to even, for presentation."""
     return df.withColumns(

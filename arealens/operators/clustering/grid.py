@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.sql import array, quote
+from arealens.runtime.expressions import computed_once
 from arealens.runtime.lookups import attach, materialize
 
 # Cells allowed per group. Larger groups fill more of the sparse outer cells, so their allowance
@@ -26,20 +27,28 @@ _WIDTHS = (0, 2**-20, 2**-13, 2**-9, 2**-6, 2**-4, 0.125, 0.25, 0.35, 0.5, 0.7,
 
 
 def grid_widths(points: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """For each group, the finest cell ``width`` that keeps it within its allowance of cells."""
-    allowance = f"least({MAX_CELLS}, {MIN_CELLS} * greatest(1, pow(n / 2e4, 0.25D)))"
+    """For each group, the finest cell ``width`` that keeps it within its allowance of cells.
+
+    The occupied cells of each width are estimated from those whose hash is in the lowest 64th.
+    """
+    widths = array(f"{width!r}D" for width in _WIDTHS)
+    hashed = (
+        _companded(points, features)
+        .selectExpr("*", f"explode({widths}) AS width")
+        .selectExpr(*by, "width", f"{_cell_sql(features)} AS cell")
+    )
+    allowance = f"least({MAX_CELLS}, {MIN_CELLS} * greatest(1, pow(max(n) / 2e4, 0.25D)))"
     # Exact coordinates carry rounding noise, so their count must never be what tips the choice.
-    fits = f"cells * IF(width = 0, 2, 1) <= {allowance}"
+    too_many = f"grid.cells * IF(grid.width = 0, 2, 1) > {allowance}"
+    too_fine = f"array_max(filter(collect_list(struct(width, cells)), grid -> {too_many}).width)"
+    finest = f"array_min(filter({widths}, candidate -> candidate > coalesce({too_fine}, -1)))"
     return materialize(
-        _companded(points, features)
-        .selectExpr("*", f"explode({array(f'{width!r}D' for width in _WIDTHS)}) AS width")
+        computed_once(hashed, "cell")
+        .where(f"cell >>> 58 = 0 OR width = {_WIDTHS[-1]}")
         .groupBy(*by, "width")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr(f"approx_count_distinct({_cell_sql(features)}, 0.1D) AS cells"),
-        )
+        .agg(F.expr("count(*) AS n"), F.expr("64 * approx_count_distinct(cell, 0.1D) AS cells"))
         .groupBy(*by)
-        .agg(F.expr(f"coalesce(min(IF({fits}, width, NULL)), max(width)) AS width"))
+        .agg(F.expr(f"coalesce({finest}, {_WIDTHS[-1]}) AS width"))
     )
 
 
@@ -74,7 +83,7 @@ def _companded(points: DataFrame, features: Sequence[str]) -> DataFrame:
         f"signum({quote(name)}) * asinh(abs({quote(name)})) AS _axis{i}"
         for i, name in enumerate(features)
     )
-    return points.selectExpr("*", *axes)
+    return computed_once(points.selectExpr("*", *axes), *(f"_axis{i}" for i in range(len(features))))
 
 
 def _cell_sql(features: Sequence[str]) -> str:

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.sql import array, quote
-from arealens.operators.cleaning import complete_cases, is_complete_sql
+from arealens.operators.cleaning import complete_numbers, is_complete_sql
 from arealens.operators.clustering.grid import grid_cells, grid_widths, read_cells
+from arealens.runtime.expressions import computed_once
 from arealens.runtime.lookups import attach, materialize
 from arealens.runtime.tasks import solve_groups
 
@@ -28,15 +29,17 @@ RESTARTS = 5
 TRIAL_STEPS = 8
 MAX_CELL_STEPS = 300
 
+_N_POINTS = "aggregate(sizes, 0L, (total, size) -> total + size)"
+
 
 @dataclass(frozen=True)
 class KMeansModel:
     """One row of ``table`` per group and ``k``.
 
-    A point belongs to the nearest of ``centers``. ``means`` and ``sizes`` describe the clusters
-    that this gives, and ``converged`` says that moving the centres to the means would change next
-    to nothing. ``n_distinct`` counts the distinct points of groups that have few. Clusters are
-    numbered from 0 along the first feature, and the numbers mean nothing across groups.
+    A point belongs to the nearest of ``centers``. ``means``, ``sizes``, ``distortion`` and
+    ``inertia`` describe the clusters that this gives, and ``converged`` says that moving the
+    centres to the means would change next to nothing. ``n_distinct`` counts the distinct points of
+    groups that have few. Clusters are numbered from 0, and the numbers mean nothing across groups.
     """
 
     table: DataFrame
@@ -63,7 +66,7 @@ def kmeans(
     once at most the share ``tolerance`` of a group's points is nearer to another cluster's mean
     than to its own. The result does not depend on how the rows are ordered or split.
     """
-    points = complete_cases(df, features)
+    points = complete_numbers(df, features, by)
     widths = grid_widths(points, features, by)
     cells = grid_cells(points, features, by, widths)
     counts = [k] if isinstance(k, int) else list(k)
@@ -75,8 +78,13 @@ def kmeans(
     schema = "k int, n_distinct bigint, means array<array<double>>"
     seeds = solve_groups(cells, by, partial(_seed, counts, seed), schema, heavy=True)
 
-    points = points.select(*by, *features)
-    state = seeds.selectExpr("*", "slice(means, 1, 0) AS centers", "array_repeat(0L, 0) AS sizes")
+    state = seeds.selectExpr(
+        "*",
+        "slice(means, 1, 0) AS centers",
+        "array_repeat(0L, 0) AS sizes",
+        "0D AS distortion",
+        "0D AS inertia",
+    )
     finished = []
     for passes_left in reversed(range(max_passes)):
         result = materialize(_lloyd_step(points, state, features, by, max_k, tolerance))
@@ -93,19 +101,16 @@ def assign_clusters(df: DataFrame, model: KMeansModel, how: str = "inner") -> Da
 
     Rows that cannot be clustered are dropped, or with ``how="left"`` kept without a cluster.
     """
-    rows = complete_cases(df, model.features) if how == "inner" else df
-    centres = model.table.selectExpr(
-        *model.by, "k", f"{_flat('centers', model.features, model.max_k)} AS _centers", "means"
-    )
-    labelled = _with_nearest(attach(rows, centres, model.by, how), "_centers", model.features, model.max_k)
-    offsets = (
-        f"pow({quote(name)} - means[cluster_id][{i}], 2)" for i, name in enumerate(model.features)
-    )
-    return labelled.selectExpr(
+    features = model.features
+    complete = is_complete_sql(df, features)
+    rows, usable = (df.where(complete), "true") if how == "inner" else (df, complete)
+    centres = model.table.selectExpr(*model.by, "k", *_flat(features, model.max_k))
+    labelled = _with_nearest(attach(rows, centres, model.by, how), "_centers", features, model.max_k)
+    return computed_once(labelled, "_centers_nearest").selectExpr(
         *map(quote, df.columns),
         "k",
-        f"IF({is_complete_sql(df, model.features)}, _centers_nearest, NULL) AS cluster_id",
-        f"sqrt({' + '.join(offsets)}) AS distance",
+        f"IF({usable}, _centers_nearest, NULL) AS cluster_id",
+        f"sqrt({_squared_distance('_means', 'cluster_id', features)}) AS distance",
     )
 
 
@@ -116,28 +121,17 @@ def cluster_centers(model: KMeansModel, names: Sequence[str] | None = None) -> D
         "k",
         "cluster_id",
         "sizes[cluster_id] AS n_rows",
-        "aggregate(sizes, 0L, (total, size) -> total + size) AS n_points",
+        f"{_N_POINTS} AS n_points",
         *(f"mean[{i}] AS {quote(name)}" for i, name in enumerate(names or model.features)),
     )
 
 
-def elbow(df: DataFrame, model: KMeansModel) -> DataFrame:
-    """Per group and ``k``: the mean distance to the nearest centre (``distortion``), and the sum
-    of the squared distances (``inertia``).
+def elbow(model: KMeansModel) -> DataFrame:
+    """Per group and ``k``: its ``n`` points, the ``centers``, the mean distance to the nearest of
+    them (``distortion``) and the sum of the squared distances (``inertia``).
     """
-    centres = model.table.selectExpr(
-        *model.by, "k", f"{_flat('centers', model.features, model.max_k)} AS _centers"
-    )
-    squares = array(_squared_distances("_centers", model.features, model.max_k))
-    return (
-        attach(complete_cases(df, model.features), centres, model.by)
-        .selectExpr(*model.by, "k", f"array_min({squares}) AS square")
-        .groupBy(*model.by, "k")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("avg(sqrt(square)) AS distortion"),
-            F.expr("sum(square) AS inertia"),
-        )
+    return model.table.selectExpr(
+        *model.by, "k", f"{_N_POINTS} AS n", "centers", "distortion", "inertia"
     )
 
 
@@ -151,31 +145,32 @@ def _lloyd_step(
 ) -> DataFrame:
     """Assign the points to the means of ``state``; keep that state if few of them move."""
     keys = [*by, "k"]
-    state = materialize(
-        state.selectExpr(
-            "*", *(f"{_flat(name, features, max_k)} AS _{name}" for name in ("centers", "means"))
-        )
-    )
+    state = materialize(state.selectExpr("*", *_flat(features, max_k)))
     rows = attach(points, state, by)
     for centres in ("_centers", "_means"):
         rows = _with_nearest(rows, centres, features, max_k)
     cluster = f"""named_struct(
         'id', _means_nearest,
         'size', count(*),
-        'mean', {array(f"avg({quote(name)})" for name in features)},
+        'mean', {array(f"sum({quote(name)}) / count(*)" for name in features)},
         'outpost', named_struct(
             'square', max(_means_square),
             'point', {array(f"max_by({quote(name)}, _means_square)" for name in features)}))"""
     clusters = (
-        rows.groupBy(*keys, "_means_nearest")
+        computed_once(rows, "_centers_nearest", "_means_nearest", "_means_square")
+        .groupBy(*keys, "_means_nearest")
         .agg(
             F.expr(f"{cluster} AS cluster"),
-            F.expr("count_if(NOT _means_nearest <=> _centers_nearest) AS moved"),
+            F.expr("count_if(_means_nearest != _centers_nearest) AS moved"),
+            F.expr("sum(sqrt(_means_square)) AS distances"),
+            F.expr("sum(_means_square) AS squares"),
         )
         .groupBy(*keys)
         .agg(
             F.expr("sort_array(collect_list(cluster)) AS clusters"),
             F.expr("sum(moved) / sum(cluster.size) AS moved"),
+            F.expr("sum(distances) / sum(cluster.size) AS next_distortion"),
+            F.expr("sum(squares) AS next_inertia"),
         )
     )
     # A cluster that lost all its points starts again from the point farthest from any centre.
@@ -187,45 +182,46 @@ def _lloyd_step(
             "*",
             f"size(sizes) = k AND moved <= {tolerance}D AS settled",
             f"slice(concat(clusters.mean, {outposts}), 1, k) AS next_means",
-            f"size(next_means) = size(clusters) AND size(means) = size(clusters) AND {shift} < 1e-9 AS still",
+            "size(next_means) = size(clusters) AND size(means) = size(clusters) AS all_used",
         )
         .selectExpr(
             *keys,
             "n_distinct",
-            "IF(settled, means, next_means) AS means",
             "IF(settled, centers, means) AS centers",
             "IF(settled, sizes, clusters.size) AS sizes",
-            "settled OR still AS converged",
+            *(f"IF(settled, {x}, next_{x}) AS {x}" for x in ("means", "distortion", "inertia")),
+            f"settled OR all_used AND {shift} < 1e-9 AS converged",
         )
     )
 
 
-def _flat(centres: str, features: Sequence[str], max_k: int) -> str:
-    """Centres as one array, filled up to ``max_k`` with centres that are nearest to no point."""
-    return f"concat(flatten({centres}), array_repeat(double('inf'), ({max_k} - size({centres})) * {len(features)}))"
-
-
-def _squared_distances(centres: str, features: Sequence[str], max_k: int) -> list[str]:
+def _flat(features: Sequence[str], max_k: int) -> list[str]:
+    """Centres and means as flat arrays, filled up to ``max_k`` with places nearest to no point."""
     return [
-        " + ".join(
-            f"pow({quote(name)} - get({centres}, {cluster * len(features) + i}), 2)"
-            for i, name in enumerate(features)
-        )
-        for cluster in range(max_k)
+        f"concat(flatten({name}), array_repeat(double('inf'), "
+        f"({max_k} - size({name})) * {len(features)})) AS _{name}"
+        for name in ("centers", "means")
     ]
 
 
+def _squared_distance(centres: str, cluster: int | str, features: Sequence[str]) -> str:
+    offsets = (
+        f"{quote(name)} - get({centres}, {cluster} * {len(features)} + {i})"
+        for i, name in enumerate(features)
+    )
+    return " + ".join(f"pow({offset}, 2)" for offset in offsets)
+
+
 def _with_nearest(rows: DataFrame, centres: str, features: Sequence[str], max_k: int) -> DataFrame:
-    """Add ``<centres>_nearest`` and ``<centres>_square``.
+    """Add ``<centres>_nearest`` and the squared distance to that centre, ``<centres>_square``.
 
-    Distances are compared in single precision, so rounding noise never decides a tie.
+    Distances are compared in single precision, so rounding noise never decides a tie. Each is
+    written twice, which makes Spark compile it once, into a small method of its own.
     """
-    squares = array(f"float({s})" for s in _squared_distances(centres, features, max_k))
-    return rows.selectExpr("*", f"{squares} AS _squares").selectExpr(
-        "* EXCEPT (_squares)",
-        f"int(array_position(_squares, array_min(_squares))) - 1 AS {centres}_nearest",
-        f"array_min(_squares) AS {centres}_square",
-    )
+    squares = [_squared_distance(centres, cluster, features) for cluster in range(max_k)]
+    least = f"least({', '.join(squares)}, NULL)"
+    place = f"array_position({array(f'float({square})' for square in squares)}, float({least}))"
+    return rows.selectExpr("*", f"int({place}) - 1 AS {centres}_nearest", f"{least} AS {centres}_square")
 
 
 def _seed(counts: Sequence[int], seed: int, cells: pa.Table) -> Iterator[dict]:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from arealens.operators.cleaning import complete_cases
+from arealens.operators.cleaning import complete_cases, complete_numbers
 from arealens.operators.clustering.grid import grid_cells, grid_widths, read_cells
 from arealens.runtime.tasks import solve_groups
 
@@ -36,7 +36,7 @@ def silhouette(
     A point that is alone under its label scores 0. Pass the ``widths`` of a k-means model of the
     same points to save a scan.
     """
-    points = complete_cases(df, [*features, label])
+    points = complete_numbers(complete_cases(df, [label]), features, [*by, label])
     widths = grid_widths(points, features, by) if widths is None else widths
     cells = grid_cells(points, features, [*by, label], widths)
     schema = "n bigint, n_labels int, silhouette double"

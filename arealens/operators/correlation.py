@@ -8,8 +8,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arealens.functions.numeric import finite_sql, variance_sql
-from arealens.operators.reshape import melt_pairs, name_at_sql
+from arealens.functions.numeric import is_finite_sql, variance_sql
+from arealens.operators.reshape import doubles_sql, melt_pairs, name_at_sql
 from arealens.runtime.lookups import join_groups
 
 
@@ -27,11 +27,12 @@ def corr_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> D
     size = len(cols)
     upper = list(combinations_with_replacement(range(size), 2))
     observed = (
-        melt_pairs(df, by, [finite_sql(col) for col in cols], upper)
+        melt_pairs(df, by, doubles_sql(cols), upper)
+        .where(f"{is_finite_sql('x')} AND {is_finite_sql('y')}")
         .groupBy(*by, "i", "j")
         .agg(F.count("*").alias("n"), F.expr(f"{pearson_sql('x', 'y')} AS r"))
     )
-    every_pair = melt_pairs(df.groupBy(*by).count(), by, ["0"] * size, upper)
+    every_pair = melt_pairs(df.groupBy(*by).count(), by, f"array_repeat(0, {size})", upper)
     return (
         join_groups(every_pair, observed, [*by, "i", "j"], "left")
         .selectExpr("*", "explode(array_distinct(array(array(i, j), array(j, i)))) AS pair")

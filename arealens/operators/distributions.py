@@ -12,7 +12,7 @@ from arealens.functions.numeric import equal_width_bin_sql, finite_sql
 from arealens.functions.sql import array, quote
 from arealens.operators.cleaning import complete_cases
 from arealens.operators.order_statistics import quantile_edges
-from arealens.operators.reshape import melt, melt_pairs, name_at_sql
+from arealens.operators.reshape import doubles_sql, melt, melt_pairs, name_at_sql
 from arealens.operators.summaries import value_moments
 from arealens.runtime.lookups import attach, join_groups, materialize
 
@@ -184,10 +184,8 @@ def pair_grid(
         F.expr(f"CAST({array(f'min({value})' for value in values)} AS ARRAY<DOUBLE>) AS _low"),
         F.expr(f"CAST({array(f'max({value})' for value in values)} AS ARRAY<DOUBLE>) AS _high"),
     )
-    binned = [
-        equal_width_bin_sql(value, f"_low[{i}]", f"_high[{i}]", bins)
-        for i, value in enumerate(values)
-    ]
+    bin_of_value = equal_width_bin_sql(finite_sql("_value"), "_low[_i]", "_high[_i]", bins)
+    binned = f"transform({doubles_sql(cols)}, (_value, _i) -> {bin_of_value})"
     return (
         melt_pairs(attach(df, extremes, by), by, binned, pairs)
         .groupBy(*by, "i", "j", "x", "y")
@@ -196,8 +194,8 @@ def pair_grid(
             *by,
             f"{name_at_sql(cols, 'i')} AS column_x",
             f"{name_at_sql(cols, 'j')} AS column_y",
-            "int(x) AS bin_x",
-            "int(y) AS bin_y",
+            "x AS bin_x",
+            "y AS bin_y",
             "count AS n_rows",
         )
     )

@@ -25,11 +25,12 @@ PARTS_PER_SLICE = 1_024
 # The rank error of an estimated quantile is at most the group size over this number.
 SKETCH_ACCURACY = 10_000
 
-# The first slices are the values cut to five significant bits by Veltkamp's splitting. That keeps
-# their order, needs no knowledge of their range and makes at most 16 slices per power of two.
+# The first slices are the values cut to five significant bits by Veltkamp's splitting. That needs
+# no knowledge of their range and makes at most 16 slices per power of two. Doubles that end in so
+# many zeros collide in Spark's aggregation map, so they are scrambled, which is one-to-one.
 _CLAMPED = "greatest(least(_key0, 1e290), -1e290)"
 _SPLIT = f"({_CLAMPED} * {2**48 + 1}D)"
-_LEADING_BITS = f"{_SPLIT} - ({_SPLIT} - {_CLAMPED})"
+_LEADING_BITS = f"xxhash64({_SPLIT} - ({_SPLIT} - {_CLAMPED}))"
 
 
 def order_statistics(
@@ -50,30 +51,27 @@ def order_statistics(
     rows = (
         df.where(is_finite_sql(col))
         .selectExpr(*map(quote, by), *(f"{keys[i]} AS _key{i}" for i in places))
-        .withColumn("_leading", F.expr(_LEADING_BITS))
+        .selectExpr("*", f"{_LEADING_BITS} AS _leading")
     )
-    wanted = " OR ".join(f"({place}) - _start BETWEEN 0 AND _size - 1" for place in positions)
+    wanted = " OR ".join(f"_start <= {place} AND {place} < _end" for place in sorted(set(positions)))
     mixed = " OR ".join(f"_low{i} < _high{i}" for i in places)
 
     slices = materialize(_first_slices(rows, by, places).where(wanted))
-    while slices.where(f"({mixed}) AND _size > {MAX_EXACT_ROWS}").take(1):
+    while slices.where(f"({mixed}) AND _end - _start > {MAX_EXACT_ROWS}").take(1):
         slices = materialize(_finer_slices(rows, slices, by, places).where(wanted))
     slices = _finer_slices(rows, slices, by, places).where(wanted)
 
     pick = "named_struct('value', _low0" + (", 'id', _low1)" if id_col else ")")
-    found = F.expr(f"collect_list(struct(_start, _size, {pick} AS pick)) AS _found")
-    holder = "filter(_found, s -> place - s._start BETWEEN 0 AND s._size - 1)[0].pick"
-    return (
-        slices.groupBy(*by, "n")
-        .agg(found)
-        .selectExpr("* EXCEPT (_found)", f"transform({array(positions)}, place -> {holder}) AS picks")
-    )
+    found = f"collect_list(struct(_start, _end, {pick} AS pick))"
+    holder = f"filter({found}, slice -> slice._start <= place AND place < slice._end)[0].pick"
+    picks = F.expr(f"transform({array(positions)}, place -> {holder}) AS picks")
+    return slices.groupBy(*by, "n").agg(picks)
 
 
-def quantile_position(probability: float | Fraction) -> str:
-    """The position, in exact arithmetic, of the last value at or below a quantile."""
+def quantile_position(probability: float | Fraction, above: bool = False) -> str:
+    """In exact arithmetic, the position of the nearest value at or below (or above) a quantile."""
     numerator, denominator = _ratio(probability)
-    return f"((n - 1) * {numerator}) div {denominator}"
+    return f"((n - 1) * {numerator} + {(denominator - 1) * above}) div {denominator}"
 
 
 def quantile_edges(
@@ -97,10 +95,9 @@ def quantile_edges(
     positions, interpolated = [], []
     for probability in probs:
         numerator, denominator = _ratio(probability)
-        lower = quantile_position(probability)
         rest = f"pmod((n - 1) * {numerator}, {denominator})"
         low, high = (f"picks[{len(positions) + offset}].value" for offset in (0, 1))
-        positions += [lower, f"{lower} + int({rest} > 0)"]
+        positions += [quantile_position(probability), quantile_position(probability, above=True)]
         interpolated.append(
             f"IF(2 * {rest} = {denominator}, {low} / 2 + {high} / 2, "
             f"{low} + ({high} - {low}) * {rest} / {denominator})"
@@ -124,16 +121,12 @@ def _extent(places: range) -> list:
 
 def _first_slices(rows: DataFrame, by: Sequence[str], places: range) -> DataFrame:
     group = Window.partitionBy(*by)
+    totals = {"_end": F.sum("_size").over(group.orderBy("_low0")), "n": F.sum("_size").over(group)}
     return (
         rows.groupBy(*by, "_leading")
         .agg(*_extent(places))
-        .withColumns(
-            {
-                "_end": F.sum("_size").over(group.orderBy("_leading")),
-                "n": F.sum("_size").over(group),
-            }
-        )
-        .selectExpr("* EXCEPT (_end)", "_end - _size AS _start")
+        .withColumns(totals)
+        .selectExpr("* EXCEPT (_size)", "_end - _size AS _start")
     )
 
 
@@ -148,11 +141,11 @@ def _finer_slices(
     )
     parts = (
         attach(rows, slices, [*by, "_leading"])
-        .where(" AND ".join(f"_key{i} BETWEEN _low{i} AND _high{i}" for i in places))
+        .where(" AND ".join(f"_low{i} <= _key{i} AND _key{i} <= _high{i}" for i in places))
         .selectExpr(
             "*",
             f"CASE {part} END AS _part",
-            *(f"IF(_size <= {MAX_EXACT_ROWS}, _key{i}, NULL) AS _exact{i}" for i in places),
+            *(f"IF(_end - _start <= {MAX_EXACT_ROWS}, _key{i}, NULL) AS _exact{i}" for i in places),
         )
     )
     helpers = ["_part", *(f"_exact{i}" for i in places)]
@@ -160,8 +153,6 @@ def _finer_slices(
     return (
         parts.groupBy(*by, "_leading", "n", "_start", *helpers)
         .agg(*_extent(places))
-        .withColumn("_end", F.sum("_size").over(in_order))
-        .selectExpr(
-            f"* EXCEPT (_start, _end, {', '.join(helpers)})", "_start + _end - _size AS _start"
-        )
+        .withColumn("_end", F.col("_start") + F.sum("_size").over(in_order))
+        .selectExpr(f"* EXCEPT (_start, _size, {', '.join(helpers)})", "_end - _size AS _start")
     )

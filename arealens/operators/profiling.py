@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from arealens.functions.numeric import variance_sql
+from arealens.functions.numeric import is_finite_sql, variance_sql
 from arealens.functions.sql import array, literal, quote
 from arealens.operators.cleaning import columns_of_kind, null_sentinels
 from arealens.operators.correlation import corr_matrix
@@ -21,7 +21,7 @@ from arealens.operators.distributions import histogram, pair_grid
 from arealens.operators.hypothesis import variance_components
 from arealens.operators.missingness import missing_corr, missing_summary
 from arealens.operators.ranking import top_k
-from arealens.operators.reshape import melt_pairs, name_at_sql, union_tagged
+from arealens.operators.reshape import doubles_sql, melt_pairs, name_at_sql, union_tagged
 from arealens.operators.summaries import describe, per_column
 from arealens.runtime.lookups import materialize
 from arealens.runtime.storage import stage
@@ -73,20 +73,17 @@ def value_frequencies(df: DataFrame, cols: Sequence[str] | None = None) -> DataF
     """``n_rows`` for each value of each column: a float in ``number``, anything else in ``text``."""
     cols = df.columns if cols is None else cols
     floats = columns_of_kind(df, "float")
-    numbers = array(quote(col) if col in floats else "NULL" for col in cols)
-    texts = array("NULL" if col in floats else f"string({quote(col)})" for col in cols)
-    return (
-        null_sentinels(df, tokens=())
-        .selectExpr(f"CAST({numbers} AS ARRAY<DOUBLE>) AS numbers", f"{texts} AS texts")
-        .selectExpr("texts", "posexplode(numbers) AS (place, number)")
-        .selectExpr("place", "number", "string(texts[place]) AS text")
-        .where("number IS NOT NULL OR text IS NOT NULL")
-        .groupBy("place", "number", "text")
-        .count()
-        .selectExpr(
-            f"{name_at_sql(cols, 'place')} AS column_name", "number", "text", "count AS n_rows"
-        )
-    )
+    numbers, others = [c for c in cols if c in floats], [c for c in cols if c not in floats]
+    texts = f"CAST({array(f'string({quote(col)})' for col in others)} AS ARRAY<STRING>)"
+
+    def counted(names: Sequence[str], values: str, kind: str, usable: str) -> DataFrame:
+        cells = df.selectExpr(f"posexplode({values}) AS (place, {kind})").where(usable)
+        counts = cells.groupBy("place", kind).count()
+        return counts.selectExpr(f"{name_at_sql(names, 'place')} AS column_name", kind, "count AS n_rows")
+
+    by_number = counted(numbers, doubles_sql(numbers), "number", is_finite_sql("number"))
+    by_text = counted(others, texts, "text", "text IS NOT NULL")
+    return by_number.unionByName(by_text, allowMissingColumns=True)
 
 
 def column_overview(df: DataFrame) -> DataFrame:
@@ -214,9 +211,8 @@ def profile(
 
 def _variables(df: DataFrame, measures: Sequence[str], frequencies: DataFrame) -> DataFrame:
     value = "IF(abs(raw) < double('inf'), raw, NULL)"
-    raw = array(f"double({quote(col)})" for col in measures)
     shapes = (
-        df.selectExpr(f"posexplode(CAST({raw} AS ARRAY<DOUBLE>)) AS (place, raw)")
+        df.selectExpr(f"posexplode({doubles_sql(measures)}) AS (place, raw)")
         .groupBy("place")
         .agg(
             F.expr("count_if(raw = 0) AS n_zeros"),
@@ -278,7 +274,7 @@ def _correlation_ratios(
 
 def _cramers_v(df: DataFrame, categories: Sequence[str]) -> DataFrame:
     pairs = list(combinations(range(len(categories)), 2))
-    labels = [f"string({quote(col)})" for col in categories]
+    labels = array(f"string({quote(col)})" for col in categories)
     cells = melt_pairs(df, (), labels, pairs).groupBy("i", "j", "x", "y").count()
     margins = {f"n_{side}": F.sum("count").over(Window.partitionBy("i", "j", side)) for side in "xy"}
     phi_squared = "greatest(sum(count / n_x * count / n_y) - 1, 0)"

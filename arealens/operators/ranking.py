@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from arealens.functions.sql import quote
 from arealens.operators.cleaning import complete_cases
 from arealens.operators.order_statistics import order_statistics
+from arealens.runtime.expressions import computed_once
 from arealens.runtime.lookups import attach
 from arealens.runtime.storage import stage
 
@@ -55,13 +56,16 @@ def split_by_rank(
     they are never shuffled. Rows without a value are left out.
     """
     rows = complete_cases(df, [col])
-    cuts = order_statistics(rows, col, last_positions, by, id_col)
+    places = range(len(last_positions))
+    cuts = order_statistics(rows, col, last_positions, by, id_col).selectExpr(
+        *by, "n", *(f"coalesce(picks[{i}].{key}, 0) AS _{key}{i}" for i in places for key in ("value", "id"))
+    )
     passed = " + ".join(
-        f"int({quote(col)} > picks[{i}].value "
-        f"OR ({quote(col)} = picks[{i}].value AND {quote(id_col)} > picks[{i}].id))"
-        for i in range(len(last_positions))
+        f"IF({quote(col)} > _value{i} OR {quote(col)} = _value{i} AND {quote(id_col)} > _id{i}, 1, 0)"
+        for i in places
     )
-    return attach(rows, cuts, by).selectExpr("* EXCEPT (picks)", f"1 + {passed} AS part_no")
+    parts = attach(rows, cuts, by).selectExpr(*map(quote, df.columns), "n", f"1 + {passed} AS part_no")
+    return computed_once(parts, "part_no")
 
 
 def split_at_random(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from arealens.functions.numeric import finite_sql
 from arealens.functions.sql import array, literal, quote
-from arealens.operators.cleaning import complete_cases, is_complete_sql
+from arealens.operators.cleaning import complete_cases, complete_numbers, is_complete_sql
 from arealens.operators.regression.design import INTERCEPT, Design
 from arealens.operators.regression.moments import (
     Moments,
@@ -27,6 +27,7 @@ from arealens.operators.regression.moments import (
     pool,
     read_cells,
 )
+from arealens.runtime.expressions import computed_once
 from arealens.runtime.lookups import attach, materialize
 from arealens.runtime.tasks import solve_groups
 
@@ -111,32 +112,43 @@ def predict(df: DataFrame, model: LinearModel, how: str = "inner") -> DataFrame:
     model has no term for counts as the baseline.
     """
     design = model.design
-    slopes = array(f"coalesce({term_sql('coef', t)}, 0)" for t in (INTERCEPT, *design.numeric))
-    parts = [linear_sql("_slopes", design.numeric)]
+    parts = [linear_sql(design.numeric)]
     for factor in design.factors:
         multipliers = {"": "1"} | {f"{short}:": quote(col) for short, col in factor.slopes.items()}
         for prefix, multiplier in multipliers.items():
             term = f"concat({literal(f'{prefix}{factor.label}=')}, {quote(factor.column)})"
             parts.append(f"coalesce(_by_term[{term}], 0) * {multiplier}")
-    by_term = ["map_from_arrays(terms, coef) AS _by_term"] if design.factors else []
-    coefficients = model.table.selectExpr(*model.keys, f"{slopes} AS _slopes", *by_term)
+    coefficients = model.table.selectExpr(
+        *model.keys,
+        *(
+            f"coalesce({term_sql('coef', term)}, 0) AS _coef{i}"
+            for i, term in enumerate([INTERCEPT, *design.numeric])
+        ),
+        *(["map_from_arrays(terms, coef) AS _by_term"] if design.factors else []),
+    )
     usable = is_complete_sql(df, [*design.variables, *(f.column for f in design.factors)])
     scored = attach(df, coefficients, model.by, how).selectExpr(
         *map(quote, df.columns), *model.variants, f"IF({usable}, {' + '.join(parts)}, NULL) AS fitted"
     )
+    scored = computed_once(scored, "fitted")
     if model.response not in df.columns:
         return scored
     return scored.selectExpr("*", f"{finite_sql(model.response)} - fitted AS residual")
 
 
-def linear_sql(coef: str, numeric: Sequence[str]) -> str:
-    """The value of a line whose intercept and slopes are the array ``coef``."""
-    products = (f"{coef}[{i}] * {quote(name)}" for i, name in enumerate(numeric, start=1))
-    return "(" + " + ".join([f"{coef}[0]", *products]) + ")"
+def unpacked(values: str, size: int, prefix: str = "_coef") -> list[str]:
+    """The entries of an array as columns that cannot be null, which rows can read much faster."""
+    return [f"coalesce({values}[{i}], 0) AS {prefix}{i}" for i in range(size)]
+
+
+def linear_sql(numeric: Sequence[str]) -> str:
+    """The value of the line whose intercept and slopes a row carries :func:`unpacked`."""
+    products = (f"_coef{i} * {quote(name)}" for i, name in enumerate(numeric, start=1))
+    return "(" + " + ".join(["_coef0", *products]) + ")"
 
 
 def with_influence(df: DataFrame, model: LinearModel) -> DataFrame:
-    """The rows behind a numeric model with its ``coef``, their ``leverage`` and their weights.
+    """The variables of a numeric model's rows, with their ``residual``, ``leverage`` and weights.
 
     ``weight<j>`` is the weight of the row's response in coefficient j. Every sandwich estimate of
     that coefficient's variance is a sum over its squared weights.
@@ -145,28 +157,35 @@ def with_influence(df: DataFrame, model: LinearModel) -> DataFrame:
         raise ValueError("Row weights are available for a single design of numeric terms.")
     numeric = model.design.numeric
     size = len(numeric) + 1
-    centred = ["1", *(f"({quote(name)} - means[{i}])" for i, name in enumerate(numeric, start=1))]
+    solution = model.table.selectExpr(
+        *model.by,
+        "1 / n AS _share",
+        *unpacked("coef", size),
+        *unpacked("means", size, "_mean"),
+        *unpacked("influence", size * size, "_influence"),
+    )
+    centred = ["1", *(f"({quote(name)} - _mean{i})" for i, name in enumerate(numeric, start=1))]
     weights = [
-        " + ".join(f"influence[{j * size + i}] * {centred[i]}" for i in range(size)) + f" AS weight{j}"
+        " + ".join(f"_influence{j * size + i} * {centred[i]}" for i in range(size)) + f" AS weight{j}"
         for j in range(size)
     ]
-    leverage = " + ".join(["1 / _n", *(f"weight{j} * {centred[j]}" for j in range(1, size))])
-    solution = model.table.selectExpr(*model.by, "n AS _n", "coef", "means", "influence")
-    return (
-        attach(complete_cases(df, [*numeric, model.response]), solution, model.by)
-        .selectExpr("*", *weights)
-        .selectExpr("* EXCEPT (_n, means, influence)", f"{leverage} AS leverage")
+    leverage = " + ".join(["_share", *(f"weight{j} * {centred[j]}" for j in range(1, size))])
+    rows = complete_numbers(df, [*numeric, model.response], model.by)
+    return attach(rows, solution, model.by).selectExpr(
+        *map(quote, rows.columns),
+        *weights,
+        f"{leverage} AS leverage",
+        f"{quote(model.response)} - {linear_sql(numeric)} AS residual",
     )
 
 
 def robust(df: DataFrame, model: LinearModel) -> LinearModel:
     """The model with HC3 standard errors (MacKinnon and White, 1985), from one more scan."""
     numeric = model.design.numeric
-    residual = f"{quote(model.response)} - {linear_sql('coef', numeric)}"
     errors = array(f"sqrt(sum(pow(weight{j} * inflated, 2)))" for j in range(len(numeric) + 1))
     sandwich = (
-        with_influence(df.select(*model.by, *numeric, model.response), model)
-        .selectExpr("*", f"try_divide({residual}, 1 - leverage) AS inflated")
+        with_influence(df, model)
+        .selectExpr("*", "try_divide(residual, 1 - leverage) AS inflated")
         .groupBy(*model.by)
         .agg(F.expr(f"{errors} AS _errors"), F.max("leverage").alias("_leverage"))
     )

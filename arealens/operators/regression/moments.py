@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.sql import array, quote
-from arealens.operators.cleaning import complete_cases
+from arealens.operators.cleaning import complete_numbers
 
 # Relative sizes below which a deviation, or a variance or eigenvalue, is only rounding error.
 CONSTANT_TOLERANCE = 1e-13
@@ -31,8 +31,8 @@ def cell_moments(df: DataFrame, variables: Sequence[str], keys: Sequence[str]) -
     size = len(variables)
     steps = range(size // 2 + 1)
     return (
-        complete_cases(df, variables)
-        .selectExpr(*map(quote, keys), f"{array(f'double({quote(v)})' for v in variables)} AS _ring")
+        complete_numbers(df, variables, keys)
+        .selectExpr(*map(quote, keys), f"{array(map(quote, variables))} AS _ring")
         .selectExpr("*", f"explode(sequence(0, {size - 1})) AS _place")
         .selectExpr("*", *(f"_ring[(_place + {step}) % {size}] AS _at{step}" for step in steps))
         .groupBy(*keys, "_place")

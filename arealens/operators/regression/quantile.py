@@ -21,9 +21,15 @@ from pyspark.sql import functions as F
 
 from arealens.functions.distributions import normal_quantile, t_two_sided
 from arealens.functions.sql import array, quote
-from arealens.operators.cleaning import complete_cases
+from arealens.operators.cleaning import complete_numbers
 from arealens.operators.order_statistics import quantile_edges
-from arealens.operators.regression.linear import LinearModel, linear_sql, ols, with_influence
+from arealens.operators.regression.linear import (
+    LinearModel,
+    linear_sql,
+    ols,
+    unpacked,
+    with_influence,
+)
 from arealens.runtime.lookups import attach, materialize
 from arealens.runtime.tasks import solve_groups
 
@@ -66,7 +72,7 @@ def quantile_regression(
     """
     if not all(0 < tau < 1 for tau in taus):
         raise ValueError("Quantiles lie strictly between 0 and 1.")
-    rows = complete_cases(df, [*terms, y]).select(*by, *terms, y)
+    rows = complete_numbers(df, [*terms, y], by)
     start = (start or ols(rows, y, terms, by)).where("design_rank = size(terms)")
     keys = [*by, "tau"]
     state = start.table.selectExpr(
@@ -83,7 +89,7 @@ def quantile_regression(
     )
     finished = []
     for passes_left in reversed(range(max_passes)):
-        state = materialize(state)
+        state = materialize(state.selectExpr("*", *unpacked("trial", len(terms) + 1)))
         cells = attach(_cells(attach(rows, state, by), y, terms, keys), state, keys)
         improve = partial(_improve, tolerance, MAX_EXACT_ROWS)
         result = materialize(solve_groups(cells, keys, improve, _STATE_SCHEMA, heavy=True))
@@ -103,10 +109,9 @@ def quantile_significance(df: DataFrame, model: QuantileModel, alpha: float = 0.
     """
     fit = model.least_squares
     terms, keys = fit.design.numeric, [*fit.by, "tau"]
-    rows = df.select(*fit.by, *terms, fit.response)
-    lines = materialize(model.table.selectExpr(*keys, "coef AS line"))
-    residuals = attach(with_influence(rows, fit), lines, fit.by).selectExpr(
-        "*", f"{quote(fit.response)} - {linear_sql('line', terms)} AS residual"
+    lines = materialize(model.table.selectExpr(*keys, "coef AS line", *unpacked("coef", len(terms) + 1)))
+    residuals = attach(with_influence(df, fit), lines, fit.by).selectExpr(
+        "* EXCEPT (residual)", f"{quote(fit.response)} - {linear_sql(terms)} AS residual"
     )
     groups = fit.table.selectExpr(*fit.by, "terms", "sqrt((rss + ess) / n) AS response_sd")
     quartiles = attach(quantile_edges(residuals, "residual", [0.25, 0.75], keys), groups, fit.by)
@@ -157,7 +162,7 @@ def _cells(rows: DataFrame, y: str, terms: Sequence[str], keys: Sequence[str]) -
     whole_row = ", ".join(map(quote, [*terms, y]))
     cell = f"IF(n <= {MAX_EXACT_ROWS}, xxhash64({whole_row}), xxhash64({', '.join(coordinates)}))"
     return (
-        rows.selectExpr("*", f"{quote(y)} - {linear_sql('trial', terms)} AS _residual")
+        rows.selectExpr("*", f"{quote(y)} - {linear_sql(terms)} AS _residual")
         .groupBy(*keys, F.expr(f"{cell} AS _cell"))
         .agg(
             F.expr("count(*) AS _weight"),

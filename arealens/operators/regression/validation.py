@@ -13,8 +13,9 @@ from arealens.functions.numeric import variance_sql
 from arealens.functions.sql import quote
 from arealens.operators.cleaning import complete_cases
 from arealens.operators.ranking import split_at_random
-from arealens.operators.regression.linear import linear_sql
+from arealens.operators.regression.linear import linear_sql, unpacked
 from arealens.operators.regression.moments import cell_moments, least_squares, pool, read_cells
+from arealens.runtime.expressions import computed_once
 from arealens.runtime.lookups import attach, materialize
 from arealens.runtime.tasks import solve_groups
 
@@ -82,9 +83,10 @@ def validate_folds(
     keys = [*by, "fold"]
     rows = complete_cases(df, [*terms, y, "fold"])
     cells = cell_moments(rows, [*terms, y], keys)
-    models = solve_groups(cells, by, _fit_without_each_fold, "fold int, _coef array<double>")
-    predictions = attach(rows, models, keys).selectExpr(
-        "* EXCEPT (_coef)", f"{linear_sql('_coef', terms)} AS prediction"
+    models = solve_groups(cells, by, _fit_without_each_fold, "fold int, coef array<double>")
+    lines = attach(rows, models.selectExpr(*keys, *unpacked("coef", len(terms) + 1)), keys)
+    predictions = computed_once(
+        lines.selectExpr(*map(quote, df.columns), f"{linear_sql(terms)} AS prediction"), "prediction"
     )
     folds = prediction_metrics(predictions, y, "prediction", keys).selectExpr(
         *keys, "n AS n_test", "rmse", "mae", "r2"

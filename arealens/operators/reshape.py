@@ -27,33 +27,37 @@ def melt(
     df: DataFrame, ids: Sequence[str], cols: Sequence[str], name: str = "column_name"
 ) -> DataFrame:
     """One row of ``ids``, ``name`` and ``value`` per row and measure; gaps stay, as null."""
-    measures = df.selectExpr(
-        *map(quote, ids), *(f"{finite_sql(col)} AS {quote(col)}" for col in cols)
-    )
+    ids, cols = list(map(quote, ids)), list(map(quote, cols))
     if not cols:
-        return measures.selectExpr("*", f"'' AS {quote(name)}", "double(NULL) AS value").limit(0)
-    return measures.unpivot(list(map(quote, ids)), list(map(quote, cols)), name, "value")
+        return df.selectExpr(*ids, f"'' AS {quote(name)}", "double(NULL) AS value").limit(0)
+    long = df.unpivot(ids, cols, name, "_value")
+    return long.selectExpr("* EXCEPT (_value)", f"{finite_sql('_value')} AS value")
 
 
 def melt_pairs(
-    df: DataFrame, ids: Sequence[str], values: Sequence[str], pairs: Sequence[tuple[int, int]]
+    df: DataFrame, ids: Sequence[str], values: str, pairs: Sequence[tuple[int, int]]
 ) -> DataFrame:
-    """One row of ``ids``, ``i``, ``j``, ``x`` and ``y`` per row and pair of places in ``values``.
+    """One row of ``ids``, ``i``, ``j``, ``x`` and ``y`` per row and pair of places in an array.
 
-    ``values`` are SQL expressions. The rows are meant to flow straight into an aggregate, which
-    then has one small set of functions however many pairs there are.
+    ``values`` is the array, as SQL, and pairs with a null are left out. The rows are meant to flow
+    straight into an aggregate, which then has one small set of functions for all pairs.
     """
-    size = len(values)
-    places = f"CAST({array(str(i * size + j) for i, j in pairs)} AS ARRAY<INT>)"
+    codes = " ".join(str(i << 16 | j) for i, j in pairs)
+    places = f"CAST(regexp_extract_all('{codes}', '[0-9]+', 0) AS ARRAY<INT>)"
     return (
-        df.selectExpr(*map(quote, ids), f"{array(values or ['double(NULL)'])} AS _values")
+        df.selectExpr(*map(quote, ids), f"{values} AS _values")
         .selectExpr("*", f"explode({places}) AS _pair")
-        .selectExpr("*", f"int(_pair div {size}) AS i", f"pmod(_pair, {size}) AS j")
-        .selectExpr(*map(quote, ids), "i", "j", "_values[i] AS x", "_values[j] AS y")
+        .selectExpr("*", "_pair >> 16 AS i", "_pair & 65535 AS j")
+        .selectExpr(*map(quote, ids), "i", "j", "get(_values, i) AS x", "get(_values, j) AS y")
         .where("x IS NOT NULL AND y IS NOT NULL")
     )
 
 
+def doubles_sql(cols: Sequence[str]) -> str:
+    """Numeric columns as one array."""
+    return f"CAST({array(map(quote, cols))} AS ARRAY<DOUBLE>)"
+
+
 def name_at_sql(cols: Sequence[str], place: str) -> str:
     """The name of the column at a place that :func:`melt_pairs` reported."""
     return f"string({array(map(literal, cols))}[{place}])"

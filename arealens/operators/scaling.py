@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from arealens.functions.numeric import finite_sql, min_max_scale, variance_sql
 from arealens.functions.sql import quote
 from arealens.operators.summaries import group_means
+from arealens.runtime.expressions import computed_once
 from arealens.runtime.lookups import attach, materialize
 
 
@@ -45,7 +46,8 @@ def zscore(
         f"{zscore_sql(value, f'_mean{i}', f'_sd{i}', constant)} AS {quote(cols[i] + '_std')}"
         for i, value in enumerate(values)
     ]
-    return attach(df, moments, by, "left").selectExpr(*map(quote, df.columns), *scores)
+    scored = attach(df, moments, by, "left").selectExpr(*map(quote, df.columns), *scores)
+    return computed_once(scored, *(f"{col}_std" for col in cols))
 
 
 def minmax(

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.labels import nth_label
-from arealens.functions.numeric import finite_sql
+from arealens.functions.numeric import is_finite_sql
 from arealens.functions.sql import quote
 from arealens.operators.cleaning import complete_cases
 from arealens.operators.order_statistics import quantile_edges, quantile_position
 from arealens.operators.ranking import split_by_rank
 from arealens.operators.scaling import zscore
 from arealens.operators.summaries import medians
+from arealens.runtime.expressions import computed_once
 from arealens.runtime.lookups import attach, materialize
 
 TIERS = ("Low", "Medium", "High")
@@ -38,8 +39,8 @@ def bin_edges(
 
 def bin_number(col: str, bins: int) -> Column:
     """The bin of a value, from 1, given the ``edges`` of its group. Upper edges are included."""
-    passed = (f"int({finite_sql(col)} > edges[{i}])" for i in range(1, bins))
-    return F.expr(" + ".join(["1", *passed]))
+    passed = (f"int({quote(col)} > get(edges, {i}))" for i in range(1, bins))
+    return F.expr(f"IF({is_finite_sql(col)}, {' + '.join(['1', *passed])}, NULL)")
 
 
 def quantile_bins(
@@ -58,11 +59,9 @@ def quantile_bins(
     edges = bin_edges(df, col, len(labels), by) if edges is None else edges
     if strict and (repeated := edges.where("repeated").take(1)):
         raise ValueError(f"Quantile edges of {col} repeat: {repeated[0].asDict()}")
-    return (
-        attach(df, edges, by, "left")
-        .select(*map(quote, df.columns), bin_number(col, len(labels)).alias("bin_no"))
-        .withColumn("bin_label", nth_label("bin_no", labels))
-    )
+    number = bin_number(col, len(labels)).alias("bin_no")
+    binned = attach(df, edges, by, "left").select(*map(quote, df.columns), number)
+    return computed_once(binned, "bin_no").withColumn("bin_label", nth_label("bin_no", labels))
 
 
 def rank_tiers(

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from arealens.functions.labels import nth_label
 from arealens.functions.numeric import finite
+from arealens.functions.sql import quote
 from arealens.operators import regression
-from arealens.operators.cleaning import complete_cases, is_complete_sql, null_sentinels
+from arealens.operators.cleaning import complete_cases, is_complete_sql
 from arealens.operators.correlation import corr_matrix
 from arealens.operators.ranking import top_k
 from arealens.operators.regression import LinearModel
-from arealens.operators.regression.linear import linear_sql, term_sql
+from arealens.operators.regression.linear import linear_sql, term_sql, unpacked
 from arealens.operators.regression.quantile import QuantileModel
 from arealens.operators.regression.validation import CrossValidation
 from arealens.operators.reshape import union_tagged, with_overall
@@ -33,6 +34,7 @@ from arealens.plans.columns import (
     ROW_ID,
     TRANSIT,
 )
+from arealens.runtime.expressions import computed_once
 from arealens.runtime.lookups import attach, join_groups, materialize
 from arealens.runtime.tasks import concurrently, once
 from arealens.sources.sinks import write_bundle
@@ -80,35 +82,41 @@ def index_parameters(model: LinearModel) -> DataFrame:
     """All that scoring needs, per metro. The fit already knows the mean and spread of its
     predictions, so standardizing them costs no scan.
     """
+    scales = {
+        "prediction_mean": "response_mean",
+        "prediction_sd": "sqrt(ess / n)",
+        "commute_mean": term_sql("means", COMMUTE),
+        "commute_sd": term_sql("sds", COMMUTE),
+    }
     return model.table.selectExpr(
         METRO,
-        "coef",
-        "response_mean AS prediction_mean",
-        "sqrt(ess / n) AS prediction_sd",
-        f"{term_sql('means', COMMUTE)} AS commute_mean",
-        f"{term_sql('sds', COMMUTE)} AS commute_sd",
+        *unpacked("coef", len(TERMS) + 1),
+        *(f"coalesce({value}, 0) AS _{name}" for name, value in scales.items()),
     )
 
 
-def score(rows: DataFrame) -> DataFrame:
-    """Add the prediction, both z-scores and the index to rows that carry :func:`index_parameters`.
+def score(df: DataFrame, parameters: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the prediction, both z-scores and the index, by the :func:`index_parameters`.
 
-    They are null where a predictor is missing. The observed burden is not needed.
+    They are null where a predictor is missing or, with ``how="left"``, the metro has no model.
+    The observed burden is not needed.
     """
-    prediction = f"IF({is_complete_sql(rows, PREDICTORS)}, {linear_sql('coef', TERMS)}, NULL)"
-    return regression.design_terms(rows, COMMUTE_SQUARED).selectExpr(
-        "* EXCEPT (commute_sq, coef, prediction_mean, prediction_sd, commute_mean, commute_sd)",
+    prediction = f"IF({is_complete_sql(df, PREDICTORS)}, {linear_sql(TERMS)}, NULL)"
+    rows = attach(regression.design_terms(df, COMMUTE_SQUARED), parameters, BY_METRO, how)
+    scored = rows.selectExpr(
+        *map(quote, df.columns),
         f"{prediction} AS {PREDICTION}",
-        f"{zscore_sql(PREDICTION, 'prediction_mean', 'prediction_sd')} AS rent_pred_z",
-        f"{zscore_sql(COMMUTE, 'commute_mean', 'commute_sd')} AS commute_z",
+        f"{zscore_sql(PREDICTION, '_prediction_mean', '_prediction_sd')} AS rent_pred_z",
+        f"{zscore_sql(COMMUTE, '_commute_mean', '_commute_sd')} AS commute_z",
         f"rent_pred_z + commute_z AS {INDEX}",
     )
+    return computed_once(scored, PREDICTION, "rent_pred_z", "commute_z", INDEX)
 
 
 def indexed_areas(areas: DataFrame, model: LinearModel | None = None) -> DataFrame:
     """The rows behind each metro's model, with their index."""
     parameters = index_parameters(model or burden_model(areas))
-    return score(attach(complete_cases(areas, [BURDEN, *PREDICTORS]), parameters, BY_METRO))
+    return score(complete_cases(areas, [BURDEN, *PREDICTORS]), parameters)
 
 
 def with_tiers(indexed: DataFrame) -> DataFrame:
@@ -121,12 +129,11 @@ def tier_edges(indexed: DataFrame, exact: bool = True) -> DataFrame:
     return bin_edges(indexed, INDEX, len(TIERS), BY_METRO, exact).select(METRO, "edges")
 
 
-def tiers_at_edges(rows: DataFrame) -> DataFrame:
-    """Replace the :func:`tier_edges` on each row by ``cut_low``, ``cut_high`` and its tier."""
-    numbered = rows.withColumn("_tier_no", bin_number(INDEX, len(TIERS)))
-    return numbered.selectExpr("*", "edges[1] AS cut_low", "edges[2] AS cut_high").withColumn(
-        TIER, nth_label("_tier_no", TIERS)
-    ).drop("edges", "_tier_no")
+def tiers_at_edges(indexed: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add each metro's :func:`tier_edges` as ``cut_low`` and ``cut_high``, and each row's tier."""
+    rows = attach(indexed, edges, BY_METRO, "left").withColumn("tier_no", bin_number(INDEX, len(TIERS)))
+    added = {"cut_low": F.expr("edges[1]"), "cut_high": F.expr("edges[2]")}
+    return rows.withColumns(added | {TIER: nth_label("tier_no", TIERS)}).drop("edges", "tier_no")
 
 
 def top_areas(indexed: DataFrame) -> DataFrame:
@@ -170,14 +177,14 @@ def skipped_metros(areas: DataFrame, metros: DataFrame | None = None) -> DataFra
 def run_pressure_study(areas: DataFrame, metros: DataFrame | None, output_dir: str) -> DataFrame:
     """Build the index, publish its result bundles and return the cross-metro tier summary.
 
-    Tables under ``by_metro`` have one subfolder per metro. Read whole, ``data`` and
-    ``predictions`` there are also the combined tables, so the rows are written only once.
-    ``combined`` holds the summary, the metrics, and the figures that pool all metros.
+    ``rows`` holds the data and the predictions, with one subfolder per metro. Read whole they are
+    the combined tables, so the rows are written only once. ``by_metro`` holds each metro's models
+    and checks, and ``combined`` the summary, the metrics and the figures that pool all metros.
     """
     spark = areas.sparkSession
     model = burden_model(areas)
     indexed = indexed_areas(areas, model)
-    tiered = once(lambda: null_sentinels(with_tiers(indexed), tokens=()))
+    tiered = once(lambda: with_tiers(indexed))
     summary = once(lambda: materialize(pressure_summary(tiered())))
     line = once(lambda: transit_model(indexed))
     validation = once(lambda: cross_validation(areas))
@@ -191,9 +198,12 @@ def run_pressure_study(areas: DataFrame, metros: DataFrame | None, output_dir: s
         fits = {"burden": burden, "index_on_transit": regression.fit_metrics(line())}
         return materialize(union_tagged(fits, "model"))
 
-    by_metro = {
+    identity = [METRO, ROW_ID, "district_id", "zcta5ce"]
+    rows = {
         "data": tiered,
-        "predictions": lambda: tiered().select(METRO, ROW_ID, "district_id", "zcta5ce", *REPORTED, TIER),
+        "predictions": lambda: tiered().select(*identity, *map(finite, REPORTED), TIER),
+    }
+    by_metro = {
         "metrics": metrics,
         "burden_coefficients": lambda: regression.coef_table(regression.robust(model_rows(areas), model)),
         "transit_coefficients": lambda: regression.coef_table(regression.robust(indexed, line())),
@@ -212,7 +222,8 @@ def run_pressure_study(areas: DataFrame, metros: DataFrame | None, output_dir: s
     }
     concurrently(
         spark,
-        lambda: write_bundle(spark, by_metro, f"{output_dir}/by_metro", partition_by=BY_METRO),
+        lambda: write_bundle(spark, rows, f"{output_dir}/rows", partition_by=BY_METRO),
+        lambda: write_bundle(spark, by_metro, f"{output_dir}/by_metro"),
         lambda: write_bundle(spark, combined, f"{output_dir}/combined"),
     )
     return summary()

@@ -28,7 +28,7 @@ from arealens.plans.columns import (
     TRANSIT,
 )
 from arealens.plans.equity import BASELINE_TERMS
-from arealens.runtime.lookups import attach, join_groups, materialize
+from arealens.runtime.lookups import attach, materialize
 from arealens.runtime.tasks import once
 from arealens.sources.sinks import write_bundle
 
@@ -86,10 +86,8 @@ def sweep_scores(standardized: DataFrame, sweep: KMeansModel) -> DataFrame:
     sweep = replace(sweep, table=sweep.table.where("n_distinct IS NULL OR n_distinct > k"))
     labelled = clustering.assign_clusters(standardized, sweep)
     separation = clustering.silhouette(labelled, SCORES, "cluster_id", keys, sweep.widths)
-    scores = join_groups(clustering.elbow(standardized, sweep), separation.drop("n"), keys)
-    return attach(scores, sweep.table, keys).select(
-        *keys, "n", "centers", "distortion", "inertia", "silhouette"
-    )
+    scores = clustering.elbow(sweep)
+    return attach(separation.drop("n"), scores, keys).select(*scores.columns, "silhouette")
 
 
 def type_centers(model: KMeansModel) -> DataFrame:

@@ -35,7 +35,7 @@ def approx_pressure_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tiers at estimated cut points, which take one scan to find. Equal values share a tier."""
     indexed = _indexed(spark, data_dir).select(ROW_ID, METRO, INDEX)
     edges = pressure.tier_edges(indexed, exact=False)
-    return pressure.tiers_at_edges(attach(indexed, edges, BY_METRO))
+    return pressure.tiers_at_edges(indexed, edges)
 
 
 def top_pressure_areas(spark: SparkSession, data_dir: str) -> DataFrame:

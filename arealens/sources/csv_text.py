@@ -36,17 +36,16 @@ def split_records(files: DataFrame, cols: Sequence[str]) -> DataFrame:
         .selectExpr("*", "transform(header, name -> lower(name)) AS _lower_header")
         .selectExpr("*", places, "size(header) AS _width")
     )
+    picked = "transform(_places, place -> get(_cells, place))"
     return (
         _records(bound)
         .where("record_no IS NOT NULL")
+        .selectExpr("*", f"transform({picked}, cell -> {null_tokens_sql('cell')}) AS _picked")
         .selectExpr(
             *_carried(files),
             "record_no",
             "size(_cells) > _width AS too_long",
-            *(
-                f"{null_tokens_sql(f'get(_cells, get(_places, {i}))')} AS {quote(col)}"
-                for i, col in enumerate(cols)
-            ),
+            *(f"get(_picked, {place}) AS {quote(col)}" for place, col in enumerate(cols)),
         )
     )
 

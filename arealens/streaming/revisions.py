@@ -49,8 +49,9 @@ def score_revisions(
     The models are fitted on ``areas`` once and stored, so a restart scores by the same yardstick.
     """
     spark = feed.sparkSession
-    rows = attach(_first_deliveries(feed), _stored_models(areas, f"{folder}/models"), BY_METRO, "left")
-    scores = pressure.tiers_at_edges(pressure.score(rows)).select(
+    models = _stored_models(areas, f"{folder}/models")
+    indexed = pressure.score(_first_deliveries(feed), models.drop("edges"), how="left")
+    scores = pressure.tiers_at_edges(indexed, models.select(METRO, "edges")).select(
         "revision_id", METRO, pressure.PREDICTION, pressure.INDEX, pressure.TIER
     )
     path = f"{folder}/scores"

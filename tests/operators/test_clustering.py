@@ -62,7 +62,7 @@ def test_a_group_needs_as_many_distinct_points_as_clusters(frame):
     rows = frame(g=list("aaaabbbb"), x=[1, 1, 2, 2, 1, 2, 3, 3])
     model = clustering.kmeans(rows, ["x"], [2, 3], ["g"])
     assert tuples(model.table.select("g", "k")) == [("a", 2), ("b", 2), ("b", 3)]
-    assert tuples(clustering.elbow(rows, model))[1] == ("b", 2, 4, 0.25, 0.5)
+    assert tuples(clustering.elbow(model).drop("centers"))[1] == ("b", 2, 4, 0.25, 0.5)
 
 
 def test_silhouette_uses_unsquared_distances(twelve):

@@ -100,9 +100,11 @@ def test_study(run, output_of, indexed, models, areas, table):
     assert len(read_csv_folder(folder / "combined/summary.csv")) == len(expected)
     skipped = read_csv_folder(folder / "combined/skipped_metros.csv")
     assert set(skipped.metro_key) == {*areas.metro_key, *table("metros").metro_key} - set(models)
-    for name in ("data", "predictions", "metrics", "burden_coefficients", "descriptives", "validation"):
-        assert len(list((folder / "by_metro" / name).glob("metro_key=*"))) == len(models)
-    assert len(pd.read_parquet(folder / "by_metro/data", partitioning=None)) == len(indexed)
+    for name in ("data", "predictions"):
+        assert len(list((folder / "rows" / name).glob("metro_key=*"))) == len(models)
+        assert len(pd.read_parquet(folder / "rows" / name, partitioning=None)) == len(indexed)
+    for name in ("metrics", "burden_coefficients", "descriptives", "correlations", "validation"):
+        assert set(pd.read_parquet(folder / "by_metro" / name).metro_key) == set(models)
     pooled = pd.read_parquet(folder / "combined/descriptives").set_index("column_name")
     assert pooled.q50["aci"] == pytest.approx(indexed.aci.median())
 
