@@ -123,7 +123,9 @@ def build_parser() -> argparse.ArgumentParser:
             _add_area_arguments(command)
         elif name in TABLE_COMMANDS:
             command.add_argument("path", help="a Parquet table, or CSV if it ends in .csv")
-            command.add_argument("--ids", nargs="*", default=[], help="row id, then other key columns")
+            command.add_argument(
+                "--ids", nargs="*", default=[], help="row id, then other key columns"
+            )
             command.add_argument("--multi-line", action="store_true", help="CSV cells span lines")
         else:
             command.add_argument("path", help="the folder to read")

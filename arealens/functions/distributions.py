@@ -70,6 +70,11 @@ def t_critical(dof: str, alpha: float = 0.05) -> Column:
     return F.expr(f"IF({dof} > 0, aggregate(sequence(1, 30), {start}D, (t, i) -> {step}), NULL)")
 
 
+def probit_sql(probability: str) -> str:
+    """The standard normal quantile in few words, for result rows and moderate probabilities."""
+    return f"(sqrt(2) * {_special('Erf', 'erfInv', f'2 * ({probability}) - 1')})"
+
+
 def normal_quantile(below: str, above: str) -> Column:
     """The standard normal value that splits the distribution in the ratio ``below : above``.
 

@@ -51,9 +51,5 @@ def min_max_scale(value: str, low: str, high: str) -> Column:
 
 
 def equal_width_bin_sql(value: str, low: str, high: str, bins: str | int) -> str:
-    """The bin of ``value``, from 1. The last bin includes ``high``; an empty range is bin 1."""
-    position = f"floor({bins} * ({value} - {low}) / ({high} - {low})) + 1"
-    return (
-        f"CASE WHEN {value} IS NULL THEN NULL WHEN {low} = {high} THEN 1 "
-        f"ELSE int(least({bins}, {position})) END"
-    )
+    """The bin, from 1, of a value from ``low`` to ``high``. The last bin includes ``high``."""
+    return f"int(least({bins}, floor({bins} * ({value} - {low}) / ({high} - {low})) + 1))"

@@ -79,11 +79,20 @@ def clean(df: DataFrame, spec: CleaningSpec) -> DataFrame:
 
 
 def null_sentinels(df: DataFrame, tokens: Sequence[str] = ("?",)) -> DataFrame:
-    """Make null the only form of a gap: clear NaN, the infinities and whole-cell ``tokens``."""
-    cleared = {name: finite_sql(name) for name in columns_of_kind(df, "float")}
-    cleared |= {name: null_tokens_sql(quote(name), tokens) for name in columns_of_kind(df, "text")}
+    """Clear the text cells that are exactly one of the placeholder ``tokens``."""
+    text = columns_of_kind(df, "text")
+    return replace_columns(df, {name: null_tokens_sql(quote(name), tokens) for name in text})
+
+
+def null_non_finite(df: DataFrame) -> DataFrame:
+    """Clear NaN and the infinities, so that null is the only form of a missing number."""
+    return replace_columns(df, {name: finite_sql(name) for name in columns_of_kind(df, "float")})
+
+
+def replace_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Replace columns, in place, by SQL expressions."""
     return df.selectExpr(
-        *(f"{cleared.get(name, quote(name))} AS {quote(name)}" for name in df.columns)
+        *(f"{expressions.get(name, quote(name))} AS {quote(name)}" for name in df.columns)
     )
 
 

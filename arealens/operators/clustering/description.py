@@ -19,7 +19,7 @@ _MARGIN = 1e-12
 
 
 class Trait(NamedTuple):
-    """The phrases for a cluster whose mean of ``column`` is, or is not, above its group's median."""
+    """What to call a cluster whose mean is, or is not, above the median of its group."""
 
     column: str
     above: str

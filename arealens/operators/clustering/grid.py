@@ -19,7 +19,7 @@ from arealens.runtime.lookups import attach, materialize
 
 # Cells allowed per group. Larger groups fill more of the sparse outer cells, so their allowance
 # grows with the fourth root of their size, up to the maximum.
-MIN_CELLS = 4_096
+MIN_CELLS = 8_192
 MAX_CELLS = 65_536
 
 # Width 0 gives each distinct point its own cell, and the last width puts all points in one.
@@ -83,7 +83,9 @@ def _companded(points: DataFrame, features: Sequence[str]) -> DataFrame:
         f"signum({quote(name)}) * asinh(abs({quote(name)})) AS _axis{i}"
         for i, name in enumerate(features)
     )
-    return computed_once(points.selectExpr("*", *axes), *(f"_axis{i}" for i in range(len(features))))
+    return computed_once(
+        points.selectExpr("*", *axes), *(f"_axis{i}" for i in range(len(features)))
+    )
 
 
 def _cell_sql(features: Sequence[str]) -> str:

@@ -105,7 +105,9 @@ def assign_clusters(df: DataFrame, model: KMeansModel, how: str = "inner") -> Da
     complete = is_complete_sql(df, features)
     rows, usable = (df.where(complete), "true") if how == "inner" else (df, complete)
     centres = model.table.selectExpr(*model.by, "k", *_flat(features, model.max_k))
-    labelled = _with_nearest(attach(rows, centres, model.by, how), "_centers", features, model.max_k)
+    labelled = _with_nearest(
+        attach(rows, centres, model.by, how), "_centers", features, model.max_k
+    )
     return computed_once(labelled, "_centers_nearest").selectExpr(
         *map(quote, df.columns),
         "k",
@@ -221,7 +223,9 @@ def _with_nearest(rows: DataFrame, centres: str, features: Sequence[str], max_k:
     squares = [_squared_distance(centres, cluster, features) for cluster in range(max_k)]
     least = f"least({', '.join(squares)}, NULL)"
     place = f"array_position({array(f'float({square})' for square in squares)}, float({least}))"
-    return rows.selectExpr("*", f"int({place}) - 1 AS {centres}_nearest", f"{least} AS {centres}_square")
+    return rows.selectExpr(
+        "*", f"int({place}) - 1 AS {centres}_nearest", f"{least} AS {centres}_square"
+    )
 
 
 def _seed(counts: Sequence[int], seed: int, cells: pa.Table) -> Iterator[dict]:
@@ -261,7 +265,9 @@ def _cell_steps(
     """Run weighted Lloyd steps; return the inertia and the centres."""
     labels = None
     for _ in range(steps):
-        previous, labels = labels, ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+        previous, labels = labels, (
+            (centres**2).sum(axis=1) - 2 * points @ centres.T
+        ).argmin(axis=1)
         if np.array_equal(previous, labels):
             break
         members = (labels == np.arange(len(centres))[:, None]) * weights

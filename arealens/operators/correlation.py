@@ -1,46 +1,60 @@
-"""Pearson correlations on pairwise-complete rows."""
+"""Pearson correlations on pairwise-complete rows.
+
+Thirty columns make 465 pairs, each with its own rows. Built-in aggregates visit the pairs one by
+one, whereas four matrix products per chunk of rows give them all, many times faster. Spark then
+merges the moments of the chunks.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arealens.functions.numeric import is_finite_sql, variance_sql
-from arealens.operators.reshape import doubles_sql, melt_pairs, name_at_sql
-from arealens.runtime.lookups import join_groups
+from arealens.operators.reshape import name_at_sql, with_overall
+from arealens.runtime.tasks import reduce_chunks
+
+_MOMENTS = "i int, j int, n bigint, x double, y double, xx double, yy double, xy double"
+
 
+def pearson_sql(covariance: str, x_variance: str, y_variance: str) -> str:
+    """The correlation; null for a constant, on which Spark's ``corr`` fails in ANSI mode."""
+    spread = f"(sqrt({x_variance}) * sqrt({y_variance}))"
+    return f"IF({spread} > 0, greatest(least(({covariance}) / {spread}, 1), -1), NULL)"
 
-def pearson_sql(x: str, y: str) -> str:
-    """The correlation aggregate for rows with both values: null if either side is constant.
 
-    Spark's own ``corr`` fails there under ANSI mode, or reports rounding dust as a correlation.
+def corr_matrix(
+    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), overall: bool = False
+) -> DataFrame:
+    """Per group and ordered pair ``column_a``, ``column_b``: the rows ``n`` with both, and ``r``.
+
+    With ``overall``, the groups of the last key are also pooled under a null key.
     """
-    spread = f"sqrt({variance_sql(x, ddof=0)}) * sqrt({variance_sql(y, ddof=0)})"
-    return f"IF({spread} > 0, greatest(least(covar_pop({x}, {y}) / ({spread}), 1), -1), NULL)"
-
-
-def corr_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group and ordered pair ``column_a``, ``column_b``: the rows ``n`` with both, and ``r``."""
-    size = len(cols)
-    upper = list(combinations_with_replacement(range(size), 2))
-    observed = (
-        melt_pairs(df, by, doubles_sql(cols), upper)
-        .where(f"{is_finite_sql('x')} AND {is_finite_sql('y')}")
-        .groupBy(*by, "i", "j")
-        .agg(F.count("*").alias("n"), F.expr(f"{pearson_sql('x', 'y')} AS r"))
-    )
-    every_pair = melt_pairs(df.groupBy(*by).count(), by, f"array_repeat(0, {size})", upper)
+    keys = [*by, "i", "j"]
+    chunks = reduce_chunks(df, by, cols, _pair_moments, _MOMENTS)
+    chunks = with_overall(chunks, by[-1]) if overall else chunks
+    pair = Window.partitionBy(*keys)
+    offsets = {
+        f"d{side}": F.when(
+            F.min(side).over(pair) < F.max(side).over(pair),
+            F.col(side) - F.expr(f"sum(n * {side})").over(pair) / F.sum("n").over(pair),
+        ).otherwise(0)
+        for side in "xy"
+    }
+    r = pearson_sql("sum(xy + n * dx * dy)", "sum(xx + n * dx * dx)", "sum(yy + n * dy * dy)")
     return (
-        join_groups(every_pair, observed, [*by, "i", "j"], "left")
+        chunks.withColumns({side: F.expr(f"IF(n > 0, {side}, NULL)") for side in "xy"})
+        .withColumns(offsets)
+        .groupBy(*keys)
+        .agg(F.expr("sum(n) AS n"), F.expr(f"{r} AS r"))
         .selectExpr("*", "explode(array_distinct(array(array(i, j), array(j, i)))) AS pair")
         .selectExpr(
             *by,
             f"{name_at_sql(cols, 'pair[0]')} AS column_a",
             f"{name_at_sql(cols, 'pair[1]')} AS column_b",
-            "coalesce(n, 0) AS n",
+            "n",
             "r",
         )
     )
@@ -59,3 +73,27 @@ def mean_abs_corr(correlations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             f"avg(abs(r)) {off_diagonal}, NULL) AS mean_abs_r"
         ),
     )
+
+
+def _pair_moments(values: np.ndarray) -> dict[str, np.ndarray]:
+    """For each pair i <= j: its rows, both means, and the centred sums of squares and products."""
+    seen = ~np.isnan(values)
+    origin = values[seen.argmax(axis=0), range(values.shape[1])]
+    shifted, weights = np.where(seen, values - origin, 0), seen.astype(float)
+    # Entry [i, j] of each matrix describes column i on the rows that also have column j.
+    n, sums, raw = weights.T @ weights, shifted.T @ weights, (shifted**2).T @ weights
+    offsets = sums / n.clip(1)
+    means, squares = origin[:, None] + offsets, raw - sums * offsets
+    products = shifted.T @ shifted - sums * offsets.T
+
+    # Subtraction loses digits where a pair's values lie close together, far from the origin.
+    for i, j in np.argwhere(squares < 1e-3 * raw):
+        pair = values[:, [i, j]][seen[:, i] & seen[:, j]]
+        centre = pair[0] + (pair - pair[0]).mean(axis=0)
+        x, y = (pair - centre).T
+        means[i, j], squares[i, j] = centre[0], x @ x
+        products[i, j] = products[j, i] = x @ y
+
+    i, j = np.triu_indices(len(n))
+    moments = {"x": means, "y": means.T, "xx": squares, "yy": squares.T, "xy": products}
+    return {"i": i, "j": j, "n": n[i, j]} | {name: m[i, j] for name, m in moments.items()}

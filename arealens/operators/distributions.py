@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.numeric import equal_width_bin_sql, finite_sql
-from arealens.functions.sql import array, quote
+from arealens.functions.sql import quote
 from arealens.operators.cleaning import complete_cases
-from arealens.operators.order_statistics import quantile_edges
-from arealens.operators.reshape import doubles_sql, melt, melt_pairs, name_at_sql
-from arealens.operators.summaries import value_moments
+from arealens.operators.reshape import melt_numbered, name_at_sql, name_columns
+from arealens.operators.summaries import quartiles, value_moments
 from arealens.runtime.lookups import attach, join_groups, materialize
+from arealens.runtime.tasks import reduce_chunks
 
 WHISKER_IQRS = 1.5
 # A value this close to a fence is on it, whichever way the fence was rounded.
@@ -25,14 +27,18 @@ KERNEL_REACH = 8
 
 # Sturges' rule, or the Freedman-Diaconis rule capped at twice the square-root rule if that is more.
 _STURGES = "length(bin(n - 1)) + 1"
-_FREEDMAN_DIACONIS = "try_divide((_high - _low) * cbrt(n), 2 * _iqr)"
+_FREEDMAN_DIACONIS = "try_divide((_high - _low) * cbrt(n), 2 * (q75 - q25))"
 _AUTO_BINS = (
     f"IF(_low = _high, 1, greatest({_STURGES}, ceil(least({_FREEDMAN_DIACONIS}, 2 * sqrt(n)))))"
 )
 
 
 def histogram(
-    df: DataFrame, cols: Sequence[str], bins: int | None = None, by: Sequence[str] = ()
+    df: DataFrame,
+    cols: Sequence[str],
+    bins: int | None = None,
+    by: Sequence[str] = (),
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Count each column in equal bins between its extremes, empty bins included.
 
@@ -40,56 +46,47 @@ def histogram(
     ``mean``. Without ``bins`` their number follows from the quartiles, and the ``median`` is
     given too. A constant column is widened by 0.5 to either side.
     """
-    keys = [*by, "column_name"]
-    values = melt(df, by, cols).where("value IS NOT NULL")
+    keys = [*by, "_column"]
+    values = melt_numbered(df, by, cols).where("value IS NOT NULL")
+    extent = ["count(*) AS n", "min(value) AS _low", "max(value) AS _high", "avg(value) AS mean"]
+    layout = values.groupBy(*keys).agg(*map(F.expr, extent))
     if bins is None:
-        layout = quantile_edges(values, "value", [0, 0.25, 0.5, 0.75, 1], keys).selectExpr(
-            *keys,
-            "quantiles[0] AS _low",
-            "quantiles[4] AS _high",
-            "quantiles[3] - quantiles[1] AS _iqr",
-            f"int({_AUTO_BINS}) AS _bins",
-            "quantiles[2] AS median",
-        )
-    else:
-        layout = values.groupBy(*keys).agg(
-            F.min("value").alias("_low"), F.max("value").alias("_high"), F.lit(bins).alias("_bins")
-        )
+        layout = join_groups(layout, known or quartiles(df, cols, by), keys)
     margin = "IF(_low = _high, 0.5D, 0D)"
     layout = materialize(
         layout.selectExpr(
-            "* EXCEPT (_low, _high)", f"_low - {margin} AS _low", f"_high + {margin} AS _high"
+            "* EXCEPT (_low, _high)",
+            f"int({bins or _AUTO_BINS}) AS _bins",
+            f"_low - {margin} AS _low",
+            f"_high + {margin} AS _high",
         )
     )
     counts = (
         attach(values, layout, keys)
         .groupBy(*keys, F.expr(f"{equal_width_bin_sql('value', '_low', '_high', '_bins')} AS bin"))
-        .agg(F.count("*").alias("_count"), F.sum("value").alias("_sum"))
+        .agg(F.count("*").alias("_count"))
     )
     every_bin = layout.selectExpr("*", "explode(sequence(1, _bins)) AS bin")
-    column = Window.partitionBy(*keys)
-    return (
-        join_groups(every_bin, counts, [*keys, "bin"], "left")
-        .withColumn("mean", F.sum("_sum").over(column) / F.sum("_count").over(column))
-        .selectExpr(
-            *keys,
-            "bin",
-            "_low + (_high - _low) * (bin - 1) / _bins AS bin_low",
-            "IF(bin = _bins, _high, _low + (_high - _low) * bin / _bins) AS bin_high",
-            "coalesce(_count, 0) AS n_values",
-            "mean",
-            *(["median"] if bins is None else []),
-        )
+    counted = join_groups(every_bin, counts, [*keys, "bin"], "left").selectExpr(
+        *keys,
+        "bin",
+        "_low + (_high - _low) * (bin - 1) / _bins AS bin_low",
+        "IF(bin = _bins, _high, _low + (_high - _low) * bin / _bins) AS bin_high",
+        "coalesce(_count, 0) AS n_values",
+        "mean",
+        *(["q50 AS median"] if bins is None else []),
     )
+    return name_columns(counted, cols)
 
 
-def box_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def box_stats(
+    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), known: DataFrame | None = None
+) -> DataFrame:
     """Per group and ``column_name``: ``n``, ``mean``, quartiles, whiskers and ``n_outliers``.
 
     A whisker ends at the last value within its fence, and never inside the box.
     """
-    keys = [*by, "column_name"]
-    values = melt(df, by, cols)
+    keys = [*by, "_column"]
     inside = f"value BETWEEN fence_low - {FENCE_TOLERANCE} AND fence_high + {FENCE_TOLERANCE}"
     stats = [
         "count(value) AS n",
@@ -101,8 +98,9 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> Dat
         f"greatest(max(IF({inside}, value, NULL)), max(q75)) AS whisker_high",
         f"count_if(NOT {inside}) AS n_outliers",
     ]
-    fenced = attach(values, _fences(values, "value", keys), keys, "left")
-    return fenced.groupBy(*keys).agg(*map(F.expr, stats))
+    fences = _with_fences(known or quartiles(df, cols, by))
+    fenced = attach(melt_numbered(df, by, cols), fences, keys, "left")
+    return name_columns(fenced.groupBy(*keys).agg(*map(F.expr, stats)), cols)
 
 
 def outliers(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
@@ -112,7 +110,7 @@ def outliers(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
         WHEN {quote(col)} > fence_high + {FENCE_TOLERANCE} THEN 'high'
     END AS side"""
     return (
-        attach(complete_cases(df, [col]), _fences(df, col, by), by)
+        attach(complete_cases(df, [col]), _with_fences(quartiles(df, [col], by)), by)
         .selectExpr(*map(quote, df.columns), side, "fence_low", "fence_high")
         .where("side IS NOT NULL")
     )
@@ -125,8 +123,8 @@ def kde(df: DataFrame, col: str, by: Sequence[str] = (), grid: int = 200) -> Dat
     averaged in slices far narrower than the bandwidth. That moves the curve by about a
     thousandth of its peak at most, and makes the cost of the kernels independent of the rows.
     """
-    keys = [*by, "column_name"]
-    values = melt(df, by, [col]).where("value IS NOT NULL")
+    keys = [*by, "_column"]
+    values = melt_numbered(df, by, [col]).where("value IS NOT NULL")
     moments = materialize(value_moments(values, keys))
     span = moments.selectExpr(
         "min(min_value) AS _start", f"(max(max_value) - min(min_value)) / {grid - 1} AS _step"
@@ -138,7 +136,9 @@ def kde(df: DataFrame, col: str, by: Sequence[str] = (), grid: int = 200) -> Dat
     )
     slices = (
         attach(values, curves, keys)
-        .groupBy(*curves.columns, F.expr(f"rint(value / bandwidth * {SLICES_PER_BANDWIDTH})"))
+        .groupBy(
+            *curves.columns, F.expr(f"xxhash64(rint(value / bandwidth * {SLICES_PER_BANDWIDTH}))")
+        )
         .agg(F.avg("value").alias("_centre"), F.count("*").alias("_weight"))
     )
     first = f"floor(greatest((_centre - {KERNEL_REACH} * bandwidth - _start) / _step, 0))"
@@ -179,34 +179,51 @@ def pair_grid(
         pairs = list(combinations(range(len(cols)), 2))
     else:
         pairs, cols = [(i, len(cols)) for i in range(len(cols))], [*cols, against]
-    values = [finite_sql(col) for col in cols]
+    places = range(len(cols))
     extremes = df.groupBy(*by).agg(
-        F.expr(f"CAST({array(f'min({value})' for value in values)} AS ARRAY<DOUBLE>) AS _low"),
-        F.expr(f"CAST({array(f'max({value})' for value in values)} AS ARRAY<DOUBLE>) AS _high"),
+        F.count("*").alias("_rows"),
+        *(F.expr(f"coalesce(min({finite_sql(cols[i])}), 0) AS _low{i}") for i in places),
+        *(F.expr(f"coalesce(max({finite_sql(cols[i])}), 0) AS _high{i}") for i in places),
+    )
+    axes = extremes.selectExpr(
+        "*", *(f"IF(_low{i} < _high{i}, _high{i} - _low{i}, 1) AS _span{i}" for i in places)
+    )
+    positions = attach(df, axes, by).selectExpr(
+        *by, *(
+            f"try_divide({bins} * (double({quote(cols[i])}) - _low{i}), _span{i}) AS _at{i}"
+            for i in places
+        )
     )
-    bin_of_value = equal_width_bin_sql(finite_sql("_value"), "_low[_i]", "_high[_i]", bins)
-    binned = f"transform({doubles_sql(cols)}, (_value, _i) -> {bin_of_value})"
+    count = partial(_count_cells, pairs, bins)
+    schema = "i int, j int, bin_x int, bin_y int, n_rows bigint"
     return (
-        melt_pairs(attach(df, extremes, by), by, binned, pairs)
-        .groupBy(*by, "i", "j", "x", "y")
-        .count()
+        reduce_chunks(positions, by, [f"_at{i}" for i in places], count, schema)
+        .groupBy(*by, "i", "j", "bin_x", "bin_y")
+        .agg(F.sum("n_rows").alias("n_rows"))
         .selectExpr(
             *by,
             f"{name_at_sql(cols, 'i')} AS column_x",
             f"{name_at_sql(cols, 'j')} AS column_y",
-            "x AS bin_x",
-            "y AS bin_y",
-            "count AS n_rows",
+            "bin_x",
+            "bin_y",
+            "n_rows",
         )
     )
 
 
-def _fences(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
-    return quantile_edges(df, col, [0.25, 0.5, 0.75], by).selectExpr(
-        *by,
-        "quantiles[0] AS q25",
-        "quantiles[1] AS q50",
-        "quantiles[2] AS q75",
-        f"q25 - {WHISKER_IQRS}D * (q75 - q25) AS fence_low",
-        f"q75 + {WHISKER_IQRS}D * (q75 - q25) AS fence_high",
-    )
+def _count_cells(
+    pairs: Sequence[tuple[int, int]], bins: int, positions: np.ndarray
+) -> dict[str, np.ndarray]:
+    """Count rows by cell from their positions along each axis. Gaps fall in a spare last bin."""
+    size = bins + 1
+    places = np.nan_to_num(positions.T.clip(max=bins - 1), nan=bins).astype(np.intp)
+    counts = [np.bincount(places[i] * size + places[j], minlength=size**2) for i, j in pairs]
+    grids = np.reshape(counts, (-1, size, size))[:, :bins, :bins]
+    pair, x, y = grids.nonzero()
+    i, j = np.reshape(pairs, (-1, 2))[pair].T
+    return {"i": i, "j": j, "bin_x": x + 1, "bin_y": y + 1, "n_rows": grids[pair, x, y]}
+
+
+def _with_fences(boxes: DataFrame) -> DataFrame:
+    reach = f"{WHISKER_IQRS}D * (q75 - q25)"
+    return boxes.selectExpr("*", f"q25 - {reach} AS fence_low", f"q75 + {reach} AS fence_high")

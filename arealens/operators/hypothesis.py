@@ -15,7 +15,7 @@ from arealens.functions.distributions import f_tail, t_two_sided
 from arealens.functions.labels import stars
 from arealens.functions.numeric import variance_sql
 from arealens.functions.sql import quote
-from arealens.operators.reshape import melt
+from arealens.operators.reshape import melt_numbered, name_columns
 
 # Pairwise tests compare categories. More labels than this means the column is not one.
 MAX_LABELS = 1_000
@@ -25,16 +25,17 @@ TOO_FEW = "too few obs"
 def group_moments(
     df: DataFrame, group: str, outcomes: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per ``outcome`` and ``label``: ``n`` values, their ``mean`` and their ``squares`` about it."""
-    return (
-        melt(df.where(f"{quote(group)} IS NOT NULL"), [*by, group], outcomes, name="outcome")
-        .groupBy(*by, "outcome", F.col(group).alias("label"))
+    """Per ``outcome`` and ``label``: ``n`` values, their ``mean`` and centred ``squares``."""
+    moments = (
+        melt_numbered(df.where(f"{quote(group)} IS NOT NULL"), [*by, group], outcomes)
+        .groupBy(*by, "_column", F.col(group).alias("label"))
         .agg(
             F.expr("count(value) AS n"),
             F.expr("IF(min(value) = max(value), min(value), avg(value)) AS mean"),
             F.expr(f"count(value) * {variance_sql('value', ddof=0)} AS squares"),
         )
     )
+    return name_columns(moments, outcomes, "outcome")
 
 
 def variance_components(

@@ -3,29 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arealens.functions.numeric import finite_sql
+from arealens.functions.numeric import equal_width_bin_sql, finite_sql
 from arealens.functions.sql import array, literal, quote
-from arealens.operators.cleaning import columns_of_kind, null_sentinels
+from arealens.operators.cleaning import columns_of_kind, replace_columns
 from arealens.operators.reshape import name_at_sql
-from arealens.operators.summaries import medians
+from arealens.operators.summaries import medians, per_column
 from arealens.runtime.lookups import attach
 
+_BITS_PER_WORD = 31
+
 
 def missing_summary(df: DataFrame, only_missing: bool = True, top: int | None = None) -> DataFrame:
     """Rank the columns by their gaps: ``sort_no``, ``total_rows``, ``n_missing``, ``pct_missing``
     and ``n_non_null``. Ties go by name; ``top`` keeps the worst ones.
     """
     ranked = array(
-        f"named_struct('n_non_null', count({quote(col)}), 'column_name', {literal(col)})"
-        for col in df.columns
+        f"named_struct('n_non_null', count_if({gap} = 0), 'column_name', {literal(col)})"
+        for col, gap in _gaps(df).items()
     )
     summary = (
-        null_sentinels(df, tokens=())
-        .selectExpr("count(*) AS total_rows", f"sort_array({ranked}) AS ranked")
+        df.selectExpr("count(*) AS total_rows", f"sort_array({ranked}) AS ranked")
         .selectExpr("total_rows", "posexplode(ranked) AS (place, entry)")
         .selectExpr(
             "entry.column_name",
@@ -42,9 +44,20 @@ def missing_summary(df: DataFrame, only_missing: bool = True, top: int | None =
 
 def missing_matrix(df: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
     """The table with every cell outside ``ids`` replaced by 1 if it is missing, else 0."""
-    return null_sentinels(df, tokens=()).selectExpr(
-        *(quote(col) if col in ids else f"{_gap(col)} AS {quote(col)}" for col in df.columns)
-    )
+    return replace_columns(df, {col: gap for col, gap in _gaps(df).items() if col not in ids})
+
+
+def missing_bands(df: DataFrame, id_col: str, bands: int = 100) -> DataFrame:
+    """:func:`missing_matrix` at a size that can be drawn: the ``missing_rate`` of each column among
+    the ``n_rows`` of each ``band``, an equally wide range of ids.
+    """
+    position = f"double({quote(id_col)})"
+    span = df.selectExpr(f"min({position}) AS _low", f"max({position}) AS _high")
+    band = f"IF(_low < _high, {equal_width_bin_sql(position, '_low', '_high', bands)}, 1) AS _band"
+    gaps = {col: gap for col, gap in _gaps(df).items() if col != id_col}
+    stats = {"n_rows": "count(*)", "missing_rate": "sum({0}) / count(*)"}
+    rates = per_column(attach(df, span, ()).selectExpr("*", band), gaps, stats, ["_band"])
+    return rates.withColumnRenamed("_band", "band")
 
 
 def missing_corr(df: DataFrame) -> DataFrame:
@@ -55,12 +68,17 @@ def missing_corr(df: DataFrame) -> DataFrame:
     once per gap, so the work follows the gaps rather than the square of the columns.
     """
     cols = df.columns
-    gaps = array(f"IF({quote(col)} IS NULL, {i}, NULL)" for i, col in enumerate(cols))
-    patterns = null_sentinels(df, tokens=()).groupBy(F.expr(f"{gaps} AS gaps")).count()
+    words = [
+        " | ".join(f"shiftleft({gap}, {bit})" for bit, gap in enumerate(word))
+        for word in batched(_gaps(df).values(), _BITS_PER_WORD)
+    ]
+    patterns = df.groupBy(F.expr(f"{array(words)} AS words")).count()
+    lacks = f"bit_get(words[int({{0}} div {_BITS_PER_WORD})], pmod({{0}}, {_BITS_PER_WORD}))"
+    gaps = f"filter(sequence(0, {len(cols) - 1}), i -> {lacks.format('i')} = 1)"
     # Place -1 is on every row, so its totals are the row count and the gaps of each column.
-    totals = array(f"sum(IF(gaps[{i}] IS NULL, 0, count))" for i in range(len(cols)))
+    totals = array(f"sum(count * {lacks.format(i)})" for i in range(len(cols)))
     matrix = (
-        patterns.selectExpr("*", "explode(array_append(array_compact(gaps), -1)) AS place")
+        patterns.selectExpr("*", f"explode(array_append({gaps}, -1)) AS place")
         .groupBy("place")
         .agg(F.expr(f"named_struct('n', sum(count), 'shared', {totals}) AS totals"))
         .selectExpr("map_from_entries(collect_list(struct(place, totals))) AS totals")
@@ -92,16 +110,16 @@ def missing_patterns(df: DataFrame, pattern_cols: Sequence[str] | None = None) -
 
     All gaps are counted in one aggregate per value, so a long text is shuffled only once.
     """
-    cols = df.columns
+    gaps = _gaps(df)
     pattern_cols = columns_of_kind(df, "text") if pattern_cols is None else pattern_cols
     cells = ", ".join(f"{literal(col)}, string({quote(col)})" for col in pattern_cols)
-    counts = ", ".join(f"{literal(col)}, sum(gap{i})" for i, col in enumerate(cols))
+    cell_map = f"CAST(map({cells}) AS MAP<STRING, STRING>)"
+    counts = ", ".join(f"{literal(col)}, sum(gap{i})" for i, col in enumerate(gaps))
     return (
-        null_sentinels(df, tokens=())
-        .where(" OR ".join(f"{quote(col)} IS NULL" for col in cols))
+        df.where(f"{' + '.join(gaps.values())} > 0")
         .selectExpr(
-            f"explode(CAST(map({cells}) AS MAP<STRING, STRING>)) AS (pattern_column, pattern_value)",
-            *(f"{_gap(col)} AS gap{i}" for i, col in enumerate(cols)),
+            f"explode({cell_map}) AS (pattern_column, pattern_value)",
+            *(f"{gap} AS gap{i}" for i, gap in enumerate(gaps.values())),
         )
         .groupBy("pattern_column", "pattern_value")
         .agg(F.expr(f"map({counts}) AS counts"))
@@ -123,8 +141,11 @@ def impute(df: DataFrame, text_fill: str = "Unknown", ids: Sequence[str] = ()) -
         for col in columns_of_kind(df, "text", exclude=ids)
     }
     rows = attach(df, medians(df, numbers), ()) if numbers else df
-    return rows.selectExpr(*(f"{filled.get(col, quote(col))} AS {quote(col)}" for col in df.columns))
+    return replace_columns(rows, filled).select(*map(quote, df.columns))
 
 
-def _gap(col: str) -> str:
-    return f"int({quote(col)} IS NULL)"
+def _gaps(df: DataFrame) -> dict[str, str]:
+    """For each column, an expression that is 1 where its cell is missing, else 0."""
+    floats = columns_of_kind(df, "float")
+    tests = {True: "abs({}) < double('inf')", False: "{} IS NOT NULL"}
+    return {col: f"IF({tests[col in floats].format(quote(col))}, 0, 1)" for col in df.columns}

@@ -26,11 +26,10 @@ PARTS_PER_SLICE = 1_024
 SKETCH_ACCURACY = 10_000
 
 # The first slices are the values cut to five significant bits by Veltkamp's splitting. That needs
-# no knowledge of their range and makes at most 16 slices per power of two. Doubles that end in so
-# many zeros collide in Spark's aggregation map, so they are scrambled, which is one-to-one.
+# no knowledge of their range and makes at most 16 slices per power of two.
 _CLAMPED = "greatest(least(_key0, 1e290), -1e290)"
 _SPLIT = f"({_CLAMPED} * {2**48 + 1}D)"
-_LEADING_BITS = f"xxhash64({_SPLIT} - ({_SPLIT} - {_CLAMPED}))"
+_LEADING_BITS = f"{_SPLIT} - ({_SPLIT} - {_CLAMPED})"
 
 
 def order_statistics(
@@ -48,12 +47,16 @@ def order_statistics(
     """
     keys = [f"double({quote(col)})"] + ([quote(id_col)] if id_col else [])
     places = range(len(keys))
-    rows = (
-        df.where(is_finite_sql(col))
-        .selectExpr(*map(quote, by), *(f"{keys[i]} AS _key{i}" for i in places))
-        .selectExpr("*", f"{_LEADING_BITS} AS _leading")
+    # One number for group and first slice together makes the join of later passes a cheap lookup.
+    group = [part for key in map(quote, by) for part in (key, f"isnull({key})")]
+    rows = df.where(is_finite_sql(col)).selectExpr(
+        *map(quote, by),
+        *(f"coalesce({keys[i]}, 0) AS _key{i}" for i in places),
+        f"xxhash64({', '.join([*group, _LEADING_BITS])}) AS _slice",
+    )
+    wanted = " OR ".join(
+        f"_start <= {place} AND {place} < _end" for place in sorted(set(positions))
     )
-    wanted = " OR ".join(f"_start <= {place} AND {place} < _end" for place in sorted(set(positions)))
     mixed = " OR ".join(f"_low{i} < _high{i}" for i in places)
 
     slices = materialize(_first_slices(rows, by, places).where(wanted))
@@ -123,7 +126,7 @@ def _first_slices(rows: DataFrame, by: Sequence[str], places: range) -> DataFram
     group = Window.partitionBy(*by)
     totals = {"_end": F.sum("_size").over(group.orderBy("_low0")), "n": F.sum("_size").over(group)}
     return (
-        rows.groupBy(*by, "_leading")
+        rows.groupBy(*by, "_slice")
         .agg(*_extent(places))
         .withColumns(totals)
         .selectExpr("* EXCEPT (_size)", "_end - _size AS _start")
@@ -139,20 +142,18 @@ def _finer_slices(
         f"try_divide(double(_key{i}) - _low{i}, double(_high{i}) - _low{i}))"
         for i in places
     )
+    exact = f"xxhash64({', '.join(f'_key{i}' for i in places)})"
     parts = (
-        attach(rows, slices, [*by, "_leading"])
+        attach(rows.drop(*by), slices, ["_slice"])
         .where(" AND ".join(f"_low{i} <= _key{i} AND _key{i} <= _high{i}" for i in places))
         .selectExpr(
-            "*",
-            f"CASE {part} END AS _part",
-            *(f"IF(_end - _start <= {MAX_EXACT_ROWS}, _key{i}, NULL) AS _exact{i}" for i in places),
+            "*", f"CASE WHEN _end - _start <= {MAX_EXACT_ROWS} THEN {exact} {part} END AS _part"
         )
     )
-    helpers = ["_part", *(f"_exact{i}" for i in places)]
     in_order = Window.partitionBy(*by, "_start").orderBy(*(f"_low{i}" for i in places))
     return (
-        parts.groupBy(*by, "_leading", "n", "_start", *helpers)
+        parts.groupBy(*by, "_slice", "n", "_start", F.expr("coalesce(_part, 0) AS _part"))
         .agg(*_extent(places))
         .withColumn("_end", F.col("_start") + F.sum("_size").over(in_order))
-        .selectExpr(f"* EXCEPT (_start, _size, {', '.join(helpers)})", "_end - _size AS _start")
+        .selectExpr("* EXCEPT (_start, _size, _part)", "_end - _size AS _start")
     )

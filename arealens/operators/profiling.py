@@ -13,16 +13,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from arealens.functions.numeric import is_finite_sql, variance_sql
+from arealens.functions.numeric import is_finite_sql
 from arealens.functions.sql import array, literal, quote
-from arealens.operators.cleaning import columns_of_kind, null_sentinels
+from arealens.operators.cleaning import columns_of_kind, is_complete_sql, null_non_finite
 from arealens.operators.correlation import corr_matrix
 from arealens.operators.distributions import histogram, pair_grid
 from arealens.operators.hypothesis import variance_components
 from arealens.operators.missingness import missing_corr, missing_summary
 from arealens.operators.ranking import top_k
-from arealens.operators.reshape import doubles_sql, melt_pairs, name_at_sql, union_tagged
-from arealens.operators.summaries import describe, per_column
+from arealens.operators.reshape import (
+    doubles_sql,
+    melt_numbered,
+    name_at_sql,
+    name_columns,
+    union_tagged,
+)
+from arealens.operators.summaries import describe, per_column, value_moments
 from arealens.runtime.lookups import materialize
 from arealens.runtime.storage import stage
 from arealens.runtime.tasks import once
@@ -51,13 +57,14 @@ ALERTS = {
 def column_diagnostics(df: DataFrame) -> DataFrame:
     """Each column's ``column_no``, ``data_type``, ``n_null`` and ``n_non_null``."""
     types = [
-        "timestamp" if isinstance(field.dataType, TimestampNTZType) else field.dataType.simpleString()
+        "timestamp" if isinstance(
+            field.dataType, TimestampNTZType
+        ) else field.dataType.simpleString()
         for field in df.schema
     ]
-    counts = array(f"count({quote(col)})" for col in df.columns)
+    counts = array(f"count_if({is_complete_sql(df, [col])})" for col in df.columns)
     return (
-        null_sentinels(df, tokens=())
-        .selectExpr("count(*) AS total", f"{counts} AS counts")
+        df.selectExpr("count(*) AS total", f"{counts} AS counts")
         .selectExpr("total", "posexplode(counts) AS (place, n_non_null)")
         .selectExpr(
             f"{name_at_sql(df.columns, 'place')} AS column_name",
@@ -70,7 +77,7 @@ def column_diagnostics(df: DataFrame) -> DataFrame:
 
 
 def value_frequencies(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """``n_rows`` for each value of each column: a float in ``number``, anything else in ``text``."""
+    """``n_rows`` for each value of each column: floats in ``number``, the rest in ``text``."""
     cols = df.columns if cols is None else cols
     floats = columns_of_kind(df, "float")
     numbers, others = [c for c in cols if c in floats], [c for c in cols if c not in floats]
@@ -79,7 +86,9 @@ def value_frequencies(df: DataFrame, cols: Sequence[str] | None = None) -> DataF
     def counted(names: Sequence[str], values: str, kind: str, usable: str) -> DataFrame:
         cells = df.selectExpr(f"posexplode({values}) AS (place, {kind})").where(usable)
         counts = cells.groupBy("place", kind).count()
-        return counts.selectExpr(f"{name_at_sql(names, 'place')} AS column_name", kind, "count AS n_rows")
+        return counts.selectExpr(
+            f"{name_at_sql(names, 'place')} AS column_name", kind, "count AS n_rows"
+        )
 
     by_number = counted(numbers, doubles_sql(numbers), "number", is_finite_sql("number"))
     by_text = counted(others, texts, "text", "text IS NOT NULL")
@@ -90,9 +99,9 @@ def column_overview(df: DataFrame) -> DataFrame:
     """:func:`column_diagnostics` with the exact ``n_unique``, ``missing_pct``, and the ``mean`` and
     sample ``std`` of floating-point columns.
     """
-    floats = {col: quote(col) for col in columns_of_kind(df, "float")}
-    stats = {"mean": "avg({0})", "std": f"sqrt({variance_sql('{0}', ddof=1)})"}
-    moments = per_column(null_sentinels(df, tokens=()), floats, stats)
+    floats = columns_of_kind(df, "float")
+    moments = value_moments(melt_numbered(df, (), floats), ["_column"])
+    moments = name_columns(moments.select("_column", "mean", "std"), floats)
     distinct = value_frequencies(df).groupBy("column_name").count()
     return (
         column_diagnostics(df)
@@ -109,7 +118,10 @@ def column_overview(df: DataFrame) -> DataFrame:
 
 
 def describe_all(
-    df: DataFrame, measures: Sequence[str] | None = None, frequencies: DataFrame | None = None
+    df: DataFrame,
+    measures: Sequence[str] | None = None,
+    frequencies: DataFrame | None = None,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """One row per column with ``n``, ``missing_rate`` and the figures that suit its type.
 
@@ -127,13 +139,15 @@ def describe_all(
     )
     times = {col: f"CAST({quote(col)} AS TIMESTAMP_NTZ)" for col in columns_of_kind(df, "time")}
     spans = per_column(
-        df, times or {"": "CAST(NULL AS TIMESTAMP_NTZ)"}, {"earliest": "min({0})", "latest": "max({0})"}
+        df, times or {"": "CAST(NULL AS TIMESTAMP_NTZ)"}, {
+            "earliest": "min({0})", "latest": "max({0})"
+        }
     )
-    is_counted = f"array_contains(CAST({array(map(literal, counted))} AS ARRAY<STRING>), column_name)"
+    is_counted = f"column_name IN ({', '.join(['NULL', *map(literal, counted)])})"
     return (
         column_diagnostics(df)
         .join(modes, "column_name", "left")
-        .join(describe(df, measures).drop("n", "missing_pct"), "column_name", "left")
+        .join(describe(df, measures, known=known).drop("n", "missing_pct"), "column_name", "left")
         .join(spans, "column_name", "left")
         .selectExpr(
             "column_name",
@@ -154,7 +168,7 @@ def repeated_rows(df: DataFrame, id_col: str | None = None) -> DataFrame:
     """
     span = [F.min(id_col).alias("first_id"), F.max(id_col).alias("last_id")] if id_col else []
     return (
-        null_sentinels(df, tokens=())
+        null_non_finite(df)
         .groupBy(*(quote(col) for col in df.columns if col != id_col))
         .agg(*span, F.count("*").alias("n_copies"))
         .where("n_copies > 1")
@@ -169,6 +183,7 @@ def associations(df: DataFrame, measures: Sequence[str], categories: Sequence[st
     methods = {"pearson": pearson.withColumnRenamed("r", "strength")}
     if categories:
         methods["correlation_ratio"] = _correlation_ratios(df, measures, categories)
+    if len(categories) > 1:
         methods["cramers_v"] = _cramers_v(df, categories)
     return union_tagged(methods, "method")
 
@@ -273,20 +288,15 @@ def _correlation_ratios(
 
 
 def _cramers_v(df: DataFrame, categories: Sequence[str]) -> DataFrame:
-    pairs = list(combinations(range(len(categories)), 2))
-    labels = array(f"string({quote(col)})" for col in categories)
-    cells = melt_pairs(df, (), labels, pairs).groupBy("i", "j", "x", "y").count()
-    margins = {f"n_{side}": F.sum("count").over(Window.partitionBy("i", "j", side)) for side in "xy"}
+    pairs = array(
+        f"""named_struct('column_a', {literal(a)}, 'column_b', {literal(b)},
+            'x', string({quote(a)}), 'y', string({quote(b)}))"""
+        for a, b in combinations(categories, 2)
+    )
+    keys = ["column_a", "column_b"]
+    cells = df.selectExpr(f"inline({pairs})").dropna().groupBy(*keys, "x", "y").count()
+    margins = {f"n_{side}": F.sum("count").over(Window.partitionBy(*keys, side)) for side in "xy"}
     phi_squared = "greatest(sum(count / n_x * count / n_y) - 1, 0)"
     dof = "rint(least(sum(count / n_x), sum(count / n_y))) - 1"
-    return (
-        cells.withColumns(margins)
-        .groupBy("i", "j")
-        .agg(F.sum("count").alias("n"), F.expr(f"sqrt(try_divide({phi_squared}, {dof})) AS strength"))
-        .selectExpr(
-            f"{name_at_sql(categories, 'i')} AS column_a",
-            f"{name_at_sql(categories, 'j')} AS column_b",
-            "n",
-            "strength",
-        )
-    )
+    strength = F.expr(f"sqrt(try_divide({phi_squared}, {dof})) AS strength")
+    return cells.withColumns(margins).groupBy(*keys).agg(F.sum("count").alias("n"), strength)

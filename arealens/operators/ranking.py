@@ -58,13 +58,17 @@ def split_by_rank(
     rows = complete_cases(df, [col])
     places = range(len(last_positions))
     cuts = order_statistics(rows, col, last_positions, by, id_col).selectExpr(
-        *by, "n", *(f"coalesce(picks[{i}].{key}, 0) AS _{key}{i}" for i in places for key in ("value", "id"))
+        *by, "n", *(
+            f"coalesce(picks[{i}].{key}, 0) AS _{key}{i}" for i in places for key in ("value", "id")
+        )
     )
+    value, key = quote(col), quote(id_col)
     passed = " + ".join(
-        f"IF({quote(col)} > _value{i} OR {quote(col)} = _value{i} AND {quote(id_col)} > _id{i}, 1, 0)"
-        for i in places
+        f"IF({value} > _value{i} OR {value} = _value{i} AND {key} > _id{i}, 1, 0)" for i in places
+    )
+    parts = attach(rows, cuts, by).selectExpr(
+        *map(quote, df.columns), "n", f"1 + {passed} AS part_no"
     )
-    parts = attach(rows, cuts, by).selectExpr(*map(quote, df.columns), "n", f"1 + {passed} AS part_no")
     return computed_once(parts, "part_no")
 
 
@@ -93,7 +97,9 @@ def sample_n(
     ).drop("part_no", "n")
 
 
-def top_k(df: DataFrame, order: Sequence[Column | str], k: int, by: Sequence[str] = ()) -> DataFrame:
+def top_k(
+    df: DataFrame, order: Sequence[Column | str], k: int, by: Sequence[str] = ()
+) -> DataFrame:
     """The first ``k`` rows of each group with their ``rank_no``; end ``order`` with a unique key.
 
     Spark cuts each task's rows to ``k`` per group before it shuffles them, for any ``k`` up to

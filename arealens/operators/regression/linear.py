@@ -101,7 +101,7 @@ def model_ladder(
 def ols(
     df: DataFrame, y: str, terms: Design | Sequence[str], by: Sequence[str] = (), min_n: int = 1
 ) -> LinearModel:
-    """Least squares with an intercept on the complete rows of each group with at least ``min_n``."""
+    """Least squares with an intercept for each group of at least ``min_n`` complete rows."""
     return replace(model_ladder(df, y, {"ols": terms}, by, min_n), variants=())
 
 
@@ -128,7 +128,9 @@ def predict(df: DataFrame, model: LinearModel, how: str = "inner") -> DataFrame:
     )
     usable = is_complete_sql(df, [*design.variables, *(f.column for f in design.factors)])
     scored = attach(df, coefficients, model.by, how).selectExpr(
-        *map(quote, df.columns), *model.variants, f"IF({usable}, {' + '.join(parts)}, NULL) AS fitted"
+        *map(quote, df.columns),
+        *model.variants,
+        f"IF({usable}, {' + '.join(parts)}, NULL) AS fitted",
     )
     scored = computed_once(scored, "fitted")
     if model.response not in df.columns:
@@ -166,7 +168,9 @@ def with_influence(df: DataFrame, model: LinearModel) -> DataFrame:
     )
     centred = ["1", *(f"({quote(name)} - _mean{i})" for i, name in enumerate(numeric, start=1))]
     weights = [
-        " + ".join(f"_influence{j * size + i} * {centred[i]}" for i in range(size)) + f" AS weight{j}"
+        " + ".join(
+            f"_influence{j * size + i} * {centred[i]}" for i in range(size)
+        ) + f" AS weight{j}"
         for j in range(size)
     ]
     leverage = " + ".join(["_share", *(f"weight{j} * {centred[j]}" for j in range(1, size))])
@@ -233,7 +237,9 @@ def _fit_designs(
         for key, cell in cells.items():
             part = _expand(cell, key, columns, variables)
             moments = part if moments is None else pool([moments, part])
-        yield {"model": name, "terms": [INTERCEPT, *terms], "baselines": baselines} | _solve(moments)
+        yield {
+            "model": name, "terms": [INTERCEPT, *terms], "baselines": baselines
+        } | _solve(moments)
 
 
 def _expand(cell: Moments, key: tuple, columns: list[tuple], variables: list[str]) -> Moments:

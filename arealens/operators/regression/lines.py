@@ -23,12 +23,13 @@ def simple_regression(
     response no correlation. This is a single aggregate, so it also works on a stream.
     """
     keys = [*by, "predictor"]
+    x_variance, y_variance = variance_sql("value", ddof=0), variance_sql("_y", ddof=0)
     moments = [
         "count(*) AS n",
         "avg(value) AS x_mean",
         "avg(_y) AS y_mean",
-        f"sqrt(try_divide({variance_sql('_y', 0)}, {variance_sql('value', 0)})) AS sd_ratio",
-        f"{pearson_sql('value', '_y')} AS r",
+        f"sqrt(try_divide({y_variance}, {x_variance})) AS sd_ratio",
+        f"{pearson_sql('covar_pop(value, _y)', x_variance, y_variance)} AS r",
         "min(value) AS x_min",
         "max(value) AS x_max",
     ]

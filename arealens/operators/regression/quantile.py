@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arealens.functions.distributions import normal_quantile, t_two_sided
+from arealens.functions.distributions import probit_sql, t_two_sided
 from arealens.functions.sql import array, quote
 from arealens.operators.cleaning import complete_numbers
 from arealens.operators.order_statistics import quantile_edges
@@ -98,7 +98,9 @@ def quantile_regression(
         if not state.take(1):
             break
     table = reduce(DataFrame.unionByName, finished)
-    return QuantileModel(table.select(*keys, "n", "coef", "loss", "lower_bound", "converged"), start)
+    return QuantileModel(
+        table.select(*keys, "n", "coef", "loss", "lower_bound", "converged"), start
+    )
 
 
 def quantile_significance(df: DataFrame, model: QuantileModel, alpha: float = 0.05) -> DataFrame:
@@ -109,7 +111,9 @@ def quantile_significance(df: DataFrame, model: QuantileModel, alpha: float = 0.
     """
     fit = model.least_squares
     terms, keys = fit.design.numeric, [*fit.by, "tau"]
-    lines = materialize(model.table.selectExpr(*keys, "coef AS line", *unpacked("coef", len(terms) + 1)))
+    lines = materialize(
+        model.table.selectExpr(*keys, "coef AS line", *unpacked("coef", len(terms) + 1))
+    )
     residuals = attach(with_influence(df, fit), lines, fit.by).selectExpr(
         "* EXCEPT (residual)", f"{quote(fit.response)} - {linear_sql(terms)} AS residual"
     )
@@ -144,13 +148,13 @@ def quantile_significance(df: DataFrame, model: QuantileModel, alpha: float = 0.
 def _bandwidths(quartiles: DataFrame, alpha: float) -> DataFrame:
     critical = NormalDist().inv_cdf(1 - alpha / 2)
     reach = f"cbrt({critical**2}D * 1.5D * exp(-z * z) / (2 * pi()) / (2 * z * z + 1) / n)"
-    upper = normal_quantile("tau + reach", "1 - tau - reach")
-    lower = normal_quantile("tau - reach", "1 - tau + reach")
-    scale = F.expr("nullif(least(response_sd, (quantiles[1] - quantiles[0]) / 1.34D), 0)")
+    span = f"{probit_sql('tau + reach')} - {probit_sql('tau - reach')}"
+    scale = "least(response_sd, (quantiles[1] - quantiles[0]) / 1.34D)"
+    defined = "scale > 0 AND reach < least(tau, 1 - tau)"
     return (
-        quartiles.withColumn("z", normal_quantile("tau", "1 - tau"))
-        .selectExpr("*", f"{reach} AS wanted", "IF(wanted < least(tau, 1 - tau), wanted, NULL) AS reach")
-        .withColumn("bandwidth", scale * (upper - lower))
+        quartiles.selectExpr("*", f"{probit_sql('tau')} AS z")
+        .selectExpr("*", f"{reach} AS reach", f"{scale} AS scale")
+        .selectExpr("*", f"IF({defined}, scale * ({span}), NULL) AS bandwidth")
     )
 
 

@@ -86,7 +86,9 @@ def validate_folds(
     models = solve_groups(cells, by, _fit_without_each_fold, "fold int, coef array<double>")
     lines = attach(rows, models.selectExpr(*keys, *unpacked("coef", len(terms) + 1)), keys)
     predictions = computed_once(
-        lines.selectExpr(*map(quote, df.columns), f"{linear_sql(terms)} AS prediction"), "prediction"
+        lines.selectExpr(
+            *map(quote, df.columns), f"{linear_sql(terms)} AS prediction"
+        ), "prediction"
     )
     folds = prediction_metrics(predictions, y, "prediction", keys).selectExpr(
         *keys, "n AS n_test", "rmse", "mae", "r2"
@@ -118,4 +120,4 @@ def _fit_without_each_fold(rows: pa.Table) -> Iterator[dict]:
     cells = read_cells(rows, ["fold"])
     for held_out in cells:
         if training := [moments for fold, moments in cells.items() if fold != held_out]:
-            yield {"fold": held_out[0], "_coef": least_squares(pool(training)).coef}
+            yield {"fold": held_out[0], "coef": least_squares(pool(training)).coef}

@@ -27,30 +27,19 @@ def melt(
     df: DataFrame, ids: Sequence[str], cols: Sequence[str], name: str = "column_name"
 ) -> DataFrame:
     """One row of ``ids``, ``name`` and ``value`` per row and measure; gaps stay, as null."""
-    ids, cols = list(map(quote, ids)), list(map(quote, cols))
-    if not cols:
-        return df.selectExpr(*ids, f"'' AS {quote(name)}", "double(NULL) AS value").limit(0)
-    long = df.unpivot(ids, cols, name, "_value")
+    return name_columns(melt_numbered(df, ids, cols), cols, name)
+
+
+def melt_numbered(df: DataFrame, ids: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """:func:`melt` with each measure's place in ``_column``, a much cheaper key than its name."""
+    long = df.selectExpr(*map(quote, ids), f"posexplode({doubles_sql(cols)}) AS (_column, _value)")
     return long.selectExpr("* EXCEPT (_value)", f"{finite_sql('_value')} AS value")
 
 
-def melt_pairs(
-    df: DataFrame, ids: Sequence[str], values: str, pairs: Sequence[tuple[int, int]]
-) -> DataFrame:
-    """One row of ``ids``, ``i``, ``j``, ``x`` and ``y`` per row and pair of places in an array.
-
-    ``values`` is the array, as SQL, and pairs with a null are left out. The rows are meant to flow
-    straight into an aggregate, which then has one small set of functions for all pairs.
-    """
-    codes = " ".join(str(i << 16 | j) for i, j in pairs)
-    places = f"CAST(regexp_extract_all('{codes}', '[0-9]+', 0) AS ARRAY<INT>)"
-    return (
-        df.selectExpr(*map(quote, ids), f"{values} AS _values")
-        .selectExpr("*", f"explode({places}) AS _pair")
-        .selectExpr("*", "_pair >> 16 AS i", "_pair & 65535 AS j")
-        .selectExpr(*map(quote, ids), "i", "j", "get(_values, i) AS x", "get(_values, j) AS y")
-        .where("x IS NOT NULL AND y IS NOT NULL")
-    )
+def name_columns(df: DataFrame, cols: Sequence[str], name: str = "column_name") -> DataFrame:
+    """Replace the ``_column`` of :func:`melt_numbered` by the name of the measure."""
+    named = f"{name_at_sql(cols, '_column')} AS {quote(name)}"
+    return df.selectExpr(*(named if col == "_column" else quote(col) for col in df.columns))
 
 
 def doubles_sql(cols: Sequence[str]) -> str:
@@ -59,7 +48,7 @@ def doubles_sql(cols: Sequence[str]) -> str:
 
 
 def name_at_sql(cols: Sequence[str], place: str) -> str:
-    """The name of the column at a place that :func:`melt_pairs` reported."""
+    """The name at a place, from 0, in a list of columns."""
     return f"string({array(map(literal, cols))}[{place}])"
 
 

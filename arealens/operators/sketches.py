@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from arealens.functions.numeric import finite_sql
 from arealens.functions.sql import array, quote
-from arealens.operators.cleaning import null_sentinels
+from arealens.operators.cleaning import null_non_finite
 from arealens.operators.reshape import with_overall
 from arealens.operators.summaries import per_column
 
@@ -48,7 +48,7 @@ def approx_distinct(df: DataFrame, group: str) -> DataFrame:
     """Every column's exact ``n_non_null`` and estimated ``n_unique``, per ``group`` and overall."""
     hashes = {col: f"IF({quote(col)} IS NULL, NULL, xxhash64({quote(col)}))" for col in df.columns}
     stats = {"n": "count({0})", "sketch": f"hll_sketch_agg({{0}}, {DISTINCT_SKETCH_BITS})"}
-    sketches = per_column(null_sentinels(df, tokens=()), hashes, stats, [group])
+    sketches = per_column(null_non_finite(df), hashes, stats, [group])
     return (
         with_overall(sketches, group)
         .groupBy(group, "column_name")

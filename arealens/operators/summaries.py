@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from arealens.functions.numeric import finite_sql, variance_sql
 from arealens.functions.sql import array, literal, quote
 from arealens.operators.order_statistics import quantile_edges
-from arealens.operators.reshape import melt
+from arealens.operators.reshape import melt_numbered, name_columns
 from arealens.runtime.lookups import join_groups
 
 
@@ -18,7 +18,9 @@ def row_counts(
     df: DataFrame, filters: Mapping[str, str] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """Count each group's rows (``n_rows``) and those that pass each of the named SQL filters."""
-    passing = (F.expr(f"count_if({test}) AS {quote(name)}") for name, test in (filters or {}).items())
+    passing = (
+        F.expr(f"count_if({test}) AS {quote(name)}") for name, test in (filters or {}).items()
+    )
     return df.groupBy(*by).agg(F.count("*").alias("n_rows"), *passing)
 
 
@@ -56,30 +58,37 @@ def group_means(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> D
 
 def medians(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact medians as ``<col>_median``, one row for each group that has any value."""
-    middle = quantile_edges(melt(df, by, cols), "value", [0.5], [*by, "column_name"])
+    middle = quantile_edges(melt_numbered(df, by, cols), "value", [0.5], [*by, "_column"])
     picks = (
-        f"max(IF(column_name = {literal(col)}, quantiles[0], NULL)) AS {quote(col + '_median')}"
-        for col in cols
+        f"max(IF(_column = {place}, quantiles[0], NULL)) AS {quote(col + '_median')}"
+        for place, col in enumerate(cols)
     )
     return middle.groupBy(*by).agg(*map(F.expr, picks))
 
 
-def describe(
+def quartiles(
     df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), exact: bool = True
+) -> DataFrame:
+    """``q25``, ``q50`` and ``q75`` per group and numbered ``_column``.
+
+    They are the costly part of descriptions, boxes and automatic bins. A job that needs several of
+    those for the same columns can compute them once and pass them as ``known``.
+    """
+    keys = [*by, "_column"]
+    edges = quantile_edges(melt_numbered(df, by, cols), "value", [0.25, 0.5, 0.75], keys, exact)
+    return edges.selectExpr(*keys, *(f"quantiles[{i}] AS q{25 * (i + 1)}" for i in range(3)))
+
+
+def describe(
+    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), known: DataFrame | None = None
 ) -> DataFrame:
     """Per group and ``column_name``: ``n``, ``missing_pct``, ``mean``, sample ``std``,
-    ``min_value``, the quartiles ``q25``, ``q50`` and ``q75``, and ``max_value``.
+    ``min_value``, the :func:`quartiles` and ``max_value``.
     """
-    keys = [*by, "column_name"]
-    values = melt(df, by, cols)
-    quartiles = quantile_edges(values, "value", [0.25, 0.5, 0.75], keys, exact).drop("n")
-    return join_groups(value_moments(values, keys), quartiles, keys, "left").selectExpr(
-        "* EXCEPT (quantiles, max_value)",
-        "quantiles[0] AS q25",
-        "quantiles[1] AS q50",
-        "quantiles[2] AS q75",
-        "max_value",
-    )
+    keys = [*by, "_column"]
+    moments = value_moments(melt_numbered(df, by, cols), keys)
+    described = join_groups(moments, known or quartiles(df, cols, by), keys, "left")
+    return name_columns(described.selectExpr("* EXCEPT (max_value)", "max_value"), cols)
 
 
 def value_moments(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -97,10 +106,14 @@ def value_moments(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def column_summary(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     """The caption of a chart: ``n``, ``mean``, ``median``, ``std`` and ``missing_pct``."""
-    return describe(df, [col], by).selectExpr(*by, "n", "mean", "q50 AS median", "std", "missing_pct")
+    return describe(df, [col], by).selectExpr(
+        *by, "n", "mean", "q50 AS median", "std", "missing_pct"
+    )
 
 
-def group_summary(df: DataFrame, cols: Sequence[str], key: str, by: Sequence[str] = ()) -> DataFrame:
+def group_summary(
+    df: DataFrame, cols: Sequence[str], key: str, by: Sequence[str] = ()
+) -> DataFrame:
     """``<col>_mean``, ``_median`` and sample ``_std``, and ``n_keyed``: the rows with a ``key``."""
     stats = [f"count({quote(key)}) AS n_keyed"]
     for col in cols:

@@ -17,6 +17,7 @@ from arealens.operators.missingness import (
     missing_summary,
 )
 from arealens.operators.profiling import describe_all, profile
+from arealens.operators.summaries import quartiles
 from arealens.runtime.lookups import materialize
 from arealens.runtime.tasks import once
 from arealens.sources.sinks import write_bundle
@@ -29,7 +30,7 @@ def run_missing_study(
     pattern_cols: Sequence[str] | None = None,
     text_fill: str = "Unknown",
 ) -> DataFrame:
-    """Clear ``?`` placeholders, audit the gaps, fill them and audit again; return the filled table."""
+    """Clear ``?`` placeholders, audit the gaps, fill them and audit again; return the result."""
     cleared = null_sentinels(df)
     filled = once(lambda: impute(cleared, text_fill, ids))
     tables = {
@@ -49,11 +50,12 @@ def run_distribution_study(df: DataFrame, output_dir: str, ids: Sequence[str] =
     columns. Returns the histograms.
     """
     measures = columns_of_kind(df, "number", exclude=ids)
-    histograms = once(lambda: materialize(histogram(df, measures)))
+    known = materialize(quartiles(df, measures))
+    histograms = once(lambda: materialize(histogram(df, measures, known=known)))
     tables = {
         "histograms": histograms,
-        "boxes": lambda: box_stats(df, measures),
-        "profile": lambda: describe_all(df, measures),
+        "boxes": lambda: box_stats(df, measures, known=known),
+        "profile": lambda: describe_all(df, measures, known=known),
     }
     write_bundle(df.sparkSession, tables, output_dir)
     return histograms()

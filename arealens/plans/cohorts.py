@@ -64,7 +64,9 @@ def income_groups(areas: DataFrame, edges: DataFrame | None = None) -> DataFrame
 
 def with_category(areas: DataFrame, category: Column | None = None) -> DataFrame:
     """Add ``demographic_category``: the majority group, unless another labelling is given."""
-    return areas.withColumn(CATEGORY, majority_label(LABEL_SHARES) if category is None else category)
+    return areas.withColumn(
+        CATEGORY, majority_label(LABEL_SHARES) if category is None else category
+    )
 
 
 def with_long_commute(areas: DataFrame) -> DataFrame:

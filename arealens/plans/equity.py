@@ -104,7 +104,9 @@ def baseline_model(areas: DataFrame) -> LinearModel:
     return regression.ols(baseline_rows(areas), BURDEN, BASELINE_TERMS, BY_METRO, MIN_MODEL_ROWS)
 
 
-def pooled_models(segmented: DataFrame, names: Sequence[str] = tuple(POOLED_DESIGNS)) -> LinearModel:
+def pooled_models(
+    segmented: DataFrame, names: Sequence[str] = tuple(POOLED_DESIGNS)
+) -> LinearModel:
     """The named models over all metros, each also ``_restricted`` to one commute slope."""
     designs = {name: POOLED_DESIGNS[name] for name in names}
     designs |= {f"{name}_restricted": POOLED_DESIGNS[name].minus(INTERACTION) for name in names}
@@ -190,7 +192,9 @@ def key_findings(pooled: LinearModel, baseline: LinearModel, anova: DataFrame) -
     return union_tagged(sections, "section").select("section", METRO, "metric", "estimate")
 
 
-def run_equity_study(areas: DataFrame, output_dir: str, category: Column | None = None) -> DataFrame:
+def run_equity_study(
+    areas: DataFrame, output_dir: str, category: Column | None = None
+) -> DataFrame:
     """Segment the areas, test and model the differences, publish it all; return the key findings.
 
     The published findings also carry each metro's cross-validated error. ``category`` replaces
@@ -214,7 +218,9 @@ def run_equity_study(areas: DataFrame, output_dir: str, category: Column | None
         "baseline_coefficients": lambda: regression.coef_table(baseline(), ["n", "r2", "adj_r2"]),
         "anova.csv": anova,
         "group_summary.csv": lambda: round_numeric(group_summary(segmented()), SUMMARY_DIGITS),
-        "burden_t_tests": lambda: hypothesis.pairwise_student(segmented(), CATEGORY, BURDEN, BY_METRO),
+        "burden_t_tests": lambda: hypothesis.pairwise_student(
+            segmented(), CATEGORY, BURDEN, BY_METRO
+        ),
         "stratified_models": lambda: stratified_models(segmented()),
         "group_pressure": lambda: group_pressure(segmented()),
         "transit_boxes": lambda: transit_boxes(segmented()),
@@ -241,11 +247,15 @@ def run_disparity_study(areas: DataFrame, output_dir: str) -> DataFrame:
 
     tables = {
         "welch_tests": welch_tests,
-        "row_counts": lambda: summaries.row_counts(areas, {"n_income_valid": cohorts.HAS_INCOME}, BY_METRO),
+        "row_counts": lambda: summaries.row_counts(
+            areas, {"n_income_valid": cohorts.HAS_INCOME}, BY_METRO
+        ),
         "shares": lambda: cohorts.segment_shares(areas, edges()),
         "income_thresholds": lambda: cohorts.income_thresholds(edges()),
         "standardized_coefficients": lambda: standardized_coefficients(segmented()),
-        "baseline_coefficients": lambda: regression.coef_table(baseline_model(areas), ["n", "r2", "adj_r2"]),
+        "baseline_coefficients": lambda: regression.coef_table(
+            baseline_model(areas), ["n", "r2", "adj_r2"]
+        ),
         "pooled_coefficients": lambda: pooled_coefficients(pooled()),
         "interaction_test": lambda: interaction_tests(pooled()),
         "stratified_models": lambda: stratified_models(segmented(), MIN_DISPARITY_STRATUM),

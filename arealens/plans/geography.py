@@ -52,9 +52,9 @@ def cluster_layer(labelled: DataFrame, boundaries: DataFrame, strict: bool = Fal
     """
     figures = with_code(labelled).select(*AREA_KEY, ROW_ID, METRO, "cluster_id")
     outlines = with_code(boundaries).select(*AREA_KEY, "geometry_wkb")
-    return join_one_to_one(outlines, figures, AREA_KEY, "inner", strict).selectExpr(
-        *AREA_KEY, ROW_ID, METRO, "geometry_wkb", "cluster_id IS NOT NULL AS clustered", "cluster_id"
-    )
+    layer = join_one_to_one(outlines, figures, AREA_KEY, "inner", strict)
+    clustered = "cluster_id IS NOT NULL AS clustered"
+    return layer.selectExpr(*AREA_KEY, ROW_ID, METRO, "geometry_wkb", clustered, "cluster_id")
 
 
 def repeated_keys(areas: DataFrame, boundaries: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arealens.operators.cleaning import clean, present
+from arealens.operators.cleaning import present
 from arealens.operators.profiling import column_diagnostics
 from arealens.plans.columns import AREA_SPEC, BY_METRO, EXTRACT_COLUMNS, METRO
 from arealens.runtime.lookups import attach
@@ -32,8 +32,8 @@ def with_metro_names(df: DataFrame, metros: DataFrame | None) -> DataFrame:
 
 def extract_records(copies: DataFrame) -> DataFrame:
     """The typed records of the given files in the full layout, with their ``too_long`` flag."""
-    records = split_records(copies.select("file_id", METRO, "file_name", "content"), EXTRACT_COLUMNS)
-    return clean(records, AREA_SPEC)
+    files = copies.select("file_id", METRO, "file_name", "content")
+    return split_records(files, EXTRACT_COLUMNS, AREA_SPEC)
 
 
 def combine_extracts(files: DataFrame, metros: DataFrame | None, output_dir: str) -> DataFrame:
@@ -43,7 +43,9 @@ def combine_extracts(files: DataFrame, metros: DataFrame | None, output_dir: str
     none was found), and the records that were dropped for having too many fields.
     """
     require_any_file(files)
-    records = once(lambda: stage(with_metro_names(extract_records(first_copies(files, METRO)), metros)))
+    records = once(
+        lambda: stage(with_metro_names(extract_records(first_copies(files, METRO)), metros))
+    )
 
     def combined() -> DataFrame:
         kept = records().where("NOT too_long")
@@ -103,19 +105,14 @@ def convert_boundaries(layers: DataFrame, output_dir: str) -> DataFrame:
     """
     if "district_id" not in layers.columns:
         layers = layers.selectExpr("*", "0L AS district_id")
-    shapes = stage(
-        decode_layers(layers).selectExpr(
-            "* EXCEPT (attributes, prj)", f"attributes['{CODE_ATTRIBUTE}'] AS zcta5ce20", "prj AS crs"
-        )
-    )
+    wanted = [f"attributes['{CODE_ATTRIBUTE}'] AS zcta5ce20", "prj AS crs"]
+    shapes = stage(decode_layers(layers).selectExpr("* EXCEPT (attributes, prj)", *wanted))
     boundaries = shapes.where("damage IS NULL").select(
         *("layer_id", "record_no", "district_id", "zcta5ce20", "geometry_wkb"),
         *("n_polygons", "n_rings", "n_points", "crs"),
     )
     identity = present(shapes, ["layer_id", "layer_path", "district_id"])
-    tables = {
-        "boundaries": lambda: boundaries,
-        "damaged_layers.csv": lambda: shapes.where("damage IS NOT NULL").select(*identity, "damage"),
-    }
+    damaged = shapes.where("damage IS NOT NULL").select(*identity, "damage")
+    tables = {"boundaries": lambda: boundaries, "damaged_layers.csv": lambda: damaged}
     write_bundle(layers.sparkSession, tables, output_dir)
     return boundaries

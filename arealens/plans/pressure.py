@@ -131,7 +131,9 @@ def tier_edges(indexed: DataFrame, exact: bool = True) -> DataFrame:
 
 def tiers_at_edges(indexed: DataFrame, edges: DataFrame) -> DataFrame:
     """Add each metro's :func:`tier_edges` as ``cut_low`` and ``cut_high``, and each row's tier."""
-    rows = attach(indexed, edges, BY_METRO, "left").withColumn("tier_no", bin_number(INDEX, len(TIERS)))
+    rows = attach(indexed, edges, BY_METRO, "left").withColumn(
+        "tier_no", bin_number(INDEX, len(TIERS))
+    )
     added = {"cut_low": F.expr("edges[1]"), "cut_high": F.expr("edges[2]")}
     return rows.withColumns(added | {TIER: nth_label("tier_no", TIERS)}).drop("edges", "tier_no")
 
@@ -190,7 +192,7 @@ def run_pressure_study(areas: DataFrame, metros: DataFrame | None, output_dir: s
     validation = once(lambda: cross_validation(areas))
     pooled = with_overall(indexed, METRO)
     descriptives = once(lambda: materialize(describe(pooled, REPORTED, BY_METRO)))
-    correlations = once(lambda: materialize(corr_matrix(pooled, REPORTED, BY_METRO)))
+    correlations = once(lambda: materialize(corr_matrix(indexed, REPORTED, BY_METRO, overall=True)))
 
     @once
     def metrics() -> DataFrame:
@@ -205,7 +207,9 @@ def run_pressure_study(areas: DataFrame, metros: DataFrame | None, output_dir: s
     }
     by_metro = {
         "metrics": metrics,
-        "burden_coefficients": lambda: regression.coef_table(regression.robust(model_rows(areas), model)),
+        "burden_coefficients": lambda: regression.coef_table(
+            regression.robust(model_rows(areas), model)
+        ),
         "transit_coefficients": lambda: regression.coef_table(regression.robust(indexed, line())),
         "transit_quantiles": lambda: quantile_slopes(indexed, line()),
         "validation": lambda: validation().folds,

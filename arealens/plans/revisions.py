@@ -29,7 +29,9 @@ def keyed_revisions(revisions: DataFrame) -> DataFrame:
     return (
         with_code(revisions)
         .where("code IS NOT NULL")
-        .select(*AREA_KEY, "revision_id", METRO, "period", "received_at", *map(finite, REVISED_MEASURES))
+        .select(
+            *AREA_KEY, "revision_id", METRO, "period", "received_at", *map(finite, REVISED_MEASURES)
+        )
     )
 
 
@@ -67,8 +69,14 @@ def upsert_revisions(areas: DataFrame, revisions: DataFrame, output_dir: str) ->
         write_parquet(_without_code(areas, revisions), f"{output_dir}/rows_without_code")
 
     concurrently(areas.sparkSession, merge, report)
-    outcome = "CASE WHEN revision_id IS NULL THEN 'kept' WHEN in_snapshot THEN 'updated' ELSE 'inserted' END"
-    return table.read().selectExpr(*AREA_KEY, METRO, "period", *REVISED_MEASURES, f"{outcome} AS outcome")
+    outcome = """CASE
+        WHEN revision_id IS NULL THEN 'kept'
+        WHEN in_snapshot THEN 'updated'
+        ELSE 'inserted'
+    END"""
+    return table.read().selectExpr(
+        *AREA_KEY, METRO, "period", *REVISED_MEASURES, f"{outcome} AS outcome"
+    )
 
 
 def monthly_errors(revisions: DataFrame, model: LinearModel) -> DataFrame:

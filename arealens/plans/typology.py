@@ -92,7 +92,8 @@ def sweep_scores(standardized: DataFrame, sweep: KMeansModel) -> DataFrame:
 
 def type_centers(model: KMeansModel) -> DataFrame:
     """The centre of each type, in standard deviations from its metro's average."""
-    return clustering.cluster_centers(model, FEATURES).drop("k").withColumnRenamed("n_rows", "n_areas")
+    centres = clustering.cluster_centers(model, FEATURES)
+    return centres.drop("k").withColumnRenamed("n_rows", "n_areas")
 
 
 def describe_types(typed: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def describe_types(typed: DataFrame) -> DataFrame:
 
 
 def race_lines(areas: DataFrame) -> DataFrame:
-    """Each metro's line of rent burden on each population share, over the clustered kind of rows."""
+    """Each metro's line of rent burden on each share, over the rows that can be clustered."""
     lines = regression.simple_regression(complete_cases(areas, FEATURES), BURDEN, SHARES, BY_METRO)
     return lines.selectExpr(METRO, "predictor AS share_name", "n", "slope", "intercept", "r2")
 

@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arealens.functions.labels import majority_label, plurality_label
+from arealens.functions.labels import majority_label, percent_text, plurality_label, stars
 from arealens.operators import hypothesis, regression
 from arealens.operators.cleaning import round_numeric
+from arealens.operators.reshape import to_wide
+from arealens.operators.summaries import value_counts
 from arealens.plans import cohorts, equity
 from arealens.plans.columns import BURDEN, BY_METRO, INCOME, METRO, ROW_ID
 from arealens.runtime.lookups import materialize
@@ -41,6 +43,12 @@ def demographic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def plurality_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each metro's areas by their largest group, whatever the income, with pie chart captions."""
+    counts = value_counts(demographic_labels(spark, data_dir), "plurality_label", BY_METRO)
+    return counts.withColumnRenamed("n_rows", "n_areas").withColumn("caption", percent_text("pct"))
+
+
 def income_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each area's income quintile within its metro. Metros whose edges repeat are reported."""
     areas = read_table(spark, data_dir, "areas").select(ROW_ID, METRO, INCOME)
@@ -112,6 +120,12 @@ def baseline_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.coef_table(equity.baseline_model(read_table(spark, data_dir, "areas")))
 
 
+def baseline_significance_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which terms of the baseline model matter where: significance marks, metro by term."""
+    marked = baseline_coefficients(spark, data_dir).withColumn("sig", stars("p_value"))
+    return to_wide(marked, BY_METRO, "term", "sig", equity.BASELINE_TERMS)
+
+
 def baseline_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the baseline model fits in each metro."""
     return regression.fit_metrics(equity.baseline_model(read_table(spark, data_dir, "areas")))

@@ -10,6 +10,7 @@ from arealens.operators.ranking import sample_n
 from arealens.operators.regression import qq_points
 from arealens.operators.reshape import with_overall
 from arealens.operators.scaling import minmax_profile
+from arealens.operators.summaries import column_summary
 from arealens.plans import exploration
 from arealens.plans.columns import (
     BURDEN,
@@ -52,7 +53,7 @@ def sample_per_metro(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations of the core measures, per metro and, under a null key, pooled."""
     areas = read_table(spark, data_dir, "areas")
-    return corr_matrix(with_overall(areas, METRO), CORE_MEASURES, BY_METRO)
+    return corr_matrix(areas, CORE_MEASURES, BY_METRO, overall=True)
 
 
 def mean_abs_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +68,18 @@ def burden_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return bins.select("bin", "bin_low", "bin_high", "n_values")
 
 
+def burden_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that caption the rent burden charts, per metro and, under a null key, overall."""
+    areas = read_table(spark, data_dir, "areas")
+    return column_summary(with_overall(areas, METRO), BURDEN, BY_METRO)
+
+
+def burden_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The box plot of rent burden in each metro."""
+    areas = read_table(spark, data_dir, "areas")
+    return distributions.box_stats(areas, [BURDEN], BY_METRO).drop("column_name")
+
+
 def burden_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas whose rent burden lies beyond the whiskers of their metro's box plot."""
     rows = read_table(spark, data_dir, "areas").select(ROW_ID, METRO, "zcta5ce", BURDEN)

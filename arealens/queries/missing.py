@@ -31,6 +31,11 @@ def missing_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return missingness.missing_matrix(null_sentinels(_households(spark, data_dir)), [RESPONSE_ID])
 
 
+def missing_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heat map of gaps for any number of households: missing rates in 100 bands of ids."""
+    return missingness.missing_bands(null_sentinels(_households(spark, data_dir)), RESPONSE_ID)
+
+
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How households that skipped a question answered the text questions."""
     return missingness.missing_patterns(null_sentinels(_households(spark, data_dir)))

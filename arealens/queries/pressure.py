@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arealens.functions.distributions import normal_two_sided
 from arealens.operators import regression
+from arealens.operators.correlation import corr_matrix
 from arealens.operators.regression.reports import FIT_METRICS
 from arealens.plans import pressure
 from arealens.plans.columns import BY_METRO, METRO, MIN_MODEL_ROWS, ROW_ID
@@ -43,6 +44,11 @@ def top_pressure_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return pressure.top_areas(_indexed(spark, data_dir))
 
 
+def index_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the index moves with its inputs and transit, per metro and, under a null key, pooled."""
+    return corr_matrix(_indexed(spark, data_dir), pressure.REPORTED, BY_METRO, overall=True)
+
+
 def burden_model_robust(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metro's rent burden model with heteroskedasticity-robust standard errors."""
     areas = read_table(spark, data_dir, "areas")

@@ -1,4 +1,4 @@
-"""The two places where Python runs inside tasks, and running independent jobs side by side."""
+"""The few ways in which Python runs inside tasks, and running independent jobs side by side."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from itertools import islice
 from threading import Lock
 from typing import Any, TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import arealens
+from arealens.functions.sql import quote
 
 MAX_CONCURRENT_JOBS = 16
 DECODED_BATCH_ROWS = 512
+CHUNK_BYTES = 16 << 20
 
 Result = TypeVar("Result")
 
@@ -50,6 +53,46 @@ def solve_groups(
     return cells.groupBy(*by).applyInArrow(solve_group, StructType(fields))
 
 
+def reduce_chunks(
+    df: DataFrame,
+    by: Sequence[str],
+    cols: Sequence[str],
+    reduce: Callable[[np.ndarray], dict[str, np.ndarray]],
+    schema: str,
+) -> DataFrame:
+    """Map-side aggregation in NumPy, for figures over all pairs of many columns.
+
+    ``reduce`` gets the rows of one group within one chunk of a partition, as a matrix with NaN
+    for gaps, and returns columns of partial results. Spark merges those afterwards.
+    """
+    result = StructType([df.schema[key] for key in by] + StructType.fromDDL(schema).fields)
+    arrow_schema = to_arrow_schema(result)
+
+    def reduce_chunk(chunk: pa.Table) -> pa.Table:
+        matrix = np.array([column.to_numpy() for column in chunk.columns[len(by) :]], float)
+        matrix[np.isinf(matrix)] = np.nan
+        if not by:
+            return pa.table(reduce(matrix.T))
+        numbered = chunk.select(range(len(by))).append_column("_row", [np.arange(len(chunk))])
+        groups = numbered.group_by(by, use_threads=False).aggregate([("_row", "list")])
+        parts = [reduce(matrix.take(rows.values, axis=1).T) for rows in groups["_row_list"]]
+        sizes = [len(part[result.names[-1]]) for part in parts]
+        keys = groups.select(by).take(np.repeat(range(len(parts)), sizes))
+        figures = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+        return pa.table(dict(zip(by, keys.columns)) | figures)
+
+    def reduce_batches(batches):
+        for first in batches:
+            more = islice(batches, CHUNK_BYTES // max(first.nbytes, 1))
+            reduced = reduce_chunk(pa.Table.from_batches([first, *more]))
+            yield from reduced.cast(arrow_schema).to_batches()
+
+    if not cols:
+        return df.sparkSession.createDataFrame([], result)
+    numbers = (f"double({quote(col)}) AS _number{place}" for place, col in enumerate(cols))
+    return df.selectExpr(*by, *numbers).mapInArrow(reduce_batches, result)
+
+
 def decode_files(
     files: DataFrame,
     payload: Sequence[str],

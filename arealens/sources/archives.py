@@ -46,7 +46,9 @@ def unpack(archives: DataFrame) -> DataFrame:
     The status is ``ok``, or else ``not_zip``, ``unreadable``, ``no_csv`` or ``several_csv``.
     """
     named = archives.selectExpr("*", "endswith(file_name, '.zip') AS _named_zip")
-    return decode_files(named, ["_named_zip", "content"], _single_csv, "status string, content string")
+    return decode_files(
+        named, ["_named_zip", "content"], _single_csv, "status string, content string"
+    )
 
 
 def archive_cells(archives: DataFrame) -> DataFrame:

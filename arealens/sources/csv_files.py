@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from arealens.functions.parsing import MISSING_TOKENS, to_number, to_time
 from arealens.functions.sql import quote
-from arealens.operators.cleaning import CleaningSpec, clean, null_sentinels
+from arealens.operators.cleaning import CleaningSpec, null_sentinels
 from arealens.operators.ranking import top_k
 from arealens.runtime.lookups import attach
 from arealens.runtime.storage import find_file
@@ -46,7 +46,9 @@ def read_csv(
     readers = {"double": to_number, "timestamp_ntz": to_time}
     return cells.select(
         *(
-            (readers[kind](name) if kind in readers else F.col(quote(name)).try_cast(kind)).alias(name)
+            (
+                readers[kind](name) if kind in readers else F.col(quote(name)).try_cast(kind)
+            ).alias(name)
             for name, kind in types.items()
         )
     )
@@ -68,9 +70,12 @@ def search_roots(
     ]
     listing = spark.createDataFrame(
         [(file_id, *entry) for file_id, entry in enumerate(searched, start=1)],
-        f"file_id bigint, {quote(tag)} string, file_name string, root_rank int, path string, size bigint",
+        f"file_id bigint, {quote(tag)} string, file_name string, root_rank int, "
+        "path string, size bigint",
+    )
+    files = listing.where("size IS NULL OR size = 0").selectExpr(
+        "*", "IF(size = 0, '', NULL) AS content"
     )
-    files = listing.where("size IS NULL OR size = 0").selectExpr("*", "IF(size = 0, '', NULL) AS content")
     if patterns := {_GLOB_CHARACTER.sub(r"\\\g<0>", path) for *_, path, size in searched if size}:
         contents = spark.read.format("binaryFile").load(sorted(patterns))
         texts = contents.selectExpr("path", "string(content) AS content")
@@ -108,11 +113,11 @@ def read_tagged(
     """
     files = search_roots(spark, manifest, roots, tag)
     require_any_file(files)
-    records = clean(split_records(first_copies(files, tag), cols), spec).where("NOT too_long")
+    records = split_records(first_copies(files, tag), cols, spec).where("NOT too_long")
     return records.select("file_id", "record_no", tag, *map(quote, cols)), copies_used(files, tag)
 
 
 def require_any_file(files: DataFrame) -> None:
-    """Fail if no root has any expected file, which points to a wrong path rather than to no data."""
+    """Fail if no root has any expected file, which most likely means a wrong path."""
     if files.where("content IS NOT NULL").isEmpty():
         raise FileNotFoundError("None of the expected files lies in any of the roots.")

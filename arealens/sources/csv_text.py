@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from arealens.functions.parsing import is_number_sql, is_whole_number_sql, null_tokens_sql
 from arealens.functions.sql import array, literal, quote
+from arealens.operators.cleaning import CleaningSpec, clean, columns_of_kind
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
@@ -22,25 +23,23 @@ _PLAIN_RECORD = r"[^\r\n]++"
 _QUOTED_FIELD = r'(?s)^"(.*)"([^"]*)\z'
 
 
-def split_records(files: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row per record with ``record_no``, ``too_long`` and the text of each of ``cols``.
+def split_records(files: DataFrame, cols: Sequence[str], spec: CleaningSpec) -> DataFrame:
+    """One row per record with ``record_no``, ``too_long`` and ``cols``, cleaned by ``spec``.
 
     Columns bind to the first header field of that name, ignoring case. Absent columns, the end of
     a short record and missing-value tokens are null. A record with more fields than the header is
     ``too_long``: its cells cannot be trusted to line up.
     """
-    names = array(literal(col.lower()) for col in cols)
-    places = f"transform({names}, name -> int(array_position(_lower_header, name)) - 1) AS _places"
+    places = array(f"int(array_position(_names, {literal(col.lower())})) - 1" for col in cols)
     bound = (
         with_header(files)
-        .selectExpr("*", "transform(header, name -> lower(name)) AS _lower_header")
-        .selectExpr("*", places, "size(header) AS _width")
+        .selectExpr("*", "transform(header, name -> lower(name)) AS _names")
+        .selectExpr("*", f"{places} AS _places", "size(_names) AS _width")
     )
-    picked = "transform(_places, place -> get(_cells, place))"
-    return (
+    cells = (
         _records(bound)
         .where("record_no IS NOT NULL")
-        .selectExpr("*", f"transform({picked}, cell -> {null_tokens_sql('cell')}) AS _picked")
+        .selectExpr("*", "transform(_places, place -> get(_cells, place)) AS _picked")
         .selectExpr(
             *_carried(files),
             "record_no",
@@ -48,6 +47,9 @@ def split_records(files: DataFrame, cols: Sequence[str]) -> DataFrame:
             *(f"get(_picked, {place}) AS {quote(col)}" for place, col in enumerate(cols)),
         )
     )
+    records = clean(cells, spec)
+    text = [col for col in columns_of_kind(records, "text") if col in cols]
+    return records.withColumns({col: F.expr(null_tokens_sql(quote(col))) for col in text})
 
 
 def split_cells(files: DataFrame) -> DataFrame:
@@ -101,7 +103,7 @@ def inferred_type_sql(cell: str, records: str) -> str:
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` fields, which are null if it has no line at all."""
-    unmarked = r"IF(startswith(content, '﻿'), substring(content, 2), content)"
+    unmarked = r"IF(startswith(content, '\uFEFF'), substring(content, 2), content)"
     lines = f"""IF(contains(_text, '"'),
         regexp_extract_all(_text, {literal(_RECORD)}, 0),
         regexp_extract_all(_text, {literal(_PLAIN_RECORD)}, 0))"""

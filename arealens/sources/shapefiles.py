@@ -33,7 +33,9 @@ def read_layer_folder(spark: SparkSession, path: str) -> DataFrame:
         spark.read.format("binaryFile")
         .options(recursiveFileLookup=True, pathGlobFilter=f"*.{{{','.join(PARTS)}}}")
         .load(path)
-        .selectExpr("left(path, length(path) - 4) AS layer_path", "right(path, 3) AS part", "content")
+        .selectExpr(
+            "left(path, length(path) - 4) AS layer_path", "right(path, 3) AS part", "content"
+        )
     )
     return (
         files.groupBy("layer_path")
@@ -108,7 +110,12 @@ def _outline(body: memoryview) -> dict:
             polygons[-1].append(struct.pack("<I", end - start) + points[start:end].tobytes())
     encoded = [_wkb(_WKB_POLYGON, rings) for rings in polygons]
     geometry = _wkb(_WKB_MULTIPOLYGON, encoded) if len(encoded) > 1 else next(iter(encoded), None)
-    return {"geometry_wkb": geometry, "n_polygons": len(encoded), "n_rings": n_rings, "n_points": n_points}
+    return {
+        "geometry_wkb": geometry,
+        "n_polygons": len(encoded),
+        "n_rings": n_rings,
+        "n_points": n_points,
+    }
 
 
 def _wkb(kind: int, members: list[bytes]) -> bytes:

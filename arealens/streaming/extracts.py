@@ -37,7 +37,9 @@ class LoadedExtracts:
             + ", ".join(f"{measure} bigint" for measure in CORE_MEASURES)
         )
         precedence = ["root_priority", "file_priority", "batch_id"]
-        return MergedTable(self.spark, f"{self.folder}/files", schema, [METRO, "file_name"], precedence)
+        return MergedTable(
+            self.spark, f"{self.folder}/files", schema, [METRO, "file_name"], precedence
+        )
 
     def records(self) -> DataFrame:
         """The combined table: the cleaned records of the copies that count."""
@@ -57,12 +59,15 @@ class LoadedExtracts:
         counts = (
             store(kept, f"{self.folder}/records/batch_id={batch_id}")
             .groupBy("file_id")
-            .agg(F.count("*").alias("n_records"), *(F.expr(f"count({m}) AS {m}") for m in CORE_MEASURES))
+            .agg(
+                F.count("*").alias("n_records"),
+                *(F.expr(f"count({m}) AS {m}") for m in CORE_MEASURES),
+            )
         )
         # The greatest row wins a merge, and the bitwise complement reverses the order of the ranks.
-        copies = copies_used(batch, METRO).where("found").selectExpr(
-            "*", "~root_rank AS root_priority", "~file_id AS file_priority", f"{batch_id}L AS batch_id"
-        )
+        priorities = ["~root_rank AS root_priority", "~file_id AS file_priority"]
+        found = copies_used(batch, METRO).where("found")
+        copies = found.selectExpr("*", *priorities, f"{batch_id}L AS batch_id")
         self.files.merge(copies.join(counts, "file_id", "left").fillna(0))
 
 

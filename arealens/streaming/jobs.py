@@ -43,7 +43,9 @@ def start(
     try:
         for key in unset:
             spark.conf.set(key, STATE_SETTINGS[key])
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+        return writer.option(
+            "checkpointLocation", f"{folder}/checkpoint"
+        ).trigger(**trigger).start()
     finally:
         for key in unset:
             spark.conf.unset(key)
@@ -58,7 +60,9 @@ def publish_aggregate(
         return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
     spark = aggregate.sparkSession
-    table = MergedTable(spark, f"{folder}/current", versioned(aggregate, 0).schema, keys, ["batch_id"])
+    table = MergedTable(
+        spark, f"{folder}/current", versioned(aggregate, 0).schema, keys, ["batch_id"]
+    )
     writer = aggregate.writeStream.outputMode("update").foreachBatch(
         lambda rows, batch_id: table.merge(versioned(rows, batch_id))
     )

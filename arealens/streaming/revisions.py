@@ -38,7 +38,9 @@ def summarize_months(feed: DataFrame, folder: str, every: str | None = None) ->
 def track_trend_lines(feed: DataFrame, folder: str, every: str | None = None) -> StreamingJob:
     """Keep each metro's line of rent burden on commute time equal to a fit on all rows so far."""
     lines = trend_lines(_first_deliveries(feed), [COMMUTE])
-    return publish_aggregate(lines.select(METRO, "n", "slope", "intercept", "r2"), BY_METRO, folder, every)
+    return publish_aggregate(
+        lines.select(METRO, "n", "slope", "intercept", "r2"), BY_METRO, folder, every
+    )
 
 
 def score_revisions(

@@ -104,7 +104,9 @@ class Ols:
         self.adj_r2 = 1 - ratio(self.rss * (self.n - 1), self.tss * self.dof)
         self.f_stat = ratio((self.tss - self.rss) * self.dof, self.rss * (self.rank - 1))
         self.std_err = np.sqrt((self.inverse**2).sum(axis=1) * ratio(self.rss, self.dof))
-        self.log_likelihood = -self.n / 2 * (math.log(2 * math.pi * self.rss / self.n or math.nan) + 1)
+        self.log_likelihood = -self.n / 2 * (
+            math.log(2 * math.pi * self.rss / self.n or math.nan) + 1
+        )
         self.aic = -2 * self.log_likelihood + 2 * self.rank
 
     def matrix(self, rows: pd.DataFrame) -> np.ndarray:
@@ -149,7 +151,9 @@ def pressure_index(areas: pd.DataFrame) -> pd.DataFrame:
     parts = []
     for _, rows in complete_groups(areas, [BURDEN, *BURDEN_TERMS]):
         rows = rows.assign(rent_to_income_pred=Ols(rows, BURDEN_TERMS).fitted)
-        rows = rows.assign(rent_pred_z=zscores(rows.rent_to_income_pred), commute_z=zscores(rows[COMMUTE]))
+        rows = rows.assign(
+            rent_pred_z=zscores(rows.rent_to_income_pred), commute_z=zscores(rows[COMMUTE])
+        )
         rows = rows.assign(aci=rows.rent_pred_z + rows.commute_z).sort_values(["aci", "row_id"])
         tripled, last = 3 * np.arange(len(rows)), len(rows) - 1
         tiers = np.select([tripled <= last, tripled <= 2 * last], ["Low", "Medium"], "High")
@@ -198,7 +202,10 @@ def least_pinball(x: np.ndarray, y: np.ndarray, tau: float) -> float:
     low = -high
     for _ in range(150):
         third = (high - low) / 3
-        low, high = (low, high - third) if loss(low + third) < loss(high - third) else (low + third, high)
+        if loss(low + third) < loss(high - third):
+            high -= third
+        else:
+            low += third
     return loss(low)
 
 
@@ -229,6 +236,8 @@ def best_inertia(points: np.ndarray, k: int, runs: int = 10) -> float:
             centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
         labels = None
         while not np.array_equal(labels, labels := distances(points, centres).argmin(axis=1)):
-            centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+            centres = np.array(
+                [points[labels == label].mean(axis=0) for label in np.unique(labels)]
+            )
         best = min(best, (distances(points, centres).min(axis=1) ** 2).sum())
     return best

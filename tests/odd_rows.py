@@ -45,7 +45,9 @@ def area_rows(metro: str, count: int, seed: int, **fixed) -> list[dict]:
     for place in range(count):
         row = {name: round(random.uniform(1, 60), 1) for name in MEASURES}
         commute = round(random.normal(30, 6), 2)
-        row |= dict(zip(RACE_SHARES.values(), random.multinomial(1000, random.dirichlet([1] * 5)) / 10))
+        row |= dict(
+            zip(RACE_SHARES.values(), random.multinomial(1000, random.dirichlet([1] * 5)) / 10)
+        )
         row |= {
             "metro_key": metro,
             "district_id": DISTRICT + seed,
@@ -84,7 +86,9 @@ def shapefile(shapes: list[tuple[str, list | None]], field: str = "ZCTA5CE20") -
         records += struct.pack(">2i", number, len(body) // 2) + body
 
     def with_header(data: bytes) -> bytes:
-        return struct.pack(">i20xi", 9994, 50 + len(data) // 2) + struct.pack("<2i64x", 1000, 5) + data
+        return struct.pack(
+            ">i20xi", 9994, 50 + len(data) // 2
+        ) + struct.pack("<2i64x", 1000, 5) + data
 
     dbf = struct.pack("<B3xIHH20x", 3, len(shapes), 97, 13)
     dbf += struct.pack("<11sc4xB15x", b"LAND_M2", b"N", 4)
@@ -150,7 +154,9 @@ def _areas() -> list[dict]:
         *area_rows("flat_burden", 31, 4, rent_to_income=0.3),
         *area_rows("flat_commute", 30, 5, commute_min_proxy=20.1, median_income=50_000.0),
         *area_rows("collinear", 40, 6, renter_share=lambda _, row: 100 - row["pct_car"]),
-        *area_rows("one_stop", 25, 7, stops_per_km2=lambda place, _: [3.0, -0.0, 0.0][min(place, 2)]),
+        *area_rows(
+            "one_stop", 25, 7, stops_per_km2=lambda place, _: [3.0, -0.0, 0.0][min(place, 2)]
+        ),
         *area_rows("three_points", 3, 8) * 5,
         *area_rows("four_points", 4, 9) * 4,
         *area_rows("all_gaps", 12, 10, zcta5ce="?", period=None, income_segment=" Low", **gaps),
@@ -165,8 +171,9 @@ def _areas() -> list[dict]:
 def _revisions() -> list[dict]:
     names = ["metro_key", "district_id", "zcta5ce", "period", *REVISED_MEASURES]
     periods = [JUNE, JULY, None, datetime(2024, 5, 31), datetime(2024, 7, 1), JUNE]
+    rivals = {"period": lambda i, _: periods[i % 6], "zcta5ce": lambda i, _: f"{i % 23:05d}"}
     figures = [
-        *area_rows("crowded", 60, 1, period=lambda i, _: periods[i % 6], zcta5ce=lambda i, _: f"{i % 23:05d}"),
+        *area_rows("crowded", 60, 1, **rivals),
         *area_rows("flat_commute", 8, 5, commute_min_proxy=20.1, zori=NAN),
         *area_rows("flat_burden", 8, 20, rent_to_income=0.3, period=JULY),
         *area_rows("flat", 3, 21),
@@ -211,7 +218,9 @@ def _archives() -> list[dict]:
         None,
     ]
     rows = [{"file_name": "a.zip", "content": content} for content in contents]
-    return [*rows, {"file_name": "a.ZIP", "content": stored}, {"file_name": "a.7z", "content": None}]
+    return [
+        *rows, {"file_name": "a.ZIP", "content": stored}, {"file_name": "a.7z", "content": None}
+    ]
 
 
 def _layers() -> list[dict]:

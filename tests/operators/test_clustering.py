@@ -28,10 +28,18 @@ def clouds() -> pd.DataFrame:
         "one_far_point": np.r_[blobs[1:], [[1e5] * 5]],
         "square": np.c_[np.arange(size) % 2, np.arange(size) // 2 % 2, np.zeros((size, 3))] / 10,
     }
-    parts = [pd.DataFrame(points, columns=RAW).assign(g=g, label=labels) for g, points in groups.items()]
+    parts = [
+        pd.DataFrame(points, columns=RAW).assign(g=g, label=labels) for g, points in groups.items()
+    ]
     return pd.concat(parts, ignore_index=True).reset_index(names="id")
 
 
+@pytest.fixture
+def few_cells(monkeypatch):
+    """Shrink the allowance, so that a few thousand points are condensed like billions."""
+    monkeypatch.setattr(grid, "MIN_CELLS", 4_096)
+
+
 def labelled(rows):
     points = zscore(rows, RAW, ["g"])
     model = clustering.kmeans(points, SCORES, 3, ["g"])
@@ -39,7 +47,7 @@ def labelled(rows):
     return to_pandas(clustering.assign_clusters(points, model)).sort_values("id", ignore_index=True)
 
 
-def test_large_groups_converge_to_the_same_labels_in_any_layout(frame, clouds):
+def test_large_groups_converge_to_the_same_labels_in_any_layout(frame, clouds, few_cells):
     result = labelled(frame(**clouds))
     assert len(result) == len(clouds)
     for _, rows in result.groupby("g"):
@@ -70,9 +78,11 @@ def test_silhouette_uses_unsquared_distances(twelve):
     assert row == pytest.approx((12, 3, 0.370181), abs=1e-6)
 
 
-def test_silhouette_of_large_groups(frame, clouds):
+def test_silhouette_of_large_groups(frame, clouds, few_cells):
     points = zscore(frame(**clouds), RAW, ["g"])
-    scores = dict(clustering.silhouette(points, SCORES, "label", ["g"]).select("g", "silhouette").collect())
+    scores = dict(
+        clustering.silhouette(points, SCORES, "label", ["g"]).select("g", "silhouette").collect()
+    )
     for group, rows in to_pandas(points).groupby("g"):
         exact = brute_force.silhouette(rows[SCORES].to_numpy(), rows.label)
         assert scores[group] == pytest.approx(exact, abs=0.005), group

@@ -39,7 +39,9 @@ def test_skipped_pairs_count_towards_the_adjustment(twelve):
 
 def test_pairs_of_an_identifier_are_refused(spark):
     with pytest.raises(Exception, match="at most 1000 labels"):
-        hypothesis.pairwise_student(spark.range(1_001).selectExpr("id", "id AS y"), "id", "y").collect()
+        hypothesis.pairwise_student(
+            spark.range(1_001).selectExpr("id", "id AS y"), "id", "y"
+        ).collect()
 
 
 def test_least_squares(twelve):
@@ -50,7 +52,9 @@ def test_least_squares(twelve):
     assert list(table.std_err) == close([1.652330, 0.235188, 0.334562])
     metrics = regression.fit_metrics(model).select("r2", "adj_r2", "aic", "bic").first()
     assert metrics == close((0.862506, 0.831951, 58.009075, 59.463795))
-    assert values(regression.residual_tests(twelve, model, "x"), "durbin_watson") == close([2.986042])
+    assert values(
+        regression.residual_tests(twelve, model, "x"), "durbin_watson"
+    ) == close([2.986042])
 
     vectors = VectorAssembler(inputCols=["x", "w"], outputCol="features").transform(twelve)
     *slopes, intercept = LinearRegression(labelCol="y").fit(vectors).summary.pValues
@@ -64,7 +68,9 @@ def test_robust_errors(twelve):
 
 def test_nested_models(twelve):
     test = regression.nested_f_test(twelve, "y", ["x"], ["x", "w"]).first()
-    assert (test.df_restricted, test.df_full, test.f_stat, test.p_value) == close((10, 9, 0.117268, 0.739878))
+    assert (
+        test.df_restricted, test.df_full, test.f_stat, test.p_value
+    ) == close((10, 9, 0.117268, 0.739878))
 
 
 def test_variance_inflation(twelve):
@@ -75,7 +81,9 @@ def test_variance_inflation(twelve):
 def test_a_fit_without_spare_rows_has_coefficients_but_no_inference(twelve):
     model = regression.ols(twelve.where("x <= 2"), "y", ["x"])
     rows = regression.coef_table(model, ["r2", "adj_r2", "aic"]).collect()
-    assert [row[1:] for row in rows] == [(close(coef), *[None] * 5, 1, None, None) for coef in (0, 2)]
+    assert [row[1:] for row in rows] == [
+        (close(coef), *[None] * 5, 1, None, None) for coef in (0, 2)
+    ]
 
 
 def test_units_and_offsets_cost_no_precision(frame):
@@ -90,7 +98,9 @@ def test_units_and_offsets_cost_no_precision(frame):
 def test_predictions_with_levels_and_their_own_slopes(twelve):
     design = Design(["x"], [Factor("g", "group", {"x": "x"}, order=["c"])])
     model = regression.ols(twelve, "y", design)
-    assert values(model.table, "terms") == [["Intercept", "x", "group=a", "x:group=a", "group=b", "x:group=b"]]
+    assert values(model.table, "terms") == [
+        ["Intercept", "x", "group=a", "x:group=a", "group=b", "x:group=b"]
+    ]
     for _, rows in to_pandas(regression.predict(twelve, model)).groupby("g"):
         np.testing.assert_allclose(rows.fitted, np.polyval(np.polyfit(rows.x, rows.y, 1), rows.x))
         np.testing.assert_allclose(rows.fitted + rows.residual, rows.y)
@@ -99,7 +109,9 @@ def test_predictions_with_levels_and_their_own_slopes(twelve):
 def test_rows_without_a_model_or_a_predictor_get_no_prediction(twelve, frame):
     model = regression.ols(twelve, "y", ["w"], ["g"], min_n=4)
     new = frame(g=["a", "a", "c"], w=[1.0, float("nan"), 1.0])
-    assert values(regression.predict(new, model, how="left"), "fitted") == [close(4 + 1.25 * 7 / 6.75), None, None]
+    assert values(
+        regression.predict(new, model, how="left"), "fitted"
+    ) == [close(4 + 1.25 * 7 / 6.75), None, None]
 
 
 def test_folds_do_not_depend_on_the_layout(spark):
@@ -121,7 +133,9 @@ def test_quantile_lines(twelve):
 def test_quantile_planes_beat_every_plane_through_three_rows(twelve):
     rows = to_pandas(twelve)
     design, y = np.c_[np.ones(12), rows.x, rows.w], rows.y.to_numpy()
-    planes = [np.linalg.lstsq(design[[*trio]], y[[*trio]])[0] for trio in combinations(range(12), 3)]
+    planes = [
+        np.linalg.lstsq(design[[*trio]], y[[*trio]])[0] for trio in combinations(range(12), 3)
+    ]
     least = min(brute_force.pinball(y - design @ plane, 0.3) for plane in planes)
     model = regression.quantile_regression(twelve, "y", ["x", "w"], [0.3])
     assert values(model.table, "loss") == close([least])
@@ -140,12 +154,16 @@ def test_quantile_lines_of_large_awkward_groups(frame):
         "one_far_point": (np.r_[x[1:], 1e7], noise),
     }
     rows = pd.concat(pd.DataFrame({"g": g, "x": xs, "y": ys}) for g, (xs, ys) in groups.items())
-    lines = regression.quantile_regression(frame(**rows), "y", ["x"], [0.1, 0.5], ["g"]).table.collect()
+    lines = regression.quantile_regression(
+        frame(**rows), "y", ["x"], [0.1, 0.5], ["g"]
+    ).table.collect()
     assert len(lines) == 2 * len(groups)
     for line in lines:
         xs, ys = groups[line.g]
         least = brute_force.least_pinball(xs, ys, line.tau)
         assert line.converged, line
-        assert line.loss == pytest.approx(brute_force.pinball(ys - np.polyval(line.coef[::-1], xs), line.tau), rel=1e-10, abs=1e-9)
+        assert line.loss == pytest.approx(
+            brute_force.pinball(ys - np.polyval(line.coef[::-1], xs), line.tau), rel=1e-10, abs=1e-9
+        )
         assert line.lower_bound * (1 - 1e-9) - 1e-9 <= least
         assert line.loss <= least * 1.0001 + 1e-9

@@ -50,7 +50,9 @@ def test_quantiles_of_awkward_groups(frame, awkward, many_passes):
     for group, n, quantiles in rows:
         xs = awkward.x[awkward.g.isna() if group is None else awkward.g == group]
         assert n == len(xs)
-        assert quantiles == pytest.approx(np.quantile(xs, PROBS), rel=1e-12 if group == "wide" else 2e-15)
+        assert quantiles == pytest.approx(
+            np.quantile(xs, PROBS), rel=1e-12 if group == "wide" else 2e-15
+        )
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -64,7 +66,9 @@ def test_quantiles_skip_gaps(frame, xs):
 
 def test_a_column_without_values_has_no_quantiles(frame):
     for exact in (True, False):
-        assert order_statistics.quantile_edges(frame(x=[NAN, None]), "x", [0.5], exact=exact).isEmpty()
+        assert order_statistics.quantile_edges(
+            frame(x=[NAN, None]), "x", [0.5], exact=exact
+        ).isEmpty()
 
 
 def test_probabilities_are_checked(twelve):
@@ -90,7 +94,9 @@ def test_tiers_split_ties_by_id(frame, awkward, many_passes):
 
 def test_tier_sizes(frame):
     rows = frame(g=[1] + [5] * 5 + [7] * 7, id=range(13))
-    sizes = segmentation.rank_tiers(rows, "g", "id", ["g"], labels="abc").groupBy("g", "tier").count()
+    sizes = segmentation.rank_tiers(
+        rows, "g", "id", ["g"], labels="abc"
+    ).groupBy("g", "tier").count()
     assert [count for _, _, count in tuples(sizes)] == [1, 2, 1, 2, 3, 2, 2]
 
 
@@ -103,7 +109,9 @@ def test_quantile_bins_are_not_ntiles(frame):
 def test_repeated_edges_leave_bins_empty_unless_strict(frame):
     rows = frame(x=[1, 1, 1, 1, 2, 3])
     edges = segmentation.bin_edges(rows, "x", 5)
-    assert values(segmentation.quantile_bins(rows, "x", "abcde", edges=edges), "bin_no") == [1] * 4 + [4, 5]
+    assert values(
+        segmentation.quantile_bins(rows, "x", "abcde", edges=edges), "bin_no"
+    ) == [1] * 4 + [4, 5]
     with pytest.raises(ValueError, match="repeat"):
         segmentation.quantile_bins(rows, "x", "abcde", edges=edges, strict=True)
 
@@ -125,7 +133,9 @@ def test_samples_depend_on_the_seed_but_not_on_the_layout(spark, many_passes):
     rows = spark.range(5_000)
     drawn = tuples(ranking.sample_n(rows, 700, "id"))
     assert len(drawn) == 700
-    assert tuples(ranking.sample_n(rows.repartition(3).sortWithinPartitions(-rows.id), 700, "id")) == drawn
+    assert tuples(
+        ranking.sample_n(rows.repartition(3).sortWithinPartitions(-rows.id), 700, "id")
+    ) == drawn
     assert tuples(ranking.sample_n(rows, 700, "id", seed=1)) != drawn
 
 

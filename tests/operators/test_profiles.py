@@ -58,7 +58,9 @@ def test_missing_summary_ranks_and_cuts(frame):
 
 
 def test_associations_between_categories(frame):
-    rows = frame(a=list("xxxxyyyy"), same=list("ppppqqqq"), free=list("uvuvuvuv"), z=[1, 3] * 2 + [5, 7] * 2)
+    rows = frame(
+        a=list("xxxxyyyy"), same=list("ppppqqqq"), free=list("uvuvuvuv"), z=[1, 3] * 2 + [5, 7] * 2
+    )
     links = profiling.associations(rows, ["z"], ["a", "same", "free"])
     strength = {(row.column_a, row.column_b): row.strength for row in links.collect()}
     assert (strength["a", "same"], strength["a", "free"]) == pytest.approx((1, 0))
@@ -74,7 +76,9 @@ def test_missing_study_takes_any_table(unusual, tmp_path):
         (9, 4, None, "b"),
     ]
     assert missingness.impute(filled).collect() == filled.collect()
-    before, after = (pd.read_parquet(tmp_path / name) for name in ("missing_before", "missing_after"))
+    before, after = (
+        pd.read_parquet(tmp_path / name) for name in ("missing_before", "missing_after")
+    )
     assert (before.n_missing.sum(), after.n_missing.sum()) == (10, 7)
 
 
@@ -86,7 +90,9 @@ def test_distribution_study_takes_any_table(unusual, tmp_path):
     assert profile.earliest["day"] == pd.Timestamp("2023-05-06")
 
 
-@pytest.mark.parametrize("kept", [slice(None), slice(3, 4), slice(0, 1)], ids=["all", "text", "number"])
+@pytest.mark.parametrize(
+    "kept", [slice(None), slice(3, 4), slice(0, 1)], ids=["all", "text", "number"]
+)
 def test_profile_takes_any_table(unusual, tmp_path, kept):
     table = unusual.drop(*set(unusual.columns) - set(unusual.columns[kept]))
     report = audits.run_profile_report(table, str(tmp_path)).select("column_name", "alerts")

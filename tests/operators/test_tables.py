@@ -24,13 +24,15 @@ def test_cleaning_skips_absent_columns_and_can_be_repeated(frame):
 def test_choosing_columns(twelve):
     assert cleaning.select_kind(twelve, "number").columns == ["x", "w", "y"]
     assert cleaning.select_kind(twelve, "text").columns == ["g"]
-    assert cleaning.select_present(twelve, ["y", "z", "g"], {"g": "group"}).columns == ["y", "group"]
+    assert cleaning.select_present(
+        twelve, ["y", "z", "g"], {"g": "group"}
+    ).columns == ["y", "group"]
 
 
 def test_sentinels_are_whole_cells(frame):
-    cleared = cleaning.null_sentinels(frame(t=["?", "??", " ?", ""], x=[NAN, INF, -INF, 0.0]))
-    assert values(cleared, "t") == [None, "??", " ?", ""]
-    assert values(cleared, "x") == [None, None, None, 0]
+    rows = frame(t=["?", "??", " ?", ""], x=[NAN, INF, -INF, 0.0])
+    assert values(cleaning.null_sentinels(rows), "t") == [None, "??", " ?", ""]
+    assert values(cleaning.null_non_finite(rows), "x") == [None, None, None, 0]
 
 
 def test_complete_cases(frame):
@@ -81,12 +83,18 @@ def test_describe(twelve):
 
 def test_value_counts(frame):
     rows = frame(t=["a", "a", "b", None])
-    assert tuples(summaries.value_counts(rows, "t", dropna=False)) == [(None, 1, 25), ("a", 2, 50), ("b", 1, 25)]
-    assert sorted(values(summaries.value_counts(rows, "t"), "pct")) == pytest.approx([100 / 3, 200 / 3])
+    assert tuples(
+        summaries.value_counts(rows, "t", dropna=False)
+    ) == [(None, 1, 25), ("a", 2, 50), ("b", 1, 25)]
+    assert sorted(
+        values(summaries.value_counts(rows, "t"), "pct")
+    ) == pytest.approx([100 / 3, 200 / 3])
 
 
 def test_zscores(twelve):
-    assert values(scaling.zscore(twelve, ["y"]), "y_std")[0] == pytest.approx((2 - 9.833333) / 5.698440)
+    assert values(
+        scaling.zscore(twelve, ["y"]), "y_std"
+    )[0] == pytest.approx((2 - 9.833333) / 5.698440)
     sample = scaling.zscore(twelve, ["y"], ddof=1)
     assert values(sample, "y_std")[0] == pytest.approx((2 - 9.833333) / 5.951827)
 

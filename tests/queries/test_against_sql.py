@@ -34,6 +34,8 @@ def database(data_dir):
 
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
 def test_query_matches_its_sql(statement, database, run):
-    (query,) = [vars(module)[statement.stem] for module in MODULES if statement.stem in vars(module)]
+    (query,) = [
+        vars(module)[statement.stem] for module in MODULES if statement.stem in vars(module)
+    ]
     expected = database.sql(statement.read_text()).to_arrow_table()
     assert_same_rows(run(query), expected.to_pandas(integer_object_nulls=True), atol=1e-10)

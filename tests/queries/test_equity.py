@@ -61,7 +61,9 @@ def anova(earners) -> pd.DataFrame:
     tests = []
     for (metro, split_by), rows in by_grouping(earners).groupby(GROUP[:2]):
         for outcome in (BURDEN, COMMUTE, TRANSIT, "pct_long_commute"):
-            groups = [part[outcome] for _, part in complete_groups(rows, [outcome], "group_label", 1)]
+            groups = [
+                part[outcome] for _, part in complete_groups(rows, [outcome], "group_label", 1)
+            ]
             n, k = sum(map(len, groups)), len(groups)
             between = sum(len(part) * (part.mean() - rows[outcome].mean()) ** 2 for part in groups)
             f_stat = ratio(between * (n - k), sum(map(squares, groups)) * (k - 1))
@@ -73,7 +75,9 @@ def anova(earners) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def baselines(earners) -> dict[str, Ols]:
-    return {metro: Ols(rows, BASELINE) for metro, rows in complete_groups(earners, [BURDEN, *BASELINE])}
+    return {
+        metro: Ols(rows, BASELINE) for metro, rows in complete_groups(earners, [BURDEN, *BASELINE])
+    }
 
 
 @pytest.fixture(scope="module")
@@ -102,7 +106,13 @@ def test_student_tests(run, earners):
             t_stat = ratio(a.mean() - b.mean(), math.sqrt(variance))
             p_value = brute_force.t_two_sided(t_stat, dof)
             expected.append(
-                {"metro_key": metro, "group_1": first, "group_2": second, "n1": len(a), "n2": len(b)}
+                {
+                    "metro_key": metro,
+                    "group_1": first,
+                    "group_2": second,
+                    "n1": len(a),
+                    "n2": len(b),
+                }
                 | {"mean_diff": a.mean() - b.mean(), "t_stat": t_stat, "p_value": p_value}
                 | {"sig": stars(p_value)}
             )
@@ -142,10 +152,29 @@ def test_disparity_study(run, output_of, earners, pooled):
 
 
 def test_baseline_coefficients(run, baselines):
-    expected = [{"metro_key": key} | row for key, fit in baselines.items() for row in fit.coef_rows()]
+    expected = [
+        {"metro_key": key} | row for key, fit in baselines.items() for row in fit.coef_rows()
+    ]
     assert_same_rows(run(equity.baseline_coefficients), expected)
 
 
+def test_significance_grid(run, baselines):
+    expected = [
+        {"metro_key": metro} | {term: stars(fit.p_value(term)) for term in BASELINE}
+        for metro, fit in baselines.items()
+    ]
+    assert_same_rows(run(equity.baseline_significance_grid), expected)
+
+
+def test_plurality_shares(run):
+    labels = run(equity.demographic_labels).groupby("metro_key").plurality_label
+    counts = {"n_areas": labels.value_counts(), "pct": 100 * labels.value_counts(normalize=True)}
+    shares = run(equity.plurality_shares)
+    captions = shares.pop("caption").str.removesuffix("%").astype(float)
+    assert_same_rows(shares, pd.DataFrame(counts).reset_index())
+    np.testing.assert_allclose(captions, shares.pct, atol=0.05)
+
+
 def test_baseline_fit_metrics(run, baselines):
     expected = [
         {
@@ -249,16 +278,16 @@ def test_standardized_coefficients(run, earners):
     features = [COMMUTE, "pct_car", TRANSIT, "pct_long_commute"]
     scores = {f"{name}_std": metros[name].transform(brute_force.zscores) for name in features}
     strata = complete_groups(by_grouping(earners.assign(**scores)), [BURDEN, *scores], GROUP, 2)
-    expected = [
-        dict(zip([*GROUP, "n", "intercept", *scores], [*key, len(rows), *Ols(rows, list(scores)).coef]))
-        for key, rows in strata
-    ]
+    grid = [(*key, len(rows), *Ols(rows, list(scores)).coef) for key, rows in strata]
+    expected = pd.DataFrame(grid, columns=[*GROUP, "n", "intercept", *scores])
     assert_same_rows(run(equity.stratum_coefficient_grid), expected)
 
 
 def test_stability_follows_from_the_published_folds(run, output_of, earners):
     result = run(equity.equity_cv_stability)
-    folds = pd.read_parquet(output_of(equity.equity_cv_stability) / "folds").set_index("row_id").fold
+    folds = pd.read_parquet(
+        output_of(equity.equity_cv_stability) / "folds"
+    ).set_index("row_id").fold
     parts = []
     for metro, rows in complete_groups(earners, [BURDEN, *LINEAR]):
         scores = []
@@ -287,9 +316,13 @@ def test_equity_study(run, output_of, anova, baselines, pooled):
     }
     rows = [("pooled", None, *figure) for figure in figures.items()]
     for metro, fit in baselines.items():
-        rows += [("baseline", metro, "commute_coef", fit.of(COMMUTE)), ("baseline", metro, "r2", fit.r2)]
+        rows += [
+            ("baseline", metro, "commute_coef", fit.of(COMMUTE)), ("baseline", metro, "r2", fit.r2)
+        ]
     by_category = anova[anova.split_by == CATEGORY]
-    rows += [("anova", test.metro_key, test.outcome, test.f_stat) for test in by_category.itertuples()]
+    rows += [
+        ("anova", test.metro_key, test.outcome, test.f_stat) for test in by_category.itertuples()
+    ]
     expected = pd.DataFrame(rows, columns=["section", "metro_key", "metric", "estimate"])
     assert_same_rows(run(equity.equity_study), expected)
 

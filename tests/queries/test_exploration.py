@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from arealens.plans.columns import MEASURES
-from arealens.queries import exploration, profiles
+from arealens.queries import exploration, missing, profiles
 from tests import brute_force
 from tests.brute_force import BURDEN, COMMUTE, CORE, TRANSIT, Ols, complete_groups
 from tests.comparing import assert_same_rows, read_csv_folder
@@ -24,7 +24,9 @@ def per_metro_and_overall(areas: pd.DataFrame) -> dict:
 def test_estimated_quantiles_are_within_half_a_percent_of_their_rank(run, areas):
     groups = per_metro_and_overall(areas)
     result = run(profiles.approx_measure_quantiles)
-    assert len(result) == 7 * sum(rows[list(MEASURES)].count().gt(0).sum() for rows in groups.values())
+    assert len(result) == 7 * sum(
+        rows[list(MEASURES)].count().gt(0).sum() for rows in groups.values()
+    )
     for row in result.itertuples():
         values = groups[row.metro_key][row.column_name].to_numpy()
         share = row.pct_level / 100
@@ -55,7 +57,9 @@ def test_profile_report(run, output_of, areas):
 
     frequent = pd.read_parquet(folder / "frequent_values").query("column_name == 'metro_key'")
     assert list(frequent.sort_values("rank_no").n_rows) == list(areas.metro_key.value_counts()[:10])
-    extremes = pd.read_parquet(folder / "extreme_values").query("column_name == 'zori' and end == 'largest'")
+    extremes = pd.read_parquet(folder / "extreme_values").query(
+        "column_name == 'zori' and end == 'largest'"
+    )
     assert sorted(extremes.value.astype(float)) == sorted(areas.zori.dropna().unique())[-10:]
 
     links = pd.read_parquet(folder / "associations").set_index(["column_a", "column_b"]).strength
@@ -94,10 +98,38 @@ def test_sample_per_metro(run, areas):
             assert all(90 <= tenth.sum() <= 210 for tenth in np.array_split(drawn, 10))
 
 
+def test_burden_summary_and_boxes(run, areas):
+    burdens = {metro: rows[BURDEN] for metro, rows in per_metro_and_overall(areas).items()}
+    summary = [
+        {"metro_key": metro, "n": values.count(), "mean": values.mean()}
+        | {
+            "median": values.quantile(),
+            "std": values.std(),
+            "missing_pct": 100 * values.isna().mean(),
+        }
+        for metro, values in burdens.items()
+    ]
+    assert_same_rows(run(exploration.burden_summary), summary)
+    del burdens[None]
+    boxes = [{"metro_key": metro} | brute_force.box(values) for metro, values in burdens.items()]
+    assert_same_rows(run(exploration.burden_box_stats), boxes)
+
+
+def test_bands_average_the_missing_matrix(run):
+    matrix = run(missing.missing_matrix)
+    ids = matrix.pop("response_id")
+    bands = (100 * (ids - ids.min()) // np.ptp(ids) + 1).clip(upper=100)
+    cells = matrix.assign(band=bands).melt("band", var_name="column_name")
+    rates = cells.groupby(["band", "column_name"]).value.agg(n_rows="size", missing_rate="mean")
+    assert_same_rows(run(missing.missing_bands), rates.reset_index())
+
+
 def test_density_is_close_to_the_sum_of_all_kernels(run, areas):
     curves = run(exploration.commute_density).sort_values("grid_no")
     grid = np.linspace(areas[COMMUTE].min(), areas[COMMUTE].max(), 200)
-    varied = [(key, rows) for key, rows in areas.groupby("metro_key") if rows[COMMUTE].nunique() > 1]
+    varied = [
+        (key, rows) for key, rows in areas.groupby("metro_key") if rows[COMMUTE].nunique() > 1
+    ]
     assert len(curves) == 200 * len(varied)
     for metro, rows in varied:
         curve, values = curves[curves.metro_key == metro], rows[COMMUTE].dropna().to_numpy()
@@ -154,7 +186,9 @@ def test_qq_points(run, areas):
         .assign(
             rank_no=range(1, fit.n + 1),
             sample_quantile=lambda points: points.residual / fit.residuals.std(),
-            normal_quantile=lambda points: (points.rank_no / (fit.n + 1)).map(brute_force.NORMAL.inv_cdf),
+            normal_quantile=lambda points: (
+                points.rank_no / (fit.n + 1)
+            ).map(brute_force.NORMAL.inv_cdf),
         )
     )
     assert_same_rows(run(exploration.residual_qq_points), expected, ["row_id"])

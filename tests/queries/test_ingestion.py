@@ -28,11 +28,13 @@ DATE_LAYOUTS = {
 
 
 def parse(text: str) -> tuple[list[str], dict[int, list], list[int]]:
-    """The header, the padded records by number, and the numbers of the records that are too long."""
+    """The header, the padded records by number, and the numbers of the overlong records."""
     lines = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""))
     header, *body = [line for line in lines if line] or [[]]
     records = {
-        number: [None if cell in TOKENS else cell for cell in line + [""] * (len(header) - len(line))]
+        number: [
+            None if cell in TOKENS else cell for cell in line + [""] * (len(header) - len(line))
+        ]
         for number, line in enumerate(body, start=1)
         if len(line) <= len(header)
     }
@@ -114,7 +116,12 @@ def test_combining_publishes_the_table_and_its_reports(run, output_of, combined,
 
 def test_streamed_extracts(run, combined):
     expected = [
-        {"metro_key": metro, "column_name": col, "n_null": rows[col].isna().sum(), "n_non_null": rows[col].count()}
+        {
+            "metro_key": metro,
+            "column_name": col,
+            "n_null": rows[col].isna().sum(),
+            "n_non_null": rows[col].count(),
+        }
         for metro, rows in combined.groupby("metro_key")
         for col in CORE
     ]
@@ -227,7 +234,10 @@ def test_outlines_hold_the_exact_points_of_their_shapes(run, output_of, table):
         assert shape.n_points == sum(map(len, rings))
         assert b"".join(ring.tobytes() for ring in rings) == record[44 + 4 * len(rings) :]
         for polygon in polygons:
-            clockwise = [np.diff(ring[:, 0]) @ (ring[1:, 1] + ring[:-1, 1] - 2 * ring[0, 1]) > 0 for ring in polygon]
+            clockwise = [
+                np.diff(ring[:, 0]) @ (ring[1:, 1] + ring[:-1, 1] - 2 * ring[0, 1]) > 0
+                for ring in polygon
+            ]
             assert clockwise == [True] + [False] * (len(polygon) - 1)
 
     folder = output_of(ingestion.convert_boundary_files)

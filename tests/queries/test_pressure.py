@@ -60,7 +60,9 @@ def test_index(run, indexed):
 
 
 def test_top_areas(run, indexed):
-    top = indexed.sort_values(["aci", "row_id"], ascending=[False, True]).groupby("metro_key").head(10)
+    top = indexed.sort_values(
+        ["aci", "row_id"], ascending=[False, True]
+    ).groupby("metro_key").head(10)
     top = top.assign(rank_no=top.groupby("metro_key").cumcount() + 1)
     names = ["metro_key", "rank_no", "row_id", "district_id", "zcta5ce", "aci", COMMUTE, TRANSIT]
     assert_same_rows(run(pressure.top_pressure_areas), top[names], names[:2], atol=1e-10)
@@ -109,6 +111,13 @@ def test_study(run, output_of, indexed, models, areas, table):
     assert pooled.q50["aci"] == pytest.approx(indexed.aci.median())
 
 
+def test_index_correlations(run, indexed):
+    result = run(pressure.index_correlations)
+    pooled = result[result.metro_key.isna()].pivot(index="column_a", columns="column_b", values="r")
+    np.testing.assert_allclose(pooled, indexed[pooled.columns].corr(), atol=1e-10)
+    assert len(result) == pooled.size * (indexed.metro_key.nunique() + 1)
+
+
 def test_robust_model(run, models):
     expected = [
         {"metro_key": metro, "term": term, "n": fit.n, "coef": coef, "std_err": error}
@@ -191,21 +200,27 @@ def test_quantile_errors_follow_the_kernel_sandwich(run, with_transit):
         rows, line = with_transit[row.metro_key], lines.loc[row.metro_key, row.tau]
         errors = (rows.aci - line.intercept - line.slope * rows[TRANSIT]).to_numpy()
         z = NORMAL.inv_cdf(row.tau)
-        reach = math.cbrt(NORMAL.inv_cdf(0.975) ** 2 * 1.5 * NORMAL.pdf(z) ** 2 / (2 * z * z + 1) / row.n)
+        reach = math.cbrt(
+            NORMAL.inv_cdf(0.975) ** 2 * 1.5 * NORMAL.pdf(z) ** 2 / (2 * z * z + 1) / row.n
+        )
         scale = min(rows.aci.std(ddof=0), np.ptp(np.quantile(errors, [0.25, 0.75])) / 1.34)
         width = scale * (NORMAL.inv_cdf(row.tau + reach) - NORMAL.inv_cdf(row.tau - reach))
         density = (0.75 * (1 - (errors / width) ** 2).clip(0)).mean() / width
         sides = np.where(errors > 1e-6, row.tau, 1 - row.tau)
         std_err = np.linalg.norm(Ols(rows, [TRANSIT], "aci").inverse[1] * sides) / density
         assert row.std_err == pytest.approx(std_err, rel=1e-3)
-        assert row.p_value == pytest.approx(brute_force.t_two_sided(row.slope / row.std_err, row.n - 2))
+        assert row.p_value == pytest.approx(
+            brute_force.t_two_sided(row.slope / row.std_err, row.n - 2)
+        )
 
 
 def test_errors_on_revisions(run, feed, models):
     dated = feed[feed.metro_key.isin(models)].dropna(subset="period")
     dated = dated.assign(month_start=dated.period.map(lambda time: time.date().replace(day=1)))
     expected = []
-    for (metro, month), rows in complete_groups(dated, [BURDEN, *PREDICTORS], ["metro_key", "month_start"], 1):
+    for (metro, month), rows in complete_groups(
+        dated, [BURDEN, *PREDICTORS], ["metro_key", "month_start"], 1
+    ):
         predicted = models[metro].predict(rows)
         expected.append(
             {"metro_key": metro, "month_start": month, "n": len(rows)}
@@ -225,8 +240,9 @@ def test_scores_of_revisions(run, feed, models, indexed):
             sds = {name: round(snapshot[name].std(ddof=0), 13) or math.inf for name in values}
             aci = sum((values[name] - snapshot[name].mean()) / sds[name] for name in values)
             cuts = snapshot.aci.quantile([1 / 3, 2 / 3]) + 1e-10
-            part = part.assign(
-                rent_to_income_pred=values["rent_to_income_pred"], aci=aci, pressure_cat=tiers_at(aci, *cuts)
-            )
+            scores = {"aci": aci, "pressure_cat": tiers_at(aci, *cuts)}
+            part = part.assign(rent_to_income_pred=values["rent_to_income_pred"], **scores)
         parts.append(part)
-    assert_same_rows(run(revisions.stream_pressure_scores), pd.concat(parts), ["revision_id"], atol=1e-9)
+    assert_same_rows(
+        run(revisions.stream_pressure_scores), pd.concat(parts), ["revision_id"], atol=1e-9
+    )

@@ -139,12 +139,15 @@ def test_aligned_cluster_coefficients(run, ladders):
         for term in {term for fit in fits.values() for term in fit.terms}
         for metro, fit in fits.items()
     ]
-    assert_same_rows(run(typology.cluster_coefficient_comparison), expected, rtol=1e-6)
+    # Some metros have about as many rows as terms, which leaves moments some seven digits.
+    assert_same_rows(run(typology.cluster_coefficient_comparison), expected, rtol=1e-6, atol=1e-7)
 
 
 def test_segment_model(run, areas):
     fits = {}
-    for metro, rows in complete_groups(areas[areas.income_segment.isin(SEGMENTS)], [BURDEN, *BASELINE]):
+    for metro, rows in complete_groups(
+        areas[areas.income_segment.isin(SEGMENTS)], [BURDEN, *BASELINE]
+    ):
         baseline, *others = [segment for segment in SEGMENTS if segment in set(rows.income_segment)]
         rows, terms = with_levels(rows, "income_segment", "segment", others)
         fits[metro, baseline] = Ols(rows, [*BASELINE, *terms])
@@ -163,7 +166,9 @@ def test_cluster_map(run, output_of, areas, typed, table):
         rows.assign(code=rows[col].str.extract("([0-9]{5})")[0]).dropna(subset="code")
         for rows, col in [(areas, "zcta5ce"), (table("area_boundaries"), "zcta5ce20")]
     )
-    matched = figures.drop_duplicates(key, keep=False).merge(outlines.drop_duplicates(key, keep=False))
+    matched = figures.drop_duplicates(key, keep=False).merge(
+        outlines.drop_duplicates(key, keep=False)
+    )
     labels = matched.row_id.map(typed.set_index("row_id").cluster_id)
     expected = matched[[*key, "row_id", "metro_key", "geometry_wkb"]]
     expected = expected.assign(clustered=labels.notna(), cluster_id=labels)
@@ -185,7 +190,9 @@ def test_study(run, output_of, typed):
     expected = []
     for (metro, cluster), rows in typed.groupby(CLUSTER):
         means = rows[[*FEATURES, *SHARES]].mean()
-        words = [pair[int(means[col] > medians[col][metro] + 1e-10)] for col, pair in phrases.items()]
+        words = [
+            pair[int(means[col] > medians[col][metro] + 1e-10)] for col, pair in phrases.items()
+        ]
         if means[SHARES].notna().any():
             words.append(means[SHARES].idxmax().replace("pct_", "majority "))
         described = {"metro_key": metro, "cluster_id": cluster, "n_areas": len(rows), **means}

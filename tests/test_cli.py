@@ -18,7 +18,9 @@ def write_extracts(folder, columns=None) -> list[str]:
         rows = area_rows(metro, 30, seed, zcta5ce=lambda place, _: f"0{seed}{place:03d}")
         extract = pd.DataFrame(rows).rename(columns={"zcta5ce": "ZCTA5CE"})
         extract.to_csv(folder / f"{metro}.csv", columns=columns, index=False)
-    named = [word for metro in ("east", "west", "north") for word in ("--extract", metro, f"{metro}.csv")]
+    named = [
+        word for metro in ("east", "west", "north") for word in ("--extract", metro, f"{metro}.csv")
+    ]
     return [*named, "--roots", str(folder), "--output", str(folder / "out")]
 
 
@@ -28,7 +30,8 @@ def test_typology_from_csv_extracts_and_shapefiles(tmp_path, capsys):
     main(["boundaries", str(tmp_path), "--output", str(tmp_path / "geo")])
     main(["typology", *write_extracts(tmp_path), "--boundaries", str(tmp_path / "geo/boundaries")])
     assert "description" in capsys.readouterr().out
-    assert pd.read_parquet(tmp_path / "out/types").groupby("metro_key").n_areas.sum().tolist() == [30, 30]
+    types = pd.read_parquet(tmp_path / "out/types")
+    assert types.groupby("metro_key").n_areas.sum().tolist() == [30, 30]
     assert pd.read_parquet(tmp_path / "out/cluster_map").clustered.tolist() == [True] * 20
     files = read_csv_folder(tmp_path / "out/extracts/files.csv")
     assert files[~files.found].metro_key.tolist() == ["north"]

@@ -27,7 +27,9 @@ def test_times_are_real_dates_without_a_zone(frame):
         "2024-02-29": datetime(2024, 2, 29),
         "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30),
     }
-    unreadable = ["2023-02-29", "2024-6-30", "2024", "0000-01-01", "2024-06-30 24:00:00", "now", None]
+    unreadable = [
+        "2023-02-29", "2024-6-30", "2024", "0000-01-01", "2024-06-30 24:00:00", "now", None
+    ]
     times = values(frame(x=[*readable, *unreadable]), parsing.to_time("x"))
     assert times == [*readable.values()] + [None] * len(unreadable)
 
@@ -44,9 +46,13 @@ def test_categories_match_exactly(frame):
 
 
 def test_codes(frame):
-    rows = frame(x=["85001.0", "ZCTA5 85001", "85001-1234", "850011234", " 2134 ", "2134.0", "", None])
+    rows = frame(
+        x=["85001.0", "ZCTA5 85001", "85001-1234", "850011234", " 2134 ", "2134.0", "", None]
+    )
     assert values(rows, parsing.normalize_code("x")) == ["85001"] * 4 + [None] * 4
-    assert values(rows, parsing.normalize_code("x", pad=True)) == ["85001"] * 4 + ["02134"] + [None] * 3
+    assert values(
+        rows, parsing.normalize_code("x", pad=True)
+    ) == ["85001"] * 4 + ["02134"] + [None] * 3
     assert values(frame(x=[2134]), parsing.normalize_code("x", pad=True)) == ["02134"]
 
 
@@ -80,11 +86,15 @@ def test_sum_of_shares(frame):
 
 
 def test_halves_go_to_the_even_digit(frame):
-    assert values(frame(x=[1.015, 0.125, 0.375]), numeric.round_half_even("x", 2)) == [1.01, 0.12, 0.38]
+    assert values(
+        frame(x=[1.015, 0.125, 0.375]), numeric.round_half_even("x", 2)
+    ) == [1.01, 0.12, 0.38]
 
 
 def test_tails_agree_with_their_series(frame):
-    cases = [(f, d1, d2) for f in (0, 1e-9, 0.7, 3.0, 60) for d1 in (1, 4) for d2 in (1, 6.5, 80_000)]
+    cases = [
+        (f, d1, d2) for f in (0, 1e-9, 0.7, 3.0, 60) for d1 in (1, 4) for d2 in (1, 6.5, 80_000)
+    ]
     rows = frame(**dict(zip(["f", "d1", "d2"], zip(*cases))))
     expected = [brute_force.f_tail(*case) for case in cases]
     assert values(rows, distributions.f_tail("f", "d1", "d2")) == pytest.approx(expected, rel=1e-8)
@@ -93,7 +103,9 @@ def test_tails_agree_with_their_series(frame):
 def test_t_tends_to_the_normal_distribution(frame):
     rows = frame(t=[-2.5] * 3, dof=[10**8, 10**12, 0])
     normal = math.erfc(2.5 / math.sqrt(2))
-    assert values(rows, distributions.t_two_sided("t", "dof")) == pytest.approx([normal, normal, None])
+    assert values(
+        rows, distributions.t_two_sided("t", "dof")
+    ) == pytest.approx([normal, normal, None])
     assert values(rows, distributions.normal_two_sided("t")) == pytest.approx([normal] * 3)
 
 

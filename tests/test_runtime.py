@@ -37,7 +37,11 @@ def test_an_absent_overall_figure(frame):
 def test_large_summaries_go_through_the_shared_folder(spark, twelve, monkeypatch, limit):
     def results():
         model = regression.ols_hc3(twelve, "y", ["w"], ["g"])
-        return [zscore(twelve, ["y"], ["g"]), summaries.medians(twelve, ["y"], ["g"]), regression.coef_table(model)]
+        return [
+            zscore(twelve, ["y"], ["g"]),
+            summaries.medians(twelve, ["y"], ["g"]),
+            regression.coef_table(model),
+        ]
 
     expected = results()
     monkeypatch.setattr(lookups, limit, 1)
@@ -87,7 +91,9 @@ def test_the_number_of_jobs_does_not_grow_with_the_groups(spark):
 )
 def test_rows_are_labelled_without_a_shuffle_or_python(spark, small_dir, plan, query):
     explained = plan(query(spark, small_dir))
-    for operator in ("hashpartitioning", "SinglePartition", "Window", "Python", "NestedLoop", "Cartesian"):
+    for operator in (
+        "hashpartitioning", "SinglePartition", "Window", "Python", "NestedLoop", "Cartesian"
+    ):
         assert operator not in explained
 
 

@@ -21,7 +21,9 @@ def test_csv_types_are_inferred_from_every_record(spark, tmp_path):
     table = csv_files.read_csv(spark, str(path), text=["code"])
     assert [kind for _, kind in table.dtypes] == ["string", "bigint", "double", "string"]
     assert tuples(table) == [("01234", 1, None, "1.5"), ("05678", -2, 3, "1d")]
-    assert tuples(csv_files.read_csv(spark, str(path), "spoilt double, code int")) == [(None, 5678), (1.5, 1234)]
+    assert tuples(
+        csv_files.read_csv(spark, str(path), "spoilt double, code int")
+    ) == [(None, 5678), (1.5, 1234)]
 
 
 def test_written_csv_reads_back_unchanged(spark, tmp_path):
@@ -32,7 +34,9 @@ def test_written_csv_reads_back_unchanged(spark, tmp_path):
     ]
     rows = spark.createDataFrame(records, "text string, x double, time timestamp_ntz")
     sinks.write_csv(rows, str(tmp_path / "out"))
-    assert tuples(csv_files.read_csv(spark, str(tmp_path / "out"), rows.schema, multi_line=True)) == tuples(rows)
+    assert tuples(
+        csv_files.read_csv(spark, str(tmp_path / "out"), rows.schema, multi_line=True)
+    ) == tuples(rows)
 
 
 def test_extracts_come_from_the_first_root_that_has_them(spark, tmp_path):
@@ -80,10 +84,13 @@ def test_shapefiles_in_a_folder(spark, tmp_path):
     for part, data in (parts | {"prj": b"GRID"}).items():
         (tmp_path / f"whole.{part}").write_bytes(data)
     (tmp_path / "lonely.shp").write_bytes(parts["shp"])
-    damaged, multiple, null, single = shapefiles.read_boundaries(spark, str(tmp_path)).sort("record_no").collect()
+    shapes = shapefiles.read_boundaries(spark, str(tmp_path))
+    damaged, multiple, null, single = shapes.sort("record_no").collect()
     assert damaged.layer_path.endswith("lonely") and "absent" in damaged.damage
     assert multiple.attributes == {"LAND_M2": "42", "ZCTA5CE20": "01234"}
-    assert (multiple.n_polygons, multiple.n_rings, multiple.n_points, multiple.prj) == (2, 3, 14, "GRID")
+    assert (
+        multiple.n_polygons, multiple.n_rings, multiple.n_points, multiple.prj
+    ) == (2, 3, 14, "GRID")
     assert (null.geometry_wkb, null.n_points, null.attributes["ZCTA5CE20"]) == (None, 0, None)
     assert single.geometry_wkb == struct.pack("<BIII10d", 1, 3, 1, 5, *sum(SQUARE, ()))
 
@@ -98,7 +105,9 @@ def test_a_bundle_replaces_its_own_tables_and_nothing_else(spark, frame, tmp_pat
 
 
 def test_merges_survive_repeats_stops_and_compaction(spark, frame, tmp_path):
-    newer, older = frame(key=[1, 2], day=[2, 2], x=["a", "b"]), frame(key=[2, 3], day=[1, 1], x=["c", "d"])
+    newer, older = frame(key=[1, 2], day=[2, 2], x=["a", "b"]), frame(
+        key=[2, 3], day=[1, 1], x=["c", "d"]
+    )
     table = MergedTable(spark, str(tmp_path), newer.schema, ["key"], ["day"], max_parts=2)
     assert not table.exists() and table.read().isEmpty()
     table.merge(newer)
