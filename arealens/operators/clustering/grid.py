@@ -56,17 +56,20 @@ def grid_cells(
     points: DataFrame, features: Sequence[str], keys: Sequence[str], widths: DataFrame
 ) -> DataFrame:
     """The occupied cells of each group of ``keys``, to be read with :func:`read_cells`."""
-    squares = " + ".join(f"var_pop({quote(name)})" for name in features)
+    # Plain sums keep the partial aggregates small, and are precise enough for z-scores.
+    centroid = [f"sum({quote(name)}) / count(*)" for name in features]
+    mean_square = f"sum({' + '.join(f'pow({quote(name)}, 2)' for name in features)}) / count(*)"
+    variance = " - ".join([mean_square, *(f"pow({mean}, 2)" for mean in centroid)])
     by = [key for key in widths.columns if key != "width"]
     return (
         attach(_companded(points.select(*keys, *features), features), widths, by)
-        .groupBy(*keys, "width", F.expr(f"{_cell_sql(features)} AS cell"))
+        .groupBy(*keys, F.expr("width = 0 AS exact"), F.expr(f"{_cell_sql(features)} AS cell"))
         .agg(
             F.expr("count(*) AS weight"),
-            F.expr(f"{squares} AS variance"),
-            *(F.expr(f"avg({quote(name)}) AS centroid{i}") for i, name in enumerate(features)),
+            F.expr(f"greatest({variance}, 0) AS variance"),
+            *(F.expr(f"{mean} AS centroid{i}") for i, mean in enumerate(centroid)),
         )
-        .drop("cell")
+        .selectExpr("* EXCEPT (cell, variance)", "IF(exact, 0, variance) AS variance")
     )
 
 

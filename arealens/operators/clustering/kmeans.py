@@ -74,7 +74,7 @@ def kmeans(
     if overrides is not None:
         overrides = materialize(overrides.select(*by, "k"))
         cells = attach(cells, overrides, by, "left")
-        max_k = max(max_k, overrides.agg(F.max("k")).first()[0] or 1)
+        max_k = max([max_k, *(row.k or 1 for row in overrides.orderBy(F.desc("k")).take(1))])
     schema = "k int, n_distinct bigint, means array<array<double>>"
     seeds = solve_groups(cells, by, partial(_seed, counts, seed), schema, heavy=True)
 
@@ -231,7 +231,7 @@ def _with_nearest(rows: DataFrame, centres: str, features: Sequence[str], max_k:
 def _seed(counts: Sequence[int], seed: int, cells: pa.Table) -> Iterator[dict]:
     """The best centres that weighted k-means++ finds for one group's cells, for each k."""
     cells, points, weights = read_cells(cells)
-    n_distinct = len(points) if cells["width"][0].as_py() == 0 else None
+    n_distinct = len(points) if cells["exact"][0].as_py() else None
     override = cells["k"][0].as_py() if "k" in cells.column_names else None
     for count in [override] if override else counts:
         if n_distinct is not None and n_distinct < count:

@@ -10,13 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arealens.functions.sql import quote
 from arealens.operators.reshape import name_at_sql, with_overall
 from arealens.runtime.tasks import reduce_chunks
 
 _MOMENTS = "i int, j int, n bigint, x double, y double, xx double, yy double, xy double"
+_TASKS_PER_BLOCK = 1_000
 
 
 def pearson_sql(covariance: str, x_variance: str, y_variance: str) -> str:
@@ -34,28 +36,18 @@ def corr_matrix(
     """
     keys = [*by, "i", "j"]
     chunks = reduce_chunks(df, by, cols, _pair_moments, _MOMENTS)
-    chunks = with_overall(chunks, by[-1]) if overall else chunks
-    pair = Window.partitionBy(*keys)
-    offsets = {
-        f"d{side}": F.when(
-            F.min(side).over(pair) < F.max(side).over(pair),
-            F.col(side) - F.expr(f"sum(n * {side})").over(pair) / F.sum("n").over(pair),
-        ).otherwise(0)
-        for side in "xy"
-    }
-    r = pearson_sql("sum(xy + n * dx * dy)", "sum(xx + n * dx * dx)", "sum(yy + n * dy * dy)")
+    # Merging in two steps keeps every window small, however many chunks there are.
+    blocks = chunks.selectExpr("*", f"spark_partition_id() div {_TASKS_PER_BLOCK} AS block")
+    blocks = _merged(blocks, [*keys, "block"])
     return (
-        chunks.withColumns({side: F.expr(f"IF(n > 0, {side}, NULL)") for side in "xy"})
-        .withColumns(offsets)
-        .groupBy(*keys)
-        .agg(F.expr("sum(n) AS n"), F.expr(f"{r} AS r"))
+        _merged(with_overall(blocks, by[-1]) if overall else blocks, keys)
         .selectExpr("*", "explode(array_distinct(array(array(i, j), array(j, i)))) AS pair")
         .selectExpr(
             *by,
             f"{name_at_sql(cols, 'pair[0]')} AS column_a",
             f"{name_at_sql(cols, 'pair[1]')} AS column_b",
             "n",
-            "r",
+            f"{pearson_sql('xy', 'xx', 'yy')} AS r",
         )
     )
 
@@ -75,6 +67,26 @@ def mean_abs_corr(correlations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _merged(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pool moments: sums about the common mean add the spread between the parts' own means."""
+    pair = f"OVER (PARTITION BY {', '.join(map(quote, keys))})"
+    means = [
+        f"IF(min({side}) {pair} < max({side}) {pair}, sum(n * {side}) {pair} / sum(n) {pair}, "
+        f"{side}) AS common_{side}"
+        for side in "xy"
+    ]
+    totals = ["sum(n) AS n", "max(common_x) AS x", "max(common_y) AS y"] + [
+        f"sum({a}{b} + n * ({a} - common_{a}) * ({b} - common_{b})) AS {a}{b}"
+        for a, b in ("xx", "yy", "xy")
+    ]
+    return (
+        parts.withColumns({side: F.expr(f"IF(n > 0, {side}, NULL)") for side in "xy"})
+        .selectExpr("*", *means)
+        .groupBy(*keys)
+        .agg(*map(F.expr, totals))
+    )
+
+
 def _pair_moments(values: np.ndarray) -> dict[str, np.ndarray]:
     """For each pair i <= j: its rows, both means, and the centred sums of squares and products."""
     seen = ~np.isnan(values)

@@ -5,7 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from arealens.functions.numeric import finite_sql
+from arealens.functions.sql import array, quote
 from arealens.operators.scaling import minmax
 
 
@@ -23,8 +26,18 @@ def map_layer(
 ) -> DataFrame:
     """:func:`join_boundaries` with a colour scale from 0 to 1 over each group's drawn rows.
 
-    ``scaled`` maps measures to the names of their scales. The extremes are found from the keys
-    alone, so the outlines are read and shuffled only once.
+    ``scaled`` maps measures to the names of their scales. The extremes are found from one row per
+    key on either side, so the outlines are read and shuffled only once. That one join is a plain
+    equi-join of two scans, whose hot keys adaptive execution splits.
     """
-    drawn = df.join(outlines.select(*on).distinct(), list(on), "left_semi")
+    ends = array(
+        f"struct({', '.join(f'{end}({finite_sql(col)}) AS {quote(col)}' for col in scaled)})"
+        for end in ("min", "max")
+    )
+    drawn = (
+        df.groupBy(*dict.fromkeys([*by, *on]))
+        .agg(F.expr(f"{ends} AS _ends"))
+        .join(outlines.select(*on).distinct(), list(on), "left_semi")
+        .select(*by, F.inline("_ends"))
+    )
     return join_boundaries(outlines, minmax(df, scaled, by, over=drawn), on)

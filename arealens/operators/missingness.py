@@ -53,7 +53,7 @@ def missing_bands(df: DataFrame, id_col: str, bands: int = 100) -> DataFrame:
     """
     position = f"double({quote(id_col)})"
     span = df.selectExpr(f"min({position}) AS _low", f"max({position}) AS _high")
-    band = f"IF(_low < _high, {equal_width_bin_sql(position, '_low', '_high', bands)}, 1) AS _band"
+    band = f"{equal_width_bin_sql(position, '_low', '_high', bands)} AS _band"
     gaps = {col: gap for col, gap in _gaps(df).items() if col != id_col}
     stats = {"n_rows": "count(*)", "missing_rate": "sum({0}) / count(*)"}
     rates = per_column(attach(df, span, ()).selectExpr("*", band), gaps, stats, ["_band"])

@@ -3,8 +3,8 @@
 Spark's ``percentile`` keeps every value of a group in one task, and sorting shuffles every row.
 Here the values are counted in narrow slices instead. Running totals of the counts show which
 slices hold the wanted positions, and only those are sliced again. Each pass is a scan with a
-map-side aggregate. Two passes settle groups of a few hundred thousand rows, and every further
-pass reaches groups a thousand times larger. Heavily tied values cost nothing extra.
+map-side aggregate. Two passes settle a typical group of up to a million rows, three a hundred
+million and four a trillion. Heavily tied values cost nothing extra.
 """
 
 from __future__ import annotations
@@ -19,9 +19,12 @@ from arealens.functions.numeric import finite, is_finite_sql
 from arealens.functions.sql import array, quote
 from arealens.runtime.lookups import attach, materialize
 
-# A slice with at most this many rows is split by exact value; a larger one into equal parts.
+# Slices are cut into equal parts until they have at most this many rows, and then by exact value.
 MAX_EXACT_ROWS = 65_536
-PARTS_PER_SLICE = 1_024
+# The first slices hold a good share of all rows, which only a coarse cut keeps out of the shuffle.
+FIRST_PARTS = 128
+LATER_PARTS = 16_384
+MIN_ROWS_PER_PART = 256
 # The rank error of an estimated quantile is at most the group size over this number.
 SKETCH_ACCURACY = 10_000
 
@@ -59,10 +62,12 @@ def order_statistics(
     )
     mixed = " OR ".join(f"_low{i} < _high{i}" for i in places)
 
-    slices = materialize(_first_slices(rows, by, places).where(wanted))
+    slices, parts = materialize(_first_slices(rows, by, places).where(wanted)), FIRST_PARTS
     while slices.where(f"({mixed}) AND _end - _start > {MAX_EXACT_ROWS}").take(1):
-        slices = materialize(_finer_slices(rows, slices, by, places).where(wanted))
-    slices = _finer_slices(rows, slices, by, places).where(wanted)
+        finer = _finer_slices(rows, slices, by, places, _equal_part(places, parts))
+        slices, parts = materialize(finer.where(wanted)), LATER_PARTS
+    exact_value = f"xxhash64({', '.join(f'_key{i}' for i in places)})"
+    slices = _finer_slices(rows, slices, by, places, exact_value).where(wanted)
 
     pick = "named_struct('value', _low0" + (", 'id', _low1)" if id_col else ")")
     found = f"collect_list(struct(_start, _end, {pick} AS pick))"
@@ -133,26 +138,25 @@ def _first_slices(rows: DataFrame, by: Sequence[str], places: range) -> DataFram
     )
 
 
-def _finer_slices(
-    rows: DataFrame, slices: DataFrame, by: Sequence[str], places: range
-) -> DataFrame:
-    """Split each slice along the first sort key that still varies within it."""
-    part = " ".join(
-        f"WHEN _low{i} < _high{i} THEN floor({PARTS_PER_SLICE} * "
-        f"try_divide(double(_key{i}) - _low{i}, double(_high{i}) - _low{i}))"
+def _equal_part(places: range, most: int) -> str:
+    """A row's part of its slice, along the first sort key that still varies there."""
+    parts = f"least({most}, (_end - _start) div {MIN_ROWS_PER_PART} + 16)"
+    shares = " ".join(
+        f"WHEN _low{i} < _high{i} "
+        f"THEN try_divide(double(_key{i}) - _low{i}, double(_high{i}) - _low{i})"
         for i in places
     )
-    exact = f"xxhash64({', '.join(f'_key{i}' for i in places)})"
-    parts = (
-        attach(rows.drop(*by), slices, ["_slice"])
-        .where(" AND ".join(f"_low{i} <= _key{i} AND _key{i} <= _high{i}" for i in places))
-        .selectExpr(
-            "*", f"CASE WHEN _end - _start <= {MAX_EXACT_ROWS} THEN {exact} {part} END AS _part"
-        )
-    )
+    return f"coalesce(floor({parts} * CASE {shares} END), 0)"
+
+
+def _finer_slices(
+    rows: DataFrame, slices: DataFrame, by: Sequence[str], places: range, part: str
+) -> DataFrame:
     in_order = Window.partitionBy(*by, "_start").orderBy(*(f"_low{i}" for i in places))
     return (
-        parts.groupBy(*by, "_slice", "n", "_start", F.expr("coalesce(_part, 0) AS _part"))
+        attach(rows.drop(*by), slices, ["_slice"])
+        .where(" AND ".join(f"_low{i} <= _key{i} AND _key{i} <= _high{i}" for i in places))
+        .groupBy(*by, "_slice", "n", "_start", F.expr(f"{part} AS _part"))
         .agg(*_extent(places))
         .withColumn("_end", F.col("_start") + F.sum("_size").over(in_order))
         .selectExpr("* EXCEPT (_start, _size, _part)", "_end - _size AS _start")

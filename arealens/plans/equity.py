@@ -265,5 +265,7 @@ def run_disparity_study(areas: DataFrame, output_dir: str) -> DataFrame:
 
 
 def _as_findings(table: DataFrame, by: Sequence[str], figures: dict[str, str]) -> DataFrame:
-    named = table.selectExpr(*by, *(f"{value} AS {metric}" for metric, value in figures.items()))
+    # Without keys, the aggregate keeps the figures as nulls when there was nothing to fit.
+    template = "{} AS {}" if by else "max({}) AS {}"
+    named = table.selectExpr(*by, *(template.format(sql, name) for name, sql in figures.items()))
     return named.unpivot(list(by), list(figures), "metric", "estimate")

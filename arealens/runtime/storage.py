@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
 
+# A table's folder holds part files, partition folders and hidden markers.
+_TABLE_ENTRY = re.compile(r"part-|[^=]+=|[._]")
+_ENTRIES_INSPECTED = 100
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -35,9 +42,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier table at ``path``, but refuses to replace anything else."""
+    for name in islice(child_names(df.sparkSession, path), _ENTRIES_INSPECTED):
+        if not _TABLE_ENTRY.match(name):
+            raise FileExistsError(f"{path} is not a table that Spark wrote: it holds {name}.")
+    # Partitions of the earlier table go too, even if the new one has no rows for them.
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def store(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet, replacing an earlier version, and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    replacing(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -46,12 +62,11 @@ def stage(df: DataFrame) -> DataFrame:
     return store(df, new_folder(df.sparkSession, "stage"))
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the entries of ``folder``; none if it does not exist."""
+def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Names of the entries of ``folder``, in any order; none if it does not exist."""
     filesystem, path = _locate(spark, folder)
-    if not filesystem.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
+    if filesystem.exists(path):
+        yield from (status.getPath().getName() for status in filesystem.listStatus(path))
 
 
 def exists(spark: SparkSession, location: str) -> bool:

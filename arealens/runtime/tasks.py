@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import sys
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from itertools import islice
@@ -20,7 +21,6 @@ import arealens
 from arealens.functions.sql import quote
 
 MAX_CONCURRENT_JOBS = 16
-DECODED_BATCH_ROWS = 512
 CHUNK_BYTES = 16 << 20
 
 Result = TypeVar("Result")
@@ -104,19 +104,34 @@ def decode_files(
     result = StructType(carried + StructType.fromDDL(schema).fields)
     arrow_schema = to_arrow_schema(result)
 
-    def decoded_rows(batch: pa.RecordBatch) -> Iterator[dict]:
-        for file in batch.to_pylist():
-            for row in decode(*[file.pop(name) for name in payload]):
-                yield file | row
-
     def decode_batches(batches):
-        rows = (row for batch in batches for row in decoded_rows(batch))
-        while chunk := list(islice(rows, DECODED_BATCH_ROWS)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+        rows, size = [], 0
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            for row in decode(*[file.pop(name) for name in payload]):
+                rows.append(file | row)
+                size += sum(map(sys.getsizeof, row.values()))
+                if size >= CHUNK_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                    rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return files.mapInArrow(decode_batches, result)
 
 
+def thin_copies(df: DataFrame, id_col: str) -> DataFrame:
+    """Keep one row per ``id_col`` within each Arrow batch, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no map-side step, so it would send all copies of a row to one
+    task. This leaves it about one copy in ten thousand rows.
+    """
+
+    def thin_batches(batches):
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_col].to_numpy(), return_index=True)[1])
+
+    return df.mapInArrow(thin_batches, df.schema)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs side by side, in the caller's job group; return their results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

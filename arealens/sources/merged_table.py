@@ -62,7 +62,7 @@ class MergedTable:
         return latest_per_key(rows, self.keys, self.precedence, self.sticky)
 
     def _parts(self) -> list[str]:
-        return [name for name in child_names(self.spark, self.path) if _PART_NAME.fullmatch(name)]
+        return sorted(filter(_PART_NAME.fullmatch, child_names(self.spark, self.path)))
 
     def _live_parts(self) -> list[str]:
         live = []

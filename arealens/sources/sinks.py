@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from arealens.functions.sql import quote
 from arealens.operators.cleaning import columns_of_kind
+from arealens.runtime.storage import replacing
 from arealens.runtime.tasks import concurrently
 
 Tables = Mapping[str, Callable[[], DataFrame]]
@@ -18,20 +19,14 @@ Tables = Mapping[str, Callable[[], DataFrame]]
 def write_csv(df: DataFrame, path: str) -> None:
     """Write RFC 4180 CSV with a header in every part file, keeping text exactly as it is."""
     times = {name: F.expr(f"string({quote(name)})") for name in columns_of_kind(df, "time")}
-    df.withColumns(times).write.csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+    replacing(df.withColumns(times), path).csv(
+        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet. Partitions of an earlier run go too, even if this run has no rows for them."""
-    writer = df.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    """Write Parquet, optionally with one subfolder per group."""
+    replacing(df, path).parquet(path, partitionBy=list(partition_by) or None)
 
 
 def write_bundle(

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from arealens.operators.reshape import melt
 from arealens.operators.summaries import value_moments
 from arealens.plans import pressure
-from arealens.plans.columns import AREA_KEY, BY_METRO, COMMUTE, METRO, REVISED_MEASURES
+from arealens.plans.columns import AREA_KEY, BURDEN, BY_METRO, COMMUTE, METRO, REVISED_MEASURES
 from arealens.plans.exploration import trend_lines
 from arealens.plans.revisions import REVISION_ORDER, keyed_revisions, with_month
 from arealens.runtime.lookups import attach
 from arealens.runtime.storage import commit, is_committed, store
+from arealens.runtime.tasks import thin_copies
 from arealens.sources.merged_table import MergedTable
 from arealens.streaming.jobs import StreamingJob, publish_aggregate, start
 
@@ -30,14 +33,15 @@ def track_latest(feed: DataFrame, folder: str, every: str | None = None) -> Stre
 def summarize_months(feed: DataFrame, folder: str, every: str | None = None) -> StreamingJob:
     """Keep running statistics and missing rates per metro, month and measure."""
     months = [METRO, "month_start"]
-    values = melt(with_month(_first_deliveries(feed)), months, REVISED_MEASURES)
+    rows = _first_deliveries(with_month(feed), ["month_start", *REVISED_MEASURES])
+    values = melt(rows, months, REVISED_MEASURES)
     keys = [*months, "column_name"]
     return publish_aggregate(value_moments(values, keys), keys, folder, every)
 
 
 def track_trend_lines(feed: DataFrame, folder: str, every: str | None = None) -> StreamingJob:
     """Keep each metro's line of rent burden on commute time equal to a fit on all rows so far."""
-    lines = trend_lines(_first_deliveries(feed), [COMMUTE])
+    lines = trend_lines(_first_deliveries(feed, [BURDEN, COMMUTE]), [COMMUTE])
     return publish_aggregate(
         lines.select(METRO, "n", "slope", "intercept", "r2"), BY_METRO, folder, every
     )
@@ -52,7 +56,8 @@ def score_revisions(
     """
     spark = feed.sparkSession
     models = _stored_models(areas, f"{folder}/models")
-    indexed = pressure.score(_first_deliveries(feed), models.drop("edges"), how="left")
+    rows = _first_deliveries(feed, pressure.PREDICTORS)
+    indexed = pressure.score(rows, models.drop("edges"), how="left")
     scores = pressure.tiers_at_edges(indexed, models.select(METRO, "edges")).select(
         "revision_id", METRO, pressure.PREDICTION, pressure.INDEX, pressure.TIER
     )
@@ -63,8 +68,9 @@ def score_revisions(
     )
 
 
-def _first_deliveries(feed: DataFrame) -> DataFrame:
-    return feed.dropDuplicates(["revision_id"])
+def _first_deliveries(feed: DataFrame, cols: Sequence[str]) -> DataFrame:
+    rows = thin_copies(feed.select("revision_id", METRO, *cols), "revision_id")
+    return rows.dropDuplicates(["revision_id"])
 
 
 def _stored_models(areas: DataFrame, path: str) -> DataFrame:

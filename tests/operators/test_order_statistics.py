@@ -20,7 +20,6 @@ PROBS = [0, 0.2, 1 / 3, 0.5, 0.99, 1]
 def many_passes(monkeypatch):
     """Shrink the slices, so that a few thousand rows take the path of billions."""
     monkeypatch.setattr(order_statistics, "MAX_EXACT_ROWS", 20)
-    monkeypatch.setattr(order_statistics, "PARTS_PER_SLICE", 16)
 
 
 @pytest.fixture(scope="module")

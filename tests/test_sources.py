@@ -5,6 +5,7 @@ from __future__ import annotations
 import struct
 from datetime import datetime
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -95,13 +96,33 @@ def test_shapefiles_in_a_folder(spark, tmp_path):
     assert single.geometry_wkb == struct.pack("<BIII10d", 1, 3, 1, 5, *sum(SQUARE, ()))
 
 
+def test_no_corruption_fails_the_job(frame):
+    random = np.random.default_rng(5)
+
+    def corrupted(data: bytes) -> list[bytes]:
+        copies = np.tile(np.frombuffer(data, np.uint8), (2_000, 1))
+        copies[range(2_000), random.integers(len(data), size=2_000)] ^= random.integers(
+            256, size=2_000, dtype=np.uint8
+        )
+        return [copy.tobytes() for copy in copies]
+
+    zips = frame(content=corrupted(zip_bytes({"a.csv": "x\n1"})), file_name=["a.zip"] * 2_000)
+    assert {"ok", "unreadable"} <= set(values(archives.unpack(zips), "status"))
+    parts = shapefile([("1", [SQUARE, HOLE]), ("2", None)])
+    layers = frame(**{part: corrupted(data) for part, data in parts.items()})
+    assert {None, "record counts differ"} <= set(values(shapefiles.decode_layers(layers), "damage"))
+
+
 def test_a_bundle_replaces_its_own_tables_and_nothing_else(spark, frame, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     for groups in (["a", "b"], ["b"]):
         rows = frame(g=groups, x=range(len(groups)))
         sinks.write_bundle(spark, {"rows": lambda: rows}, str(tmp_path), partition_by=["g"])
     assert pd.read_parquet(tmp_path / "rows").to_dict("records") == [{"x": 0, "g": "b"}]
-    assert (tmp_path / "notes.txt").exists()
+    for foreign in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            sinks.write_csv(rows, str(foreign))
+    assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
 def test_merges_survive_repeats_stops_and_compaction(spark, frame, tmp_path):
