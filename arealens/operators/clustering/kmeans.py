@@ -7,27 +7,22 @@ the job, which usually takes two passes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.sql import array, quote
 from arealens.operators.cleaning import complete_numbers, is_complete_sql
-from arealens.operators.clustering.grid import grid_cells, grid_widths, read_cells
+from arealens.operators.clustering.grid import grid_cells, grid_widths
+from arealens.operators.clustering.seeding import SEED_SCHEMA, seed_centres
 from arealens.runtime.expressions import computed_once
 from arealens.runtime.lookups import attach, materialize
 from arealens.runtime.tasks import solve_groups
 
 DEFAULT_SEED = 42
-# Each restart gets a few steps on the cells, and only the best one is run to the end.
-RESTARTS = 5
-TRIAL_STEPS = 8
-MAX_CELL_STEPS = 300
 
 _N_POINTS = "aggregate(sizes, 0L, (total, size) -> total + size)"
 
@@ -75,8 +70,7 @@ def kmeans(
         overrides = materialize(overrides.select(*by, "k"))
         cells = attach(cells, overrides, by, "left")
         max_k = max([max_k, *(row.k or 1 for row in overrides.orderBy(F.desc("k")).take(1))])
-    schema = "k int, n_distinct bigint, means array<array<double>>"
-    seeds = solve_groups(cells, by, partial(_seed, counts, seed), schema, heavy=True)
+    seeds = solve_groups(cells, by, partial(seed_centres, counts, seed), SEED_SCHEMA, heavy=True)
 
     state = seeds.selectExpr(
         "*",
@@ -145,9 +139,36 @@ def _lloyd_step(
     max_k: int,
     tolerance: float,
 ) -> DataFrame:
-    """Assign the points to the means of ``state``; keep that state if few of them move."""
+    """Move the centres of ``state`` to its means, unless few points would change cluster."""
     keys = [*by, "k"]
     state = materialize(state.selectExpr("*", *_flat(features, max_k)))
+    # A cluster that lost all its points starts again from the point farthest from any centre.
+    outposts = "filter(sort_array(clusters.outpost, false), o -> o.square > 1e-24).point"
+    shift = "array_max(zip_with(flatten(means), flatten(next_means), (a, b) -> abs(a - b)))"
+    return (
+        attach(_clusters_around_means(points, state, features, by, max_k), state, keys)
+        .selectExpr(
+            "*",
+            f"size(sizes) = k AND moved <= {tolerance}D AS settled",
+            f"slice(concat(clusters.mean, {outposts}), 1, k) AS next_means",
+            "size(next_means) = size(clusters) AND size(means) = size(clusters) AS all_used",
+        )
+        .selectExpr(
+            *keys,
+            "n_distinct",
+            "IF(settled, centers, means) AS centers",
+            "IF(settled, sizes, clusters.size) AS sizes",
+            *(f"IF(settled, {x}, next_{x}) AS {x}" for x in ("means", "distortion", "inertia")),
+            f"settled OR all_used AND {shift} < 1e-9 AS converged",
+        )
+    )
+
+
+def _clusters_around_means(
+    points: DataFrame, state: DataFrame, features: Sequence[str], by: Sequence[str], max_k: int
+) -> DataFrame:
+    """One pass over the points: the ``clusters`` that the means give, and the share ``moved``."""
+    keys = [*by, "k"]
     rows = attach(points, state, by)
     for centres in ("_centers", "_means"):
         rows = _with_nearest(rows, centres, features, max_k)
@@ -158,7 +179,7 @@ def _lloyd_step(
         'outpost', named_struct(
             'square', max(_means_square),
             'point', {array(f"max_by({quote(name)}, _means_square)" for name in features)}))"""
-    clusters = (
+    return (
         computed_once(rows, "_centers_nearest", "_means_nearest", "_means_square")
         .groupBy(*keys, "_means_nearest")
         .agg(
@@ -175,26 +196,6 @@ def _lloyd_step(
             F.expr("sum(squares) AS next_inertia"),
         )
     )
-    # A cluster that lost all its points starts again from the point farthest from any centre.
-    outposts = "filter(sort_array(clusters.outpost, false), o -> o.square > 1e-24).point"
-    shift = "array_max(zip_with(flatten(means), flatten(next_means), (a, b) -> abs(a - b)))"
-    return (
-        attach(clusters, state, keys)
-        .selectExpr(
-            "*",
-            f"size(sizes) = k AND moved <= {tolerance}D AS settled",
-            f"slice(concat(clusters.mean, {outposts}), 1, k) AS next_means",
-            "size(next_means) = size(clusters) AND size(means) = size(clusters) AS all_used",
-        )
-        .selectExpr(
-            *keys,
-            "n_distinct",
-            "IF(settled, centers, means) AS centers",
-            "IF(settled, sizes, clusters.size) AS sizes",
-            *(f"IF(settled, {x}, next_{x}) AS {x}" for x in ("means", "distortion", "inertia")),
-            f"settled OR all_used AND {shift} < 1e-9 AS converged",
-        )
-    )
 
 
 def _flat(features: Sequence[str], max_k: int) -> list[str]:
@@ -226,51 +227,3 @@ def _with_nearest(rows: DataFrame, centres: str, features: Sequence[str], max_k:
     return rows.selectExpr(
         "*", f"int({place}) - 1 AS {centres}_nearest", f"{least} AS {centres}_square"
     )
-
-
-def _seed(counts: Sequence[int], seed: int, cells: pa.Table) -> Iterator[dict]:
-    """The best centres that weighted k-means++ finds for one group's cells, for each k."""
-    cells, points, weights = read_cells(cells)
-    n_distinct = len(points) if cells["exact"][0].as_py() else None
-    override = cells["k"][0].as_py() if "k" in cells.column_names else None
-    for count in [override] if override else counts:
-        if n_distinct is not None and n_distinct < count:
-            continue
-        random = np.random.default_rng([seed, count])
-        trials = [
-            _cell_steps(points, weights, _spread_out(points, weights, count, random), TRIAL_STEPS)
-            for _ in range(RESTARTS)
-        ]
-        _, best = min(trials, key=lambda trial: np.float32(trial[0]))
-        _, centres = _cell_steps(points, weights, best, MAX_CELL_STEPS)
-        yield {"k": count, "n_distinct": n_distinct, "means": sorted(centres.round(10).tolist())}
-
-
-def _spread_out(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Draw up to ``k`` distinct points, favouring those far from the ones already drawn."""
-    chosen, odds, nearest = [], weights, np.inf
-    while len(chosen) < k and odds.any():
-        running = odds.cumsum()
-        chosen.append(points[running.searchsorted(random.random() * running[-1], side="right")])
-        nearest = np.minimum(nearest, ((points - chosen[-1]) ** 2).sum(axis=1))
-        odds = weights * nearest
-    return np.array(chosen)
-
-
-def _cell_steps(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, steps: int
-) -> tuple[float, np.ndarray]:
-    """Run weighted Lloyd steps; return the inertia and the centres."""
-    labels = None
-    for _ in range(steps):
-        previous, labels = labels, (
-            (centres**2).sum(axis=1) - 2 * points @ centres.T
-        ).argmin(axis=1)
-        if np.array_equal(previous, labels):
-            break
-        members = (labels == np.arange(len(centres))[:, None]) * weights
-        sizes = members.sum(axis=1, keepdims=True)
-        centres = np.where(sizes > 0, members @ points / sizes.clip(1), centres)
-    return weights @ ((points - centres[labels]) ** 2).sum(axis=1), centres

@@ -1,67 +1,26 @@
-"""Profiles of whole tables, whatever their columns.
+"""Describing every column of a table, whatever its type.
 
-Most figures come from one table of value frequencies. It is keyed by column and value, so it is
-spread evenly over the cluster, and very common values shrink before the shuffle.
+Exact distinct counts and modes come from a table of value frequencies. It is keyed by column and
+value, so it is spread evenly over the cluster, and very common values shrink before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import combinations
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
 from arealens.functions.numeric import is_finite_sql
 from arealens.functions.sql import array, literal, quote
 from arealens.operators.cleaning import columns_of_kind, is_complete_sql, null_non_finite
-from arealens.operators.correlation import corr_matrix
-from arealens.operators.distributions import histogram, pair_grid
-from arealens.operators.hypothesis import variance_components
-from arealens.operators.missingness import missing_corr, missing_summary
-from arealens.operators.ranking import top_k
-from arealens.operators.reshape import (
-    doubles_sql,
-    melt_numbered,
-    name_at_sql,
-    name_columns,
-    union_tagged,
-)
+from arealens.operators.reshape import doubles_sql, melt_numbered, name_at_sql, name_columns
 from arealens.operators.summaries import describe, per_column, value_moments
-from arealens.runtime.lookups import materialize
-from arealens.runtime.storage import stage
-from arealens.runtime.tasks import once
-
-# A column that is not a measure is a category if it has at most this many values.
-MAX_CATEGORIES = 100
-VALUES_LISTED = 10
-HISTOGRAM_BINS = 50
-INTERACTION_BINS = 10
-HIGH_ASSOCIATION = 0.9
-
-# Alerts over a row of the variables table: the condition, and the figure to show with it.
-ALERTS = {
-    "empty": ("n = 0", "missing_rate"),
-    "missing": ("n > 0 AND missing_rate > 0.01", "missing_rate"),
-    "constant": ("n_unique = 1", "n"),
-    "unique": ("n > 1 AND n_unique = n", "n_unique"),
-    "high_cardinality": ("data_type = 'string' AND n_unique > 50", "n_unique"),
-    "imbalance": ("n_unique > 1 AND top_freq > 0.9 * n", "top_freq / n"),
-    "zeros": ("n_zeros > 0.01 * n", "n_zeros / n"),
-    "infinite": ("n_infinite > 0", "n_infinite"),
-    "skewed": ("abs(skewness) > 20", "skewness"),
-}
 
 
 def column_diagnostics(df: DataFrame) -> DataFrame:
     """Each column's ``column_no``, ``data_type``, ``n_null`` and ``n_non_null``."""
-    types = [
-        "timestamp" if isinstance(
-            field.dataType, TimestampNTZType
-        ) else field.dataType.simpleString()
-        for field in df.schema
-    ]
+    types = [kind.removesuffix("_ntz") for _, kind in df.dtypes]
     counts = array(f"count_if({is_complete_sql(df, [col])})" for col in df.columns)
     return (
         df.selectExpr("count(*) AS total", f"{counts} AS counts")
@@ -137,12 +96,9 @@ def describe_all(
         F.expr("min(struct(-n_rows, text, number)) AS top"),
         F.expr("max(n_rows) AS top_freq"),
     )
-    times = {col: f"CAST({quote(col)} AS TIMESTAMP_NTZ)" for col in columns_of_kind(df, "time")}
-    spans = per_column(
-        df, times or {"": "CAST(NULL AS TIMESTAMP_NTZ)"}, {
-            "earliest": "min({0})", "latest": "max({0})"
-        }
-    )
+    times = {col: quote(col) for col in columns_of_kind(df, "time")}
+    time = "CAST({0} AS TIMESTAMP_NTZ)"
+    spans = per_column(df, times, {"earliest": f"min({time})", "latest": f"max({time})"})
     is_counted = f"column_name IN ({', '.join(['NULL', *map(literal, counted)])})"
     return (
         column_diagnostics(df)
@@ -173,130 +129,3 @@ def repeated_rows(df: DataFrame, id_col: str | None = None) -> DataFrame:
         .agg(*span, F.count("*").alias("n_copies"))
         .where("n_copies > 1")
     )
-
-
-def associations(df: DataFrame, measures: Sequence[str], categories: Sequence[str]) -> DataFrame:
-    """The ``strength`` of the link within each pair of columns, by the ``method`` for its types:
-    Pearson's r, the correlation ratio for a category and a measure, or Cramér's V.
-    """
-    pearson = corr_matrix(df, measures).where("column_a < column_b")
-    methods = {"pearson": pearson.withColumnRenamed("r", "strength")}
-    if categories:
-        methods["correlation_ratio"] = _correlation_ratios(df, measures, categories)
-    if len(categories) > 1:
-        methods["cramers_v"] = _cramers_v(df, categories)
-    return union_tagged(methods, "method")
-
-
-def profile(
-    df: DataFrame, ids: Sequence[str] = (), minimal: bool = False
-) -> dict[str, Callable[[], DataFrame]]:
-    """The automatic profile of a table, as named tables for ``sinks.write_bundle``.
-
-    It covers variables, alerts, frequent and extreme values, histograms and gaps. Unless
-    ``minimal``, it adds associations, interactions, the correlation of gaps and repeated rows.
-    ``ids`` are keys rather than measures, and the first of them identifies a row.
-    """
-    measures = columns_of_kind(df, "number", exclude=ids)
-    frequencies = once(lambda: stage(value_frequencies(df)))
-    variables = once(lambda: materialize(_variables(df, measures, frequencies())))
-    tables = {
-        "variables": variables,
-        "alerts": lambda: _alerts(variables()),
-        "frequent_values": lambda: _listed(frequencies(), [F.desc("n_rows"), "text", "number"]),
-        "extreme_values": lambda: _extreme_values(frequencies(), measures),
-        "histograms": lambda: histogram(df, measures, HISTOGRAM_BINS),
-        "missing": lambda: missing_summary(df, only_missing=False),
-    }
-    if minimal:
-        return tables
-
-    @once
-    def linked() -> DataFrame:
-        return materialize(associations(df, measures, _categories(df, [*ids, *measures])))
-
-    return tables | {
-        "associations": linked,
-        "alerts": lambda: _alerts(variables(), linked()),
-        "interactions": lambda: pair_grid(df, measures, INTERACTION_BINS),
-        "missing_correlations": lambda: missing_corr(df),
-        "repeated_rows": lambda: repeated_rows(df, *ids[:1]),
-    }
-
-
-def _variables(df: DataFrame, measures: Sequence[str], frequencies: DataFrame) -> DataFrame:
-    value = "IF(abs(raw) < double('inf'), raw, NULL)"
-    shapes = (
-        df.selectExpr(f"posexplode({doubles_sql(measures)}) AS (place, raw)")
-        .groupBy("place")
-        .agg(
-            F.expr("count_if(raw = 0) AS n_zeros"),
-            F.expr(f"count_if({value} < 0) AS n_negative"),
-            F.expr("count_if(abs(raw) = double('inf')) AS n_infinite"),
-            F.expr(f"IF(min({value}) < max({value}), skewness({value}), NULL) AS skewness"),
-        )
-        .selectExpr(f"{name_at_sql(measures, 'place')} AS column_name", "* EXCEPT (place)")
-    )
-    return describe_all(df, measures, frequencies).join(shapes, "column_name", "left")
-
-
-def _categories(df: DataFrame, exclude: Sequence[str]) -> list[str]:
-    others = [col for col in df.columns if col not in exclude]
-    counts = value_frequencies(df, others).groupBy("column_name").count()
-    few = counts.where(f"count BETWEEN 2 AND {MAX_CATEGORIES}").agg(F.collect_set("column_name"))
-    return sorted(few.first()[0])
-
-
-def _alerts(variables: DataFrame, linked: DataFrame | None = None) -> DataFrame:
-    checks = ", ".join(
-        f"'{alert}', IF({condition}, double({figure}), NULL)"
-        for alert, (condition, figure) in ALERTS.items()
-    )
-    alerts = variables.selectExpr(
-        "column_name", f"explode(map({checks})) AS (alert, figure)", "string(NULL) AS other_column"
-    ).where("figure IS NOT NULL")
-    if linked is None:
-        return alerts
-    strong = linked.where(f"abs(strength) >= {HIGH_ASSOCIATION}")
-    return alerts.union(strong.selectExpr("column_a", "'high_association'", "strength", "column_b"))
-
-
-def _listed(frequencies: DataFrame, order: Sequence) -> DataFrame:
-    return top_k(frequencies, order, VALUES_LISTED, ["column_name"]).selectExpr(
-        "column_name", "rank_no", "coalesce(text, string(number)) AS value", "n_rows"
-    )
-
-
-def _extreme_values(frequencies: DataFrame, measures: Sequence[str]) -> DataFrame:
-    numbers = frequencies.where(F.col("column_name").isin(list(measures)))
-    size = F.expr("coalesce(number, try_cast(text AS DOUBLE))")
-    ends = {"smallest": _listed(numbers, [size.asc()]), "largest": _listed(numbers, [size.desc()])}
-    return union_tagged(ends, "end")
-
-
-def _correlation_ratios(
-    df: DataFrame, measures: Sequence[str], categories: Sequence[str]
-) -> DataFrame:
-    labels = array(f"string({quote(col)})" for col in categories)
-    labelled = df.selectExpr(*map(quote, measures), f"posexplode({labels}) AS (_category, _label)")
-    return variance_components(labelled, "_label", measures, ["_category"]).selectExpr(
-        f"{name_at_sql(categories, '_category')} AS column_a",
-        "outcome AS column_b",
-        "n",
-        "sqrt(try_divide(between_squares, between_squares + within_squares)) AS strength",
-    )
-
-
-def _cramers_v(df: DataFrame, categories: Sequence[str]) -> DataFrame:
-    pairs = array(
-        f"""named_struct('column_a', {literal(a)}, 'column_b', {literal(b)},
-            'x', string({quote(a)}), 'y', string({quote(b)}))"""
-        for a, b in combinations(categories, 2)
-    )
-    keys = ["column_a", "column_b"]
-    cells = df.selectExpr(f"inline({pairs})").dropna().groupBy(*keys, "x", "y").count()
-    margins = {f"n_{side}": F.sum("count").over(Window.partitionBy(*keys, side)) for side in "xy"}
-    phi_squared = "greatest(sum(count / n_x * count / n_y) - 1, 0)"
-    dof = "rint(least(sum(count / n_x), sum(count / n_y))) - 1"
-    strength = F.expr(f"sqrt(try_divide({phi_squared}, {dof})) AS strength")
-    return cells.withColumns(margins).groupBy(*keys).agg(F.sum("count").alias("n"), strength)

@@ -57,11 +57,8 @@ def split_by_rank(
     """
     rows = complete_cases(df, [col])
     places = range(len(last_positions))
-    cuts = order_statistics(rows, col, last_positions, by, id_col).selectExpr(
-        *by, "n", *(
-            f"coalesce(picks[{i}].{key}, 0) AS _{key}{i}" for i in places for key in ("value", "id")
-        )
-    )
+    bounds = [f"coalesce(picks[{i}].{x}, 0) AS _{x}{i}" for i in places for x in ("value", "id")]
+    cuts = order_statistics(rows, col, last_positions, by, id_col).selectExpr(*by, "n", *bounds)
     value, key = quote(col), quote(id_col)
     passed = " + ".join(
         f"IF({value} > _value{i} OR {value} = _value{i} AND {key} > _id{i}, 1, 0)" for i in places

@@ -13,6 +13,15 @@ from arealens.functions.numeric import finite_sql
 INTERCEPT = "Intercept"
 
 
+@dataclass(frozen=True)
+class Term:
+    """A ``variable``, or else 1. With a ``category``, it is 0 outside that one ``level``."""
+
+    variable: str | None
+    category: str | None = None
+    level: object = None
+
+
 @dataclass(frozen=True)
 class Factor:
     """A category with a dummy ``<label>=<level>`` for every level but the first, the baseline.
@@ -61,6 +70,17 @@ class Design:
         sloped = [name for factor in self.factors for name in factor.slopes.values()]
         return list(dict.fromkeys([*self.numeric, *sloped]))
 
+    def terms(self, levels: Sequence[Sequence]) -> dict[str, Term]:
+        """The terms after the intercept, by name, given each factor's levels."""
+        terms = {name: Term(name) for name in self.numeric}
+        for factor, (_, *others) in zip(self.factors, levels):
+            for level in others:
+                dummy = f"{factor.label}={level}"
+                terms[dummy] = Term(None, factor.column, level)
+                for short, variable in factor.slopes.items():
+                    terms[f"{short}:{dummy}"] = Term(variable, factor.column, level)
+        return terms
+
     def plus(self, *numeric: str) -> Design:
         """This design with more numeric terms."""
         return Design((*self.numeric, *numeric), self.factors)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from arealens.functions.numeric import finite_sql
 from arealens.functions.sql import array, literal, quote
 from arealens.operators.cleaning import complete_cases, complete_numbers, is_complete_sql
-from arealens.operators.regression.design import INTERCEPT, Design
+from arealens.operators.regression.design import INTERCEPT, Design, Term
 from arealens.operators.regression.moments import (
     Moments,
     cell_moments,
@@ -168,16 +168,14 @@ def with_influence(df: DataFrame, model: LinearModel) -> DataFrame:
     )
     centred = ["1", *(f"({quote(name)} - _mean{i})" for i, name in enumerate(numeric, start=1))]
     weights = [
-        " + ".join(
-            f"_influence{j * size + i} * {centred[i]}" for i in range(size)
-        ) + f" AS weight{j}"
+        " + ".join(f"_influence{j * size + i} * {centred[i]}" for i in range(size))
         for j in range(size)
     ]
     leverage = " + ".join(["_share", *(f"weight{j} * {centred[j]}" for j in range(1, size))])
     rows = complete_numbers(df, [*numeric, model.response], model.by)
     return attach(rows, solution, model.by).selectExpr(
         *map(quote, rows.columns),
-        *weights,
+        *(f"{weight} AS weight{j}" for j, weight in enumerate(weights)),
         f"{leverage} AS leverage",
         f"{quote(model.response)} - {linear_sql(numeric)} AS residual",
     )
@@ -217,40 +215,37 @@ def _fit_designs(
     cells = read_cells(rows, categories)
     if sum(cell.n for cell in cells.values()) < min_n:
         return
+    levels_of_cells = [dict(zip(categories, key)) for key in cells]
     for name, design in designs.items():
-        # A term is a variable (or 1), optionally times the indicator of one level of a category.
-        terms = {column: (column, None) for column in design.numeric}
-        baselines = []
-        for factor in design.factors:
-            place = categories.index(factor.column)
-            declared = rows[factor.levels_col][0].as_py() if factor.levels_col else None
-            baseline, *levels = declared or factor.arrange(key[place] for key in cells)
-            baselines.append(str(baseline))
-            for level in levels:
-                terms[f"{factor.label}={level}"] = (None, (place, level))
-                for short, column in factor.slopes.items():
-                    terms[f"{short}:{factor.label}={level}"] = (column, (place, level))
+        levels = [
+            rows[factor.levels_col][0].as_py()
+            if factor.levels_col
+            else factor.arrange(cell[factor.column] for cell in levels_of_cells)
+            for factor in design.factors
+        ]
+        terms = design.terms(levels)
         if len(terms) > MAX_TERMS:
             raise ValueError(f"Model {name} has {len(terms)} terms; the limit is {MAX_TERMS}.")
-        columns = [*terms.values(), (variables[-1], None)]
-        moments = None
-        for key, cell in cells.items():
-            part = _expand(cell, key, columns, variables)
-            moments = part if moments is None else pool([moments, part])
+        expand = partial(_expand, [*terms.values(), Term(variables[-1])], variables)
+        parts = map(expand, levels_of_cells, cells.values())
         yield {
-            "model": name, "terms": [INTERCEPT, *terms], "baselines": baselines
-        } | _solve(moments)
-
-
-def _expand(cell: Moments, key: tuple, columns: list[tuple], variables: list[str]) -> Moments:
-    matrix, offset = np.zeros((len(columns), len(variables))), np.zeros(len(columns))
-    for row, (variable, indicator) in enumerate(columns):
-        if indicator is not None and key[indicator[0]] != indicator[1]:
+            "model": name,
+            "terms": [INTERCEPT, *terms],
+            "baselines": [str(baseline) for baseline, *_ in levels],
+            **_solve(reduce(lambda total, part: pool([total, part]), parts)),
+        }
+
+
+def _expand(terms: list[Term], variables: list[str], levels: dict, cell: Moments) -> Moments:
+    """Turn the moments of a cell's variables into the moments of the terms."""
+    matrix, offset = np.zeros((len(terms), len(variables))), np.zeros(len(terms))
+    for row, term in enumerate(terms):
+        if term.category and levels[term.category] != term.level:
             continue
-        if variable is None:
-            offset[row] = 1
+        if term.variable:
+            matrix[row, variables.index(term.variable)] = 1
         else:
-            matrix[row, variables.index(variable)] = 1
+            offset[row] = 1
     return cell.transform(matrix, offset)
 
 

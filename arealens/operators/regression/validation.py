@@ -85,11 +85,8 @@ def validate_folds(
     cells = cell_moments(rows, [*terms, y], keys)
     models = solve_groups(cells, by, _fit_without_each_fold, "fold int, coef array<double>")
     lines = attach(rows, models.selectExpr(*keys, *unpacked("coef", len(terms) + 1)), keys)
-    predictions = computed_once(
-        lines.selectExpr(
-            *map(quote, df.columns), f"{linear_sql(terms)} AS prediction"
-        ), "prediction"
-    )
+    predicted = lines.selectExpr(*map(quote, df.columns), f"{linear_sql(terms)} AS prediction")
+    predictions = computed_once(predicted, "prediction")
     folds = prediction_metrics(predictions, y, "prediction", keys).selectExpr(
         *keys, "n AS n_test", "rmse", "mae", "r2"
     )

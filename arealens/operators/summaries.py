@@ -43,7 +43,7 @@ def per_column(
         f"named_struct('column_name', {literal(name)}, "
         + ", ".join(f"'{stat}', {template.format(value)}" for stat, template in stats.items())
         + ")"
-        for name, value in (values or {"": "double(NULL)"}).items()
+        for name, value in (values or {"": "NULL"}).items()
     ]
     rows = df.groupBy(*by).agg(F.expr(f"{array(structs)} AS _columns"))
     rows = rows.select(*by, F.inline("_columns"))

@@ -16,7 +16,8 @@ from arealens.operators.missingness import (
     missing_patterns,
     missing_summary,
 )
-from arealens.operators.profiling import describe_all, profile
+from arealens.operators.profile_report import profile
+from arealens.operators.profiling import describe_all
 from arealens.operators.summaries import quartiles
 from arealens.runtime.lookups import materialize
 from arealens.runtime.tasks import once

@@ -10,7 +10,8 @@ from arealens.operators.cleaning import clean, complete_cases, present
 from arealens.operators.correlation import corr_matrix, mean_abs_corr
 from arealens.operators.distributions import box_stats, histogram, kde, pair_grid
 from arealens.operators.missingness import missing_matrix, missing_summary
-from arealens.operators.profiling import column_diagnostics, describe_all, profile
+from arealens.operators.profile_report import profile
+from arealens.operators.profiling import column_diagnostics, describe_all
 from arealens.operators.ranking import sample_n
 from arealens.operators.regression import (
     LinearModel,

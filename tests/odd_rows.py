@@ -86,9 +86,8 @@ def shapefile(shapes: list[tuple[str, list | None]], field: str = "ZCTA5CE20") -
         records += struct.pack(">2i", number, len(body) // 2) + body
 
     def with_header(data: bytes) -> bytes:
-        return struct.pack(
-            ">i20xi", 9994, 50 + len(data) // 2
-        ) + struct.pack("<2i64x", 1000, 5) + data
+        header = struct.pack(">i20xi", 9994, 50 + len(data) // 2) + struct.pack("<2i64x", 1000, 5)
+        return header + data
 
     dbf = struct.pack("<B3xIHH20x", 3, len(shapes), 97, 13)
     dbf += struct.pack("<11sc4xB15x", b"LAND_M2", b"N", 4)

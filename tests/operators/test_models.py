@@ -52,9 +52,7 @@ def test_least_squares(twelve):
     assert list(table.std_err) == close([1.652330, 0.235188, 0.334562])
     metrics = regression.fit_metrics(model).select("r2", "adj_r2", "aic", "bic").first()
     assert metrics == close((0.862506, 0.831951, 58.009075, 59.463795))
-    assert values(
-        regression.residual_tests(twelve, model, "x"), "durbin_watson"
-    ) == close([2.986042])
+    assert regression.residual_tests(twelve, model, "x").first().durbin_watson == close(2.986042)
 
     vectors = VectorAssembler(inputCols=["x", "w"], outputCol="features").transform(twelve)
     *slopes, intercept = LinearRegression(labelCol="y").fit(vectors).summary.pValues
@@ -68,9 +66,8 @@ def test_robust_errors(twelve):
 
 def test_nested_models(twelve):
     test = regression.nested_f_test(twelve, "y", ["x"], ["x", "w"]).first()
-    assert (
-        test.df_restricted, test.df_full, test.f_stat, test.p_value
-    ) == close((10, 9, 0.117268, 0.739878))
+    assert (test.df_restricted, test.df_full) == (10, 9)
+    assert (test.f_stat, test.p_value) == close((0.117268, 0.739878))
 
 
 def test_variance_inflation(twelve):
@@ -109,9 +106,8 @@ def test_predictions_with_levels_and_their_own_slopes(twelve):
 def test_rows_without_a_model_or_a_predictor_get_no_prediction(twelve, frame):
     model = regression.ols(twelve, "y", ["w"], ["g"], min_n=4)
     new = frame(g=["a", "a", "c"], w=[1.0, float("nan"), 1.0])
-    assert values(
-        regression.predict(new, model, how="left"), "fitted"
-    ) == [close(4 + 1.25 * 7 / 6.75), None, None]
+    fitted = values(regression.predict(new, model, how="left"), "fitted")
+    assert fitted == [close(4 + 1.25 * 7 / 6.75), None, None]
 
 
 def test_folds_do_not_depend_on_the_layout(spark):

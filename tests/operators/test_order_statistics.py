@@ -108,9 +108,8 @@ def test_quantile_bins_are_not_ntiles(frame):
 def test_repeated_edges_leave_bins_empty_unless_strict(frame):
     rows = frame(x=[1, 1, 1, 1, 2, 3])
     edges = segmentation.bin_edges(rows, "x", 5)
-    assert values(
-        segmentation.quantile_bins(rows, "x", "abcde", edges=edges), "bin_no"
-    ) == [1] * 4 + [4, 5]
+    binned = segmentation.quantile_bins(rows, "x", "abcde", edges=edges)
+    assert values(binned, "bin_no") == [1, 1, 1, 1, 4, 5]
     with pytest.raises(ValueError, match="repeat"):
         segmentation.quantile_bins(rows, "x", "abcde", edges=edges, strict=True)
 
@@ -132,9 +131,8 @@ def test_samples_depend_on_the_seed_but_not_on_the_layout(spark, many_passes):
     rows = spark.range(5_000)
     drawn = tuples(ranking.sample_n(rows, 700, "id"))
     assert len(drawn) == 700
-    assert tuples(
-        ranking.sample_n(rows.repartition(3).sortWithinPartitions(-rows.id), 700, "id")
-    ) == drawn
+    rearranged = rows.repartition(3).sortWithinPartitions(-rows.id)
+    assert tuples(ranking.sample_n(rearranged, 700, "id")) == drawn
     assert tuples(ranking.sample_n(rows, 700, "id", seed=1)) != drawn
 
 

@@ -7,7 +7,8 @@ from datetime import date
 import pandas as pd
 import pytest
 
-from arealens.operators import distributions, missingness, profiling
+from arealens.operators import distributions, missingness
+from arealens.operators.associations import associations
 from arealens.plans import audits
 from tests.comparing import tuples, values
 from tests.odd_rows import INF, NAN
@@ -61,7 +62,7 @@ def test_associations_between_categories(frame):
     rows = frame(
         a=list("xxxxyyyy"), same=list("ppppqqqq"), free=list("uvuvuvuv"), z=[1, 3] * 2 + [5, 7] * 2
     )
-    links = profiling.associations(rows, ["z"], ["a", "same", "free"])
+    links = associations(rows, ["z"], ["a", "same", "free"])
     strength = {(row.column_a, row.column_b): row.strength for row in links.collect()}
     assert (strength["a", "same"], strength["a", "free"]) == pytest.approx((1, 0))
     assert (strength["a", "z"] ** 2, strength["free", "z"] ** 2) == pytest.approx((0.8, 0.2))

@@ -83,18 +83,15 @@ def test_describe(twelve):
 
 def test_value_counts(frame):
     rows = frame(t=["a", "a", "b", None])
-    assert tuples(
-        summaries.value_counts(rows, "t", dropna=False)
-    ) == [(None, 1, 25), ("a", 2, 50), ("b", 1, 25)]
-    assert sorted(
-        values(summaries.value_counts(rows, "t"), "pct")
-    ) == pytest.approx([100 / 3, 200 / 3])
+    counts = tuples(summaries.value_counts(rows, "t", dropna=False))
+    assert counts == [(None, 1, 25), ("a", 2, 50), ("b", 1, 25)]
+    shares = values(summaries.value_counts(rows, "t"), "pct")
+    assert sorted(shares) == pytest.approx([100 / 3, 200 / 3])
 
 
 def test_zscores(twelve):
-    assert values(
-        scaling.zscore(twelve, ["y"]), "y_std"
-    )[0] == pytest.approx((2 - 9.833333) / 5.698440)
+    population = scaling.zscore(twelve, ["y"])
+    assert values(population, "y_std")[0] == pytest.approx((2 - 9.833333) / 5.698440)
     sample = scaling.zscore(twelve, ["y"], ddof=1)
     assert values(sample, "y_std")[0] == pytest.approx((2 - 9.833333) / 5.951827)
 

@@ -50,9 +50,8 @@ def test_codes(frame):
         x=["85001.0", "ZCTA5 85001", "85001-1234", "850011234", " 2134 ", "2134.0", "", None]
     )
     assert values(rows, parsing.normalize_code("x")) == ["85001"] * 4 + [None] * 4
-    assert values(
-        rows, parsing.normalize_code("x", pad=True)
-    ) == ["85001"] * 4 + ["02134"] + [None] * 3
+    padded = values(rows, parsing.normalize_code("x", pad=True))
+    assert padded == ["85001"] * 4 + ["02134"] + [None] * 3
     assert values(frame(x=[2134]), parsing.normalize_code("x", pad=True)) == ["02134"]
 
 
@@ -86,9 +85,8 @@ def test_sum_of_shares(frame):
 
 
 def test_halves_go_to_the_even_digit(frame):
-    assert values(
-        frame(x=[1.015, 0.125, 0.375]), numeric.round_half_even("x", 2)
-    ) == [1.01, 0.12, 0.38]
+    rounded = values(frame(x=[1.015, 0.125, 0.375]), numeric.round_half_even("x", 2))
+    assert rounded == [1.01, 0.12, 0.38]
 
 
 def test_tails_agree_with_their_series(frame):
@@ -103,9 +101,8 @@ def test_tails_agree_with_their_series(frame):
 def test_t_tends_to_the_normal_distribution(frame):
     rows = frame(t=[-2.5] * 3, dof=[10**8, 10**12, 0])
     normal = math.erfc(2.5 / math.sqrt(2))
-    assert values(
-        rows, distributions.t_two_sided("t", "dof")
-    ) == pytest.approx([normal, normal, None])
+    tails = values(rows, distributions.t_two_sided("t", "dof"))
+    assert tails == pytest.approx([normal, normal, None])
     assert values(rows, distributions.normal_two_sided("t")) == pytest.approx([normal] * 3)
 
 

@@ -22,9 +22,8 @@ def test_csv_types_are_inferred_from_every_record(spark, tmp_path):
     table = csv_files.read_csv(spark, str(path), text=["code"])
     assert [kind for _, kind in table.dtypes] == ["string", "bigint", "double", "string"]
     assert tuples(table) == [("01234", 1, None, "1.5"), ("05678", -2, 3, "1d")]
-    assert tuples(
-        csv_files.read_csv(spark, str(path), "spoilt double, code int")
-    ) == [(None, 5678), (1.5, 1234)]
+    declared = csv_files.read_csv(spark, str(path), "spoilt double, code int")
+    assert tuples(declared) == [(None, 5678), (1.5, 1234)]
 
 
 def test_written_csv_reads_back_unchanged(spark, tmp_path):
@@ -35,9 +34,8 @@ def test_written_csv_reads_back_unchanged(spark, tmp_path):
     ]
     rows = spark.createDataFrame(records, "text string, x double, time timestamp_ntz")
     sinks.write_csv(rows, str(tmp_path / "out"))
-    assert tuples(
-        csv_files.read_csv(spark, str(tmp_path / "out"), rows.schema, multi_line=True)
-    ) == tuples(rows)
+    read = csv_files.read_csv(spark, str(tmp_path / "out"), rows.schema, multi_line=True)
+    assert tuples(read) == tuples(rows)
 
 
 def test_extracts_come_from_the_first_root_that_has_them(spark, tmp_path):
@@ -89,9 +87,8 @@ def test_shapefiles_in_a_folder(spark, tmp_path):
     damaged, multiple, null, single = shapes.sort("record_no").collect()
     assert damaged.layer_path.endswith("lonely") and "absent" in damaged.damage
     assert multiple.attributes == {"LAND_M2": "42", "ZCTA5CE20": "01234"}
-    assert (
-        multiple.n_polygons, multiple.n_rings, multiple.n_points, multiple.prj
-    ) == (2, 3, 14, "GRID")
+    assert (multiple.n_polygons, multiple.n_rings, multiple.n_points) == (2, 3, 14)
+    assert multiple.prj == "GRID"
     assert (null.geometry_wkb, null.n_points, null.attributes["ZCTA5CE20"]) == (None, 0, None)
     assert single.geometry_wkb == struct.pack("<BIII10d", 1, 3, 1, 5, *sum(SQUARE, ()))
 
@@ -101,9 +98,8 @@ def test_no_corruption_fails_the_job(frame):
 
     def corrupted(data: bytes) -> list[bytes]:
         copies = np.tile(np.frombuffer(data, np.uint8), (2_000, 1))
-        copies[range(2_000), random.integers(len(data), size=2_000)] ^= random.integers(
-            256, size=2_000, dtype=np.uint8
-        )
+        places = random.integers(len(data), size=2_000)
+        copies[range(2_000), places] ^= random.integers(256, size=2_000, dtype=np.uint8)
         return [copy.tobytes() for copy in copies]
 
     zips = frame(content=corrupted(zip_bytes({"a.csv": "x\n1"})), file_name=["a.zip"] * 2_000)
@@ -126,9 +122,8 @@ def test_a_bundle_replaces_its_own_tables_and_nothing_else(spark, frame, tmp_pat
 
 
 def test_merges_survive_repeats_stops_and_compaction(spark, frame, tmp_path):
-    newer, older = frame(key=[1, 2], day=[2, 2], x=["a", "b"]), frame(
-        key=[2, 3], day=[1, 1], x=["c", "d"]
-    )
+    newer = frame(key=[1, 2], day=[2, 2], x=["a", "b"])
+    older = frame(key=[2, 3], day=[1, 1], x=["c", "d"])
     table = MergedTable(spark, str(tmp_path), newer.schema, ["key"], ["day"], max_parts=2)
     assert not table.exists() and table.read().isEmpty()
     table.merge(newer)
