@@ -8,6 +8,7 @@ shuffle join whose hot keys adaptive execution splits.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from arealens.runtime.storage import stage
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
 
+# The row count of each table that was measured and found small enough to broadcast.
+_small: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def materialize(summary: DataFrame) -> DataFrame:
     """Compute a summary table now, so that later steps do not repeat the scans behind it.
@@ -25,12 +29,15 @@ def materialize(summary: DataFrame) -> DataFrame:
     A table within the broadcast limits is held by the session. A larger one is written to the
     shared folder. Either way it no longer depends on any executor.
     """
-    if summary.isLocal():
+    if summary in _small:
         return summary
     head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
         return stage(summary)
-    return summary.sparkSession.createDataFrame(head, summary.schema)
+    # Left alone, the rows would be spread over a task, and later a file, for every core.
+    table = summary.sparkSession.createDataFrame(head, summary.schema).coalesce(1)
+    _small[table] = head.num_rows
+    return table
 
 
 def attach(df: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
@@ -41,8 +48,8 @@ def attach(df: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "inn
     """
     summary = materialize(summary)
     if by:
-        return join_groups(df, F.broadcast(summary) if summary.isLocal() else summary, by, how)
-    if len(summary.take(2)) == 1:
+        return join_groups(df, F.broadcast(summary) if summary in _small else summary, by, how)
+    if _small.get(summary) == 1:
         figures = summary.selectExpr("struct(*)").scalar().alias("_figures")
         return df.select("*", figures).selectExpr("* EXCEPT (_figures)", "_figures.*")
     variants = summary.selectExpr("collect_list(struct(*))").scalar()

@@ -12,6 +12,8 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from arealens.runtime.session import is_local
+
 COMMIT_MARKER = "_COMMITTED"
 
 # A table's folder holds part files, partition folders and hidden markers.
@@ -29,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     temporary = tempfile.mkdtemp(prefix="arealens-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from arealens.runtime.session import is_local
 from arealens.sources.merged_table import MergedTable
 
 # A revision may be redelivered at any time, so no watermark can bound the ids to remember.
@@ -39,10 +40,14 @@ def start(
 ) -> StreamingQuery:
     """Run a batch ``every`` interval, such as "5 minutes", or by default catch up and stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Adaptive execution does not merge state partitions, and the default 200 swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     try:
         for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
+            spark.conf.set(key, settings[key])
         return writer.option(
             "checkpointLocation", f"{folder}/checkpoint"
         ).trigger(**trigger).start()

@@ -11,8 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from arealens.queries import ingestion, revisions
 from arealens.sources.merged_table import MergedTable
+from arealens.sources.tables import stream_table
 from arealens.streaming.extracts import LoadedExtracts
 from arealens.streaming.jobs import STATE_SETTINGS
+from arealens.streaming.revisions import track_trend_lines
 from tests.comparing import assert_same_rows, to_pandas
 
 
@@ -28,7 +30,8 @@ class Deliveries:
     def deliver(self, part: int) -> str:
         third = len(self.rows) // 3
         rows = self.rows[third:] if part else self.rows[: 2 * third]
-        pq.write_table(rows, self.folder / f"{self.name}.parquet" / f"{part}.parquet")
+        pq.write_table(rows, unfinished := self.folder / "unfinished")
+        unfinished.rename(self.folder / f"{self.name}.parquet" / f"{part}.parquet")
         return str(self.folder)
 
 
@@ -69,6 +72,21 @@ def test_resuming_neither_loses_nor_repeats_revisions(spark, run, feed, tmp_path
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_running_job_publishes_as_rows_arrive(spark, run, feed, tmp_path):
+    stream = stream_table(spark, feed.deliver(0), "area_revisions")
+    job = track_trend_lines(stream, str(tmp_path / "out"), every="1 second")
+    try:
+        job.query.processAllAvailable()
+        early = to_pandas(job.read())
+        feed.deliver(1)
+        job.query.processAllAvailable()
+    finally:
+        job.query.stop()
+    final = run(revisions.stream_trend_lines)
+    assert 0 < early.n.sum() < final.n.sum()
+    assert_same_rows(to_pandas(job.read()), final)
+
+
 def test_scores_keep_their_models_after_a_restart(spark, run, feed, tmp_path):
     query, output = revisions.stream_pressure_scores, str(tmp_path / "out")
     query(spark, feed.deliver(0), output)
