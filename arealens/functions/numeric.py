@@ -53,4 +53,4 @@ def min_max_scale(value: str, low: str, high: str) -> Column:
 def equal_width_bin_sql(value: str, low: str, high: str, bins: str | int) -> str:
     """The bin, from 1, of a value from ``low`` to ``high``. The last bin includes ``high``."""
     position = f"try_divide({bins} * ({value} - {low}), {high} - {low})"
-    return f"int(least({bins}, coalesce(floor({position}), 0) + 1))"
+    return f"int(least({bins} - 1, coalesce(floor({position}), 0)) + 1)"

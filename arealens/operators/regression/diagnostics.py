@@ -131,8 +131,8 @@ def _residual_sums(residuals: DataFrame, id_col: str, by: Sequence[str]) -> Data
 
 
 def _inflation_factors(cols: list[str], min_n: int, rows: pa.Table) -> Iterator[dict]:
-    (moments,) = read_cells(rows).values()
-    if moments.n < min_n:
+    moments = read_cells(rows).get(())
+    if moments is None or moments.n < min_n:
         return
     for place, feature in enumerate(cols):
         ordered = moments.select([*range(place), *range(place + 1, len(cols)), place])

@@ -213,7 +213,7 @@ def _fit_designs(
     rows: pa.Table,
 ) -> Iterator[dict]:
     cells = read_cells(rows, categories)
-    if sum(cell.n for cell in cells.values()) < min_n:
+    if not cells or sum(cell.n for cell in cells.values()) < min_n:
         return
     levels_of_cells = [dict(zip(categories, key)) for key in cells]
     for name, design in designs.items():

@@ -72,7 +72,10 @@ class Moments:
 
 
 def read_cells(rows: pa.Table, keys: Sequence[str] = ()) -> dict[tuple, Moments]:
-    """Reassemble rows of :func:`cell_moments` into the moments of each cell of ``keys``."""
+    """Reassemble rows of :func:`cell_moments` into the moments of each cell of ``keys``.
+
+    A group whose moments overflow has no cells, so one absurd value does not fail other groups.
+    """
     rows = rows.sort_by([(key, "ascending") for key in (*keys, "_place")])
     size = rows["_place"][-1].as_py() + 1
     means = rows["_mean"].to_numpy().reshape(-1, size)
@@ -86,7 +89,8 @@ def read_cells(rows: pa.Table, keys: Sequence[str] = ()) -> dict[tuple, Moments]
         cells[tuple(row[key] for key in keys)] = Moments(
             row["_n"], means[index], row["_n"] * covariance
         )
-    return cells
+    usable = all(np.isfinite(cell.about_zero().scatter).all() for cell in cells.values())
+    return cells if usable else {}
 
 
 def pool(parts: Sequence[Moments]) -> Moments:

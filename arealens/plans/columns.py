@@ -53,9 +53,8 @@ MEASURES = (
 
 INCOME_SEGMENTS = ("Low", "Medium", "High")
 EXTRACT_COLUMNS = ("zcta5ce", "period", *MEASURES, "income_segment")
-AREA_SPEC = CleaningSpec(
-    numbers=MEASURES, times=("period",), categories={"income_segment": INCOME_SEGMENTS}
-)
+SEGMENT_SPEC = CleaningSpec(categories={"income_segment": INCOME_SEGMENTS})
+AREA_SPEC = CleaningSpec(MEASURES, times=("period",), categories=SEGMENT_SPEC.categories)
 
 # A model needs this many complete rows, and a trend line this many.
 MIN_MODEL_ROWS = 10

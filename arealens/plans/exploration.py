@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from arealens.operators.cleaning import clean, complete_cases, present
+from arealens.operators.cleaning import clean, complete_cases, null_non_finite, present
 from arealens.operators.correlation import corr_matrix, mean_abs_corr
 from arealens.operators.distributions import box_stats, histogram, kde, pair_grid
 from arealens.operators.missingness import missing_matrix, missing_summary
@@ -27,7 +27,6 @@ from arealens.operators.scaling import minmax_profile
 from arealens.operators.segmentation import quadrant_shares
 from arealens.operators.summaries import column_summary, describe, row_counts
 from arealens.plans.columns import (
-    AREA_SPEC,
     BURDEN,
     BY_METRO,
     COMMUTE,
@@ -39,6 +38,7 @@ from arealens.plans.columns import (
     NARROW_MEASURES,
     RACE_SHARES,
     ROW_ID,
+    SEGMENT_SPEC,
     TRANSIT,
 )
 from arealens.plans.ingestion import with_metro_names
@@ -63,7 +63,7 @@ def pair_plot_sample(areas: DataFrame) -> DataFrame:
     measures = present(areas, NARROW_MEASURES)
     candidates = complete_cases(areas.select(METRO, ROW_ID, *measures), measures, how="all")
     drawn = sample_n(candidates, PAIR_PLOT_ROWS, ROW_ID, BY_METRO)
-    return clean(drawn, AREA_SPEC).select(METRO, "draw_no", "sampled", ROW_ID, *measures)
+    return null_non_finite(drawn).select(METRO, "draw_no", "sampled", ROW_ID, *measures)
 
 
 def trend_lines(areas: DataFrame, predictors: Sequence[str] = (COMMUTE, TRANSIT)) -> DataFrame:
@@ -98,9 +98,12 @@ def run_exploratory_study(areas: DataFrame, output_dir: str) -> DataFrame:
     Analyses whose columns the table lacks are skipped.
     """
     spark = areas.sparkSession
-    areas = clean(areas, AREA_SPEC)
+    areas = clean(areas, SEGMENT_SPEC)
     model = once(lambda: exploratory_model(areas))
-    tables = {"combined.csv": lambda: areas, "diagnostics.csv": lambda: column_diagnostics(areas)}
+    tables = {
+        "combined.csv": lambda: null_non_finite(areas),
+        "diagnostics.csv": lambda: column_diagnostics(areas),
+    }
     if measures := present(areas, CORE_MEASURES):
         correlations = once(lambda: materialize(corr_matrix(areas, measures)))
         tables |= {
@@ -129,7 +132,7 @@ def run_profile_study(areas: DataFrame, metros: DataFrame | None, output_dir: st
     """Publish a profile of the stacked table with the data of its pair plots, race scatter plots
     and commute densities. Returns the description of every column.
     """
-    stacked = clean(with_metro_names(areas, metros), AREA_SPEC).drop(ROW_ID, "district_id")
+    stacked = clean(with_metro_names(areas, metros), SEGMENT_SPEC).drop(ROW_ID, "district_id")
     measures = present(stacked, MEASURES)
     shares = present(stacked, list(RACE_SHARES.values()))
     columns = once(lambda: materialize(describe_all(stacked).drop("data_type")))

@@ -7,9 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arealens.functions.parsing import ordered_category
 from arealens.operators import clustering, regression
-from arealens.operators.cleaning import complete_cases
+from arealens.operators.cleaning import clean, complete_cases
 from arealens.operators.clustering import KMeansModel, Trait
 from arealens.operators.regression import Design, Factor, LinearModel
 from arealens.operators.scaling import zscore
@@ -25,6 +24,7 @@ from arealens.plans.columns import (
     MIN_MODEL_ROWS,
     RACE_SHARES,
     ROW_ID,
+    SEGMENT_SPEC,
     TRANSIT,
 )
 from arealens.plans.equity import BASELINE_TERMS
@@ -132,14 +132,14 @@ def aligned_coefficients(ladder: LinearModel) -> DataFrame:
 
 def segment_model(areas: DataFrame) -> LinearModel:
     """The baseline model with a level and a commute slope for each delivered income segment."""
-    rows = regression.design_terms(_with_valid_segments(areas), COMMUTE_SQUARED)
+    rows = regression.design_terms(clean(areas, SEGMENT_SPEC), COMMUTE_SQUARED)
     design = Design(BASELINE_TERMS, (_SEGMENT,))
     return regression.ols(rows, BURDEN, design, BY_METRO, MIN_MODEL_ROWS)
 
 
 def segment_separation(areas: DataFrame) -> DataFrame:
     """The silhouette of the delivered income segments, as a yardstick for the learned types."""
-    points = _with_valid_segments(standardize(areas))
+    points = clean(standardize(areas), SEGMENT_SPEC)
     return clustering.silhouette(points, SCORES, "income_segment", BY_METRO)
 
 
@@ -192,7 +192,3 @@ def _choose(sweep: KMeansModel, metros: DataFrame | None) -> KMeansModel:
     wanted = attach(sweep.table, _chosen_ks(metros).toDF(METRO, "wanted"), BY_METRO, "left")
     chosen = wanted.where(f"k = coalesce(wanted, {DEFAULT_K})").drop("wanted")
     return replace(sweep, table=materialize(chosen))
-
-
-def _with_valid_segments(areas: DataFrame) -> DataFrame:
-    return areas.withColumn("income_segment", ordered_category("income_segment", INCOME_SEGMENTS))

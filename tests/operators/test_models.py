@@ -83,6 +83,11 @@ def test_a_fit_without_spare_rows_has_coefficients_but_no_inference(twelve):
     ]
 
 
+def test_an_overflow_costs_only_its_own_group_its_model(twelve):
+    rows = twelve.selectExpr("g", "y", "IF(x = 1, 1e300, w) AS w")
+    assert sorted(values(regression.ols(rows, "y", ["w"], ["g"]).table, "g")) == ["b", "c"]
+
+
 def test_units_and_offsets_cost_no_precision(frame):
     random = np.random.default_rng(2)
     a, b, noise = random.normal(size=(3, 5_000))

@@ -34,6 +34,11 @@ def test_the_last_bin_includes_the_maximum(frame):
     assert tuples(bins) == [(1, 0, 2, 2, 3.25), (2, 2, 4, 0, 3.25), (3, 4, 6, 2, 3.25)]
 
 
+def test_the_largest_doubles_have_a_bin(frame):
+    bins = distributions.histogram(frame(x=[0, 1, 1.7e308]), ["x"], bins=3)
+    assert tuples(bins.select("bin", "n_values")) == [(1, 2), (2, 0), (3, 1)]
+
+
 def test_automatic_bins_of_degenerate_columns(frame):
     rows = frame(flat=[2.0] * 16, spike=[0.0] * 15 + [1.0], empty=[NAN] * 16, even=range(16))
     bins = distributions.histogram(rows, rows.columns).toPandas()
