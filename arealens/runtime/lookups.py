@@ -2,54 +2,84 @@
 
 A window over a group would send the whole group to one task. Operators therefore aggregate first
 and join the result back: by broadcast once its size has been measured, and otherwise by a
-shuffle join whose hot keys adaptive execution splits.
+shuffle join in which the heavy keys are salted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from arealens.functions.sql import quote
-from arealens.runtime.storage import stage
+from arealens.runtime.storage import checkpointed
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
 
-# The row count of each table that was measured and found small enough to broadcast.
-_small: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+# A key that yields more joined rows than this is split into parts of about this size.
+ROWS_PER_TASK = 1_000_000
+# Any key after the heaviest so many holds less than this fraction of the work, and needs no split.
+MAX_SALTED_KEYS = 10_000
+MAX_JOIN_TASKS = 20_000
+
+
+class Size(NamedTuple):
+    """How large a computed table is, uncompressed."""
+
+    rows: int
+    bytes: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether every executor may hold a copy."""
+        return self.rows <= MAX_BROADCAST_ROWS and self.bytes <= MAX_BROADCAST_BYTES
+
+
+_sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
 
 
 def materialize(summary: DataFrame) -> DataFrame:
-    """Compute a summary table now, so that later steps do not repeat the scans behind it.
+    """Compute a table now, once, so that later steps do not repeat the scans behind it.
 
-    A table within the broadcast limits is held by the session. A larger one is written to the
-    shared folder. Either way it no longer depends on any executor.
+    The executors measure it while they write it to the shared folder, where it outlives them.
     """
-    if summary in _small:
+    if summary in _sizes:
         return summary
-    head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return stage(summary)
-    # Left alone, the rows would be spread over a task, and later a file, for every core.
-    table = summary.sparkSession.createDataFrame(head, summary.schema).coalesce(1)
-    _small[table] = head.num_rows
+    widths = [_width(quote(field.name), field.dataType) for field in summary.schema]
+    row_bytes = " + ".join([f"{8 * len(widths) + 8}L", *filter(None, widths)])
+    seen = Observation()
+    figures = F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")
+    table = checkpointed(summary.observe(seen, *figures))
+    _sizes[table] = Size(**seen.get)
     return table
 
 
+def size_of(table: DataFrame) -> Size:
+    """The size of a table that ``materialize`` returned."""
+    return _sizes[table]
+
+
 def attach(df: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of ``summary`` to the rows of their group (``how``: inner or left).
 
-    A null key is a group like any other. Without keys there is a single group, whose figures
-    reach the rows as a scalar subquery.
+    A null key is a group like any other. Without keys every row gets the whole summary, as a
+    scalar subquery, so a summary beyond the broadcast limits raises ValueError.
     """
     summary = materialize(summary)
+    size = size_of(summary)
+    if by and size.fits_broadcast:
+        return join_groups(df, F.broadcast(summary), by, how)
     if by:
-        return join_groups(df, F.broadcast(summary) if summary in _small else summary, by, how)
-    if _small.get(summary) == 1:
+        loads = df.groupBy(*map(quote, by)).agg(F.count("*").alias("_load"))
+        return salted_join(df, summary, by, loads, how)
+    if not size.fits_broadcast:
+        raise ValueError(f"A table of {size.rows} rows and {size.bytes} bytes needs join keys.")
+    if size.rows == 1:
         figures = summary.selectExpr("struct(*)").scalar().alias("_figures")
         return df.select("*", figures).selectExpr("* EXCEPT (_figures)", "_figures.*")
     variants = summary.selectExpr("collect_list(struct(*))").scalar()
@@ -66,3 +96,58 @@ def join_groups(
     condition = " AND ".join(f"{quote(key)} <=> {alias}" for key, alias in aliases.items())
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
     return joined.drop(*aliases.values())
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    by: Sequence[str],
+    loads: DataFrame,
+    how: str = "inner",
+    spread_by: str = "spark_partition_id()",
+) -> DataFrame:
+    """Join like ``join_groups``, but spread each heavy key over several tasks.
+
+    ``loads`` has ``by`` and ``_load``, the number of rows that the key will yield. The left rows of
+    a heavy key are dealt out by the integer expression ``spread_by``, and its right rows go to every
+    part. The result does not depend on any setting of the session.
+    """
+    heavy = materialize(
+        loads.where(F.col("_load") > ROWS_PER_TASK)
+        .orderBy(F.desc("_load"))
+        .limit(MAX_SALTED_KEYS)
+        .selectExpr(*map(quote, by), f"ceil(_load / {ROWS_PER_TASK}) AS _parts")
+        .withColumn("_parts", F.least("_parts", F.lit(MAX_JOIN_TASKS)))
+    )
+    if not size_of(heavy).rows:
+        return join_groups(left, right, by, how)
+    usual = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual, min(heavy.agg(F.sum("_parts")).first()[0], MAX_JOIN_TASKS))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        # A stated task count keeps adaptive execution from merging parts that hold few bytes.
+        side = join_groups(side, F.broadcast(heavy), by, "left").fillna({"_parts": 1})
+        side = side.selectExpr("* EXCEPT (_parts)", f"{salt} AS _salt")
+        route = F.struct(*map(quote, by), "_salt")
+        return side.withColumn("_route", route).drop("_salt").repartition(tasks, "_route")
+
+    left = salted(left, f"pmod({spread_by}, _parts)")
+    right = salted(right, "explode(sequence(0L, _parts - 1))").drop(*by)
+    return left.join(right.hint("merge"), "_route", how).drop("_route")
+
+
+def _width(value: str, kind: T.DataType) -> str | None:
+    """An expression for the bytes that a value takes beyond its eight-byte slot, if any."""
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return f"coalesce(octet_length({value}), 0)"
+    if isinstance(kind, T.ArrayType):
+        item = _width("item", kind.elementType)
+        total = f"aggregate({value}, 0L, (total, item) -> total + 8 + {item})"
+        return f"coalesce({total if item else f'8L * array_size({value})'}, 0)"
+    if isinstance(kind, T.MapType):
+        keys = _width(f"map_keys({value})", T.ArrayType(kind.keyType))
+        return f"{keys} + {_width(f'map_values({value})', T.ArrayType(kind.valueType))}"
+    if isinstance(kind, T.StructType):
+        fields = [_width(f"{value}.{quote(field.name)}", field.dataType) for field in kind]
+        return " + ".join([f"{8 * len(fields)}L", *filter(None, fields)])
+    return None

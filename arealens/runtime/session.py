@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # A join that feeds an aggregate on the same keys still has its hot keys split.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Intermediate tables in the shared folder are freed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A study runs hundreds of small stages, and many of them share their generated code.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the call site of every column expression dominates the time to build a plan.

@@ -8,7 +8,6 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from itertools import islice
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -18,7 +17,6 @@ COMMIT_MARKER = "_COMMITTED"
 
 # A table's folder holds part files, partition folders and hidden markers.
 _TABLE_ENTRY = re.compile(r"part-|[^=]+=|[._]")
-_ENTRIES_INSPECTED = 100
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +44,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier table at ``path``, but refuses to replace anything else."""
-    for name in islice(child_names(df.sparkSession, path), _ENTRIES_INSPECTED):
+    for name in child_names(df.sparkSession, path):
         if not _TABLE_ENTRY.match(name):
             raise FileExistsError(f"{path} is not a table that Spark wrote: it holds {name}.")
     # Partitions of the earlier table go too, even if the new one has no rows for them.
@@ -64,6 +62,17 @@ def stage(df: DataFrame) -> DataFrame:
     return store(df, new_folder(df.sparkSession, "stage"))
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cut the lineage like ``stage``, in row form: quicker to write, but without column pruning.
+
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints``, Spark frees it once it is unused.
+    """
+    folder, context = shared_folder(df.sparkSession), df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """Names of the entries of ``folder``, in any order; none if it does not exist."""
     filesystem, path = _locate(spark, folder)

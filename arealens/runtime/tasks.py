@@ -25,8 +25,13 @@ CHUNK_BYTES = 16 << 20
 
 Result = TypeVar("Result")
 
-# Task code travels with the job, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(arealens)
+
+def ship_with_jobs() -> None:
+    """Make task code travel with each job, so that executors do not need the package installed."""
+    cloudpickle.register_pickle_by_value(arealens)
+
+
+ship_with_jobs()
 
 
 def solve_groups(
