@@ -123,12 +123,15 @@ def salted_join(
         return join_groups(left, right, by, how)
     usual = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(usual, min(heavy.agg(F.sum("_parts")).first()[0], MAX_JOIN_TASKS))
+    # With one type on both sides, the join needs no cast and keeps the partitions made for it.
+    keys = left.select(*map(quote, by)).union(right.select(*map(quote, by))).schema
+    route_type = keys.toNullable().add("_salt", T.LongType())
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         # A stated task count keeps adaptive execution from merging parts that hold few bytes.
         side = join_groups(side, F.broadcast(heavy), by, "left").fillna({"_parts": 1})
         side = side.selectExpr("* EXCEPT (_parts)", f"{salt} AS _salt")
-        route = F.struct(*map(quote, by), "_salt")
+        route = F.struct(*map(quote, by), "_salt").cast(route_type)
         return side.withColumn("_route", route).drop("_salt").repartition(tasks, "_route")
 
     left = salted(left, f"pmod({spread_by}, _parts)")
