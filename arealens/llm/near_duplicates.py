@@ -1,17 +1,19 @@
 """Near-duplicate detection: MinHash buckets, star-shaped candidates and exact confirmation.
 
-Equal shingle sets are collapsed first. In each bucket the least id is then the hub of a star, so a
-bucket of n sets gives n - 1 candidates. That settles nearly every bucket. But two members may be
-alike although neither resembles the hub, so a bucket stays open while its other members lie in
-different components, and gets further hubs. Before each such round, an exact bound on overlaps
-removes the members that only share boilerplate. No bucket is capped or dropped.
+Equal shingle sets are collapsed first. The most central member of each bucket is then the hub of a
+star, so a bucket of n sets gives n - 1 candidates. That settles nearly every bucket.
+
+Two members may still be alike although neither resembles the hub. So where the spokes end in
+different components, they are bucketed again, exactly this time, by their rarest shingles (the
+prefix and position filters of Xiao et al., 2008). Sets that only share boilerplate fall out there,
+and what remains gets further stars until every bucket is one component. Nothing is capped.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arealens.functions.sql import quote
@@ -21,7 +23,7 @@ from arealens.runtime.lookups import attach, materialize, salted_join, size_of
 from arealens.runtime.storage import stage
 
 # Each further round gives an open bucket about this many times more hubs.
-HUB_GROWTH = 16
+HUB_GROWTH = 32
 
 # From 0 to 1 by the id alone, so that a set tends to become a hub in all its buckets at once.
 _DRAW = "pmod(xxhash64(id), 4294967296) / 4294967296"
@@ -95,12 +97,14 @@ def _components(
     candidates = attach(texts, members.select("id").distinct(), ["id"])
     sets = stage(minhash.with_shingles(candidates).drop("text"))
 
-    members = members.where("id <> hub")
-    first_stars = members.where(_suffices("least(size, hub_size)", "size + hub_size", similarity))
+    spokes = members.where("id <> hub").withColumn("reach", F.col("size"))
+    first_stars = spokes.where(_suffices("least(size, hub_size)", "size + hub_size", similarity))
     components = connected_components(_confirm(first_stars, sets, similarity))
-    hubs_per_bucket = HUB_GROWTH
+    if not size_of(unsettled := _open_members(spokes, components)).rows:
+        return components
+
+    members, hubs_per_bucket = _rare_shingle_buckets(unsettled, sets, similarity), HUB_GROWTH
     while size_of(members := _open_members(members, components)).rows:
-        members = attach(members, _overlap_bounds(members, sets, similarity), ["id"])
         is_hub = f"component <> largest AND {_DRAW} * outsiders < {hubs_per_bucket}"
         links = _confirm(_star_edges(members, is_hub, similarity), sets, similarity)
         if size_of(links).rows:
@@ -110,15 +114,21 @@ def _components(
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of buckets that hold several sets, each with the first hub of its bucket."""
+    """The members of buckets that hold several sets, each with the ``hub`` of its bucket.
+
+    The hub is the member that meets the most sets in all its buckets. Among edited copies that is
+    the original, which resembles the others more than they resemble each other.
+    """
     members = sketches.selectExpr("explode(buckets) AS bucket", "id", "n_shingles AS size")
-    buckets = materialize(
-        members.groupBy("bucket")
-        .agg(F.min("id").alias("hub"), F.min_by("size", "id").alias("hub_size"), F.count("*"))
-        .toDF("bucket", "hub", "hub_size", "_load")
-        .where("_load > 1")
+    loads = materialize(members.groupBy("bucket").agg(F.count("*").alias("_load")).where("_load > 1"))
+    members = materialize(salted_join(members, loads, ["bucket"], loads))
+    hubs = (
+        attach(members, members.groupBy("id").agg(F.sum("_load").alias("met")), ["id"])
+        .groupBy("bucket")
+        .agg(F.expr("min(struct(-met, id, size)) AS best"))
+        .selectExpr("bucket", "best.id AS hub", "best.size AS hub_size")
     )
-    return materialize(salted_join(members, buckets.drop("_load"), ["bucket"], buckets))
+    return materialize(salted_join(members.drop("_load"), hubs, ["bucket"], loads))
 
 
 def _open_members(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -127,7 +137,7 @@ def _open_members(members: DataFrame, components: DataFrame) -> DataFrame:
     Each comes with its ``component``, the ``largest`` one of its bucket, and the number of
     ``outsiders`` of that one. Only outsiders have to become hubs.
     """
-    members = attach(members.select("bucket", "id", "size"), components, ["id"], "left")
+    members = attach(members.select("bucket", "id", "size", "reach"), components, ["id"], "left")
     members = members.withColumn("component", F.coalesce("component", "id"))
     buckets = (
         members.groupBy("bucket", "component")
@@ -141,18 +151,24 @@ def _open_members(members: DataFrame, components: DataFrame) -> DataFrame:
     return materialize(attach(members, buckets.where("outsiders > 0"), ["bucket"]))
 
 
-def _overlap_bounds(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The ``reach`` of each member that could still gain a link.
+def _rare_shingle_buckets(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Put each of ``members`` in a bucket for every shingle that could be the rarest one of a link.
 
-    It counts the shingles that the member shares with any member of another component, and so
-    bounds its overlap with each of them.
+    Only shingles that occur in several components count. A set's ``reach`` in a bucket is how many
+    of those it has from that shingle on, in order of frequency. That bounds its overlap with any
+    set with which it shares nothing rarer.
     """
     owners = attach(sets, members.select("id", "size", "component").distinct(), ["id"])
-    shingles = owners.selectExpr("id", "size", "component", "explode(shingles) AS shingle")
-    spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS shared"))
-    shared = shingles.join(spread.where("shared"), "shingle", "left_semi")
-    bounds = shared.groupBy("id").agg(F.count("*").alias("reach"), F.min("size").alias("size"))
-    return bounds.where(_suffices("reach", "size + reach", similarity)).drop("size")
+    shingles = owners.selectExpr("explode(shingles) AS bucket", "id", "size", "component")
+    figures = "min(component) < max(component) AS shared", "count(*) AS n", "min(size) AS smallest"
+    shared = shingles.groupBy("bucket").agg(*map(F.expr, figures)).where("shared")
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("n"), "bucket")
+    return materialize(
+        shingles.join(shared, "bucket")
+        .withColumn("reach", F.row_number().over(commonest_first))
+        .where(_suffices("reach", "size + greatest(reach, smallest)", similarity))
+        .select("bucket", "id", "size", "reach")
+    )
 
 
 def _star_edges(members: DataFrame, is_hub: str, similarity: Fraction) -> DataFrame:
@@ -168,11 +184,11 @@ def _star_edges(members: DataFrame, is_hub: str, similarity: Fraction) -> DataFr
 
 def _confirm(edges: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The distinct (``id``, ``hub``) edges whose full sets are similar enough."""
-    edges = materialize(edges.select("id", "hub").distinct())
+    edges = materialize(edges.select("id", "hub", "hub_size").distinct())
     if not size_of(edges).rows:
-        return edges
-    # An edge carries a whole set to its hub, and so weighs as much as hundreds of ordinary rows.
-    loads = materialize(edges.groupBy("hub").agg((500 * F.count("*")).alias("_load")))
+        return materialize(edges.drop("hub_size"))
+    # An edge brings a whole set to its hub, so the load is counted in shingles.
+    loads = materialize(edges.groupBy("hub").agg(F.sum("hub_size").alias("_load")))
     hub_sets = attach(sets.toDF("hub", "hub_shingles"), loads, ["hub"]).drop("_load")
     pairs = salted_join(attach(sets, edges, ["id"]), hub_sets, ["hub"], loads, spread_by="hash(id)")
     overlap = "size(array_intersect(shingles, hub_shingles))"

@@ -87,13 +87,13 @@ def test_odd_rows_ties_chains_and_crowds_match_all_pairs(documents, clashing, co
 def test_links_between_spokes_survive_shuffle_joins_and_several_rounds(documents, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 20)
     monkeypatch.setattr(lookups, "ROWS_PER_TASK", 1_000)
-    monkeypatch.setattr(dedup, "HUB_GROWTH", 6)
+    monkeypatch.setattr(dedup, "HUB_GROWTH", 2)
 
     class OneBucket(MinHash):
         def with_sketch(self, docs):
             return super().with_sketch(docs).selectExpr("* EXCEPT (buckets)", "array(1L) AS buckets")
 
-    texts = [run_of(f"pair{page % 12}-", 0, 30 + page // 12) for page in range(24)]
+    texts = [run_of(f"group{page % 6}-", 0, 30 + 3 * (page // 6)) for page in range(30)]
     assert tuples(dedup.near_duplicates(documents(texts), OneBucket())) == by_all_pairs(texts, 5)
 
 
@@ -103,10 +103,19 @@ def test_one_row_of_each_group_stays_at_a_linear_cost(documents, clashing, confi
     docs = clashing(documents(texts, [*range(600), 600, 600, None, 601, 602]))
     kept = dedup.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [row[0] for row in tuples(kept)] == [None, 0, 600, 601, 602]
+    assert [doc_id for (doc_id,) in tuples(kept.select("doc_id"))] == [None, 0, 600, 601, 602]
     assert sum(confirmed) < 1_000
 
 
+def test_copies_edited_to_around_the_threshold_cost_few_comparisons(documents, confirmed):
+    random, page = np.random.default_rng(0), np.array(run_of("w", 0, 150).split(), object)
+    edits = (random.random(150) < rate for rate in random.uniform(0, 0.12, 600))
+    texts = [" ".join(np.where(edited, random.choice(page[:30], 150), page)) for edited in edits]
+    result = dedup.near_duplicates(documents(texts), MinHash(shingle_words=2))
+    assert tuples(result) == by_all_pairs(texts, 2)
+    assert sum(confirmed) < 10 * len(texts)
+
+
 def test_no_documents(documents):
     assert dedup.drop_near_duplicates(documents([])).isEmpty()
 
