@@ -57,6 +57,16 @@ def slug(name: str) -> Column:
     return F.btrim(F.regexp_replace(F.lower(quote(name)), r"[^\p{L}\p{N}]+", "_"), F.lit("_"))
 
 
+def title_case(name: str) -> Column:
+    """A key as a heading: ``rent_burdened`` becomes ``Rent Burdened``."""
+    return F.initcap(F.translate(quote(name), "_", " "))
+
+
+def abbreviate(name: str, letters: int = 3) -> Column:
+    """The first letters of a name in capitals, for a crowded chart."""
+    return F.upper(F.left(F.regexp_replace(quote(name), r"\P{L}+", ""), F.lit(letters)))
+
+
 def percent_text(name: str, digits: int = 1) -> Column:
     """A percentage as a chart caption such as ``12.5%``; null stays null."""
     value = finite_sql(name)

@@ -5,18 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.sql import array, literal, quote
 from arealens.operators.correlation import corr_matrix
-from arealens.operators.hypothesis import variance_components
+from arealens.operators.hypothesis import group_moments, variance_components
 from arealens.operators.reshape import name_at_sql, union_tagged
+from arealens.runtime.lookups import attach, materialize
 
 
 def associations(df: DataFrame, measures: Sequence[str], categories: Sequence[str]) -> DataFrame:
     """The ``strength`` of the link within each pair of columns, by the ``method`` for its types:
-    Pearson's r, the correlation ratio for a category and a measure, or Cramér's V.
+    Pearson's r, the correlation ratio for a category and a measure, or Cramér's V. A category
+    may have any number of values.
     """
     pearson = corr_matrix(df, measures).where("column_a < column_b")
     methods = {"pearson": pearson.withColumnRenamed("r", "strength")}
@@ -32,7 +34,8 @@ def _correlation_ratios(
 ) -> DataFrame:
     labels = array(f"string({quote(col)})" for col in categories)
     labelled = df.selectExpr(*map(quote, measures), f"posexplode({labels}) AS (_category, _label)")
-    return variance_components(labelled, "_label", measures, ["_category"]).selectExpr(
+    moments = group_moments(labelled, "_label", measures, ["_category"])
+    return variance_components(moments, ["_category"]).selectExpr(
         f"{name_at_sql(categories, '_category')} AS column_a",
         "outcome AS column_b",
         "n",
@@ -47,9 +50,12 @@ def _cramers_v(df: DataFrame, categories: Sequence[str]) -> DataFrame:
         for a, b in combinations(categories, 2)
     )
     keys = ["column_a", "column_b"]
-    cells = df.selectExpr(f"inline({pairs})").dropna().groupBy(*keys, "x", "y").count()
-    margins = {f"n_{side}": F.sum("count").over(Window.partitionBy(*keys, side)) for side in "xy"}
+    cells = materialize(df.selectExpr(f"inline({pairs})").dropna().groupBy(*keys, "x", "y").count())
+    table = cells
+    for side in "xy":
+        margin = cells.groupBy(*keys, side).agg(F.sum("count").alias(f"n_{side}"))
+        table = attach(table, margin, [*keys, side])
     phi_squared = "greatest(sum(count / n_x * count / n_y) - 1, 0)"
     dof = "rint(least(sum(count / n_x), sum(count / n_y))) - 1"
     strength = F.expr(f"sqrt(try_divide({phi_squared}, {dof})) AS strength")
-    return cells.withColumns(margins).groupBy(*keys).agg(F.sum("count").alias("n"), strength)
+    return table.groupBy(*keys).agg(F.sum("count").alias("n"), strength)

@@ -26,8 +26,10 @@ MAX_CELLS = 65_536
 _WIDTHS = (0, 2**-20, 2**-13, 2**-9, 2**-6, 2**-4, 0.125, 0.25, 0.35, 0.5, 0.7, 1, 2, 4, 2_000)
 
 
-def grid_widths(points: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """For each group, the finest cell ``width`` that keeps it within its allowance of cells.
+def grid_widths(
+    points: DataFrame, features: Sequence[str], by: Sequence[str], finer: int = 1
+) -> DataFrame:
+    """For each group, the finest cell ``width`` that keeps it within ``finer`` allowances.
 
     The occupied cells of each width are estimated from those whose hash is in the lowest 64th.
     """
@@ -39,7 +41,7 @@ def grid_widths(points: DataFrame, features: Sequence[str], by: Sequence[str]) -
     )
     allowance = f"least({MAX_CELLS}, {MIN_CELLS} * greatest(1, pow(max(n) / 2e4, 0.25D)))"
     # Exact coordinates carry rounding noise, so their count must never be what tips the choice.
-    too_many = f"grid.cells * IF(grid.width = 0, 2, 1) > {allowance}"
+    too_many = f"grid.cells * IF(grid.width = 0, 2, 1) > {finer} * {allowance}"
     too_fine = f"array_max(filter(collect_list(struct(width, cells)), grid -> {too_many}).width)"
     finest = f"array_min(filter({widths}, candidate -> candidate > coalesce({too_fine}, -1)))"
     return materialize(
@@ -73,10 +75,16 @@ def grid_cells(
     )
 
 
-def read_cells(cells: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """The cells of one group in a repeatable order, with their centroids and weights."""
+def read_cells(
+    cells: pa.Table, decimals: int | None = 10
+) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The cells of one group in order, with their centroids and weights.
+
+    Rounding the centroids to ``decimals`` makes them, and so the order, repeatable.
+    """
     names = [name for name in cells.column_names if name.startswith("centroid")]
-    centroids = np.column_stack([cells[name].to_numpy() for name in names]).round(10)
+    centroids = np.column_stack([cells[name].to_numpy() for name in names])
+    centroids = centroids if decimals is None else centroids.round(decimals)
     order = np.lexsort(centroids.T[::-1])
     return cells.take(order), centroids[order], cells["weight"].to_numpy()[order].astype(float)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from arealens.operators.cleaning import complete_numbers, is_complete_sql
 from arealens.operators.clustering.grid import grid_cells, grid_widths
 from arealens.operators.clustering.seeding import SEED_SCHEMA, seed_centres
 from arealens.runtime.expressions import computed_once
+from arealens.runtime.iteration import ConvergenceError, until_converged
 from arealens.runtime.lookups import attach, materialize
 from arealens.runtime.tasks import solve_groups
 
@@ -52,14 +53,15 @@ def kmeans(
     overrides: DataFrame | None = None,
     seed: int = DEFAULT_SEED,
     tolerance: float = 0.005,
-    max_passes: int = 100,
+    max_passes: int = 300,
 ) -> KMeansModel:
     """Cluster the complete rows of each group. ``features`` should be z-scores.
 
     ``k`` is one number or several. ``overrides``, a table of ``by`` and ``k``, gives some groups
     their own. A group is skipped for any ``k`` above its number of distinct points. The fit stops
     once at most the share ``tolerance`` of a group's points is nearer to another cluster's mean
-    than to its own. The result does not depend on how the rows are ordered or split.
+    than to its own, and any group that fails to get there is named in a ConvergenceError. The
+    result does not depend on how the rows are ordered or split.
     """
     points = complete_numbers(df, features, by)
     widths = grid_widths(points, features, by)
@@ -79,15 +81,14 @@ def kmeans(
         "0D AS distortion",
         "0D AS inertia",
     )
-    finished = []
-    for passes_left in reversed(range(max_passes)):
-        result = materialize(_lloyd_step(points, state, features, by, max_k, tolerance))
-        finished.append(result.where("converged") if passes_left else result)
-        state = result.where("NOT converged").drop("converged")
-        if not state.take(1):
-            break
-    table = reduce(DataFrame.unionByName, finished).where("size(sizes) = k")
-    return KMeansModel(materialize(table), tuple(features), tuple(by), max_k, widths)
+
+    def step(state: DataFrame, _: int) -> DataFrame:
+        return _lloyd_step(points, state, features, by, max_k, tolerance)
+
+    table = materialize(until_converged(step, state, [*by, "k"], max_passes))
+    if short := table.where("size(sizes) < k").select(*by, "k").take(1):
+        raise ConvergenceError(f"The points of {short[0].asDict()} are too close to tell apart.")
+    return KMeansModel(table, tuple(features), tuple(by), max_k, widths)
 
 
 def assign_clusters(df: DataFrame, model: KMeansModel, how: str = "inner") -> DataFrame:

@@ -1,9 +1,10 @@
-"""The mean silhouette (Rousseeuw, 1987) with true Euclidean distances, in linear time.
+"""The mean silhouette (Rousseeuw, 1987) with true Euclidean distances and a proven error bound.
 
 The definition compares every pair of points, and MLlib's shortcut squares the distances, which
-gives quite different numbers. Here all points are condensed to grid cells per label, and mean
-distances come from the centroids and spreads of the cells. A group of up to ``MAX_PARTS`` distinct
-points is scored exactly, and larger ones typically to within a few thousandths.
+gives quite different numbers. Here each label is cut into a bounded number of parts. The mean
+distance from x to a part with centroid c and variance v lies between |x - c| and
+sqrt(|x - c|² + v), so scoring every row against the parts brackets the true mean score. Groups
+whose bracket is too wide are scored again with finer parts.
 """
 
 from __future__ import annotations
@@ -14,14 +15,27 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from arealens.functions.sql import quote
 from arealens.operators.cleaning import complete_cases, complete_numbers
 from arealens.operators.clustering.grid import grid_cells, grid_widths, read_cells
-from arealens.runtime.tasks import solve_groups
-
-# Each cell is compared with the labels cut into about this many parts in all.
-MAX_PARTS = 256
-_CELLS_PER_BLOCK = 512
+from arealens.runtime.iteration import until_converged
+from arealens.runtime.lookups import attach, materialize
+from arealens.runtime.tasks import solve_groups, solve_pairs
+
+# Parts per group in the first pass. Each further pass has this many times more parts and cells.
+FIRST_PARTS = 3_072
+REFINEMENT = 4
+# A group's rows are scored in slices of about this size.
+ROWS_PER_SLICE = 16_384
+
+_DISTANCES_PER_BLOCK = 1 << 16
+_PARTS_SCHEMA = """
+    _slices int, _labels array<string>, _owners array<int>, _weights array<double>,
+    _centres array<double>, _variances array<double>
+"""
+_SUMS_SCHEMA = "n bigint, n_labels int, low double, estimate double, high double"
 
 
 def silhouette(
@@ -30,77 +44,127 @@ def silhouette(
     label: str,
     by: Sequence[str] = (),
     widths: DataFrame | None = None,
+    tolerance: float = 0.0199,
+    max_passes: int = 4,
 ) -> DataFrame:
     """Each group's ``n`` labelled points, ``n_labels`` and ``silhouette`` (null for one label).
 
-    A point that is alone under its label scores 0. Pass the ``widths`` of a k-means model of the
-    same points to save a scan.
+    The result lies within ``tolerance`` of the exact figure, or ConvergenceError is raised. A point
+    that is alone under its label scores 0. Pass the ``widths`` of a k-means model of the same
+    points to save a scan.
     """
     points = complete_numbers(complete_cases(df, [label]), features, [*by, label])
-    widths = grid_widths(points, features, by) if widths is None else widths
-    cells = grid_cells(points, features, [*by, label], widths)
-    schema = "n bigint, n_labels int, silhouette double"
-    return solve_groups(cells, by, partial(_score, label), schema, heavy=True)
-
-
-def _score(label: str, cells: pa.Table) -> Iterator[dict]:
-    cells, centroids, weights = read_cells(cells)
-    centroids = centroids - np.median(centroids, axis=0)
-    variances = cells["variance"].to_numpy()
-    labels = cells[label].combine_chunks().dictionary_encode().indices.to_numpy()
-    sizes = np.bincount(labels, weights)
-    result = {"n": int(sizes.sum()), "n_labels": len(sizes), "silhouette": None}
-    if len(sizes) > 1:
-        totals = _distance_totals(centroids, weights, variances, labels)
-        own = (np.arange(len(labels)), labels)
-        within = totals[own] / (sizes[labels] - 1).clip(1)
-        totals[own] = np.inf
-        between = (totals / sizes).min(axis=1)
-        larger = np.maximum(within, between)
-        scored = (sizes[labels] > 1) & (larger > 0)
-        scores = (between - within)[scored] / larger[scored]
-        result["silhouette"] = weights[scored] @ scores / sizes.sum()
-    yield result
+    points = points.withColumn(label, F.col(quote(label)).cast("string"))
+
+    def bracket(unfinished: DataFrame | None, number: int) -> DataFrame:
+        rows, finer = points, REFINEMENT**number
+        if number and by:
+            rows = attach(points, unfinished.select(*by), by)
+        grid = widths if widths and not number else grid_widths(rows, features, by, finer)
+        cells = grid_cells(rows, features, [*by, label], grid)
+        split = partial(_split_labels, label, FIRST_PARTS * finer)
+        parts = materialize(solve_groups(cells, by, split, _PARTS_SCHEMA, heavy=True))
+        means = (F.expr(f"sum({end}) / sum(n) AS {end}") for end in ("low", "estimate", "high"))
+        return (
+            _score_rows(rows, parts, features, label, by)
+            .groupBy(*by, "n_labels")
+            .agg(F.sum("n").alias("n"), *means)
+            .selectExpr("*", f"high - low <= {2 * tolerance}D AS converged")
+        )
+
+    value = f"least(greatest(estimate, high - {tolerance}D), low + {tolerance}D)"
+    return until_converged(bracket, None, by, max_passes).selectExpr(
+        *by, "n", "n_labels", f"IF(n_labels > 1, {value}, NULL) AS silhouette"
+    )
+
+
+def _score_rows(
+    rows: DataFrame, parts: DataFrame, features: Sequence[str], label: str, by: Sequence[str]
+) -> DataFrame:
+    """Sums of scores for each slice of a group's distinct rows, which meets a copy of its parts."""
+    distinct = rows.groupBy(*map(quote, rows.columns)).agg(F.count("*").alias("_copies"))
+    dealt = f"int(pmod(xxhash64({', '.join(map(quote, features))}), _slices)) AS _slice"
+    slices = attach(distinct, parts.select(*by, "_slices"), by).selectExpr("*", dealt)
+    copies = parts.selectExpr("*", "explode(sequence(0, _slices - 1)) AS _slice")
+    score = partial(_score_slice, list(features), label)
+    return solve_pairs(slices, copies, [*by, "_slice"], score, _SUMS_SCHEMA)
+
+
+def _split_labels(label: str, budget: int, cells: pa.Table) -> Iterator[dict]:
+    """Halve the parts that loosen the bounds most, along their widest feature, up to ``budget``."""
+    cells, centroids, weights = read_cells(cells, decimals=None)
+    labels = cells[label].combine_chunks().dictionary_encode()
+    parts = owners = labels.indices.to_numpy()
+    shares = weights / np.bincount(owners, weights)[owners]
+    remoteness = ((centroids - np.median(centroids, axis=0)) ** 2).sum(axis=1)
+    remoteness += np.median(remoteness)
+
+    def mean(values: np.ndarray) -> np.ndarray:
+        return np.bincount(parts, weights * values) / np.bincount(parts, weights)
+
+    while True:
+        centres = np.column_stack([mean(column) for column in centroids.T])
+        offsets = centroids - centres[parts]
+        spreads = np.column_stack([mean(column) for column in offsets.T**2])
+        variances = spreads.sum(axis=1) + mean(cells["variance"].to_numpy())
+        slack = np.bincount(parts, shares) * variances / np.sqrt(mean(remoteness) + 1e-300)
+        slack *= np.bincount(parts) > 1
+        chosen = np.zeros(len(centres), bool)
+        chosen[np.argsort(-slack, kind="stable")[: max(budget - len(centres), 0)]] = True
+        chosen &= slack > slack.max() / 4
+        upper = chosen[parts] & (offsets[np.arange(len(parts)), spreads.argmax(axis=1)[parts]] > 0)
+        finer = np.unique(2 * parts + upper, return_inverse=True)[1]
+        if finer.max() == parts.max():
+            break
+        parts = finer
+    yield {
+        "_slices": int(weights.sum() // ROWS_PER_SLICE) + 1,
+        "_labels": labels.dictionary.to_pylist(),
+        "_owners": owners[np.unique(parts, return_index=True)[1]],
+        "_weights": np.bincount(parts, weights),
+        "_centres": centres.ravel(),
+        "_variances": variances,
+    }
+
+
+def _score_slice(
+    features: list[str], label: str, rows: pa.Table, parts: pa.Table
+) -> Iterator[dict]:
+    owners, weights, centres, variances = (
+        parts[name][0].values.to_numpy()
+        for name in ("_owners", "_weights", "_centres", "_variances")
+    )
+    numbers = {name: number for number, name in enumerate(parts["_labels"][0].as_py())}
+    own = np.array([numbers[name] for name in rows[label].to_pylist()])
+    points = np.column_stack([rows[name].to_numpy() for name in features])
+    members = np.eye(len(numbers))[owners] * weights[:, None]
+    sizes, copies = members.sum(axis=0), rows["_copies"].to_numpy()
+
+    totals = _distance_totals(points, centres.reshape(-1, len(features)), variances, members)
+    within = totals[:, np.arange(len(own)), own] / (sizes[own] - 1).clip(1)
+    between = np.where(np.eye(len(sizes), dtype=bool)[own], 1e300, totals / sizes).min(axis=2)
+    # A score rises with the distance between and falls with that within, so opposite bounds meet.
+    within = within[::-1]
+    larger = np.maximum(within, between)
+    scored = (sizes[own] > 1) & (larger > 1e-12 * np.abs(points).max(axis=1))
+    sums = scored * (between - within) / np.where(scored, larger, 1) @ copies
+    yield {"n": copies.sum(), "n_labels": len(sizes)} | dict(zip(("low", "estimate", "high"), sums))
 
 
 def _distance_totals(
-    centroids: np.ndarray, weights: np.ndarray, variances: np.ndarray, labels: np.ndarray
+    points: np.ndarray, centres: np.ndarray, variances: np.ndarray, members: np.ndarray
 ) -> np.ndarray:
-    """For a typical point of each cell, its summed distance to the points of each label."""
-    parts = _split_labels(centroids, weights, labels)
-    part_weights = np.bincount(parts, weights)
-    centres = _part_means(parts, weights, centroids)
-    scatter = variances + ((centroids - centres[parts]) ** 2).sum(axis=1)
-    part_variances = np.bincount(parts, weights * scatter) / part_weights
-    by_label = np.zeros((len(centres), labels.max() + 1))
-    by_label[parts, labels] = part_weights[parts]
-
-    # Only the spread across the line between two centroids lengthens the mean distance.
-    across = 1 - 1 / centroids.shape[1]
-    totals = []
-    for start in range(0, len(centroids), _CELLS_PER_BLOCK):
-        block = slice(start, start + _CELLS_PER_BLOCK)
-        lengths = (centroids[block] ** 2).sum(axis=1)[:, None] + (centres**2).sum(axis=1)
-        squares = (lengths * (1 - 1e-14) - 2 * centroids[block] @ centres.T).clip(0)
-        squares += across * (variances[block, None] + part_variances)
-        totals.append(np.sqrt(squares.round(24)) @ by_label)
-    return np.vstack(totals)
-
-
-def _split_labels(centroids: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Number the cells by part, halving every part along its widest feature a few times."""
-    if len(labels) <= MAX_PARTS:
-        return np.arange(len(labels))
-    parts, count = labels, 0
-    while count < parts.max() + 1 < MAX_PARTS * 0.7:
-        count = parts.max() + 1
-        offsets = centroids - _part_means(parts, weights, centroids)[parts]
-        widest = _part_means(parts, weights, offsets**2).argmax(axis=1)
-        upper = offsets[np.arange(len(parts)), widest[parts]] > 0
-        parts = np.unique(2 * parts + upper, return_inverse=True)[1]
-    return parts
-
-
-def _part_means(parts: np.ndarray, weights: np.ndarray, values: np.ndarray) -> np.ndarray:
-    sums = np.column_stack([np.bincount(parts, weights * column) for column in values.T])
-    return sums / np.bincount(parts, weights)[:, None]
+    """Each point's summed distance to each label: a lower bound, an estimate and an upper bound."""
+    origin = np.median(centres, axis=0)
+    points, centres = points - origin, centres - origin
+    left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
+    right = np.vstack([-2 * centres.T, np.ones(len(centres)), (centres**2).sum(axis=1)])
+    lower, upper = [], []
+    for block in np.array_split(left, len(left) * len(centres) // _DISTANCES_PER_BLOCK + 1):
+        squares = np.abs(block @ right)
+        lower.append(np.sqrt(squares) @ members)
+        squares += variances
+        upper.append(np.sqrt(squares, out=squares) @ members)
+    lower, upper = np.vstack(lower), np.vstack(upper)
+    # Only the spread across the line from a point to a centroid lengthens the mean distance.
+    return np.array([lower, upper - (upper - lower) / points.shape[1], upper])

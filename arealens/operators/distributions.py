@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from arealens.functions.numeric import equal_width_bin_sql, finite_sql
 from arealens.functions.sql import quote
 from arealens.operators.cleaning import complete_cases
+from arealens.operators.order_statistics import quantile_edges
 from arealens.operators.reshape import melt_numbered, name_at_sql, name_columns
-from arealens.operators.summaries import quartiles, value_moments
+from arealens.operators.summaries import MOMENTS, quartiles, value_moments
 from arealens.runtime.lookups import attach, join_groups, materialize
 from arealens.runtime.tasks import reduce_chunks
 
@@ -22,8 +23,9 @@ WHISKER_IQRS = 1.5
 # A value this close to a fence is on it, whichever way the fence was rounded.
 FENCE_TOLERANCE = 1e-9
 # Density kernels are summed over slices of this part of a bandwidth, out to this many bandwidths.
-SLICES_PER_BANDWIDTH = 10
+SLICES_PER_BANDWIDTH = 16
 KERNEL_REACH = 8
+_BANDWIDTH = "std * pow(n, -0.2D)"
 
 # Sturges' rule, or the Freedman-Diaconis rule capped at twice the square-root rule if that is more.
 _STURGES = "length(bin(n - 1)) + 1"
@@ -80,17 +82,20 @@ def histogram(
 
 
 def box_stats(
-    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), known: DataFrame | None = None
+    df: DataFrame,
+    cols: Sequence[str],
+    by: Sequence[str] = (),
+    known: DataFrame | None = None,
+    moments: Sequence[str] = ("n", "mean"),
 ) -> DataFrame:
-    """Per group and ``column_name``: ``n``, ``mean``, quartiles, whiskers and ``n_outliers``.
+    """Per group and ``column_name``: chosen ``moments``, quartiles, whiskers and ``n_outliers``.
 
     A whisker ends at the last value within its fence, and never inside the box.
     """
     keys = [*by, "_column"]
     inside = f"value BETWEEN fence_low - {FENCE_TOLERANCE} AND fence_high + {FENCE_TOLERANCE}"
     stats = [
-        "count(value) AS n",
-        "avg(value) AS mean",
+        *(f"{MOMENTS[name]} AS {name}" for name in moments),
         "max(q25) AS q25",
         "max(q50) AS q50",
         "max(q75) AS q75",
@@ -119,9 +124,7 @@ def outliers(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
 def kde(df: DataFrame, col: str, by: Sequence[str] = (), grid: int = 200) -> DataFrame:
     """Each group's Gaussian ``density`` on one grid that spans the values of all groups.
 
-    The ``bandwidth`` follows Scott's rule, so constant groups have no curve. Values are first
-    averaged in slices far narrower than the bandwidth. That moves the curve by about a
-    thousandth of its peak at most, and makes the cost of the kernels independent of the rows.
+    The ``bandwidth`` follows Scott's rule, so constant groups have no curve.
     """
     keys = [*by, "_column"]
     values = melt_numbered(df, by, [col]).where("value IS NOT NULL")
@@ -129,11 +132,36 @@ def kde(df: DataFrame, col: str, by: Sequence[str] = (), grid: int = 200) -> Dat
     span = moments.selectExpr(
         "min(min_value) AS _start", f"(max(max_value) - min(min_value)) / {grid - 1} AS _step"
     )
-    curves = materialize(
-        attach(moments.where("std > 0"), span, ()).selectExpr(
-            *keys, "n", "std * pow(n, -0.2D) AS bandwidth", "_start", "_step"
-        )
+    return _density_curves(values, attach(moments, span, ()), keys, grid).drop("_column")
+
+
+def column_densities(
+    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), grid: int = 200, margin: str = "3"
+) -> DataFrame:
+    """:func:`kde` of every ``column_name`` in the same two scans, each curve on its own grid.
+
+    A grid spans the values and ``margin`` bandwidths to either side, an expression over ``by``.
+    """
+    keys = [*by, "_column"]
+    values = melt_numbered(df, by, cols).where("value IS NOT NULL")
+    layout = value_moments(values, keys).selectExpr(
+        "*",
+        f"min_value - ({margin}) * {_BANDWIDTH} AS _start",
+        f"(max_value + ({margin}) * {_BANDWIDTH} - _start) / {grid - 1} AS _step",
     )
+    return name_columns(_density_curves(values, layout, keys, grid), cols)
+
+
+def _density_curves(
+    values: DataFrame, layout: DataFrame, keys: Sequence[str], grid: int
+) -> DataFrame:
+    """Sum the kernels over slices far narrower than the bandwidth.
+
+    That moves a curve by under a thousandth of its peak, and makes the cost of the kernels
+    independent of the rows.
+    """
+    figures = "n", f"{_BANDWIDTH} AS bandwidth", "_start", "_step"
+    curves = materialize(layout.where("std > 0").selectExpr(*keys, *figures))
     slices = (
         attach(values, curves, keys)
         .groupBy(
@@ -153,7 +181,7 @@ def kde(df: DataFrame, col: str, by: Sequence[str] = (), grid: int = 200) -> Dat
         .groupBy(*curves.columns, "_place")
         .agg(F.sum("_mass").alias("_mass"))
         .selectExpr(
-            *by,
+            *keys,
             "int(_place + 1) AS grid_no",
             "_start + _place * _step AS grid_value",
             "n",
@@ -211,6 +239,34 @@ def pair_grid(
     )
 
 
+def scatter_grid(
+    df: DataFrame, x: str, y: str, axes: DataFrame, bins: int, by: Sequence[str]
+) -> DataFrame:
+    """Count each group's rows in the cells ``x_bin``, ``y_bin`` of shared :func:`scatter_axes`."""
+    cells = [
+        F.expr(f"{equal_width_bin_sql(quote(col), f'{axis}_lo', f'{axis}_hi', bins)} AS {axis}_bin")
+        for axis, col in zip("xy", (x, y))
+    ]
+    shared, marks = [key for key in axes.columns if key in by], axes.drop(*by).columns
+    return (
+        attach(complete_cases(df, [x, y]), axes, shared)
+        .groupBy(*by, *cells, *marks)
+        .agg(F.count("*").alias("n_rows"))
+        .select(*by, "x_bin", "y_bin", "n_rows", *marks)
+    )
+
+
+def scatter_axes(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
+    """Each group's ``x_lo``, ``x_hi`` and ``x_median``, and the same for ``y``."""
+    edges = quantile_edges(melt_numbered(df, by, [x, y]), "value", [0, 1, 0.5], [*by, "_column"])
+    marks = (
+        f"max(quantiles[{i}]) FILTER (WHERE _column = {column}) AS {axis}_{mark}"
+        for column, axis in enumerate("xy")
+        for i, mark in enumerate(("lo", "hi", "median"))
+    )
+    return edges.groupBy(*by).agg(*map(F.expr, marks))
+
+
 def _count_cells(
     pairs: Sequence[tuple[int, int]], bins: int, positions: np.ndarray
 ) -> dict[str, np.ndarray]:

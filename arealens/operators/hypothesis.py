@@ -16,6 +16,7 @@ from arealens.functions.labels import stars
 from arealens.functions.numeric import variance_sql
 from arealens.functions.sql import quote
 from arealens.operators.reshape import melt_numbered, name_columns
+from arealens.runtime.lookups import attach, materialize
 
 # Pairwise tests compare categories. More labels than this means the column is not one.
 MAX_LABELS = 1_000
@@ -25,11 +26,12 @@ TOO_FEW = "too few obs"
 def group_moments(
     df: DataFrame, group: str, outcomes: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per ``outcome`` and ``label``: ``n`` values, their ``mean`` and centred ``squares``."""
+    """Per ``outcome`` and ``label``: ``n_rows``, ``n`` values, ``mean`` and centred ``squares``."""
     moments = (
         melt_numbered(df.where(f"{quote(group)} IS NOT NULL"), [*by, group], outcomes)
         .groupBy(*by, "_column", F.col(group).alias("label"))
         .agg(
+            F.expr("count(*) AS n_rows"),
             F.expr("count(value) AS n"),
             F.expr("IF(min(value) = max(value), min(value), avg(value)) AS mean"),
             F.expr(f"count(value) * {variance_sql('value', ddof=0)} AS squares"),
@@ -38,18 +40,16 @@ def group_moments(
     return name_columns(moments, outcomes, "outcome")
 
 
-def variance_components(
-    df: DataFrame, group: str, outcomes: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Per ``outcome``: ``n``, ``n_groups``, ``between_squares`` and ``within_squares``."""
-    keys = [*by, "outcome"]
-    family = Window.partitionBy(*keys)
-    grand_mean = F.try_divide(F.expr("sum(n * mean)").over(family), F.sum("n").over(family))
+def variance_components(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Reduce :func:`group_moments` to each ``outcome``'s ``n``, ``n_groups``, ``grand_mean``,
+    ``between_squares`` and ``within_squares``. There may be any number of labels.
+    """
+    keys, moments = [*by, "outcome"], materialize(moments)
+    grand = moments.groupBy(*keys).agg(F.expr("try_divide(sum(n * mean), sum(n)) AS grand_mean"))
     between = "sum(n * pow(mean - grand_mean, 2)) * int(min(mean) < max(mean))"
     return (
-        group_moments(df, group, outcomes, by)
-        .withColumn("grand_mean", grand_mean)
-        .groupBy(*keys)
+        attach(moments, grand, keys)
+        .groupBy(*keys, "grand_mean")
         .agg(
             F.expr("sum(n) AS n"),
             F.expr("int(count(mean)) AS n_groups"),
@@ -64,9 +64,14 @@ def anova(df: DataFrame, group: str, outcomes: Sequence[str], by: Sequence[str]
 
     The test is undefined with fewer than two labels or no variation within them.
     """
+    return anova_of_moments(group_moments(df, group, outcomes, by), by)
+
+
+def anova_of_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`anova` from :func:`group_moments`."""
     f_stat = "try_divide(between_squares * (n - n_groups), within_squares * (n_groups - 1))"
     return (
-        variance_components(df, group, outcomes, by)
+        variance_components(moments, by)
         .selectExpr(*by, "outcome", "n", "n_groups", f"{f_stat} AS f_stat")
         .withColumn("p_value", f_tail("f_stat", "n_groups - 1", "n - n_groups"))
         .withColumn("sig", stars("p_value"))
@@ -75,7 +80,12 @@ def anova(df: DataFrame, group: str, outcomes: Sequence[str], by: Sequence[str]
 
 def pairwise_student(df: DataFrame, group: str, outcome: str, by: Sequence[str] = ()) -> DataFrame:
     """Student's pooled-variance test for each pair of labels, also those without a value."""
-    pairs = group_pairs(group_moments(df, group, [outcome], by), [*by, "outcome"])
+    return student_of_moments(group_moments(df, group, [outcome], by), by)
+
+
+def student_of_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`pairwise_student` from the :func:`group_moments` of one outcome."""
+    pairs = group_pairs(moments, [*by, "outcome"])
     tests = _t_tests(pairs, by, equal_var=True, min_n=1)
     return tests.withColumn("sig", stars("p_value")).drop("outcome")
 

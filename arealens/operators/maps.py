@@ -9,12 +9,21 @@ from pyspark.sql import functions as F
 
 from arealens.functions.numeric import finite_sql
 from arealens.functions.sql import array, quote
+from arealens.operators.joins import key_counts
 from arealens.operators.scaling import minmax
+from arealens.runtime.lookups import salted_join
 
 
 def join_boundaries(outlines: DataFrame, df: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Each row with each outline of its key. Unmatched rows and null keys are dropped."""
-    return df.join(outlines, list(on))
+    """Each row with each outline of its key. Unmatched rows and null keys are dropped.
+
+    A key that repeats on both sides yields far more than it reads, which adaptive execution cannot
+    foresee. So the products are counted first, from the key columns, and large ones are salted.
+    """
+    df, outlines = (side.dropna(subset=list(on)) for side in (df, outlines))
+    loads = key_counts(df, outlines, on).selectExpr(*on, "double(n_left) * n_right AS _load")
+    whole_row = f"xxhash64({', '.join(map(quote, df.columns))})"
+    return salted_join(df, outlines, on, loads, spread_by=whole_row)
 
 
 def map_layer(
@@ -27,8 +36,7 @@ def map_layer(
     """:func:`join_boundaries` with a colour scale from 0 to 1 over each group's drawn rows.
 
     ``scaled`` maps measures to the names of their scales. The extremes are found from one row per
-    key on either side, so the outlines are read and shuffled only once. That one join is a plain
-    equi-join of two scans, whose hot keys adaptive execution splits.
+    key on either side, so the outlines are read and shuffled only once.
     """
     ends = array(
         f"struct({', '.join(f'{end}({finite_sql(col)}) AS {quote(col)}' for col in scaled)})"
@@ -40,4 +48,4 @@ def map_layer(
         .join(outlines.select(*on).distinct(), list(on), "left_semi")
         .select(*by, F.inline("_ends"))
     )
-    return join_boundaries(outlines, minmax(df, scaled, by, over=drawn), on)
+    return minmax(join_boundaries(outlines, df, on), scaled, by, over=drawn)

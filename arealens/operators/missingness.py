@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.numeric import equal_width_bin_sql, finite_sql
@@ -22,12 +22,26 @@ def missing_summary(df: DataFrame, only_missing: bool = True, top: int | None =
     """Rank the columns by their gaps: ``sort_no``, ``total_rows``, ``n_missing``, ``pct_missing``
     and ``n_non_null``. Ties go by name; ``top`` keeps the worst ones.
     """
+    summary = rank_gaps(df.agg(*gap_counts(df)), df.columns)
+    summary = summary.where("n_missing > 0") if only_missing else summary
+    return summary if top is None else summary.where(f"sort_no <= {top}")
+
+
+def gap_counts(df: DataFrame) -> list[Column]:
+    """The aggregates behind :func:`missing_summary`, for a job to add to a scan that it has."""
+    present = (f"count_if({gap} = 0) AS _present{i}" for i, gap in enumerate(_gaps(df).values()))
+    return [F.expr("count(*) AS n_rows"), *map(F.expr, present)]
+
+
+def rank_gaps(counts: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Total the :func:`gap_counts` of any groups into a summary of all the table's ``cols``."""
     ranked = array(
-        f"named_struct('n_non_null', count_if({gap} = 0), 'column_name', {literal(col)})"
-        for col, gap in _gaps(df).items()
+        f"named_struct('n_non_null', coalesce(sum(_present{i}), 0), 'column_name', {literal(col)})"
+        for i, col in enumerate(cols)
     )
-    summary = (
-        df.selectExpr("count(*) AS total_rows", f"sort_array({ranked}) AS ranked")
+    totals = "coalesce(sum(n_rows), 0) AS total_rows", f"sort_array({ranked}) AS ranked"
+    return (
+        counts.selectExpr(*totals)
         .selectExpr("total_rows", "posexplode(ranked) AS (place, entry)")
         .selectExpr(
             "entry.column_name",
@@ -38,8 +52,6 @@ def missing_summary(df: DataFrame, only_missing: bool = True, top: int | None =
             "entry.n_non_null",
         )
     )
-    summary = summary.where("n_missing > 0") if only_missing else summary
-    return summary if top is None else summary.where(f"sort_no <= {top}")
 
 
 def missing_matrix(df: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
@@ -132,10 +144,16 @@ def missing_patterns(df: DataFrame, pattern_cols: Sequence[str] | None = None) -
 def impute(df: DataFrame, text_fill: str = "Unknown", ids: Sequence[str] = ()) -> DataFrame:
     """Fill missing text with ``text_fill`` and missing numbers with their column's exact median.
 
-    Numeric columns outside ``ids`` become doubles, and one without any value stays null.
+    No other cell changes, and a column without any value stays null. A column of whole or decimal
+    numbers becomes double only if it has gaps and doubles hold all its values; if they do not, the
+    median is cast to its type.
     """
-    numbers = columns_of_kind(df, "number", exclude=ids)
-    filled = {col: f"coalesce({finite_sql(col)}, {quote(col + '_median')})" for col in numbers}
+    floats = columns_of_kind(df, "float", exclude=ids)
+    exact = columns_of_kind(df, "number", exclude=[*ids, *floats])
+    filled = {col: f"coalesce({finite_sql(col)}, {quote(col + '_median')})" for col in floats}
+    for col, kind in _types_to_fill(df, exact).items():
+        filled[col] = f"coalesce({quote(col)}, CAST({quote(col + '_median')} AS {kind}))"
+    numbers = list(filled)
     filled |= {
         col: f"coalesce({quote(col)}, {literal(text_fill)})"
         for col in columns_of_kind(df, "text", exclude=ids)
@@ -144,6 +162,22 @@ def impute(df: DataFrame, text_fill: str = "Unknown", ids: Sequence[str] = ()) -
     return replace_columns(rows, filled).select(*map(quote, df.columns))
 
 
+def _types_to_fill(df: DataFrame, cols: Sequence[str]) -> dict[str, str]:
+    """Those of ``cols`` that have gaps, each with a type that holds all of its values."""
+    if not cols:
+        return {}
+    kinds = dict(df.dtypes)
+    choices = (
+        f"""CASE
+            WHEN count({name}) = count(*) THEN NULL
+            WHEN every(try_cast(double({name}) AS {kind}) <=> {name}) THEN 'double'
+            ELSE '{kind}'
+        END"""
+        for name, kind in ((quote(col), kinds[col]) for col in cols)
+    )
+    return {col: kind for col, kind in zip(cols, df.selectExpr(*choices).first()) if kind}
+
+
 def _gaps(df: DataFrame) -> dict[str, str]:
     """For each column, an expression that is 1 where its cell is missing, else 0."""
     floats = columns_of_kind(df, "float")

@@ -18,8 +18,6 @@ from arealens.runtime.lookups import materialize
 from arealens.runtime.storage import stage
 from arealens.runtime.tasks import once
 
-# A column that is not a measure is a category if it has at most this many values.
-MAX_CATEGORIES = 100
 VALUES_LISTED = 10
 HISTOGRAM_BINS = 50
 INTERACTION_BINS = 10
@@ -64,7 +62,8 @@ def profile(
 
     @once
     def linked() -> DataFrame:
-        return materialize(associations(df, measures, _categories(df, [*ids, *measures])))
+        categories = sorted(set(df.columns) - {*ids, *measures})
+        return materialize(associations(df, measures, categories))
 
     return tables | {
         "associations": linked,
@@ -91,13 +90,6 @@ def _variables(df: DataFrame, measures: Sequence[str], frequencies: DataFrame) -
     return describe_all(df, measures, frequencies).join(shapes, "column_name", "left")
 
 
-def _categories(df: DataFrame, exclude: Sequence[str]) -> list[str]:
-    others = [col for col in df.columns if col not in exclude]
-    counts = value_frequencies(df, others).groupBy("column_name").count()
-    few = counts.where(f"count BETWEEN 2 AND {MAX_CATEGORIES}").agg(F.collect_set("column_name"))
-    return sorted(few.first()[0])
-
-
 def _alerts(variables: DataFrame, linked: DataFrame | None = None) -> DataFrame:
     checks = ", ".join(
         f"'{alert}', IF({condition}, double({figure}), NULL)"

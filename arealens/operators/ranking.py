@@ -87,11 +87,18 @@ def sample_n(
     """
     if size < 1:
         raise ValueError("A sample has at least one row.")
-    drawn = split_at_random(df, id_col, [f"least({size}, n) - 1"], by, seed).where("part_no = 1")
     in_order = Window.partitionBy(*by).orderBy(_lot(id_col, seed), id_col)
-    return drawn.withColumns(
+    if by:
+        drawn = split_at_random(df, id_col, [f"least({size}, n) - 1"], by, seed)
+        drawn = drawn.where("part_no = 1")
+    else:
+        # A single scan does, and one spare row shows whether there were more.
+        drawn = df.orderBy(_lot(id_col, seed), id_col).limit(size + 1)
+        drawn = drawn.withColumn("n", F.count("*").over(Window.partitionBy()))
+    numbered = drawn.withColumns(
         {"draw_no": F.row_number().over(in_order), "sampled": F.col("n") > size}
-    ).drop("part_no", "n")
+    )
+    return numbered.where(f"draw_no <= {size}").drop("part_no", "n")
 
 
 def top_k(

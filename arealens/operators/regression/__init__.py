@@ -1,47 +1,56 @@
 """Linear and quantile regression, fitted for all groups at once."""
 
 from arealens.operators.regression.design import INTERCEPT, Design, Factor, design_terms
-from arealens.operators.regression.diagnostics import qq_points, residual_tests, vif
+from arealens.operators.regression.diagnostics import qq_points, residual_tests, vif, vif_of_cells
 from arealens.operators.regression.linear import (
     LinearModel,
+    fit_cells,
     model_ladder,
     ols,
     ols_hc3,
+    ols_of_cells,
     predict,
     robust,
 )
 from arealens.operators.regression.lines import simple_regression
+from arealens.operators.regression.moments import CellMoments, cell_moments
 from arealens.operators.regression.quantile import quantile_regression, quantile_significance
 from arealens.operators.regression.reports import (
     align_models,
     coef_table,
     compare_nested,
     fit_metrics,
+    focus_table,
     nested_f_test,
-    stratified_ols,
 )
 from arealens.operators.regression.validation import (
     assign_folds,
     cross_validate,
     prediction_metrics,
+    validate_folds,
 )
 
 __all__ = [
     "INTERCEPT",
+    "CellMoments",
     "Design",
     "Factor",
     "LinearModel",
     "align_models",
     "assign_folds",
+    "cell_moments",
     "coef_table",
     "compare_nested",
     "cross_validate",
     "design_terms",
+    "fit_cells",
     "fit_metrics",
+    "focus_table",
     "model_ladder",
     "nested_f_test",
     "ols",
     "ols_hc3",
+    "ols_of_cells",
     "predict",
     "prediction_metrics",
     "qq_points",
@@ -50,6 +59,7 @@ __all__ = [
     "residual_tests",
     "robust",
     "simple_regression",
-    "stratified_ols",
+    "validate_folds",
     "vif",
+    "vif_of_cells",
 ]

@@ -70,6 +70,11 @@ class Design:
         sloped = [name for factor in self.factors for name in factor.slopes.values()]
         return list(dict.fromkeys([*self.numeric, *sloped]))
 
+    @property
+    def categories(self) -> list[str]:
+        """The columns of the factors."""
+        return list(dict.fromkeys(factor.column for factor in self.factors))
+
     def terms(self, levels: Sequence[Sequence]) -> dict[str, Term]:
         """The terms after the intercept, by name, given each factor's levels."""
         terms = {name: Term(name) for name in self.numeric}

@@ -14,7 +14,13 @@ from arealens.functions.sql import quote
 from arealens.operators.cleaning import complete_cases
 from arealens.operators.ranking import rank_first
 from arealens.operators.regression.linear import LinearModel, predict
-from arealens.operators.regression.moments import Moments, cell_moments, least_squares, read_cells
+from arealens.operators.regression.moments import (
+    CellMoments,
+    Moments,
+    cell_moments,
+    least_squares,
+    read_cells,
+)
 from arealens.runtime.lookups import attach
 from arealens.runtime.tasks import solve_groups
 
@@ -45,9 +51,15 @@ def vif(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), min_n: int =
     ``vif`` comes from a fit without an intercept, ``vif_centered`` from the textbook fit with one.
     Either is null where its fit leaves no residual.
     """
-    solve = partial(_inflation_factors, list(cols), min_n)
-    schema = "feature string, vif double, vif_centered double"
-    return solve_groups(cell_moments(df, cols, by), by, solve, schema)
+    return vif_of_cells(cell_moments(df, cols, by), cols, by, min_n)
+
+
+def vif_of_cells(
+    cells: CellMoments, cols: Sequence[str], by: Sequence[str] = (), min_n: int = 1
+) -> DataFrame:
+    """:func:`vif` from moments whose keys include ``by``."""
+    solve = partial(_inflation_factors, list(cols), cells.places(cols), min_n)
+    return solve_groups(cells.table, by, solve, "feature string, vif double, vif_centered double")
 
 
 def qq_points(df: DataFrame, model: LinearModel, id_col: str) -> DataFrame:
@@ -130,9 +142,11 @@ def _residual_sums(residuals: DataFrame, id_col: str, by: Sequence[str]) -> Data
     return runs.drop("block", "head", "tail")
 
 
-def _inflation_factors(cols: list[str], min_n: int, rows: pa.Table) -> Iterator[dict]:
-    moments = read_cells(rows).get(())
-    if moments is None or moments.n < min_n:
+def _inflation_factors(
+    cols: list[str], places: list[int], min_n: int, rows: pa.Table
+) -> Iterator[dict]:
+    moments = read_cells(rows)[()].select(places)
+    if moments.n < min_n:
         return
     for place, feature in enumerate(cols):
         ordered = moments.select([*range(place), *range(place + 1, len(cols)), place])

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,11 @@ from arealens.functions.sql import array, literal, quote
 from arealens.operators.cleaning import complete_cases, complete_numbers, is_complete_sql
 from arealens.operators.regression.design import INTERCEPT, Design, Term
 from arealens.operators.regression.moments import (
+    CellMoments,
     Moments,
     cell_moments,
     least_squares,
+    lengths,
     pool,
     read_cells,
 )
@@ -36,6 +39,7 @@ LEVERAGE_TOLERANCE = 1e-9
 # A model is solved in one task, so its factors must be categories rather than identifiers.
 MAX_TERMS = 1_000
 
+_CELLS_PER_MERGE = 256
 _MODEL_SCHEMA = """
     model string, n bigint, design_rank int, terms array<string>, baselines array<string>,
     coef array<double>, std_err array<double>, rss double, ess double, response_mean double,
@@ -86,18 +90,39 @@ def model_ladder(
     Groups with fewer than ``min_n`` such rows are skipped. Collinear designs get the minimum-norm
     solution.
     """
+    widest = Design.covering([Design.of(terms) for terms in designs.values()])
+    declared = [factor.levels_col for factor in widest.factors if factor.levels_col]
+    rows = complete_cases(df, widest.categories) if widest.categories else df
+    keys = list(dict.fromkeys([*by, *widest.categories, *declared]))
+    # Arrow cannot group by arrays, so the lists of levels pass through the tasks as text.
+    rows = rows.withColumns({name: F.to_json(name) for name in declared})
+    cells = cell_moments(rows, [*widest.variables, y], keys)
+    levels = {name: F.from_json(name, df.schema[name].dataType) for name in declared}
+    return fit_cells(replace(cells, table=cells.table.withColumns(levels)), y, designs, by, min_n)
+
+
+def fit_cells(
+    cells: CellMoments,
+    y: str,
+    designs: Mapping[str, Design | Sequence[str]],
+    by: Sequence[str] = (),
+    min_n: int = 1,
+) -> LinearModel:
+    """:func:`model_ladder` from moments whose keys include ``by`` and the factors' columns."""
     designs = {name: Design.of(terms) for name, terms in designs.items()}
     widest = Design.covering(list(designs.values()))
-    variables = [*widest.variables, y]
-    categories = list(dict.fromkeys(factor.column for factor in widest.factors))
-    declared = [factor.levels_col for factor in widest.factors if factor.levels_col]
-    rows = complete_cases(df, categories) if categories else df
-    cells = cell_moments(rows, variables, list(dict.fromkeys([*by, *categories, *declared])))
-    solve = partial(_fit_designs, designs, variables, categories, min_n)
-    table = materialize(solve_groups(cells, by, solve, _MODEL_SCHEMA))
+    solve = partial(_fit_designs, designs, y, cells.variables, widest.categories, min_n)
+    table = materialize(solve_groups(cells.table, by, solve, _MODEL_SCHEMA))
     return LinearModel(table, y, widest, tuple(by), variants=("model",))
 
 
+def ols_of_cells(
+    cells: CellMoments, y: str, terms: Sequence[str], by: Sequence[str] = (), min_n: int = 1
+) -> LinearModel:
+    """:func:`ols` from moments whose keys include ``by``."""
+    return replace(fit_cells(cells, y, {"ols": terms}, by, min_n), variants=())
+
+
 def ols(
     df: DataFrame, y: str, terms: Design | Sequence[str], by: Sequence[str] = (), min_n: int = 1
 ) -> LinearModel:
@@ -207,13 +232,14 @@ def ols_hc3(
 
 def _fit_designs(
     designs: Mapping[str, Design],
-    variables: list[str],
+    y: str,
+    variables: Sequence[str],
     categories: list[str],
     min_n: int,
     rows: pa.Table,
 ) -> Iterator[dict]:
     cells = read_cells(rows, categories)
-    if not cells or sum(cell.n for cell in cells.values()) < min_n:
+    if sum(cell.n for cell in cells.values()) < min_n:
         return
     levels_of_cells = [dict(zip(categories, key)) for key in cells]
     for name, design in designs.items():
@@ -226,17 +252,19 @@ def _fit_designs(
         terms = design.terms(levels)
         if len(terms) > MAX_TERMS:
             raise ValueError(f"Model {name} has {len(terms)} terms; the limit is {MAX_TERMS}.")
-        expand = partial(_expand, [*terms.values(), Term(variables[-1])], variables)
-        parts = map(expand, levels_of_cells, cells.values())
+        expand = partial(_expand, [*terms.values(), Term(y)], variables)
+        total = []
+        for parts in batched(map(expand, levels_of_cells, cells.values()), _CELLS_PER_MERGE):
+            total = [pool([*total, *parts])]
         yield {
             "model": name,
             "terms": [INTERCEPT, *terms],
             "baselines": [str(baseline) for baseline, *_ in levels],
-            **_solve(reduce(lambda total, part: pool([total, part]), parts)),
+            **_solve(*total),
         }
 
 
-def _expand(terms: list[Term], variables: list[str], levels: dict, cell: Moments) -> Moments:
+def _expand(terms: list[Term], variables: Sequence[str], levels: dict, cell: Moments) -> Moments:
     """Turn the moments of a cell's variables into the moments of the terms."""
     matrix, offset = np.zeros((len(terms), len(variables))), np.zeros(len(terms))
     for row, term in enumerate(terms):
@@ -257,7 +285,7 @@ def _solve(moments: Moments) -> dict:
         "n": moments.n,
         "design_rank": fit.rank,
         "coef": fit.coef,
-        "std_err": np.sqrt((fit.root**2).sum(axis=1) * rss / dof) if dof > 0 else [None] * size,
+        "std_err": lengths(fit.root.T) * np.sqrt(rss / dof) if dof > 0 else [None] * size,
         "rss": rss,
         "ess": fit.ess,
         "response_mean": moments.mean[-1],

@@ -1,12 +1,14 @@
-"""Least squares from means and covariances.
+"""Least squares from means and triangular factors.
 
-Spark reduces the rows to centred moments in one scan, with map-side aggregation. What is left for
-NumPy is a matrix as wide as the model, whatever the number of rows.
+Each task reduces its rows to the R of a QR decomposition, and factors are merged by stacking them
+and decomposing again. Unlike covariances this never squares a value, so one wild value costs no
+more digits than it must. What reaches the solver is as wide as the model, whatever the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,92 +16,106 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arealens.functions.sql import array, quote
 from arealens.operators.cleaning import complete_numbers
+from arealens.runtime.lookups import materialize, size_of
+from arealens.runtime.tasks import reduce_chunks, solve_groups
 
-# Relative sizes below which a deviation, or a variance or eigenvalue, is only rounding error.
+# Relative sizes below which a deviation, or a singular value or residual, is only rounding error.
 CONSTANT_TOLERANCE = 1e-13
-RANK_TOLERANCE = 1e-12
+RANK_TOLERANCE = 1e-11
+# Factors that are too many for one task are first merged among this many tasks at a time.
+MERGE_FAN_IN = 64
 
+_PARTIAL_SCHEMA = "_n bigint, _mean array<double>, _factor array<double>"
 
-def cell_moments(df: DataFrame, variables: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Moments of the complete rows of each cell of ``keys``, as one row per variable.
 
-    With the variables set in a ring, each is paired with the half that follows it, which covers
-    every pair. One aggregate over all pairs would outgrow what the JVM compiles.
+@dataclass(frozen=True)
+class CellMoments:
+    """Partial moments of ``variables`` in each cell of some keys, as rows of ``table``.
+
+    Any model of these variables, on any union of the cells, follows without another scan.
     """
-    size = len(variables)
-    steps = range(size // 2 + 1)
-    return (
-        complete_numbers(df, variables, keys)
-        .selectExpr(*map(quote, keys), f"{array(map(quote, variables))} AS _ring")
-        .selectExpr("*", f"explode(sequence(0, {size - 1})) AS _place")
-        .selectExpr("*", *(f"_ring[(_place + {step}) % {size}] AS _at{step}" for step in steps))
-        .groupBy(*keys, "_place")
-        .agg(
-            F.expr("count(*) AS _n"),
-            F.expr("avg(_at0) AS _mean"),
-            F.expr(f"{array(f'covar_pop(_at0, _at{step})' for step in steps)} AS _covariances"),
-        )
-    )
+
+    table: DataFrame
+    variables: tuple[str, ...]
+
+    def places(self, names: Sequence[str]) -> list[int]:
+        """Where the named variables stand in the moments."""
+        return [self.variables.index(name) for name in names]
+
+
+def cell_moments(df: DataFrame, variables: Sequence[str], keys: Sequence[str]) -> CellMoments:
+    """Reduce the rows that are complete in ``variables``, in one scan and without a shuffle."""
+    rows = complete_numbers(df, variables, keys)
+    partials = reduce_chunks(rows, list(keys), variables, _reduce_rows, _PARTIAL_SCHEMA)
+    partials = materialize(partials.withColumn("_task", F.spark_partition_id()))
+    while not size_of(partials).fits_broadcast and partials.where("_task > 0").take(1):
+        merged = partials.withColumn("_task", F.expr(f"int(_task div {MERGE_FAN_IN})"))
+        partials = materialize(solve_groups(merged, [*keys, "_task"], _merge, _PARTIAL_SCHEMA))
+    return CellMoments(partials, tuple(variables))
 
 
 @dataclass(frozen=True)
 class Moments:
-    """Row count, means and centred sums of products of some variables."""
+    """Row count, means, and a ``factor`` whose F'F holds the centred sums of products."""
 
     n: int
     mean: np.ndarray
-    scatter: np.ndarray
+    factor: np.ndarray
 
     def select(self, places: Sequence[int]) -> Moments:
         """The moments of some of the variables, in the given order."""
-        return Moments(self.n, self.mean[places], self.scatter[np.ix_(places, places)])
+        return Moments(self.n, self.mean[places], self.factor[:, places])
 
     def transform(self, matrix: np.ndarray, offset: np.ndarray) -> Moments:
         """The moments of ``matrix @ x + offset``."""
-        return Moments(self.n, matrix @ self.mean + offset, matrix @ self.scatter @ matrix.T)
+        return Moments(self.n, matrix @ self.mean + offset, self.factor @ matrix.T)
 
     def about_zero(self) -> Moments:
         """Raw sums of products, for a fit without an intercept."""
-        raw = self.scatter + self.n * np.outer(self.mean, self.mean)
+        raw = np.vstack([self.factor, self.n**0.5 * self.mean])
         return Moments(self.n, np.zeros_like(self.mean), raw)
 
+    def noise(self) -> np.ndarray:
+        """How much spread each variable can owe to the rounding of its values."""
+        return CONSTANT_TOLERANCE * np.abs(self.mean) * self.n**0.5
+
     def spread(self) -> np.ndarray:
         """The root of each variable's sum of squares; exactly 0 for a constant."""
-        root = np.sqrt(self.scatter.diagonal().clip(0))
-        return np.where(root > CONSTANT_TOLERANCE * np.abs(self.mean) * self.n**0.5, root, 0)
+        root = lengths(self.factor)
+        return np.where(root > self.noise(), root, 0)
 
 
-def read_cells(rows: pa.Table, keys: Sequence[str] = ()) -> dict[tuple, Moments]:
-    """Reassemble rows of :func:`cell_moments` into the moments of each cell of ``keys``.
+def lengths(matrix: np.ndarray) -> np.ndarray:
+    """The Euclidean length of each column, without overflow or underflow on the way."""
+    return np.hypot.reduce(matrix, axis=0, initial=0)
 
-    A group whose moments overflow has no cells, so one absurd value does not fail other groups.
-    """
-    rows = rows.sort_by([(key, "ascending") for key in (*keys, "_place")])
-    size = rows["_place"][-1].as_py() + 1
-    means = rows["_mean"].to_numpy().reshape(-1, size)
-    covariances = np.array(rows["_covariances"].to_pylist()).reshape(len(means), size, -1)
-    place, step = np.indices(covariances.shape[1:])
-    partner = (place + step) % size
-    cells = {}
-    for index, row in enumerate(rows.select([*keys, "_n"]).to_pylist()[::size]):
-        covariance = np.empty((size, size))
-        covariance[place, partner] = covariance[partner, place] = covariances[index]
-        cells[tuple(row[key] for key in keys)] = Moments(
-            row["_n"], means[index], row["_n"] * covariance
-        )
-    usable = all(np.isfinite(cell.about_zero().scatter).all() for cell in cells.values())
-    return cells if usable else {}
+
+def read_cells(rows: pa.Table, keys: Sequence[str] = ()) -> dict[tuple, Moments]:
+    """Pool rows of :func:`cell_moments` into the moments of each cell of ``keys``."""
+    means, factors = (
+        rows[name].combine_chunks().flatten().to_numpy() for name in ("_mean", "_factor")
+    )
+    means = means.reshape(len(rows), -1)
+    factors = factors.reshape(len(rows), -1, means.shape[1])
+    labels, parts = rows.select([*keys, "_n"]).to_pylist(), defaultdict(list)
+    # A fixed order keeps the last digits from depending on which partial arrived first.
+    for row in np.lexsort(means.T):
+        *key, n = labels[row].values()
+        parts[tuple(key)].append(Moments(n, means[row], factors[row]))
+    return {key: pool(cell) for key, cell in parts.items()}
 
 
 def pool(parts: Sequence[Moments]) -> Moments:
     """The moments of the union of disjoint sets of rows."""
+    if len(parts) == 1:
+        return parts[0]
     counts = np.array([part.n for part in parts])
-    means = np.array([part.mean for part in parts])
-    mean = counts @ means / counts.sum()
-    between = (counts * (means - mean).T) @ (means - mean)
-    return Moments(int(counts.sum()), mean, between + sum(part.scatter for part in parts))
+    offsets = np.array([part.mean for part in parts]) - parts[0].mean
+    shift = counts / counts.sum() @ offsets
+    between = np.sqrt(counts)[:, None] * (offsets - shift)
+    stacked = np.vstack([between, *(part.factor for part in parts)])
+    return Moments(int(counts.sum()), parts[0].mean + shift, _triangle(stacked))
 
 
 @dataclass(frozen=True)
@@ -125,26 +141,30 @@ class Fit:
 def least_squares(moments: Moments) -> Fit:
     """Regress the last variable on an intercept and the others.
 
-    The solve runs on the correlation matrix, so units do not affect precision or rank. If the
-    design is collinear, its null space is then projected out in the original units, which gives
-    the minimum-norm solution.
+    The rank comes from the singular values of the centred design with unit columns, so units do
+    not affect it. If the design is collinear, its null space is then projected out in the original
+    units, which gives the minimum-norm solution. Sums that no double can hold raise OverflowError.
     """
     spread = moments.spread()
+    if not (np.isfinite(moments.factor).all() and spread[-1] < np.finfo(float).max ** 0.5):
+        raise OverflowError("The values are too large for a least-squares fit.")
     mean, size = moments.mean[:-1], len(spread) - 1
     varying = np.flatnonzero(spread[:-1])
     scale = spread[varying]
-    values, vectors = np.linalg.eigh(
-        moments.scatter[np.ix_(varying, varying)] / np.outer(scale, scale)
-    )
-    kept = values > RANK_TOLERANCE * values.max(initial=0)
+    basis, values, vectors = np.linalg.svd(moments.factor[:, varying] / scale)
     directions = np.zeros((size, len(varying)))
-    directions[varying] = vectors / scale[:, None]
+    directions[varying] = vectors.T / scale[:, None]
+    values = np.pad(values, (0, len(varying) - len(values)))
+    noise = moments.noise()[:-1] @ np.abs(directions)
+    kept = values > np.maximum(RANK_TOLERANCE * values.max(initial=0), noise)
+    basis = basis[:, np.flatnonzero(kept)]
 
     # Columns of (1, x - mean) @ whitening are orthonormal over the rows.
     whitening = np.zeros((size + 1, kept.sum() + 1))
     whitening[0, 0] = moments.n**-0.5
-    whitening[1:, 1:] = directions[:, kept] / np.sqrt(values[kept])
-    explained = whitening[1:, 1:].T @ moments.scatter[:-1, -1] * (spread[-1] > 0)
+    whitening[1:, 1:] = directions[:, kept] / values[kept]
+    response = moments.factor[:, -1] * (spread[-1] > 0)
+    explained = basis.T @ response
 
     root = whitening.copy()
     root[0] -= mean @ whitening[1:]
@@ -155,10 +175,32 @@ def least_squares(moments: Moments) -> Fit:
         null_space = np.linalg.qr(np.vstack([-mean @ redundant, redundant])[used])[0]
         root[used] -= null_space @ (null_space.T @ root[used])
 
-    total, ess = spread[-1] ** 2, explained @ explained
-    if ess >= (1 - RANK_TOLERANCE) * total:
-        ess = total
-    elif ess <= RANK_TOLERANCE**2 * total:
-        ess = 0.0
+    rounding = max(RANK_TOLERANCE * spread[-1], moments.noise()[-1])
+    rss, ess = (
+        float(length**2) * (length > rounding)
+        for length in map(lengths, (response - basis @ explained, explained))
+    )
     coef = root @ np.r_[moments.n**0.5 * moments.mean[-1], explained]
-    return Fit(coef, root, root @ whitening.T, float(total - ess), float(ess))
+    return Fit(coef, root, root @ whitening.T, rss, ess)
+
+
+def _triangle(matrix: np.ndarray) -> np.ndarray:
+    """The square R with R'R = M'M."""
+    triangle = np.zeros((matrix.shape[1], matrix.shape[1]))
+    triangle[: len(matrix)] = np.linalg.qr(matrix, mode="r")
+    return triangle
+
+
+def _reduce_rows(values: np.ndarray) -> dict[str, np.ndarray]:
+    offsets = values - values[0]
+    shift = offsets.mean(axis=0)
+    return {
+        "_n": np.array([len(values)]),
+        "_mean": (values[0] + shift)[None],
+        "_factor": _triangle(offsets - shift).reshape(1, -1),
+    }
+
+
+def _merge(rows: pa.Table) -> Iterator[dict]:
+    moments = read_cells(rows)[()]
+    yield {"_n": moments.n, "_mean": moments.mean, "_factor": moments.factor.ravel()}

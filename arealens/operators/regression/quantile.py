@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from statistics import NormalDist
 
 import numpy as np
@@ -30,11 +30,10 @@ from arealens.operators.regression.linear import (
     unpacked,
     with_influence,
 )
+from arealens.runtime.iteration import until_converged
 from arealens.runtime.lookups import attach, materialize
 from arealens.runtime.tasks import solve_groups
 
-# In a group of at most this many rows each distinct row is a cell, so one pass is exact.
-MAX_EXACT_ROWS = 2_048
 # Cells per unit of asinh of a residual, and of a z-scored predictor if it is the only one.
 RESIDUAL_RESOLUTION = 8
 PREDICTOR_RESOLUTION = 4
@@ -48,7 +47,7 @@ _STATE_SCHEMA = """
 @dataclass(frozen=True)
 class QuantileModel:
     """One row of ``table`` per group and ``tau``: ``n``, ``coef`` (intercept first), the ``loss``
-    of that line, a ``lower_bound`` on any line's loss, and whether the two have ``converged``.
+    of that line and a ``lower_bound`` on any line's loss. The two have always ``converged``.
     """
 
     table: DataFrame
@@ -63,12 +62,12 @@ def quantile_regression(
     by: Sequence[str] = (),
     start: LinearModel | None = None,
     tolerance: float = 5e-5,
-    max_passes: int = 30,
+    max_passes: int = 60,
 ) -> QuantileModel:
     """Fit each quantile ``tau`` in each group whose design has full rank.
 
-    The loss exceeds the optimum by at most the share ``tolerance``. ``start`` is the least-squares
-    fit of the same model, if the caller already has it.
+    The loss exceeds the optimum by at most the share ``tolerance``, or ConvergenceError is raised.
+    ``start`` is the least-squares fit of the same model, if the caller already has it.
     """
     if not all(0 < tau < 1 for tau in taus):
         raise ValueError("Quantiles lie strictly between 0 and 1.")
@@ -87,17 +86,13 @@ def quantile_regression(
         "double('inf') AS loss",
         "0D AS lower_bound",
     )
-    finished = []
-    for passes_left in reversed(range(max_passes)):
+
+    def step(state: DataFrame, _: int) -> DataFrame:
         state = materialize(state.selectExpr("*", *unpacked("trial", len(terms) + 1)))
         cells = attach(_cells(attach(rows, state, by), y, terms, keys), state, keys)
-        improve = partial(_improve, tolerance, MAX_EXACT_ROWS)
-        result = materialize(solve_groups(cells, keys, improve, _STATE_SCHEMA, heavy=True))
-        finished.append(result.where("converged") if passes_left else result)
-        state = result.where("NOT converged").drop("converged")
-        if not state.take(1):
-            break
-    table = reduce(DataFrame.unionByName, finished)
+        return solve_groups(cells, keys, partial(_improve, tolerance), _STATE_SCHEMA, heavy=True)
+
+    table = until_converged(step, state, keys, max_passes)
     return QuantileModel(
         table.select(*keys, "n", "coef", "loss", "lower_bound", "converged"), start
     )
@@ -160,14 +155,14 @@ def _bandwidths(quartiles: DataFrame, alpha: float) -> DataFrame:
 
 def _cells(rows: DataFrame, y: str, terms: Sequence[str], keys: Sequence[str]) -> DataFrame:
     scores = [f"({quote(term)} - means[{i}]) / sds[{i}]" for i, term in enumerate(terms, start=1)]
-    coordinates = [f"floor(asinh(_residual / band) * {RESIDUAL_RESOLUTION})"] + [
+    # Rows on the line have cells of their own, so that rounding does not decide their side.
+    height = f"floor(asinh(_residual / band) * {RESIDUAL_RESOLUTION})"
+    coordinates = [f"IF(abs(_residual) < 1e-6 * band, 0.5D, {height})"] + [
         f"floor(asinh({score}) * {PREDICTOR_RESOLUTION / len(terms) ** 2}D)" for score in scores
     ]
-    whole_row = ", ".join(map(quote, [*terms, y]))
-    cell = f"IF(n <= {MAX_EXACT_ROWS}, xxhash64({whole_row}), xxhash64({', '.join(coordinates)}))"
     return (
         rows.selectExpr("*", f"{quote(y)} - {linear_sql(terms)} AS _residual")
-        .groupBy(*keys, F.expr(f"{cell} AS _cell"))
+        .groupBy(*keys, F.expr(f"xxhash64({', '.join(coordinates)}) AS _cell"))
         .agg(
             F.expr("count(*) AS _weight"),
             F.expr("avg(_residual) AS _residual"),
@@ -177,7 +172,7 @@ def _cells(rows: DataFrame, y: str, terms: Sequence[str], keys: Sequence[str]) -
     )
 
 
-def _improve(tolerance: float, max_exact_rows: int, cells: pa.Table) -> Iterator[dict]:
+def _improve(tolerance: float, cells: pa.Table) -> Iterator[dict]:
     """Keep the trial line if it is the best so far, and propose the best line for the cells."""
     cells = cells.sort_by("_cell")
     (state,) = cells.slice(0, 1).to_pylist()
@@ -191,10 +186,6 @@ def _improve(tolerance: float, max_exact_rows: int, cells: pa.Table) -> Iterator
     shift, bound = _interior_point(design, target, tau)
     proposal = trial + np.r_[shift[0] - shift[1:] @ (means / sds), shift[1:] / sds]
     loss = cells["_loss"].to_numpy().sum()
-    exact = state["n"] <= max_exact_rows
-    if exact:
-        left = target - design @ shift
-        trial, loss = proposal, left @ (tau - (left < 0))
     if loss < state["loss"]:
         state |= {"coef": trial, "loss": loss}
     else:
@@ -205,7 +196,7 @@ def _improve(tolerance: float, max_exact_rows: int, cells: pa.Table) -> Iterator
         "trial": proposal,
         "band": min(state["band"] / 4, (state["loss"] + rounding) / state["n"] + 1e-300),
         "lower_bound": bound,
-        "converged": bool(exact or state["loss"] - bound <= tolerance * bound + rounding),
+        "converged": bool(state["loss"] - bound <= tolerance * bound + rounding),
     }
 
 

@@ -1,4 +1,4 @@
-"""Tidy tables from fitted models. Apart from the two fitting shortcuts, none reads input rows."""
+"""Tidy tables from fitted models. Apart from the F-test shortcut, none reads input rows."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from arealens.functions.distributions import f_tail, normal_two_sided, t_critical, t_two_sided
 from arealens.functions.sql import array, literal
 from arealens.operators.regression.design import Design
-from arealens.operators.regression.linear import LinearModel, model_ladder, ols, term_sql
+from arealens.operators.regression.linear import LinearModel, model_ladder, term_sql
 from arealens.runtime.lookups import attach
 
 _DOF = "(n - design_rank)"
@@ -123,15 +123,11 @@ def nested_f_test(
     return compare_nested(ladder, {"full": "restricted"}).drop("model")
 
 
-def stratified_ols(
-    df: DataFrame, y: str, terms: Sequence[str], focus: str, by: Sequence[str], min_n: int = 10
-) -> DataFrame:
-    """Fit one model per stratum: ``n``, ``r2``, ``adj_r2``, and ``coef`` and ``p_value`` of the
-    term in ``focus``.
-    """
+def focus_table(model: LinearModel, focus: str) -> DataFrame:
+    """To compare strata: ``n``, ``r2``, ``adj_r2``, and ``coef`` and ``p_value`` of one term."""
     coef, std_err = term_sql("coef", focus), term_sql("std_err", focus)
-    return _with_metrics(ols(df, y, terms, by, min_n)).select(
-        *by,
+    return _with_metrics(model).select(
+        *model.keys,
         "n",
         "r2",
         "adj_r2",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +15,13 @@ from arealens.functions.sql import quote
 from arealens.operators.cleaning import complete_cases
 from arealens.operators.ranking import split_at_random
 from arealens.operators.regression.linear import linear_sql, unpacked
-from arealens.operators.regression.moments import cell_moments, least_squares, pool, read_cells
+from arealens.operators.regression.moments import (
+    CellMoments,
+    cell_moments,
+    least_squares,
+    pool,
+    read_cells,
+)
 from arealens.runtime.expressions import computed_once
 from arealens.runtime.lookups import attach, materialize
 from arealens.runtime.tasks import solve_groups
@@ -77,13 +84,22 @@ def cross_validate(
 
 
 def validate_folds(
-    df: DataFrame, y: str, terms: Sequence[str], by: Sequence[str] = ()
+    df: DataFrame,
+    y: str,
+    terms: Sequence[str],
+    by: Sequence[str] = (),
+    min_n: int = 1,
+    cells: CellMoments | None = None,
 ) -> CrossValidation:
-    """:func:`cross_validate` with the caller's own whole-number ``fold`` column."""
+    """:func:`cross_validate` with the caller's own whole-number ``fold`` column.
+
+    ``cells`` are the moments of these rows by group and fold, if the caller already has them.
+    """
     keys = [*by, "fold"]
     rows = complete_cases(df, [*terms, y, "fold"])
-    cells = cell_moments(rows, [*terms, y], keys)
-    models = solve_groups(cells, by, _fit_without_each_fold, "fold int, coef array<double>")
+    cells = cells or cell_moments(rows, [*terms, y], keys)
+    fit = partial(_fit_without_each_fold, cells.places([*terms, y]), min_n)
+    models = solve_groups(cells.table, by, fit, "fold int, coef array<double>")
     lines = attach(rows, models.selectExpr(*keys, *unpacked("coef", len(terms) + 1)), keys)
     predicted = lines.selectExpr(*map(quote, df.columns), f"{linear_sql(terms)} AS prediction")
     predictions = computed_once(predicted, "prediction")
@@ -113,8 +129,10 @@ def prediction_metrics(df: DataFrame, y: str, prediction: str, by: Sequence[str]
     )
 
 
-def _fit_without_each_fold(rows: pa.Table) -> Iterator[dict]:
-    cells = read_cells(rows, ["fold"])
+def _fit_without_each_fold(places: list[int], min_n: int, rows: pa.Table) -> Iterator[dict]:
+    cells = {fold: cell.select(places) for fold, cell in read_cells(rows, ["fold"]).items()}
+    if sum(cell.n for cell in cells.values()) < min_n:
+        return
     for held_out in cells:
         if training := [moments for fold, moments in cells.items() if fold != held_out]:
             yield {"fold": held_out[0], "coef": least_squares(pool(training)).coef}

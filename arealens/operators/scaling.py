@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.numeric import finite_sql, min_max_scale, variance_sql
-from arealens.functions.sql import quote
+from arealens.functions.sql import literal, quote
+from arealens.operators.hypothesis import variance_components
 from arealens.operators.summaries import group_means
 from arealens.runtime.expressions import computed_once
 from arealens.runtime.lookups import attach, materialize
@@ -75,19 +76,22 @@ def minmax_profile(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
     return minmax(means, {col: f"{col}_norm" for col in cols})
 
 
-def pressure_profile(
-    df: DataFrame, groups: Sequence[str], cols: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """How far each label of each column of ``groups`` lies from the average of its ``by`` group.
+def pressure_profile(moments: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """How far each ``label`` of ``hypothesis.group_moments`` lies from the average of its group.
 
-    Gives ``split_by``, ``group_label``, ``n_rows`` and, as ``<col>_std``, the mean z-score under
-    the sample deviation, which is null where there is no spread.
+    Gives ``n_rows`` and, as ``<col>_std``, the mean z-score under the sample deviation, which is
+    null where there is no spread.
     """
-    scores = [f"{col}_std" for col in cols]
-    labelled = zscore(df, cols, by, ddof=1, constant=None).unpivot(
-        [*by, *scores], list(groups), "split_by", "group_label"
+    moments = materialize(moments)
+    spread = "sqrt(try_divide(between_squares + within_squares, n - 1)) AS sd"
+    overall = variance_components(moments, by).selectExpr(*by, "outcome", "grand_mean", spread)
+    scores = (
+        f"max(try_divide(mean - grand_mean, sd)) FILTER (WHERE outcome = {literal(col)}) "
+        f"AS {quote(col + '_std')}"
+        for col in cols
     )
-    return group_means(labelled, scores, [*by, "split_by", "group_label"])
+    labels = attach(moments, overall, [*by, "outcome"]).groupBy(*by, "label", "n_rows")
+    return labels.agg(*map(F.expr, scores))
 
 
 def combined_pressure(df: DataFrame, raw: str, standardized: str) -> DataFrame:

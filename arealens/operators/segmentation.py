@@ -96,15 +96,16 @@ def quadrant_shares(
     by: Sequence[str] = (),
     median_by: Sequence[str] = (),
     names: Sequence[str] = QUADRANTS,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Count each group's rows in the four quadrants around the medians of ``x`` and ``y``.
 
     High is strictly above the median. Each median covers all values of its own column within
     ``median_by``, a part of ``by``; only rows with both values are counted. ``names`` are in the
     order of ``QUADRANTS``. Gives ``quadrant``, ``n_rows``, ``pct``, ``x_median`` and ``y_median``,
-    with empty quadrants included.
+    with empty quadrants included. ``known`` holds both medians, if the caller already has them.
     """
-    centre = medians(df, [x, y], median_by).toDF(*median_by, "x_median", "y_median")
+    centre = (known or medians(df, [x, y], median_by)).toDF(*median_by, "x_median", "y_median")
     high_x, high_y = f"({quote(x)} > x_median)", f"({quote(y)} > y_median)"
     tests = [
         f"{high_x} AND {high_y}",

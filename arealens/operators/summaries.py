@@ -11,7 +11,17 @@ from arealens.functions.numeric import finite_sql, variance_sql
 from arealens.functions.sql import array, literal, quote
 from arealens.operators.order_statistics import quantile_edges
 from arealens.operators.reshape import melt_numbered, name_columns
-from arealens.runtime.lookups import join_groups
+from arealens.runtime.lookups import attach, join_groups, materialize
+
+# Aggregates of a melted value.
+MOMENTS = {
+    "n": "count(value)",
+    "missing_pct": "100 * count_if(value IS NULL) / count(*)",
+    "mean": "avg(value)",
+    "std": f"sqrt({variance_sql('value', ddof=1)})",
+    "min_value": "min(value)",
+    "max_value": "max(value)",
+}
 
 
 def row_counts(
@@ -27,8 +37,10 @@ def row_counts(
 def value_counts(df: DataFrame, col: str, by: Sequence[str] = (), dropna: bool = True) -> DataFrame:
     """The data of a pie chart: ``n_rows`` for each label of a category, and its ``pct``."""
     rows = df.where(f"{quote(col)} IS NOT NULL") if dropna else df
-    total = F.sum("n_rows").over(Window.partitionBy(*by))
-    return row_counts(rows, by=[*by, col]).withColumn("pct", 100 * F.col("n_rows") / total)
+    counts = materialize(row_counts(rows, by=[*by, col]))
+    totals = counts.groupBy(*by).agg(F.sum("n_rows").alias("_total"))
+    share = "100 * n_rows / _total AS pct"
+    return attach(counts, totals, by).selectExpr("* EXCEPT (_total)", share)
 
 
 def per_column(
@@ -93,15 +105,7 @@ def describe(
 
 def value_moments(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """The single-pass part of :func:`describe`, for melted values. It also works on a stream."""
-    stats = [
-        "count(value) AS n",
-        "100 * count_if(value IS NULL) / count(*) AS missing_pct",
-        "avg(value) AS mean",
-        f"sqrt({variance_sql('value', ddof=1)}) AS std",
-        "min(value) AS min_value",
-        "max(value) AS max_value",
-    ]
-    return values.groupBy(*by).agg(*map(F.expr, stats))
+    return values.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in MOMENTS.items()))
 
 
 def column_summary(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
@@ -112,16 +116,22 @@ def column_summary(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame
 
 
 def group_summary(
-    df: DataFrame, cols: Sequence[str], key: str, by: Sequence[str] = ()
+    moments: DataFrame, middles: DataFrame, cols: Sequence[str], key: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``<col>_mean``, ``_median`` and sample ``_std``, and ``n_keyed``: the rows with a ``key``."""
-    stats = [f"count({quote(key)}) AS n_keyed"]
-    for col in cols:
-        stats.append(f"avg({finite_sql(col)}) AS {quote(col + '_mean')}")
-        stats.append(f"sqrt({variance_sql(finite_sql(col), ddof=1)}) AS {quote(col + '_std')}")
-    moments = df.groupBy(*by).agg(*map(F.expr, stats))
+    """``<col>_mean``, ``_median`` and sample ``_std``, and ``n_keyed``: the values of ``key``.
+
+    Takes ``hypothesis.group_moments`` of ``cols`` and ``key``, and :func:`quartiles` of ``cols``.
+    """
+    stats, halves = [f"max(n) FILTER (WHERE outcome = {literal(key)}) AS n_keyed"], []
+    for place, col in enumerate(cols):
+        own = f"FILTER (WHERE outcome = {literal(col)})"
+        stats.append(f"max(mean) {own} AS {quote(col + '_mean')}")
+        stats.append(f"max(sqrt(try_divide(squares, n - 1))) {own} AS {quote(col + '_std')}")
+        halves.append(f"max(q50) FILTER (WHERE _column = {place}) AS {quote(col + '_median')}")
+    wide = moments.groupBy(*by).agg(*map(F.expr, stats))
+    joined = join_groups(wide, middles.groupBy(*by).agg(*map(F.expr, halves)), by, "left")
     names = [quote(f"{col}_{stat}") for col in cols for stat in ("mean", "median", "std")]
-    return join_groups(moments, medians(df, cols, by), by, "left").select(*by, *names, "n_keyed")
+    return joined.select(*by, *names, "n_keyed")
 
 
 def tier_summary(
@@ -134,15 +144,10 @@ def tier_summary(
     )
 
 
-def ranked_means(df: DataFrame, group: str, col: str, by: Sequence[str] = ()) -> DataFrame:
-    """Rank the labels of a category by descending ``mean``, with ``n`` and ``rank_no``.
+def ranked_means(means: DataFrame, group: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``rank_no`` to a table with one ``mean`` per label of a category, the highest first.
 
     Means that agree to nine decimals tie and go by label, so summation order never decides.
     """
-    value = finite_sql(col)
     order = Window.partitionBy(*by).orderBy(F.round("mean", 9).desc_nulls_last(), group)
-    return (
-        df.groupBy(*by, group)
-        .agg(F.expr(f"count({value}) AS n"), F.expr(f"avg({value}) AS mean"))
-        .withColumn("rank_no", F.row_number().over(order))
-    )
+    return means.withColumn("rank_no", F.row_number().over(order))

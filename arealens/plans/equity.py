@@ -1,20 +1,22 @@
 """Do rent burden, commutes and transit access differ by income and race?
 
-Unless it says otherwise, each function takes the rows of ``cohorts.segment``.
+An argument named ``segmented`` holds the rows of ``cohorts.segment``. ``moments`` and ``cells`` are
+small summaries of those rows, which several tables of a study share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.numeric import sum_shares
 from arealens.operators import hypothesis, regression, summaries
-from arealens.operators.cleaning import is_complete_sql, round_numeric
-from arealens.operators.distributions import box_stats
-from arealens.operators.regression import Design, Factor, LinearModel
+from arealens.operators.cleaning import complete_cases, is_complete_sql, round_numeric
+from arealens.operators.distributions import box_stats, scatter_axes, scatter_grid
+from arealens.operators.regression import CellMoments, Design, Factor, LinearModel
 from arealens.operators.regression.linear import term_sql
 from arealens.operators.regression.reports import FIT_METRICS
 from arealens.operators.regression.validation import CrossValidation
@@ -39,6 +41,7 @@ from arealens.runtime.tasks import concurrently, once
 from arealens.sources.sinks import write_bundle
 
 OUTCOMES = (BURDEN, COMMUTE, LONG_COMMUTE, TRANSIT)
+TRANSIT_MEASURES = (TRANSIT, "pct_transit")
 DISPARITY_OUTCOMES = (BURDEN, COMMUTE, "pct_car")
 
 CONTROLS = ("pct_car", TRANSIT, "total_pop")
@@ -49,31 +52,71 @@ STANDARDIZED_TERMS = (COMMUTE, "pct_car", TRANSIT, LONG_COMMUTE)
 INTERACTION = "commute_x_lowincome"
 _POOLED = Design((COMMUTE, "low_income", INTERACTION, *CONTROLS), (Factor(METRO, "metro"),))
 POOLED_DESIGNS = {"linear": _POOLED, "quadratic": _POOLED.plus(*COMMUTE_SQUARED)}
+_PRODUCTS = {**COMMUTE_SQUARED, INTERACTION: (COMMUTE, "low_income")}
+_BY_SPLIT = (METRO, "split_by")
 
 FOLDS = 3
 SUMMARY_DIGITS = 3
 MIN_DISPARITY_STRATUM = 5
 
 
-def group_summary(segmented: DataFrame) -> DataFrame:
+def outcome_moments(
+    segmented: DataFrame, outcomes: Sequence[str] = (*OUTCOMES, "coded")
+) -> DataFrame:
+    """The moments of each group, from which its summary, tests, pressure and rank all follow.
+
+    The outcome ``coded`` has a value wherever the area has a code.
+    """
+    rows = segmented.selectExpr("*", "IF(zcta5ce IS NULL, NULL, 1D) AS coded")
+    rows = by_grouping(rows, outcomes)
+    return materialize(hypothesis.group_moments(rows, "group_label", outcomes, _BY_SPLIT))
+
+
+def group_quartiles(segmented: DataFrame, measures: Sequence[str] = OUTCOMES) -> DataFrame:
+    """The quartiles of each group, with the measures numbered."""
+    return materialize(summaries.quartiles(by_grouping(segmented, measures), measures, BY_GROUP))
+
+
+def group_summary(moments: DataFrame, quartiles: DataFrame) -> DataFrame:
     """Mean, median and deviation of the outcomes in each group, with its number of coded areas."""
-    rows = by_grouping(segmented, [*OUTCOMES, "zcta5ce"])
-    summary = summaries.group_summary(rows, OUTCOMES, "zcta5ce", BY_GROUP)
+    moments = moments.withColumnRenamed("label", "group_label")
+    summary = summaries.group_summary(moments, quartiles, OUTCOMES, "coded", BY_GROUP)
     return summary.withColumnRenamed("n_keyed", "n_zctas")
 
 
-def group_anova(segmented: DataFrame) -> DataFrame:
+def group_anova(moments: DataFrame) -> DataFrame:
     """Whether each outcome differs between the groups of a metro, for both groupings."""
-    rows = by_grouping(segmented, OUTCOMES)
-    return hypothesis.anova(rows, "group_label", OUTCOMES, [METRO, "split_by"])
+    return hypothesis.anova_of_moments(moments, _BY_SPLIT).where(F.col("outcome").isin(*OUTCOMES))
+
 
+def burden_t_tests(moments: DataFrame) -> DataFrame:
+    """Student's tests of rent burden between each metro's demographic categories."""
+    burdens = moments.where(f"split_by = '{CATEGORY}' AND outcome = '{BURDEN}'")
+    return hypothesis.student_of_moments(burdens, BY_METRO)
 
-def group_pressure(segmented: DataFrame) -> DataFrame:
+
+def group_pressure(moments: DataFrame) -> DataFrame:
     """How many standard deviations each group's burden and commute lie from its metro's mean."""
-    profile = pressure_profile(segmented, cohorts.GROUPINGS, [BURDEN, COMMUTE], BY_METRO)
+    profile = pressure_profile(moments, [BURDEN, COMMUTE], _BY_SPLIT)
     return profile.toDF(*BY_GROUP, "n_areas", "rent_zscore", "commute_zscore")
 
 
+def long_commute_ranking(moments: DataFrame) -> DataFrame:
+    """Each metro's groups in order of their mean share of long commutes."""
+    means = moments.where(f"outcome = '{LONG_COMMUTE}'").select(*_BY_SPLIT, "label", "n", "mean")
+    ranked = summaries.ranked_means(means, "label", _BY_SPLIT)
+    return ranked.toDF(*BY_GROUP, "n", "mean_long_commute", "rank_no")
+
+
+def tradeoff_grid(segmented: DataFrame, bins: int = 20) -> DataFrame:
+    """Each group's areas on a grid of commute and burden, whose axes are those of its metro."""
+    axes = scatter_axes(segmented, COMMUTE, BURDEN, BY_METRO)
+    rows = by_grouping(segmented, [COMMUTE, BURDEN])
+    grid = scatter_grid(rows, COMMUTE, BURDEN, axes, bins, BY_GROUP)
+    marks = (f"{axis}_{mark}" for axis in ("commute", "rent") for mark in ("lo", "hi", "median"))
+    return grid.toDF(*BY_GROUP, "commute_bin", "rent_bin", "n_areas", *marks)
+
+
 def group_quadrants(segmented: DataFrame) -> DataFrame:
     """Each group's pressure quadrants around the medians of its own metro."""
     rows = by_grouping(segmented, [BURDEN, COMMUTE])
@@ -81,17 +124,10 @@ def group_quadrants(segmented: DataFrame) -> DataFrame:
     return shares.drop("commute_median", "rent_median")
 
 
-def transit_boxes(segmented: DataFrame) -> DataFrame:
+def transit_boxes(segmented: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
     """Box statistics of transit density and transit use for each group that has any."""
-    measures = [TRANSIT, "pct_transit"]
-    return box_stats(by_grouping(segmented, measures), measures, BY_GROUP).where("n > 0")
-
-
-def long_commute_ranking(segmented: DataFrame) -> DataFrame:
-    """Each metro's groups in order of their mean share of long commutes."""
-    rows = by_grouping(segmented, [LONG_COMMUTE])
-    ranked = summaries.ranked_means(rows, "group_label", LONG_COMMUTE, [METRO, "split_by"])
-    return ranked.withColumnRenamed("mean", "mean_long_commute")
+    rows = by_grouping(segmented, TRANSIT_MEASURES)
+    return box_stats(rows, TRANSIT_MEASURES, BY_GROUP, quartiles).where("n > 0")
 
 
 def baseline_rows(areas: DataFrame) -> DataFrame:
@@ -104,14 +140,22 @@ def baseline_model(areas: DataFrame) -> LinearModel:
     return regression.ols(baseline_rows(areas), BURDEN, BASELINE_TERMS, BY_METRO, MIN_MODEL_ROWS)
 
 
-def pooled_models(
-    segmented: DataFrame, names: Sequence[str] = tuple(POOLED_DESIGNS)
-) -> LinearModel:
+def model_rows(segmented: DataFrame) -> DataFrame:
+    """The rows that every model of rent burden here uses, with the products among its terms."""
+    return regression.design_terms(complete_cases(segmented, [BURDEN, *LINEAR_TERMS]), _PRODUCTS)
+
+
+def model_cells(rows: DataFrame, keys: Sequence[str] = ()) -> CellMoments:
+    """One scan of :func:`model_rows` for all models, by metro and any further ``keys``."""
+    variables = [*POOLED_DESIGNS["quadratic"].variables, BURDEN]
+    return regression.cell_moments(rows, variables, [METRO, *keys])
+
+
+def pooled_models(cells: CellMoments, names: Sequence[str] = tuple(POOLED_DESIGNS)) -> LinearModel:
     """The named models over all metros, each also ``_restricted`` to one commute slope."""
     designs = {name: POOLED_DESIGNS[name] for name in names}
     designs |= {f"{name}_restricted": POOLED_DESIGNS[name].minus(INTERACTION) for name in names}
-    products = {**COMMUTE_SQUARED, INTERACTION: (COMMUTE, "low_income")}
-    return regression.model_ladder(regression.design_terms(segmented, products), BURDEN, designs)
+    return regression.fit_cells(cells, BURDEN, designs)
 
 
 def pooled_coefficients(pooled: LinearModel) -> DataFrame:
@@ -127,11 +171,24 @@ def interaction_tests(pooled: LinearModel) -> DataFrame:
     return regression.compare_nested(pooled, pairs).where("df_full IS NOT NULL")
 
 
-def stratified_models(segmented: DataFrame, min_n: int = MIN_MODEL_ROWS) -> DataFrame:
-    """The commute effect on rent burden, fitted separately in each group."""
-    rows = by_grouping(segmented, [BURDEN, *LINEAR_TERMS])
-    fits = regression.stratified_ols(rows, BURDEN, LINEAR_TERMS, COMMUTE, BY_GROUP, min_n)
-    return fits.withColumnsRenamed({"coef": "commute_coef", "p_value": "commute_pvalue"})
+def stratified_models(cells: CellMoments, min_n: int = MIN_MODEL_ROWS) -> LinearModel:
+    """Rent burden fitted separately in each group, from cells that are keyed by both groupings."""
+    moments = [name for name in cells.table.columns if name.startswith("_")]
+    groups = replace(cells, table=by_grouping(cells.table, moments))
+    return regression.ols_of_cells(groups, BURDEN, LINEAR_TERMS, BY_GROUP, min_n)
+
+
+def commute_effects(strata: LinearModel) -> DataFrame:
+    """The fit and the commute effect of each of :func:`stratified_models`."""
+    effects = regression.focus_table(strata, COMMUTE)
+    return effects.withColumnsRenamed({"coef": "commute_coef", "p_value": "commute_pvalue"})
+
+
+def raw_coefficients(strata: LinearModel) -> DataFrame:
+    """All coefficients of :func:`stratified_models` as a group-by-term grid."""
+    names = ["intercept", "commute_coef", *(f"{term}_coef" for term in CONTROLS)]
+    coefficients = (f"coef[{place}] AS {name}" for place, name in enumerate(names))
+    return strata.table.selectExpr(*BY_GROUP, "n", *coefficients)
 
 
 def skipped_strata(segmented: DataFrame, min_n: int = MIN_MODEL_ROWS) -> DataFrame:
@@ -198,16 +255,27 @@ def run_equity_study(
     """Segment the areas, test and model the differences, publish it all; return the key findings.
 
     The published findings also carry each metro's cross-validated error. ``category`` replaces
-    the majority label, for example by ``labels.plurality_label``.
+    the majority label, for example by ``labels.plurality_label``. All group figures come from one
+    aggregate and one search for quartiles, and all models and folds from one set of moments.
     """
-    segmented = once(lambda: cohorts.segment(areas, category=category))
-    pooled = once(lambda: pooled_models(segmented(), ["linear"]))
-    baseline = once(lambda: baseline_model(areas))
-    anova = once(lambda: materialize(group_anova(segmented())))
+    segmented = cohorts.segment(areas, category=category)
+    moments = once(lambda: outcome_moments(segmented))
+    # The last outcome is the first transit measure, so one more measure covers the boxes too.
+    quartiles = once(lambda: group_quartiles(segmented, [*OUTCOMES, *TRANSIT_MEASURES[1:]]))
+    renumbered = F.col("_column") - OUTCOMES.index(TRANSIT)
+    folded = once(lambda: regression.assign_folds(model_rows(segmented), FOLDS, ROW_ID, BY_METRO))
+    cells = once(lambda: model_cells(folded(), [*cohorts.GROUPINGS, "fold"]))
+    pooled = once(lambda: pooled_models(cells(), ["linear"]))
+    baseline = once(lambda: _baseline_of(cells()))
+    strata = once(lambda: stratified_models(cells()))
+    anova = once(lambda: materialize(group_anova(moments())))
 
     def report() -> DataFrame:
         errors = {name: name for name in ("rmse_mean", "rmse_std")}
-        stability = _as_findings(cross_validation(areas).summary(), BY_METRO, errors)
+        validation = regression.validate_folds(
+            folded(), BURDEN, LINEAR_TERMS, BY_METRO, MIN_MODEL_ROWS, cells()
+        )
+        stability = _as_findings(validation.summary(), BY_METRO, errors)
         findings = key_findings(pooled(), baseline(), anova())
         return findings.unionByName(stability.withColumn("section", F.lit("cross_validation")))
 
@@ -217,14 +285,17 @@ def run_equity_study(
         "interaction_test": lambda: interaction_tests(pooled()),
         "baseline_coefficients": lambda: regression.coef_table(baseline(), ["n", "r2", "adj_r2"]),
         "anova.csv": anova,
-        "group_summary.csv": lambda: round_numeric(group_summary(segmented()), SUMMARY_DIGITS),
-        "burden_t_tests": lambda: hypothesis.pairwise_student(
-            segmented(), CATEGORY, BURDEN, BY_METRO
+        "group_summary.csv": lambda: round_numeric(
+            group_summary(moments(), quartiles()), SUMMARY_DIGITS
+        ),
+        "burden_t_tests": lambda: burden_t_tests(moments()),
+        "stratified_models": lambda: commute_effects(strata()),
+        "stratified_coefficients": lambda: raw_coefficients(strata()),
+        "group_pressure": lambda: group_pressure(moments()),
+        "transit_boxes": lambda: transit_boxes(
+            segmented, quartiles().withColumn("_column", renumbered)
         ),
-        "stratified_models": lambda: stratified_models(segmented()),
-        "group_pressure": lambda: group_pressure(segmented()),
-        "transit_boxes": lambda: transit_boxes(segmented()),
-        "long_commutes": lambda: long_commute_ranking(segmented()),
+        "long_commutes": lambda: long_commute_ranking(moments()),
     }
     write_bundle(areas.sparkSession, tables, output_dir)
     return key_findings(pooled(), baseline(), anova())
@@ -236,7 +307,8 @@ def run_disparity_study(areas: DataFrame, output_dir: str) -> DataFrame:
     """
     edges = once(lambda: cohorts.income_edges(areas))
     segmented = once(lambda: cohorts.segment(areas, edges()))
-    pooled = once(lambda: pooled_models(segmented(), ["quadratic"]))
+    cells = once(lambda: model_cells(model_rows(segmented()), cohorts.GROUPINGS))
+    pooled = once(lambda: pooled_models(cells(), ["quadratic"]))
 
     @once
     def welch_tests() -> DataFrame:
@@ -254,16 +326,22 @@ def run_disparity_study(areas: DataFrame, output_dir: str) -> DataFrame:
         "income_thresholds": lambda: cohorts.income_thresholds(edges()),
         "standardized_coefficients": lambda: standardized_coefficients(segmented()),
         "baseline_coefficients": lambda: regression.coef_table(
-            baseline_model(areas), ["n", "r2", "adj_r2"]
+            _baseline_of(cells()), ["n", "r2", "adj_r2"]
         ),
         "pooled_coefficients": lambda: pooled_coefficients(pooled()),
         "interaction_test": lambda: interaction_tests(pooled()),
-        "stratified_models": lambda: stratified_models(segmented(), MIN_DISPARITY_STRATUM),
+        "stratified_models": lambda: commute_effects(
+            stratified_models(cells(), MIN_DISPARITY_STRATUM)
+        ),
     }
     write_bundle(areas.sparkSession, tables, output_dir)
     return welch_tests()
 
 
+def _baseline_of(cells: CellMoments) -> LinearModel:
+    return regression.ols_of_cells(cells, BURDEN, BASELINE_TERMS, BY_METRO, MIN_MODEL_ROWS)
+
+
 def _as_findings(table: DataFrame, by: Sequence[str], figures: dict[str, str]) -> DataFrame:
     # Without keys, the aggregate keeps the figures as nulls when there was nothing to fit.
     template = "{} AS {}" if by else "max({}) AS {}"

@@ -5,11 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from arealens.operators.cleaning import clean, complete_cases, null_non_finite, present
+from arealens.functions.labels import abbreviate, percent_text, slug, title_case
+from arealens.functions.numeric import finite_sql
+from arealens.operators.cleaning import (
+    clean,
+    complete_cases,
+    null_non_finite,
+    present,
+    select_present,
+)
 from arealens.operators.correlation import corr_matrix, mean_abs_corr
-from arealens.operators.distributions import box_stats, histogram, kde, pair_grid
-from arealens.operators.missingness import missing_matrix, missing_summary
+from arealens.operators.distributions import box_stats, column_densities, histogram, kde, pair_grid
+from arealens.operators.missingness import gap_counts, missing_matrix, rank_gaps
 from arealens.operators.profile_report import profile
 from arealens.operators.profiling import column_diagnostics, describe_all
 from arealens.operators.ranking import sample_n
@@ -18,6 +27,7 @@ from arealens.operators.regression import (
     coef_table,
     fit_metrics,
     ols,
+    predict,
     qq_points,
     residual_tests,
     simple_regression,
@@ -25,7 +35,7 @@ from arealens.operators.regression import (
 from arealens.operators.reshape import with_overall
 from arealens.operators.scaling import minmax_profile
 from arealens.operators.segmentation import quadrant_shares
-from arealens.operators.summaries import column_summary, describe, row_counts
+from arealens.operators.summaries import MOMENTS, column_summary, quartiles
 from arealens.plans.columns import (
     BURDEN,
     BY_METRO,
@@ -57,11 +67,15 @@ TRADEOFF_MEASURES = (BURDEN, COMMUTE, "long45_share", "long60_share", "zori", TR
 PAIR_PLOT_MEASURES = (*CORE_MEASURES, "pct_rent_burden_30", "pct_rent_burden_50")
 EXPLORATORY_TERMS = (COMMUTE, TRANSIT, "zori")
 
+_SUMMARY_COLUMNS = "column_name n missing_pct mean std min_value q25 q50 q75 max_value".split()
+_BOX_COLUMNS = "column_name n mean q25 q50 q75 whisker_low whisker_high n_outliers".split()
+
 
 def pair_plot_sample(areas: DataFrame) -> DataFrame:
     """Few enough points per metro to draw, from the rows that have any core measure."""
     measures = present(areas, NARROW_MEASURES)
-    candidates = complete_cases(areas.select(METRO, ROW_ID, *measures), measures, how="all")
+    rows = select_present(areas, [METRO, ROW_ID, *NARROW_MEASURES])
+    candidates = complete_cases(rows, measures, how="all")
     drawn = sample_n(candidates, PAIR_PLOT_ROWS, ROW_ID, BY_METRO)
     return null_non_finite(drawn).select(METRO, "draw_no", "sampled", ROW_ID, *measures)
 
@@ -72,15 +86,29 @@ def trend_lines(areas: DataFrame, predictors: Sequence[str] = (COMMUTE, TRANSIT)
 
 
 def pressure_quadrants(
-    areas: DataFrame, by: Sequence[str] = BY_METRO, median_by: Sequence[str] = ()
+    areas: DataFrame,
+    by: Sequence[str] = BY_METRO,
+    median_by: Sequence[str] = (),
+    medians: DataFrame | None = None,
 ) -> DataFrame:
     """The share of areas with a high rent burden, a long commute, both or neither."""
-    shares = quadrant_shares(areas, COMMUTE, BURDEN, by, median_by, PRESSURE_QUADRANTS)
+    shares = quadrant_shares(areas, COMMUTE, BURDEN, by, median_by, PRESSURE_QUADRANTS, medians)
     return shares.withColumnsRenamed(
         {"n_rows": "n_areas", "x_median": "commute_median", "y_median": "rent_median"}
     )
 
 
+def quadrant_captions(quadrants: DataFrame, metros: DataFrame | None) -> DataFrame:
+    """The texts of each metro's quadrant chart: a file name, a heading and a caption."""
+    return with_metro_names(quadrants, metros).select(
+        METRO,
+        "quadrant",
+        slug("metro_name").alias("chart_name"),
+        title_case("quadrant").alias("heading"),
+        F.concat_ws(": ", abbreviate("metro_name"), percent_text("pct")).alias("caption"),
+    )
+
+
 def exploratory_model(areas: DataFrame) -> LinearModel:
     """Rent burden on commute time, transit and rent level over all metros, as far as delivered.
 
@@ -91,11 +119,25 @@ def exploratory_model(areas: DataFrame) -> LinearModel:
     return ols(rows, BURDEN, present(rows, EXPLORATORY_TERMS), min_n=MIN_MODEL_ROWS)
 
 
+def measure_densities(areas: DataFrame, model: LinearModel | None = None) -> DataFrame:
+    """The density of each plotted measure per metro and overall, and of the model's ``residual``.
+
+    A metro's curve is for a pair plot and runs out past its values. The overall curves, under a
+    null metro, lie on histograms and end with them.
+    """
+    series, rows = present(areas, PAIR_PLOT_MEASURES), with_overall(areas, METRO)
+    if model and {BURDEN, COMMUTE} <= set(series):
+        rows = predict(rows, model.where("rss > 0"), "left")
+        rows = rows.withColumn("residual", F.expr(f"IF({METRO} IS NULL, residual, NULL)"))
+        series.append("residual")
+    return column_densities(rows, series, BY_METRO, margin=f"IF({METRO} IS NULL, 0, 3)")
+
+
 def run_exploratory_study(areas: DataFrame, output_dir: str) -> DataFrame:
     """Publish the combined table, a sample profile, distributions, slopes, correlations and the
     checks of the exploratory model, whose coefficients are returned.
 
-    Analyses whose columns the table lacks are skipped.
+    Analyses whose columns the table lacks are skipped, and their tables of earlier runs emptied.
     """
     spark = areas.sparkSession
     areas = clean(areas, SEGMENT_SPEC)
@@ -104,22 +146,22 @@ def run_exploratory_study(areas: DataFrame, output_dir: str) -> DataFrame:
         "combined.csv": lambda: null_non_finite(areas),
         "diagnostics.csv": lambda: column_diagnostics(areas),
     }
-    if measures := present(areas, CORE_MEASURES):
-        correlations = once(lambda: materialize(corr_matrix(areas, measures)))
-        tables |= {
-            "correlations": correlations,
-            "mean_abs_correlation": lambda: mean_abs_corr(correlations()),
-            "pair_plot_points": lambda: pair_plot_sample(areas),
-        }
-    if BURDEN in areas.columns:
-        tables |= {
-            "burden_summary": lambda: column_summary(with_overall(areas, METRO), BURDEN, BY_METRO),
-            "burden_histogram": lambda: histogram(areas, [BURDEN], BURDEN_BINS),
-            "burden_boxes": lambda: box_stats(areas, [BURDEN], BY_METRO),
-        }
-    if {BURDEN, COMMUTE} <= set(areas.columns):
-        tables["commute_slopes.csv"] = lambda: trend_lines(areas, [COMMUTE])
-        tables |= _model_checks(areas, model)
+    measures = present(areas, CORE_MEASURES)
+    correlations = once(lambda: materialize(corr_matrix(areas, measures)))
+    of_measures = {
+        "correlations": correlations,
+        "mean_abs_correlation": lambda: mean_abs_corr(correlations()),
+        "pair_plots": lambda: pair_grid(areas, measures, by=BY_METRO),
+        "densities": lambda: measure_densities(areas, model()),
+    }
+    of_burden = {
+        "burden_summary": lambda: column_summary(with_overall(areas, METRO), BURDEN, BY_METRO),
+        "burden_histogram": lambda: histogram(areas, [BURDEN], BURDEN_BINS),
+        "burden_boxes": lambda: box_stats(areas, [BURDEN], BY_METRO),
+    }
+    of_model = {"commute_slopes.csv": lambda: trend_lines(areas, [COMMUTE])}
+    tables |= _only_if(bool(measures), of_measures) | _only_if(BURDEN in measures, of_burden)
+    tables |= _only_if({BURDEN, COMMUTE} <= set(measures), of_model | _model_checks(areas, model))
     concurrently(
         spark,
         lambda: _profile_sample(areas, f"{output_dir}/sample_profile"),
@@ -142,32 +184,61 @@ def run_profile_study(areas: DataFrame, metros: DataFrame | None, output_dir: st
         "histograms": lambda: histogram(stacked, measures, BURDEN_BINS),
         "correlations": lambda: corr_matrix(stacked, measures),
         "pair_plots": lambda: pair_grid(stacked, present(stacked, PAIR_PLOT_MEASURES), by=BY_METRO),
+        "densities": lambda: measure_densities(stacked),
     }
-    if shares and BURDEN in measures:
-        tables["burden_by_race"] = lambda: pair_grid(stacked, shares, BURDEN_BINS, against=BURDEN)
-    if COMMUTE in measures:
-        tables["commute_density"] = lambda: kde(stacked, COMMUTE, BY_METRO)
+    by_race = {"burden_by_race": lambda: pair_grid(stacked, shares, BURDEN_BINS, against=BURDEN)}
+    ridges = {"commute_density": lambda: kde(stacked, COMMUTE, BY_METRO)}
+    tables |= _only_if(bool(shares) and BURDEN in measures, by_race)
+    tables |= _only_if(COMMUTE in measures, ridges)
     write_bundle(areas.sparkSession, tables, output_dir)
     return columns()
 
 
 def run_tradeoff_study(areas: DataFrame, output_dir: str) -> DataFrame:
-    """Ask whether long commutes buy lower rents; return each metro's pressure quadrants."""
-    quadrants = once(lambda: materialize(pressure_quadrants(areas)))
+    """Ask whether long commutes buy lower rents; return each metro's pressure quadrants.
+
+    One search for quartiles serves the summary, the boxes and the quadrants, and one aggregate the
+    row counts, the gaps and the radar.
+    """
+    measures, radar = present(areas, NARROW_MEASURES), present(areas, RADAR_MEASURES)
+    # Every measure over all metros, and the burden once more within its metro.
+    entries = [f"string(NULL), '{name}', double({name})" for name in measures]
+    entries.append(f"{METRO}, '{BURDEN}', double({BURDEN})")
+    keys = [METRO, "measure"]
+    series = areas.selectExpr(f"stack({len(entries)}, {', '.join(entries)})").toDF(*keys, "x")
+    known = once(lambda: materialize(quartiles(series, ["x"], keys)))
+    means = [F.expr(f"avg({finite_sql(name)}) AS {name}") for name in radar]
+    totals = once(lambda: materialize(areas.groupBy(METRO).agg(*gap_counts(areas), *means)))
+
+    @once
+    def boxes() -> DataFrame:
+        stats = box_stats(series, ["x"], keys, known(), list(MOMENTS)).drop("column_name")
+        return materialize(stats.withColumnRenamed("measure", "column_name"))
+
+    @once
+    def quadrants() -> DataFrame:
+        picks = (f"max(q50) FILTER (WHERE measure = '{name}')" for name in (COMMUTE, BURDEN))
+        medians = known().where(f"{METRO} IS NULL").selectExpr(*picks)
+        return materialize(pressure_quadrants(areas, medians=medians))
+
     tables = {
         "quadrants": quadrants,
-        "row_counts": lambda: row_counts(areas, by=BY_METRO),
-        "summary": lambda: describe(areas, present(areas, NARROW_MEASURES)),
-        "missing": lambda: missing_summary(areas),
+        "row_counts": lambda: totals().select(METRO, "n_rows"),
+        "summary": lambda: boxes().where(f"{METRO} IS NULL").select(*_SUMMARY_COLUMNS),
+        "missing": lambda: rank_gaps(totals(), areas.columns).where("n_missing > 0"),
         "correlations": lambda: corr_matrix(areas, present(areas, TRADEOFF_MEASURES)),
-        "burden_boxes": lambda: box_stats(areas, [BURDEN], BY_METRO),
+        "burden_boxes": lambda: boxes().where(f"{METRO} IS NOT NULL").select(METRO, *_BOX_COLUMNS),
         "trend_lines": lambda: trend_lines(areas, present(areas, [COMMUTE, TRANSIT])),
-        "radar": lambda: minmax_profile(areas, METRO, present(areas, RADAR_MEASURES)),
+        "radar": lambda: minmax_profile(totals(), METRO, radar),
     }
     write_bundle(areas.sparkSession, tables, output_dir)
     return quadrants()
 
 
+def _only_if(possible: bool, tables: Tables) -> Tables:
+    return tables if possible else dict.fromkeys(tables)
+
+
 def _profile_sample(areas: DataFrame, output_dir: str) -> None:
     sample = materialize(sample_n(areas, PROFILE_SAMPLE_ROWS, ROW_ID).drop("draw_no", "sampled"))
     tables = profile(sample, [ROW_ID, "district_id"], minimal=True)

@@ -6,6 +6,8 @@ that of its commute, so it reflects what the place is like rather than noise in
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from arealens.operators import regression
 from arealens.operators.cleaning import complete_cases, is_complete_sql
 from arealens.operators.correlation import corr_matrix
 from arealens.operators.ranking import top_k
-from arealens.operators.regression import LinearModel
+from arealens.operators.regression import CellMoments, LinearModel
 from arealens.operators.regression.linear import linear_sql, term_sql, unpacked
 from arealens.operators.regression.quantile import QuantileModel
 from arealens.operators.regression.validation import CrossValidation
@@ -36,6 +38,7 @@ from arealens.plans.columns import (
 )
 from arealens.runtime.expressions import computed_once
 from arealens.runtime.lookups import attach, join_groups, materialize
+from arealens.runtime.storage import stage
 from arealens.runtime.tasks import concurrently, once
 from arealens.sources.sinks import write_bundle
 
@@ -78,6 +81,28 @@ def cross_validation(areas: DataFrame) -> CrossValidation:
     )
 
 
+def validated_model(
+    areas: DataFrame,
+) -> tuple[CellMoments, LinearModel, Callable[[], CrossValidation]]:
+    """Moments by fold, :func:`burden_model` from them, and a step that finishes its validation."""
+    rows = model_rows(areas)
+    folded = regression.assign_folds(rows, FOLDS, ROW_ID, BY_METRO, min_n=MIN_MODEL_ROWS)
+    cells = regression.cell_moments(folded, [*TERMS, BURDEN], [METRO, "fold"])
+    validate = once(lambda: regression.validate_folds(folded, BURDEN, TERMS, BY_METRO, cells=cells))
+    return cells, regression.ols_of_cells(cells, BURDEN, TERMS, BY_METRO), validate
+
+
+def model_metrics(burden: LinearModel, validation: CrossValidation, line: LinearModel) -> DataFrame:
+    """The fit of both models in each metro, with the mean held-out errors of the first."""
+    errors = (F.avg(name).alias(f"cv_{name}_mean") for name in ("rmse", "mae", "r2"))
+    held_out = validation.folds.groupBy(METRO).agg(*errors)
+    fits = {
+        "RentBurdenModel": join_groups(regression.fit_metrics(burden), held_out, BY_METRO),
+        "ACI_OLS": regression.fit_metrics(line),
+    }
+    return union_tagged(fits, "model").selectExpr(METRO, "model", f"* EXCEPT ({METRO}, model)")
+
+
 def index_parameters(model: LinearModel) -> DataFrame:
     """All that scoring needs, per metro. The fit already knows the mean and spread of its
     predictions, so standardizing them costs no scan.
@@ -182,38 +207,32 @@ def run_pressure_study(areas: DataFrame, metros: DataFrame | None, output_dir: s
     ``rows`` holds the data and the predictions, with one subfolder per metro. Read whole they are
     the combined tables, so the rows are written only once. ``by_metro`` holds each metro's models
     and checks, and ``combined`` the summary, the metrics and the figures that pool all metros.
+
+    The model, its folds and the variance inflation share one set of moments. The narrow table of
+    predictions is stored once, and all later figures read that rather than score the areas again.
     """
     spark = areas.sparkSession
-    model = burden_model(areas)
-    indexed = indexed_areas(areas, model)
-    tiered = once(lambda: with_tiers(indexed))
-    summary = once(lambda: materialize(pressure_summary(tiered())))
+    cells, model, validation = validated_model(areas)
+    tiered = with_tiers(indexed_areas(areas, model))
+    identity = [METRO, ROW_ID, "district_id", "zcta5ce"]
+    indexed = stage(tiered.select(*identity, *map(finite, REPORTED), TIER))
+    summary = once(lambda: materialize(pressure_summary(indexed)))
     line = once(lambda: transit_model(indexed))
-    validation = once(lambda: cross_validation(areas))
+    metrics = once(lambda: materialize(model_metrics(model, validation(), line())))
     pooled = with_overall(indexed, METRO)
     descriptives = once(lambda: materialize(describe(pooled, REPORTED, BY_METRO)))
     correlations = once(lambda: materialize(corr_matrix(indexed, REPORTED, BY_METRO, overall=True)))
 
-    @once
-    def metrics() -> DataFrame:
-        burden = join_groups(regression.fit_metrics(model), validation().summary(), BY_METRO)
-        fits = {"burden": burden, "index_on_transit": regression.fit_metrics(line())}
-        return materialize(union_tagged(fits, "model"))
-
-    identity = [METRO, ROW_ID, "district_id", "zcta5ce"]
-    rows = {
-        "data": tiered,
-        "predictions": lambda: tiered().select(*identity, *map(finite, REPORTED), TIER),
-    }
+    rows = {"data": lambda: tiered, "predictions": lambda: indexed}
     by_metro = {
         "metrics": metrics,
         "burden_coefficients": lambda: regression.coef_table(
-            regression.robust(model_rows(areas), model)
+            regression.robust(model_rows(indexed), model)
         ),
         "transit_coefficients": lambda: regression.coef_table(regression.robust(indexed, line())),
         "transit_quantiles": lambda: quantile_slopes(indexed, line()),
         "validation": lambda: validation().folds,
-        "variance_inflation": lambda: regression.vif(indexed, PREDICTORS, BY_METRO),
+        "variance_inflation": lambda: regression.vif_of_cells(cells, PREDICTORS, BY_METRO),
         "descriptives": lambda: descriptives().where(f"{METRO} IS NOT NULL"),
         "correlations": lambda: correlations().where(f"{METRO} IS NOT NULL"),
     }

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealens.operators import clustering, regression
-from arealens.operators.cleaning import clean, complete_cases
+from arealens.operators.cleaning import clean, complete_cases, select_present
 from arealens.operators.clustering import KMeansModel, Trait
 from arealens.operators.regression import Design, Factor, LinearModel
 from arealens.operators.scaling import zscore
@@ -29,6 +29,7 @@ from arealens.plans.columns import (
 )
 from arealens.plans.equity import BASELINE_TERMS
 from arealens.runtime.lookups import attach, materialize
+from arealens.runtime.storage import stage
 from arealens.runtime.tasks import once
 from arealens.sources.sinks import write_bundle
 
@@ -36,6 +37,12 @@ FEATURES = (BURDEN, COMMUTE, TRANSIT, "pct_car", INCOME)
 SCORES = tuple(f"{feature}_std" for feature in FEATURES)
 SHARES = tuple(RACE_SHARES.values())
 
+# What the descriptions, maps and models need of a labelled area.
+_LABELLED = (
+    *(ROW_ID, METRO, "district_id", "zcta5ce", *FEATURES, *SHARES, "total_pop"),
+    *("k", "cluster_id", "distance"),
+)
+
 CANDIDATE_KS = range(2, 9)
 DEFAULT_K = 4
 
@@ -143,37 +150,53 @@ def segment_separation(areas: DataFrame) -> DataFrame:
     return clustering.silhouette(points, SCORES, "income_segment", BY_METRO)
 
 
+def run_residual_checks(areas: DataFrame, metros: DataFrame | None, output_dir: str) -> DataFrame:
+    """Publish each area's type and the coefficients of the ``LADDER``; test its residuals."""
+    typed = stage(select_present(typed_areas(areas, metros), _LABELLED))
+    ladder = type_models(typed)
+    tables = {
+        "labels": lambda: typed.select(ROW_ID, METRO, "cluster_id"),
+        "model_coefficients": lambda: regression.coef_table(ladder),
+    }
+    write_bundle(areas.sparkSession, tables, output_dir)
+    rows = regression.design_terms(typed, COMMUTE_SQUARED)
+    return regression.residual_tests(rows, ladder, ROW_ID)
+
+
 def run_typology_study(
     areas: DataFrame, metros: DataFrame | None, boundaries: DataFrame, output_dir: str
 ) -> DataFrame:
     """Find, map and model each metro's neighbourhood types; return their descriptions.
 
-    The chosen typology is one of the sweep's candidates, so it is not fitted a second time.
+    The chosen typology is one of the sweep's candidates, so it is not fitted a second time. The
+    z-scores are stored for the passes of the sweep, and the labelled areas for all other tables.
     """
-    standardized = once(lambda: standardize(areas))
-    sweep = once(lambda: fit_sweep(standardized()))
-    model = once(lambda: _choose(sweep(), metros))
-    typed = once(lambda: clustering.assign_clusters(standardized(), model()))
-    types = once(lambda: materialize(describe_types(typed())))
-    ladder = once(lambda: type_models(typed()))
+    standardized = standardize(areas)
+    points = stage(complete_cases(standardized, SCORES).select(METRO, *SCORES))
+    sweep = fit_sweep(points)
+    model = _choose(sweep, metros)
 
-    def cluster_map() -> DataFrame:
-        labelled = clustering.assign_clusters(standardized(), model(), "left")
-        return geography.cluster_layer(labelled, boundaries)
+    @once
+    def labelled() -> DataFrame:
+        rows = clustering.assign_clusters(standardized, model, "left")
+        return stage(select_present(rows, _LABELLED))
 
+    typed = once(lambda: labelled().where("cluster_id IS NOT NULL"))
+    types = once(lambda: materialize(describe_types(typed())))
+    ladder = once(lambda: type_models(typed()))
     tables = {
         "types": types,
         "labels": lambda: typed().select(ROW_ID, METRO, "cluster_id", "distance"),
-        "centers": lambda: type_centers(model()),
-        "sweep": lambda: sweep_scores(standardized(), sweep()),
+        "centers": lambda: type_centers(model),
+        "sweep": lambda: sweep_scores(points, sweep),
         "race_boxes": lambda: clustering.cluster_composition(typed(), SHARES, BY_METRO),
-        "race_lines": lambda: race_lines(areas),
+        "race_lines": lambda: race_lines(labelled()),
         "model_fit": lambda: ladder_fit(ladder()),
         "model_coefficients": lambda: regression.coef_table(ladder()),
         "aligned_coefficients": lambda: aligned_coefficients(ladder()),
-        "burden_map": lambda: geography.burden_layer(areas, boundaries),
-        "cluster_map": cluster_map,
-        "repeated_keys": lambda: geography.repeated_keys(areas, boundaries),
+        "burden_map": lambda: geography.burden_layer(labelled(), boundaries),
+        "cluster_map": lambda: geography.cluster_layer(labelled(), boundaries),
+        "repeated_keys": lambda: geography.repeated_keys(labelled(), boundaries),
     }
     write_bundle(areas.sparkSession, tables, output_dir)
     return types()

@@ -5,6 +5,8 @@ A group is a demographic category or an income quintile of one metro; ``split_by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from arealens.functions.labels import majority_label, percent_text, plurality_label, stars
@@ -13,7 +15,7 @@ from arealens.operators.cleaning import round_numeric
 from arealens.operators.reshape import to_wide
 from arealens.operators.summaries import value_counts
 from arealens.plans import cohorts, equity
-from arealens.plans.columns import BURDEN, BY_METRO, INCOME, METRO, ROW_ID
+from arealens.plans.columns import BURDEN, BY_METRO, COMMUTE, INCOME, METRO, MIN_MODEL_ROWS, ROW_ID
 from arealens.runtime.lookups import materialize
 from arealens.runtime.storage import new_folder
 from arealens.runtime.tasks import concurrently
@@ -78,7 +80,11 @@ def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rent burden, commuting and transit in each group. A rounded copy is published as CSV."""
-    summary = materialize(equity.group_summary(_segmented(spark, data_dir)))
+    segmented = _segmented(spark, data_dir)
+    figures = concurrently(
+        spark, lambda: equity.outcome_moments(segmented), lambda: equity.group_quartiles(segmented)
+    )
+    summary = materialize(equity.group_summary(*figures))
     folder = output_dir or new_folder(spark, "group-summary")
     write_csv(round_numeric(summary, equity.SUMMARY_DIGITS), f"{folder}/group_summary.csv")
     return summary
@@ -86,7 +92,7 @@ def group_summary(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def group_pressure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each group's rent burden and commute lie above or below its metro's average."""
-    return equity.group_pressure(_segmented(spark, data_dir))
+    return equity.group_pressure(_moments(spark, data_dir, [BURDEN, COMMUTE]))
 
 
 def group_quadrant_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +100,11 @@ def group_quadrant_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return equity.group_quadrants(_segmented(spark, data_dir))
 
 
+def group_tradeoff_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rent burden against commute for each group: all its areas on a grid, with median lines."""
+    return equity.tradeoff_grid(_segmented(spark, data_dir))
+
+
 def transit_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of transit density and transit use for each group."""
     return equity.transit_boxes(_segmented(spark, data_dir))
@@ -101,12 +112,12 @@ def transit_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_commute_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metro's groups, ranked by their mean share of commutes of 45 minutes or more."""
-    return equity.long_commute_ranking(_segmented(spark, data_dir))
+    return equity.long_commute_ranking(_moments(spark, data_dir, [cohorts.LONG_COMMUTE]))
 
 
 def group_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-way tests of whether burden, commuting and transit differ between a metro's groups."""
-    return equity.group_anova(_segmented(spark, data_dir))
+    return equity.group_anova(_moments(spark, data_dir, equity.OUTCOMES))
 
 
 def pairwise_student_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +142,14 @@ def baseline_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.fit_metrics(equity.baseline_model(read_table(spark, data_dir, "areas")))
 
 
+def curvature_f_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the squared commute improves each metro's baseline model over a straight line."""
+    rows = equity.baseline_rows(read_table(spark, data_dir, "areas"))
+    designs = equity.LINEAR_TERMS, equity.BASELINE_TERMS
+    tests = regression.nested_f_test(rows, BURDEN, *designs, BY_METRO)
+    return tests.where(f"n >= {MIN_MODEL_ROWS}")
+
+
 def residual_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks of each baseline model for non-normal or serial residuals and ill conditioning."""
     areas = read_table(spark, data_dir, "areas")
@@ -145,28 +164,35 @@ def pooled_interaction_model(
 
     The coefficients are also published as CSV.
     """
-    coefficients = equity.pooled_coefficients(equity.pooled_models(_segmented(spark, data_dir)))
+    coefficients = equity.pooled_coefficients(_pooled(_model_rows(spark, data_dir)))
     write_csv(coefficients, f"{output_dir or new_folder(spark, 'pooled-model')}/coefficients.csv")
     return coefficients
 
 
 def interaction_f_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the pooled models need a separate commute slope for low-income areas."""
-    return equity.interaction_tests(equity.pooled_models(_segmented(spark, data_dir)))
+    return equity.interaction_tests(_pooled(_model_rows(spark, data_dir)))
+
+
+def pooled_residual_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks of both pooled models for non-normal or serial residuals and ill conditioning."""
+    rows = _model_rows(spark, data_dir)
+    models = regression.fit_cells(equity.model_cells(rows), BURDEN, equity.POOLED_DESIGNS)
+    return regression.residual_tests(rows, models, ROW_ID)
 
 
 def stratified_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The commute effect on rent burden within each group. Groups too small to fit are reported."""
-    segmented = _segmented(spark, data_dir)
-    report = f"{output_dir or new_folder(spark, 'strata')}/skipped_groups.csv"
-    models, _ = concurrently(
-        spark,
-        lambda: equity.stratified_models(segmented),
-        lambda: write_csv(equity.skipped_strata(segmented), report),
-    )
-    return models
+    return equity.commute_effects(_strata(spark, data_dir, output_dir))
+
+
+def stratified_raw_coefficients(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every coefficient of each group's model, in raw units. Groups too small are reported."""
+    return equity.raw_coefficients(_strata(spark, data_dir, output_dir))
 
 
 def stratum_coefficient_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,3 +210,26 @@ def equity_cv_stability(
 
 def _segmented(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.segment(read_table(spark, data_dir, "areas"))
+
+
+def _moments(spark: SparkSession, data_dir: str, outcomes: Sequence[str]) -> DataFrame:
+    return equity.outcome_moments(_segmented(spark, data_dir), outcomes)
+
+
+def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return equity.model_rows(_segmented(spark, data_dir))
+
+
+def _pooled(rows: DataFrame) -> regression.LinearModel:
+    return equity.pooled_models(equity.model_cells(rows))
+
+
+def _strata(spark: SparkSession, data_dir: str, output_dir: str | None) -> regression.LinearModel:
+    segmented = _segmented(spark, data_dir)
+    report = f"{output_dir or new_folder(spark, 'strata')}/skipped_groups.csv"
+    cells, _ = concurrently(
+        spark,
+        lambda: equity.model_cells(equity.model_rows(segmented), cohorts.GROUPINGS),
+        lambda: write_csv(equity.skipped_strata(segmented), report),
+    )
+    return equity.stratified_models(cells)

@@ -39,6 +39,12 @@ def tradeoff_study(spark: SparkSession, data_dir: str, output_dir: str | None =
     return exploration.run_tradeoff_study(areas, output_dir or new_folder(spark, "tradeoff"))
 
 
+def quadrant_captions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File names, headings and captions for the charts of each metro's pressure quadrants."""
+    areas, metros = (read_table(spark, data_dir, name) for name in ("areas", "metros"))
+    return exploration.quadrant_captions(exploration.pressure_quadrants(areas), metros)
+
+
 def sample_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 5,000 rows, exactly as they are, for profiling."""
     rows = read_table(spark, data_dir, "areas").select(ROW_ID, METRO, "zcta5ce", *NARROW_MEASURES)
@@ -91,6 +97,12 @@ def commute_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.kde(read_table(spark, data_dir, "areas"), COMMUTE, BY_METRO)
 
 
+def measure_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The density of each plotted measure, per metro and overall, and of the model's residuals."""
+    areas = read_table(spark, data_dir, "areas")
+    return exploration.measure_densities(areas, exploration.exploratory_model(areas))
+
+
 def pair_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metro's areas on a 20 by 20 grid for every pair of core measures."""
     grid = distributions.pair_grid(read_table(spark, data_dir, "areas"), CORE_MEASURES, by=BY_METRO)

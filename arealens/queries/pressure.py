@@ -8,11 +8,13 @@ from arealens.functions.distributions import normal_two_sided
 from arealens.operators import regression
 from arealens.operators.correlation import corr_matrix
 from arealens.operators.regression.reports import FIT_METRICS
+from arealens.operators.segmentation import composite_index
 from arealens.plans import pressure
-from arealens.plans.columns import BY_METRO, METRO, MIN_MODEL_ROWS, ROW_ID
+from arealens.plans.columns import BURDEN, BY_METRO, COMMUTE, METRO, MIN_MODEL_ROWS, ROW_ID
 from arealens.plans.pressure import INDEX, PREDICTION, TIER
 from arealens.runtime.lookups import attach
 from arealens.runtime.storage import new_folder
+from arealens.runtime.tasks import concurrently
 from arealens.sources.sinks import write_bundle
 from arealens.sources.tables import read_optional_table, read_table
 
@@ -32,6 +34,13 @@ def pressure_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiered.select(ROW_ID, METRO, PREDICTION, "rent_pred_z", "commute_z", INDEX, TIER)
 
 
+def observed_pressure_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index and tier from the observed burden, which needs none of the model's predictors."""
+    areas = read_table(spark, data_dir, "areas")
+    indexed = composite_index(areas, [BURDEN, COMMUTE], ROW_ID, BY_METRO)
+    return indexed.selectExpr(ROW_ID, METRO, "index AS observed_index", f"tier AS {TIER}")
+
+
 def approx_pressure_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tiers at estimated cut points, which take one scan to find. Equal values share a tier."""
     indexed = _indexed(spark, data_dir).select(ROW_ID, METRO, INDEX)
@@ -51,12 +60,23 @@ def index_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def burden_model_robust(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metro's rent burden model with heteroskedasticity-robust standard errors."""
-    areas = read_table(spark, data_dir, "areas")
-    model = regression.robust(pressure.model_rows(areas), pressure.burden_model(areas))
+    rows = pressure.model_rows(read_table(spark, data_dir, "areas"))
+    model = regression.ols_hc3(rows, BURDEN, pressure.TERMS, BY_METRO, MIN_MODEL_ROWS)
     table = regression.coef_table(model, repeat=["n"])
     return table.select(METRO, "term", "n", "coef", "std_err", "p_value")
 
 
+def burden_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fit of each metro's burden and index-on-transit models, with five-fold errors."""
+    areas = read_table(spark, data_dir, "areas")
+    _, model, validate = pressure.validated_model(areas)
+    validation, line = concurrently(
+        spark, validate, lambda: pressure.transit_model(pressure.indexed_areas(areas, model))
+    )
+    metrics = pressure.model_metrics(model, validation, line)
+    return metrics.drop("rss", "f_stat", "f_pvalue", "log_likelihood")
+
+
 def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How collinear the predictors of the rent burden model are in each metro."""
     rows = pressure.model_rows(read_table(spark, data_dir, "areas"))

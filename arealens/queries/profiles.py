@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealens.operators import profiling, sketches
-from arealens.operators.cleaning import columns_of_kind, is_complete_sql
+from arealens.operators.cleaning import columns_of_kind, is_complete_sql, select_kind
 from arealens.operators.reshape import with_overall
 from arealens.operators.summaries import describe, row_counts
 from arealens.plans import audits, equity, exploration, pressure, typology
@@ -43,7 +43,7 @@ def distribution_study(
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics and the missing share of every measure, per metro and overall."""
     areas = read_table(spark, data_dir, "areas")
-    return describe(with_overall(areas, METRO), columns_of_kind(areas, "float"), BY_METRO)
+    return describe(with_overall(areas, METRO), select_kind(areas, "float").columns, BY_METRO)
 
 
 def column_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,14 @@ def cluster_model_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     return typology.ladder_fit(typology.type_models(_typed(spark, data_dir)))
 
 
+def cluster_residual_tests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Residual checks of each metro's three nested models. Types and coefficients are published."""
+    areas, metros = (read_table(spark, data_dir, name) for name in ("areas", "metros"))
+    return typology.run_residual_checks(areas, metros, output_dir or new_folder(spark, "residuals"))
+
+
 def cluster_coefficient_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of each metro's richest model, aligned by term."""
     return typology.aligned_coefficients(typology.type_models(_typed(spark, data_dir)))

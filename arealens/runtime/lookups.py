@@ -109,8 +109,8 @@ def salted_join(
     """Join like ``join_groups``, but spread each heavy key over several tasks.
 
     ``loads`` has ``by`` and ``_load``, the number of rows that the key will yield. The left rows of
-    a heavy key are dealt out by the integer expression ``spread_by``, and its right rows go to every
-    part. The result does not depend on any setting of the session.
+    a heavy key are dealt out by the integer expression ``spread_by``, and its right rows go to
+    every part. The result does not depend on any setting of the session.
     """
     heavy = materialize(
         loads.where(F.col("_load") > ROWS_PER_TASK)

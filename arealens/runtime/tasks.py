@@ -46,16 +46,26 @@ def solve_groups(
     ``cells`` must hold a bounded number of rows per group: moments or grid cells, never input
     rows. ``heavy`` spreads the groups over all cores however few bytes they take.
     """
-    fields = [cells.schema[key] for key in by] + StructType.fromDDL(schema).fields
-    arrow_schema = to_arrow_schema(StructType(fields))
-
-    def solve_group(group):
-        keys = {key: group[key][0].as_py() for key in by}
-        return pa.Table.from_pylist([keys | row for row in solve(group)], arrow_schema)
-
+    solve_group, result = _keyed(cells, by, solve, schema)
     if heavy and by:
         cells = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, *by)
-    return cells.groupBy(*by).applyInArrow(solve_group, StructType(fields))
+    return cells.groupBy(*by).applyInArrow(lambda group: solve_group(group), result)
+
+
+def solve_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    by: Sequence[str],
+    solve: Callable[[pa.Table, pa.Table], Iterable[dict]],
+    schema: str,
+) -> DataFrame:
+    """A ``heavy`` :func:`solve_groups` of the keys that both tables have, with bounded rows."""
+    solve_group, result = _keyed(left, by, solve, schema)
+    tasks = 2 * left.sparkSession.sparkContext.defaultParallelism
+    # New columns keep Spark from taking two sides with a common source for an ambiguous self-join.
+    left, right = (side.toDF(*side.columns) for side in (left, right))
+    left, right = (side.repartition(tasks, *by).groupBy(*by) for side in (left, right))
+    return left.cogroup(right).applyInArrow(lambda one, other: solve_group(one, other), result)
 
 
 def reduce_chunks(
@@ -68,7 +78,8 @@ def reduce_chunks(
     """Map-side aggregation in NumPy, for figures over all pairs of many columns.
 
     ``reduce`` gets the rows of one group within one chunk of a partition, as a matrix with NaN
-    for gaps, and returns columns of partial results. Spark merges those afterwards.
+    for gaps, and returns columns of partial results, where a matrix is a column of arrays. Spark
+    merges those afterwards.
     """
     result = StructType([df.schema[key] for key in by] + StructType.fromDDL(schema).fields)
     arrow_schema = to_arrow_schema(result)
@@ -77,14 +88,14 @@ def reduce_chunks(
         matrix = np.array([column.to_numpy() for column in chunk.columns[len(by) :]], float)
         matrix[np.isinf(matrix)] = np.nan
         if not by:
-            return pa.table(reduce(matrix.T))
+            return _to_table(reduce(matrix.T))
         numbered = chunk.select(range(len(by))).append_column("_row", [np.arange(len(chunk))])
         groups = numbered.group_by(by, use_threads=False).aggregate([("_row", "list")])
         parts = [reduce(matrix.take(rows.values, axis=1).T) for rows in groups["_row_list"]]
         sizes = [len(part[result.names[-1]]) for part in parts]
         keys = groups.select(by).take(np.repeat(range(len(parts)), sizes))
         figures = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-        return pa.table(dict(zip(by, keys.columns)) | figures)
+        return _to_table(dict(zip(by, keys.columns)) | figures)
 
     def reduce_batches(batches):
         for first in batches:
@@ -153,3 +164,28 @@ def once(job: Callable[[], Result]) -> Callable[[], Result]:
             return cached()
 
     return result
+
+
+def _keyed(
+    df: DataFrame, by: Sequence[str], solve: Callable[..., Iterable[dict]], schema: str
+) -> tuple[Callable[..., pa.Table], StructType]:
+    """Wrap ``solve`` so that its rows, and any error, carry the keys of their group."""
+    result = StructType([df.schema[key] for key in by] + StructType.fromDDL(schema).fields)
+    arrow_schema = to_arrow_schema(result)
+
+    def solve_group(*tables: pa.Table) -> pa.Table:
+        if not all(map(len, tables)):
+            return arrow_schema.empty_table()
+        keys = {key: tables[0][key][0].as_py() for key in by}
+        try:
+            return pa.Table.from_pylist([keys | row for row in solve(*tables)], arrow_schema)
+        except (ArithmeticError, ValueError) as error:
+            error.add_note(f"This happened in the group {keys}.")
+            raise
+
+    return solve_group, result
+
+
+def _to_table(columns: dict) -> pa.Table:
+    matrices = {name: list(rows) for name, rows in columns.items() if getattr(rows, "ndim", 1) == 2}
+    return pa.table(columns | matrices)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from arealens.functions.sql import quote
 from arealens.operators.cleaning import columns_of_kind
-from arealens.runtime.storage import replacing
+from arealens.runtime.storage import exists, replacing
 from arealens.runtime.tasks import concurrently
 
-Tables = Mapping[str, Callable[[], DataFrame]]
+Tables = Mapping[str, Callable[[], DataFrame] | None]
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -25,7 +25,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet, optionally with one subfolder per group."""
+    """Write Parquet, optionally with one subfolder per group, holding few and even files."""
+    df = df.hint("rebalance", *partition_by) if partition_by else df
     replacing(df, path).parquet(path, partitionBy=list(partition_by) or None)
 
 
@@ -35,13 +36,20 @@ def write_bundle(
     """Build named tables side by side and write each to ``root/<name>``.
 
     Names that end in ``.csv`` are written as CSV, all others as Parquet. With ``partition_by`` a
-    Parquet table has one subfolder per group, and still reads as one combined table.
+    Parquet table has one subfolder per group, and still reads as one combined table. A table given
+    as None is skipped, and emptied if an earlier run left it, so that no stale rows remain.
     """
 
     def publish(name: str) -> None:
+        if tables[name]:
+            table = tables[name]()
+        elif exists(spark, f"{root}/{name}"):
+            table = spark.range(0).selectExpr(*(f"'' AS {c}" for c in ("skipped", *partition_by)))
+        else:
+            return
         if name.endswith(".csv"):
-            write_csv(tables[name](), f"{root}/{name}")
+            write_csv(table, f"{root}/{name}")
         else:
-            write_parquet(tables[name](), f"{root}/{name}", partition_by)
+            write_parquet(table, f"{root}/{name}", partition_by)
 
     concurrently(spark, *(partial(publish, name) for name in tables))

@@ -146,6 +146,38 @@ class Ols:
         return np.sqrt(self.inverse**2 @ (self.residuals / (1 - leverage)) ** 2)
 
 
+def omnibus(n: int, skewness: float, kurtosis: float) -> float:
+    y = skewness * math.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
+    beta = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w2 = math.sqrt(2 * (beta - 1)) - 1
+    skew_z = math.asinh(y / math.sqrt(2 / (w2 - 1))) / math.sqrt(math.log(w2) / 2)
+    variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    x = (kurtosis - 3 * (n - 1) / (n + 1)) / math.sqrt(variance)
+    third = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
+    third *= math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    a = 6 + 8 / third * (2 / third + math.sqrt(1 + 4 / third**2))
+    root = math.cbrt((1 - 2 / a) / (1 + x * math.sqrt(2 / (a - 4))))
+    return skew_z**2 + (1 - 2 / (9 * a) - root) ** 2 / (2 / (9 * a))
+
+
+def residual_tests(fit: Ols) -> dict:
+    errors, variance = fit.residuals, fit.rss / fit.n
+    skewness = ratio((errors**3).mean(), variance**1.5)
+    kurtosis = ratio((errors**4).mean(), variance**2)
+    jarque_bera = fit.n / 6 * (skewness**2 + (kurtosis - 3) ** 2 / 4)
+    return {
+        "n": fit.n,
+        "skewness": skewness,
+        "kurtosis": kurtosis,
+        "jarque_bera": jarque_bera,
+        "jb_pvalue": math.exp(-jarque_bera / 2),
+        "omnibus": omnibus(fit.n, skewness, kurtosis),
+        "omnibus_pvalue": math.exp(-omnibus(fit.n, skewness, kurtosis) / 2),
+        "durbin_watson": ratio((np.diff(errors) ** 2).sum(), fit.rss),
+        "condition_number": np.linalg.cond(fit.design) if fit.rank == len(fit.terms) else None,
+    }
+
+
 def pressure_index(areas: pd.DataFrame) -> pd.DataFrame:
     """The modelled rows with their prediction, index and tier."""
     parts = []

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import import_module
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,6 +11,7 @@ import pytest
 from arealens.operators import clustering
 from arealens.operators.clustering import grid
 from arealens.operators.scaling import zscore
+from arealens.runtime.iteration import ConvergenceError
 from tests import brute_force
 from tests.comparing import to_pandas, tuples, values
 
@@ -86,3 +89,29 @@ def test_silhouette_of_large_groups(frame, clouds, few_cells):
     for group, rows in to_pandas(points).groupby("g"):
         exact = brute_force.silhouette(rows[SCORES].to_numpy(), rows.label)
         assert scores[group] == pytest.approx(exact, abs=0.005), group
+
+
+def test_silhouette_keeps_its_bound_on_heavy_tails_however_coarsely_it_starts(frame, monkeypatch):
+    parts = []
+    for seed in (1, 2):
+        random = np.random.default_rng(seed)
+        labels = random.integers(3, size=7_000)
+        points = random.standard_cauchy((7_000, 5)) + 3 * np.eye(5)[labels]
+        parts.append(pd.DataFrame(points, columns=RAW).assign(g=seed, label=labels))
+    points = zscore(frame(**pd.concat(parts)), RAW, ["g"])
+    groups = to_pandas(points).groupby("g")
+    exact = [brute_force.silhouette(rows[SCORES].to_numpy(), rows.label) for _, rows in groups]
+    module = import_module(clustering.silhouette.__module__)
+    monkeypatch.setattr(module, "ROWS_PER_SLICE", 2_000)
+    for first_parts in (module.FIRST_PARTS, 100):
+        monkeypatch.setattr(module, "FIRST_PARTS", first_parts)
+        scores = tuples(clustering.silhouette(points, SCORES, "label", ["g"]))
+        assert [row[-1] for row in scores] == pytest.approx(exact, abs=0.02)
+    with pytest.raises(ConvergenceError, match="'g': 1"):
+        clustering.silhouette(points, SCORES, "label", ["g"], max_passes=1)
+
+
+def test_unconverged_clusters_are_an_error(frame, clouds, monkeypatch):
+    monkeypatch.setattr(grid, "MIN_CELLS", 1)
+    with pytest.raises(ConvergenceError, match="'g': 'blobs'"):
+        clustering.kmeans(frame(**clouds[:300]), RAW, 3, ["g"], max_passes=1)

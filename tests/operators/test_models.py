@@ -11,9 +11,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
 from arealens.operators import hypothesis, regression
-from arealens.operators.regression import Design, Factor, quantile
+from arealens.operators.regression import Design, Factor, moments
+from arealens.runtime import lookups
+from arealens.runtime.iteration import ConvergenceError
 from tests import brute_force
+from tests.brute_force import BURDEN, COMMUTE
 from tests.comparing import to_pandas, tuples, values
+from tests.odd_rows import area_rows
 
 
 def close(expected):
@@ -83,9 +87,32 @@ def test_a_fit_without_spare_rows_has_coefficients_but_no_inference(twelve):
     ]
 
 
-def test_an_overflow_costs_only_its_own_group_its_model(twelve):
-    rows = twelve.selectExpr("g", "y", "IF(x = 1, 1e300, w) AS w")
-    assert sorted(values(regression.ols(rows, "y", ["w"], ["g"]).table, "g")) == ["b", "c"]
+def test_a_huge_predictor_is_fitted_and_an_impossible_response_names_its_group(twelve):
+    rows = twelve.selectExpr("g", "y", "IF(x = 1, 1e200, w) AS w")
+    lines = dict(regression.ols(rows, "y", ["w"], ["g"]).table.select("g", "coef").collect())
+    assert len(lines) == 3 and np.multiply(lines["a"], [1, 1e200]) == close([14 / 3, 2 - 14 / 3])
+    with pytest.raises(Exception, match=r"(?s)too large.*group \{'g': 'a'\}"):
+        regression.ols(rows, "w", ["y"], ["g"])
+
+
+def test_a_placeholder_value_costs_neither_rank_nor_precision(frame):
+    rows = pd.DataFrame(area_rows("m", 664, 0))[[BURDEN, COMMUTE, *brute_force.CONTROLS]]
+    rows.loc[300, COMMUTE] = -666_666_666
+    rows["commute_sq"] = rows[COMMUTE] ** 2
+    expected = brute_force.Ols(rows, brute_force.BASELINE)
+    fit = regression.ols(frame(**rows).repartition(3), BURDEN, brute_force.BASELINE).table.first()
+    assert fit.design_rank == expected.rank == 6
+    np.testing.assert_allclose(fit.coef, expected.coef, rtol=1e-6)
+    np.testing.assert_allclose(fit.std_err, expected.std_err, rtol=1e-6)
+
+
+def test_factors_of_many_tasks_are_merged_in_steps(twelve, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(moments, "MERGE_FAN_IN", 2)
+    cells = regression.cell_moments(twelve.repartition(4), ["x", "w", "y"], [])
+    assert cells.table.count() == 1
+    model = regression.ols_of_cells(cells, "y", ["x", "w"])
+    assert model.table.first().coef == close([-0.357293, 1.491410, 0.114569])
 
 
 def test_units_and_offsets_cost_no_precision(frame):
@@ -131,6 +158,11 @@ def test_quantile_lines(twelve):
     ]
 
 
+def test_an_unfinished_quantile_fit_is_an_error(twelve):
+    with pytest.raises(ConvergenceError, match="'g': 'b'"):
+        regression.quantile_regression(twelve, "y", ["w"], [0.25], ["g"], max_passes=1)
+
+
 def test_quantile_planes_beat_every_plane_through_three_rows(twelve):
     rows = to_pandas(twelve)
     design, y = np.c_[np.ones(12), rows.x, rows.w], rows.y.to_numpy()
@@ -143,7 +175,7 @@ def test_quantile_planes_beat_every_plane_through_three_rows(twelve):
 
 
 def test_quantile_lines_of_large_awkward_groups(frame):
-    random, size = np.random.default_rng(3), 3 * quantile.MAX_EXACT_ROWS
+    random, size = np.random.default_rng(3), 6_144
     x, noise, some = random.lognormal(size=size), random.normal(size=size), np.arange(size) % 3 > 0
     groups = {
         "fan": (x, 1 + x * noise),

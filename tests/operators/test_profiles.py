@@ -9,6 +9,7 @@ import pytest
 
 from arealens.operators import distributions, missingness
 from arealens.operators.associations import associations
+from arealens.operators.profile_report import profile
 from arealens.plans import audits
 from tests.comparing import tuples, values
 from tests.odd_rows import INF, NAN
@@ -73,6 +74,20 @@ def test_associations_between_categories(frame):
     assert (strength["a", "z"] ** 2, strength["free", "z"] ** 2) == pytest.approx((0.8, 0.2))
 
 
+def test_a_category_of_thousands_of_levels_keeps_its_associations(spark):
+    rows = spark.range(10_000).selectExpr("string(id % 5000)", "id % 2 = 0", "id % 50").toDF(*"abx")
+    links = profile(rows)["associations"]().where("column_a = 'a'").select("column_b", "strength")
+    assert dict(links.collect()) == pytest.approx({"b": 1, "x": 1})
+
+
+def test_filling_changes_no_whole_number(frame):
+    large = 2**53 + 1
+    rows = frame(full=[large, 1, 2, 3], gappy=[large, 4, 4, None], small=[1, 2, None, None])
+    filled = missingness.impute(rows)
+    assert [kind for _, kind in filled.dtypes] == ["bigint", "bigint", "double"]
+    assert filled.collect() == [(large, large, 1), (1, 4, 2), (2, 4, 1.5), (3, 4, 1.5)]
+
+
 def test_missing_study_takes_any_table(unusual, tmp_path):
     filled = audits.run_missing_study(unusual, str(tmp_path))
     assert [row[:4] for row in filled.collect()] == [
@@ -91,9 +106,9 @@ def test_missing_study_takes_any_table(unusual, tmp_path):
 def test_distribution_study_takes_any_table(unusual, tmp_path):
     histograms = audits.run_distribution_study(unusual, str(tmp_path))
     assert set(values(histograms, "column_name")) == {"rent.per `m`", "value"}
-    profile = pd.read_parquet(tmp_path / "profile").set_index("column_name")
-    assert profile.top_value["it's"] == "b"
-    assert profile.earliest["day"] == pd.Timestamp("2023-05-06")
+    columns = pd.read_parquet(tmp_path / "profile").set_index("column_name")
+    assert columns.top_value["it's"] == "b"
+    assert columns.earliest["day"] == pd.Timestamp("2023-05-06")
 
 
 @pytest.mark.parametrize(

@@ -8,6 +8,7 @@ import pytest
 
 from arealens.operators import cleaning, joins, maps, reshape, scaling, summaries
 from arealens.operators.correlation import corr_matrix, mean_abs_corr
+from arealens.runtime import lookups
 from tests.comparing import tuples, values
 from tests.odd_rows import INF, NAN
 
@@ -74,6 +75,16 @@ def test_map_colours_span_only_the_drawn_rows(frame):
     assert tuples(layer) == [(1, 2, 0), (2, 4, 1), (2, 4, 1)]
 
 
+def test_a_key_that_repeats_on_both_sides_spreads_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "ROWS_PER_TASK", 10_000)
+    rows = spark.range(500).selectExpr("id DIV 400 * id", "id")
+    joined = maps.join_boundaries(rows.toDF("key", "y"), rows.toDF("key", "x"), ["key"])
+    tasks = joined.selectExpr("spark_partition_id() AS task")
+    sizes = values(tasks.groupBy("task").count(), "count")
+    assert sum(sizes) == joined.distinct().count() == 400 * 400 + 100
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_describe(twelve):
     (row,) = summaries.describe(twelve, ["y"]).drop("column_name").collect()
     assert row == pytest.approx((12, 0, 9.833333, 5.951827, 2, 5.5, 9, 14.25, 21))

@@ -195,45 +195,43 @@ def test_baseline_fit_metrics(run, baselines):
     assert_same_rows(run(equity.baseline_fit_metrics), expected)
 
 
-def omnibus(n: int, skewness: float, kurtosis: float) -> float:
-    y = skewness * math.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
-    beta = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
-    w2 = math.sqrt(2 * (beta - 1)) - 1
-    skew_z = math.asinh(y / math.sqrt(2 / (w2 - 1))) / math.sqrt(math.log(w2) / 2)
-    variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
-    x = (kurtosis - 3 * (n - 1) / (n + 1)) / math.sqrt(variance)
-    third = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
-    third *= math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
-    a = 6 + 8 / third * (2 / third + math.sqrt(1 + 4 / third**2))
-    root = math.cbrt((1 - 2 / a) / (1 + x * math.sqrt(2 / (a - 4))))
-    return skew_z**2 + (1 - 2 / (9 * a) - root) ** 2 / (2 / (9 * a))
-
-
 def test_residual_tests(run, baselines):
-    expected = []
-    for metro, fit in baselines.items():
-        errors, variance = fit.residuals, fit.rss / fit.n
-        skewness = ratio((errors**3).mean(), variance**1.5)
-        kurtosis = ratio((errors**4).mean(), variance**2)
-        jarque_bera = fit.n / 6 * (skewness**2 + (kurtosis - 3) ** 2 / 4)
-        full_rank = fit.rank == len(fit.terms)
-        expected.append(
-            {
-                "metro_key": metro,
-                "n": fit.n,
-                "skewness": skewness,
-                "kurtosis": kurtosis,
-                "jarque_bera": jarque_bera,
-                "jb_pvalue": math.exp(-jarque_bera / 2),
-                "omnibus": omnibus(fit.n, skewness, kurtosis),
-                "omnibus_pvalue": math.exp(-omnibus(fit.n, skewness, kurtosis) / 2),
-                "durbin_watson": ratio((np.diff(errors) ** 2).sum(), fit.rss),
-                "condition_number": np.linalg.cond(fit.design) if full_rank else None,
-            }
-        )
+    expected = [
+        {"metro_key": key} | brute_force.residual_tests(fit) for key, fit in baselines.items()
+    ]
     assert_same_rows(run(equity.residual_tests), expected)
 
 
+def test_pooled_residual_tests(run, pooled):
+    expected = [
+        {"model": name} | brute_force.residual_tests(fit) for name, (fit, _) in pooled.items()
+    ]
+    assert_same_rows(run(equity.pooled_residual_tests), expected)
+
+
+def test_curvature(run, earners, baselines):
+    tests = run(equity.curvature_f_test).set_index("metro_key")
+    assert set(tests.index) == set(baselines)
+    for metro, rows in complete_groups(earners, [BURDEN, *LINEAR]):
+        full, line = baselines[metro], Ols(rows, LINEAR)
+        gain = ((line.fitted - full.fitted) ** 2).sum()
+        f_stat = ratio(gain * full.dof, full.rss * (full.rank - line.rank))
+        assert tests.f_stat[metro] == pytest.approx(f_stat, nan_ok=True)
+
+
+def test_tradeoff_grid(run, earners):
+    bins, marks = {}, {}
+    for axis, col in {"commute": COMMUTE, "rent": BURDEN}.items():
+        values = earners.groupby("metro_key")[col]
+        low, high, median = map(values.transform, ("min", "max", "median"))
+        place = np.floor(20 * (earners[col] - low) / (high - low)) + 1
+        bins[f"{axis}_bin"] = place.clip(upper=20).where(low < high, 1)
+        marks |= {f"{axis}_lo": low, f"{axis}_hi": high, f"{axis}_median": median}
+    rows = by_grouping(earners.assign(**bins, **marks).dropna(subset=[COMMUTE, BURDEN]))
+    expected = rows.groupby([*GROUP, *bins, *marks]).size().reset_index(name="n_areas")
+    assert_same_rows(run(equity.group_tradeoff_grid), expected[[*GROUP, *bins, "n_areas", *marks]])
+
+
 def test_pooled_models(run, output_of, pooled):
     expected = [
         {"model": name, "term": term, "coef": coef, "std_err": error, "p_value": fit.p_value(term)}
@@ -272,6 +270,15 @@ def test_stratified_models(run, output_of, earners):
     assert len(skipped) + len(expected) == by_grouping(earners).groupby(GROUP).ngroups
 
 
+def test_raw_coefficients_of_the_strata(run, output_of, earners):
+    strata = complete_groups(by_grouping(earners), [BURDEN, *LINEAR], GROUP)
+    names = ["intercept", "commute_coef", *(f"{term}_coef" for term in CONTROLS)]
+    grid = [(*key, len(rows), *Ols(rows, LINEAR).coef) for key, rows in strata]
+    query = equity.stratified_raw_coefficients
+    assert_same_rows(run(query), pd.DataFrame(grid, columns=[*GROUP, "n", *names]))
+    assert read_csv_folder(output_of(query) / "skipped_groups.csv").n_complete.max() < 10
+
+
 def test_standardized_coefficients(run, earners):
     long_commutes = earners.pct_commute_45_59.fillna(0) + earners.pct_commute_60_plus.fillna(0)
     metros = earners.assign(pct_long_commute=long_commutes).groupby("metro_key")

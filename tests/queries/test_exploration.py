@@ -142,6 +142,37 @@ def test_density_is_close_to_the_sum_of_all_kernels(run, areas):
         np.testing.assert_allclose(curve.density, exact, atol=0.002 * exact.max())
 
 
+def test_densities_of_all_measures_and_the_residuals(run, areas):
+    series = {
+        (metro, name): rows[name].dropna().to_numpy()
+        for metro, rows in per_metro_and_overall(areas).items()
+        for name in [*CORE, "pct_rent_burden_30", "pct_rent_burden_50"]
+        if rows[name].nunique() > 1
+    }
+    series[None, "residual"] = Ols(areas.dropna(subset=[BURDEN, *TERMS]), TERMS).residuals
+    curves = run(exploration.measure_densities).sort_values("grid_no")
+    assert len(curves) == 200 * len(series)
+    for (_, name), curve in curves.groupby(["metro_key", "column_name"], dropna=False):
+        metro = curve.metro_key.iloc[0]
+        values = series[metro, name]
+        bandwidth = values.std(ddof=1) * len(values) ** -0.2
+        margin = 0 if metro is None else 3 * bandwidth
+        grid = np.linspace(values.min() - margin, values.max() + margin, 200)
+        kernels = np.exp(-(((grid[:, None] - values) / bandwidth) ** 2) / 2)
+        exact = kernels.mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
+        assert set(curve.n) == {len(values)}
+        np.testing.assert_allclose(curve.grid_value, grid, atol=1e-9)
+        np.testing.assert_allclose(curve.density, exact, atol=0.005 * exact.max())
+
+
+def test_quadrant_captions(run):
+    rows = run(exploration.quadrant_captions).merge(run(exploration.tradeoff_study), how="outer")
+    assert rows.heading.equals(rows.quadrant.str.replace("_", " ").str.title())
+    assert rows.chart_name.str.fullmatch(r"\w*").all()
+    shown = rows.caption.str.extract(r"^\w{0,3}: (.*)%$")[0].astype(float)
+    np.testing.assert_allclose(shown, rows.pct, atol=0.0501)
+
+
 def test_trend_lines(run, areas):
     expected = []
     for predictor in (COMMUTE, TRANSIT):

@@ -166,6 +166,36 @@ def test_held_out_predictions(run, output_of, areas):
     assert_same_rows(summary[["metro_key", "mae_mean"]], per_fold.agg(mae_mean=("mae", "mean")))
 
 
+def test_model_metrics(run, models, with_transit):
+    folds = run(pressure.burden_cross_validation).drop_duplicates(["metro_key", "fold"])
+    errors = folds.groupby("metro_key")[["rmse", "mae", "r2"]].mean()
+    errors = errors.rename(columns="cv_{}_mean".format)
+    fits = [(metro, "RentBurdenModel", fit, errors.loc[metro]) for metro, fit in models.items()]
+    fits += [
+        (key, "ACI_OLS", Ols(rows, [TRANSIT], "aci"), {}) for key, rows in with_transit.items()
+    ]
+    expected = [
+        {"metro_key": metro, "model": name, "n": fit.n, "design_rank": fit.rank}
+        | {"r2": fit.r2, "adj_r2": fit.adj_r2, "aic": fit.aic}
+        | {"bic": -2 * fit.log_likelihood + math.log(fit.n) * fit.rank, **held_out}
+        for metro, name, fit, held_out in fits
+    ]
+    assert_same_rows(run(pressure.burden_model_metrics), expected)
+
+
+def test_observed_index(run, areas):
+    rows = areas.dropna(subset=[BURDEN, COMMUTE])
+    metros = rows.groupby("metro_key")
+    scores = (metros[col].transform(brute_force.zscores) for col in (BURDEN, COMMUTE))
+    result = run(pressure.observed_pressure_index)
+    expected = rows[["row_id", "metro_key"]].assign(observed_index=sum(scores))
+    assert_same_rows(result.drop(columns="pressure_cat"), expected, atol=1e-10)
+    ranked = result.sort_values(["observed_index", "row_id"])
+    for _, tiers in ranked.groupby("metro_key").pressure_cat:
+        thirds = np.searchsorted(np.r_[1, 2] * (len(tiers) - 1), 3 * np.arange(len(tiers)))
+        assert list(tiers) == list(np.array(["Low", "Medium", "High"])[thirds])
+
+
 def test_index_on_transit(run, with_transit):
     expected = []
     for metro, rows in with_transit.items():

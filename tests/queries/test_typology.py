@@ -26,7 +26,8 @@ def points(areas) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def typed(run, points) -> pd.DataFrame:
-    return points.merge(run(typology.metro_kmeans), on=["row_id", "metro_key"], how="right")
+    labels = run(typology.metro_kmeans).sort_values("row_id")
+    return points.merge(labels, on=["row_id", "metro_key"], how="right")
 
 
 def with_levels(rows: pd.DataFrame, col: str, label: str, levels) -> tuple[pd.DataFrame, list[str]]:
@@ -128,7 +129,22 @@ def test_model_ladder(run, ladders):
         for metro, fits in ladders.items()
         for name, fit in fits.items()
     ]
-    assert_same_rows(run(typology.cluster_model_ladder), expected, rtol=1e-6)
+    assert_same_rows(run(typology.cluster_model_ladder), expected)
+
+
+def test_residual_tests_of_the_ladder(run, output_of, ladders, typed):
+    fits = [
+        ({"metro_key": metro, "model": name}, fit)
+        for metro, ladder in ladders.items()
+        for name, fit in ladder.items()
+    ]
+    expected = [key | brute_force.residual_tests(fit) for key, fit in fits]
+    assert_same_rows(run(typology.cluster_residual_tests), expected, atol=1e-9)
+    folder = output_of(typology.cluster_residual_tests)
+    assert_same_rows(pd.read_parquet(folder / "labels"), typed[["row_id", *CLUSTER]])
+    coefficients = pd.read_parquet(folder / "model_coefficients").set_index(["metro_key", "model"])
+    key, fit = max(fits, key=lambda pair: (pair[1].n, pair[1].rank))
+    assert_same_rows(coefficients.loc[[tuple(key.values())]], fit.coef_rows())
 
 
 def test_aligned_cluster_coefficients(run, ladders):
@@ -139,8 +155,7 @@ def test_aligned_cluster_coefficients(run, ladders):
         for term in {term for fit in fits.values() for term in fit.terms}
         for metro, fit in fits.items()
     ]
-    # Some metros have about as many rows as terms, which leaves moments some seven digits.
-    assert_same_rows(run(typology.cluster_coefficient_comparison), expected, rtol=1e-6, atol=1e-7)
+    assert_same_rows(run(typology.cluster_coefficient_comparison), expected)
 
 
 def test_segment_model(run, areas):

@@ -34,7 +34,7 @@ def test_an_absent_overall_figure(frame):
 
 
 @pytest.mark.parametrize("limit", ["MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
-def test_large_summaries_go_through_the_shared_folder(spark, twelve, monkeypatch, limit):
+def test_large_summaries_are_not_broadcast(twelve, plan, monkeypatch, limit):
     def results():
         model = regression.ols_hc3(twelve, "y", ["w"], ["g"])
         return [
@@ -45,10 +45,37 @@ def test_large_summaries_go_through_the_shared_folder(spark, twelve, monkeypatch
 
     expected = results()
     monkeypatch.setattr(lookups, limit, 1)
-    for staged, broadcast in zip(results(), expected):
-        assert not broadcast.inputFiles()
-        assert spark.conf.get("spark.checkpoint.dir") in staged.inputFiles()[0]
-        assert_same_rows(to_pandas(staged), to_pandas(broadcast))
+    monkeypatch.setattr(lookups, "ROWS_PER_TASK", 4)
+    joined = results()
+    assert "SortMergeJoin" in plan(joined[0]) and "SortMergeJoin" not in plan(expected[0])
+    for shuffled, broadcast in zip(joined, expected):
+        assert_same_rows(to_pandas(shuffled), to_pandas(broadcast))
+
+
+def test_a_large_summary_is_computed_once_and_refused_without_keys(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 50_000)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    wide = "map('k', array(struct(repeat('é', 500)))) AS nested"
+    summary = lookups.materialize(spark.range(100).mapInArrow(counted, "id long").selectExpr(wide))
+    size = lookups.size_of(summary)
+    assert size.rows == summary.count() == seen.value == 100 and 100_000 < size.bytes < 110_000
+    with pytest.raises(ValueError, match="needs join keys"):
+        lookups.attach(spark.range(1), summary, [])
+
+
+def test_heavy_keys_are_salted_even_if_null(spark, frame, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(lookups, "ROWS_PER_TASK", 100)
+    rows = spark.range(0, 1_000, 1, 10).selectExpr("IF(id < 998, NULL, id) AS g")
+    joined = lookups.attach(rows, frame(g=[None, 999], y=[1, 2]), ["g"], "left")
+    assert tuples(joined.groupBy("g", "y").count()) == [(None, 1, 998), (998, None, 1), (999, 2, 1)]
+    assert joined.selectExpr("y", "spark_partition_id()").where("y = 1").distinct().count() > 3
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
