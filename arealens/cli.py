@@ -9,13 +9,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arealens.functions.labels import slug
 from arealens.plans import audits, equity, exploration, ingestion, pressure, typology
+from arealens.plans.columns import METRO
 from arealens.runtime.session import build_session
-from arealens.sources.archives import read_archive_folder
+from arealens.sources.archives import read_archive_folder, read_archive_table
 from arealens.sources.csv_files import read_csv
-from arealens.sources.shapefiles import read_layer_folder
+from arealens.sources.shapefiles import read_boundaries
 
 PREVIEW_ROWS = 20
+AREA_CODES = ("zcta5ce", "zcta5ce20")
 
 # Each command: its help text, and how it turns the inputs into its main result.
 AREA_COMMANDS = {
@@ -68,9 +71,13 @@ FOLDER_COMMANDS = {
         "read the one CSV file inside each archive of a folder",
         lambda job: ingestion.ingest_archives(read_archive_folder(*job.folder), job.output),
     ),
+    "combine-archives": (
+        "stack the extracts in a folder of archives, each named after its metro",
+        lambda job: ingestion.combine_archives(job.archives, None, job.output),
+    ),
     "boundaries": (
         "convert a folder of shapefiles to a table of outlines",
-        lambda job: ingestion.convert_boundaries(read_layer_folder(*job.folder), job.output),
+        lambda job: ingestion.convert_boundaries(read_boundaries(*job.folder), job.output),
     ),
 }
 
@@ -102,10 +109,19 @@ class Job:
 
     @cached_property
     def table(self) -> DataFrame:
+        text = [*AREA_CODES, *self.args.text]
         if self.args.path.endswith(".csv"):
-            return read_csv(self.spark, self.args.path, multi_line=self.args.multi_line)
+            return read_csv(self.spark, self.args.path, text=text)
+        if self.args.path.endswith(".zip"):
+            return read_archive_table(self.spark, self.args.path, text)
         return self.spark.read.parquet(self.args.path)
 
+    @cached_property
+    def archives(self) -> DataFrame:
+        stem = f"left(file_name, length(file_name) - 4) AS {METRO}"
+        named = read_archive_folder(*self.folder).selectExpr("*", stem)
+        return named.withColumn(METRO, slug(METRO))
+
     @cached_property
     def folder(self) -> tuple[SparkSession, str]:
         return self.spark, self.args.path
@@ -122,11 +138,13 @@ def build_parser() -> argparse.ArgumentParser:
         if name in AREA_COMMANDS:
             _add_area_arguments(command)
         elif name in TABLE_COMMANDS:
-            command.add_argument("path", help="a Parquet table, or CSV if it ends in .csv")
+            command.add_argument("path", help="a Parquet table, or a .csv or .zip file")
             command.add_argument(
                 "--ids", nargs="*", default=[], help="row id, then other key columns"
             )
-            command.add_argument("--multi-line", action="store_true", help="CSV cells span lines")
+            command.add_argument(
+                "--text", nargs="*", default=[], help="CSV columns to keep as text, like area codes"
+            )
         else:
             command.add_argument("path", help="the folder to read")
         if name == "typology":

@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from arealens.operators.cleaning import present
 from arealens.operators.profiling import column_diagnostics
+from arealens.operators.ranking import rank_first
 from arealens.plans.columns import AREA_SPEC, BY_METRO, EXTRACT_COLUMNS, METRO
 from arealens.runtime.lookups import attach
 from arealens.runtime.storage import stage, store
 from arealens.runtime.tasks import once
-from arealens.sources.archives import archive_cells
-from arealens.sources.csv_files import copies_used, first_copies, require_any_file, search_roots
+from arealens.sources.archives import archive_cells, unpack
+from arealens.sources.csv_files import Extracts, extracts_in_roots
 from arealens.sources.csv_text import split_records, with_header
-from arealens.sources.shapefiles import decode_layers
 from arealens.sources.sinks import write_bundle, write_csv
 
 CODE_ATTRIBUTE = "ZCTA5CE20"
+# The studies keep the null metro for figures over all metros.
+UNKNOWN_METRO = "unknown"
 
 
 def with_metro_names(df: DataFrame, metros: DataFrame | None) -> DataFrame:
@@ -30,22 +32,19 @@ def with_metro_names(df: DataFrame, metros: DataFrame | None) -> DataFrame:
     return named.withColumn("metro_name", F.coalesce("metro_name", METRO))
 
 
-def extract_records(copies: DataFrame) -> DataFrame:
-    """The typed records of the given files in the full layout, with their ``too_long`` flag."""
-    files = copies.select("file_id", METRO, "file_name", "content")
-    return split_records(files, EXTRACT_COLUMNS, AREA_SPEC)
+def extract_records(blocks: DataFrame) -> DataFrame:
+    """The typed records of blocks of CSV text in the full layout, with their ``too_long`` flag."""
+    return split_records(blocks, EXTRACT_COLUMNS, AREA_SPEC)
 
 
-def combine_extracts(files: DataFrame, metros: DataFrame | None, output_dir: str) -> DataFrame:
+def combine_extracts(extracts: Extracts, metros: DataFrame | None, output_dir: str) -> DataFrame:
     """Clean, tag and stack the first copy of each extract, and publish the combined table.
 
     Beside it go the nulls and type of each column, the copy used for each expected file (or that
     none was found), and the records that were dropped for having too many fields.
     """
-    require_any_file(files)
-    records = once(
-        lambda: stage(with_metro_names(extract_records(first_copies(files, METRO)), metros))
-    )
+    extracts.require_any()
+    records = once(lambda: stage(with_metro_names(extract_records(extracts.blocks), metros)))
 
     def combined() -> DataFrame:
         kept = records().where("NOT too_long")
@@ -57,10 +56,10 @@ def combine_extracts(files: DataFrame, metros: DataFrame | None, output_dir: str
     tables = {
         "combined.csv": combined,
         "diagnostics.csv": lambda: column_diagnostics(combined()),
-        "files.csv": lambda: copies_used(files, METRO),
+        "files.csv": lambda: extracts.used,
         "dropped_records.csv": dropped,
     }
-    write_bundle(files.sparkSession, tables, output_dir)
+    write_bundle(extracts.used.sparkSession, tables, output_dir)
     return combined()
 
 
@@ -76,9 +75,10 @@ def areas_from_folders(
     Rows are numbered in file order and form one district. Columns that no file has are left out,
     so that studies can skip the analyses that need them.
     """
-    files = search_roots(spark, manifest, roots, METRO)
-    combined = combine_extracts(files, metros, output_dir)
-    names = with_header(first_copies(files, METRO)).selectExpr("explode(header) AS name")
+    extracts = extracts_in_roots(spark, manifest, roots, METRO)
+    combined = combine_extracts(extracts, metros, output_dir)
+    names = with_header(extracts.blocks.where("records_before = 0"))
+    names = names.selectExpr("explode(header) AS name")
     known = names.select(F.lower("name").alias("name")).where(F.col("name").isin(*EXTRACT_COLUMNS))
     delivered = known.agg(F.collect_set("name")).first()[0]
     return combined.selectExpr(
@@ -98,15 +98,37 @@ def ingest_archives(archives: DataFrame, output_dir: str) -> DataFrame:
     return cells.select("archive_id", "record_no", "field_no", "status", "column_name", "cell")
 
 
-def convert_boundaries(layers: DataFrame, output_dir: str) -> DataFrame:
-    """Store shapefile layers as a table of area codes and outlines, and report damaged layers.
+def combine_archives(archives: DataFrame, metros: DataFrame | None, output_dir: str) -> DataFrame:
+    """Clean, tag and stack the extract inside each archive.
+
+    Publishes ``areas``, which any study takes as input, with each archive as one district. Beside
+    it go the rejected archives with their reasons, and the records dropped for too many fields.
+    """
+    blocks = unpack(archives.select("archive_id", METRO, "file_name", "content"))
+    # A rejected archive gets one blank record, so that a single pass also finds the rejections.
+    blocks = blocks.fillna({"content": "-\n-", "records_before": 0})
+    records = stage(with_metro_names(extract_records(blocks), metros))
+    kept = records.where("status = 'ok' AND NOT too_long")
+    rejected = records.where("status != 'ok'").select("archive_id", "file_name", "status")
+    dropped = records.where("too_long").select("archive_id", "file_name", "record_no")
+    tables = {
+        "areas": lambda: _archive_areas(kept),
+        "rejected.csv": lambda: rejected,
+        "dropped_records.csv": lambda: dropped,
+    }
+    write_bundle(archives.sparkSession, tables, output_dir)
+    return kept.select("archive_id", "record_no", METRO, "metro_name", *EXTRACT_COLUMNS)
+
+
+def convert_boundaries(shapes: DataFrame, output_dir: str) -> DataFrame:
+    """Store decoded shapefiles as a table of area codes and outlines, and report damaged layers.
 
     Layers without a ``district_id`` form one district, like the areas of plain CSV files.
     """
-    if "district_id" not in layers.columns:
-        layers = layers.selectExpr("*", "0L AS district_id")
+    if "district_id" not in shapes.columns:
+        shapes = shapes.selectExpr("*", "0L AS district_id")
     wanted = [f"attributes['{CODE_ATTRIBUTE}'] AS zcta5ce20", "prj AS crs"]
-    shapes = stage(decode_layers(layers).selectExpr("* EXCEPT (attributes, prj)", *wanted))
+    shapes = shapes.selectExpr("* EXCEPT (attributes, prj)", *wanted)
     boundaries = shapes.where("damage IS NULL").select(
         *("layer_id", "record_no", "district_id", "zcta5ce20", "geometry_wkb"),
         *("n_polygons", "n_rings", "n_points", "crs"),
@@ -114,5 +136,16 @@ def convert_boundaries(layers: DataFrame, output_dir: str) -> DataFrame:
     identity = present(shapes, ["layer_id", "layer_path", "district_id"])
     damaged = shapes.where("damage IS NOT NULL").select(*identity, "damage")
     tables = {"boundaries": lambda: boundaries, "damaged_layers.csv": lambda: damaged}
-    write_bundle(layers.sparkSession, tables, output_dir)
+    write_bundle(shapes.sparkSession, tables, output_dir)
     return boundaries
+
+
+def _archive_areas(records: DataFrame) -> DataFrame:
+    """Number the rows in order of archive and record. Archive ids may be any 64-bit numbers."""
+    ranks = rank_first(records.select("archive_id").distinct(), "archive_id", "archive_id")
+    return attach(records, ranks, ["archive_id"]).selectExpr(
+        "shiftleft(rank_no, 32) + record_no AS row_id",
+        f"coalesce({METRO}, '{UNKNOWN_METRO}') AS {METRO}",
+        "archive_id AS district_id",
+        *EXTRACT_COLUMNS,
+    )

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from arealens.functions.parsing import category_order, normalize_code
 from arealens.operators.cleaning import clean
 from arealens.plans import ingestion
-from arealens.plans.columns import AREA_SPEC, INCOME_SEGMENTS, ROW_ID
-from arealens.runtime.storage import new_folder
+from arealens.plans.columns import AREA_SPEC, INCOME_SEGMENTS, METRO, ROW_ID
+from arealens.runtime.storage import new_folder, stage
+from arealens.sources.csv_files import extracts_in_table
 from arealens.sources.csv_text import infer_schemas
+from arealens.sources.shapefiles import decode_layers
 from arealens.sources.tables import read_table, stream_table
 from arealens.streaming.extracts import load_extracts
 
@@ -19,7 +21,8 @@ def combine_metro_files(
 ) -> DataFrame:
     """Clean, tag and stack each CSV extract from the first root that has it, and publish them."""
     files, metros = (read_table(spark, data_dir, name) for name in ("metro_files", "metros"))
-    return ingestion.combine_extracts(files, metros, output_dir or new_folder(spark, "extracts"))
+    folder = output_dir or new_folder(spark, "extracts")
+    return ingestion.combine_extracts(extracts_in_table(files, METRO), metros, folder)
 
 
 def stream_metro_files(
@@ -43,12 +46,20 @@ def ingest_zip_archives(
     return ingestion.ingest_archives(archives, output_dir or new_folder(spark, "archives"))
 
 
+def combine_archive_extracts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The extracts inside the archives as one typed area table, published as input for studies."""
+    archives, metros = (read_table(spark, data_dir, name) for name in ("area_archives", "metros"))
+    return ingestion.combine_archives(archives, metros, output_dir or new_folder(spark, "unzipped"))
+
+
 def convert_boundary_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The area code and WKB outline of each shape of every intact shapefile."""
-    layers = read_table(spark, data_dir, "boundary_files")
-    return ingestion.convert_boundaries(layers, output_dir or new_folder(spark, "boundaries"))
+    shapes = stage(decode_layers(read_table(spark, data_dir, "boundary_files")))
+    return ingestion.convert_boundaries(shapes, output_dir or new_folder(spark, "boundaries"))
 
 
 def clean_area_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,13 +86,10 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def find_file(spark: SparkSession, location: str) -> tuple[str, int] | None:
-    """The fully qualified path and the size of a file, if it exists."""
+def find_file(spark: SparkSession, location: str) -> str | None:
+    """The fully qualified path of a file, if it exists."""
     filesystem, path = _locate(spark, location)
-    if not filesystem.isFile(path):
-        return None
-    status = filesystem.getFileStatus(path)
-    return status.getPath().toString(), status.getLen()
+    return filesystem.getFileStatus(path).getPath().toString() if filesystem.isFile(path) else None
 
 
 def commit(spark: SparkSession, folder: str) -> None:

@@ -1,6 +1,7 @@
 """ZIP archives that should each hold exactly one top-level CSV file.
 
-Archives are opened in memory, one at a time, so none can affect another or a later run.
+Nothing is extracted to disk, so no archive can affect another or a later run. A member is inflated
+as a stream and leaves in blocks of whole records, which any number of tasks can then parse.
 """
 
 from __future__ import annotations
@@ -9,12 +10,15 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arealens.runtime.lookups import materialize
 from arealens.runtime.tasks import decode_files
-from arealens.sources.csv_text import split_cells
+from arealens.sources.csv_blocks import BLOCK_CHARACTERS, stream_blocks
+from arealens.sources.csv_text import own_columns, split_cells, with_types
 
 # What the standard library raises for truncated, corrupt, encrypted or exotic archives.
 _DAMAGE = (
@@ -40,15 +44,19 @@ def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def unpack(archives: DataFrame) -> DataFrame:
-    """Replace each archive's ``content`` by the text of its CSV file, and add its ``status``.
+def unpack(archives: DataFrame, block_size: int = BLOCK_CHARACTERS) -> DataFrame:
+    """Replace each archive's ``content`` by the blocks of its CSV file, and add its ``status``.
 
-    The status is ``ok``, or else ``not_zip``, ``unreadable``, ``no_csv`` or ``several_csv``.
+    The status is ``ok``, or else ``not_zip``, ``unreadable``, ``no_csv`` or ``several_csv``, in a
+    single row without content. The blocks are dealt out anew, as parsing costs far more than that.
     """
-    named = archives.selectExpr("*", "endswith(file_name, '.zip') AS _named_zip")
-    return decode_files(
-        named, ["_named_zip", "content"], _single_csv, "status string, content string"
+    blocks = decode_files(
+        archives.selectExpr("*", "endswith(file_name, '.zip') AS _named_zip"),
+        ["_named_zip", "content"],
+        partial(_single_csv, block_size),
+        "status string, content string, records_before bigint",
     )
+    return blocks.hint("rebalance", *(col for col in blocks.columns if col != "content"))
 
 
 def archive_cells(archives: DataFrame) -> DataFrame:
@@ -68,21 +76,37 @@ def read_zipped_csv(spark: SparkSession, path: str, strict: bool = False) -> Dat
     return cells
 
 
-def _single_csv(named_zip: bool, content: bytes | None) -> Iterator[dict]:
+def read_archive_table(spark: SparkSession, path: str, text: Sequence[str] = ()) -> DataFrame:
+    """The CSV file of one archive, of any layout, under its own columns with inferred types.
+
+    Columns named in ``text`` stay text. A rejected archive, or several, raise ValueError.
+    """
+    archives = read_archive_folder(spark, path)
+    if archives.count() != 1:
+        raise ValueError(f"{path} does not name exactly one archive.")
+    blocks = materialize(unpack(archives))
+    if (status := blocks.select("status").first().status) != "ok":
+        raise ValueError(f"{path}: {status}")
+    return with_types(own_columns(blocks), text=text)
+
+
+def _single_csv(block_size: int, named_zip: bool, content: bytes | None) -> Iterator[dict]:
     if not named_zip:
         yield {"status": "not_zip"}
         return
     try:
-        with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-            tables = []
-            for member in archive.infolist():
-                data = archive.read(member)
-                if member.filename.endswith(".csv") and "/" not in member.filename:
-                    tables.append(data)
+        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        # A checksum is only tested at the end of its member, so no block may leave before that.
+        for member in archive.infolist():
+            with archive.open(member) as stream:
+                while stream.read(BLOCK_CHARACTERS):
+                    pass
     except _DAMAGE:
         yield {"status": "unreadable"}
         return
-    if len(tables) == 1:
-        yield {"status": "ok", "content": tables[0].decode(errors="replace")}
-    else:
+    tables = [name for name in archive.namelist() if name.endswith(".csv") and "/" not in name]
+    if len(tables) != 1:
         yield {"status": "several_csv" if tables else "no_csv"}
+        return
+    with io.TextIOWrapper(archive.open(*tables), "utf-8-sig", "replace", newline="") as stream:
+        yield from ({"status": "ok"} | block for block in stream_blocks(stream, block_size))

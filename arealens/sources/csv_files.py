@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from arealens.functions.parsing import MISSING_TOKENS, to_number, to_time
-from arealens.functions.sql import quote
-from arealens.operators.cleaning import CleaningSpec, null_sentinels
-from arealens.operators.ranking import top_k
-from arealens.runtime.lookups import attach
+from arealens.functions.sql import literal, quote
+from arealens.operators.cleaning import CleaningSpec
+from arealens.runtime.lookups import attach, materialize
 from arealens.runtime.storage import find_file
-from arealens.sources.csv_text import inferred_type_sql, split_records
+from arealens.sources.csv_blocks import read_blocks
+from arealens.sources.csv_text import OPEN_QUOTE, split_records, with_types
 
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+class Extracts(NamedTuple):
+    """The copy ``used`` of each expected file, and those copies as ``blocks`` of CSV text.
+
+    Both have ``file_id``, the tag and ``file_name``. A block has ``content``, and if it is only a
+    part of its file also ``records_before``.
+    """
+
+    used: DataFrame
+    blocks: DataFrame
+
+    def require_any(self) -> None:
+        """Fail if no root has any expected file, which most likely means a wrong path."""
+        if self.used.where("found").isEmpty():
+            raise FileNotFoundError("None of the expected files lies in any of the roots.")
 
 
 def read_csv(
@@ -25,78 +38,55 @@ def read_csv(
     path: str,
     schema: str | StructType | None = None,
     text: Sequence[str] = (),
-    multi_line: bool = False,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read CSV files of any size that share one header; missing-value tokens become null.
 
     A ``schema`` binds by name, and cells that do not fit it become null. Without one, a scan
     infers bigint, double or string for each column outside ``text``; list area codes there so that
-    they keep their leading zeros. ``multi_line`` allows quoted line breaks, at the price of one
-    task per file.
+    they keep their leading zeros. Quoted line breaks cost one task per file, so unless
+    ``multi_line`` says whether there are any, a quick scan finds out.
     """
+    if multi_line is None:
+        open_quote = f"contains(value, '\"') AND value RLIKE {literal(OPEN_QUOTE)}"
+        multi_line = not spark.read.text(path).where(open_quote).isEmpty()
     raw = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
-    cells = null_sentinels(raw, MISSING_TOKENS)
-    if schema is None:
-        guesses = cells.selectExpr(*(inferred_type_sql(quote(c), "count(*)") for c in raw.columns))
-        types = dict(zip(raw.columns, guesses.first()))
-        types |= {name: "string" for name in text if name in types}
-    else:
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        types = {field.name: field.dataType.simpleString() for field in fields}
-    readers = {"double": to_number, "timestamp_ntz": to_time}
-    return cells.select(
-        *(
-            (
-                readers[kind](name) if kind in readers else F.col(quote(name)).try_cast(kind)
-            ).alias(name)
-            for name, kind in types.items()
-        )
-    )
+    return with_types(raw, schema, text)
+
 
+def extracts_in_table(files: DataFrame, tag: str) -> Extracts:
+    """Choose, for each ``tag`` and ``file_name``, the copy with content from the earliest root.
 
-def search_roots(
+    ``files`` has a row per expected file and root, with ``file_id``, ``root_rank`` and
+    ``content``, which is null where that root lacks the file. Only ids take part in the choice.
+    """
+    used = _first_copies(files.withColumn("found", F.col("content").isNotNull()), tag)
+    chosen = attach(files, used.where("found").select("file_id"), ["file_id"])
+    return Extracts(used, chosen.select("file_id", tag, "file_name", "content"))
+
+
+def extracts_in_roots(
     spark: SparkSession, manifest: Mapping[str, str | Sequence[str]], roots: Sequence[str], tag: str
-) -> DataFrame:
+) -> Extracts:
     """Look for the expected files (``manifest``: tag value to file names) in ordered folders.
 
-    Gives one row per expected file and root: ``file_id``, the ``tag``, ``file_name``,
-    ``root_rank`` from 1, and ``content``, which is null where that root lacks the file.
+    Only the first copy of each is read, and a large one by many tasks.
     """
     searched = [
-        (key, name, rank, *(find_file(spark, f"{root}/{name}") or (None, None)))
+        (key, name, rank, find_file(spark, f"{root}/{name}"))
         for key, names in manifest.items()
         for name in ([names] if isinstance(names, str) else names)
         for rank, root in enumerate(roots, start=1)
     ]
     listing = spark.createDataFrame(
         [(file_id, *entry) for file_id, entry in enumerate(searched, start=1)],
-        f"file_id bigint, {quote(tag)} string, file_name string, root_rank int, "
-        "path string, size bigint",
-    )
-    files = listing.where("size IS NULL OR size = 0").selectExpr(
-        "*", "IF(size = 0, '', NULL) AS content"
-    )
-    if patterns := {_GLOB_CHARACTER.sub(r"\\\g<0>", path) for *_, path, size in searched if size}:
-        contents = spark.read.format("binaryFile").load(sorted(patterns))
-        texts = contents.selectExpr("path", "string(content) AS content")
-        files = files.unionByName(attach(texts, listing, ["path"]))
-    return files.drop("path", "size")
-
-
-def first_copies(files: DataFrame, tag: str) -> DataFrame:
-    """For each ``tag`` and ``file_name``, the copy with content from the earliest root."""
-    found = files.where("content IS NOT NULL")
-    return top_k(found, ["root_rank", "file_id"], 1, [tag, "file_name"]).drop("rank_no")
-
-
-def copies_used(files: DataFrame, tag: str) -> DataFrame:
-    """For each expected file, whether it was ``found``, and ``root_rank`` and ``file_id`` if so."""
-    first = F.expr("min(struct(root_rank, file_id)) FILTER (WHERE content IS NOT NULL) AS first")
-    return (
-        files.groupBy(tag, "file_name")
-        .agg(first)
-        .selectExpr(quote(tag), "file_name", "first IS NOT NULL AS found", "first.*")
-    )
+        f"file_id bigint, {quote(tag)} string, file_name string, root_rank int, path string",
+    ).coalesce(1)
+    used = _first_copies(listing.withColumn("found", F.col("path").isNotNull()), tag)
+    chosen = attach(listing.drop("root_rank"), used.where("found").select("file_id"), ["file_id"])
+    paths = {(key, name): path for key, name, _, path in reversed(searched) if path}
+    blocks = attach(read_blocks(spark, sorted(set(paths.values()))), chosen, ["path"])
+    return Extracts(used, blocks.drop("path"))
 
 
 def read_tagged(
@@ -107,17 +97,20 @@ def read_tagged(
     spec: CleaningSpec,
     tag: str = "metro_key",
 ) -> tuple[DataFrame, DataFrame]:
-    """Stack ``cols`` of the first copy of each expected file; also return :func:`copies_used`.
+    """Stack ``cols`` of the first copy of each expected file; also return the copies used.
 
     Absent files are skipped, but finding none at all is an error.
     """
-    files = search_roots(spark, manifest, roots, tag)
-    require_any_file(files)
-    records = split_records(first_copies(files, tag), cols, spec).where("NOT too_long")
-    return records.select("file_id", "record_no", tag, *map(quote, cols)), copies_used(files, tag)
+    extracts = extracts_in_roots(spark, manifest, roots, tag)
+    extracts.require_any()
+    records = split_records(extracts.blocks, cols, spec).where("NOT too_long")
+    return records.select("file_id", "record_no", tag, *map(quote, cols)), extracts.used
 
 
-def require_any_file(files: DataFrame) -> None:
-    """Fail if no root has any expected file, which most likely means a wrong path."""
-    if files.where("content IS NOT NULL").isEmpty():
-        raise FileNotFoundError("None of the expected files lies in any of the roots.")
+def _first_copies(files: DataFrame, tag: str) -> DataFrame:
+    """For each expected file, whether it was ``found``, and ``root_rank`` and ``file_id`` if so."""
+    return materialize(
+        files.groupBy(tag, "file_name")
+        .agg(F.expr("min(struct(root_rank, file_id)) FILTER (WHERE found) AS first"))
+        .selectExpr(quote(tag), "file_name", "first IS NOT NULL AS found", "first.*")
+    )

@@ -1,25 +1,35 @@
-"""Splitting whole CSV files, held in a ``content`` column, into records and cells.
+"""Splitting CSV files, or blocks of them, held in a ``content`` column, into records and cells.
 
 Spark's CSV reader takes one layout for all files and binds columns by position. Extracts differ
 in their headers, so they are split with built-in string functions instead, one task per batch of
 files. The format is RFC 4180 with a header; a leading byte-order mark and empty lines are ignored.
-All other columns of a file are carried along to its records.
+A block numbers its records after its ``records_before``. All other columns are carried along.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from arealens.functions.parsing import is_number_sql, is_whole_number_sql, null_tokens_sql
+from pyspark.sql.types import StructType
+
+from arealens.functions.parsing import (
+    MISSING_TOKENS,
+    is_number_sql,
+    is_whole_number_sql,
+    null_tokens_sql,
+    to_number,
+    to_time,
+)
 from arealens.functions.sql import array, literal, quote
-from arealens.operators.cleaning import CleaningSpec, clean, columns_of_kind
+from arealens.operators.cleaning import CleaningSpec, clean, columns_of_kind, null_sentinels
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_PLAIN_RECORD = r"[^\r\n]++"
+RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+PLAIN_RECORD = r"[^\r\n]++"
+OPEN_QUOTE = rf'^(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
 _QUOTED_FIELD = r'(?s)^"(.*)"([^"]*)\z'
 
 
@@ -91,6 +101,41 @@ def infer_schemas(files: DataFrame) -> DataFrame:
     )
 
 
+def own_columns(blocks: DataFrame) -> DataFrame:
+    """The records of a single file as text under its own header, without the overlong ones.
+
+    A name that repeats, ignoring case, is numbered: ``x``, ``x.1``.
+    """
+    parsed, seen, cells = with_header(blocks), Counter(), []
+    for place, name in enumerate(parsed.select("header").first().header or []):
+        repeats = seen[name.lower()]
+        seen[name.lower()] += 1
+        cells.append(f"get(_cells, {place}) AS {quote(f'{name}.{repeats}' if repeats else name)}")
+    return _records(parsed).where("size(_cells) BETWEEN 0 AND size(header)").selectExpr(*cells)
+
+
+def with_types(
+    raw: DataFrame, schema: str | StructType | None = None, text: Sequence[str] = ()
+) -> DataFrame:
+    """Clear the missing-value tokens of text columns, and give them declared or inferred types.
+
+    Inference takes a scan, and spares the columns named in ``text``, ignoring case.
+    """
+    cells = null_sentinels(raw, MISSING_TOKENS)
+    if schema is None:
+        guesses = (inferred_type_sql(quote(name), "count(*)") for name in raw.columns)
+        types = dict(zip(raw.columns, cells.selectExpr(*guesses, "count(*)").first()))
+        types |= {name: "string" for name in types if name.lower() in map(str.lower, text)}
+    else:
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        types = {field.name: field.dataType.simpleString() for field in fields}
+    readers, typed = {"double": to_number, "timestamp_ntz": to_time}, []
+    for name, kind in types.items():
+        value = readers[kind](name) if kind in readers else F.col(quote(name)).try_cast(kind)
+        typed.append(value.alias(name))
+    return cells.select(*typed)
+
+
 def inferred_type_sql(cell: str, records: str) -> str:
     """The aggregate that names the narrowest type for a column of text; gaps rule out bigint."""
     return f"""CASE
@@ -105,20 +150,21 @@ def with_header(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` fields, which are null if it has no line at all."""
     unmarked = r"IF(startswith(content, '\uFEFF'), substring(content, 2), content)"
     lines = f"""IF(contains(_text, '"'),
-        regexp_extract_all(_text, {literal(_RECORD)}, 0),
-        regexp_extract_all(_text, {literal(_PLAIN_RECORD)}, 0))"""
+        regexp_extract_all(_text, {literal(RECORD)}, 0),
+        regexp_extract_all(_text, {literal(PLAIN_RECORD)}, 0))"""
     return (
-        files.selectExpr("*", rf"replace({unmarked}, '\r\n', '\n') AS _text")
-        .selectExpr(*_carried(files), f"{lines} AS _lines")
+        files.selectExpr("*", f"{unmarked} AS _text")
+        .selectExpr("* EXCEPT (content, _text)", f"{lines} AS _lines")
         .selectExpr("*", f"{_fields_sql('get(_lines, 0)')} AS header")
     )
 
 
 def _records(files: DataFrame) -> DataFrame:
     body = "slice(_lines, 2, greatest(size(_lines), 0))"
+    before = "records_before" if "records_before" in files.columns else "0L"
     return files.selectExpr(
         "* EXCEPT (_lines)", f"posexplode_outer({body}) AS (_index, _line)"
-    ).selectExpr("*", "bigint(_index) + 1 AS record_no", f"{_fields_sql('_line')} AS _cells")
+    ).selectExpr("*", f"{before} + _index + 1 AS record_no", f"{_fields_sql('_line')} AS _cells")
 
 
 def _fields_sql(line: str) -> str:
@@ -130,4 +176,4 @@ def _fields_sql(line: str) -> str:
 
 
 def _carried(files: DataFrame) -> list[str]:
-    return [quote(col) for col in files.columns if col != "content"]
+    return [quote(col) for col in files.columns if col not in ("content", "records_before")]

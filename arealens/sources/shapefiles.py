@@ -1,17 +1,31 @@
-"""Polygon shapefiles as rows of attributes and WKB outlines, one task per batch of layers."""
+"""Polygon shapefiles as rows of attributes and WKB outlines.
+
+The index file says where each record lies, so any range of records can be read by itself.
+"""
 
 from __future__ import annotations
 
+import io
 import struct
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from functools import partial
+from itertools import pairwise
+from typing import BinaryIO
+from urllib.parse import quote
 
 import numpy as np
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arealens.runtime.lookups import attach, materialize, size_of
+from arealens.runtime.storage import stage
 from arealens.runtime.tasks import decode_files
 
 PARTS = ("shp", "shx", "dbf", "prj")
+# A layer on disk is decoded in ranges of about this many bytes of shapes.
+RANGE_BYTES = 16 << 20
 
 # Constants of the shapefile and WKB formats. Polygons may carry Z or M values, which are skipped.
 _FILE_CODE = 9994
@@ -21,31 +35,16 @@ _POLYGON_SHAPES = (5, 15, 25)
 _WKB_POLYGON = 3
 _WKB_MULTIPOLYGON = 6
 
+_MISMATCH = "shx does not match the records of shp"
+_RANGE_SCHEMA = "prj string, _first bigint, _stop bigint, _bytes bigint"
 _SHAPE_SCHEMA = """
     record_no bigint, attributes map<string, string>, geometry_wkb binary,
     n_polygons int, n_rings int, n_points int, damage string
 """
 
 
-def read_layer_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The shapefiles under a folder as ``layer_id``, ``layer_path`` and their ``PARTS``."""
-    files = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter=f"*.{{{','.join(PARTS)}}}")
-        .load(path)
-        .selectExpr(
-            "left(path, length(path) - 4) AS layer_path", "right(path, 3) AS part", "content"
-        )
-    )
-    return (
-        files.groupBy("layer_path")
-        .agg(*(F.expr(f"first(content) FILTER (WHERE part = '{p}') AS {p}") for p in PARTS))
-        .selectExpr("xxhash64(layer_path) AS layer_id", "* EXCEPT (prj)", "string(prj) AS prj")
-    )
-
-
 def decode_layers(layers: DataFrame) -> DataFrame:
-    """Replace ``shp``, ``shx`` and ``dbf`` by one row per shape, numbered from 1.
+    """Replace the binary columns ``shp``, ``shx`` and ``dbf`` by one row per shape, from 1.
 
     Shapes have their ``attributes`` as trimmed text, little-endian ``geometry_wkb`` and counts of
     polygons, rings and points. A damaged layer has a single row that says why, in ``damage``.
@@ -53,42 +52,154 @@ def decode_layers(layers: DataFrame) -> DataFrame:
     return decode_files(layers, ["shp", "shx", "dbf"], _decode_layer, _SHAPE_SCHEMA)
 
 
-def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
-    """:func:`decode_layers` of the shapefiles under a folder."""
-    return decode_layers(read_layer_folder(spark, path))
+def read_boundaries(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The shapefiles under a folder as :func:`decode_layers` gives them, a large one by many tasks.
+
+    Adds ``layer_id``, ``layer_path`` and ``prj``. Each task reads only its own byte ranges, through
+    PyArrow, which reaches local or mounted folders, HDFS, S3, GCS and Azure.
+    """
+    layers = (
+        spark.read.format("binaryFile")
+        .options(recursiveFileLookup=True, pathGlobFilter=f"*.{{{','.join(PARTS)}}}")
+        .load(path)
+        .groupBy(F.expr("left(path, length(path) - 4) AS layer_path"))
+        .agg(F.sum("length").alias("_bytes"))
+        .selectExpr("xxhash64(layer_path) AS layer_id", "*", "layer_path AS _stem")
+    )
+    plan = partial(_plan_ranges, range_bytes)
+    ranges = materialize(decode_files(layers, ["_stem", "_bytes"], plan, _RANGE_SCHEMA))
+    full_ranges = (ranges.agg(F.sum("_bytes")).first()[0] or 0) // range_bytes
+    tasks = min(max(full_ranges, spark.sparkContext.defaultParallelism), size_of(ranges).rows) or 1
+    ranges = ranges.repartition(tasks).selectExpr("* EXCEPT (_bytes)", "layer_path AS _stem")
+    shapes = stage(decode_files(ranges, ["_stem", "_first", "_stop"], _decode_range, _SHAPE_SCHEMA))
+
+    faults = shapes.where("damage IS NOT NULL").groupBy("layer_id", "layer_path", "prj")
+    faults = materialize(faults.agg(F.min("damage").alias("damage")))
+    verdicts = faults.select("layer_id", "damage")
+    judged = attach(shapes.drop("damage"), verdicts, ["layer_id"], "left")
+    return judged.where("damage IS NULL").unionByName(faults, allowMissingColumns=True)
+
 
+class _Layer:
+    """The open files of a layer. Opening checks the headers, and reading checks the records."""
 
-def _decode_layer(shp: bytes | None, shx: bytes | None, dbf: bytes | None) -> list[dict]:
-    try:
+    def __init__(self, shp: BinaryIO | None, shx: BinaryIO | None, dbf: BinaryIO | None):
         if None in (shp, shx, dbf):
             raise ValueError("shp, shx or dbf is absent")
-        shapes = [_outline(body) for body in _shape_records(_declared(shp, "shp"))]
-        attributes = list(_attribute_records(dbf))
-        if not len(shapes) == len(attributes) == len(_declared(shx, "shx")) / 8:
+        self.shp, self.shx, self.attributes = shp, shx, _Attributes(dbf)
+        self.end, self.count = _declared_end(shp, "shp"), self.attributes.count
+        if _declared_end(shx, "shx") != _HEADER_BYTES + 8 * self.count:
             raise ValueError("record counts differ")
+
+    def index(self, first: int, stop: int) -> np.ndarray:
+        """The byte offset and the content length of each record of a range."""
+        entries = _read(self.shx, _HEADER_BYTES + 8 * first, 8 * (stop - first))
+        return 2 * np.frombuffer(entries, ">u4").reshape(-1, 2).astype(np.int64)
+
+    def shapes(self, first: int, stop: int) -> list[dict]:
+        """Decode a range of records, which must follow each other as the index says."""
+        index = self.index(first, stop).tolist()
+        place = index[0][0] if first else _HEADER_BYTES
+        rows = []
+        for (offset, length), fields in zip(index, self.attributes.records(first, stop)):
+            if offset != place or offset + 8 + length > self.end:
+                raise ValueError(_MISMATCH)
+            record = memoryview(_read(self.shp, offset, 8 + length))
+            if 2 * struct.unpack_from(">4xI", record)[0] != length:
+                raise ValueError(_MISMATCH)
+            number, place = first + len(rows) + 1, offset + len(record)
+            rows.append({"record_no": number, "attributes": fields, **_outline(record[8:])})
+        if place != (self.index(stop, stop + 1)[0, 0] if stop < self.count else self.end):
+            raise ValueError(_MISMATCH)
+        return rows
+
+
+class _Attributes:
+    """A dBASE table of fixed-width records."""
+
+    def __init__(self, dbf: BinaryIO):
+        self.dbf = dbf
+        self.count, self.start, self.width = struct.unpack("<4xIHH", _read(dbf, 0, 12))
+        header = _read(dbf, 0, self.start)
+        # Each record starts with a deletion flag, and the field list ends with a carriage return.
+        self.fields, offset = {}, 1
+        for entry in range(32, self.start - 31, 32):
+            if header[entry : entry + 1] == b"\r":
+                break
+            name, width = struct.unpack_from("<11s5xB", header, entry)
+            name = name.split(b"\0")[0].decode("latin-1")
+            self.fields.setdefault(name, slice(offset, offset + width))
+            offset += width
+        end = self.start + self.count * self.width
+        if self.start < 32 or offset > self.width or end > dbf.seek(0, io.SEEK_END):
+            raise ValueError("dbf is malformed or truncated")
+
+    def records(self, first: int, stop: int) -> Iterator[dict[str, str | None]]:
+        """The trimmed fields of a range of records."""
+        data = _read(self.dbf, self.start + first * self.width, (stop - first) * self.width)
+        for start in range(0, len(data), self.width):
+            record = data[start : start + self.width]
+            yield {
+                name: record[span].decode(errors="replace").strip(" ") or None
+                for name, span in self.fields.items()
+            }
+
+
+def _decode_layer(*parts: bytes | None) -> list[dict]:
+    return _decode([None if data is None else io.BytesIO(data) for data in parts], 0, None)
+
+
+def _decode_range(stem: str, first: int, stop: int | None) -> list[dict]:
+    with _opened(stem) as files:
+        return _decode(files[:3], first, stop)
+
+
+def _decode(files: list[BinaryIO | None], first: int, stop: int | None) -> list[dict]:
+    try:
+        layer = _Layer(*files)
+        return layer.shapes(first, layer.count if stop is None else stop)
     except (ValueError, struct.error) as error:
         return [{"damage": str(error)}]
-    return [
-        {"record_no": number, "attributes": fields, **shape}
-        for number, (shape, fields) in enumerate(zip(shapes, attributes), start=1)
-    ]
 
 
-def _declared(data: bytes, part: str) -> memoryview:
-    """The bytes between the header and the end that the header states."""
-    code, words = struct.unpack_from(">i20xi", data)
-    if code != _FILE_CODE or not _HEADER_BYTES <= 2 * words <= len(data):
+def _plan_ranges(range_bytes: int, stem: str, size: int) -> Iterator[dict]:
+    """Cut a layer by its index. One with a damaged header stays whole, for decoding to report."""
+    with _opened(stem) as (*files, prj):
+        crs = prj and prj.read().decode(errors="replace")
+        try:
+            layer = _Layer(*files)
+            offsets = layer.index(0, layer.count)[:, 0].clip(max=layer.end)
+            cuts = np.flatnonzero(np.diff(np.maximum.accumulate(offsets) // range_bytes)) + 1
+        except (ValueError, struct.error):
+            cuts = []
+    for first, stop in pairwise([0, *cuts, None]):
+        yield {"prj": crs, "_first": first, "_stop": stop, "_bytes": size // (len(cuts) + 1)}
+
+
+@contextmanager
+def _opened(stem: str) -> Iterator[list[BinaryIO | None]]:
+    """The ``PARTS`` of a layer, with None for each that is absent."""
+    filesystem, path = FileSystem.from_uri(quote(stem.replace("s3a://", "s3://", 1), safe=":/@"))
+    with ExitStack() as stack:
+        yield [
+            stack.enter_context(io.BufferedReader(filesystem.open_input_file(info.path), 1 << 20))
+            if info.is_file
+            else None
+            for info in filesystem.get_file_info([f"{path}.{part}" for part in PARTS])
+        ]
+
+
+def _read(file: BinaryIO, start: int, size: int) -> bytes:
+    file.seek(start)
+    return file.read(size)
+
+
+def _declared_end(file: BinaryIO, part: str) -> int:
+    """The length that the header states."""
+    code, words = struct.unpack(">i20xi", _read(file, 0, 28))
+    if code != _FILE_CODE or not _HEADER_BYTES <= 2 * words <= file.seek(0, io.SEEK_END):
         raise ValueError(f"{part} is malformed or truncated")
-    return memoryview(data)[_HEADER_BYTES : 2 * words]
-
-
-def _shape_records(data: memoryview) -> Iterator[memoryview]:
-    while data:
-        end = 8 + 2 * struct.unpack_from(">4xI", data)[0]
-        if end > len(data):
-            raise ValueError("shp ends inside a record")
-        yield data[8:end]
-        data = data[end:]
+    return 2 * words
 
 
 def _outline(body: memoryview) -> dict:
@@ -120,24 +231,3 @@ def _outline(body: memoryview) -> dict:
 
 def _wkb(kind: int, members: list[bytes]) -> bytes:
     return struct.pack("<BII", 1, kind, len(members)) + b"".join(members)
-
-
-def _attribute_records(dbf: bytes) -> Iterator[dict[str, str | None]]:
-    count, header_bytes, record_bytes = struct.unpack_from("<4xIHH", dbf)
-    # Each record starts with a deletion flag, and the field list ends with a carriage return.
-    fields, offset = {}, 1
-    for entry in range(32, header_bytes - 31, 32):
-        if dbf[entry : entry + 1] == b"\r":
-            break
-        name, width = struct.unpack_from("<11s5xB", dbf, entry)
-        fields.setdefault(name.split(b"\0")[0].decode("latin-1"), slice(offset, offset + width))
-        offset += width
-    end = header_bytes + count * record_bytes
-    if header_bytes < 32 or offset > record_bytes or end > len(dbf):
-        raise ValueError("dbf is malformed or truncated")
-    for start in range(header_bytes, end, record_bytes):
-        record = dbf[start : start + record_bytes]
-        yield {
-            name: record[span].decode(errors="replace").strip(" ") or None
-            for name, span in fields.items()
-        }

@@ -16,7 +16,7 @@ from arealens.operators.summaries import per_column
 from arealens.plans.columns import BY_METRO, CORE_MEASURES, METRO
 from arealens.plans.ingestion import extract_records
 from arealens.runtime.storage import store
-from arealens.sources.csv_files import copies_used, first_copies
+from arealens.sources.csv_files import extracts_in_table
 from arealens.sources.merged_table import MergedTable
 from arealens.streaming.jobs import StreamingJob, start
 
@@ -55,7 +55,8 @@ class LoadedExtracts:
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch's records, then let its copies compete. Repeating this changes nothing."""
-        kept = extract_records(first_copies(batch, METRO)).where("NOT too_long").drop("too_long")
+        extracts = extracts_in_table(batch, METRO)
+        kept = extract_records(extracts.blocks).where("NOT too_long").drop("too_long")
         counts = (
             store(kept, f"{self.folder}/records/batch_id={batch_id}")
             .groupBy("file_id")
@@ -66,7 +67,7 @@ class LoadedExtracts:
         )
         # The greatest row wins a merge, and the bitwise complement reverses the order of the ranks.
         priorities = ["~root_rank AS root_priority", "~file_id AS file_priority"]
-        found = copies_used(batch, METRO).where("found")
+        found = extracts.used.where("found")
         copies = found.selectExpr("*", *priorities, f"{batch_id}L AS batch_id")
         self.files.merge(copies.join(counts, "file_id", "left").fillna(0))
 

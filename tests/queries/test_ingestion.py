@@ -68,9 +68,13 @@ def copies(table) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def combined(copies, table) -> pd.DataFrame:
-    names = table("metros").set_index("metro_key").metro_name
+    return typed_records(copies, table("metros"))
+
+
+def typed_records(files: pd.DataFrame, metros: pd.DataFrame) -> pd.DataFrame:
+    names = metros.set_index("metro_key").metro_name
     rows = []
-    for file in copies.itertuples():
+    for file in files.itertuples():
         header, records, _ = parse(file.content)
         for record_no, record in records.items():
             cells = dict(reversed(list(zip(map(str.lower, header), record))))
@@ -186,6 +190,25 @@ def test_archives(run, output_of, table):
     assert_same_rows(rejected[reasons], expected[expected.status != "ok"][reasons])
 
 
+def test_extracts_from_archives(run, output_of, table):
+    files = table("area_archives").rename(columns={"archive_id": "file_id"})
+    files["status"], files["content"] = zip(*map(open_archive, files.file_name, files.content))
+    expected = typed_records(files, table("metros")).rename(columns={"file_id": "archive_id"})
+    query = ingestion.combine_archive_extracts
+    assert_same_rows(run(query), expected, ["archive_id", "record_no"], rtol=0)
+
+    folder = output_of(query)
+    rejected = read_csv_folder(folder / "rejected.csv").set_index("archive_id").status
+    assert rejected.to_dict() == files[files.status != "ok"].set_index("file_id").status.to_dict()
+    dropped = read_csv_folder(folder / "dropped_records.csv")
+    overlong = {(file.file_id, no) for file in files.itertuples() for no in parse(file.content)[2]}
+    assert set(zip(dropped.archive_id, dropped.record_no)) == overlong
+    areas = pd.read_parquet(folder / "areas").sort_values("row_id", ignore_index=True)
+    assert areas.row_id.is_unique and areas.dtypes.equals(table("areas").dtypes)
+    in_order = expected.sort_values(["archive_id", "record_no"])
+    np.testing.assert_array_equal(areas.zori, in_order.zori)
+
+
 def read_wkb(data: bytes | None) -> list[list[np.ndarray]]:
     """The rings of each polygon."""
     if data is None:

@@ -38,10 +38,23 @@ def test_typology_from_csv_extracts_and_shapefiles(tmp_path, capsys):
 
 
 def test_analyses_of_absent_columns_are_skipped(tmp_path):
+    (tmp_path / "out/burden_boxes").mkdir(parents=True)
+    pd.DataFrame({"stale": [1]}).to_parquet(tmp_path / "out/burden_boxes/part-0.parquet")
     main(["explore", *write_extracts(tmp_path, ["ZCTA5CE", "commute_min_proxy", "zori"])])
     written = {path.name for path in (tmp_path / "out").iterdir()}
     assert "correlations" in written
     assert not {"burden_histogram", "commute_slopes.csv", "model_fit"} & written
+    assert pd.read_parquet(tmp_path / "out/burden_boxes").empty
+
+
+def test_a_study_runs_on_a_folder_of_archives(tmp_path):
+    extract = pd.DataFrame(area_rows("ignored", 30, 0)).to_csv(index=False)
+    for name in ("East Side.zip", "west.zip"):
+        (tmp_path / name).write_bytes(zip_bytes({"a.csv": extract}))
+    main(["combine-archives", str(tmp_path / "*.zip"), "--output", str(tmp_path / "loaded")])
+    main(["tradeoff", "--areas", str(tmp_path / "loaded/areas"), "--output", str(tmp_path / "out")])
+    counts = pd.read_parquet(tmp_path / "out/row_counts").set_index("metro_key").n_rows
+    assert counts.to_dict() == {"east_side": 30, "west": 30}
 
 
 def test_unzipping_and_auditing(tmp_path):
@@ -49,7 +62,8 @@ def test_unzipping_and_auditing(tmp_path):
     main(["unzip", str(tmp_path / "*.zip"), "--output", str(tmp_path / "cells")])
     assert len(pd.read_parquet(tmp_path / "cells/cells")) == 6
 
-    (tmp_path / "a.csv").write_text("x,t\n1,?\n3,b\nNA,b\n")
+    (tmp_path / "a.csv").write_text("x,t,ZCTA5CE\n1,?,01\n3,b,02\nNA,b,03\n")
     main(["missing", str(tmp_path / "a.csv"), "--output", str(tmp_path / "audit")])
     filled = pd.read_parquet(tmp_path / "audit/filled")
+    assert list(filled.pop("ZCTA5CE")) == ["01", "02", "03"]
     assert filled.to_dict("list") == {"x": [1, 3, 2], "t": ["Unknown", "b", "b"]}

@@ -34,7 +34,7 @@ def test_written_csv_reads_back_unchanged(spark, tmp_path):
     ]
     rows = spark.createDataFrame(records, "text string, x double, time timestamp_ntz")
     sinks.write_csv(rows, str(tmp_path / "out"))
-    read = csv_files.read_csv(spark, str(tmp_path / "out"), rows.schema, multi_line=True)
+    read = csv_files.read_csv(spark, str(tmp_path / "out"), rows.schema)
     assert tuples(read) == tuples(rows)
 
 
@@ -70,7 +70,7 @@ def test_archives_in_a_folder_are_judged_one_by_one(spark, tmp_path):
     assert tuples(cells.select("file_name", "status", "column_name", "cell")) == [
         ("none.zip", "no_csv", None, None),
         ("one.zip", "ok", "x", "1"),
-        ("other.zip", "ok", "y", "2\n3"),
+        ("other.zip", "ok", "y", "2\r\n3"),
         ("two.zip", "several_csv", None, None),
     ]
     assert archives.read_zipped_csv(spark, f"{tmp_path}/o*.zip", strict=True).count() == 2
@@ -121,6 +121,13 @@ def test_a_bundle_replaces_its_own_tables_and_nothing_else(spark, frame, tmp_pat
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_one_foreign_file_among_many_parts_prevents_an_overwrite(frame, tmp_path):
+    for name in [*(f"part-{number}" for number in range(400)), "thesis.txt"]:
+        (tmp_path / name).touch()
+    with pytest.raises(FileExistsError, match="thesis"):
+        sinks.write_csv(frame(x=[1]), str(tmp_path))
+
+
 def test_merges_survive_repeats_stops_and_compaction(spark, frame, tmp_path):
     newer = frame(key=[1, 2], day=[2, 2], x=["a", "b"])
     older = frame(key=[2, 3], day=[1, 1], x=["c", "d"])
