@@ -120,7 +120,8 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     the original, which resembles the others more than they resemble each other.
     """
     members = sketches.selectExpr("explode(buckets) AS bucket", "id", "n_shingles AS size")
-    loads = materialize(members.groupBy("bucket").agg(F.count("*").alias("_load")).where("_load > 1"))
+    loads = members.groupBy("bucket").agg(F.count("*").alias("_load"))
+    loads = materialize(loads.where("_load > 1"))
     members = materialize(salted_join(members, loads, ["bucket"], loads))
     hubs = (
         attach(members, members.groupBy("id").agg(F.sum("_load").alias("met")), ["id"])

@@ -28,9 +28,9 @@ from arealens.runtime.storage import stage
 RANK_SLICES = 32_768
 MIN_SLICE_ROWS = 128
 
-_PLACES = (
-    "length long, first_rank long, end_rank long, copies long, first_sequence long, first_offset long"
-)
+_PLACES = """
+    length long, first_rank long, end_rank long, copies long, first_sequence long, first_offset long
+"""
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ def cut_documents(
 def pack_pieces(pieces: DataFrame, capacity: int, id_col: str = "doc_id") -> DataFrame:
     """Add ``sequence_id`` and ``offset``, both gapless from 0, to pieces with a ``length``.
 
-    Pieces are told apart by ``id_col`` and ``start``, and the result does not depend on their order.
+    Pieces are told apart by ``id_col`` and ``start``, so the order of the rows does not matter.
     Repeated rows and rows without an id each get a place. A length that is null or not from 1 to
     ``capacity`` raises ValueError.
     """
@@ -151,7 +151,7 @@ def _places(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
 
 
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int], id_col: str) -> DataFrame:
-    """Each ``piece`` with its ``length`` and ``rank``. A frequent length spreads over many tasks."""
+    """Each ``piece`` with its ``length`` and ``rank``. A frequent length takes many tasks."""
     slice_rows = max(sum(histogram.values()) // RANK_SLICES + 1, MIN_SLICE_ROWS)
     slices = [histogram.get(n, 0) // slice_rows + 1 for n in range(max(histogram, default=0) + 1)]
     n_slices = F.from_json(F.lit(str(slices)), "array<long>")[F.col("length")]

@@ -101,9 +101,10 @@ def fit_ngram_model(
     Without labelled rows every probability is 1/2. With fewer than four of a class there is
     nothing to calibrate on, and the fit is used as it is.
     """
+    label = f"try_cast({quote(label_col)} AS int) AS label"
     sample = training_sample(
         docs,
-        labels.selectExpr(f"{quote(id_col)} AS id", f"try_cast({quote(label_col)} AS int) AS label"),
+        labels.selectExpr(f"{quote(id_col)} AS id", label),
         lambda rows: map_texts(rows, "text", lambda t: features.of(t).to_columns(), SPARSE_SCHEMA),
         limits,
         id_col,

@@ -133,10 +133,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
-    digests = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    digests = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
     return packing.pack_pieces(digests, SEQUENCE_TOKENS)
 
 

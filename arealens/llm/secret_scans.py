@@ -84,7 +84,7 @@ def find_secrets(
     the patterns are listed, with the kind ``entropy`` last. Kinds may overlap. The allow-list never
     suppresses a pattern. A null or empty text has no findings.
     """
-    kinds = [pattern.kind for pattern in patterns] + [ENTROPY]
+    kinds = F.lit([pattern.kind for pattern in patterns] + [ENTROPY])
     allowed = "|".join(f"(?:{regex})" for regex in allow_list) or "(?!)"
 
     def findings(text: Column) -> Column:
@@ -92,9 +92,7 @@ def find_secrets(
         if classes:
             spans.append(_entropy_spans(text, classes, allowed))
         ranked = F.sort_array(F.concat(*(_ranked(each, rank) for rank, each in enumerate(spans))))
-        return F.transform(
-            ranked, lambda span: _struct(kind=F.lit(kinds)[span.rank], start=span.start, end=span.end)
-        )
+        return F.transform(ranked, lambda s: _struct(kind=kinds[s.rank], start=s.start, end=s.end))
 
     secrets = _struct(secrets=_let(text_of(text_col), findings))
     return with_fields(docs, F.array(secrets), ["secrets"])
@@ -130,7 +128,7 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
         raise ValueError("A window takes 1 to 127 characters.")
     terms = F.lit([count * math.log2(max(count, 1)) for count in range(window + 1)])
 
-    def counted(state: Column, symbol: Column, change: Column | int) -> Column:
+    def counted(state: Column, symbol: Column, change: int) -> Column:
         count = F.ascii(F.substring(state.counts, symbol, 1))
         return _struct(
             counts=F.overlay(state.counts, F.char(count + change), symbol),
@@ -138,19 +136,22 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
             least=state.least,
         )
 
+    def entered(state: Column, symbol: Column) -> Column:
+        return counted(state, symbol, 1)
+
     def noted(state: Column) -> Column:
         return state.withField("least", F.least(state.least, state.total))
 
     def scan(symbols: Column) -> Column:
         empty = _struct(counts=F.lit("\0" * len(alphabet)), total=F.lit(0.0), least=F.lit(math.inf))
-        first = F.aggregate(F.slice(symbols, 1, window), empty, lambda s, x: counted(s, x, 1), noted)
+        first = F.aggregate(F.slice(symbols, 1, window), empty, entered, noted)
         steps = F.transform(
             F.slice(symbols, window + 1, F.size(symbols)),
             lambda symbol, place: _struct(leaves=symbols[place], enters=symbol),
         )
 
         def slide(state: Column, step: Column) -> Column:
-            moved = _let(counted(state, step.leaves, -1), lambda less: counted(less, step.enters, 1))
+            moved = _let(counted(state, step.leaves, -1), lambda less: entered(less, step.enters))
             return _let(moved, noted)
 
         return math.log2(window) - F.aggregate(steps, first, slide).least / window
@@ -169,7 +170,8 @@ def _entropy_spans(text: Column, classes: Sequence[CharacterClass], allowed: str
     def of_class(characters: CharacterClass) -> Column:
         def is_secret(run: Column) -> Column:
             # The margin keeps rounding in the running sum from deciding an exact tie.
-            return ~run.rlike(allowed) & (peak_entropy(run, characters) > characters.min_bits - 1e-9)
+            random = peak_entropy(run, characters) > characters.min_bits - 1e-9
+            return ~run.rlike(allowed) & random
 
         return _spans(text, _run_of(characters.alphabet, characters.window), 0, is_secret)
 
@@ -203,7 +205,7 @@ def _spans(text: Column, regex: str, group: int, accept: Callable[[Column], Colu
 
 
 def _ranked(spans: Column, rank: int) -> Column:
-    return F.transform(spans, lambda span: _struct(start=span.start, rank=F.lit(rank), end=span.end))
+    return F.transform(spans, lambda s: _struct(start=s.start, rank=F.lit(rank), end=s.end))
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:

@@ -36,7 +36,7 @@ class SegmentCache:
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: Texts, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Flat ids and offsets of ``texts``, which may be cut before each byte marked in ``cuts``."""
+        """Flat ids and offsets of ``texts``, which may be cut before the bytes in ``cuts``."""
         cuts = np.append(cuts, True)
         cuts[texts.offsets] = True
         edges = np.flatnonzero(cuts)

@@ -253,10 +253,11 @@ def _encoder(vocabulary: Vocabulary, add_bos: bool, add_eos: bool) -> Callable[[
 
 def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     surfaces = pa.array(vocabulary.surfaces, pa.large_binary())
+    nothing = pa.scalar(b"", surfaces.type)
 
     def decode_lists(lists: pa.Array) -> pa.Array:
         ids, offsets = from_lists(lists)
-        joined = pc.binary_join(to_lists(surfaces.take(ids), offsets), pa.scalar(b"", surfaces.type))
+        joined = pc.binary_join(to_lists(surfaces.take(ids), offsets), nothing)
         texts = []
         for start, raw in zip(offsets, joined.tolist()):
             body = raw.lstrip(_CONTROL)
@@ -272,4 +273,4 @@ def _to_text(raw: bytes) -> str:
     try:
         return raw.decode()
     except UnicodeDecodeError:
-        return _ESCAPED_BYTE.sub("�", raw.decode(errors="surrogateescape"))
+        return _ESCAPED_BYTE.sub("\ufffd", raw.decode(errors="surrogateescape"))

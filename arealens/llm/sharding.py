@@ -103,7 +103,10 @@ def rebalance(
         raise ValueError(f"{len(sizes)} slots cannot make {n_shards} shards.")
     held, homeless = [set() for _ in range(n_shards)], set()
     for slot in range(len(sizes)):
-        (held[known.shards[slot]] if known and known.shards[slot] < n_shards else homeless).add(slot)
+        if known and known.shards[slot] < n_shards:
+            held[known.shards[slot]].add(slot)
+        else:
+            homeless.add(slot)
     totals = [sum(sizes[slot] for slot in slots) for slots in held]
 
     lightest = sorted((total, shard) for shard, total in enumerate(totals))
@@ -170,8 +173,8 @@ def _best_move(
     *sources, target = sorted(range(len(totals)), key=lambda shard: -totals[shard])
     for source in sources:
         ideal = min(totals[source] - mean, mean - totals[target])
-        useful = [slot for slot in held[source] if 0 < sizes[slot] < totals[source] - totals[target]]
-        if useful:
+        gap = totals[source] - totals[target]
+        if useful := [slot for slot in held[source] if 0 < sizes[slot] < gap]:
             return min(useful, key=lambda slot: (abs(sizes[slot] - ideal), slot)), source, target
     return None
 

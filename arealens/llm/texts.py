@@ -176,6 +176,8 @@ def map_texts(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add the columns that ``compute`` derives from chunks of whole texts."""
-    return map_column(
-        docs, text_of(text_col), lambda chunk: compute(Texts(chunk)), schema, chunk_bytes=chunk_bytes
-    )
+
+    def compute_chunk(chunk: pa.Array) -> Columns:
+        return compute(Texts(chunk))
+
+    return map_column(docs, text_of(text_col), compute_chunk, schema, chunk_bytes=chunk_bytes)

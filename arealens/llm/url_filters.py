@@ -70,7 +70,7 @@ def judge_urls(
 
     The host follows the first ``://``, with A-Z lower-cased. With ``bare_hosts`` it loses any
     credentials, port and final dot. The path ends before a query or fragment. A null URL, or one
-    without ``://``, has both empty. If no rule matches, ``rule`` is null and the verdict ``default``.
+    without ``://``, has both empty. If no rule matches, the verdict is ``default``.
     """
     parts = "://([^/?#]*)([^?#]*)"
     host, path = (F.regexp_extract(text_of(url_col), parts, group) for group in (1, 2))
@@ -125,7 +125,8 @@ class GlobAutomaton:
         self.words = len(enters) // 64 + 1
         self._ends = np.array(ends, np.int64)
         self._enters, self._loops = (
-            self._packed(np.array(bits, bool).reshape(-1, len(symbols)).T) for bits in (enters, loops)
+            self._packed(np.array(bits, bool).reshape(-1, len(symbols)).T)
+            for bits in (enters, loops)
         )
         self._start, self._accept = (
             self._packed(np.isin(np.arange(len(enters)), bits)[None]) for bits in (starts, ends)

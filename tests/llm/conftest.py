@@ -32,8 +32,8 @@ def documents(frame):
     """Build a table from texts, numbered from 0 unless ids are given."""
 
     def build(texts, ids=None):
-        ids = range(len(texts)) if ids is None else ids
-        return frame(doc_id=pa.array(ids, pa.int64()), text=pa.array(texts, pa.string())).coalesce(2)
+        ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
+        return frame(doc_id=ids, text=pa.array(texts, pa.string())).coalesce(2)
 
     return build
 

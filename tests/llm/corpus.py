@@ -19,8 +19,8 @@ ODD_TEXTS = [
     "one",
     "Two words",
     "  leading and  trailing   ",
-    "nul\0 and no-break spaces\x1c\x85",
-    "ÀÉÎ İ ß ǅ 中文没有空格 😀👩‍👩‍👧 é ﻿�\U0010ffff",
+    "nul\0 and\u00a0no-break\u2003spaces\x1c\x85",
+    "ÀÉÎ İ ß ǅ 中文没有空格 😀👩\u200d👩\u200d👧 e\u0301 \ufeff\ufffd\U0010ffff",
     "line\n\n \nline\nline\r\n \nlast",
     "x" * 70_000,
     "echo " * 30_000,

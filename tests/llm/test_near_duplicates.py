@@ -62,7 +62,8 @@ def test_signatures_agree_as_often_as_the_sets_overlap(union):
 
 def test_components_of_a_shuffled_chain_a_star_and_a_ring(frame):
     chain = np.random.default_rng(0).permutation(12).tolist()
-    links = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(50, 60)), (-1, -2), (-2, -1), (7, 7)]
+    links = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(50, 60))]
+    links += [(-1, -2), (-2, -1), (7, 7)]
     expected = [(-1, -2), *((n, 0) for n in range(1, 12)), *((n, 50) for n in [*range(51, 60), 99])]
     assert tuples(connected_components(frame(**dict(zip("ab", zip(*links)))))) == expected
 
@@ -91,7 +92,7 @@ def test_links_between_spokes_survive_shuffle_joins_and_several_rounds(documents
 
     class OneBucket(MinHash):
         def with_sketch(self, docs):
-            return super().with_sketch(docs).selectExpr("* EXCEPT (buckets)", "array(1L) AS buckets")
+            return super().with_sketch(docs).drop("buckets").selectExpr("*", "array(1L) AS buckets")
 
     texts = [run_of(f"group{page % 6}-", 0, 30 + 3 * (page // 6)) for page in range(30)]
     assert tuples(dedup.near_duplicates(documents(texts), OneBucket())) == by_all_pairs(texts, 5)
@@ -99,7 +100,8 @@ def test_links_between_spokes_survive_shuffle_joins_and_several_rounds(documents
 
 def test_one_row_of_each_group_stays_at_a_linear_cost(documents, clashing, confirmed):
     page = run_of("w", 0, 200)
-    texts = [f"{page} edit{n}" for n in range(300)] + [page] * 300 + ["twice"] * 2 + [page, None, ""]
+    texts = [f"{page} edit{n}" for n in range(300)] + [page] * 300
+    texts += ["twice", "twice", page, None, ""]
     docs = clashing(documents(texts, [*range(600), 600, 600, None, 601, 602]))
     kept = dedup.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -57,7 +57,8 @@ def test_odd_vectors_ties_and_repeated_rows(frame, clashing):
     ids = [0, 7, 3, 3, 5, 6, None, *range(10, 16)]
     rows = clashing(frame(vec_id=ids, embedding=pa.array(vectors, pa.list_(pa.float32()))))
     asked = rows.where("vec_id IN (0, 6) OR vec_id >= 10")
-    assert tuples(nearest_neighbours(rows, asked, 20)) == [(0, 1, 3, 2), (0, 2, 7, 2), (0, 3, 5, -1)]
+    found = nearest_neighbours(rows, asked, 20)
+    assert tuples(found) == [(0, 1, 3, 2), (0, 2, 7, 2), (0, 3, 5, -1)]
     assert nearest_neighbours(rows.limit(0), asked, 20).isEmpty()
 
 

@@ -34,7 +34,8 @@ def assert_well_packed(pieces: pd.DataFrame, capacity: int) -> None:
 def test_cached_segments_give_the_ids_of_whole_texts(byte_pairs, ids_of, monkeypatch):
     monkeypatch.setattr(segments, "_MAX_REMEMBERED", 500)
     random = np.random.default_rng(0)
-    parts = [*"   \n\n\t\r  \x1c\x85'''.,!-é中😀٣01stdm", "re", "ll", "The", "ing", "<|endoftext|>"]
+    parts = [*"   \n\n\t\r\u00a0\u2003\x1c\x85'''.,!-é中😀٣01stdm"]
+    parts += ["re", "ll", "The", "ing", "<|endoftext|>"]
     for _ in range(10):
         texts = ["".join(random.choice(parts, random.integers(12))) for _ in range(500)]
         ids, offsets = byte_pairs.encode(texts_of(texts))
@@ -62,11 +63,11 @@ def test_the_shortest_pack_is_filled_first():
     assert packing.shortest_pack_first({2: 500}, 10) == [packing.Pattern(((2, 5),), 100)]
 
 
-def test_odd_documents_can_be_read_back_from_their_sequences(documents, clashing, byte_pairs, ids_of):
+def test_odd_documents_are_read_back_from_their_sequences(documents, clashing, byte_pairs, ids_of):
     texts = [*ODD_TEXTS, *(" the" * count for count in (62, 63, 64, 127))]
     pieces = packing.cut_documents(clashing(documents(texts)), byte_pairs, 64, end_id=1)
     packed = packing.pack_pieces(pieces, 64)
-    sequences = to_pandas(packing.assemble_sequences(packed, 64, pad_id=9)).sort_values("sequence_id")
+    sequences = to_pandas(packing.assemble_sequences(packed, 64, pad_id=9).sort("sequence_id"))
     grid = np.frombuffer(b"".join(sequences.ids), "<u4").reshape(len(sequences), 64)
     packed = to_pandas(packed).sort_values("start")
     assert_well_packed(packed, 64)
@@ -79,7 +80,10 @@ def test_odd_documents_can_be_read_back_from_their_sequences(documents, clashing
 
 def test_a_frequent_length_repeated_rows_and_null_ids_in_any_layout(spark):
     pieces = spark.range(3_000).selectExpr(
-        "nullif(id % 2000, 5) AS doc_id", "0 AS start", "IF(id % 2 = 0, 9, id % 50) AS length", "1 AS rank"
+        "nullif(id % 2000, 5) AS doc_id",
+        "0 AS start",
+        "IF(id % 2 = 0, 9, id % 50) AS length",
+        "1 AS rank",
     )
     packed = packing.pack_pieces(pieces, 64)
     assert_well_packed(to_pandas(packed), 64)

@@ -41,7 +41,8 @@ def test_odd_and_repeated_rows_get_scores(documents, clashing):
     docs = clashing(documents(texts, [*range(91), *[None, 0, 0] * 7]))
     model = fit_quality_classifier(docs, docs.where("doc_id < 40"))
     scored = to_pandas(score_quality(docs, model))
-    assert scored.score.between(0, 1).all() and scored.predicted.equals((scored.score >= 0.7).astype("int32"))
+    assert scored.score.between(0, 1).all()
+    assert scored.predicted.equals((scored.score >= 0.7).astype("int32"))
     first, second = scored.score[90:].to_numpy().reshape(2, -1)
     assert first.tolist() == second.tolist() and first[0] == first[1]
 
@@ -65,5 +66,5 @@ def test_held_out_labels_and_bad_labels_are_never_read(spark, small_dir, tmp_pat
     changed = f"IF({queries.HELD_OUT}, 1 - quality, nullif(quality, 0)) AS quality"
     labels = spark.read.parquet(f"{small_dir}/labels.parquet").selectExpr("doc_id", changed)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
-    original, other = (queries.quality_model(spark, str(folder)) for folder in (small_dir, tmp_path))
+    original, other = (queries.quality_model(spark, str(path)) for path in (small_dir, tmp_path))
     assert original.linear.weights.tolist() == other.linear.weights.tolist()

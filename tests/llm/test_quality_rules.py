@@ -46,7 +46,8 @@ def test_counts_of_odd_and_repeated_rows(documents, clashing):
     docs = clashing(documents(texts, [None] * len(texts)))
     result = to_pandas(apply_quality_rules(docs, TRUSTING))
     assert result[list(counts(""))].to_dict("records") == list(map(counts, texts))
-    assert result.kept.tolist() == ([False] * len(ODD_TEXTS) + [False, True, True, False, False]) * 2
+    kept = [False] * len(ODD_TEXTS) + [False, True, True, False, False]
+    assert result.kept.tolist() == kept * 2
 
 
 def test_features_of_a_text_do_not_depend_on_its_neighbours():
@@ -58,9 +59,10 @@ def test_features_of_a_text_do_not_depend_on_its_neighbours():
 def test_probabilities_are_accurate_and_calibrated_on_held_out_rows(spark, corpus_dir, labelled):
     docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
     model = fit_ngram_model(docs, labels.where("doc_id % 3 > 0"))
-    scored = apply_quality_rules(docs.where("doc_id % 3 = 0"), model).select("doc_id", "probability")
-    unseen = to_pandas(scored).merge(labelled)
-    assert ((unseen.probability >= 0.5) == unseen.quality).groupby(unseen.quality).mean().min() > 0.9
+    scored = apply_quality_rules(docs.where("doc_id % 3 = 0"), model)
+    unseen = to_pandas(scored.select("doc_id", "probability")).merge(labelled)
+    right = (unseen.probability >= 0.5) == unseen.quality
+    assert right.groupby(unseen.quality).mean().min() > 0.9
     assert ((unseen.probability - unseen.quality) ** 2).mean() < 0.02
 
 

@@ -18,7 +18,9 @@ from tests.comparing import values
 from tests.llm.corpus import ODD_TEXTS
 
 KEY = "q7Zr2LmX9vKd4TnB8wYs1Hf6"
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 BASE = {
     "assign": (re.compile(ASSIGNMENT, re.IGNORECASE | re.ASCII), 2, 12),
     "access": (re.compile("AKIA[A-Z0-9]+"), 0, 18),
@@ -74,15 +76,16 @@ def test_random_keys_are_found_and_explicable_strings_are_not(documents):
         string.ascii_letters,
     ]
     texts = [f"é😀 {KEY}.", f"{'A' * 200}{KEY}{'A' * 200}", "token: EXAMPLE-EXAMPLE", *harmless]
-    found = [list(map(tuple, spans)) for spans in values(secret_scans.find_secrets(documents(texts)), "secrets")]
+    scanned = secret_scans.find_secrets(documents(texts))
+    found = [list(map(tuple, spans)) for spans in values(scanned, "secrets")]
     assert found[:3] == [[("entropy", 3, 27)], [("entropy", 0, 424)], [("assign", 7, 22)]]
     assert [span for spans in found[3:] for span in spans] == [("hex", 0, 26)]
 
 
 def test_spans_and_masks_of_odd_and_jumbled_texts(documents, clashing):
     random = np.random.default_rng(1)
-    parts = ["PassWord", "token", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "﻿", "AKIA"]
-    parts += ["J4QX7ZP2", "0d1e2a3d", "beef", KEY, "."]
+    parts = ["PassWord", "token", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "\ufeff"]
+    parts += ["AKIA", "J4QX7ZP2", "0d1e2a3d", "beef", KEY, "."]
     texts = ["".join(random.choice(parts, 25)) for _ in range(400)]
     texts += [*ODD_TEXTS * 2, KEY, "token=secret: abcdefghijklmnop", f"é {'0a' * 8} " * 3_000]
     docs = clashing(documents(texts, [None] * len(texts)))

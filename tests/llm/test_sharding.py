@@ -32,7 +32,8 @@ def test_an_edit_restores_the_balance_and_moves_little(n_shards):
         sizes[np.array(first.shards) == 7] *= 2
     second = rebalance(first, loads_of(sizes), n_shards)
     assert (first.version, second.version) == (1, 2)
-    assert np.bincount(second.shards, sizes) == pytest.approx([sizes.sum() / n_shards] * n_shards, rel=0.01)
+    totals = np.bincount(second.shards, sizes)
+    assert totals == pytest.approx([sizes.sum() / n_shards] * n_shards, rel=0.01)
     assert sizes[np.not_equal(first.shards, second.shards)].sum() < 0.035 * sizes.sum()
 
 

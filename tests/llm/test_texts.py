@@ -51,8 +51,8 @@ def test_the_fit_finds_true_weights_and_calibration_repairs_overconfidence():
     features = random.normal(size=(20_000, 3))
     targets = 1.0 * (random.random(20_000) < sigmoid(features @ weights + 0.5))
     rows, everyone = SparseRows.of_matrix(features), np.ones(20_000)
-    overconfident = LinearModel(5 * weights, -3.0)
-    for model in fit_logistic(rows, targets, everyone, 1), calibrate(overconfident, rows, targets, everyone):
+    repaired = calibrate(LinearModel(5 * weights, -3.0), rows, targets, everyone)
+    for model in (fit_logistic(rows, targets, everyone, 1), repaired):
         assert [*model.weights, model.bias] == pytest.approx([*weights, 0.5], abs=0.08)
 
 

@@ -30,7 +30,8 @@ def cases() -> pd.DataFrame:
 @pytest.fixture(scope="module")
 def chain(frame, cases, clashing) -> toxicity.Chain:
     seen = frame(**cases[:400])
-    labels = seen.selectExpr("doc_id", "IF(doc_id % 9 > 0, insult, NULL) AS insult", "threat", "toxic")
+    with_gaps = "IF(doc_id % 9 > 0, insult, NULL) AS insult"
+    labels = seen.selectExpr("doc_id", with_gaps, "threat", "toxic")
     return toxicity.fit_chain(clashing(seen.select("doc_id", "text")), labels, CATEGORIES)
 
 
@@ -55,7 +56,7 @@ def test_a_row_is_predicted_without_its_own_fold():
     assert in_sample[0] > 0.9 and unseen[0] == pytest.approx(0.5, abs=0.01)
 
 
-def test_odd_rows_are_clean_and_abuse_at_the_end_of_a_long_text_is_found(documents, clashing, chain):
+def test_odd_rows_are_clean_and_abuse_that_ends_a_long_text_is_found(documents, clashing, chain):
     long = prose(np.random.default_rng(1), 20_000)
     texts = [*ODD_TEXTS, long, f"{long} gnaxx gnaxx"] * 2
     scored = toxicity.score_toxicity(clashing(documents(texts, [None] * len(texts))), chain)

@@ -12,7 +12,8 @@ from arealens.llm.url_filters import LOW_VALUE_RULES, GlobAutomaton, judge_urls,
 from tests.comparing import assert_same_rows, to_pandas, values
 from tests.llm.corpus import texts_of
 
-GLOBS = st.lists(st.sampled_from(["a", "b", "é", "/", "?", "*", "**", r"\*"]), max_size=9).map("".join)
+TOKENS = st.sampled_from(["a", "b", "é", "/", "?", "*", "**", r"\*"])
+GLOBS = st.lists(TOKENS, max_size=9).map("".join)
 
 
 def as_regex(glob: str) -> str:
@@ -65,4 +66,5 @@ def test_credentials_and_ports_do_not_hide_a_host(frame):
 
 
 def test_query_matches_its_sql(spark, small_dir, by_sql):
-    assert_same_rows(to_pandas(queries.url_verdicts(spark, small_dir)), by_sql(queries.url_verdicts))
+    query = queries.url_verdicts
+    assert_same_rows(to_pandas(query(spark, small_dir)), by_sql(query))
