@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,10 +52,11 @@ def materialize(summary: DataFrame) -> DataFrame:
         return summary
     widths = [_width(quote(field.name), field.dataType) for field in summary.schema]
     row_bytes = " + ".join([f"{8 * len(widths) + 8}L", *filter(None, widths)])
-    seen = Observation()
-    figures = F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")
-    table = checkpointed(summary.observe(seen, *figures))
-    _sizes[table] = Size(**seen.get)
+    measured = summary.observe("size", F.count("*"), F.expr(f"coalesce(sum({row_bytes}), 0)"))
+    table = checkpointed(measured)
+    # An Observation would wait for a listener event, which a busy application may drop.
+    figures = measured._jdf.queryExecution().observedMetrics().apply("size")
+    _sizes[table] = Size(figures.getLong(0), figures.getLong(1))
     return table
 
 
