@@ -88,11 +88,13 @@ def score_quality(
 ) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` upwards.
 
-    The score depends on the whole text and on nothing else. A null text scores as an empty one.
+    The score depends on the whole text and on nothing else. One without words, or null, scores 0.
     """
 
     def compute(texts: Texts) -> dict:
-        return {"score": sigmoid(model.linear.margins(style_features(texts)))}
+        features = style_features(texts)
+        has_words = features[:, -1] > 0
+        return {"score": sigmoid(model.linear.margins(features)) * has_words}
 
     scored = map_texts(docs, text_col, compute, "score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -44,7 +44,7 @@ def test_odd_and_repeated_rows_get_scores(documents, clashing):
     assert scored.score.between(0, 1).all()
     assert scored.predicted.equals((scored.score >= 0.7).astype("int32"))
     first, second = scored.score[90:].to_numpy().reshape(2, -1)
-    assert first.tolist() == second.tolist() and first[0] == first[1]
+    assert first.tolist() == second.tolist() and first[:3].tolist() == [0, 0, 0]
 
 
 def test_nothing_is_learnt_from_an_empty_table(documents):
