@@ -55,10 +55,14 @@ def matrix_to_lists(matrix: np.ndarray) -> pa.Array:
     return to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
-def from_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Flat values and offsets of an Arrow array of lists. A null list is empty."""
-    lengths = lists.value_lengths().fill_null(0).to_numpy()
-    return lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths)
+def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Flat values and offsets of Arrow lists. A null list is empty.
+
+    NumPy joins the chunks, because Arrow's allocator would keep that memory after use.
+    """
+    chunks = pa.chunked_array(lists).chunks or [pa.array([], lists.type)]
+    lengths = np.concatenate([chunk.value_lengths().fill_null(0) for chunk in chunks])
+    return np.concatenate([chunk.flatten() for chunk in chunks]), offsets_of(lengths)
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -24,6 +24,11 @@ from arealens.runtime.tasks import ship_with_jobs
 
 HASH_BITS = 32
 
+# With fewer queries than this, a task would spend most of its time building the trees.
+_MIN_BLOCK_QUERIES = 256
+# A cosine in single precision is off by less than this for each component.
+_ROUNDING = 2.0**-22
+
 ship_with_jobs()
 
 
@@ -33,8 +38,8 @@ class ForestSettings:
 
     trees: int = 96
     recall: float = 0.95
-    shard_rows: int = 16_384
-    block_queries: int = 4_096
+    shard_rows: int = 32_768
+    block_queries: int = 65_536
     seed: int = 0
 
 
@@ -50,12 +55,15 @@ def nearest_neighbours(
 
     Gives ``query_id``, ``rank`` (from 1, ties to the smaller id), the row's integer id and
     ``score``, the exact inner product in double precision. With ``k`` or fewer candidates, all are
-    returned. Vectors only meet others of their length. A row without an id, or whose vector is null,
-    zero or has a null or non-finite component, takes no part. A repeated row counts once.
+    returned. Vectors only meet others of their length. A row without an id, or whose vector is
+    null, zero or has a null or non-finite component, takes no part. A repeated row counts once.
     """
     rows, queries = (_usable(side, id_col, vector_col) for side in (rows, queries))
+    cores, n_queries = rows.sparkSession.sparkContext.defaultParallelism, queries.count()
     shards = rows.count() // settings.shard_rows + 1
-    blocks = queries.count() // settings.block_queries + 1
+    # Each block gets a copy of the rows, so there are only as many as memory and cores ask for.
+    to_fill_cores = min(cores // shards, n_queries // _MIN_BLOCK_QUERIES)
+    blocks = max(n_queries // settings.block_queries + 1, to_fill_cores)
     rows = rows.select("*", _dealt(shards).alias("shard"), _every(blocks).alias("block"))
     queries = queries.select("*", _every(shards).alias("shard"), _dealt(blocks).alias("block"))
 
@@ -70,7 +78,7 @@ def nearest_neighbours(
 
     keys = ["length", "shard", "block"]
     # The work is in the search and not in the bytes, so the tasks must not be merged by size.
-    tasks = max(shards * blocks, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(shards * blocks, 4 * cores)
     rows, queries = (side.repartition(tasks, *keys).groupBy(*keys) for side in (rows, queries))
     found = rows.cogroup(queries).applyInArrow(search, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
@@ -89,7 +97,8 @@ class Forest:
         norms = np.hypot.reduce(vectors, axis=1, initial=0)
         self._radius = norms.max()
         height = np.sqrt(1 - (norms / self._radius) ** 2)
-        codes = self._hash(np.column_stack([vectors / self._radius, height]))
+        self._scaled = (vectors / self._radius).astype(np.float32)
+        codes = self._hash(np.column_stack([self._scaled, height]))
         order = np.argsort(codes, axis=1)
         self._rows = order.astype(np.int32).ravel()
         self._codes = np.take_along_axis(codes, order, axis=1).ravel()
@@ -105,7 +114,8 @@ class Forest:
         """The ids and scores of the best ``k`` rows found, best first."""
         unseen = self.ids != own_id
         best, scores = np.empty(0, np.int64), np.empty(0)
-        scale = self._radius * np.hypot.reduce(query, initial=0)
+        length = np.hypot.reduce(query, initial=0)
+        direction, worst_cosine = (query / length).astype(np.float32), -1.0
         low = high = np.searchsorted(self._codes, codes)
         for depth in range(self._longest_match(codes, low), -1, -1):
             free = HASH_BITS - depth
@@ -116,12 +126,15 @@ class Forest:
             met[self._rows[ranges(np.concatenate([wider_low, high]), added)]] = True
             new, low, high = np.flatnonzero(met & unseen), wider_low, wider_high
             unseen[new] = False
-            products = np.einsum("ij,j->i", self.vectors.take(new, axis=0), query)
-            good = products >= (scores[-1] if len(best) == k else -np.inf)
-            best, scores = np.append(best, new[good]), np.append(scores, products[good])
+            cosines = self._scaled.take(new, axis=0) @ direction
+            new = new[cosines >= worst_cosine - _ROUNDING * len(query)]
+            products = np.einsum("ij,j->i", self.vectors[new], query)
+            best, scores = np.append(best, new), np.append(scores, products)
             order = np.lexsort([best, -scores])[:k]
             best, scores = best[order], scores[order]
-            if len(best) == k and self._chance_met(scores[-1] / scale, depth) >= self.settings.recall:
+            if len(best) == k:
+                worst_cosine = scores[-1] / self._radius / length
+            if self._chance_met(worst_cosine, depth) >= self.settings.recall:
                 break
         # The reported products are summed from left to right, so they are the same on any machine.
         return self.ids[best], np.cumsum(self.vectors[best] * query, axis=1)[:, -1]
@@ -165,4 +178,4 @@ def _every(parts: int) -> Column:
 
 def _distinct_rows(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     ids, firsts = np.unique(table["id"].to_numpy(), return_index=True)
-    return ids, from_lists(table["vector"].combine_chunks())[0].reshape(len(table), -1)[firsts]
+    return ids, from_lists(table["vector"])[0].reshape(len(table), -1)[firsts]
