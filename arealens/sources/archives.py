@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arealens.runtime.lookups import materialize
 from arealens.runtime.tasks import decode_files
-from arealens.sources.csv_blocks import BLOCK_CHARACTERS, stream_blocks
+from arealens.sources.csv_blocks import BLOCK_CHARACTERS, BLOCK_SCHEMA, dealt_out, stream_blocks
 from arealens.sources.csv_text import own_columns, split_cells, with_types
 
 # What the standard library raises for truncated, corrupt, encrypted or exotic archives.
@@ -48,15 +48,15 @@ def unpack(archives: DataFrame, block_size: int = BLOCK_CHARACTERS) -> DataFrame
     """Replace each archive's ``content`` by the blocks of its CSV file, and add its ``status``.
 
     The status is ``ok``, or else ``not_zip``, ``unreadable``, ``no_csv`` or ``several_csv``, in a
-    single row without content. The blocks are dealt out anew, as parsing costs far more than that.
+    single row without content.
     """
     blocks = decode_files(
         archives.selectExpr("*", "endswith(file_name, '.zip') AS _named_zip"),
         ["_named_zip", "content"],
         partial(_single_csv, block_size),
-        "status string, content string, records_before bigint",
+        f"status string, {BLOCK_SCHEMA}",
     )
-    return blocks.hint("rebalance", *(col for col in blocks.columns if col != "content"))
+    return dealt_out(blocks)
 
 
 def archive_cells(archives: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ cell, so a cut is only made where the text before it shows that a record begins.
 
 from __future__ import annotations
 
+import io
 import re
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 
 from arealens.functions.sql import literal
 from arealens.runtime.lookups import attach, materialize
-from arealens.runtime.tasks import ship_with_jobs
+from arealens.runtime.tasks import decode_files
 from arealens.sources.csv_text import PLAIN_RECORD, RECORD
 
 BLOCK_CHARACTERS = 1 << 20
+BLOCK_SCHEMA = "content string, records_before bigint"
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _READING = "struct<head int, records bigint, ends_inside boolean>"
@@ -30,8 +32,6 @@ _CHUNK_SCHEMA = f"""
     path string, place array<bigint>, text string, from_outside {_READING}, from_inside {_READING}
 """
 
-ship_with_jobs()
-
 
 class Reading(NamedTuple):
     """What some lines hold: ``head`` characters that end an earlier record, then ``records``."""
@@ -66,6 +66,20 @@ def stream_blocks(stream: TextIO, size: int = BLOCK_CHARACTERS) -> Iterator[dict
     yield {"content": header + pending, "records_before": max(earlier - 1, 0)}
 
 
+def cut_contents(files: DataFrame, size: int = BLOCK_CHARACTERS) -> DataFrame:
+    """Replace each file's ``content`` by its blocks."""
+
+    def cut(content: str) -> Iterator[dict]:
+        return stream_blocks(io.StringIO(content.removeprefix("\ufeff"), newline=""), size)
+
+    return dealt_out(decode_files(files, ["content"], cut, BLOCK_SCHEMA))
+
+
+def dealt_out(blocks: DataFrame) -> DataFrame:
+    """Spread the blocks of each file over tasks. Parsing costs far more than this shuffle."""
+    return blocks.hint("rebalance", *(col for col in blocks.columns if col != "content"))
+
+
 def read_blocks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The blocks of files of any size, with their ``path``. Spark splits each file over tasks.
 

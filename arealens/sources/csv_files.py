@@ -13,7 +13,7 @@ from arealens.functions.sql import literal, quote
 from arealens.operators.cleaning import CleaningSpec
 from arealens.runtime.lookups import attach, materialize
 from arealens.runtime.storage import find_file
-from arealens.sources.csv_blocks import read_blocks
+from arealens.sources.csv_blocks import BLOCK_CHARACTERS, cut_contents, read_blocks
 from arealens.sources.csv_text import OPEN_QUOTE, split_records, with_types
 
 
@@ -54,15 +54,18 @@ def read_csv(
     return with_types(raw, schema, text)
 
 
-def extracts_in_table(files: DataFrame, tag: str) -> Extracts:
+def extracts_in_table(files: DataFrame, tag: str, block_size: int = BLOCK_CHARACTERS) -> Extracts:
     """Choose, for each ``tag`` and ``file_name``, the copy with content from the earliest root.
 
     ``files`` has a row per expected file and root, with ``file_id``, ``root_rank`` and
-    ``content``, which is null where that root lacks the file. Only ids take part in the choice.
+    ``content``, which is null where that root lacks the file. Only ids take part in the choice,
+    and the contents stay where they are unless one of them outgrows a block.
     """
-    used = _first_copies(files.withColumn("found", F.col("content").isNotNull()), tag)
+    used = _first_copies(files.selectExpr("*", "bigint(octet_length(content)) AS n_bytes"), tag)
     chosen = attach(files, used.where("found").select("file_id"), ["file_id"])
-    return Extracts(used, chosen.select("file_id", tag, "file_name", "content"))
+    chosen = chosen.select("file_id", tag, "file_name", "content")
+    all_fit = used.where(F.col("n_bytes") > block_size).isEmpty()
+    return Extracts(used, chosen if all_fit else cut_contents(chosen, block_size))
 
 
 def extracts_in_roots(
@@ -73,20 +76,21 @@ def extracts_in_roots(
     Only the first copy of each is read, and a large one by many tasks.
     """
     searched = [
-        (key, name, rank, find_file(spark, f"{root}/{name}"))
+        (key, name, rank, *(find_file(spark, f"{root}/{name}") or (None, None)))
         for key, names in manifest.items()
         for name in ([names] if isinstance(names, str) else names)
         for rank, root in enumerate(roots, start=1)
     ]
     listing = spark.createDataFrame(
         [(file_id, *entry) for file_id, entry in enumerate(searched, start=1)],
-        f"file_id bigint, {quote(tag)} string, file_name string, root_rank int, path string",
+        f"file_id bigint, {quote(tag)} string, file_name string, root_rank int, "
+        "path string, n_bytes bigint",
     ).coalesce(1)
-    used = _first_copies(listing.withColumn("found", F.col("path").isNotNull()), tag)
-    chosen = attach(listing.drop("root_rank"), used.where("found").select("file_id"), ["file_id"])
-    paths = {(key, name): path for key, name, _, path in reversed(searched) if path}
+    used = _first_copies(listing, tag)
+    chosen = attach(listing, used.where("found").select("file_id"), ["file_id"])
+    paths = {(key, name): path for key, name, _, path, _ in reversed(searched) if path}
     blocks = attach(read_blocks(spark, sorted(set(paths.values()))), chosen, ["path"])
-    return Extracts(used, blocks.drop("path"))
+    return Extracts(used, blocks.drop("path", "root_rank", "n_bytes"))
 
 
 def read_tagged(
@@ -108,9 +112,10 @@ def read_tagged(
 
 
 def _first_copies(files: DataFrame, tag: str) -> DataFrame:
-    """For each expected file, whether it was ``found``, and ``root_rank`` and ``file_id`` if so."""
+    """For each expected file, ``found``, ``root_rank``, ``file_id`` and ``n_bytes``."""
+    first = "min(struct(root_rank, file_id, n_bytes)) FILTER (WHERE n_bytes IS NOT NULL) AS first"
     return materialize(
         files.groupBy(tag, "file_name")
-        .agg(F.expr("min(struct(root_rank, file_id)) FILTER (WHERE found) AS first"))
+        .agg(F.expr(first))
         .selectExpr(quote(tag), "file_name", "first IS NOT NULL AS found", "first.*")
     )

@@ -58,6 +58,16 @@ def test_a_csv_file_is_split_even_inside_quoted_cells(spark, tmp_path, request):
     assert rows.selectExpr("spark_partition_id()").distinct().count() > 5
 
 
+def test_a_large_cell_of_a_table_is_cut_and_small_ones_are_not_moved(frame, capsys):
+    text, cols = awkward_csv(1_500), ["id", "x", "y\nz"]
+    files = frame(file_id=[1, 2], m=[0, 0], file_name=[0, 0], root_rank=[2, 1], content=["", text])
+    blocks = csv_files.extracts_in_table(files, "m", block_size=1_000).blocks
+    records = split_records(blocks, cols, CleaningSpec()).select("record_no", *cols)
+    assert blocks.count() > 20 and tuples(records) == numbered(text)
+    csv_files.extracts_in_table(files, "m").blocks.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_an_archive_member_leaves_in_bounded_blocks(frame):
     text = awkward_csv(1_500)
     archive = frame(file_name=["a.zip"], content=[zip_bytes({"a.csv": text})])
