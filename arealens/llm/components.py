@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arealens.runtime.lookups import materialize
+from arealens.runtime.lookups import attach, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn two columns of linked ids into ``id`` and ``component``, the least id it can reach.
 
-    The least id of a component has no row. Each step takes minima by partial aggregation and joins
-    them back, so no task holds a neighbourhood, and even a chain needs only logarithmic steps.
+    The least id of a component has no row. Each step takes minima by partial aggregation and
+    attaches them, so no task holds a neighbourhood. Even a chain needs only logarithmic steps.
     """
     edges = links.toDF("a", "b").where("a <> b")
     edges = edges.selectExpr("greatest(a, b) AS id", "least(a, b) AS component")
@@ -25,14 +25,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node at the least of the node and its neighbours."""
     least = edges.groupBy(F.col("id").alias("component")).agg(F.min("component").alias("least"))
-    moved = edges.join(least, "component", "left")
+    moved = attach(edges, least, ["component"], "left")
     return moved.selectExpr("id", "coalesce(least, component) AS component")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the least of those neighbours."""
     least = edges.groupBy("id").agg(F.min("component").alias("least"))
-    moved = edges.join(least, "id")
+    moved = attach(edges, least, ["id"])
     return moved.selectExpr("if(component = least, id, component) AS id", "least AS component")
 
 
