@@ -32,10 +32,11 @@ class BytePairEncoder:
         if settings["normalizer"] or not plain or not splitter.get("use_regex", True):
             raise ValueError(f"{path} is not a byte-level tokenizer that leaves text as it is.")
         self._special = [token["content"] for token in settings["added_tokens"]]
+        self._cache = SegmentCache()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids, and the offsets of the texts among them."""
-        return self._cache.encode(texts, self._cuts(texts))
+        return self._cache.encode(texts, self._cuts(texts), self._encode_segments)
 
     def _cuts(self, texts: Texts) -> np.ndarray:
         """Places where the byte-level split pattern always starts afresh."""
@@ -65,10 +66,6 @@ class BytePairEncoder:
             encoded += [packed[start:stop] for start, stop in pairwise(edges.tolist())]
         return encoded
 
-    @cached_property
-    def _cache(self) -> SegmentCache:
-        return SegmentCache(self._encode_segments)
-
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)

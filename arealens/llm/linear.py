@@ -54,8 +54,8 @@ class SparseRows:
     @classmethod
     def of_table(cls, table: pa.Table, width: int) -> SparseRows:
         """Read the columns of ``SPARSE_SCHEMA``."""
-        indices, offsets = from_lists(table["indices"].combine_chunks())
-        return cls(offsets, indices, from_lists(table["values"].combine_chunks())[0], width)
+        indices, offsets = from_lists(table["indices"])
+        return cls(offsets, indices, from_lists(table["values"])[0], width)
 
     @classmethod
     def side_by_side(cls, *parts: SparseRows) -> SparseRows:

@@ -28,9 +28,7 @@ from arealens.runtime.storage import stage
 RANK_SLICES = 32_768
 MIN_SLICE_ROWS = 128
 
-_PLACES = """
-    length long, first_rank long, end_rank long, copies long, first_sequence long, first_offset long
-"""
+_PLACES = ["length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset"]
 
 
 @dataclass(frozen=True)
@@ -85,8 +83,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, id_col: str = "doc_id") -> Dat
     histogram = dict(pieces.groupBy(lengths).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
-    places = list(_places(shortest_pack_first(histogram, capacity)))
-    places = F.broadcast(pieces.sparkSession.createDataFrame(places, _PLACES).coalesce(1))
+    rows = np.array(list(_places(shortest_pack_first(histogram, capacity))), np.int64)
+    table = pa.table(list(rows.reshape(-1, len(_PLACES)).T), _PLACES)
+    places = F.broadcast(pieces.sparkSession.createDataFrame(table))
     return (
         _ranked(pieces, histogram, id_col)
         .join(places, "length")

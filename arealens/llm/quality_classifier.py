@@ -78,7 +78,7 @@ def fit_quality_classifier(
         return map_texts(rows, "text", compute, "style array<double>")
 
     sample = training_sample(docs, sides[0].union(sides[1]), add_features, limits, id_col, text_col)
-    features = from_lists(sample["style"].combine_chunks())[0].reshape(-1, N_FEATURES)
+    features = from_lists(sample["style"])[0].reshape(-1, N_FEATURES)
     is_trusted = sample["label"].to_numpy() == 1
     return fit_positive_unlabelled(features[is_trusted], features[~is_trusted], prior, penalty)
 

@@ -63,8 +63,7 @@ def training_sample(
         .select("label", "id", "place")
     )
     chosen = sample.join(F.broadcast(places), ["label", "id"]).drop("id", "draw", "size")
-    table = add_features(chosen).drop("text").toArrow()
-    table = table.sort_by([("label", "ascending"), ("place", "ascending")])
+    table = add_features(chosen.orderBy("label", "place")).drop("text").toArrow()
     classes = table["label"].to_numpy()
     weights = np.array([totals.get(label, 0) for label in CLASSES])[classes]
     weights = weights / np.bincount(classes, minlength=len(CLASSES))[classes]

@@ -19,9 +19,11 @@ from arealens.llm.texts import Texts
 ID_TYPE = np.dtype("<u4")
 CHUNK_BYTES = 4 << 20
 
-_MAX_REMEMBERED = 600_000
+_MAX_REMEMBERED = 400_000
 _LONGEST_REMEMBERED = 48
 
+Encode = Callable[[list[str]], list[bytes]]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -31,29 +33,29 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class SegmentCache:
     """Remembers the packed ids of a bounded number of short segments, within one task."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self._encode = encode
+    def __init__(self):
         self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: Texts, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: Texts, cuts: np.ndarray, encode: Encode) -> tuple[np.ndarray, ...]:
         """Flat ids and offsets of ``texts``, which may be cut before the bytes in ``cuts``."""
         cuts = np.append(cuts, True)
         cuts[texts.offsets] = True
         edges = np.flatnonzero(cuts)
         segments = texts.between(edges).dictionary_encode()
-        distinct = self._look_up(segments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        _, ends, packed = pa.array(distinct, pa.large_binary()).take(segments.indices).buffers()
+        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(self._look_up(distinct, encode), pa.large_binary())
+        _, ends, packed = encoded.take(segments.indices).buffers()
         ends = np.frombuffer(ends, np.int64, len(edges))
         offsets = ends[np.searchsorted(edges, texts.offsets)] // ID_TYPE.itemsize
         return np.frombuffer(packed, ID_TYPE, offsets[-1]), offsets
 
-    def _look_up(self, segments: list[str]) -> list[bytes]:
+    def _look_up(self, segments: list[str], encode: Encode) -> list[bytes]:
         found = list(map(self._known.get, segments))
         places = [place for place, ids in enumerate(found) if ids is None]
         if len(self._known) + len(places) > _MAX_REMEMBERED:
             self._known = {segment: ids for segment, ids in zip(segments, found) if ids}
         new = [segments[place] for place in places]
-        for place, segment, ids in zip(places, new, self._encode(new) if new else []):
+        for place, segment, ids in zip(places, new, encode(new) if new else []):
             found[place] = ids
             if len(segment) <= _LONGEST_REMEMBERED:
                 self._known[segment] = ids

@@ -233,14 +233,14 @@ def _encoder(vocabulary: Vocabulary, add_bos: bool, add_eos: bool) -> Callable[[
     separable[:, 0x80:0xC0] = False
     for pair in {pair for piece in vocabulary.scores for pair in pairwise(piece.encode())}:
         separable[pair] = False
-    cache = SegmentCache(Backtracker(vocabulary).encode)
+    cache, backtracker = SegmentCache(), Backtracker(vocabulary)
 
     def encode_texts(texts: Texts) -> pa.Array:
         spaced = [text and f" {text}".replace(SPACE_MARK, " ") for text in texts.strings.tolist()]
         texts = Texts(pa.array(spaced, pa.large_string()))
         cuts = np.ones(len(texts.data), bool)
         cuts[1:] = separable.ravel()[texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:]]
-        ids, offsets = cache.encode(texts, cuts)
+        ids, offsets = cache.encode(texts, cuts, backtracker.encode)
         one_more = np.arange(len(offsets))
         if add_bos:
             ids, offsets = np.insert(ids, offsets[:-1], vocabulary.bos_id), offsets + one_more

@@ -21,6 +21,8 @@ from arealens.runtime.tasks import ship_with_jobs
 # counts for a fixed amount, so that a chunk of empty texts is bounded too.
 CHUNK_BYTES = 1 << 20
 ROW_BYTES = 256
+# Spark's own limit lets a batch of texts grow to 64 MB, which both sides then hold several times.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 WHITESPACE = b" \t\n\v\f\r"
 
@@ -154,8 +156,11 @@ def map_column(
 ) -> DataFrame:
     """Add the columns that ``compute`` derives from chunks of ``source``, without a shuffle.
 
-    Only ``source`` travels to Python. Each task works on its own copy of ``compute``.
+    Only ``source`` travels to Python. Each task works on its own copy of ``compute``. If the
+    session leaves ``BATCH_SETTING`` unset, it is lowered to ``BATCH_BYTES``.
     """
+    if df.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
