@@ -72,3 +72,9 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         stop = max(int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1, start + 1)
         yield slice(start, stop)
         start = stop
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A reused worker would else stay at its largest size."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

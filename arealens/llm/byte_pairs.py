@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import string
 from functools import cached_property
 from itertools import pairwise
@@ -68,6 +69,8 @@ class BytePairEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core, and each further thread would hold its own cache.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -76,8 +79,5 @@ class BytePairEncoder:
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         """How many bytes of text each id covers. Ordinary tokens write a byte as a character."""
-        vocabulary = self._tokenizer.get_vocab()
-        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, number in vocabulary.items():
-            sizes[number] = len(token.encode() if token in self._special else token)
-        return sizes
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        return np.array([len(each.encode() if each in self._special else each) for each in tokens])

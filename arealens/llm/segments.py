@@ -12,15 +12,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from arealens.llm.texts import Texts
 
 # Token ids are packed as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
-_MAX_REMEMBERED = 400_000
-_LONGEST_REMEMBERED = 48
+_MAX_REMEMBERED_BYTES = 20 << 20
 
 Encode = Callable[[list[str]], list[bytes]]
 
@@ -31,32 +31,35 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class SegmentCache:
-    """Remembers the packed ids of a bounded number of short segments, within one task."""
+    """Remembers the packed ids of segments within one task, in Arrow arrays of bounded size."""
 
     def __init__(self):
-        self._known: dict[str, bytes] = {}
+        self._segments = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: Texts, cuts: np.ndarray, encode: Encode) -> tuple[np.ndarray, ...]:
         """Flat ids and offsets of ``texts``, which may be cut before the bytes in ``cuts``."""
         cuts = np.append(cuts, True)
         cuts[texts.offsets] = True
         edges = np.flatnonzero(cuts)
-        segments = texts.between(edges).dictionary_encode()
-        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._look_up(distinct, encode), pa.large_binary())
-        _, ends, packed = encoded.take(segments.indices).buffers()
+        _, ends, packed = self._look_up(texts.between(edges), encode).buffers()
         ends = np.frombuffer(ends, np.int64, len(edges))
         offsets = ends[np.searchsorted(edges, texts.offsets)] // ID_TYPE.itemsize
         return np.frombuffer(packed, ID_TYPE, offsets[-1]), offsets
 
-    def _look_up(self, segments: list[str], encode: Encode) -> list[bytes]:
-        found = list(map(self._known.get, segments))
-        places = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(places) > _MAX_REMEMBERED:
-            self._known = {segment: ids for segment, ids in zip(segments, found) if ids}
-        new = [segments[place] for place in places]
-        for place, segment, ids in zip(places, new, encode(new) if new else []):
-            found[place] = ids
-            if len(segment) <= _LONGEST_REMEMBERED:
-                self._known[segment] = ids
-        return found
+    def _look_up(self, segments: pa.Array, encode: Encode) -> pa.Array:
+        # Frequent segments are met early, so the latest ones are forgotten first.
+        while self._segments.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
+            kept = slice(len(self._ids) // 2)
+            self._segments, self._ids = self._segments[kept], self._ids[kept]
+        segments = segments.dictionary_encode()
+        matches = pc.index_in(self._segments, segments.dictionary)
+        places = np.full(len(segments.dictionary), -1)
+        places[matches.drop_null()] = pc.indices_nonzero(matches.is_valid())
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._ids) + np.arange(len(unknown))
+        new = segments.dictionary.take(unknown)
+        new_ids = pa.array(encode(new.to_numpy(zero_copy_only=False).tolist()), self._ids.type)
+        self._segments = pa.concat_arrays([self._segments, new])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(places).take(segments.indices)

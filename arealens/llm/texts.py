@@ -14,7 +14,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from arealens.functions.sql import quote
-from arealens.llm.arrays import GOLDEN, bounded_slices, mix, offsets_of, owners_of, ranges, row_sums
+from arealens.llm.arrays import (
+    GOLDEN,
+    bounded_slices,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    release_memory,
+    row_sums,
+)
 from arealens.runtime.tasks import ship_with_jobs
 
 # Texts are handled this many bytes at a time, which bounds the memory of a task. Each text also
@@ -165,6 +174,7 @@ def map_column(
     fields = list(to_arrow_type(result))
 
     def compute_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         for batch in batches:
             for rows in bounded_slices(sizes(batch).to_numpy() + ROW_BYTES, chunk_bytes):
                 columns = pa.table(dict(compute(batch[rows]))).select(result.names)

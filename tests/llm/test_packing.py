@@ -32,7 +32,7 @@ def assert_well_packed(pieces: pd.DataFrame, capacity: int) -> None:
 
 
 def test_cached_segments_give_the_ids_of_whole_texts(byte_pairs, ids_of, monkeypatch):
-    monkeypatch.setattr(segments, "_MAX_REMEMBERED", 500)
+    monkeypatch.setattr(segments, "_MAX_REMEMBERED_BYTES", 50_000)
     random = np.random.default_rng(0)
     parts = [*"   \n\n\t\r\u00a0\u2003\x1c\x85'''.,!-é中😀٣01stdm"]
     parts += ["re", "ll", "The", "ing", "<|endoftext|>"]
