@@ -58,7 +58,7 @@ class BytePairEncoder:
         for first in range(0, len(segments), _SEGMENTS_PER_CALL):
             part = segments[first : first + _SEGMENTS_PER_CALL]
             (encoding,) = self._tokenizer.encode_batch_fast(
-                [part], is_pretokenized=True, add_special_tokens=False
+                [self._glued(part)], is_pretokenized=True, add_special_tokens=False
             )
             ids = np.array(encoding.ids, ID_TYPE)
             ends = offsets_of([len(segment.encode()) for segment in part])
@@ -67,6 +67,17 @@ class BytePairEncoder:
             encoded += [packed[start:stop] for start, stop in pairwise(edges.tolist())]
         return encoded
 
+    def _glued(self, segments: list[str]) -> list[str]:
+        """Fewer inputs for the library, which starts afresh at a space before a word anyway."""
+        if any(" " in token or token[0].isalnum() for token in self._special):
+            return segments
+        starts = [
+            place
+            for place, segment in enumerate(segments)
+            if not (place and segment[0] == " " and segment[1:2].isalnum())
+        ]
+        return ["".join(segments[start:stop]) for start, stop in pairwise([*starts, None])]
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs a task on every core, and each further thread would hold its own cache.
