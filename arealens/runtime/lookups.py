@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,9 @@ ROWS_PER_TASK = 1_000_000
 MAX_SALTED_KEYS = 10_000
 MAX_JOIN_TASKS = 20_000
 
+# A sieve has at most this many 64-bit words, or 24 MB as a table, whatever the number of keys.
+SIEVE_WORDS = 1 << 20
+
 
 class Size(NamedTuple):
     """How large a computed table is, uncompressed."""
@@ -76,6 +79,8 @@ def attach(df: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "inn
     if by and size.fits_broadcast:
         return join_groups(df, F.broadcast(summary), by, how)
     if by:
+        if how == "inner":
+            df, _ = sift(df, summary, by)
         loads = df.groupBy(*map(quote, by)).agg(F.count("*").alias("_load"))
         return salted_join(df, summary, by, loads, how)
     if not size.fits_broadcast:
@@ -87,6 +92,33 @@ def attach(df: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "inn
     return df.select("*", F.inline(variants) if how == "inner" else F.inline_outer(variants))
 
 
+def sift(df: DataFrame, keys: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``df``, without shuffling it, into the rows that may match ``keys`` and the rest.
+
+    No row of the second part has a match, so only the first needs the exact join. The sieve is a
+    blocked Bloom filter of bounded size. It lets through about 2% of the rows without a match at
+    five million keys, half at 35 million and in the end all. Null matches null.
+    """
+    columns = list(map(quote, by))
+    common = df.select(*columns).union(keys.select(*columns)).schema
+
+    def word_and_mask(side: str) -> tuple[Column, Column]:
+        digest = F.xxhash64(*(F.col(f"{side}.{quote(k.name)}").cast(k.dataType) for k in common))
+        mask, one = F.lit(0), F.lit(1).cast("long")
+        for shift in (0, 6, 12):
+            bit = F.shiftright(digest, shift).bitwiseAND(63).cast("int")
+            mask = mask.bitwiseOR(F.call_function("shiftleft", one, bit))
+        return F.shiftrightunsigned(digest, 18) % SIEVE_WORDS, mask
+
+    word, mask = word_and_mask("wanted")
+    sieve = keys.alias("wanted").groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    word, mask = word_and_mask("sifted")
+    sieve = F.broadcast(sieve.alias("sieve"))
+    probed = df.alias("sifted").join(sieve, word == F.col("sieve.word"), "left")
+    passes = F.col("sieve.bits").bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(passes).select("sifted.*"), probed.where(~passes).select("sifted.*")
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from arealens.operators.joins import latest_per_key
+from arealens.runtime.lookups import sift
 from arealens.runtime.storage import child_names, commit, is_committed
 
 _PART_NAME = re.compile(r"(\d{10})-(base|changes)")
@@ -38,10 +39,13 @@ class MergedTable:
         return bool(self._live_parts())
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        paths = [f"{self.path}/{part}" for part in self._live_parts()]
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return self._winners(rows) if len(paths) > 1 else rows
+        """The current rows. Those of the oldest part that no merge has touched skip the shuffle."""
+        parts = self._live_parts()
+        if len(parts) <= 1:
+            return self._rows(parts)
+        changes, oldest = self._rows(parts[:-1]), self._rows(parts[-1:])
+        touched, untouched = sift(oldest, changes, self.keys)
+        return untouched.union(self._winners(touched.union(changes)))
 
     def merge(self, changes: DataFrame) -> None:
         """Insert new keys, and replace the rows that ``changes`` beat."""
@@ -58,6 +62,10 @@ class MergedTable:
         live = self._live_parts()
         return [f"{self.path}/{part}" for part in self._parts() if part not in live]
 
+    def _rows(self, parts: Sequence[str]) -> DataFrame:
+        paths = [f"{self.path}/{part}" for part in parts]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.precedence, self.sticky)
 
