@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from arealens.functions.sql import quote
 from arealens.llm.components import connected_components
 from arealens.llm.minhash import MinHash
-from arealens.runtime.lookups import attach, materialize, salted_join, size_of
+from arealens.runtime.lookups import attach, materialize, salted_join, sift, size_of
 from arealens.runtime.storage import stage
 
 # Each further round gives an open bucket about this many times more hubs.
@@ -72,7 +72,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all columns, the document with the least id in each group of near duplicates.
 
-    Of rows that repeat both an id and a text, one stays. Rows without an id all stay.
+    Of rows that repeat both an id and a text, one stays. An id with several texts stays with all
+    of them if it is the least in any of their groups. Rows without an id all stay.
     """
     verdicts = near_duplicates(docs, minhash, similarity, id_col, text_col)
     special = materialize(
@@ -81,12 +82,16 @@ def drop_near_duplicates(
         .where("NOT _kept OR _rows > 1")
     )
     if size_of(special).fits_broadcast:
-        special = F.broadcast(special)
-    single = docs.join(special, id_col, "left_anti")
+        single = docs.join(F.broadcast(special), id_col, "left_anti")
+    else:
+        suspects, cleared = sift(docs, special, [id_col])
+        single = suspects.join(special, id_col, "left_anti")
+        single = single.union(cleared.select(*map(quote, single.columns)))
+    single = single.select(*map(quote, docs.columns))
     if not special.where("_kept").isEmpty():
-        repeated = docs.join(special.where("_kept"), id_col, "left_semi")
+        repeated = attach(docs, special.where("_kept").select(quote(id_col)), [id_col])
         single = single.union(repeated.dropDuplicates([id_col, text_col]))
-    return single.select(*map(quote, docs.columns))
+    return single
 
 
 def _components(

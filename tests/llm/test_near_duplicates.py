@@ -109,6 +109,18 @@ def test_one_row_of_each_group_stays_at_a_linear_cost(documents, clashing, confi
     assert sum(confirmed) < 1_000
 
 
+def test_more_duplicates_than_a_broadcast_holds_are_dropped(documents, clashing, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 20)
+    # A crowded sieve also lets documents through that have to stay.
+    monkeypatch.setattr(lookups, "SIEVE_WORDS", 1)
+    texts = [run_of(f"page{number % 60}-", 0, 10) for number in range(90)] + ["twice"] * 3
+    docs = clashing(documents(texts, [*range(90), 90, 90, None]).select("text", "doc_id"))
+    kept = dedup.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    expected = [(None, "twice"), *enumerate(texts[:60]), (90, "twice")]
+    assert tuples(kept.select("doc_id", "text")) == expected
+
+
 def test_copies_edited_to_around_the_threshold_cost_few_comparisons(documents, confirmed):
     random, page = np.random.default_rng(0), np.array(run_of("w", 0, 150).split(), object)
     edits = (random.random(150) < rate for rate in random.uniform(0, 0.12, 600))
