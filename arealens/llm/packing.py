@@ -8,9 +8,11 @@ rank r among those of its length then takes the r-th place that the patterns hol
 from __future__ import annotations
 
 import heapq
+import math
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -79,23 +81,34 @@ def pack_pieces(pieces: DataFrame, capacity: int, id_col: str = "doc_id") -> Dat
     ``capacity`` raises ValueError.
     """
     pieces = stage(pieces.drop("sequence_id", "offset"))
-    lengths = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(pieces.groupBy(lengths).count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
-    rows = np.array(list(_places(shortest_pack_first(histogram, capacity))), np.int64)
-    table = pa.table(list(rows.reshape(-1, len(_PLACES)).T), _PLACES)
-    places = F.broadcast(pieces.sparkSession.createDataFrame(table))
-    return (
-        _ranked(pieces, histogram, id_col)
-        .join(places, "length")
-        .where("rank >= first_rank AND rank < end_rank")
-        .selectExpr(
-            "piece.*",
-            "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
-            "first_offset + (rank - first_rank) % copies * length AS offset",
-        )
-    )
+    histogram = _histogram(pieces, capacity)
+    return _placed(pieces, histogram, shortest_pack_first(histogram, capacity), id_col)
+
+
+def pack_tightly(
+    pieces: DataFrame,
+    capacity: int,
+    max_padding: float = 0.05,
+    finish: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+    id_col: str = "doc_id",
+) -> DataFrame:
+    """Pack the result of ``cut_documents`` like ``pack_pieces``, cutting further where that pays.
+
+    Many pieces of one awkward length, such as copies a little over half a sequence long, leave gaps
+    that nothing fills. If the plan pads more than the share ``max_padding``, ``pieces`` is computed
+    a second time and those lengths are cut. ``finish`` maps the final pieces to the columns to
+    carry through the shuffle, which must include the id, ``start`` and ``length``.
+    """
+
+    def staged(rows: DataFrame) -> DataFrame:
+        return stage(finish(rows).drop("sequence_id", "offset"))
+
+    final = staged(pieces)
+    histogram = _histogram(final, capacity)
+    cuts, patterns = plan_with_cuts(histogram, capacity, max_padding)
+    if cuts:
+        final = staged(_cut_further(pieces, cuts))
+    return _placed(final, _after_cuts(histogram, cuts), patterns, id_col)
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
@@ -137,6 +150,86 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pat
     return [Pattern(contents, count) for _, contents, count in sorted(packs, reverse=True)]
 
 
+def plan_with_cuts(
+    histogram: Mapping[int, int], capacity: int, max_padding: float
+) -> tuple[dict[int, list[int]], list[Pattern]]:
+    """The parts to cut some lengths into, and the patterns of the lengths that result.
+
+    Halves, quarters and so on of a sequence pack among themselves. So while the plan pads too much,
+    the longest other length of each loose pattern has the largest such fraction cut off.
+    """
+    fractions = [capacity >> halvings for halvings in range(capacity.bit_length())]
+    tokens = sum(length * count for length, count in histogram.items())
+    least_used, cuts = capacity * (1 - max_padding), {}
+    while True:
+        patterns = shortest_pack_first(_after_cuts(histogram, cuts), capacity)
+        if sum(pattern.sequences for pattern in patterns) <= math.ceil(tokens / least_used):
+            return cuts, patterns
+        awkward = set()
+        for pattern in patterns:
+            if sum(length * copies for length, copies in pattern.contents) < least_used:
+                awkward.update([n for n, _ in pattern.contents if n not in fractions][:1])
+        if not awkward:
+            return cuts, patterns
+        for length in histogram:
+            *heads, rest = cuts.get(length, [length])
+            if rest in awkward:
+                head = next(fraction for fraction in fractions if fraction < rest)
+                cuts[length] = [*heads, head, rest - head]
+
+
+def _after_cuts(histogram: Mapping[int, int], cuts: Mapping[int, list[int]]) -> Counter[int]:
+    counts = Counter()
+    for length, count in histogram.items():
+        for part in cuts.get(length, [length]):
+            counts[part] += count
+    return counts
+
+
+def _cut_further(pieces: DataFrame, cuts: Mapping[int, list[int]]) -> DataFrame:
+    """Replace the pieces of the lengths in ``cuts`` by their parts."""
+    rows = [
+        {"length": length, "_skipped": skipped, "_taken": taken}
+        for length, parts in cuts.items()
+        for skipped, taken in zip(accumulate(parts, initial=0), parts)
+    ]
+    parts = F.broadcast(pieces.sparkSession.createDataFrame(pa.Table.from_pylist(rows)))
+    skipped, taken = F.coalesce("_skipped", F.lit(0)), F.coalesce("_taken", "length")
+    ids = F.substring("ids", ID_TYPE.itemsize * skipped + 1, ID_TYPE.itemsize * taken)
+    return (
+        pieces.join(parts, "length", "left")
+        .withColumns({"start": F.col("start") + skipped, "length": taken, "ids": ids})
+        .select(*map(quote, pieces.columns))
+    )
+
+
+def _histogram(pieces: DataFrame, capacity: int) -> dict[int, int]:
+    lengths = F.when(F.col("length").between(1, capacity), F.col("length"))
+    histogram = dict(pieces.groupBy(lengths).count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
+    return histogram
+
+
+def _placed(
+    pieces: DataFrame, histogram: Mapping[int, int], patterns: list[Pattern], id_col: str
+) -> DataFrame:
+    """Join each piece, by its length and rank, to its place in the patterns."""
+    rows = np.array(list(_places(patterns)), np.int64)
+    table = pa.table(list(rows.reshape(-1, len(_PLACES)).T), _PLACES)
+    places = F.broadcast(pieces.sparkSession.createDataFrame(table))
+    return (
+        _ranked(pieces, histogram, id_col)
+        .join(places, "length")
+        .where("rank >= first_rank AND rank < end_rank")
+        .selectExpr(
+            "piece.*",
+            "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
+            "first_offset + (rank - first_rank) % copies * length AS offset",
+        )
+    )
+
+
 def _places(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each length of each pattern, the ranks that fill it, as rows of ``_PLACES``."""
     ranks, first_sequence = Counter(), 0

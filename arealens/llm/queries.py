@@ -137,10 +137,13 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
+
+    def digests(pieces: DataFrame) -> DataFrame:
+        checksum = F.crc32("ids").alias("ids_crc32")
+        return pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+
     pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    digests = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return packing.pack_pieces(digests, SEQUENCE_TOKENS)
+    return packing.pack_tightly(pieces, SEQUENCE_TOKENS, finish=digests)
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityClassifier:
