@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arealens.llm import queries
 from arealens.llm.near_duplicates import drop_near_duplicates
-from arealens.llm.packing import pack_pieces
+from arealens.llm.packing import pack_tightly
 from arealens.llm.quality_classifier import score_quality
 from arealens.llm.secret_scans import redact_secrets
 from arealens.llm.toxicity import score_toxicity
@@ -53,8 +53,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     ``arealens.llm.packing.assemble_sequences`` turns the result into padded rows for a trainer.
     """
-    pieces = queries.token_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(pieces, queries.SEQUENCE_TOKENS)
+
+    def with_checksums(pieces: DataFrame) -> DataFrame:
+        return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+    return pack_tightly(queries.token_pieces(docs), queries.SEQUENCE_TOKENS, finish=with_checksums)
 
 
 STAGES = [
