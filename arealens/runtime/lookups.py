@@ -96,7 +96,7 @@ def sift(df: DataFrame, keys: DataFrame, by: Sequence[str]) -> tuple[DataFrame,
     """Split ``df``, without shuffling it, into the rows that may match ``keys`` and the rest.
 
     No row of the second part has a match, so only the first needs the exact join. The sieve is a
-    blocked Bloom filter of bounded size. It lets through about 2% of the rows without a match at
+    blocked Bloom filter of bounded size. It lets through about 1% of the rows without a match at
     five million keys, half at 35 million and in the end all. Null matches null.
     """
     columns = list(map(quote, by))
