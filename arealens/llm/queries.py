@@ -14,6 +14,7 @@ from arealens.llm.byte_pairs import BytePairEncoder
 from arealens.llm.minhash import MinHash
 from arealens.llm.near_duplicates import near_duplicates
 from arealens.llm.neighbours import nearest_neighbours
+from arealens.llm.pivot_search import build_index, quantized
 from arealens.llm.quality_classifier import QualityClassifier, fit_quality_classifier, score_quality
 from arealens.llm.quality_rules import apply_quality_rules, fit_ngram_model
 from arealens.llm.segments import tokenizer_file
@@ -25,6 +26,8 @@ SEQUENCE_TOKENS = 2_048
 END_ID = 1
 N_SHARDS = 40
 N_NEIGHBOURS = 20
+N_EXACT_MATCHES = 10
+QUANTIZATION_SCALE = 1_024
 
 # A quarter of the documents, whose labels the quality classifier never sees.
 HELD_OUT = "crc32(cast(string(doc_id) AS binary)) % 4 = 2"
@@ -80,6 +83,13 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), N_NEIGHBOURS)
 
 
+def exact_embedding_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact best rows by quantized inner product, among all, of every hundredth embedding."""
+    rows = read_table(spark, data_dir, "embeddings")
+    rows = rows.withColumn("embedding", quantized("embedding", QUANTIZATION_SCALE))
+    return build_index(rows).top_k(rows.where("vec_id % 100 = 0"), N_EXACT_MATCHES)
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of those found by pattern, and all spans."""
 

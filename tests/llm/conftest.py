@@ -61,7 +61,7 @@ def by_sql(small_dir):
 
     def result(query) -> pd.DataFrame:
         with duckdb.connect() as database:
-            for name in ("documents", "pages"):
+            for name in ("documents", "pages", "embeddings"):
                 database.read_parquet(f"{small_dir}/{name}.parquet").create_view(name)
             path = Path(llm.__file__).parent / "sql" / f"{query.__name__}.sql"
             return database.sql(path.read_text()).to_arrow_table().to_pandas()
