@@ -22,3 +22,9 @@ def literal(text: str) -> str:
 def array(items: Iterable[str]) -> str:
     """An array of the given expressions."""
     return f"array({', '.join(items)})"
+
+
+def group_hash_sql(by: Iterable[str], *more: str) -> str:
+    """One 64-bit number for a group, in which null is a key like any other, and ``more`` values."""
+    keys = [part for key in map(quote, by) for part in (key, f"isnull({key})")]
+    return f"xxhash64({', '.join([*keys, *more] or ['0'])})"

@@ -1,10 +1,9 @@
 """The mean silhouette (Rousseeuw, 1987) with true Euclidean distances and a proven error bound.
 
 The definition compares every pair of points, and MLlib's shortcut squares the distances, which
-gives quite different numbers. Here each label is cut into a bounded number of parts. The mean
-distance from x to a part with centroid c and variance v lies between |x - c| and
-sqrt(|x - c|² + v), so scoring every row against the parts brackets the true mean score. Groups
-whose bracket is too wide are scored again with finer parts.
+gives quite different numbers. Here one scan condenses each label to a tree of parts, and a second
+scores every row, where it lies, against as few parts as the bound allows (see ``part_trees``).
+Groups whose bracket stays too wide are scored again with finer trees.
 """
 
 from __future__ import annotations
@@ -17,25 +16,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arealens.functions.sql import quote
+from arealens.functions.sql import group_hash_sql, quote
 from arealens.operators.cleaning import complete_cases, complete_numbers
 from arealens.operators.clustering.grid import grid_cells, grid_widths, read_cells
+from arealens.operators.clustering.part_trees import PartTree, grow_tree
 from arealens.runtime.iteration import until_converged
-from arealens.runtime.lookups import attach, materialize
-from arealens.runtime.tasks import solve_groups, solve_pairs
+from arealens.runtime.lookups import attach, materialize, size_of
+from arealens.runtime.tasks import reduce_chunks, solve_groups, solve_pairs
 
-# Parts per group in the first pass. Each further pass has this many times more parts and cells.
-FIRST_PARTS = 3_072
+# Leaves per group in the first pass. Each further pass has this many times more leaves and cells.
+FIRST_PARTS = 1_024
 REFINEMENT = 4
-# A group's rows are scored in slices of about this size.
-ROWS_PER_SLICE = 16_384
+# Trees of more bytes than this are not broadcast. They then meet their rows in slices of this size.
+MAX_SHARED_BYTES = 64 << 20
+ROWS_PER_SLICE = 65_536
 
-_DISTANCES_PER_BLOCK = 1 << 16
-_PARTS_SCHEMA = """
-    _slices int, _labels array<string>, _owners array<int>, _weights array<double>,
-    _centres array<double>, _variances array<double>
-"""
-_SUMS_SCHEMA = "n bigint, n_labels int, low double, estimate double, high double"
+_TREE_SCHEMA = "_slices int, _labels array<string>, _parts binary"
+_SUMS_SCHEMA = "n bigint, n_labels int, distances bigint, low double, estimate double, high double"
 
 
 def silhouette(
@@ -53,6 +50,24 @@ def silhouette(
     that is alone under its label scores 0. Pass the ``widths`` of a k-means model of the same
     points to save a scan.
     """
+    value = f"least(greatest(estimate, high - {tolerance}D), low + {tolerance}D)"
+    return silhouette_bounds(df, features, label, by, widths, tolerance, max_passes).selectExpr(
+        *by, "n", "n_labels", f"IF(n_labels > 1, {value}, NULL) AS silhouette"
+    )
+
+
+def silhouette_bounds(
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    by: Sequence[str] = (),
+    widths: DataFrame | None = None,
+    tolerance: float = 0.0199,
+    max_passes: int = 4,
+) -> DataFrame:
+    """The proof behind :func:`silhouette`: ``low``, ``estimate`` and ``high``, at most twice
+    ``tolerance`` apart, and the ``distances`` per row that the last pass took.
+    """
     points = complete_numbers(complete_cases(df, [label]), features, [*by, label])
     points = points.withColumn(label, F.col(quote(label)).cast("string"))
 
@@ -62,109 +77,81 @@ def silhouette(
             rows = attach(points, unfinished.select(*by), by)
         grid = widths if widths and not number else grid_widths(rows, features, by, finer)
         cells = grid_cells(rows, features, [*by, label], grid)
-        split = partial(_split_labels, label, FIRST_PARTS * finer)
-        parts = materialize(solve_groups(cells, by, split, _PARTS_SCHEMA, heavy=True))
-        means = (F.expr(f"sum({end}) / sum(n) AS {end}") for end in ("low", "estimate", "high"))
+        grow = partial(_grow, label, FIRST_PARTS * finer)
+        trees = materialize(solve_groups(cells, by, grow, _TREE_SCHEMA, heavy=True))
+        score = _score_in_place if size_of(trees).bytes <= MAX_SHARED_BYTES else _score_in_slices
+        means = (f"sum({x}) / sum(n) AS {x}" for x in ("distances", "low", "estimate", "high"))
         return (
-            _score_rows(rows, parts, features, label, by)
+            score(rows, trees, features, label, by, 1.999 * tolerance)
             .groupBy(*by, "n_labels")
-            .agg(F.sum("n").alias("n"), *means)
+            .agg(F.sum("n").alias("n"), *map(F.expr, means))
             .selectExpr("*", f"high - low <= {2 * tolerance}D AS converged")
         )
 
-    value = f"least(greatest(estimate, high - {tolerance}D), low + {tolerance}D)"
-    return until_converged(bracket, None, by, max_passes).selectExpr(
-        *by, "n", "n_labels", f"IF(n_labels > 1, {value}, NULL) AS silhouette"
-    )
-
-
-def _score_rows(
-    rows: DataFrame, parts: DataFrame, features: Sequence[str], label: str, by: Sequence[str]
-) -> DataFrame:
-    """Sums of scores for each slice of a group's distinct rows, which meets a copy of its parts."""
-    distinct = rows.groupBy(*map(quote, rows.columns)).agg(F.count("*").alias("_copies"))
-    dealt = f"int(pmod(xxhash64({', '.join(map(quote, features))}), _slices)) AS _slice"
-    slices = attach(distinct, parts.select(*by, "_slices"), by).selectExpr("*", dealt)
-    copies = parts.selectExpr("*", "explode(sequence(0, _slices - 1)) AS _slice")
-    score = partial(_score_slice, list(features), label)
-    return solve_pairs(slices, copies, [*by, "_slice"], score, _SUMS_SCHEMA)
+    return until_converged(bracket, None, by, max_passes).drop("converged")
 
 
-def _split_labels(label: str, budget: int, cells: pa.Table) -> Iterator[dict]:
-    """Halve the parts that loosen the bounds most, along their widest feature, up to ``budget``."""
+def _grow(label: str, leaves: int, cells: pa.Table) -> Iterator[dict]:
     cells, centroids, weights = read_cells(cells, decimals=None)
     labels = cells[label].combine_chunks().dictionary_encode()
-    parts = owners = labels.indices.to_numpy()
-    shares = weights / np.bincount(owners, weights)[owners]
-    remoteness = ((centroids - np.median(centroids, axis=0)) ** 2).sum(axis=1)
-    remoteness += np.median(remoteness)
-
-    def mean(values: np.ndarray) -> np.ndarray:
-        return np.bincount(parts, weights * values) / np.bincount(parts, weights)
-
-    while True:
-        centres = np.column_stack([mean(column) for column in centroids.T])
-        offsets = centroids - centres[parts]
-        spreads = np.column_stack([mean(column) for column in offsets.T**2])
-        variances = spreads.sum(axis=1) + mean(cells["variance"].to_numpy())
-        slack = np.bincount(parts, shares) * variances / np.sqrt(mean(remoteness) + 1e-300)
-        slack *= np.bincount(parts) > 1
-        chosen = np.zeros(len(centres), bool)
-        chosen[np.argsort(-slack, kind="stable")[: max(budget - len(centres), 0)]] = True
-        chosen &= slack > slack.max() / 4
-        upper = chosen[parts] & (offsets[np.arange(len(parts)), spreads.argmax(axis=1)[parts]] > 0)
-        finer = np.unique(2 * parts + upper, return_inverse=True)[1]
-        if finer.max() == parts.max():
-            break
-        parts = finer
+    variances, numbers = cells["variance"].to_numpy(), labels.indices.to_numpy()
     yield {
         "_slices": int(weights.sum() // ROWS_PER_SLICE) + 1,
         "_labels": labels.dictionary.to_pylist(),
-        "_owners": owners[np.unique(parts, return_index=True)[1]],
-        "_weights": np.bincount(parts, weights),
-        "_centres": centres.ravel(),
-        "_variances": variances,
+        "_parts": grow_tree(centroids, weights, variances, numbers, leaves).tobytes(),
     }
 
 
-def _score_slice(
-    features: list[str], label: str, rows: pa.Table, parts: pa.Table
-) -> Iterator[dict]:
-    owners, weights, centres, variances = (
-        parts[name][0].values.to_numpy()
-        for name in ("_owners", "_weights", "_centres", "_variances")
-    )
-    numbers = {name: number for number, name in enumerate(parts["_labels"][0].as_py())}
-    own = np.array([numbers[name] for name in rows[label].to_pylist()])
-    points = np.column_stack([rows[name].to_numpy() for name in features])
-    members = np.eye(len(numbers))[owners] * weights[:, None]
-    sizes, copies = members.sum(axis=0), rows["_copies"].to_numpy()
-
-    totals = _distance_totals(points, centres.reshape(-1, len(features)), variances, members)
-    within = totals[:, np.arange(len(own)), own] / (sizes[own] - 1).clip(1)
-    between = np.where(np.eye(len(sizes), dtype=bool)[own], 1e300, totals / sizes).min(axis=2)
-    # A score rises with the distance between and falls with that within, so opposite bounds meet.
-    within = within[::-1]
-    larger = np.maximum(within, between)
-    scored = (sizes[own] > 1) & (larger > 1e-12 * np.abs(points).max(axis=1))
-    sums = scored * (between - within) / np.where(scored, larger, 1) @ copies
-    yield {"n": copies.sum(), "n_labels": len(sizes)} | dict(zip(("low", "estimate", "high"), sums))
-
-
-def _distance_totals(
-    points: np.ndarray, centres: np.ndarray, variances: np.ndarray, members: np.ndarray
-) -> np.ndarray:
-    """Each point's summed distance to each label: a lower bound, an estimate and an upper bound."""
-    origin = np.median(centres, axis=0)
-    points, centres = points - origin, centres - origin
-    left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
-    right = np.vstack([-2 * centres.T, np.ones(len(centres)), (centres**2).sum(axis=1)])
-    lower, upper = [], []
-    for block in np.array_split(left, len(left) * len(centres) // _DISTANCES_PER_BLOCK + 1):
-        squares = np.abs(block @ right)
-        lower.append(np.sqrt(squares) @ members)
-        squares += variances
-        upper.append(np.sqrt(squares, out=squares) @ members)
-    lower, upper = np.vstack(lower), np.vstack(upper)
-    # Only the spread across the line from a point to a centroid lengthens the mean distance.
-    return np.array([lower, upper - (upper - lower) / points.shape[1], upper])
+def _score_in_place(
+    rows: DataFrame,
+    trees: DataFrame,
+    features: Sequence[str],
+    label: str,
+    by: Sequence[str],
+    width: float,
+) -> DataFrame:
+    """Sums of scores for each chunk of rows, without a shuffle."""
+    group = f"{group_hash_sql(by)} AS _group"
+    listed = trees.selectExpr(group, "_labels", "_parts").toArrow().to_pylist()
+    shared = rows.sparkSession.sparkContext.broadcast({tree["_group"]: tree for tree in listed})
+
+    def score(points: np.ndarray, keys: dict) -> dict[str, np.ndarray]:
+        sums = _score(shared.value[keys["_group"]], points, keys[label], width)
+        return {name: np.array([value]) for name, value in sums.items()}
+
+    rows = rows.selectExpr("*", group)
+    return reduce_chunks(rows, [*by, "_group", label], features, score, _SUMS_SCHEMA, keyed=True)
+
+
+def _score_in_slices(
+    rows: DataFrame,
+    trees: DataFrame,
+    features: Sequence[str],
+    label: str,
+    by: Sequence[str],
+    width: float,
+) -> DataFrame:
+    """Sums of scores for each slice of a group's rows, which meets a copy of the group's tree."""
+
+    def score(rows: pa.Table, trees: pa.Table) -> Iterator[dict]:
+        (tree,) = trees.to_pylist()
+        points = np.column_stack([rows[name].to_numpy() for name in features])
+        labels, copies = rows[label].to_numpy(), rows["_copies"].to_numpy()
+        for name in set(labels):
+            yield _score(tree, points[labels == name], name, width, copies[labels == name])
+
+    distinct = rows.groupBy(*map(quote, rows.columns)).agg(F.count("*").alias("_copies"))
+    dealt = f"int(pmod(xxhash64({', '.join(map(quote, features))}), _slices)) AS _slice"
+    slices = attach(distinct, trees.select(*by, "_slices"), by).selectExpr("*", dealt)
+    copies = trees.selectExpr("*", "explode(sequence(0, _slices - 1)) AS _slice")
+    return solve_pairs(slices, copies, [*by, "_slice"], score, _SUMS_SCHEMA)
+
+
+def _score(
+    tree: dict, points: np.ndarray, label: str, width: float, copies: np.ndarray | None = None
+) -> dict:
+    copies = np.ones(len(points), np.int64) if copies is None else copies
+    parts, labels = PartTree(np.frombuffer(tree["_parts"]), points.shape[1]), tree["_labels"]
+    sums, distances = parts.score(points, copies, labels.index(label), width)
+    figures = {"n": copies.sum(), "n_labels": len(labels), "distances": distances}
+    return figures | dict(zip(("low", "estimate", "high"), sums))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from itertools import islice
@@ -72,36 +72,41 @@ def reduce_chunks(
     df: DataFrame,
     by: Sequence[str],
     cols: Sequence[str],
-    reduce: Callable[[np.ndarray], dict[str, np.ndarray]],
+    reduce: Callable[..., dict[str, np.ndarray]],
     schema: str,
+    keyed: bool = False,
 ) -> DataFrame:
     """Map-side aggregation in NumPy, for figures over all pairs of many columns.
 
     ``reduce`` gets the rows of one group within one chunk of a partition, as a matrix with NaN
     for gaps, and returns columns of partial results, where a matrix is a column of arrays. Spark
-    merges those afterwards.
+    merges those afterwards. If ``keyed``, ``reduce`` also gets the keys of the group.
     """
     result = StructType([df.schema[key] for key in by] + StructType.fromDDL(schema).fields)
     arrow_schema = to_arrow_schema(result)
 
+    def reduce_group(rows: np.ndarray, keys: dict) -> dict[str, np.ndarray]:
+        return reduce(rows, keys) if keyed else reduce(rows)
+
     def reduce_chunk(chunk: pa.Table) -> pa.Table:
         matrix = np.array([column.to_numpy() for column in chunk.columns[len(by) :]], float)
         matrix[np.isinf(matrix)] = np.nan
         if not by:
-            return _to_table(reduce(matrix.T))
+            return _to_table(reduce_group(matrix.T, {}))
         numbered = chunk.select(range(len(by))).append_column("_row", [np.arange(len(chunk))])
         groups = numbered.group_by(by, use_threads=False).aggregate([("_row", "list")])
-        parts = [reduce(matrix.take(rows.values, axis=1).T) for rows in groups["_row_list"]]
+        parts = [
+            reduce_group(matrix.take(rows.values, axis=1).T, keys)
+            for rows, keys in zip(groups["_row_list"], groups.select(by).to_pylist())
+        ]
         sizes = [len(part[result.names[-1]]) for part in parts]
         keys = groups.select(by).take(np.repeat(range(len(parts)), sizes))
         figures = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
         return _to_table(dict(zip(by, keys.columns)) | figures)
 
     def reduce_batches(batches):
-        for first in batches:
-            more = islice(batches, CHUNK_BYTES // max(first.nbytes, 1))
-            reduced = reduce_chunk(pa.Table.from_batches([first, *more]))
-            yield from reduced.cast(arrow_schema).to_batches()
+        for chunk in chunks_of(batches):
+            yield from reduce_chunk(chunk).cast(arrow_schema).to_batches()
 
     if not cols:
         return df.sparkSession.createDataFrame([], result)
@@ -109,6 +114,13 @@ def reduce_chunks(
     return df.selectExpr(*by, *numbers).mapInArrow(reduce_batches, result)
 
 
+def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join a task's batches into tables of about ``CHUNK_BYTES``."""
+    for first in batches:
+        more = islice(batches, CHUNK_BYTES // max(first.nbytes, 1))
+        yield pa.Table.from_batches([first, *more])
+
+
 def decode_files(
     files: DataFrame,
     payload: Sequence[str],
