@@ -2,18 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arealens.functions.numeric import equal_width_bin_sql, finite_sql
 from arealens.functions.sql import array, literal, quote
+from arealens.operators.cleaning import columns_of_kind
 from arealens.operators.correlation import corr_matrix
 from arealens.operators.hypothesis import group_moments, variance_components
+from arealens.operators.rank_correlation import spearman
 from arealens.operators.reshape import name_at_sql, union_tagged
 from arealens.runtime.lookups import attach, materialize
 
+# Text with more values than this is no category. Beside a category, a measure is cut into bins.
+MAX_CATEGORY_VALUES = 100
+MEASURE_BINS = 10
+
+
+def rank_associations(df: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
+    """An ``association`` for each pair of a table's columns that skew and outliers do not sway.
+
+    The ``method`` is ``spearman`` for two measures, and otherwise ``cramers_v`` with the bias
+    correction of Bergsma (2013). Each pair uses the ``n`` rows that have both its values, and gets
+    null if a side is constant there. ``column_a`` sorts before ``column_b``. Numeric and text
+    columns take part unless they are ``ids``, are constant, or are text with too many values.
+    """
+    extents, categories = _varying_columns(df, ids)
+    methods = {"spearman": spearman(df, list(extents)).withColumnRenamed("r", "association")}
+    if categories:
+        methods["cramers_v"] = _corrected_cramers_v(df, categories, extents)
+    return union_tagged(methods, "method").select(
+        F.least("column_a", "column_b").alias("column_a"),
+        F.greatest("column_a", "column_b").alias("column_b"),
+        "method",
+        "n",
+        "association",
+    )
+
 
 def associations(df: DataFrame, measures: Sequence[str], categories: Sequence[str]) -> DataFrame:
     """The ``strength`` of the link within each pair of columns, by the ``method`` for its types:
@@ -29,6 +57,64 @@ def associations(df: DataFrame, measures: Sequence[str], categories: Sequence[st
     return union_tagged(methods, "method")
 
 
+def _varying_columns(df: DataFrame, ids: Sequence[str]) -> tuple[dict[str, tuple], list[str]]:
+    """The extremes of the measures that vary, and the text columns that are categories."""
+    numbers, texts = (columns_of_kind(df, kind, exclude=ids) for kind in ("number", "text"))
+    extents, estimates, _ = df.selectExpr(
+        array(f"array(min({finite_sql(col)}), max({finite_sql(col)}))" for col in numbers),
+        array(f"approx_count_distinct({quote(col)})" for col in texts),
+        "count(*)",
+    ).first()
+    # A sketch never doubles so small a count, and it spares counting free text exactly.
+    texts = [col for col, estimate in zip(texts, estimates) if estimate <= 2 * MAX_CATEGORY_VALUES]
+    exact = array(f"count(DISTINCT {quote(col)})" for col in texts)
+    counts = df.selectExpr(exact).first()[0] if texts else []
+    return (
+        {col: (low, high) for col, (low, high) in zip(numbers, extents) if low != high},
+        [col for col, count in zip(texts, counts) if 2 <= count <= MAX_CATEGORY_VALUES],
+    )
+
+
+def _corrected_cramers_v(
+    df: DataFrame, categories: Sequence[str], extents: Mapping[str, tuple]
+) -> DataFrame:
+    """Each category against the later ones and all measures, from one scan. Tables are small."""
+    labels = [f"IF({quote(col)} IS NULL, NULL, xxhash64({quote(col)}))" for col in categories]
+    bins = [
+        f"IF({finite_sql(col)} IS NULL, NULL, "
+        f"{equal_width_bin_sql(f'double({quote(col)})', f'{low!r}D', f'{high!r}D', MEASURE_BINS)})"
+        for col, (low, high) in extents.items()
+    ]
+    cells = (
+        df.selectExpr(f"explode(array({array([*labels, *bins])})) AS levels")
+        .selectExpr("levels", f"posexplode(slice(levels, 1, {len(labels)})) AS (i, x)")
+        .selectExpr("i", "x", "posexplode(levels) AS (j, y)")
+        .where("i < j")
+        .groupBy("i", "j", "x", "y")
+        .agg(F.expr("count_if(x IS NOT NULL AND y IS NOT NULL) AS rows"))
+    )
+    shares = {
+        f"of_{side}": F.try_divide("rows", F.sum("rows").over(Window.partitionBy("i", "j", side)))
+        for side in "xy"
+    }
+    figures = "sum(rows) AS n", "rint(sum(of_x)) AS r", "rint(sum(of_y)) AS k"
+    excess = "greatest((phi_squared * (n - 1) - (r - 1) * (k - 1)), 0)"
+    names = [*categories, *extents]
+    return (
+        cells.repartition("i", "j")
+        .withColumns(shares)
+        .groupBy("i", "j")
+        .agg(F.expr("sum(of_x * of_y) - 1 AS phi_squared"), *map(F.expr, figures))
+        .selectExpr(
+            f"{name_at_sql(names, 'i')} AS column_a",
+            f"{name_at_sql(names, 'j')} AS column_b",
+            "n",
+            f"sqrt(try_divide({excess}, least((r - 1) * (n - r), (k - 1) * (n - k))))"
+            " AS association",
+        )
+    )
+
+
 def _correlation_ratios(
     df: DataFrame, measures: Sequence[str], categories: Sequence[str]
 ) -> DataFrame:

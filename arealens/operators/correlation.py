@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.sql import quote
-from arealens.operators.reshape import name_at_sql, with_overall
+from arealens.operators.reshape import name_at_sql, with_blanks, with_overall
 from arealens.runtime.tasks import reduce_chunks
 
 _MOMENTS = "i int, j int, n bigint, x double, y double, xx double, yy double, xy double"
@@ -32,13 +32,17 @@ def corr_matrix(
 ) -> DataFrame:
     """Per group and ordered pair ``column_a``, ``column_b``: the rows ``n`` with both, and ``r``.
 
-    With ``overall``, the groups of the last key are also pooled under a null key.
+    With ``overall``, the groups of the last key are also pooled under a null key. If that is the
+    only key, even an empty table has those rows.
     """
     keys = [*by, "i", "j"]
     chunks = reduce_chunks(df, by, cols, _pair_moments, _MOMENTS)
     # Merging in two steps keeps every window small, however many chunks there are.
     blocks = chunks.selectExpr("*", f"spark_partition_id() div {_TASKS_PER_BLOCK} AS block")
     blocks = _merged(blocks, [*keys, "block"])
+    if overall and len(by) == 1:
+        pair = f"int(id div {len(cols)}) AS i", f"int(id % {len(cols)}) AS j"
+        blocks = with_blanks(blocks, len(cols) ** 2, *pair, "0L AS n").where("i <= j")
     return (
         _merged(with_overall(blocks, by[-1]) if overall else blocks, keys)
         .selectExpr("*", "explode(array_distinct(array(array(i, j), array(j, i)))) AS pair")

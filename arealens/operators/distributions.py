@@ -14,8 +14,8 @@ from arealens.functions.numeric import equal_width_bin_sql, finite_sql
 from arealens.functions.sql import quote
 from arealens.operators.cleaning import complete_cases
 from arealens.operators.order_statistics import quantile_edges
-from arealens.operators.reshape import melt_numbered, name_at_sql, name_columns
-from arealens.operators.summaries import MOMENTS, quartiles, value_moments
+from arealens.operators.reshape import melt_numbered, name_at_sql, name_columns, with_overall
+from arealens.operators.summaries import MOMENTS, pooled_moments, quartiles, value_moments
 from arealens.runtime.lookups import attach, join_groups, materialize
 from arealens.runtime.tasks import reduce_chunks
 
@@ -136,39 +136,62 @@ def kde(df: DataFrame, col: str, by: Sequence[str] = (), grid: int = 200) -> Dat
 
 
 def column_densities(
-    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), grid: int = 200, margin: str = "3"
+    df: DataFrame,
+    cols: Sequence[str],
+    by: Sequence[str] = (),
+    grid: int = 200,
+    margin: str = "3",
+    overall: str | None = None,
 ) -> DataFrame:
     """:func:`kde` of every ``column_name`` in the same two scans, each curve on its own grid.
 
     A grid spans the values and ``margin`` bandwidths to either side, an expression over ``by``.
+    The groups of the key ``overall`` also get a pooled curve, under null, from their own slices.
     """
     keys = [*by, "_column"]
     values = melt_numbered(df, by, cols).where("value IS NOT NULL")
-    layout = value_moments(values, keys).selectExpr(
+    moments = pooled_moments(values, keys, overall) if overall else value_moments(values, keys)
+    layout = moments.selectExpr(
         "*",
         f"min_value - ({margin}) * {_BANDWIDTH} AS _start",
         f"(max_value + ({margin}) * {_BANDWIDTH} - _start) / {grid - 1} AS _step",
     )
-    return name_columns(_density_curves(values, layout, keys, grid), cols)
+    return name_columns(_density_curves(values, layout, keys, grid, overall), cols)
+
+
+def _slices(points: DataFrame, widths: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the weighted points of each group that lie within a sliver of its ``bandwidth``."""
+    sliver = F.expr(f"xxhash64(rint(_centre / bandwidth * {SLICES_PER_BANDWIDTH})) AS _sliver")
+    merged = "sum(_weight * _centre) / sum(_weight) AS _centre", "sum(_weight) AS _weight"
+    return attach(points, widths, keys).groupBy(*widths.columns, sliver).agg(*map(F.expr, merged))
+
+
+def _pooled_points(
+    points: DataFrame, layout: DataFrame, keys: Sequence[str], overall: str
+) -> DataFrame:
+    """Slices that are narrow enough for a group's own curve and the pooled one, under both keys."""
+    others = [key for key in keys if key != overall]
+    pooled = layout.where(f"{quote(overall)} IS NULL AND bandwidth > 0")
+    widths = attach(layout, pooled.selectExpr(*others, "bandwidth AS _pooled"), others)
+    widths = widths.selectExpr(*keys, "least(nullif(bandwidth, 0), _pooled) AS bandwidth")
+    return with_overall(_slices(points, widths, keys).select(points.columns), overall)
 
 
 def _density_curves(
-    values: DataFrame, layout: DataFrame, keys: Sequence[str], grid: int
+    values: DataFrame, layout: DataFrame, keys: Sequence[str], grid: int, overall: str | None = None
 ) -> DataFrame:
     """Sum the kernels over slices far narrower than the bandwidth.
 
     That moves a curve by under a thousandth of its peak, and makes the cost of the kernels
     independent of the rows.
     """
-    figures = "n", f"{_BANDWIDTH} AS bandwidth", "_start", "_step"
-    curves = materialize(layout.where("std > 0").selectExpr(*keys, *figures))
-    slices = (
-        attach(values, curves, keys)
-        .groupBy(
-            *curves.columns, F.expr(f"xxhash64(rint(value / bandwidth * {SLICES_PER_BANDWIDTH}))")
-        )
-        .agg(F.avg("value").alias("_centre"), F.count("*").alias("_weight"))
-    )
+    layout = layout.selectExpr(*keys, "n", f"{_BANDWIDTH} AS bandwidth", "_start", "_step")
+    points = values.selectExpr(*keys, "value AS _centre", "1L AS _weight")
+    if overall:
+        layout = materialize(layout)
+        points = _pooled_points(points, layout, keys, overall)
+    curves = materialize(layout.where("bandwidth > 0"))
+    slices = _slices(points, curves, keys)
     first = f"floor(greatest((_centre - {KERNEL_REACH} * bandwidth - _start) / _step, 0))"
     last = f"ceil(least((_centre + {KERNEL_REACH} * bandwidth - _start) / _step, {grid - 1}))"
     kernel = "exp(-pow((_start + _place * _step - _centre) / bandwidth, 2) / 2)"

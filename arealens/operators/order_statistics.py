@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arealens.functions.numeric import finite, is_finite_sql
-from arealens.functions.sql import array, quote
+from arealens.functions.sql import array, group_hash_sql, quote
+from arealens.operators.reshape import roll_up
 from arealens.runtime.lookups import attach, materialize
 
 # Slices are cut into equal parts until they have at most this many rows, and then by exact value.
@@ -41,28 +42,35 @@ def order_statistics(
     positions: Sequence[str],
     by: Sequence[str] = (),
     id_col: str | None = None,
+    overall: str | None = None,
 ) -> DataFrame:
     """Find the rows at given places when each group is sorted by ``col``, then ``id_col``.
 
     ``positions`` are SQL expressions in the group size ``n`` and count from 0. The result has
     ``by``, ``n`` and ``picks``: for each position a struct of ``value`` and, with ``id_col``,
-    ``id``. Missing values are skipped, and a group without values has no row.
+    ``id``. Missing values are skipped, and a group without values has no row. The groups of
+    the key ``overall`` are also pooled, under null, in the same passes.
     """
     keys = [f"double({quote(col)})"] + ([quote(id_col)] if id_col else [])
     places = range(len(keys))
-    # One number for group and first slice together makes the join of later passes a cheap lookup.
-    group = [part for key in map(quote, by) for part in (key, f"isnull({key})")]
-    rows = df.where(is_finite_sql(col)).selectExpr(
+    values = df.where(is_finite_sql(col)).selectExpr(
         *map(quote, by),
         *(f"coalesce({keys[i]}, 0) AS _key{i}" for i in places),
-        f"xxhash64({', '.join([*group, _LEADING_BITS])}) AS _slice",
+        f"{_LEADING_BITS} AS _leading",
     )
+    # One number for group and first slice together makes the join of later passes a cheap lookup.
+    own = _slice_sql(by, overall)
+    if overall:
+        pooled = _slice_sql([key for key in by if key != overall])
+        own = f"explode(array(IF({quote(overall)} IS NULL, NULL, {own}), {pooled}))"
+    rows = values.selectExpr("*", f"{own} AS _slice")
     wanted = " OR ".join(
         f"_start <= {place} AND {place} < _end" for place in sorted(set(positions))
     )
     mixed = " OR ".join(f"_low{i} < _high{i}" for i in places)
 
-    slices, parts = materialize(_first_slices(rows, by, places).where(wanted)), FIRST_PARTS
+    first = _first_slices(values, by, places, overall)
+    slices, parts = materialize(first.where(wanted)), FIRST_PARTS
     while slices.where(f"({mixed}) AND _end - _start > {MAX_EXACT_ROWS}").take(1):
         finer = _finer_slices(rows, slices, by, places, _equal_part(places, parts))
         slices, parts = materialize(finer.where(wanted)), LATER_PARTS
@@ -88,13 +96,16 @@ def quantile_edges(
     probs: Sequence[float | Fraction],
     by: Sequence[str] = (),
     exact: bool = True,
+    overall: str | None = None,
 ) -> DataFrame:
     """Give ``by``, the number of values ``n`` and the array ``quantiles`` for each group.
 
     Exact quantiles are linearly interpolated at position p(n - 1). With ``exact=False`` they are
-    observed values, estimated in a single pass.
+    observed values, estimated in a single pass. Only exact ones can also be pooled ``overall``.
     """
     if not exact:
+        if overall:
+            raise ValueError("For estimates that are pooled too, use sketches.approx_quantiles().")
         levels = [float(probability) for probability in probs]
         estimates = F.percentile_approx(quote(col), levels, SKETCH_ACCURACY).alias("quantiles")
         counted = F.count(quote(col)).alias("n")
@@ -110,7 +121,7 @@ def quantile_edges(
             f"IF(2 * {rest} = {denominator}, {low} / 2 + {high} / 2, "
             f"{low} + ({high} - {low}) * {rest} / {denominator})"
         )
-    return order_statistics(df, col, positions, by).selectExpr(
+    return order_statistics(df, col, positions, by, overall=overall).selectExpr(
         "* EXCEPT (picks)", f"{array(interpolated)} AS quantiles"
     )
 
@@ -127,14 +138,25 @@ def _extent(places: range) -> list:
     return [F.expr(text) for text in ["count(*) AS _size", *bounds]]
 
 
-def _first_slices(rows: DataFrame, by: Sequence[str], places: range) -> DataFrame:
+def _slice_sql(by: Sequence[str], overall: str | None = None) -> str:
+    """Hashing skips a null, so a null ``overall`` gives the slice of the pooled groups."""
+    last = [quote(overall)] if overall else []
+    return group_hash_sql([key for key in by if key != overall], "_leading", *last)
+
+
+def _first_slices(
+    values: DataFrame, by: Sequence[str], places: range, overall: str | None
+) -> DataFrame:
+    counts = values.groupBy(*by, "_leading").agg(*_extent(places))
+    if overall:
+        ends = [f"min(_low{i}) AS _low{i}" for i in places]
+        ends += [f"max(_high{i}) AS _high{i}" for i in places]
+        merged = map(F.expr, ["sum(_size) AS _size", *ends])
+        counts = roll_up(counts, [*by, "_leading"], overall, *merged)
     group = Window.partitionBy(*by)
     totals = {"_end": F.sum("_size").over(group.orderBy("_low0")), "n": F.sum("_size").over(group)}
-    return (
-        rows.groupBy(*by, "_slice")
-        .agg(*_extent(places))
-        .withColumns(totals)
-        .selectExpr("* EXCEPT (_size)", "_end - _size AS _start")
+    return counts.withColumns(totals | {"_slice": F.expr(_slice_sql(by, overall))}).selectExpr(
+        "* EXCEPT (_size, _leading)", "_end - _size AS _start"
     )
 
 

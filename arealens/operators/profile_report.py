@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arealens.operators.associations import associations
+from arealens.operators.associations import associations, rank_associations
 from arealens.operators.cleaning import columns_of_kind
 from arealens.operators.distributions import histogram, pair_grid
 from arealens.operators.missingness import missing_corr, missing_summary
@@ -43,7 +43,8 @@ def profile(
     """Named tables for ``sinks.write_bundle``, each computed when it is first asked for.
 
     They cover variables, alerts, frequent and extreme values, histograms and gaps. Unless
-    ``minimal``, they add associations, interactions, the correlation of gaps and repeated rows.
+    ``minimal``, they add linear and rank associations, interactions, the correlation of gaps and
+    repeated rows.
     ``ids`` are keys rather than measures, and the first of them identifies a row.
     """
     measures = columns_of_kind(df, "number", exclude=ids)
@@ -65,9 +66,18 @@ def profile(
         categories = sorted(set(df.columns) - {*ids, *measures})
         return materialize(associations(df, measures, categories))
 
+    ranked = once(lambda: materialize(rank_associations(df, ids)))
+
+    def strongest() -> DataFrame:
+        both = linked().unionByName(ranked().withColumnRenamed("association", "strength"))
+        pair = (end("column_a", "column_b") for end in (F.least, F.greatest))
+        strength = F.expr("max_by(strength, abs(strength))")
+        return both.groupBy(*pair).agg(strength).toDF("column_a", "column_b", "strength")
+
     return tables | {
         "associations": linked,
-        "alerts": lambda: _alerts(variables(), linked()),
+        "rank_associations": ranked,
+        "alerts": lambda: _alerts(variables(), strongest()),
         "interactions": lambda: pair_grid(df, measures, INTERACTION_BINS),
         "missing_correlations": lambda: missing_corr(df),
         "repeated_rows": lambda: repeated_rows(df, *ids[:1]),

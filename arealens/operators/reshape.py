@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.numeric import finite_sql
@@ -18,9 +18,28 @@ def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
 
-def with_overall(df: DataFrame, key: str) -> DataFrame:
-    """Repeat each row under a null ``key``, so one grouped call also gives the overall figures."""
-    return df.withColumn(key, F.expr(f"explode(array_distinct(array({quote(key)}, NULL)))"))
+def roll_up(partials: DataFrame, by: Sequence[str], overall: str, *merged: Column) -> DataFrame:
+    """Merge partial aggregates per group, and again over all values of the key ``overall``.
+
+    The second kind has a null there, so rows whose own key is null count only towards those.
+    """
+    sets = [list(by), [key for key in by if key != overall]]
+    totals = partials.groupingSets(sets, *by).agg(F.grouping(overall).alias("_pooled"), *merged)
+    return totals.where(f"_pooled = 1 OR {quote(overall)} IS NOT NULL").drop("_pooled")
+
+
+def with_overall(partials: DataFrame, key: str) -> DataFrame:
+    """The input of :func:`roll_up` for both kinds of group, where a merge takes several steps."""
+    return partials.withColumn(key, F.expr(f"explode(array_distinct(array({quote(key)}, NULL)))"))
+
+
+def with_blanks(partials: DataFrame, count: int, *values: str) -> DataFrame:
+    """Add partial aggregates of no rows, so that even an empty table has its overall figures.
+
+    ``values`` are SQL expressions of ``id``, which runs up to ``count``. Other columns are null.
+    """
+    blanks = partials.sparkSession.range(count, numPartitions=1).selectExpr(*values)
+    return partials.unionByName(blanks, allowMissingColumns=True)
 
 
 def melt(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from arealens.functions.numeric import finite_sql
 from arealens.functions.sql import array, quote
 from arealens.operators.cleaning import null_non_finite
-from arealens.operators.reshape import with_overall
+from arealens.operators.reshape import name_at_sql, roll_up, with_blanks
 from arealens.operators.summaries import per_column
 
 # These sizes give a rank error of about 0.1% and a standard error of about 0.8% of the count.
@@ -30,13 +30,9 @@ def approx_quantiles(
     sketches = per_column(df, {col: finite_sql(col) for col in cols}, stats, [group]).where("n > 0")
     merged = f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_K})"
     ranks = array(f"{level / 100}D" for level in levels)
+    estimates = F.expr(f"kll_sketch_get_quantile_double({merged}, {ranks}) AS estimates")
     return (
-        with_overall(sketches, group)
-        .groupBy(group, "column_name")
-        .agg(
-            F.sum("n").alias("n"),
-            F.expr(f"kll_sketch_get_quantile_double({merged}, {ranks}) AS estimates"),
-        )
+        roll_up(sketches, [group, "column_name"], group, F.sum("n").alias("n"), estimates)
         .selectExpr("*", "posexplode(estimates) AS (place, estimate)")
         .selectExpr(
             group, "column_name", f"{array(map(str, levels))}[place] AS pct_level", "n", "estimate"
@@ -49,11 +45,11 @@ def approx_distinct(df: DataFrame, group: str) -> DataFrame:
     hashes = {col: f"IF({quote(col)} IS NULL, NULL, xxhash64({quote(col)}))" for col in df.columns}
     stats = {"n": "count({0})", "sketch": f"hll_sketch_agg({{0}}, {DISTINCT_SKETCH_BITS})"}
     sketches = per_column(null_non_finite(df), hashes, stats, [group])
-    return (
-        with_overall(sketches, group)
-        .groupBy(group, "column_name")
-        .agg(
-            F.expr("sum(n) AS n_non_null"),
-            F.expr("least(hll_sketch_estimate(hll_union_agg(sketch)), sum(n)) AS n_unique"),
-        )
+    named = f"{name_at_sql(df.columns, 'int(id)')} AS column_name"
+    return roll_up(
+        with_blanks(sketches, len(df.columns), named, "0L AS n"),
+        [group, "column_name"],
+        group,
+        F.expr("sum(n) AS n_non_null"),
+        F.expr("least(hll_sketch_estimate(hll_union_agg(sketch)), sum(n)) AS n_unique"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from arealens.functions.numeric import finite_sql, variance_sql
 from arealens.functions.sql import array, literal, quote
 from arealens.operators.order_statistics import quantile_edges
-from arealens.operators.reshape import melt_numbered, name_columns
+from arealens.operators.reshape import melt_numbered, name_columns, roll_up, with_blanks
 from arealens.runtime.lookups import attach, join_groups, materialize
 
 # Aggregates of a melted value.
@@ -22,6 +22,12 @@ MOMENTS = {
     "min_value": "min(value)",
     "max_value": "max(value)",
 }
+_PARTIAL_MOMENTS = (
+    "count(*) AS n_rows",
+    "var_pop(value) AS variance",
+    *(f"{MOMENTS[name]} AS {name}" for name in ("n", "mean", "min_value", "max_value")),
+)
+_MERGED_MEAN = "try_divide(sum(n * mean), sum(n))"
 
 
 def row_counts(
@@ -79,27 +85,42 @@ def medians(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataF
 
 
 def quartiles(
-    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), exact: bool = True
+    df: DataFrame,
+    cols: Sequence[str],
+    by: Sequence[str] = (),
+    exact: bool = True,
+    overall: str | None = None,
 ) -> DataFrame:
     """``q25``, ``q50`` and ``q75`` per group and numbered ``_column``.
 
     They are the costly part of descriptions, boxes and automatic bins. A job that needs several of
     those for the same columns can compute them once and pass them as ``known``.
     """
-    keys = [*by, "_column"]
-    edges = quantile_edges(melt_numbered(df, by, cols), "value", [0.25, 0.5, 0.75], keys, exact)
+    keys, values = [*by, "_column"], melt_numbered(df, by, cols)
+    edges = quantile_edges(values, "value", [0.25, 0.5, 0.75], keys, exact, overall)
     return edges.selectExpr(*keys, *(f"quantiles[{i}] AS q{25 * (i + 1)}" for i in range(3)))
 
 
 def describe(
-    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), known: DataFrame | None = None
+    df: DataFrame,
+    cols: Sequence[str],
+    by: Sequence[str] = (),
+    known: DataFrame | None = None,
+    overall: str | None = None,
 ) -> DataFrame:
     """Per group and ``column_name``: ``n``, ``missing_pct``, ``mean``, sample ``std``,
     ``min_value``, the :func:`quartiles` and ``max_value``.
+
+    The groups of the key ``overall`` are also pooled, under null, from their partial aggregates. If
+    that is the only key, even an empty table has those rows.
     """
-    keys = [*by, "_column"]
-    moments = value_moments(melt_numbered(df, by, cols), keys)
-    described = join_groups(moments, known or quartiles(df, cols, by), keys, "left")
+    keys, values = [*by, "_column"], melt_numbered(df, by, cols)
+    if overall:
+        moments = pooled_moments(values, keys, overall, len(cols) if len(by) == 1 else 0)
+    else:
+        moments = value_moments(values, keys)
+    known = known or quartiles(df, cols, by, overall=overall)
+    described = join_groups(moments, known, keys, "left")
     return name_columns(described.selectExpr("* EXCEPT (max_value)", "max_value"), cols)
 
 
@@ -108,9 +129,35 @@ def value_moments(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return values.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in MOMENTS.items()))
 
 
-def column_summary(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
+def pooled_moments(
+    values: DataFrame, by: Sequence[str], overall: str, n_columns: int = 0
+) -> DataFrame:
+    """:func:`value_moments`, also for the groups of the key ``overall`` together, from one scan.
+
+    The first ``n_columns`` numbered columns have a pooled row even if they have no values.
+    """
+    partials = materialize(values.groupBy(*by).agg(*map(F.expr, _PARTIAL_MOMENTS)))
+    others = [key for key in by if key != overall]
+    centres = partials.groupBy(*others).agg(F.expr(f"{_MERGED_MEAN} AS _centre"))
+    partials = with_blanks(attach(partials, centres, others), n_columns, "int(id) AS _column")
+    between = f"IF(grouping({quote(overall)}) = 1, sum(n * pow(mean - _centre, 2)), 0)"
+    variance = f"try_divide(sum(n * variance) + {between}, sum(n) - 1)"
+    merged = [
+        "coalesce(sum(n), 0) AS n",
+        "100 * (sum(n_rows) - sum(n)) / sum(n_rows) AS missing_pct",
+        f"{_MERGED_MEAN} AS mean",
+        f"sqrt({variance} * int(min(min_value) < max(max_value))) AS std",
+        "min(min_value) AS min_value",
+        "max(max_value) AS max_value",
+    ]
+    return roll_up(partials, by, overall, *map(F.expr, merged))
+
+
+def column_summary(
+    df: DataFrame, col: str, by: Sequence[str] = (), overall: str | None = None
+) -> DataFrame:
     """The caption of a chart: ``n``, ``mean``, ``median``, ``std`` and ``missing_pct``."""
-    return describe(df, [col], by).selectExpr(
+    return describe(df, [col], by, overall=overall).selectExpr(
         *by, "n", "mean", "q50 AS median", "std", "missing_pct"
     )
 

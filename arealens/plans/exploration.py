@@ -32,7 +32,6 @@ from arealens.operators.regression import (
     residual_tests,
     simple_regression,
 )
-from arealens.operators.reshape import with_overall
 from arealens.operators.scaling import minmax_profile
 from arealens.operators.segmentation import quadrant_shares
 from arealens.operators.summaries import MOMENTS, column_summary, quartiles
@@ -125,12 +124,13 @@ def measure_densities(areas: DataFrame, model: LinearModel | None = None) -> Dat
     A metro's curve is for a pair plot and runs out past its values. The overall curves, under a
     null metro, lie on histograms and end with them.
     """
-    series, rows = present(areas, PAIR_PLOT_MEASURES), with_overall(areas, METRO)
+    series, rows = present(areas, PAIR_PLOT_MEASURES), areas
     if model and {BURDEN, COMMUTE} <= set(series):
         rows = predict(rows, model.where("rss > 0"), "left")
-        rows = rows.withColumn("residual", F.expr(f"IF({METRO} IS NULL, residual, NULL)"))
         series.append("residual")
-    return column_densities(rows, series, BY_METRO, margin=f"IF({METRO} IS NULL, 0, 3)")
+    margin = f"IF({METRO} IS NULL, 0, 3)"
+    curves = column_densities(rows, series, BY_METRO, margin=margin, overall=METRO)
+    return curves.where(f"{METRO} IS NULL OR column_name != 'residual'")
 
 
 def run_exploratory_study(areas: DataFrame, output_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def run_exploratory_study(areas: DataFrame, output_dir: str) -> DataFrame:
         "densities": lambda: measure_densities(areas, model()),
     }
     of_burden = {
-        "burden_summary": lambda: column_summary(with_overall(areas, METRO), BURDEN, BY_METRO),
+        "burden_summary": lambda: column_summary(areas, BURDEN, BY_METRO, overall=METRO),
         "burden_histogram": lambda: histogram(areas, [BURDEN], BURDEN_BINS),
         "burden_boxes": lambda: box_stats(areas, [BURDEN], BY_METRO),
     }

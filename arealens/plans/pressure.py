@@ -22,7 +22,7 @@ from arealens.operators.regression import CellMoments, LinearModel
 from arealens.operators.regression.linear import linear_sql, term_sql, unpacked
 from arealens.operators.regression.quantile import QuantileModel
 from arealens.operators.regression.validation import CrossValidation
-from arealens.operators.reshape import union_tagged, with_overall
+from arealens.operators.reshape import union_tagged
 from arealens.operators.scaling import zscore_sql
 from arealens.operators.segmentation import TIERS, bin_edges, bin_number, rank_tiers
 from arealens.operators.summaries import describe, row_counts, tier_summary
@@ -219,8 +219,7 @@ def run_pressure_study(areas: DataFrame, metros: DataFrame | None, output_dir: s
     summary = once(lambda: materialize(pressure_summary(indexed)))
     line = once(lambda: transit_model(indexed))
     metrics = once(lambda: materialize(model_metrics(model, validation(), line())))
-    pooled = with_overall(indexed, METRO)
-    descriptives = once(lambda: materialize(describe(pooled, REPORTED, BY_METRO)))
+    descriptives = once(lambda: materialize(describe(indexed, REPORTED, BY_METRO, overall=METRO)))
     correlations = once(lambda: materialize(corr_matrix(indexed, REPORTED, BY_METRO, overall=True)))
 
     rows = {"data": lambda: tiered, "predictions": lambda: indexed}

@@ -8,7 +8,6 @@ from arealens.operators import distributions
 from arealens.operators.correlation import corr_matrix, mean_abs_corr
 from arealens.operators.ranking import sample_n
 from arealens.operators.regression import qq_points
-from arealens.operators.reshape import with_overall
 from arealens.operators.scaling import minmax_profile
 from arealens.operators.summaries import column_summary
 from arealens.plans import exploration
@@ -77,7 +76,7 @@ def burden_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def burden_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that caption the rent burden charts, per metro and, under a null key, overall."""
     areas = read_table(spark, data_dir, "areas")
-    return column_summary(with_overall(areas, METRO), BURDEN, BY_METRO)
+    return column_summary(areas, BURDEN, BY_METRO, overall=METRO)
 
 
 def burden_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:

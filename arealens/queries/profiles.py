@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealens.operators import profiling, sketches
+from arealens.operators.associations import rank_associations
 from arealens.operators.cleaning import columns_of_kind, is_complete_sql, select_kind
-from arealens.operators.reshape import with_overall
+from arealens.operators.reshape import roll_up, with_blanks
 from arealens.operators.summaries import describe, row_counts
 from arealens.plans import audits, equity, exploration, pressure, typology
 from arealens.plans.cohorts import HAS_INCOME
@@ -31,6 +32,11 @@ def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return audits.run_profile_report(areas, folder, [ROW_ID, "district_id"])
 
 
+def profile_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each pair of columns goes together: by ranks, or by Cramér's V with text."""
+    return rank_associations(read_table(spark, data_dir, "areas"), [ROW_ID, "district_id"])
+
+
 def distribution_study(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -43,7 +49,7 @@ def distribution_study(
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics and the missing share of every measure, per metro and overall."""
     areas = read_table(spark, data_dir, "areas")
-    return describe(with_overall(areas, METRO), select_kind(areas, "float").columns, BY_METRO)
+    return describe(areas, select_kind(areas, "float").columns, BY_METRO, overall=METRO)
 
 
 def column_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +94,4 @@ def study_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = row_counts(areas, filters, BY_METRO)
     listed = counts.unionByName(metros.select(METRO), allowMissingColumns=True)
     totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_rows", *filters))
-    return with_overall(listed, METRO).groupBy(METRO).agg(*totals)
+    return roll_up(with_blanks(listed, 1, "0L AS n_rows"), BY_METRO, METRO, *totals)
