@@ -1,7 +1,13 @@
 """Linear and quantile regression, fitted for all groups at once."""
 
-from arealens.operators.regression.design import INTERCEPT, Design, Factor, design_terms
+from arealens.operators.regression.absorbed import fit_absorbed, fixed_effects
+from arealens.operators.regression.design import INTERCEPT, Absorbed, Design, Factor, design_terms
 from arealens.operators.regression.diagnostics import qq_points, residual_tests, vif, vif_of_cells
+from arealens.operators.regression.levels import (
+    LevelMoments,
+    level_moments,
+    level_moments_of_cells,
+)
 from arealens.operators.regression.linear import (
     LinearModel,
     fit_cells,
@@ -32,9 +38,11 @@ from arealens.operators.regression.validation import (
 
 __all__ = [
     "INTERCEPT",
+    "Absorbed",
     "CellMoments",
     "Design",
     "Factor",
+    "LevelMoments",
     "LinearModel",
     "align_models",
     "assign_folds",
@@ -43,9 +51,13 @@ __all__ = [
     "compare_nested",
     "cross_validate",
     "design_terms",
+    "fit_absorbed",
     "fit_cells",
     "fit_metrics",
+    "fixed_effects",
     "focus_table",
+    "level_moments",
+    "level_moments_of_cells",
     "model_ladder",
     "nested_f_test",
     "ols",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.numeric import finite_sql
+from arealens.functions.sql import quote
 
 INTERCEPT = "Intercept"
 
@@ -43,6 +44,23 @@ class Factor:
         return [level for level in self.order if level in levels] + sorted(levels - set(self.order))
 
 
+@dataclass(frozen=True)
+class Absorbed:
+    """A factor with too many levels to write out. A level is a combination of the ``columns``.
+
+    Each but the least has a dummy, called ``<label>=`` and then its values joined by colons.
+    """
+
+    columns: Sequence[str]
+    label: str
+
+    @property
+    def key_sql(self) -> str:
+        """A row's level as one value that sorts like its columns."""
+        fields = (f"{quote(name)} AS part{place}" for place, name in enumerate(self.columns))
+        return f"struct({', '.join(fields)})"
+
+
 @dataclass(frozen=True)
 class Design:
     """An intercept, one term for each ``numeric`` column, and the terms of the ``factors``."""
@@ -86,14 +104,6 @@ class Design:
                     terms[f"{short}:{dummy}"] = Term(variable, factor.column, level)
         return terms
 
-    def plus(self, *numeric: str) -> Design:
-        """This design with more numeric terms."""
-        return Design((*self.numeric, *numeric), self.factors)
-
-    def minus(self, *numeric: str) -> Design:
-        """This design without some of its numeric terms."""
-        return Design(tuple(name for name in self.numeric if name not in numeric), self.factors)
-
 
 def design_terms(df: DataFrame, products: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add squares and interactions: each new column is the product of the listed ones."""

@@ -21,6 +21,7 @@ from arealens.functions.numeric import finite_sql
 from arealens.functions.sql import array, literal, quote
 from arealens.operators.cleaning import complete_cases, complete_numbers, is_complete_sql
 from arealens.operators.regression.design import INTERCEPT, Design, Term
+from arealens.operators.regression.levels import LevelMoments
 from arealens.operators.regression.moments import (
     CellMoments,
     Moments,
@@ -36,7 +37,7 @@ from arealens.runtime.tasks import solve_groups
 
 # A row whose leverage is this close to 1 determines its own fit, which leaves HC3 undefined.
 LEVERAGE_TOLERANCE = 1e-9
-# A model is solved in one task, so its factors must be categories rather than identifiers.
+# A model is solved in one task, so a factor with more levels has to be absorbed.
 MAX_TERMS = 1_000
 
 _CELLS_PER_MERGE = 256
@@ -54,6 +55,7 @@ class LinearModel:
     The arrays ``coef``, ``std_err``, ``means`` and ``sds`` (population) follow ``terms``, which
     start with the intercept. ``rss`` and ``ess`` are the residual and explained sums of squares.
     Errors that are ``asymptotic`` are tested against the normal distribution, not Student's t.
+    The dummies of an ``absorbed`` factor are not among the ``terms``; they follow from its levels.
     """
 
     table: DataFrame
@@ -62,6 +64,7 @@ class LinearModel:
     by: tuple[str, ...]
     variants: tuple[str, ...] = ()
     asymptotic: bool = False
+    absorbed: LevelMoments | None = None
 
     @property
     def keys(self) -> tuple[str, ...]:
@@ -151,8 +154,14 @@ def predict(df: DataFrame, model: LinearModel, how: str = "inner") -> DataFrame:
         ),
         *(["map_from_arrays(terms, coef) AS _by_term"] if design.factors else []),
     )
-    usable = is_complete_sql(df, [*design.variables, *(f.column for f in design.factors)])
-    scored = attach(df, coefficients, model.by, how).selectExpr(
+    rows, needed = attach(df, coefficients, model.by, how), [*design.variables, *design.categories]
+    if model.absorbed:
+        level = model.absorbed.factor.columns
+        effects = model.absorbed.effects(model.table).select(*model.keys, *level, "_coef")
+        rows, needed = attach(rows, effects, [*model.keys, *level], "left"), [*needed, *level]
+        parts.append("coalesce(_coef, 0)")
+    usable = is_complete_sql(df, needed)
+    scored = rows.selectExpr(
         *map(quote, df.columns),
         *model.variants,
         f"IF({usable}, {' + '.join(parts)}, NULL) AS fitted",
@@ -180,7 +189,7 @@ def with_influence(df: DataFrame, model: LinearModel) -> DataFrame:
     ``weight<j>`` is the weight of the row's response in coefficient j. Every sandwich estimate of
     that coefficient's variance is a sum over its squared weights.
     """
-    if model.design.factors or model.variants:
+    if model.design.factors or model.absorbed or model.variants:
         raise ValueError("Row weights are available for a single design of numeric terms.")
     numeric = model.design.numeric
     size = len(numeric) + 1
@@ -251,7 +260,7 @@ def _fit_designs(
         ]
         terms = design.terms(levels)
         if len(terms) > MAX_TERMS:
-            raise ValueError(f"Model {name} has {len(terms)} terms; the limit is {MAX_TERMS}.")
+            raise ValueError(f"Model {name} has over {MAX_TERMS} terms. Use fixed_effects().")
         expand = partial(_expand, [*terms.values(), Term(y)], variables)
         total = []
         for parts in batched(map(expand, levels_of_cells, cells.values()), _CELLS_PER_MERGE):

@@ -115,7 +115,7 @@ def pool(parts: Sequence[Moments]) -> Moments:
     shift = counts / counts.sum() @ offsets
     between = np.sqrt(counts)[:, None] * (offsets - shift)
     stacked = np.vstack([between, *(part.factor for part in parts)])
-    return Moments(int(counts.sum()), parts[0].mean + shift, _triangle(stacked))
+    return Moments(int(counts.sum()), parts[0].mean + shift, triangle(stacked))
 
 
 @dataclass(frozen=True)
@@ -138,18 +138,30 @@ class Fit:
         return self.root.shape[1]
 
 
-def least_squares(moments: Moments) -> Fit:
-    """Regress the last variable on an intercept and the others.
+@dataclass(frozen=True)
+class Decomposition:
+    """A centred design: its rows times ``root`` are orthonormal, and times ``redundant`` are 0.
+
+    ``explained`` is the response along those orthonormal columns.
+    """
+
+    root: np.ndarray
+    redundant: np.ndarray
+    explained: np.ndarray
+    rss: float
+    ess: float
+
+
+def decompose(moments: Moments) -> Decomposition:
+    """Separate what the other variables can tell about the last one from what they cannot.
 
     The rank comes from the singular values of the centred design with unit columns, so units do
-    not affect it. If the design is collinear, its null space is then projected out in the original
-    units, which gives the minimum-norm solution. Sums that no double can hold raise OverflowError.
+    not affect it. Sums that no double can hold raise OverflowError.
     """
     spread = moments.spread()
     if not (np.isfinite(moments.factor).all() and spread[-1] < np.finfo(float).max ** 0.5):
         raise OverflowError("The values are too large for a least-squares fit.")
-    mean, size = moments.mean[:-1], len(spread) - 1
-    varying = np.flatnonzero(spread[:-1])
+    size, varying = len(spread) - 1, np.flatnonzero(spread[:-1])
     scale = spread[varying]
     basis, values, vectors = np.linalg.svd(moments.factor[:, varying] / scale)
     directions = np.zeros((size, len(varying)))
@@ -159,36 +171,44 @@ def least_squares(moments: Moments) -> Fit:
     kept = values > np.maximum(RANK_TOLERANCE * values.max(initial=0), noise)
     basis = basis[:, np.flatnonzero(kept)]
 
-    # Columns of (1, x - mean) @ whitening are orthonormal over the rows.
-    whitening = np.zeros((size + 1, kept.sum() + 1))
-    whitening[0, 0] = moments.n**-0.5
-    whitening[1:, 1:] = directions[:, kept] / values[kept]
     response = moments.factor[:, -1] * (spread[-1] > 0)
     explained = basis.T @ response
-
-    root = whitening.copy()
-    root[0] -= mean @ whitening[1:]
-    constants = np.eye(size)[:, (spread[:-1] == 0) & (mean != 0)]
-    redundant = np.hstack([directions[:, ~kept], constants])
-    if redundant.size:
-        used = np.flatnonzero(np.r_[1, spread[:-1] + np.abs(mean)])
-        null_space = np.linalg.qr(np.vstack([-mean @ redundant, redundant])[used])[0]
-        root[used] -= null_space @ (null_space.T @ root[used])
-
     rounding = max(RANK_TOLERANCE * spread[-1], moments.noise()[-1])
     rss, ess = (
         float(length**2) * (length > rounding)
         for length in map(lengths, (response - basis @ explained, explained))
     )
-    coef = root @ np.r_[moments.n**0.5 * moments.mean[-1], explained]
-    return Fit(coef, root, root @ whitening.T, rss, ess)
+    constants = np.eye(size)[:, (spread[:-1] == 0) & (moments.mean[:-1] != 0)]
+    redundant = np.hstack([directions[:, ~kept], constants])
+    return Decomposition(directions[:, kept] / values[kept], redundant, explained, rss, ess)
+
+
+def least_squares(moments: Moments) -> Fit:
+    """Regress the last variable on an intercept and the others.
+
+    If the design is collinear, its null space is projected out in the original units, which gives
+    the minimum-norm solution.
+    """
+    parts, mean = decompose(moments), moments.mean[:-1]
+    # Columns of (1, x - mean) @ whitening are orthonormal over the rows.
+    whitening = np.pad(parts.root, (1, 0))
+    whitening[0, 0] = moments.n**-0.5
+
+    root = whitening.copy()
+    root[0] -= mean @ whitening[1:]
+    if parts.redundant.size:
+        used = np.flatnonzero(np.r_[1, moments.spread()[:-1] + np.abs(mean)])
+        null_space = np.linalg.qr(np.vstack([-mean @ parts.redundant, parts.redundant])[used])[0]
+        root[used] -= null_space @ (null_space.T @ root[used])
+    coef = root @ np.r_[moments.n**0.5 * moments.mean[-1], parts.explained]
+    return Fit(coef, root, root @ whitening.T, parts.rss, parts.ess)
 
 
-def _triangle(matrix: np.ndarray) -> np.ndarray:
+def triangle(matrix: np.ndarray) -> np.ndarray:
     """The square R with R'R = M'M."""
-    triangle = np.zeros((matrix.shape[1], matrix.shape[1]))
-    triangle[: len(matrix)] = np.linalg.qr(matrix, mode="r")
-    return triangle
+    square = np.zeros((matrix.shape[1], matrix.shape[1]))
+    square[: len(matrix)] = np.linalg.qr(matrix, mode="r")
+    return square
 
 
 def _reduce_rows(values: np.ndarray) -> dict[str, np.ndarray]:
@@ -197,7 +217,7 @@ def _reduce_rows(values: np.ndarray) -> dict[str, np.ndarray]:
     return {
         "_n": np.array([len(values)]),
         "_mean": (values[0] + shift)[None],
-        "_factor": _triangle(offsets - shift).reshape(1, -1),
+        "_factor": triangle(offsets - shift).reshape(1, -1),
     }
 
 

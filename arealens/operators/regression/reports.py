@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.distributions import f_tail, normal_two_sided, t_critical, t_two_sided
-from arealens.functions.sql import array, literal
+from arealens.functions.sql import array, literal, quote
 from arealens.operators.regression.design import Design
+from arealens.operators.regression.levels import LevelMoments
 from arealens.operators.regression.linear import LinearModel, model_ladder, term_sql
-from arealens.runtime.lookups import attach
+from arealens.runtime.lookups import attach, materialize
 
 _DOF = "(n - design_rank)"
 _LOG_LIKELIHOOD = "(-n / 2 * (ln(2 * pi() * rss / n) + 1))"
@@ -32,10 +33,15 @@ FIT_METRICS = {
 
 
 def fit_metrics(model: LinearModel) -> DataFrame:
-    """One row per model with the ``FIT_METRICS`` and the p-value of its overall F-test."""
+    """One row per model with the ``FIT_METRICS`` and the p-value of its overall F-test.
+
+    Fixed effects add ``n_levels`` and ``within_r2``, the share explained within the levels.
+    """
     names = list(FIT_METRICS)
     names.insert(names.index("f_stat") + 1, "f_pvalue")
-    return _with_metrics(model).select(*model.keys, *names)
+    if model.absorbed:
+        names += ["n_levels", "try_divide(within_ess, within_ess + rss) AS within_r2"]
+    return _with_metrics(model).selectExpr(*map(quote, model.keys), *names)
 
 
 def coef_table(model: LinearModel, repeat: Sequence[str] = (), alpha: float = 0.05) -> DataFrame:
@@ -48,21 +54,20 @@ def coef_table(model: LinearModel, repeat: Sequence[str] = (), alpha: float = 0.
         critical, p_value = F.lit(NormalDist().inv_cdf(1 - alpha / 2)), normal_two_sided("t_stat")
     else:
         critical, p_value = t_critical(_DOF, alpha), t_two_sided("t_stat", _DOF)
+    models = _with_metrics(model).withColumn("_critical", critical)
     return (
-        _with_metrics(model)
-        .withColumn("_critical", critical)
-        .selectExpr("*", "posexplode(terms) AS (_place, term)")
-        .selectExpr("*", "try_divide(coef[_place], std_err[_place]) AS t_stat")
+        _with_terms(models, model.absorbed)
+        .selectExpr("*", "try_divide(_coef, _std_err) AS t_stat")
         .withColumn("p_value", p_value)
         .selectExpr(
             *model.keys,
             "term",
-            "coef[_place] AS coef",
-            "std_err[_place] AS std_err",
+            "_coef AS coef",
+            "_std_err AS std_err",
             "t_stat",
             "p_value",
-            "coef[_place] - _critical * std_err[_place] AS ci_lower",
-            "coef[_place] + _critical * std_err[_place] AS ci_upper",
+            "_coef - _critical * _std_err AS ci_lower",
+            "_coef + _critical * _std_err AS ci_upper",
             *repeat,
         )
     )
@@ -136,6 +141,16 @@ def focus_table(model: LinearModel, focus: str) -> DataFrame:
     )
 
 
+def _with_terms(models: DataFrame, absorbed: LevelMoments | None) -> DataFrame:
+    """Each model row once for each ``term``, with its ``_coef`` and ``_std_err``."""
+    listed = "inline(arrays_zip(terms, coef, std_err)) AS (term, _coef, _std_err)"
+    if not absorbed:
+        return models.selectExpr("*", listed)
+    models = materialize(models)
+    terms = models.selectExpr("*", listed)
+    return terms.union(absorbed.effects(models).select(*map(quote, terms.columns)))
+
+
 def _with_metrics(model: LinearModel) -> DataFrame:
     metrics = {name: F.expr(formula) for name, formula in FIT_METRICS.items()}
     metrics["f_pvalue"] = f_tail(FIT_METRICS["f_stat"], "design_rank - 1", _DOF)

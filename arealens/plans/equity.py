@@ -16,7 +16,7 @@ from arealens.functions.numeric import sum_shares
 from arealens.operators import hypothesis, regression, summaries
 from arealens.operators.cleaning import complete_cases, is_complete_sql, round_numeric
 from arealens.operators.distributions import box_stats, scatter_axes, scatter_grid
-from arealens.operators.regression import CellMoments, Design, Factor, LinearModel
+from arealens.operators.regression import Absorbed, CellMoments, LevelMoments, LinearModel
 from arealens.operators.regression.linear import term_sql
 from arealens.operators.regression.reports import FIT_METRICS
 from arealens.operators.regression.validation import CrossValidation
@@ -50,8 +50,10 @@ BASELINE_TERMS = (COMMUTE, *COMMUTE_SQUARED, *CONTROLS)
 STANDARDIZED_TERMS = (COMMUTE, "pct_car", TRANSIT, LONG_COMMUTE)
 
 INTERACTION = "commute_x_lowincome"
-_POOLED = Design((COMMUTE, "low_income", INTERACTION, *CONTROLS), (Factor(METRO, "metro"),))
-POOLED_DESIGNS = {"linear": _POOLED, "quadratic": _POOLED.plus(*COMMUTE_SQUARED)}
+METRO_EFFECTS = Absorbed(BY_METRO, "metro")
+_POOLED = (COMMUTE, "low_income", INTERACTION, *CONTROLS)
+POOLED_DESIGNS = {"linear": _POOLED, "quadratic": (*_POOLED, *COMMUTE_SQUARED)}
+_VARIABLES = (*POOLED_DESIGNS["quadratic"], BURDEN)
 _PRODUCTS = {**COMMUTE_SQUARED, INTERACTION: (COMMUTE, "low_income")}
 _BY_SPLIT = (METRO, "split_by")
 
@@ -147,15 +149,24 @@ def model_rows(segmented: DataFrame) -> DataFrame:
 
 def model_cells(rows: DataFrame, keys: Sequence[str] = ()) -> CellMoments:
     """One scan of :func:`model_rows` for all models, by metro and any further ``keys``."""
-    variables = [*POOLED_DESIGNS["quadratic"].variables, BURDEN]
-    return regression.cell_moments(rows, variables, [METRO, *keys])
+    return regression.cell_moments(rows, _VARIABLES, [METRO, *keys])
 
 
-def pooled_models(cells: CellMoments, names: Sequence[str] = tuple(POOLED_DESIGNS)) -> LinearModel:
-    """The named models over all metros, each also ``_restricted`` to one commute slope."""
+def metro_levels(source: DataFrame | CellMoments) -> LevelMoments:
+    """What the pooled models need, from :func:`model_rows` or without a scan from their cells."""
+    if isinstance(source, CellMoments):
+        return regression.level_moments_of_cells(source, METRO_EFFECTS)
+    return regression.level_moments(source, _VARIABLES, METRO_EFFECTS)
+
+
+def pooled_models(
+    metros: LevelMoments, names: Sequence[str] = tuple(POOLED_DESIGNS)
+) -> LinearModel:
+    """The named models over any number of metros, each also ``_restricted`` to one slope."""
     designs = {name: POOLED_DESIGNS[name] for name in names}
-    designs |= {f"{name}_restricted": POOLED_DESIGNS[name].minus(INTERACTION) for name in names}
-    return regression.fit_cells(cells, BURDEN, designs)
+    for name in names:
+        designs[f"{name}_restricted"] = [term for term in designs[name] if term != INTERACTION]
+    return regression.fit_absorbed(metros, BURDEN, designs)
 
 
 def pooled_coefficients(pooled: LinearModel) -> DataFrame:
@@ -265,7 +276,7 @@ def run_equity_study(
     renumbered = F.col("_column") - OUTCOMES.index(TRANSIT)
     folded = once(lambda: regression.assign_folds(model_rows(segmented), FOLDS, ROW_ID, BY_METRO))
     cells = once(lambda: model_cells(folded(), [*cohorts.GROUPINGS, "fold"]))
-    pooled = once(lambda: pooled_models(cells(), ["linear"]))
+    pooled = once(lambda: pooled_models(metro_levels(cells()), ["linear"]))
     baseline = once(lambda: _baseline_of(cells()))
     strata = once(lambda: stratified_models(cells()))
     anova = once(lambda: materialize(group_anova(moments())))
@@ -308,7 +319,7 @@ def run_disparity_study(areas: DataFrame, output_dir: str) -> DataFrame:
     edges = once(lambda: cohorts.income_edges(areas))
     segmented = once(lambda: cohorts.segment(areas, edges()))
     cells = once(lambda: model_cells(model_rows(segmented()), cohorts.GROUPINGS))
-    pooled = once(lambda: pooled_models(cells(), ["quadratic"]))
+    pooled = once(lambda: pooled_models(metro_levels(cells()), ["quadratic"]))
 
     @once
     def welch_tests() -> DataFrame:

@@ -177,7 +177,7 @@ def interaction_f_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooled_residual_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks of both pooled models for non-normal or serial residuals and ill conditioning."""
     rows = _model_rows(spark, data_dir)
-    models = regression.fit_cells(equity.model_cells(rows), BURDEN, equity.POOLED_DESIGNS)
+    models = regression.fit_absorbed(equity.metro_levels(rows), BURDEN, equity.POOLED_DESIGNS)
     return regression.residual_tests(rows, models, ROW_ID)
 
 
@@ -221,7 +221,7 @@ def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pooled(rows: DataFrame) -> regression.LinearModel:
-    return equity.pooled_models(equity.model_cells(rows))
+    return equity.pooled_models(equity.metro_levels(rows))
 
 
 def _strata(spark: SparkSession, data_dir: str, output_dir: str | None) -> regression.LinearModel:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arealens.plans import pressure, revisions
+from arealens.plans import panel, pressure, revisions
 from arealens.runtime.storage import new_folder
 from arealens.sources.tables import read_table, stream_table
 from arealens.streaming import revisions as jobs
@@ -21,6 +21,14 @@ def upsert_area_revisions(
     return revisions.upsert_revisions(*tables, output_dir or new_folder(spark, "current-areas"))
 
 
+def area_panel_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rent burden month by month, with a fixed effect for every area. The panel is published."""
+    tables = [read_table(spark, data_dir, name) for name in ("areas", "area_revisions")]
+    return panel.run_panel_study(*tables, output_dir or new_folder(spark, "panel"))
+
+
 def revision_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how well each metro's snapshot model predicts newly delivered burdens."""
     areas, feed = (read_table(spark, data_dir, name) for name in ("areas", "area_revisions"))
