@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import atexit
+import json
 import re
 import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -42,11 +44,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier table at ``path``, but refuses to replace anything else."""
-    for name in child_names(df.sparkSession, path):
+def require_table_or_nothing(spark: SparkSession, path: str) -> None:
+    """Raise FileExistsError if ``path`` holds anything but a table that Spark wrote."""
+    for name in child_names(spark, path):
         if not _TABLE_ENTRY.match(name):
             raise FileExistsError(f"{path} is not a table that Spark wrote: it holds {name}.")
+
+
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier table at ``path``, but refuses to replace anything else."""
+    require_table_or_nothing(df.sparkSession, path)
     # Partitions of the earlier table go too, even if the new one has no rows for them.
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
@@ -95,6 +102,51 @@ def find_file(spark: SparkSession, location: str) -> tuple[str, int] | None:
     return status.getPath().toString(), status.getLen()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in full, with its file system."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The full locations of the files and folders that a path or a pattern names."""
+    filesystem, path = _locate(spark, pattern)
+    if not (matches := filesystem.globStatus(path)):
+        raise FileNotFoundError(f"Nothing matches {pattern}.")
+    return [status.getPath().toString() for status in matches]
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create ``folder`` unless it exists, and return its full location."""
+    filesystem, path = _locate(spark, folder)
+    filesystem.mkdirs(path)
+    return filesystem.makeQualified(path).toString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Nothing is overwritten."""
+    filesystem, path = _locate(spark, target)
+    filesystem.mkdirs(path.getParent())
+    if filesystem.exists(path) or not filesystem.rename(_locate(spark, source)[1], path):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def write_json(spark: SparkSession, location: str, content: dict) -> None:
+    """Create a small file that appears either whole or not at all."""
+    draft = f"{location}.{uuid.uuid4().hex}"
+    filesystem, path = _locate(spark, draft)
+    with closing(filesystem.create(path)) as stream:
+        stream.write(json.dumps(content, indent=2).encode())
+    move(spark, draft, location)
+
+
+def read_json(spark: SparkSession, location: str) -> dict:
+    """The content of a file that :func:`write_json` made."""
+    filesystem, path = _locate(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
+
+
 def commit(spark: SparkSession, folder: str) -> None:
     """Mark ``folder`` as completely written."""
     filesystem, path = _locate(spark, f"{folder}/{COMMIT_MARKER}")

@@ -1,20 +1,33 @@
-"""Writing results. Each table is a folder of part files, and a rerun replaces it."""
+"""Writing results. Each table is a folder of part files, and a rerun replaces it.
+
+The tables of a bundle are published as one unit. A run writes them to its own folder under
+``root/_runs``, and only then its manifest, which makes it the current run. It then moves all the
+tables that it replaces out of ``root`` before it moves any of its own in. So wherever a run stops,
+``root`` never mixes two runs, and :func:`read_bundle` finds one whole run. One job at a time may
+publish to a folder.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from arealens.functions.sql import quote
 from arealens.operators.cleaning import columns_of_kind
+from arealens.runtime import storage
 from arealens.runtime.storage import exists, replacing
 from arealens.runtime.tasks import concurrently
 
 Tables = Mapping[str, Callable[[], DataFrame] | None]
 
+RUNS = "_runs"
+MANIFEST = "manifest.json"
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write RFC 4180 CSV with a header in every part file, keeping text exactly as it is."""
@@ -33,23 +46,121 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def write_bundle(
     spark: SparkSession, tables: Tables, root: str, partition_by: Sequence[str] = ()
 ) -> None:
-    """Build named tables side by side and write each to ``root/<name>``.
+    """Build named tables side by side, as :meth:`Run.write`, and publish them as ``root/<name>``.
+    """
+    with publishing(spark, root) as run:
+        run.write(tables, partition_by)
+
+
+@contextmanager
+def publishing(spark: SparkSession, root: str) -> Iterator[Run]:
+    """A new run, whose tables are published together if the block ends without an error."""
+    if current := _current_run(spark, root):
+        current.install()
+    run = Run(spark, root, max(_run_numbers(spark, root), default=0) + 1)
+    yield run
+    run.commit()
+    run.install()
+
 
-    Names that end in ``.csv`` are written as CSV, all others as Parquet. With ``partition_by`` a
-    Parquet table has one subfolder per group, and still reads as one combined table. A table given
-    as None is skipped, and emptied if an earlier run left it, so that no stale rows remain.
+def read_bundle(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """All tables of the last finished run, by name and with the types they were written with.
+
+    Each keeps to the files of that run. Once a later run replaces them, reading it fails.
     """
+    while run := _current_run(spark, root):
+        tables = {name: run.read(name) for name in run.schemas}
+        if _current_run(spark, root).number == run.number:
+            return tables
+    raise FileNotFoundError(f"No run has finished in {root}.")
+
+
+def obsolete_folders(spark: SparkSession, root: str) -> list[str]:
+    """The replaced tables and the remains of stopped runs, which may now be deleted."""
+    if not (current := _current_run(spark, root)):
+        return []
+    earlier = [Run(spark, root, n).folder for n in _run_numbers(spark, root) if n < current.number]
+    replaced = f"{current.folder}/replaced"
+    done = storage.is_committed(spark, current.folder) and exists(spark, replaced)
+    return earlier + [replaced] * done
+
+
+class Run:
+    """One attempt to publish a bundle. ``schemas`` describes the tables that it has written."""
+
+    def __init__(self, spark: SparkSession, root: str, number: int):
+        self.spark, self.root, self.number = spark, root, number
+        self.folder = f"{root}/{RUNS}/{number:010d}"
+        self.manifest = f"{self.folder}/{MANIFEST}"
+        self.schemas: dict[str, dict] = {}
+        self.replaces: list[str] = []
 
-    def publish(name: str) -> None:
-        if tables[name]:
-            table = tables[name]()
-        elif exists(spark, f"{root}/{name}"):
-            table = spark.range(0).selectExpr(*(f"'' AS {c}" for c in ("skipped", *partition_by)))
+    def write(self, tables: Tables, partition_by: Sequence[str] = ()) -> None:
+        """Build tables side by side. Names that end in ``.csv`` become CSV, all others Parquet.
+
+        With ``partition_by`` a Parquet table has one subfolder per group, and still reads as one
+        combined table. A table given as None is skipped, and emptied if an earlier run left it.
+        """
+        concurrently(self.spark, *(partial(self._write, *x, partition_by) for x in tables.items()))
+
+    def store(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write one table and read it back, so that later tables of the run can build on it."""
+        self._write(name, lambda: df, partition_by)
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        """One of the run's tables, from its own folder or from the root, wherever it is now."""
+        path = f"{self.folder}/tables/{name}"
+        path = path if exists(self.spark, path) else f"{self.root}/{name}"
+        reader = self.spark.read.schema(StructType.fromJson(self.schemas[name]))
+        if name.endswith(".csv"):
+            return reader.csv(path, header=True, escape='"', multiLine=True)
+        return reader.parquet(path)
+
+    def commit(self) -> None:
+        """Write the manifest. From then on this is the current run."""
+        self.replaces = [x for x in self.schemas if exists(self.spark, f"{self.root}/{x}")]
+        content = {"schemas": self.schemas, "replaces": self.replaces}
+        storage.write_json(self.spark, self.manifest, content)
+
+    def install(self) -> None:
+        """Swap the tables into the root. After a stop, this goes on where it left off."""
+        if storage.is_committed(self.spark, self.folder):
+            return
+        moves = [(f"{self.root}/{x}", f"{self.folder}/replaced/{x}") for x in self.replaces]
+        moves += [(f"{self.folder}/tables/{x}", f"{self.root}/{x}") for x in self.schemas]
+        for source, target in moves:
+            if exists(self.spark, source) and not exists(self.spark, target):
+                storage.move(self.spark, source, target)
+        storage.commit(self.spark, self.folder)
+
+    def _write(
+        self, name: str, build: Callable[[], DataFrame] | None, partition_by: Sequence[str]
+    ) -> None:
+        storage.require_table_or_nothing(self.spark, f"{self.root}/{name}")
+        if build:
+            table = build()
+        elif exists(self.spark, f"{self.root}/{name}"):
+            columns = (f"'' AS {column}" for column in ("skipped", *partition_by))
+            table = self.spark.range(0).selectExpr(*columns)
         else:
             return
         if name.endswith(".csv"):
-            write_csv(table, f"{root}/{name}")
+            write_csv(table, f"{self.folder}/tables/{name}")
         else:
-            write_parquet(table, f"{root}/{name}", partition_by)
+            write_parquet(table, f"{self.folder}/tables/{name}", partition_by)
+        self.schemas[name] = table.schema.jsonValue()
+
+
+def _run_numbers(spark: SparkSession, root: str) -> list[int]:
+    names = storage.child_names(spark, f"{root}/{RUNS}")
+    return sorted(int(name) for name in names if name.isdigit())
+
 
-    concurrently(spark, *(partial(publish, name) for name in tables))
+def _current_run(spark: SparkSession, root: str) -> Run | None:
+    for run in (Run(spark, root, number) for number in reversed(_run_numbers(spark, root))):
+        if exists(spark, run.manifest):
+            content = storage.read_json(spark, run.manifest)
+            run.schemas, run.replaces = content["schemas"], content["replaces"]
+            return run
+    return None
