@@ -7,22 +7,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arealens.operators.cleaning import present
+from arealens.operators.cleaning import present, select_present
 from arealens.operators.profiling import column_diagnostics
 from arealens.operators.ranking import rank_first
 from arealens.plans.columns import AREA_SPEC, BY_METRO, EXTRACT_COLUMNS, METRO
 from arealens.runtime.lookups import attach
-from arealens.runtime.storage import stage, store
+from arealens.runtime.storage import stage
 from arealens.runtime.tasks import once
 from arealens.sources.archives import archive_cells, unpack
 from arealens.sources.csv_files import Extracts, extracts_in_roots
 from arealens.sources.csv_text import split_records, with_header
-from arealens.sources.sinks import write_bundle, write_csv
+from arealens.sources.sinks import publishing, write_bundle
 
 CODE_ATTRIBUTE = "ZCTA5CE20"
 # The studies keep the null metro for figures over all metros.
 UNKNOWN_METRO = "unknown"
 
+_ARCHIVE = ("archive_id", "file_name", "content", "location")
+
 
 def with_metro_names(df: DataFrame, metros: DataFrame | None) -> DataFrame:
     """Add ``metro_name`` from the study configuration, falling back on the key."""
@@ -91,10 +93,11 @@ def areas_from_folders(
 
 def ingest_archives(archives: DataFrame, output_dir: str) -> DataFrame:
     """Store the cells of each archive's CSV file, and report the rejected archives with reasons."""
-    cells = archive_cells(archives.select("archive_id", "file_name", "content"))
-    cells = store(cells, f"{output_dir}/cells")
-    rejected = cells.where("status != 'ok'").select("archive_id", "file_name", "status")
-    write_csv(rejected, f"{output_dir}/rejected.csv")
+    with publishing(archives.sparkSession, output_dir) as run:
+        cells = run.store("cells", archive_cells(select_present(archives, _ARCHIVE)))
+        rejected = cells.where("status != 'ok'").select("archive_id", "file_name", "status")
+        run.write({"rejected.csv": lambda: rejected})
+    cells = run.read("cells")
     return cells.select("archive_id", "record_no", "field_no", "status", "column_name", "cell")
 
 
@@ -104,7 +107,7 @@ def combine_archives(archives: DataFrame, metros: DataFrame | None, output_dir:
     Publishes ``areas``, which any study takes as input, with each archive as one district. Beside
     it go the rejected archives with their reasons, and the records dropped for too many fields.
     """
-    blocks = unpack(archives.select("archive_id", METRO, "file_name", "content"))
+    blocks = unpack(select_present(archives, [METRO, *_ARCHIVE]))
     # A rejected archive gets one blank record, so that a single pass also finds the rejections.
     blocks = blocks.fillna({"content": "-\n-", "records_before": 0})
     records = stage(with_metro_names(extract_records(blocks), metros))

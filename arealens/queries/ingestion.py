@@ -9,6 +9,7 @@ from arealens.operators.cleaning import clean
 from arealens.plans import ingestion
 from arealens.plans.columns import AREA_SPEC, INCOME_SEGMENTS, METRO, ROW_ID
 from arealens.runtime.storage import new_folder, stage
+from arealens.sources.csv_blocks import BLOCK_CHARACTERS, cut_contents
 from arealens.sources.csv_files import extracts_in_table
 from arealens.sources.csv_text import infer_schemas
 from arealens.sources.shapefiles import decode_layers
@@ -35,7 +36,10 @@ def stream_metro_files(
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of every copy of every extract, to expose drift and stray text."""
-    return infer_schemas(read_table(spark, data_dir, "metro_files").select("file_id", "content"))
+    files = read_table(spark, data_dir, "metro_files").select("file_id", "content")
+    fits = f"octet_length(content) <= {BLOCK_CHARACTERS}"
+    blocks = cut_contents(files.where(f"NOT ({fits})")).drop("records_before")
+    return infer_schemas(files.where(fits).union(blocks))
 
 
 def ingest_zip_archives(

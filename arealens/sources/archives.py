@@ -1,7 +1,8 @@
 """ZIP archives that should each hold exactly one top-level CSV file.
 
 Nothing is extracted to disk, so no archive can affect another or a later run. A member is inflated
-as a stream and leaves in blocks of whole records, which any number of tasks can then parse.
+as a stream and leaves in blocks of whole records, which any number of tasks can then parse. A large
+archive on disk is read in place, from its directory at the end, so it may be of any size (ZIP64).
 """
 
 from __future__ import annotations
@@ -12,13 +13,19 @@ import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arealens.operators.cleaning import present
 from arealens.runtime.lookups import materialize
 from arealens.runtime.tasks import decode_files
 from arealens.sources.csv_blocks import BLOCK_CHARACTERS, BLOCK_SCHEMA, dealt_out, stream_blocks
 from arealens.sources.csv_text import own_columns, split_cells, with_types
+from arealens.sources.seekable import locate, open_seekable
+
+# A task gets an archive up to this size whole, and only the location of a larger one.
+MAX_INLINE_BYTES = 16 << 20
 
 # What the standard library raises for truncated, corrupt, encrypted or exotic archives.
 _DAMAGE = (
@@ -33,27 +40,30 @@ _DAMAGE = (
 )
 
 
-def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder or pattern as ``archive_id``, ``file_name`` and ``content``."""
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .selectExpr(
-            "xxhash64(path) AS archive_id", "substring_index(path, '/', -1) AS file_name", "content"
-        )
-    )
+def read_archive_folder(
+    spark: SparkSession, path: str, inline_bytes: int = MAX_INLINE_BYTES
+) -> DataFrame:
+    """The files of a folder or pattern, with ``archive_id`` and ``file_name``.
+
+    Those of up to ``inline_bytes`` have their ``content``, and the others their ``location``.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    names = "xxhash64(path) AS archive_id", "substring_index(path, '/', -1) AS file_name"
+    small = files.where(f"length <= {inline_bytes}").selectExpr(*names, "content")
+    large = files.where(f"length > {inline_bytes}").selectExpr(*names, "path AS location")
+    return small.unionByName(large, allowMissingColumns=True)
 
 
 def unpack(archives: DataFrame, block_size: int = BLOCK_CHARACTERS) -> DataFrame:
     """Replace each archive's ``content`` by the blocks of its CSV file, and add its ``status``.
 
     The status is ``ok``, or else ``not_zip``, ``unreadable``, ``no_csv`` or ``several_csv``, in a
-    single row without content.
+    single row without content. An archive that has a ``location`` is read from there instead.
     """
     blocks = decode_files(
         archives.selectExpr("*", "endswith(file_name, '.zip') AS _named_zip"),
-        ["_named_zip", "content"],
-        partial(_single_csv, block_size),
+        ["_named_zip", *present(archives, ["content", "location"])],
+        partial(_archive_blocks, block_size),
         f"status string, {BLOCK_SCHEMA}",
     )
     return dealt_out(blocks)
@@ -81,21 +91,27 @@ def read_archive_table(spark: SparkSession, path: str, text: Sequence[str] = ())
 
     Columns named in ``text`` stay text. A rejected archive, or several, raise ValueError.
     """
-    archives = read_archive_folder(spark, path)
-    if archives.count() != 1:
+    if spark.read.format("binaryFile").load(path).count() != 1:
         raise ValueError(f"{path} does not name exactly one archive.")
-    blocks = materialize(unpack(archives))
+    blocks = materialize(unpack(read_archive_folder(spark, path)))
     if (status := blocks.select("status").first().status) != "ok":
         raise ValueError(f"{path}: {status}")
     return with_types(own_columns(blocks), text=text)
 
 
-def _single_csv(block_size: int, named_zip: bool, content: bytes | None) -> Iterator[dict]:
+def _archive_blocks(
+    block_size: int, named_zip: bool, content: bytes | None, location: str | None = None
+) -> Iterator[dict]:
     if not named_zip:
         yield {"status": "not_zip"}
         return
+    with open_seekable(*locate(location)) if location else io.BytesIO(content or b"") as file:
+        yield from _single_csv(block_size, file)
+
+
+def _single_csv(block_size: int, file: BinaryIO) -> Iterator[dict]:
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        archive = zipfile.ZipFile(file)
         # A checksum is only tested at the end of its member, so no block may leave before that.
         for member in archive.infolist():
             with archive.open(member) as stream:

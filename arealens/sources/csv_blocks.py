@@ -26,7 +26,6 @@ from arealens.sources.csv_text import PLAIN_RECORD, RECORD
 BLOCK_CHARACTERS = 1 << 20
 BLOCK_SCHEMA = "content string, records_before bigint"
 
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _READING = "struct<head int, records bigint, ends_inside boolean>"
 _CHUNK_SCHEMA = f"""
     path string, place array<bigint>, text string, from_outside {_READING}, from_inside {_READING}
@@ -80,13 +79,13 @@ def dealt_out(blocks: DataFrame) -> DataFrame:
     return blocks.hint("rebalance", *(col for col in blocks.columns if col != "content"))
 
 
-def read_blocks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_blocks(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     """The blocks of files of any size, with their ``path``. Spark splits each file over tasks.
 
     A task cannot know whether its lines start inside quotes, so it reads them both ways. Only those
     few figures are then chained through each file, and only the cut-off ends of records move.
     """
-    lines = spark.read.text([_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths], lineSep="\n")
+    lines = spark.read.text(list(patterns), lineSep="\n")
     lines = lines.selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split",

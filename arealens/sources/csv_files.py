@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -9,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from arealens.functions.sql import literal, quote
+from arealens.functions.sql import quote
 from arealens.operators.cleaning import CleaningSpec
 from arealens.runtime.lookups import attach, materialize
 from arealens.runtime.storage import find_file
 from arealens.sources.csv_blocks import BLOCK_CHARACTERS, cut_contents, read_blocks
-from arealens.sources.csv_text import OPEN_QUOTE, split_records, with_types
+from arealens.sources.csv_text import own_columns, split_records, with_types
+
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 class Extracts(NamedTuple):
@@ -38,19 +41,20 @@ def read_csv(
     path: str,
     schema: str | StructType | None = None,
     text: Sequence[str] = (),
-    multi_line: bool | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV files of any size that share one header; missing-value tokens become null.
 
     A ``schema`` binds by name, and cells that do not fit it become null. Without one, a scan
     infers bigint, double or string for each column outside ``text``; list area codes there so that
-    they keep their leading zeros. Quoted line breaks cost one task per file, so unless
-    ``multi_line`` says whether there are any, a quick scan finds out.
+    they keep their leading zeros. Files are split over tasks even where cells hold line breaks, and
+    records with more fields than the header are dropped. ``multi_line=False`` promises that there
+    are neither, and takes Spark's own, faster reader.
     """
-    if multi_line is None:
-        open_quote = f"contains(value, '\"') AND value RLIKE {literal(OPEN_QUOTE)}"
-        multi_line = not spark.read.text(path).where(open_quote).isEmpty()
-    raw = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+    if multi_line:
+        raw = own_columns(read_blocks(spark, [path]))
+    else:
+        raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
     return with_types(raw, schema, text)
 
 
@@ -89,7 +93,8 @@ def extracts_in_roots(
     used = _first_copies(listing, tag)
     chosen = attach(listing, used.where("found").select("file_id"), ["file_id"])
     paths = {(key, name): path for key, name, _, path, _ in reversed(searched) if path}
-    blocks = attach(read_blocks(spark, sorted(set(paths.values()))), chosen, ["path"])
+    patterns = sorted({_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths.values()})
+    blocks = attach(read_blocks(spark, patterns), chosen, ["path"])
     return Extracts(used, blocks.drop("path", "root_rank", "n_bytes"))
 
 

@@ -29,7 +29,6 @@ from arealens.operators.cleaning import CleaningSpec, clean, columns_of_kind, nu
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
 RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 PLAIN_RECORD = r"[^\r\n]++"
-OPEN_QUOTE = rf'^(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
 _QUOTED_FIELD = r'(?s)^"(.*)"([^"]*)\z'
 
 
@@ -102,16 +101,20 @@ def infer_schemas(files: DataFrame) -> DataFrame:
 
 
 def own_columns(blocks: DataFrame) -> DataFrame:
-    """The records of a single file as text under its own header, without the overlong ones.
+    """The records of files with one header, as text under that header, without the overlong ones.
 
-    A name that repeats, ignoring case, is numbered: ``x``, ``x.1``.
+    A name that repeats, ignoring case, is numbered: ``x``, ``x.1``. Another header fails the job.
     """
     parsed, seen, cells = with_header(blocks), Counter(), []
-    for place, name in enumerate(parsed.select("header").first().header or []):
+    header = next((row.header for row in parsed.select("header").take(1)), None) or []
+    for place, name in enumerate(header):
         repeats = seen[name.lower()]
         seen[name.lower()] += 1
         cells.append(f"get(_cells, {place}) AS {quote(f'{name}.{repeats}' if repeats else name)}")
-    return _records(parsed).where("size(_cells) BETWEEN 0 AND size(header)").selectExpr(*cells)
+    same = f"header IS NULL OR header = {array(map(literal, header))}"
+    checked = F.expr(f"IF({same}, header, raise_error('The files have different headers.'))")
+    records = _records(parsed.withColumn("header", checked))
+    return records.where("size(_cells) BETWEEN 0 AND size(header)").selectExpr(*cells)
 
 
 def with_types(

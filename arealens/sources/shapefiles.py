@@ -1,78 +1,68 @@
-"""Polygon shapefiles as rows of attributes and WKB outlines.
-
-The index file says where each record lies, so any range of records can be read by itself.
-"""
+"""Polygon shapefiles as rows of attributes and WKB outlines, from folders or from table cells."""
 
 from __future__ import annotations
 
 import io
-import struct
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+import json
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack
 from functools import partial
-from itertools import pairwise
-from typing import BinaryIO
-from urllib.parse import quote
 
-import numpy as np
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from arealens.runtime.lookups import attach, materialize, size_of
-from arealens.runtime.storage import stage
+from arealens.runtime.lookups import attach, materialize
+from arealens.runtime.storage import matching_paths, stage
 from arealens.runtime.tasks import decode_files
+from arealens.sources.seekable import locate, open_seekable
+from arealens.sources.shape_records import DAMAGE, Layer
 
 PARTS = ("shp", "shx", "dbf", "prj")
-# A layer on disk is decoded in ranges of about this many bytes of shapes.
+# A layer is decoded in ranges of about this many bytes of shapes. To keep all cores busy they may
+# be smaller, down to the cost of opening a layer, also in bytes.
 RANGE_BYTES = 16 << 20
+OPENING_BYTES = 16 << 10
 
-# Constants of the shapefile and WKB formats. Polygons may carry Z or M values, which are skipped.
-_FILE_CODE = 9994
-_HEADER_BYTES = 100
-_NULL_SHAPE = 0
-_POLYGON_SHAPES = (5, 15, 25)
-_WKB_POLYGON = 3
-_WKB_MULTIPOLYGON = 6
-
-_MISMATCH = "shx does not match the records of shp"
-_RANGE_SCHEMA = "prj string, _first bigint, _stop bigint, _bytes bigint"
-_SHAPE_SCHEMA = """
-    record_no bigint, attributes map<string, string>, geometry_wkb binary,
-    n_polygons int, n_rings int, n_points int, damage string
-"""
+_KEY_SCHEMA = "record_no bigint, attributes map<string, string>"
+_OUTLINE_SCHEMA = "geometry_wkb binary, n_polygons int, n_rings int, n_points int"
+_SHAPE_SCHEMA = f"{_KEY_SCHEMA}, {_OUTLINE_SCHEMA}, damage string"
+FULL_SCHEMA = f"layer_path string, prj string, {_SHAPE_SCHEMA}"
+ATTRIBUTE_SCHEMA = f"layer_path string, prj string, {_KEY_SCHEMA}, damage string"
 
 
-def decode_layers(layers: DataFrame) -> DataFrame:
+def decode_layers(layers: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Replace the binary columns ``shp``, ``shx`` and ``dbf`` by one row per shape, from 1.
 
     Shapes have their ``attributes`` as trimmed text, little-endian ``geometry_wkb`` and counts of
-    polygons, rings and points. A damaged layer has a single row that says why, in ``damage``.
+    polygons, rings and points. A damaged layer has a single row that says why, in ``damage``. Only
+    one range of a layer's shapes is held at a time.
     """
-    return decode_files(layers, ["shp", "shx", "dbf"], _decode_layer, _SHAPE_SCHEMA)
+    decode = partial(_decode_cells, range_bytes)
+    return decode_files(layers, ["shp", "shx", "dbf"], decode, _SHAPE_SCHEMA)
 
 
-def read_boundaries(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+def read_boundaries(
+    spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES, geometry: bool = True
+) -> DataFrame:
     """The shapefiles under a folder as :func:`decode_layers` gives them, a large one by many tasks.
 
-    Adds ``layer_id``, ``layer_path`` and ``prj``. Each task reads only its own byte ranges, through
-    PyArrow, which reaches local or mounted folders, HDFS, S3, GCS and Azure.
+    Adds ``layer_id``, ``layer_path`` and ``prj``. Without ``geometry``, only the attributes are
+    read.
     """
-    layers = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter=f"*.{{{','.join(PARTS)}}}")
-        .load(path)
-        .groupBy(F.expr("left(path, length(path) - 4) AS layer_path"))
-        .agg(F.sum("length").alias("_bytes"))
-        .selectExpr("xxhash64(layer_path) AS layer_id", "*", "layer_path AS _stem")
+    spark.dataSource.register(ShapefileSource)
+    shapes = stage(
+        spark.read.format(ShapefileSource.name())
+        .schema(FULL_SCHEMA if geometry else ATTRIBUTE_SCHEMA)
+        .options(rangeBytes=range_bytes, minTasks=spark.sparkContext.defaultParallelism)
+        .load(matching_paths(spark, path))
+        .selectExpr("xxhash64(layer_path) AS layer_id", "*")
     )
-    plan = partial(_plan_ranges, range_bytes)
-    ranges = materialize(decode_files(layers, ["_stem", "_bytes"], plan, _RANGE_SCHEMA))
-    full_ranges = (ranges.agg(F.sum("_bytes")).first()[0] or 0) // range_bytes
-    tasks = min(max(full_ranges, spark.sparkContext.defaultParallelism), size_of(ranges).rows) or 1
-    ranges = ranges.repartition(tasks).selectExpr("* EXCEPT (_bytes)", "layer_path AS _stem")
-    shapes = stage(decode_files(ranges, ["_stem", "_first", "_stop"], _decode_range, _SHAPE_SCHEMA))
-
     faults = shapes.where("damage IS NOT NULL").groupBy("layer_id", "layer_path", "prj")
     faults = materialize(faults.agg(F.min("damage").alias("damage")))
     verdicts = faults.select("layer_id", "damage")
@@ -80,154 +70,91 @@ def read_boundaries(spark: SparkSession, path: str, range_bytes: int = RANGE_BYT
     return judged.where("damage IS NULL").unionByName(faults, allowMissingColumns=True)
 
 
-class _Layer:
-    """The open files of a layer. Opening checks the headers, and reading checks the records."""
-
-    def __init__(self, shp: BinaryIO | None, shx: BinaryIO | None, dbf: BinaryIO | None):
-        if None in (shp, shx, dbf):
-            raise ValueError("shp, shx or dbf is absent")
-        self.shp, self.shx, self.attributes = shp, shx, _Attributes(dbf)
-        self.end, self.count = _declared_end(shp, "shp"), self.attributes.count
-        if _declared_end(shx, "shx") != _HEADER_BYTES + 8 * self.count:
-            raise ValueError("record counts differ")
-
-    def index(self, first: int, stop: int) -> np.ndarray:
-        """The byte offset and the content length of each record of a range."""
-        entries = _read(self.shx, _HEADER_BYTES + 8 * first, 8 * (stop - first))
-        return 2 * np.frombuffer(entries, ">u4").reshape(-1, 2).astype(np.int64)
-
-    def shapes(self, first: int, stop: int) -> list[dict]:
-        """Decode a range of records, which must follow each other as the index says."""
-        index = self.index(first, stop).tolist()
-        place = index[0][0] if first else _HEADER_BYTES
-        rows = []
-        for (offset, length), fields in zip(index, self.attributes.records(first, stop)):
-            if offset != place or offset + 8 + length > self.end:
-                raise ValueError(_MISMATCH)
-            record = memoryview(_read(self.shp, offset, 8 + length))
-            if 2 * struct.unpack_from(">4xI", record)[0] != length:
-                raise ValueError(_MISMATCH)
-            number, place = first + len(rows) + 1, offset + len(record)
-            rows.append({"record_no": number, "attributes": fields, **_outline(record[8:])})
-        if place != (self.index(stop, stop + 1)[0, 0] if stop < self.count else self.end):
-            raise ValueError(_MISMATCH)
-        return rows
-
-
-class _Attributes:
-    """A dBASE table of fixed-width records."""
-
-    def __init__(self, dbf: BinaryIO):
-        self.dbf = dbf
-        self.count, self.start, self.width = struct.unpack("<4xIHH", _read(dbf, 0, 12))
-        header = _read(dbf, 0, self.start)
-        # Each record starts with a deletion flag, and the field list ends with a carriage return.
-        self.fields, offset = {}, 1
-        for entry in range(32, self.start - 31, 32):
-            if header[entry : entry + 1] == b"\r":
-                break
-            name, width = struct.unpack_from("<11s5xB", header, entry)
-            name = name.split(b"\0")[0].decode("latin-1")
-            self.fields.setdefault(name, slice(offset, offset + width))
-            offset += width
-        end = self.start + self.count * self.width
-        if self.start < 32 or offset > self.width or end > dbf.seek(0, io.SEEK_END):
-            raise ValueError("dbf is malformed or truncated")
-
-    def records(self, first: int, stop: int) -> Iterator[dict[str, str | None]]:
-        """The trimmed fields of a range of records."""
-        data = _read(self.dbf, self.start + first * self.width, (stop - first) * self.width)
-        for start in range(0, len(data), self.width):
-            record = data[start : start + self.width]
-            yield {
-                name: record[span].decode(errors="replace").strip(" ") or None
-                for name, span in self.fields.items()
-            }
-
-
-def _decode_layer(*parts: bytes | None) -> list[dict]:
-    return _decode([None if data is None else io.BytesIO(data) for data in parts], 0, None)
-
-
-def _decode_range(stem: str, first: int, stop: int | None) -> list[dict]:
-    with _opened(stem) as files:
-        return _decode(files[:3], first, stop)
-
-
-def _decode(files: list[BinaryIO | None], first: int, stop: int | None) -> list[dict]:
-    try:
-        layer = _Layer(*files)
-        return layer.shapes(first, layer.count if stop is None else stop)
-    except (ValueError, struct.error) as error:
-        return [{"damage": str(error)}]
+class ShapefileSource(DataSource):
+    """``spark.read.format("shapefile")``: a row per shape, and one with ``damage`` per bad range.
 
+    Planning opens no file. It cuts large layers into byte ranges of at most ``rangeBytes``, aiming
+    at ``minTasks`` or more, and packs small ones together. Each task finds the records of its
+    ranges in the index. With a schema that has no outline column, the shapes themselves are never
+    read.
+    """
 
-def _plan_ranges(range_bytes: int, stem: str, size: int) -> Iterator[dict]:
-    """Cut a layer by its index. One with a damaged header stays whole, for decoding to report."""
-    with _opened(stem) as (*files, prj):
-        crs = prj and prj.read().decode(errors="replace")
+    @classmethod
+    def name(cls) -> str:
+        return "shapefile"
+
+    def schema(self) -> str:
+        return FULL_SCHEMA
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return _RangeReader(self.options, schema)
+
+
+class _RangeReader(DataSourceReader):
+    def __init__(self, options: Mapping[str, str], schema: StructType):
+        self.roots = json.loads(options["paths"]) if "paths" in options else [options["path"]]
+        self.range_bytes = int(options.get("rangeBytes", RANGE_BYTES))
+        self.min_tasks = int(options.get("minTasks", 1))
+        self.schema = to_arrow_schema(schema)
+        self.geometry = any(name in _OUTLINE_SCHEMA.split() for name in schema.names)
+
+    def partitions(self) -> list[InputPartition]:
+        layers = _list_layers(self.roots)
+        even_share = sum(size + OPENING_BYTES for size in layers.values()) // self.min_tasks
+        step = min(max(even_share, OPENING_BYTES), self.range_bytes)
+        tasks, before = defaultdict(list), 0
+        for stem, size in sorted(layers.items()):
+            for start in range(0, max(size, 1), step):
+                tasks[before // step].append((stem, start, start + step))
+                before += min(size - start + OPENING_BYTES, step)
+        return [InputPartition(ranges) for ranges in tasks.values() or [[]]]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        for stem, start, stop in partition.value:
+            filesystem, path = locate(stem)
+            with ExitStack() as stack:
+                *files, prj = (
+                    stack.enter_context(open_seekable(filesystem, x.path)) if x.is_file else None
+                    for x in filesystem.get_file_info([f"{path}.{part}" for part in PARTS])
+                )
+                shared = {"layer_path": stem, "prj": prj and prj.read().decode(errors="replace")}
+                for rows in self._decode(files, start, stop):
+                    yield pa.RecordBatch.from_pylist([shared | row for row in rows], self.schema)
+
+    def _decode(self, files: list, start: int, stop: int) -> Iterator[list[dict]]:
         try:
-            layer = _Layer(*files)
-            offsets = layer.index(0, layer.count)[:, 0].clip(max=layer.end)
-            cuts = np.flatnonzero(np.diff(np.maximum.accumulate(offsets) // range_bytes)) + 1
-        except (ValueError, struct.error):
-            cuts = []
-    for first, stop in pairwise([0, *cuts, None]):
-        yield {"prj": crs, "_first": first, "_stop": stop, "_bytes": size // (len(cuts) + 1)}
-
-
-@contextmanager
-def _opened(stem: str) -> Iterator[list[BinaryIO | None]]:
-    """The ``PARTS`` of a layer, with None for each that is absent."""
-    filesystem, path = FileSystem.from_uri(quote(stem.replace("s3a://", "s3://", 1), safe=":/@"))
-    with ExitStack() as stack:
-        yield [
-            stack.enter_context(io.BufferedReader(filesystem.open_input_file(info.path), 1 << 20))
-            if info.is_file
-            else None
-            for info in filesystem.get_file_info([f"{path}.{part}" for part in PARTS])
-        ]
-
-
-def _read(file: BinaryIO, start: int, size: int) -> bytes:
-    file.seek(start)
-    return file.read(size)
-
-
-def _declared_end(file: BinaryIO, part: str) -> int:
-    """The length that the header states."""
-    code, words = struct.unpack(">i20xi", _read(file, 0, 28))
-    if code != _FILE_CODE or not _HEADER_BYTES <= 2 * words <= file.seek(0, io.SEEK_END):
-        raise ValueError(f"{part} is malformed or truncated")
-    return 2 * words
-
-
-def _outline(body: memoryview) -> dict:
-    (shape,) = struct.unpack_from("<i", body)
-    if shape not in (_NULL_SHAPE, *_POLYGON_SHAPES):
-        raise ValueError(f"shape type {shape} is not a polygon")
-    n_rings, n_points = (0, 0) if shape == _NULL_SHAPE else struct.unpack_from("<II", body, 36)
-    polygons: list[list[bytes]] = []
-    if n_rings or n_points:
-        bounds = [*struct.unpack_from(f"<{n_rings}I", body, 44), n_points]
-        points = np.frombuffer(body, "<f8", 2 * n_points, 44 + 4 * n_rings).reshape(-1, 2)
-        if bounds[0] != 0 or any(start >= end for start, end in zip(bounds, bounds[1:])):
-            raise ValueError("rings are out of order")
-        for start, end in zip(bounds, bounds[1:]):
-            x, y = (points[start:end] - points[start]).T
-            clockwise = x[:-1] @ y[1:] < x[1:] @ y[:-1]
-            if clockwise or not polygons:
-                polygons.append([])
-            polygons[-1].append(struct.pack("<I", end - start) + points[start:end].tobytes())
-    encoded = [_wkb(_WKB_POLYGON, rings) for rings in polygons]
-    geometry = _wkb(_WKB_MULTIPOLYGON, encoded) if len(encoded) > 1 else next(iter(encoded), None)
-    return {
-        "geometry_wkb": geometry,
-        "n_polygons": len(encoded),
-        "n_rings": n_rings,
-        "n_points": n_points,
-    }
-
-
-def _wkb(kind: int, members: list[bytes]) -> bytes:
-    return struct.pack("<BII", 1, kind, len(members)) + b"".join(members)
+            layer = Layer(*files)
+            yield from (layer.shapes(*span, self.geometry) for span in layer.spans(start, stop))
+        except DAMAGE as error:
+            yield [{"damage": str(error)}]
+
+
+def _list_layers(roots: list[str]) -> dict[str, int]:
+    """The bytes of shapes of each layer that has any part. Like Spark, this skips hidden names."""
+    layers = defaultdict(int)
+    for root in roots:
+        root = (f"file:{root}" if root.startswith("/") else root).rstrip("/")
+        filesystem, path = locate(root)
+        entries = [filesystem.get_file_info(path)]
+        if not entries[0].is_file:
+            entries = filesystem.get_file_info(FileSelector(path, recursive=True))
+        for entry in entries:
+            below = entry.path.removeprefix(path)
+            stem, _, part = (root + below).rpartition(".")
+            if entry.is_file and part in PARTS and "/_" not in below and "/." not in below:
+                layers[stem] += entry.size * (part == "shp")
+    return layers
+
+
+def _decode_cells(range_bytes: int, *parts: bytes | None) -> Iterator[dict]:
+    try:
+        layer = Layer(*(None if data is None else io.BytesIO(data) for data in parts))
+        starts = range(0, layer.end, range_bytes)
+        spans = [span for start in starts for span in layer.spans(start, start + range_bytes)]
+        # Damage anywhere rejects a layer, so the later ranges are tried before any row leaves.
+        for span in spans[1:]:
+            layer.shapes(*span)
+        for span in spans:
+            yield from layer.shapes(*span)
+    except DAMAGE as error:
+        yield {"damage": str(error)}

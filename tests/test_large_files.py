@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import io
+import tracemalloc
+import zipfile
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from arealens.operators.cleaning import CleaningSpec
-from arealens.sources import archives, csv_files, shapefiles
+from arealens.sources import archives, csv_files, seekable, shapefiles
 from arealens.sources.csv_blocks import stream_blocks
 from arealens.sources.csv_text import split_records
 from tests.comparing import tuples, values
@@ -58,6 +60,20 @@ def test_a_csv_file_is_split_even_inside_quoted_cells(spark, tmp_path, request):
     assert rows.selectExpr("spark_partition_id()").distinct().count() > 5
 
 
+def test_plain_reads_split_files_with_quoted_line_breaks(spark, tmp_path, request):
+    text = awkward_csv(600)
+    (tmp_path / "a.csv").write_text(text, newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4_000)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+    table = csv_files.read_csv(spark, f"{tmp_path}/*.csv", "id string, x string, `y\nz` string")
+    rows = table.selectExpr("*", "spark_partition_id()").collect()
+    assert sorted(row[:3] for row in rows) == sorted(row[1:] for row in numbered(text))
+    assert len({row[3] for row in rows}) > 3
+    (tmp_path / "b.csv").write_text("other\n1\n")
+    with pytest.raises(Exception, match="different headers"):
+        csv_files.read_csv(spark, str(tmp_path))
+
+
 def test_a_large_cell_of_a_table_is_cut_and_small_ones_are_not_moved(frame, capsys):
     text, cols = awkward_csv(1_500), ["id", "x", "y\nz"]
     files = frame(file_id=[1, 2], m=[0, 0], file_name=[0, 0], root_rank=[2, 1], content=["", text])
@@ -77,6 +93,55 @@ def test_an_archive_member_leaves_in_bounded_blocks(frame):
     assert tuples(records.drop("file_name", "status", "too_long")) == numbered(text)
 
 
+def test_archives_read_in_place_give_the_same_cells(spark, tmp_path):
+    sound = zip_bytes({"a.csv": awkward_csv(200)})
+    files = {"é +%20.zip": sound, "cut.zip": sound[:-9], "a.rar": sound, "no.zip": zip_bytes({})}
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    whole, in_place = (archives.read_archive_folder(spark, str(tmp_path), n) for n in (1 << 20, 0))
+    assert values(in_place, "content") == [None] * 4
+    cells = tuples(archives.archive_cells(in_place))
+    assert cells == tuples(archives.archive_cells(whole))
+    assert {cell[2] for cell in cells} == {"ok", "unreadable", "not_zip", "no_csv"}
+
+
+def test_damage_is_judged_alike_in_memory_and_in_place(tmp_path):
+    sound, path = zip_bytes({"a.csv": "x\n1"}), tmp_path / "a.zip"
+    for place in range(len(sound)):
+        for data in (sound[:place], sound[:place] + b"\xff" + sound[place + 1 :]):
+            path.write_bytes(data)
+            in_place = archives._archive_blocks(99, True, None, f"file:{path}")
+            assert list(in_place) == list(archives._archive_blocks(99, True, data))
+
+
+def test_a_failing_disk_is_not_a_damaged_archive():
+    class Failing:
+        def size(self):
+            return 1_000
+
+        def read_at(self, size, offset):
+            raise OSError("connection reset")
+
+    with pytest.raises(seekable.StorageError):
+        list(archives._single_csv(99, io.BufferedReader(seekable._Ranges(Failing()))))
+
+
+def test_memory_does_not_grow_with_a_zip64_archive(tmp_path):
+    # A hole in the file puts the member beyond 4 GB without filling the disk.
+    with open(tmp_path / "a.zip", "wb") as file:
+        file.seek(5 << 30)
+        with zipfile.ZipFile(file, "w") as archive:
+            archive.writestr("a.csv", "x,y\n" + f"1,{'2' * 397}\n" * 100_000)
+    tracemalloc.start()
+    records = 0
+    for block in archives._archive_blocks(1 << 18, True, None, f"file:{tmp_path}/a.zip"):
+        assert (block["status"], block["records_before"]) == ("ok", records)
+        records += block["content"].count("\n") - 1
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert records == 100_000 and peak < 8 << 20
+
+
 def test_one_archive_as_a_table_of_its_own_columns(spark, tmp_path):
     content = "Code,n,N,note\n01234,1,NA,a\n1,2,3,4,5\n05678,2,2.5\n"
     (tmp_path / "a.zip").write_bytes(zip_bytes({"a.csv": content}))
@@ -104,5 +169,19 @@ def test_a_shapefile_is_read_by_ranges_and_damage_anywhere_rejects_it(spark, fra
     cols = ["record_no", "attributes.ZCTA5CE20", "geometry_wkb", "damage"]
     rows = tuples(shapes.select(cols))
     assert rows == tuples(shapefiles.decode_layers(in_cells).select(cols))
+    assert rows == tuples(shapefiles.decode_layers(in_cells, range_bytes=2_000).select(cols))
     assert [row[0] for row in rows] == [None, None, *range(1, 301)]
     assert len(shapes.inputFiles()) >= min(spark.sparkContext.defaultParallelism, 2)
+
+
+def test_the_data_source_splits_a_layer_and_reads_keys_without_shapes(spark, tmp_path):
+    parts = shapefile([(str(number), [SQUARE]) for number in range(300)])
+    parts["shp"] = parts["shp"][:100].ljust(len(parts["shp"]), b"\xff")
+    for part, data in parts.items():
+        (tmp_path / f"unreadable shapes.{part}").write_bytes(data)
+    spark.dataSource.register(shapefiles.ShapefileSource)
+    reader = spark.read.format("shapefile").option("rangeBytes", 12_000)
+    assert all(values(reader.load(str(tmp_path)), "damage"))
+    keys = reader.schema(shapefiles.ATTRIBUTE_SCHEMA).load(str(tmp_path))
+    rows = sorted(keys.selectExpr("int(attributes.ZCTA5CE20)", "spark_partition_id()").collect())
+    assert [row[0] for row in rows] == list(range(300)) and len({row[1] for row in rows}) == 4
