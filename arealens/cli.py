@@ -10,10 +10,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from arealens.functions.labels import slug
-from arealens.plans import audits, equity, exploration, ingestion, pressure, typology
+from arealens.plans import (
+    audits,
+    equity,
+    exploration,
+    geography,
+    ingestion,
+    panel,
+    pressure,
+    typology,
+)
 from arealens.plans.columns import METRO
 from arealens.runtime.session import build_session
 from arealens.sources.archives import read_archive_folder, read_archive_table
+from arealens.sources.bucketed import is_bucketed, read_bucketed
 from arealens.sources.csv_files import read_csv
 from arealens.sources.shapefiles import read_boundaries
 
@@ -51,6 +61,10 @@ AREA_COMMANDS = {
         "neighbourhood types with their maps and models",
         lambda job: typology.run_typology_study(job.areas, job.metros, job.boundaries, job.output),
     ),
+    "panel": (
+        "rent burden month by month, with a fixed effect for every area",
+        lambda job: panel.run_panel_study(job.areas, job.revisions, job.output),
+    ),
 }
 TABLE_COMMANDS = {
     "missing": (
@@ -65,6 +79,10 @@ TABLE_COMMANDS = {
         "the full automatic profile of any table",
         lambda job: audits.run_profile_report(job.table, job.output, job.args.ids),
     ),
+    "associations": (
+        "rank correlation or Cramér's V for every pair of columns of any table",
+        lambda job: audits.run_association_study(job.table, job.output, job.args.ids),
+    ),
 }
 FOLDER_COMMANDS = {
     "unzip": (
@@ -79,6 +97,10 @@ FOLDER_COMMANDS = {
         "convert a folder of shapefiles to a table of outlines",
         lambda job: ingestion.convert_boundaries(read_boundaries(*job.folder), job.output),
     ),
+    "bucket-boundaries": (
+        "store a table of outlines in buckets by area, so that maps do not shuffle it",
+        lambda job: geography.store_outlines(job.spark.read.parquet(job.args.path), job.output),
+    ),
 }
 
 
@@ -105,8 +127,14 @@ class Job:
 
     @cached_property
     def boundaries(self) -> DataFrame:
+        if is_bucketed(self.spark, self.args.boundaries):
+            return read_bucketed(self.spark, self.args.boundaries)
         return self.spark.read.parquet(self.args.boundaries)
 
+    @cached_property
+    def revisions(self) -> DataFrame:
+        return self.spark.read.parquet(self.args.revisions)
+
     @cached_property
     def table(self) -> DataFrame:
         text = [*AREA_CODES, *self.args.text]
@@ -149,6 +177,8 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("path", help="the folder to read")
         if name == "typology":
             command.add_argument("--boundaries", required=True, help="Parquet table of outlines")
+        if name == "panel":
+            command.add_argument("--revisions", required=True, help="Parquet table of revisions")
     return parser
 
 

@@ -4,26 +4,76 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arealens.functions.numeric import finite_sql
+from arealens.functions.numeric import finite
 from arealens.functions.sql import array, quote
-from arealens.operators.joins import key_counts
 from arealens.operators.scaling import minmax
-from arealens.runtime.lookups import salted_join
+from arealens.runtime.lookups import SLOT, bucketed_join, materialize, salted_join
 
 
-def join_boundaries(outlines: DataFrame, df: DataFrame, on: Sequence[str]) -> DataFrame:
+def key_census(
+    outlines: DataFrame,
+    df: DataFrame,
+    on: Sequence[str],
+    measures: Sequence[str] = (),
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """What must be known before figures meet their outlines, from one scan without geometry.
+
+    Rows with ``n_rows`` and ``n_outlines`` name the keys that repeat on either side. The ``_ends``
+    of all rows hold the extremes of the ``measures`` among each group's rows that have an outline.
+    """
+    groups = [key for key in by if key not in on]
+    figures = df.select(*on, *groups, *map(finite, measures), F.lit(1).alias("n_rows"))
+    shapes = outlines.select(*on, F.lit(1).alias("n_outlines"))
+    sides = figures.unionByName(shapes, allowMissingColumns=True).dropna(subset=list(on))
+    ends = [(end, f"_{end}{i}", col) for end in ("min", "max") for i, col in enumerate(measures)]
+    counts = "n_rows", "n_outlines"
+    per_key = (
+        sides.groupBy(*on, *groups)
+        .agg(
+            *(F.count(name).alias(name) for name in counts),
+            *(F.expr(f"{end}({quote(col)}) AS {name}") for end, name, col in ends),
+        )
+        .withColumns({name: F.sum(name).over(Window.partitionBy(*on)) for name in counts})
+    )
+    named = (name for name in (*on, *counts) if name not in by)
+    repeated = (F.expr(f"IF(greatest(n_rows, n_outlines) > 1, {x}, NULL) AS {x}") for x in named)
+
+    def drawn(wanted: str) -> str:
+        fields = (
+            f"{end}({name}) FILTER (WHERE n_outlines > 0) AS {quote(col)}"
+            for end, name, col in ends
+            if end == wanted
+        )
+        return f"struct({', '.join(fields)})"
+
+    extremes = F.expr(f"{array(map(drawn, ('min', 'max')))} AS _ends")
+    return materialize(per_key.groupBy(*by, *repeated).agg(extremes))
+
+
+def repeated_in(census: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each repeated key of a :func:`key_census` once, with ``n_rows`` and ``n_outlines``."""
+    return census.where("n_rows IS NOT NULL").select(*on, "n_rows", "n_outlines").distinct()
+
+
+def join_boundaries(
+    outlines: DataFrame, df: DataFrame, on: Sequence[str], census: DataFrame | None = None
+) -> DataFrame:
     """Each row with each outline of its key. Unmatched rows and null keys are dropped.
 
     A key that repeats on both sides yields far more than it reads, which adaptive execution cannot
-    foresee. So the products are counted first, from the key columns, and large ones are salted.
+    foresee. So the products are counted first, and large ones are salted. Outlines that are stored
+    in buckets by ``on`` stay where they are, apart from those of such keys.
     """
     df, outlines = (side.dropna(subset=list(on)) for side in (df, outlines))
-    loads = key_counts(df, outlines, on).selectExpr(*on, "double(n_left) * n_right AS _load")
+    repeated = repeated_in(census or key_census(outlines, df, on), on)
+    loads = repeated.selectExpr(*on, "double(n_rows) * n_outlines AS _load")
     whole_row = f"xxhash64({', '.join(map(quote, df.columns))})"
-    return salted_join(df, outlines, on, loads, spread_by=whole_row)
+    join = bucketed_join if SLOT in outlines.columns else salted_join
+    return join(df, outlines, on, loads, spread_by=whole_row)
 
 
 def map_layer(
@@ -32,20 +82,13 @@ def map_layer(
     on: Sequence[str],
     scaled: Mapping[str, str],
     by: Sequence[str] = (),
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`join_boundaries` with a colour scale from 0 to 1 over each group's drawn rows.
 
-    ``scaled`` maps measures to the names of their scales. The extremes are found from one row per
-    key on either side, so the outlines are read and shuffled only once.
+    ``scaled`` maps measures to the names of their scales. The extremes come from the
+    :func:`key_census`, so the geometry is read only once.
     """
-    ends = array(
-        f"struct({', '.join(f'{end}({finite_sql(col)}) AS {quote(col)}' for col in scaled)})"
-        for end in ("min", "max")
-    )
-    drawn = (
-        df.groupBy(*dict.fromkeys([*by, *on]))
-        .agg(F.expr(f"{ends} AS _ends"))
-        .join(outlines.select(*on).distinct(), list(on), "left_semi")
-        .select(*by, F.inline("_ends"))
-    )
-    return minmax(join_boundaries(outlines, df, on), scaled, by, over=drawn)
+    census = census or key_census(outlines, df, on, list(scaled), by)
+    drawn = census.select(*by, F.inline("_ends"))
+    return minmax(join_boundaries(outlines, df, on, census), scaled, by, over=drawn)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arealens.operators.associations import rank_associations
 from arealens.operators.cleaning import columns_of_kind, null_sentinels
 from arealens.operators.distributions import box_stats, histogram
 from arealens.operators.missingness import (
@@ -62,6 +63,13 @@ def run_distribution_study(df: DataFrame, output_dir: str, ids: Sequence[str] =
     return histograms()
 
 
+def run_association_study(df: DataFrame, output_dir: str, ids: Sequence[str] = ()) -> DataFrame:
+    """Publish and return how strongly each pair of a table's columns outside ``ids`` is linked."""
+    pairs = materialize(rank_associations(df, ids))
+    write_bundle(df.sparkSession, {"associations.csv": lambda: pairs}, output_dir)
+    return pairs
+
+
 def run_profile_report(df: DataFrame, output_dir: str, ids: Sequence[str] = ()) -> DataFrame:
     """Publish the full automatic profile of a table; return each variable with its alerts."""
     tables = profile(df, ids)

@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from arealens.functions.numeric import finite
 from arealens.functions.parsing import normalize_code
-from arealens.operators.cleaning import present
+from arealens.operators.cleaning import present, select_present
 from arealens.operators.joins import join_one_to_one, key_counts
-from arealens.operators.maps import map_layer
+from arealens.operators.maps import key_census, map_layer, repeated_in
 from arealens.plans.columns import AREA_KEY, BURDEN, BY_METRO, COMMUTE, METRO, ROW_ID
+from arealens.runtime.lookups import SLOT, with_slot, without_keys
+from arealens.sources.bucketed import write_bucketed
+from arealens.sources.sinks import Run
 
 MAP_SCALES = {BURDEN: "rent_scaled", COMMUTE: "commute_scaled"}
 
+_CLUSTERED = "cluster_id IS NOT NULL AS clustered"
+_CLUSTER_LAYER = (*AREA_KEY, ROW_ID, METRO, "geometry_wkb", _CLUSTERED, "cluster_id")
+
 
 def with_code(df: DataFrame) -> DataFrame:
-    """Add ``code``, the five-digit form of the delivered area code of figures or outlines."""
-    (delivered,) = present(df, ["zcta5ce", "zcta5ce20"])
-    return df.withColumn("code", normalize_code(delivered))
+    """Add ``code``, the five-digit form of the delivered area code, unless only that is left."""
+    delivered = present(df, ["zcta5ce", "zcta5ce20"])
+    return df.withColumn("code", normalize_code(*delivered)) if delivered else df
+
+
+def store_outlines(boundaries: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
+    """Store outlines in buckets by area. Maps that are drawn on the result shuffle no geometry."""
+    return write_bucketed(with_code(boundaries).drop("zcta5ce20"), path, AREA_KEY, buckets)
 
 
 def key_audit(areas: DataFrame, boundaries: DataFrame) -> DataFrame:
@@ -35,13 +48,18 @@ def key_audit(areas: DataFrame, boundaries: DataFrame) -> DataFrame:
     )
 
 
-def burden_layer(areas: DataFrame, boundaries: DataFrame) -> DataFrame:
+def burden_layer(
+    areas: DataFrame,
+    boundaries: DataFrame,
+    carried: Sequence[str] = (ROW_ID,),
+    census: DataFrame | None = None,
+) -> DataFrame:
     """Outlines with their rent burden and commute time, each scaled from 0 to 1 per metro."""
-    figures = with_code(areas).select(ROW_ID, METRO, *AREA_KEY, *map(finite, MAP_SCALES))
-    outline_ids = present(boundaries, ["boundary_id", "layer_id", "record_no"])
-    outlines = with_code(boundaries).select(*outline_ids, *AREA_KEY, "geometry_wkb")
-    return map_layer(outlines, figures, AREA_KEY, MAP_SCALES, BY_METRO).select(
-        ROW_ID, *outline_ids, METRO, *AREA_KEY, "geometry_wkb", *MAP_SCALES, *MAP_SCALES.values()
+    figures = with_code(areas).select(*carried, METRO, *AREA_KEY, *map(finite, MAP_SCALES))
+    ids = present(boundaries, ["boundary_id", "layer_id", "record_no"])
+    outlines = select_present(with_code(boundaries), [*ids, *AREA_KEY, SLOT, "geometry_wkb"])
+    return map_layer(outlines, figures, AREA_KEY, MAP_SCALES, BY_METRO, census).select(
+        *carried, *ids, METRO, *AREA_KEY, "geometry_wkb", *MAP_SCALES, *MAP_SCALES.values()
     )
 
 
@@ -51,10 +69,21 @@ def cluster_layer(labelled: DataFrame, boundaries: DataFrame, strict: bool = Fal
     Keys that repeat on either side are left off the map, or are an error if ``strict``.
     """
     figures = with_code(labelled).select(*AREA_KEY, ROW_ID, METRO, "cluster_id")
-    outlines = with_code(boundaries).select(*AREA_KEY, "geometry_wkb")
-    layer = join_one_to_one(outlines, figures, AREA_KEY, "inner", strict)
-    clustered = "cluster_id IS NOT NULL AS clustered"
-    return layer.selectExpr(*AREA_KEY, ROW_ID, METRO, "geometry_wkb", clustered, "cluster_id")
+    keys = [*AREA_KEY, *present(boundaries, [SLOT])]
+    outlines = with_code(boundaries).select(*keys, "geometry_wkb")
+    figures = with_slot(figures) if SLOT in keys else figures
+    return join_one_to_one(outlines, figures, keys, "inner", strict).selectExpr(*_CLUSTER_LAYER)
+
+
+def write_type_maps(run: Run, labelled: DataFrame, boundaries: DataFrame) -> None:
+    """Write both layers and the repeated keys, with a single join of figures and geometry."""
+    sides = with_code(boundaries), with_code(labelled)
+    census = key_census(*sides, AREA_KEY, list(MAP_SCALES), BY_METRO)
+    repeated = repeated_in(census, AREA_KEY).toDF(*AREA_KEY, "n_areas", "n_boundaries")
+    layer = burden_layer(labelled, boundaries, [ROW_ID, "cluster_id"], census)
+    single = without_keys(run.store("burden_map", layer), repeated, AREA_KEY)
+    clusters = single.selectExpr(*_CLUSTER_LAYER)
+    run.write({"cluster_map": lambda: clusters, "repeated_keys": lambda: repeated})
 
 
 def repeated_keys(areas: DataFrame, boundaries: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from arealens.operators import regression
 from arealens.operators.joins import latest_per_key
 from arealens.operators.regression import Absorbed, LinearModel
 from arealens.plans import pressure
-from arealens.plans.columns import AREA_KEY, BURDEN, METRO, REVISED_MEASURES, ROW_ID
-from arealens.plans.geography import with_code
+from arealens.plans.columns import AREA_KEY, BURDEN, COMMUTE, METRO, REVISED_MEASURES, ROW_ID
+from arealens.plans.geography import burden_layer, with_code
 from arealens.plans.revisions import with_month
 from arealens.runtime.lookups import attach
 from arealens.runtime.storage import stage
@@ -42,6 +42,13 @@ def monthly_panel(areas: DataFrame, revisions: DataFrame) -> DataFrame:
     return latest_per_key(rows, keys, _PRECEDENCE).drop(*_PRECEDENCE)
 
 
+def current_map(areas: DataFrame, revisions: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The map of rent burden and commutes for each area's latest month in the panel."""
+    panel = monthly_panel(areas, revisions).select(*AREA_KEY, "month_start", METRO, BURDEN, COMMUTE)
+    latest = stage(latest_per_key(panel, AREA_KEY, ["month_start"]))
+    return burden_layer(latest, outlines, ["month_start"])
+
+
 def panel_model(panel: DataFrame) -> LinearModel:
     """The burden model with area effects and a trend in ``month_no``, from the panel's first."""
     first = panel.selectExpr("min(month_start) AS first_month")

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arealens.plans import panel, pressure, revisions
+from arealens.plans import geography, panel, pressure, revisions
 from arealens.runtime.storage import new_folder
+from arealens.sources.bucketed import is_bucketed, read_bucketed
 from arealens.sources.tables import read_table, stream_table
 from arealens.streaming import revisions as jobs
 
@@ -29,6 +30,23 @@ def area_panel_study(
     return panel.run_panel_study(*tables, output_dir or new_folder(spark, "panel"))
 
 
+def current_burden_map(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Outlines with each area's latest rent burden and commute time, revisions included.
+
+    The first call stores the outlines in buckets. Later calls with the same folder redraw the map
+    on those, without moving any geometry.
+    """
+    path = f"{output_dir or new_folder(spark, 'current-map')}/outlines"
+    if is_bucketed(spark, path):
+        outlines = read_bucketed(spark, path)
+    else:
+        outlines = geography.store_outlines(read_table(spark, data_dir, "area_boundaries"), path)
+    tables = [read_table(spark, data_dir, name) for name in ("areas", "area_revisions")]
+    return panel.current_map(*tables, outlines)
+
+
 def revision_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how well each metro's snapshot model predicts newly delivered burdens."""
     areas, feed = (read_table(spark, data_dir, name) for name in ("areas", "area_revisions"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arealens.functions.sql import quote
+from arealens.runtime.expressions import computed_once
 from arealens.runtime.storage import checkpointed
 
 MAX_BROADCAST_ROWS = 100_000
@@ -30,6 +31,9 @@ MAX_JOIN_TASKS = 20_000
 # A sieve has at most this many 64-bit words, or 24 MB as a table, whatever the number of keys.
 SIEVE_WORDS = 1 << 20
 
+# A bucketed table is laid out by its keys and this column, which is 0 unless a key is crowded.
+SLOT = "_slot"
+
 
 class Size(NamedTuple):
     """How large a computed table is, uncompressed."""
@@ -119,6 +123,15 @@ def sift(df: DataFrame, keys: DataFrame, by: Sequence[str]) -> tuple[DataFrame,
     return probed.where(passes).select("sifted.*"), probed.where(~passes).select("sifted.*")
 
 
+def without_keys(df: DataFrame, keys: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in ``keys``. At most those that pass a sieve are shuffled."""
+    keys = materialize(keys.select(*map(quote, by)))
+    if size_of(keys).fits_broadcast:
+        return df.join(F.broadcast(keys), list(by), "left_anti")
+    suspects, cleared = sift(df, keys, by)
+    return suspects.join(keys, list(by), "left_anti").unionByName(cleared)
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -172,6 +185,42 @@ def salted_join(
     return left.join(right.hint("merge"), "_route", how).drop("_route")
 
 
+def bucketed_join(
+    left: DataFrame, stored: DataFrame, by: Sequence[str], loads: DataFrame, spread_by: str
+) -> DataFrame:
+    """An inner :func:`salted_join`, without null keys, that leaves a bucketed table where it is.
+
+    The left rows of a crowded key go to each of its slots. Stored rows are shuffled only where one
+    slot would still have too much work, or if the keys that need care are too many to broadcast.
+    """
+    slots = stored.where(f"{SLOT} > 0").groupBy(*map(quote, by)).agg(F.max(SLOT).alias("_slots"))
+    special = materialize(loads.where(F.col("_load") > ROWS_PER_TASK).join(slots, list(by), "full"))
+    if not size_of(special).fits_broadcast:
+        return salted_join(left, stored.drop(SLOT), by, loads, spread_by=spread_by)
+
+    def per_slot(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
+            "* EXCEPT (_load, _slots)",
+            "coalesce(_load, 0) / coalesce(_slots, 1) AS _load",
+            f"explode(coalesce(sequence(1, _slots), array(0))) AS {SLOT}",
+        )
+
+    keys, heavy = [*by, SLOT], F.col("_load") > ROWS_PER_TASK
+    left, loads = per_slot(left.join(F.broadcast(special), list(by), "left")), per_slot(special)
+    joined = left.where(~heavy).join(stored, keys)
+    if size_of(special).rows:
+        moved = stored.join(F.broadcast(loads.where(heavy)), keys, "left_semi")
+        spread = salted_join(left.where(heavy), moved, keys, loads, spread_by=spread_by)
+        joined = joined.unionByName(spread)
+    return joined.drop("_load", SLOT)
+
+
+def with_slot(df: DataFrame) -> DataFrame:
+    """Add the ``SLOT`` of uncrowded keys. A plain constant would be optimized out of the join keys.
+    """
+    return computed_once(df.withColumn(SLOT, F.lit(0)), SLOT)
+
+
 def _width(value: str, kind: T.DataType) -> str | None:
     """An expression for the bytes that a value takes beyond its eight-byte slot, if any."""
     if isinstance(kind, T.StringType | T.BinaryType):

@@ -9,6 +9,7 @@ import pytest
 
 from arealens.operators import regression
 from arealens.operators.regression import Absorbed, levels
+from arealens.plans.columns import MEASURES
 from arealens.queries import equity, revisions
 from arealens.runtime import tasks
 from tests import brute_force
@@ -76,7 +77,10 @@ def test_fit_residuals_and_conditioning_match_the_dense_solution(fitted, cases):
     metrics = to_pandas(regression.fit_metrics(fitted[1]))[["case", "n", "design_rank", "r2"]]
     expected = [(case, fit.n, fit.rank, fit.r2) for case, fit in dense.items()]
     assert_same_rows(metrics, pd.DataFrame(expected, columns=metrics.columns))
-    expected = [{"case": case} | brute_force.residual_tests(fit) for case, fit in dense.items()]
+    expected = [
+        {"case": case} | (brute_force.residual_tests(fit) if fit.n > 1 else {"n": 1})
+        for case, fit in dense.items()
+    ]
     assert_same_rows(to_pandas(regression.residual_tests(*fitted, "id")), expected, rtol=1e-7)
 
 
@@ -102,7 +106,7 @@ def test_the_pooled_queries_take_five_thousand_metros(spark, tmp_path):
     measures = [BURDEN, COMMUTE, "median_income", *controls]
     rows = pd.DataFrame(random.random((30_000, 6)), columns=measures)
     rows = rows.assign(row_id=rows.index, metro_key=[f"m{row % 5_000}" for row in rows.index])
-    rows.to_parquet(tmp_path / "areas.parquet")
+    pd.DataFrame(0.0, rows.index, MEASURES).assign(**rows).to_parquet(tmp_path / "areas.parquet")
     low = rows.median_income <= rows.groupby("metro_key").median_income.transform("quantile", 0.4)
     rows = rows.assign(low_income=1.0 * low, commute_x_lowincome=low * rows[COMMUTE])
     terms = [COMMUTE, "low_income", "commute_x_lowincome", *controls]
