@@ -1,6 +1,11 @@
 """K-means typologies for all groups at once, with measures and descriptions of their clusters."""
 
-from arealens.operators.clustering.description import Trait, cluster_composition, describe_clusters
+from arealens.operators.clustering.description import (
+    Trait,
+    cluster_composition,
+    describe_clusters,
+    profile_clusters,
+)
 from arealens.operators.clustering.kmeans import (
     KMeansModel,
     assign_clusters,
@@ -8,7 +13,7 @@ from arealens.operators.clustering.kmeans import (
     elbow,
     kmeans,
 )
-from arealens.operators.clustering.silhouette import silhouette
+from arealens.operators.clustering.silhouette import silhouette, silhouette_bounds
 
 __all__ = [
     "KMeansModel",
@@ -19,5 +24,7 @@ __all__ = [
     "describe_clusters",
     "elbow",
     "kmeans",
+    "profile_clusters",
     "silhouette",
+    "silhouette_bounds",
 ]

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from arealens.functions.labels import plurality_label
 from arealens.functions.sql import literal, quote
 from arealens.operators.distributions import box_stats
+from arealens.operators.order_statistics import quantile_edges
+from arealens.operators.reshape import melt_numbered
 from arealens.operators.summaries import group_means, medians
-from arealens.runtime.lookups import join_groups
+from arealens.runtime.lookups import join_groups, materialize
 
 # A mean must beat a median by this share, so that rounding never lifts a constant above itself.
 _MARGIN = 1e-12
@@ -41,20 +43,65 @@ def describe_clusters(
     ``shares`` (group to column) that has the largest mean.
     """
     means = group_means(df, [*cols, *shares.values()], [*by, label])
+    typical = medians(df, [trait.column for trait in traits], by)
+    return _in_words(means, typical, traits, shares, by, largest_share)
+
+
+def cluster_composition(
+    df: DataFrame, shares: Sequence[str], by: Sequence[str] = (), label: str = "cluster_id"
+) -> DataFrame:
+    """Box statistics, with the unweighted mean, of each ``share_name`` within each cluster."""
+    return box_stats(df, shares, [*by, label]).withColumnRenamed("column_name", "share_name")
+
+
+def profile_clusters(
+    df: DataFrame,
+    features: Sequence[str],
+    traits: Sequence[Trait],
+    shares: Mapping[str, str],
+    by: Sequence[str] = (),
+    label: str = "cluster_id",
+    largest_share: str = "majority ",
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`describe_clusters` and :func:`cluster_composition` for the scans of just one of them.
+
+    The ``traits`` must be among the ``features``, which have no gaps.
+    """
+    cols, keys = [*features, *shares.values()], [*by, label]
+    # A feature is compared with the median of its whole group, and a share boxed by cluster.
+    within = F.expr(f"IF(_column < {len(features)}, NULL, {quote(label)})")
+    values = melt_numbered(df, keys, cols).withColumn(label, within)
+    edges = quantile_edges(values, "value", [0.25, 0.5, 0.75], [*keys, "_column"])
+    named = (f"quantiles[{i}] AS q{25 * (i + 1)}" for i in range(3))
+    edges = materialize(edges.selectExpr(*keys, "_column", *named))
+    boxes = materialize(box_stats(df, cols, keys, edges))
+
+    means = (f"max(IF(column_name = {literal(x)}, mean, NULL)) AS {quote(x)}" for x in cols)
+    means = boxes.groupBy(*keys).agg(F.max("n").alias("n_rows"), *map(F.expr, means))
+    middles = (
+        F.expr(f"max(IF(_column = {place}, q50, NULL))").alias(f"{name}_median")
+        for place, name in enumerate(features)
+    )
+    typical = edges.groupBy(*by).agg(*middles)
+    described = _in_words(means, typical, traits, shares, by, largest_share)
+    composition = boxes.where(F.col("column_name").isin(*shares.values()))
+    return described, composition.withColumnRenamed("column_name", "share_name")
+
+
+def _in_words(
+    means: DataFrame,
+    typical: DataFrame,
+    traits: Sequence[Trait],
+    shares: Mapping[str, str],
+    by: Sequence[str],
+    largest_share: str,
+) -> DataFrame:
     phrases = []
     for trait in traits:
         median = quote(f"{trait.column}_median")
         above = f"{quote(trait.column)} > {median} + {_MARGIN} * abs({median})"
         phrases.append(F.expr(f"IF({above}, {literal(trait.above)}, {literal(trait.otherwise)})"))
     description = F.concat_ws(", ", *phrases, plurality_label(shares, prefix=largest_share))
-    typical = medians(df, [trait.column for trait in traits], by)
     return join_groups(means, typical, by, "left").select(
         *map(quote, means.columns), description.alias("description")
     )
-
-
-def cluster_composition(
-    df: DataFrame, shares: Sequence[str], by: Sequence[str] = (), label: str = "cluster_id"
-) -> DataFrame:
-    """Box statistics, with the unweighted mean, of each ``share_name`` within each cluster."""
-    return box_stats(df, shares, [*by, label]).withColumnRenamed("column_name", "share_name")

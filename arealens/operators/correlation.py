@@ -35,24 +35,36 @@ def corr_matrix(
     With ``overall``, the groups of the last key are also pooled under a null key. If that is the
     only key, even an empty table has those rows.
     """
-    keys = [*by, "i", "j"]
     chunks = reduce_chunks(df, by, cols, _pair_moments, _MOMENTS)
-    # Merging in two steps keeps every window small, however many chunks there are.
-    blocks = chunks.selectExpr("*", f"spark_partition_id() div {_TASKS_PER_BLOCK} AS block")
+    return corr_of_pairs(merge_pairs(chunks, len(cols), by, overall), cols, by)
+
+
+def merge_pairs(
+    parts: DataFrame, n_columns: int, by: Sequence[str] = (), overall: bool = False
+) -> DataFrame:
+    """Merge partial moments of the columns ``i`` <= ``j`` into one row per group and pair.
+
+    They are ``n``, the means ``x`` and ``y``, and the centred sums ``xx``, ``yy`` and ``xy``.
+    """
+    keys = [*by, "i", "j"]
+    # Merging in two steps keeps every window small, however many parts there are.
+    blocks = parts.selectExpr("*", f"spark_partition_id() div {_TASKS_PER_BLOCK} AS block")
     blocks = _merged(blocks, [*keys, "block"])
     if overall and len(by) == 1:
-        pair = f"int(id div {len(cols)}) AS i", f"int(id % {len(cols)}) AS j"
-        blocks = with_blanks(blocks, len(cols) ** 2, *pair, "0L AS n").where("i <= j")
-    return (
-        _merged(with_overall(blocks, by[-1]) if overall else blocks, keys)
-        .selectExpr("*", "explode(array_distinct(array(array(i, j), array(j, i)))) AS pair")
-        .selectExpr(
-            *by,
-            f"{name_at_sql(cols, 'pair[0]')} AS column_a",
-            f"{name_at_sql(cols, 'pair[1]')} AS column_b",
-            "n",
-            f"{pearson_sql('xy', 'xx', 'yy')} AS r",
-        )
+        pair = f"int(id div {n_columns}) AS i", f"int(id % {n_columns}) AS j"
+        blocks = with_blanks(blocks, n_columns**2, *pair, "0L AS n").where("i <= j")
+    return _merged(with_overall(blocks, by[-1]) if overall else blocks, keys)
+
+
+def corr_of_pairs(pairs: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """:func:`corr_matrix` from the result of :func:`merge_pairs`."""
+    both_ways = "explode(array_distinct(array(array(i, j), array(j, i)))) AS pair"
+    return pairs.selectExpr("*", both_ways).selectExpr(
+        *by,
+        f"{name_at_sql(cols, 'pair[0]')} AS column_a",
+        f"{name_at_sql(cols, 'pair[1]')} AS column_b",
+        "n",
+        f"{pearson_sql('xy', 'xx', 'yy')} AS r",
     )
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.sql import quote
+from arealens.runtime.expressions import computed_once
+from arealens.runtime.lookups import SLOT
 
 
 def key_counts(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -29,11 +31,18 @@ def join_one_to_one(
     """Join on a key that should be unique on both sides.
 
     A repeated key is an error if ``strict``. Otherwise its rows are left out on the side where it
-    repeats, since none of them is the right one; :func:`repeated_keys` lists them.
+    repeats, since none of them is the right one; :func:`repeated_keys` lists them. If ``left`` is
+    stored in buckets by the key, it is not shuffled.
     """
     if strict and (repeated := repeated_keys(left, right, on).take(1)):
         raise ValueError(f"The join is not one-to-one, for example at {repeated[0].asDict()}.")
-    return _single_rows(left, on).join(_single_rows(right, on), list(on), how)
+    right = _single_rows(right, on)
+    if SLOT not in left.columns:
+        return _single_rows(left, on).join(right, list(on), how)
+    # The optimizer would take a known constant out of the join keys, and so miss the buckets.
+    right = computed_once(right.withColumn(SLOT, F.lit(0)), SLOT)
+    left = _single_rows(left.where(f"{SLOT} < 1"), [*on, SLOT])
+    return left.join(right, [*on, SLOT], how).drop(SLOT)
 
 
 def latest_per_key(

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arealens.functions.sql import quote
+from arealens.functions.sql import array, quote
 from arealens.operators.cleaning import complete_cases
 from arealens.operators.order_statistics import order_statistics
+from arealens.operators.reshape import melt_numbered
 from arealens.runtime.expressions import computed_once
 from arealens.runtime.lookups import attach
 from arealens.runtime.storage import stage
@@ -59,21 +60,45 @@ def split_by_rank(
     places = range(len(last_positions))
     bounds = [f"coalesce(picks[{i}].{x}, 0) AS _{x}{i}" for i in places for x in ("value", "id")]
     cuts = order_statistics(rows, col, last_positions, by, id_col).selectExpr(*by, "n", *bounds)
-    value, key = quote(col), quote(id_col)
-    passed = " + ".join(
-        f"IF({value} > _value{i} OR {value} = _value{i} AND {key} > _id{i}, 1, 0)" for i in places
-    )
     parts = attach(rows, cuts, by).selectExpr(
-        *map(quote, df.columns), "n", f"1 + {passed} AS part_no"
+        *map(quote, df.columns), "n", f"{_part_sql(col, id_col, places)} AS part_no"
     )
     return computed_once(parts, "part_no")
 
 
+def split_by_ranks(
+    df: DataFrame, last_positions: Mapping[str, Sequence[str]], id_col: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`split_by_rank` along several columns in the same passes, as ``<col>_part``.
+
+    Rows that lack any of the columns are left out.
+    """
+    cols, width = list(last_positions), max(map(len, last_positions.values()))
+    rows = complete_cases(df, cols)
+    positions = [
+        f"{array(ends[min(i, len(ends) - 1)] for ends in last_positions.values())}[_column]"
+        for i in range(width)
+    ]
+    values = melt_numbered(rows, [*by, id_col], cols)
+    picks = order_statistics(values, "value", positions, [*by, "_column"], id_col)
+    bounds = (
+        f"coalesce(max(picks[{i % width}].{x}) FILTER (WHERE _column = {i // width}), 0) AS _{x}{i}"
+        for i in range(width * len(cols))
+        for x in ("value", "id")
+    )
+    parts = {
+        f"{col}_part": F.expr(_part_sql(col, id_col, range(i * width, i * width + len(ends))))
+        for i, (col, ends) in enumerate(last_positions.items())
+    }
+    split = attach(rows, picks.groupBy(*by).agg(*map(F.expr, bounds)), by).withColumns(parts)
+    return computed_once(split.select(*map(quote, [*df.columns, *parts])), *parts)
+
+
 def split_at_random(
     df: DataFrame, id_col: str, last_positions: Sequence[str], by: Sequence[str], seed: int
 ) -> DataFrame:
     """:func:`split_by_rank` in a shuffled order that depends only on ``id_col`` and ``seed``."""
-    shuffled = df.withColumn("_lot", _lot(id_col, seed))
+    shuffled = df.withColumn("_lot", lot(id_col, seed))
     return split_by_rank(shuffled, "_lot", id_col, last_positions, by).drop("_lot")
 
 
@@ -87,13 +112,13 @@ def sample_n(
     """
     if size < 1:
         raise ValueError("A sample has at least one row.")
-    in_order = Window.partitionBy(*by).orderBy(_lot(id_col, seed), id_col)
+    in_order = Window.partitionBy(*by).orderBy(lot(id_col, seed), id_col)
     if by:
         drawn = split_at_random(df, id_col, [f"least({size}, n) - 1"], by, seed)
         drawn = drawn.where("part_no = 1")
     else:
         # A single scan does, and one spare row shows whether there were more.
-        drawn = df.orderBy(_lot(id_col, seed), id_col).limit(size + 1)
+        drawn = df.orderBy(lot(id_col, seed), id_col).limit(size + 1)
         drawn = drawn.withColumn("n", F.count("*").over(Window.partitionBy()))
     numbered = drawn.withColumns(
         {"draw_no": F.row_number().over(in_order), "sampled": F.col("n") > size}
@@ -113,6 +138,12 @@ def top_k(
     return df.withColumn("rank_no", rank).where(f"rank_no <= {k}")
 
 
-def _lot(id_col: str, seed: int) -> Column:
-    """A pseudo-random 53-bit number, which a double holds exactly."""
+def lot(id_col: str, seed: int) -> Column:
+    """A row's place in a shuffled order: 53 pseudo-random bits, which a double holds exactly."""
     return F.expr(f"shiftrightunsigned(xxhash64({seed}, {quote(id_col)}), 11)")
+
+
+def _part_sql(col: str, id_col: str, cuts: range) -> str:
+    value, key = quote(col), quote(id_col)
+    passed = (f"{value} > _value{i} OR {value} = _value{i} AND {key} > _id{i}" for i in cuts)
+    return " + ".join(["1", *(f"IF({test}, 1, 0)" for test in passed)])

@@ -14,7 +14,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.numeric import finite_sql
@@ -37,6 +37,7 @@ from arealens.runtime.tasks import solve_groups
 
 # A row whose leverage is this close to 1 determines its own fit, which leaves HC3 undefined.
 LEVERAGE_TOLERANCE = 1e-9
+HC3_SUMS = ("_variances", "_leverage")
 # A model is solved in one task, so a factor with more levels has to be absorbed.
 MAX_TERMS = 1_000
 
@@ -183,7 +184,7 @@ def linear_sql(numeric: Sequence[str]) -> str:
     return "(" + " + ".join(["_coef0", *products]) + ")"
 
 
-def with_influence(df: DataFrame, model: LinearModel) -> DataFrame:
+def with_influence(df: DataFrame, model: LinearModel, keep: Sequence[str] = ()) -> DataFrame:
     """The variables of a numeric model's rows, with their ``residual``, ``leverage`` and weights.
 
     ``weight<j>`` is the weight of the row's response in coefficient j. Every sandwich estimate of
@@ -206,7 +207,7 @@ def with_influence(df: DataFrame, model: LinearModel) -> DataFrame:
         for j in range(size)
     ]
     leverage = " + ".join(["_share", *(f"weight{j} * {centred[j]}" for j in range(1, size))])
-    rows = complete_numbers(df, [*numeric, model.response], model.by)
+    rows = complete_numbers(df, [*numeric, model.response], [*model.by, *keep])
     return attach(rows, solution, model.by).selectExpr(
         *map(quote, rows.columns),
         *(f"{weight} AS weight{j}" for j, weight in enumerate(weights)),
@@ -217,16 +218,22 @@ def with_influence(df: DataFrame, model: LinearModel) -> DataFrame:
 
 def robust(df: DataFrame, model: LinearModel) -> LinearModel:
     """The model with HC3 standard errors (MacKinnon and White, 1985), from one more scan."""
-    numeric = model.design.numeric
-    errors = array(f"sqrt(sum(pow(weight{j} * inflated, 2)))" for j in range(len(numeric) + 1))
-    sandwich = (
-        with_influence(df, model)
-        .selectExpr("*", "try_divide(residual, 1 - leverage) AS inflated")
-        .groupBy(*model.by)
-        .agg(F.expr(f"{errors} AS _errors"), F.max("leverage").alias("_leverage"))
-    )
+    return with_hc3(model, with_influence(df, model).groupBy(*model.by).agg(*hc3_sums(model)))
+
+
+def hc3_sums(model: LinearModel) -> list[Column]:
+    """The aggregates over :func:`with_influence` that :func:`with_hc3` needs, for a shared scan."""
+    inflated = "try_divide(residual, 1 - leverage)"
+    sums = (f"sum(pow(weight{j} * {inflated}, 2))" for j in range(len(model.design.numeric) + 1))
+    return [F.expr(sql).alias(name) for sql, name in zip((array(sums), "max(leverage)"), HC3_SUMS)]
+
+
+def with_hc3(model: LinearModel, sums: DataFrame) -> LinearModel:
+    """:func:`robust` from :func:`hc3_sums` over any division of each group's rows."""
+    errors = array(f"sqrt(sum(_variances[{j}]))" for j in range(len(model.design.numeric) + 1))
+    totals = F.expr(f"{errors} AS _errors"), F.max("_leverage").alias("_leverage")
     entry = f"IF(_leverage < 1 - {LEVERAGE_TOLERANCE}, error * int(rss > 0), NULL)"
-    table = attach(sandwich, model.table, model.by).selectExpr(
+    table = attach(sums.groupBy(*model.by).agg(*totals), model.table, model.by).selectExpr(
         "* EXCEPT (std_err, _errors, _leverage)", f"transform(_errors, error -> {entry}) AS std_err"
     )
     return replace(model, table=materialize(table), asymptotic=True)

@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arealens.operators.cleaning import complete_numbers
+from arealens.functions.sql import array, quote
+from arealens.operators.cleaning import complete_numbers, is_complete_sql
+from arealens.runtime.expressions import computed_once
 from arealens.runtime.lookups import materialize, size_of
 from arealens.runtime.tasks import reduce_chunks, solve_groups
 
@@ -33,26 +35,60 @@ _PARTIAL_SCHEMA = "_n bigint, _mean array<double>, _factor array<double>"
 class CellMoments:
     """Partial moments of ``variables`` in each cell of some keys, as rows of ``table``.
 
-    Any model of these variables, on any union of the cells, follows without another scan.
+    Any model of these variables, on any union of the cells, follows without another scan. If some
+    are ``optional``, the key ``complete`` sets apart the rows that have all of those.
     """
 
     table: DataFrame
     variables: tuple[str, ...]
+    optional: tuple[str, ...] = ()
 
     def places(self, names: Sequence[str]) -> list[int]:
         """Where the named variables stand in the moments."""
         return [self.variables.index(name) for name in names]
 
-
-def cell_moments(df: DataFrame, variables: Sequence[str], keys: Sequence[str]) -> CellMoments:
-    """Reduce the rows that are complete in ``variables``, in one scan and without a shuffle."""
+    def complete(self) -> CellMoments:
+        """The cells in which the optional variables can be used too."""
+        return CellMoments(self.table.where("complete"), self.variables)
+
+    def pairs(self, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
+        """Each cell's moments of each pair of ``cols``, as ``correlation.merge_pairs`` takes them.
+        """
+        size, places = len(self.variables), array(map(str, self.places(cols)))
+        optional = array(str(name in self.optional) for name in cols)
+        usable = f"complete OR NOT ({optional}[i] OR {optional}[j])" if self.optional else "true"
+        entries = {side: f"_factor[k * {size} + {side}_at]" for side in "xy"}
+        products = (
+            f"aggregate(sequence(0, {size - 1}), 0D, (total, k) -> "
+            f"total + sign(n) * {entries[a]} * {entries[b]}) AS {a}{b}"
+            for a, b in ("xx", "yy", "xy")
+        )
+        return (
+            self.table.selectExpr("*", f"posexplode({places}) AS (j, y_at)")
+            .selectExpr("*", f"posexplode(slice({places}, 1, j + 1)) AS (i, x_at)")
+            .selectExpr("*", f"IF({usable}, _n, 0) AS n")
+            .selectExpr(*by, "i", "j", "n", "_mean[x_at] AS x", "_mean[y_at] AS y", *products)
+        )
+
+
+def cell_moments(
+    df: DataFrame, variables: Sequence[str], keys: Sequence[str], optional: Sequence[str] = ()
+) -> CellMoments:
+    """Reduce the rows that are complete in ``variables``, in one scan and without a shuffle.
+
+    Rows that lack only ``optional`` ones are kept in cells of their own, with those set to 0.
+    """
+    if optional:
+        zeroed = {name: F.expr(f"IF(complete, {quote(name)}, 0)") for name in optional}
+        df = df.withColumn("complete", F.expr(f"{is_complete_sql(df, optional)} IS TRUE"))
+        df, keys = computed_once(df, "complete").withColumns(zeroed), [*keys, "complete"]
     rows = complete_numbers(df, variables, keys)
     partials = reduce_chunks(rows, list(keys), variables, _reduce_rows, _PARTIAL_SCHEMA)
     partials = materialize(partials.withColumn("_task", F.spark_partition_id()))
     while not size_of(partials).fits_broadcast and partials.where("_task > 0").take(1):
         merged = partials.withColumn("_task", F.expr(f"int(_task div {MERGE_FAN_IN})"))
         partials = materialize(solve_groups(merged, [*keys, "_task"], _merge, _PARTIAL_SCHEMA))
-    return CellMoments(partials, tuple(variables))
+    return CellMoments(partials, tuple(variables), tuple(optional))
 
 
 @dataclass(frozen=True)

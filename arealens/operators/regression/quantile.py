@@ -16,13 +16,12 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.distributions import probit_sql, t_two_sided
 from arealens.functions.sql import array, quote
 from arealens.operators.cleaning import complete_numbers
-from arealens.operators.order_statistics import quantile_edges
 from arealens.operators.regression.linear import (
     LinearModel,
     linear_sql,
@@ -30,6 +29,7 @@ from arealens.operators.regression.linear import (
     unpacked,
     with_influence,
 )
+from arealens.operators.summaries import quartiles
 from arealens.runtime.iteration import until_converged
 from arealens.runtime.lookups import attach, materialize
 from arealens.runtime.tasks import solve_groups
@@ -52,6 +52,7 @@ class QuantileModel:
 
     table: DataFrame
     least_squares: LinearModel
+    taus: tuple[float, ...]
 
 
 def quantile_regression(
@@ -93,40 +94,60 @@ def quantile_regression(
         return solve_groups(cells, keys, partial(_improve, tolerance), _STATE_SCHEMA, heavy=True)
 
     table = until_converged(step, state, keys, max_passes)
-    return QuantileModel(
-        table.select(*keys, "n", "coef", "loss", "lower_bound", "converged"), start
-    )
+    table = table.select(*keys, "n", "coef", "loss", "lower_bound", "converged")
+    return QuantileModel(table, start, tuple(taus))
+
+
+def with_quantile_residuals(df: DataFrame, model: QuantileModel) -> DataFrame:
+    """Add ``residual<i>`` for the i-th of the model's ``taus``; null for rows without a line."""
+    fit, places = model.least_squares, range(len(model.taus))
+    lines = (F.expr(f"max(IF(tau = {model.taus[i]}D, coef, NULL)) AS _line{i}") for i in places)
+    rows = attach(df, model.table.groupBy(*fit.by).agg(*lines), fit.by, "left")
+    terms = ["1", *map(quote, fit.design.numeric)]
+    fitted = (" + ".join(f"_line{i}[{j}] * {x}" for j, x in enumerate(terms)) for i in places)
+    residuals = (f"{quote(fit.response)} - ({x}) AS residual{i}" for i, x in enumerate(fitted))
+    return rows.selectExpr(*map(quote, df.columns), *residuals)
 
 
-def quantile_significance(df: DataFrame, model: QuantileModel, alpha: float = 0.05) -> DataFrame:
+def quantile_significance(
+    df: DataFrame,
+    model: QuantileModel,
+    alpha: float = 0.05,
+    known: DataFrame | None = None,
+    also: Sequence[Column] = (),
+) -> DataFrame:
     """``coef``, ``std_err``, ``t_stat`` and ``p_value`` per group, ``tau`` and ``term``.
 
     Errors are sandwich estimates. The density of the residuals at 0 comes from an Epanechnikov
     kernel with the bandwidth of Hall and Sheather (1988), which groups of very few rows lack.
+    ``known`` are the ``summaries.quartiles`` of the columns of :func:`with_quantile_residuals`, if
+    the caller has them. Aggregates in ``also``, over ``with_influence``, share the scan.
     """
     fit = model.least_squares
     terms, keys = fit.design.numeric, [*fit.by, "tau"]
     lines = materialize(
         model.table.selectExpr(*keys, "coef AS line", *unpacked("coef", len(terms) + 1))
     )
-    residuals = attach(with_influence(df, fit), lines, fit.by).selectExpr(
-        "* EXCEPT (residual)", f"{quote(fit.response)} - {linear_sql(terms)} AS residual"
-    )
-    groups = fit.table.selectExpr(*fit.by, "terms", "sqrt((rss + ess) / n) AS response_sd")
-    quartiles = attach(quantile_edges(residuals, "residual", [0.25, 0.75], keys), groups, fit.by)
-    bandwidths = materialize(_bandwidths(quartiles, alpha).select(*keys, "n", "terms", "bandwidth"))
+    if known is None:
+        names = [f"residual{i}" for i in range(len(model.taus))]
+        known = quartiles(with_quantile_residuals(df, model), names, fit.by)
+    spreads = known.selectExpr("*", f"{array(f'{tau}D' for tau in model.taus)}[_column] AS tau")
+    groups = fit.table.selectExpr(*fit.by, "n", "terms", "sqrt((rss + ess) / n) AS response_sd")
+    bandwidths = _bandwidths(attach(spreads, groups, fit.by), alpha)
+    lines = materialize(attach(bandwidths.select(*keys, "n", "terms", "bandwidth"), lines, keys))
 
     # The line passes through some rows, and the solver's last digits must not decide their side.
-    side = "IF(residual > 1e-6 * bandwidth, tau, 1 - tau)"
-    kernel = "0.75D * greatest(1 - pow(residual / bandwidth, 2), 0) / bandwidth"
+    side = "IF(error > 1e-6 * bandwidth, tau, 1 - tau)"
+    kernel = "0.75D * greatest(1 - pow(error / bandwidth, 2), 0) / bandwidth"
     roots = array(f"sqrt(sum(pow(weight{j} * {side}, 2)))" for j in range(len(terms) + 1))
     sandwich = (
-        attach(residuals, bandwidths, keys)
+        attach(with_influence(df, fit), lines, fit.by)
+        .selectExpr("*", f"{quote(fit.response)} - {linear_sql(terms)} AS error")
         .groupBy(*keys)
-        .agg(F.expr(f"avg({kernel}) AS density"), F.expr(f"{roots} AS roots"))
+        .agg(F.expr(f"avg({kernel}) AS density"), F.expr(f"{roots} AS roots"), *also)
     )
     return (
-        attach(attach(sandwich, bandwidths, keys), lines, keys)
+        attach(sandwich, lines, keys)
         .selectExpr("*", "posexplode(terms) AS (place, term)")
         .selectExpr(
             *keys,
@@ -135,19 +156,20 @@ def quantile_significance(df: DataFrame, model: QuantileModel, alpha: float = 0.
             "line[place] AS coef",
             "try_divide(roots[place], density) AS std_err",
             "try_divide(coef, std_err) AS t_stat",
+            *sandwich.drop(*keys, "density", "roots").columns,
         )
         .withColumn("p_value", t_two_sided("t_stat", f"n - {len(terms) + 1}"))
     )
 
 
-def _bandwidths(quartiles: DataFrame, alpha: float) -> DataFrame:
+def _bandwidths(spreads: DataFrame, alpha: float) -> DataFrame:
     critical = NormalDist().inv_cdf(1 - alpha / 2)
     reach = f"cbrt({critical**2}D * 1.5D * exp(-z * z) / (2 * pi()) / (2 * z * z + 1) / n)"
     span = f"{probit_sql('tau + reach')} - {probit_sql('tau - reach')}"
-    scale = "least(response_sd, (quantiles[1] - quantiles[0]) / 1.34D)"
+    scale = "least(response_sd, (q75 - q25) / 1.34D)"
     defined = "scale > 0 AND reach < least(tau, 1 - tau)"
     return (
-        quartiles.selectExpr("*", f"{probit_sql('tau')} AS z")
+        spreads.selectExpr("*", f"{probit_sql('tau')} AS z")
         .selectExpr("*", f"{reach} AS reach", f"{scale} AS scale")
         .selectExpr("*", f"IF({defined}, scale * ({span}), NULL) AS bandwidth")
     )

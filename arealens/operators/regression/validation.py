@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.numeric import variance_sql
@@ -49,6 +49,13 @@ class CrossValidation:
         return self.folds.groupBy(*self.by).agg(*map(F.expr, stats))
 
 
+def fold_ends(k: int) -> list[str]:
+    """The last position of each fold but the final one, for ``ranking.split_by_rank``."""
+    if k < 2:
+        raise ValueError("Validation needs at least two folds.")
+    return [f"{fold} * (n div {k}) + least({fold}, pmod(n, {k})) - 1" for fold in range(1, k)]
+
+
 def assign_folds(
     df: DataFrame,
     k: int,
@@ -58,11 +65,8 @@ def assign_folds(
     min_n: int = 1,
 ) -> DataFrame:
     """Add ``fold``, 1 to ``k``, at random but repeatably. The first n mod k folds get one more."""
-    if k < 2:
-        raise ValueError("Validation needs at least two folds.")
-    ends = [f"{fold} * (n div {k}) + least({fold}, pmod(n, {k})) - 1" for fold in range(1, k)]
     return (
-        split_at_random(df, id_col, ends, by, seed)
+        split_at_random(df, id_col, fold_ends(k), by, seed)
         .where(f"n >= {min_n}")
         .selectExpr("* EXCEPT (n, part_no)", "part_no AS fold")
     )
@@ -90,10 +94,12 @@ def validate_folds(
     by: Sequence[str] = (),
     min_n: int = 1,
     cells: CellMoments | None = None,
+    also: Sequence[Column] = (),
 ) -> CrossValidation:
     """:func:`cross_validate` with the caller's own whole-number ``fold`` column.
 
     ``cells`` are the moments of these rows by group and fold, if the caller already has them.
+    The aggregates in ``also`` share the scan for the errors, and are added to ``folds``.
     """
     keys = [*by, "fold"]
     rows = complete_cases(df, [*terms, y, "fold"])
@@ -103,13 +109,14 @@ def validate_folds(
     lines = attach(rows, models.selectExpr(*keys, *unpacked("coef", len(terms) + 1)), keys)
     predicted = lines.selectExpr(*map(quote, df.columns), f"{linear_sql(terms)} AS prediction")
     predictions = computed_once(predicted, "prediction")
-    folds = prediction_metrics(predictions, y, "prediction", keys).selectExpr(
-        *keys, "n AS n_test", "rmse", "mae", "r2"
-    )
+    folds = prediction_metrics(predictions, y, "prediction", keys, also)
+    folds = folds.withColumnRenamed("n", "n_test").drop("mean_error")
     return CrossValidation(predictions, materialize(folds), tuple(by))
 
 
-def prediction_metrics(df: DataFrame, y: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
+def prediction_metrics(
+    df: DataFrame, y: str, prediction: str, by: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
     """``n``, ``mean_error``, ``rmse``, ``mae`` and ``r2`` over the rows that have both values.
 
     ``r2`` is taken about these rows' own mean, so it may be negative; null for a constant.
@@ -125,7 +132,7 @@ def prediction_metrics(df: DataFrame, y: str, prediction: str, by: Sequence[str]
         complete_cases(df, [y, prediction])
         .selectExpr("*", f"{quote(y)} - {quote(prediction)} AS _error")
         .groupBy(*by)
-        .agg(*map(F.expr, stats))
+        .agg(*map(F.expr, stats), *also)
     )
 
 

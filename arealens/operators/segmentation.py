@@ -64,13 +64,17 @@ def quantile_bins(
     return computed_once(binned, "bin_no").withColumn("bin_label", nth_label("bin_no", labels))
 
 
+def tier_ends(tiers: int) -> list[str]:
+    """The last position of each tier but the highest, for ``ranking.split_by_rank``."""
+    return [quantile_position(Fraction(i, tiers)) for i in range(1, tiers)]
+
+
 def rank_tiers(
     df: DataFrame, col: str, id_col: str, by: Sequence[str] = (), labels: Sequence[str] = TIERS
 ) -> DataFrame:
     """Add ``tier``, cutting at the quantiles of the ranks, so that ties are split by ``id_col``."""
-    cuts = [quantile_position(Fraction(i, len(labels))) for i in range(1, len(labels))]
     return (
-        split_by_rank(df, col, id_col, cuts, by)
+        split_by_rank(df, col, id_col, tier_ends(len(labels)), by)
         .withColumn("tier", nth_label("part_no", labels))
         .drop("part_no", "n")
     )

@@ -124,6 +124,36 @@ def describe(
     return name_columns(described.selectExpr("* EXCEPT (max_value)", "max_value"), cols)
 
 
+def five_numbers(
+    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), overall: str | None = None
+) -> DataFrame:
+    """:func:`quartiles` with ``min_value`` before and ``max_value`` after them."""
+    keys, names = [*by, "_column"], ("min_value", "q25", "q50", "q75", "max_value")
+    probs = [0, 0.25, 0.5, 0.75, 1]
+    edges = quantile_edges(melt_numbered(df, by, cols), "value", probs, keys, overall=overall)
+    return edges.selectExpr(*keys, *(f"quantiles[{i}] AS {name}" for i, name in enumerate(names)))
+
+
+def describe_of_pairs(
+    pairs: DataFrame, numbers: DataFrame, cols: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """:func:`describe` without a scan, from ``correlation.merge_pairs`` and :func:`five_numbers`.
+
+    One of ``cols`` must have no gaps, because its count is taken as that of the rows.
+    """
+    keys, n_rows = [*by, "_column"], F.max("n").over(Window.partitionBy(*by))
+    moments = pairs.where("i = j").withColumns({"_column": F.col("i"), "n_rows": n_rows})
+    described = join_groups(moments, numbers, keys, "left").selectExpr(
+        *keys,
+        "n",
+        "100 * try_divide(n_rows - n, n_rows) AS missing_pct",
+        "x AS mean",
+        "IF(n > 1, sqrt(xx / (n - 1)) * int(min_value < max_value), NULL) AS std",
+        *numbers.columns[len(keys) :],
+    )
+    return name_columns(described, cols)
+
+
 def value_moments(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """The single-pass part of :func:`describe`, for melted values. It also works on a stream."""
     return values.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in MOMENTS.items()))

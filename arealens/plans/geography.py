@@ -12,7 +12,7 @@ from arealens.operators.cleaning import present, select_present
 from arealens.operators.joins import join_one_to_one, key_counts
 from arealens.operators.maps import key_census, map_layer, repeated_in
 from arealens.plans.columns import AREA_KEY, BURDEN, BY_METRO, COMMUTE, METRO, ROW_ID
-from arealens.runtime.lookups import SLOT, with_slot, without_keys
+from arealens.runtime.lookups import SLOT, without_keys
 from arealens.sources.bucketed import write_bucketed
 from arealens.sources.sinks import Run
 
@@ -69,15 +69,13 @@ def cluster_layer(labelled: DataFrame, boundaries: DataFrame, strict: bool = Fal
     Keys that repeat on either side are left off the map, or are an error if ``strict``.
     """
     figures = with_code(labelled).select(*AREA_KEY, ROW_ID, METRO, "cluster_id")
-    keys = [*AREA_KEY, *present(boundaries, [SLOT])]
-    outlines = with_code(boundaries).select(*keys, "geometry_wkb")
-    figures = with_slot(figures) if SLOT in keys else figures
-    return join_one_to_one(outlines, figures, keys, "inner", strict).selectExpr(*_CLUSTER_LAYER)
+    outlines = select_present(with_code(boundaries), [*AREA_KEY, SLOT, "geometry_wkb"])
+    return join_one_to_one(outlines, figures, AREA_KEY, "inner", strict).selectExpr(*_CLUSTER_LAYER)
 
 
-def write_type_maps(run: Run, labelled: DataFrame, boundaries: DataFrame) -> None:
-    """Write both layers and the repeated keys, with a single join of figures and geometry."""
-    sides = with_code(boundaries), with_code(labelled)
+def write_type_maps(run: Run, areas: DataFrame, labelled: DataFrame, boundaries: DataFrame) -> None:
+    """Write both layers of the ``labelled`` areas and the repeated keys, joining geometry once."""
+    sides = with_code(boundaries), with_code(areas)
     census = key_census(*sides, AREA_KEY, list(MAP_SCALES), BY_METRO)
     repeated = repeated_in(census, AREA_KEY).toDF(*AREA_KEY, "n_areas", "n_boundaries")
     layer = burden_layer(labelled, boundaries, [ROW_ID, "cluster_id"], census)

@@ -16,16 +16,24 @@ from arealens.functions.numeric import finite
 from arealens.functions.sql import quote
 from arealens.operators import regression
 from arealens.operators.cleaning import complete_cases, is_complete_sql
-from arealens.operators.correlation import corr_matrix
-from arealens.operators.ranking import top_k
+from arealens.operators.correlation import corr_of_pairs, merge_pairs
+from arealens.operators.ranking import lot, split_by_ranks, top_k
 from arealens.operators.regression import CellMoments, LinearModel
-from arealens.operators.regression.linear import linear_sql, term_sql, unpacked
-from arealens.operators.regression.quantile import QuantileModel
-from arealens.operators.regression.validation import CrossValidation
+from arealens.operators.regression.linear import (
+    HC3_SUMS,
+    hc3_sums,
+    linear_sql,
+    term_sql,
+    unpacked,
+    with_hc3,
+    with_influence,
+)
+from arealens.operators.regression.quantile import QuantileModel, with_quantile_residuals
+from arealens.operators.regression.validation import DEFAULT_SEED, CrossValidation, fold_ends
 from arealens.operators.reshape import union_tagged
 from arealens.operators.scaling import zscore_sql
-from arealens.operators.segmentation import TIERS, bin_edges, bin_number, rank_tiers
-from arealens.operators.summaries import describe, row_counts, tier_summary
+from arealens.operators.segmentation import TIERS, bin_edges, bin_number, rank_tiers, tier_ends
+from arealens.operators.summaries import describe_of_pairs, five_numbers, tier_summary
 from arealens.plans.columns import (
     BURDEN,
     BY_METRO,
@@ -38,9 +46,8 @@ from arealens.plans.columns import (
 )
 from arealens.runtime.expressions import computed_once
 from arealens.runtime.lookups import attach, join_groups, materialize
-from arealens.runtime.storage import stage
 from arealens.runtime.tasks import concurrently, once
-from arealens.sources.sinks import write_bundle
+from arealens.sources.sinks import Tables, publishing
 
 PREDICTORS = (COMMUTE, "renter_share", "pct_car", "pop_density")
 TERMS = (COMMUTE, *COMMUTE_SQUARED, *PREDICTORS[1:])
@@ -180,10 +187,9 @@ def transit_quantiles(indexed: DataFrame, line: LinearModel | None = None) -> Qu
     return regression.quantile_regression(indexed, INDEX, [TRANSIT], by=BY_METRO, start=line)
 
 
-def quantile_slopes(indexed: DataFrame, line: LinearModel | None = None) -> DataFrame:
+def quantile_slopes(indexed: DataFrame) -> DataFrame:
     """The ``slope`` of each of :func:`transit_quantiles`, with its error and p-value."""
-    table = regression.quantile_significance(indexed, transit_quantiles(indexed, line))
-    return table.where(f"term = '{TRANSIT}'").drop("term").withColumnRenamed("coef", "slope")
+    return _slopes(regression.quantile_significance(indexed, transit_quantiles(indexed)))
 
 
 def pressure_summary(tiered: DataFrame) -> DataFrame:
@@ -192,60 +198,120 @@ def pressure_summary(tiered: DataFrame) -> DataFrame:
     return summary.withColumnRenamed("n_keys", "n_zctas")
 
 
-def skipped_metros(areas: DataFrame, metros: DataFrame | None = None) -> DataFrame:
+def skipped_metros(cells: CellMoments, metros: DataFrame | None = None) -> DataFrame:
     """The metros without enough complete rows for a model, including listed ones with no rows."""
-    complete = {"n_complete": is_complete_sql(areas, [BURDEN, *PREDICTORS])}
-    counts = row_counts(areas, complete, BY_METRO)
+    totals = "sum(_n) AS n_rows", "sum(_n * int(complete)) AS n_complete"
+    counts = cells.table.groupBy(METRO).agg(*map(F.expr, totals))
     if metros is not None:
         counts = counts.join(metros.select(METRO), METRO, "full").fillna(0)
     return counts.where(f"n_complete < {MIN_MODEL_ROWS}")
 
 
 def run_pressure_study(areas: DataFrame, metros: DataFrame | None, output_dir: str) -> DataFrame:
-    """Build the index, publish its result bundles and return the cross-metro tier summary.
+    """Build the index, publish its results as one bundle and return the cross-metro tier summary.
 
     ``rows`` holds the data and the predictions, with one subfolder per metro. Read whole they are
     the combined tables, so the rows are written only once. ``by_metro`` holds each metro's models
     and checks, and ``combined`` the summary, the metrics and the figures that pool all metros.
 
-    The model, its folds and the variance inflation share one set of moments. The narrow table of
-    predictions is stored once, and all later figures read that rather than score the areas again.
+    The areas are read five times: for the model, twice for the cuts of tiers and folds together,
+    and for the two tables of rows. All else reads the narrow table of predictions.
     """
-    spark = areas.sparkSession
-    cells, model, validation = validated_model(areas)
-    tiered = with_tiers(indexed_areas(areas, model))
+    spark, variables = areas.sparkSession, [*TERMS, BURDEN]
+    rows = regression.design_terms(areas, COMMUTE_SQUARED)
+    cells = regression.cell_moments(rows, variables, BY_METRO, optional=variables)
+    model = regression.ols_of_cells(cells.complete(), BURDEN, TERMS, BY_METRO, MIN_MODEL_ROWS)
+
+    indexed = indexed_areas(areas, model).withColumn("lot", lot(ROW_ID, DEFAULT_SEED))
+    cuts = {INDEX: tier_ends(len(TIERS)), "lot": fold_ends(FOLDS)}
+    data = (
+        split_by_ranks(indexed, cuts, ROW_ID, BY_METRO)
+        .withColumns({TIER: nth_label(f"{INDEX}_part", TIERS), "fold": F.col("lot_part")})
+        .drop("lot", "lot_part", f"{INDEX}_part")
+    )
     identity = [METRO, ROW_ID, "district_id", "zcta5ce"]
-    indexed = stage(tiered.select(*identity, *map(finite, REPORTED), TIER))
-    summary = once(lambda: materialize(pressure_summary(indexed)))
-    line = once(lambda: transit_model(indexed))
+    narrow = data.select(*identity, *map(finite, REPORTED), TIER, "fold")
+
+    def write_figures() -> DataFrame:
+        # The folder of a metro whose key is the empty text reads back as null.
+        predictions = run.store("rows/predictions", narrow, BY_METRO).fillna({METRO: ""})
+        summary = once(lambda: materialize(pressure_summary(predictions)))
+        tables = {
+            "combined/summary.csv": summary,
+            "combined/skipped_metros.csv": lambda: skipped_metros(cells, metros),
+            "by_metro/variance_inflation": lambda: regression.vif_of_cells(
+                cells.complete(), PREDICTORS, BY_METRO, MIN_MODEL_ROWS
+            ),
+        }
+        run.write(tables | _model_tables(predictions, model))
+        return summary()
+
+    with publishing(spark, output_dir) as run:
+        tiers, _ = concurrently(
+            spark, write_figures, lambda: run.write({"rows/data": lambda: data}, BY_METRO)
+        )
+    return tiers
+
+
+def _model_tables(predictions: DataFrame, model: LinearModel) -> Tables:
+    """The descriptions and model checks of the study, which share their scans.
+
+    One gives the moments for the folds, the transit line, the correlations and the descriptions.
+    After the quantile lines, one search finds the quartiles of all measures and residuals. Then the
+    robust errors of each model ride along with the errors of its folds or of its quantile lines.
+    """
+    rows = model_rows(predictions)
+    variables = [*REPORTED, *COMMUTE_SQUARED]
+    cells = once(lambda: regression.cell_moments(rows, variables, [METRO, "fold"], [TRANSIT]))
+
+    @once
+    def pairs() -> DataFrame:
+        parts = cells().pairs(REPORTED, BY_METRO)
+        return materialize(merge_pairs(parts, len(REPORTED), BY_METRO, overall=True))
+
+    @once
+    def line() -> LinearModel:
+        lines = regression.ols_of_cells(cells().complete(), INDEX, [TRANSIT], BY_METRO)
+        return lines.where("design_rank = 2")
+
+    @once
+    def validation() -> CrossValidation:
+        weighted, sums = with_influence(rows, model, ["fold"]), hc3_sums(model)
+        return regression.validate_folds(weighted, BURDEN, TERMS, BY_METRO, 1, cells(), sums)
+
+    @once
+    def numbers() -> DataFrame:
+        series = with_quantile_residuals(predictions.select(METRO, *REPORTED), quantiles())
+        return materialize(five_numbers(series, series.columns[1:], BY_METRO, METRO))
+
+    @once
+    def slopes() -> DataFrame:
+        known = numbers().withColumn("_column", F.col("_column") - len(REPORTED))
+        known, sums = known.where("_column >= 0"), hc3_sums(line())
+        table = regression.quantile_significance(predictions, quantiles(), known=known, also=sums)
+        return materialize(_slopes(table))
+
+    quantiles = once(lambda: transit_quantiles(predictions, line()))
     metrics = once(lambda: materialize(model_metrics(model, validation(), line())))
-    descriptives = once(lambda: materialize(describe(indexed, REPORTED, BY_METRO, overall=METRO)))
-    correlations = once(lambda: materialize(corr_matrix(indexed, REPORTED, BY_METRO, overall=True)))
-
-    rows = {"data": lambda: tiered, "predictions": lambda: indexed}
-    by_metro = {
-        "metrics": metrics,
-        "burden_coefficients": lambda: regression.coef_table(
-            regression.robust(model_rows(indexed), model)
+    described = once(lambda: materialize(describe_of_pairs(pairs(), numbers(), REPORTED, BY_METRO)))
+    correlated = once(lambda: corr_of_pairs(pairs(), REPORTED, BY_METRO))
+    return {
+        "by_metro/burden_coefficients": lambda: regression.coef_table(
+            with_hc3(model, validation().folds)
         ),
-        "transit_coefficients": lambda: regression.coef_table(regression.robust(indexed, line())),
-        "transit_quantiles": lambda: quantile_slopes(indexed, line()),
-        "validation": lambda: validation().folds,
-        "variance_inflation": lambda: regression.vif_of_cells(cells, PREDICTORS, BY_METRO),
-        "descriptives": lambda: descriptives().where(f"{METRO} IS NOT NULL"),
-        "correlations": lambda: correlations().where(f"{METRO} IS NOT NULL"),
-    }
-    combined = {
-        "summary.csv": summary,
-        "skipped_metros.csv": lambda: skipped_metros(areas, metros),
-        "metrics": metrics,
-        "descriptives": lambda: descriptives().where(f"{METRO} IS NULL").drop(METRO),
-        "correlations": lambda: correlations().where(f"{METRO} IS NULL").drop(METRO),
+        "by_metro/transit_coefficients": lambda: regression.coef_table(
+            with_hc3(line(), slopes().where("tau = 0.5"))
+        ),
+        "by_metro/transit_quantiles": lambda: slopes().drop(*HC3_SUMS),
+        "by_metro/validation": lambda: validation().folds.drop(*HC3_SUMS),
+        "by_metro/metrics": metrics,
+        "by_metro/descriptives": lambda: described().where(f"{METRO} IS NOT NULL"),
+        "by_metro/correlations": lambda: correlated().where(f"{METRO} IS NOT NULL"),
+        "combined/metrics": metrics,
+        "combined/descriptives": lambda: described().where(f"{METRO} IS NULL").drop(METRO),
+        "combined/correlations": lambda: correlated().where(f"{METRO} IS NULL").drop(METRO),
     }
-    concurrently(
-        spark,
-        lambda: write_bundle(spark, rows, f"{output_dir}/rows", partition_by=BY_METRO),
-        lambda: write_bundle(spark, by_metro, f"{output_dir}/by_metro"),
-        lambda: write_bundle(spark, combined, f"{output_dir}/combined"),
-    )
-    return summary()
+
+
+def _slopes(coefficients: DataFrame) -> DataFrame:
+    return coefficients.where(f"term = '{TRANSIT}'").drop("term").withColumnRenamed("coef", "slope")

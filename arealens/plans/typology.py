@@ -30,18 +30,15 @@ from arealens.plans.columns import (
 from arealens.plans.equity import BASELINE_TERMS
 from arealens.runtime.lookups import attach, materialize
 from arealens.runtime.storage import stage
-from arealens.runtime.tasks import once
-from arealens.sources.sinks import write_bundle
+from arealens.runtime.tasks import concurrently, once
+from arealens.sources.sinks import publishing, write_bundle
 
 FEATURES = (BURDEN, COMMUTE, TRANSIT, "pct_car", INCOME)
 SCORES = tuple(f"{feature}_std" for feature in FEATURES)
 SHARES = tuple(RACE_SHARES.values())
 
-# What the descriptions, maps and models need of a labelled area.
-_LABELLED = (
-    *(ROW_ID, METRO, "district_id", "zcta5ce", *FEATURES, *SHARES, "total_pop"),
-    *("k", "cluster_id", "distance"),
-)
+# What the models need of a labelled area.
+_LABELLED = (ROW_ID, METRO, *FEATURES, *SHARES, "total_pop", "k", "cluster_id")
 
 CANDIDATE_KS = range(2, 9)
 DEFAULT_K = 4
@@ -168,38 +165,38 @@ def run_typology_study(
 ) -> DataFrame:
     """Find, map and model each metro's neighbourhood types; return their descriptions.
 
-    The chosen typology is one of the sweep's candidates, so it is not fitted a second time. The
-    z-scores are stored for the passes of the sweep, and the labelled areas for all other tables.
+    The chosen typology is one of the sweep's candidates, so it is not fitted a second time. Scaling
+    and labelling a row cost less than storing it, so each pass does both as it reads the areas.
     """
-    standardized = standardize(areas)
-    points = stage(complete_cases(standardized, SCORES).select(METRO, *SCORES))
-    sweep = fit_sweep(points)
+    spark, standardized = areas.sparkSession, standardize(areas)
+    sweep = fit_sweep(standardized)
     model = _choose(sweep, metros)
+    typed = once(lambda: clustering.assign_clusters(standardized, model))
+    ladder = once(lambda: type_models(typed()))
 
     @once
-    def labelled() -> DataFrame:
-        rows = clustering.assign_clusters(standardized, model, "left")
-        return stage(select_present(rows, _LABELLED))
+    def profiles() -> tuple[DataFrame, DataFrame]:
+        types, boxes = clustering.profile_clusters(typed(), FEATURES, TRAITS, RACE_SHARES, BY_METRO)
+        return materialize(types.withColumnRenamed("n_rows", "n_areas")), boxes
+
+    def write_maps() -> None:
+        labelled = clustering.assign_clusters(standardized, model, "left")
+        geography.write_type_maps(run, areas, labelled, boundaries)
 
-    typed = once(lambda: labelled().where("cluster_id IS NOT NULL"))
-    types = once(lambda: materialize(describe_types(typed())))
-    ladder = once(lambda: type_models(typed()))
     tables = {
-        "types": types,
+        "sweep": lambda: sweep_scores(standardized, sweep),
+        "types": lambda: profiles()[0],
+        "race_boxes": lambda: profiles()[1],
         "labels": lambda: typed().select(ROW_ID, METRO, "cluster_id", "distance"),
         "centers": lambda: type_centers(model),
-        "sweep": lambda: sweep_scores(points, sweep),
-        "race_boxes": lambda: clustering.cluster_composition(typed(), SHARES, BY_METRO),
-        "race_lines": lambda: race_lines(labelled()),
+        "race_lines": lambda: race_lines(areas),
         "model_fit": lambda: ladder_fit(ladder()),
         "model_coefficients": lambda: regression.coef_table(ladder()),
         "aligned_coefficients": lambda: aligned_coefficients(ladder()),
-        "burden_map": lambda: geography.burden_layer(labelled(), boundaries),
-        "cluster_map": lambda: geography.cluster_layer(labelled(), boundaries),
-        "repeated_keys": lambda: geography.repeated_keys(labelled(), boundaries),
     }
-    write_bundle(areas.sparkSession, tables, output_dir)
-    return types()
+    with publishing(spark, output_dir) as run:
+        concurrently(spark, lambda: run.write(tables), write_maps)
+    return profiles()[0]
 
 
 def _chosen_ks(metros: DataFrame | None) -> DataFrame | None:

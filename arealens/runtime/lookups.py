@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arealens.functions.sql import quote
-from arealens.runtime.expressions import computed_once
 from arealens.runtime.storage import checkpointed
 
 MAX_BROADCAST_ROWS = 100_000
@@ -215,12 +214,6 @@ def bucketed_join(
     return joined.drop("_load", SLOT)
 
 
-def with_slot(df: DataFrame) -> DataFrame:
-    """Add the ``SLOT`` of uncrowded keys. A plain constant would be optimized out of the join keys.
-    """
-    return computed_once(df.withColumn(SLOT, F.lit(0)), SLOT)
-
-
 def _width(value: str, kind: T.DataType) -> str | None:
     """An expression for the bytes that a value takes beyond its eight-byte slot, if any."""
     if isinstance(kind, T.StringType | T.BinaryType):

@@ -61,4 +61,5 @@ def test_hot_keys_are_still_split(spark, tmp_path, monkeypatch):
     layer = to_pandas(layer)
     expected = [(0, i) for i in range(300)] + [(i, min(i, 499)) for i in range(300, 900)]
     assert sorted(zip(layer.row_id, layer.boundary_id)) == expected
-    assert (layer.groupby("code").task.nunique()[["10000", "10499"]] > 1).all()
+    tasks = layer.groupby("code").task.nunique()
+    assert list(tasks[tasks > 1].index) == ["10000", "10499"]

@@ -1,8 +1,9 @@
-"""How often each study reads its area table, counted as the rows pass."""
+"""How often each study passes over its areas, or over any table of them that it wrote itself."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from arealens.plans import equity, exploration, pressure, typology
 from arealens.sources.tables import read_table
@@ -10,20 +11,27 @@ from arealens.sources.tables import read_table
 STUDIES = {
     "tradeoff": (7, exploration.run_tradeoff_study, ()),
     "equity": (10, equity.run_equity_study, ()),
-    "pressure": (9, pressure.run_pressure_study, ("metros",)),
-    "typology": (3, typology.run_typology_study, ("metros", "area_boundaries")),
+    "pressure": (15, pressure.run_pressure_study, ("metros",)),
+    "typology": (15, typology.run_typology_study, ("metros", "area_boundaries")),
 }
 
 
 @pytest.mark.parametrize(("budget", "study", "others"), STUDIES.values(), ids=STUDIES)
-def test_a_study_keeps_its_budget(spark, small_dir, tmp_path, budget, study, others):
-    areas, seen = read_table(spark, small_dir, "areas"), spark.sparkContext.accumulator(0)
+def test_a_study_keeps_its_budget(spark, small_dir, tmp_path, monkeypatch, budget, study, others):
+    tables = [read_table(spark, small_dir, name) for name in others]
+    read, passes = DataFrameReader.parquet, spark.sparkContext.accumulator(0.0)
 
-    def counted(batches):
-        for batch in batches:
-            seen.add(len(batch))
-            yield batch
+    def read_counted(reader, path):
+        table = read(reader, path)
+        n_rows = table.count()
 
-    tables = [read_table(spark, small_dir, name) for name in others]
-    study(areas.mapInArrow(counted, areas.schema), *tables, str(tmp_path)).collect()
-    assert 0 < seen.value / areas.count() <= budget
+        def counted(batches):
+            for batch in batches:
+                passes.add(len(batch) / n_rows)
+                yield batch
+
+        return table.mapInArrow(counted, table.schema)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_counted)
+    study(read_table(spark, small_dir, "areas"), *tables, str(tmp_path)).collect()
+    assert 0 < round(passes.value, 6) <= budget
