@@ -1,24 +1,28 @@
 """A quality classifier learnt from trusted texts and unlabelled ones, with no bad examples.
 
-Unlabelled text is a mixture of good and bad. Once the share of good text is estimated, the risk on
-bad text follows from the risks on the mixture and on the trusted texts. The model minimises that
-unbiased risk while keeping it from going negative (Kiryo et al., 2017).
+The style features of all unlabelled texts are stored once, at about a hundred bytes a text, and
+Spark sums the risk of ``positive_unlabelled`` over them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.sql import quote
-from arealens.llm.arrays import from_lists, matrix_to_lists, owners_of, row_sums
+from arealens.llm import positive_unlabelled
+from arealens.llm.arrays import owners_of, row_sums
 from arealens.llm.linear import LinearModel, SparseRows, sigmoid
+from arealens.llm.positive_unlabelled import average_over
 from arealens.llm.sampling import SampleLimits, training_sample
 from arealens.llm.texts import Texts, map_texts
+from arealens.runtime.storage import stage
 
 # Bytes are counted in these classes. All others, which are mostly parts of letters beyond ASCII,
 # count as lower case, so that the model judges style and not language.
@@ -39,9 +43,8 @@ BYTE_CLASSES = (
 LONGEST_WORD = 12
 N_FEATURES = len(BYTE_CLASSES) + LONGEST_WORD + 4
 
-_STEPS = 300
-_LEARNING_RATE = 0.05
-_PRIOR_RISK = 0.1
+_STORED_TYPE = np.float32
+_RESOLUTION = 2.0**-48
 
 
 @dataclass(frozen=True)
@@ -52,6 +55,9 @@ class QualityClassifier:
     prior: float
 
 
+_UNTRAINED = QualityClassifier(LinearModel(np.zeros(N_FEATURES), 0.0), 0.5)
+
+
 def fit_quality_classifier(
     docs: DataFrame,
     trusted: DataFrame,
@@ -63,24 +69,26 @@ def fit_quality_classifier(
 ) -> QualityClassifier:
     """Learn from the documents whose ids are in ``trusted``, against all ``docs`` as unlabelled.
 
-    Each side is sampled within ``limits``. ``prior`` is estimated unless given. Without trusted
-    documents nothing can be learnt, and every score is 1/2.
+    The trusted side is sampled within ``limits``. The unlabelled risk, and the ``prior`` unless it
+    is given, cover every row of ``docs``, repeats included. Without trusted documents nothing can
+    be learnt, and every score is 1/2.
     """
-    sides = [
-        side.select(F.col(quote(id_col)).alias("id"), F.lit(label).alias("label"))
-        for label, side in enumerate([docs, trusted])
-    ]
-
-    def add_features(rows: DataFrame) -> DataFrame:
-        def compute(texts: Texts) -> dict:
-            return {"style": matrix_to_lists(style_features(texts))}
-
-        return map_texts(rows, "text", compute, "style array<double>")
-
-    sample = training_sample(docs, sides[0].union(sides[1]), add_features, limits, id_col, text_col)
-    features = from_lists(sample["style"])[0].reshape(-1, N_FEATURES)
-    is_trusted = sample["label"].to_numpy() == 1
-    return fit_positive_unlabelled(features[is_trusted], features[~is_trusted], prior, penalty)
+    labels = trusted.select(F.col(quote(id_col)).alias("id"), F.lit(1).alias("label"))
+    positive = _matrix(training_sample(docs, labels, _with_style, limits, id_col, text_col))
+    if not len(positive):
+        return _UNTRAINED
+    stored = stage(_with_style(docs.select(F.col(quote(text_col)).alias("text"))).select("style"))
+    n_rows = stored.count()
+
+    # A fit to a few rows only tells the descents where to start, which saves most of their passes.
+    draws = stored.selectExpr("style", f"pmod(xxhash64(style), {n_rows}) AS draw")
+    few = draws.where(F.col("draw") < limits.rows).orderBy("draw", "style").limit(limits.rows)
+    few, start = _matrix(few.toArrow()), None
+    if len(few):
+        start = positive_unlabelled.fit(positive, average_over(few), prior, penalty)
+    unlabelled = partial(_average, stored, n_rows)
+    fit = positive_unlabelled.fit(positive, unlabelled, prior, penalty, start)
+    return QualityClassifier(fit.linear, fit.prior)
 
 
 def score_quality(
@@ -89,6 +97,8 @@ def score_quality(
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` upwards.
 
     The score depends on the whole text and on nothing else. One without words, or null, scores 0.
+    Repeated rows each stay, as do other columns unless they have those two names. An empty table
+    stays empty.
     """
 
     def compute(texts: Texts) -> dict:
@@ -131,71 +141,30 @@ def fit_positive_unlabelled(
 ) -> QualityClassifier:
     """Minimise the non-negative risk under the sigmoid loss, from two matrices of features."""
     if not len(positive) or not len(unlabelled):
-        return QualityClassifier(LinearModel(np.zeros(positive.shape[1]), 0.0), 0.5)
-    centre, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.05
-    positive, unlabelled = (
-        np.column_stack([(side - centre) / scale, np.ones(len(side))])
-        for side in (positive, unlabelled)
-    )
-    if prior is None:
-        prior = estimate_prior(*_unseen_margins(positive, unlabelled))
+        return _UNTRAINED
+    fit = positive_unlabelled.fit(positive, average_over(unlabelled), prior, penalty)
+    return QualityClassifier(fit.linear, fit.prior)
 
-    def risk_gradient(point: np.ndarray) -> np.ndarray:
-        on_good, on_all = sigmoid(positive @ point), sigmoid(unlabelled @ point)
-        good_slope = prior * (on_good * (1 - on_good)) @ positive / len(positive)
-        bad_slope = (on_all * (1 - on_all)) @ unlabelled / len(unlabelled) - good_slope
-        bad_risk = on_all.mean() - prior * on_good.mean()
-        # A negative risk can only come from overfitting, so the step then undoes it.
-        return bad_slope - good_slope if bad_risk >= 0 else -bad_slope
 
-    point = _descend(risk_gradient, _separate(positive, unlabelled), penalty)
-    weights = point[:-1] / scale
-    return QualityClassifier(LinearModel(weights, float(point[-1] - centre @ weights)), prior)
+def _with_style(rows: DataFrame) -> DataFrame:
+    def compute(texts: Texts) -> dict:
+        return {"style": pa.array(map(bytes, style_features(texts).astype(_STORED_TYPE, "C")))}
 
+    return map_texts(rows, "text", compute, "style binary")
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of good text, from the scores of both sides (best bin of Garg et al., 2021).
 
-    Above a score that no bad text reaches, the unlabelled share is the prior times the positive
-    share. The score chosen is the one where that ratio has the least upper confidence bound.
-    """
-    cuts = np.sort(positive)
-    above_good, above_all = (
-        1 - np.searchsorted(np.sort(side), cuts) / len(side) for side in (positive, unlabelled)
-    )
-    slack = sum(np.sqrt(np.log(4 / _PRIOR_RISK) / 2 / len(side)) for side in (positive, unlabelled))
-    best = np.argmin((above_all + slack) / above_good)
-    return float(min(above_all[best] / above_good[best], 1))
-
-
-def _unseen_margins(positive: np.ndarray, unlabelled: np.ndarray) -> list[np.ndarray]:
-    """Score each half of both sides with a model that tells apart their other halves."""
-    margins = [np.zeros(len(positive)), np.zeros(len(unlabelled))]
-    for half in (0, 1):
-        point = _separate(positive[1 - half :: 2], unlabelled[1 - half :: 2])
-        for found, side in zip(margins, (positive, unlabelled)):
-            found[half::2] = side[half::2] @ point
-    return margins
-
-
-def _separate(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
-    """Logistic regression of positive against unlabelled rows, both sides weighing the same."""
-
-    def gradient(point: np.ndarray) -> np.ndarray:
-        pull = sigmoid(-positive @ point) @ positive / max(len(positive), 1)
-        return sigmoid(unlabelled @ point) @ unlabelled / max(len(unlabelled), 1) - pull
-
-    return _descend(gradient, np.zeros(positive.shape[1]), 10 / max(len(positive), 10))
-
-
-def _descend(
-    gradient_at: Callable[[np.ndarray], np.ndarray], point: np.ndarray, penalty: float
-) -> np.ndarray:
-    """Adam, with a step size that falls to zero. The last coordinate is the unpenalised bias."""
-    mean, square = np.zeros_like(point), np.zeros_like(point)
-    for step in range(1, _STEPS + 1):
-        gradient = gradient_at(point) + penalty * np.append(point[:-1], 0)
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        point = point - _LEARNING_RATE * (1 - step / _STEPS) * direction
-    return point
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    packed = b"".join(rows["style"].to_numpy(zero_copy_only=False))
+    return np.frombuffer(packed, _STORED_TYPE).reshape(-1, N_FEATURES).astype(float)
+
+
+def _average(stored: DataFrame, n_rows: int, total: Callable) -> np.ndarray:
+    """One pass. Whole numbers are added, so the order in which tasks finish changes no digit."""
+
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = (total(_matrix(batch)) / n_rows / _RESOLUTION for batch in batches)
+        sums = np.atleast_1d(sum(np.rint(share).astype(np.int64) for share in shares))
+        yield pa.record_batch({"place": np.arange(len(sums)), "part": sums})
+
+    sums = stored.mapInArrow(sum_batches, "place long, part long").groupBy("place").sum("part")
+    return np.array([part for _, part in sorted(sums.collect())]) * _RESOLUTION

@@ -15,6 +15,7 @@ from arealens.llm.quality_classifier import (
     score_quality,
     style_features,
 )
+from arealens.llm.sampling import SampleLimits
 from tests.comparing import to_pandas, values
 from tests.llm.corpus import ODD_TEXTS, junk, prose, texts_of
 
@@ -36,6 +37,27 @@ def test_the_prior_and_both_classes_are_found_without_bad_examples(prior):
     assert accepted[:100].mean() >= 0.97 and accepted[100:].mean() <= 0.03
 
 
+def test_the_fit_minimises_the_risk_of_every_unlabelled_row(documents):
+    texts = made(prose, 700, 0) + made(junk, 300, 1)
+    docs, features = documents(texts), style_features(texts_of(texts))
+    limits = SampleLimits(rows=100, text_bytes=1 << 20)
+    model = fit_quality_classifier(docs, docs.where("doc_id < 100"), 0.7, limits)
+    scale = features.std(axis=0) + 0.05
+
+    def risk(weights: np.ndarray, bias: float) -> float:
+        scores = 1 / (1 + np.exp(-features @ weights - bias))
+        accepted = 0.7 * scores[:100].mean()
+        ridge = 1e-4 / 2 * ((weights * scale) ** 2).sum()
+        return 0.7 - accepted + max(scores.mean() - accepted, 0) + ridge
+
+    weights, bias = model.linear.weights, model.linear.bias
+    steps = np.random.default_rng(0).normal(0, 0.02, (300, len(scale))) / scale
+    nearby = [risk(weights + step, bias - features.mean(axis=0) @ step) for step in steps]
+    assert risk(weights, bias) < min(nearby) + 1e-5
+    scores = values(score_quality(docs, model).orderBy("doc_id"), "score")
+    np.testing.assert_allclose(scores, 1 / (1 + np.exp(-features @ weights - bias)), atol=1e-12)
+
+
 def test_odd_and_repeated_rows_get_scores(documents, clashing):
     texts = made(prose, 60, 0) + made(junk, 30, 1) + ODD_TEXTS * 2
     docs = clashing(documents(texts, [*range(91), *[None, 0, 0] * 7]))
