@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from arealens.llm.arrays import offsets_of
@@ -47,10 +47,11 @@ class BytePairEncoder:
         cuts[1:] |= (data[1:] == ord(" ")) & visible[:-1]
         cuts[1:] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
         cuts[2:] |= visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
-        # The library finds special tokens before it splits, so texts that spell one stay whole.
-        for token in self._special:
-            for row in pc.indices_nonzero(pc.match_substring(texts.strings, token)).tolist():
-                cuts[texts.offsets[row] : texts.offsets[row + 1]] = False
+        # The library finds special tokens first and splits the text before one as if it ended
+        # there. So a token stays in one segment with the white space before it.
+        for token in map(str.encode, self._special):
+            for match in re.finditer(re.escape(token), data):
+                cuts[max(match.start() - 1, 0) : match.end()] = False
         return cuts
 
     def _encode_segments(self, segments: list[str]) -> list[bytes]:

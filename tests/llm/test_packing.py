@@ -42,6 +42,12 @@ def test_cached_segments_give_the_ids_of_whole_texts(byte_pairs, ids_of, monkeyp
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
 
 
+def test_a_special_token_does_not_keep_a_long_text_whole(byte_pairs, ids_of):
+    texts = texts_of([text := "word  " * 200_000 + "<|endoftext|>" + " and more." * 100_000])
+    assert np.diff(np.flatnonzero(byte_pairs._cuts(texts)), prepend=0).max() < 40
+    assert byte_pairs.encode(texts)[0].tolist() == ids_of(text)
+
+
 def test_a_tokenizer_that_changes_text_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         BytePairEncoder(segments.tokenizer_file("word_bpe_49k.json"))
