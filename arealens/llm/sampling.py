@@ -17,11 +17,16 @@ from arealens.runtime.storage import stage
 CLASSES = (0, 1)
 
 _DRAWS = 1 << 52
+_LARGEST_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
 class SampleLimits:
-    """A model is fitted on at most ``rows`` whole texts and ``text_bytes`` bytes of each class."""
+    """A model is fitted on at most ``rows`` whole texts and ``text_bytes`` bytes of each class.
+
+    A text of more than an eighth of those bytes is passed over, so that it cannot crowd out the
+    rest.
+    """
 
     rows: int
     text_bytes: int
@@ -50,7 +55,7 @@ def training_sample(
     sample = stage(
         texts.join(F.broadcast(drawn[0].union(drawn[1])), "id")
         .withColumn("text", text_of("text"))
-        .where(F.octet_length("text") <= limits.text_bytes)
+        .where(F.octet_length("text") <= limits.text_bytes * _LARGEST_SHARE)
         .groupBy("label", "draw", "id")
         .agg(F.min(F.struct("*")).alias("row"))
         .select("row.*", F.octet_length("row.text").alias("size"))

@@ -73,3 +73,10 @@ def test_samples_keep_their_limits_and_class_shares_in_any_layout(documents, fra
     assert first.equals(second) and first.drawn_id.is_unique
     assert first.groupby("label").characters.agg(list).tolist() == [[10] * 30, [50] * 10]
     assert first.weight @ first.label / len(first) == pytest.approx(101 / 402)
+
+
+def test_long_texts_do_not_crowd_out_the_sample(documents, frame):
+    docs = documents(["short"] * 20 + ["x" * 990] * 20)
+    labels = frame(id=range(40), label=[1] * 40)
+    limits = SampleLimits(rows=40, text_bytes=1_000)
+    assert len(training_sample(docs, labels, lambda rows: rows, limits, "doc_id", "text")) == 20
