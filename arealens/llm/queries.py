@@ -134,7 +134,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by its site's ``rule``, or else by patterns of low-value URLs."""
-    sites = url_filters.site_rules(SITES)
+    sites = url_filters.site_rules(SITES, as_written=True)
     rules = [*sites, *url_filters.LOW_VALUE_RULES]
     judged = url_filters.judge_urls(read_table(spark, data_dir, "pages"), rules, bare_hosts=False)
     site = F.when(F.col("rule").isin([rule.name for rule in sites]), F.col("rule"))

@@ -1,3 +1,4 @@
+-- The patterns below hold for URLs that are already canonical.
 WITH parts AS (
     SELECT
         page_id,

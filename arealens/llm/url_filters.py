@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,9 @@ ALLOW, BLOCK = "allow", "block"
 
 _GLOB_TOKEN = re.compile(r"\\.|\*+|.", re.DOTALL)
 _STATE_WORDS_PER_CHUNK = 1 << 18
+# Characters that mean the same whether escaped or not (RFC 3986).
+_UNRESERVED = string.ascii_letters + string.digits + "-._~"
+_MAYBE_NOT_CANONICAL = r"%|/\.|^[^/]*([@:]|\.(/|$))"
 
 
 @dataclass(frozen=True)
@@ -30,12 +34,13 @@ class Rule:
     """A verdict for the canonical URLs, host and path, that one of the ``globs`` matches in full.
 
     ``?`` is one character and ``*`` any run, both without a slash. ``**`` is any run at all, and a
-    backslash makes the next character literal.
+    backslash makes the next character literal. A rule ``as_written`` sees host and path unchanged.
     """
 
     name: str
     verdict: str
     globs: tuple[str, ...]
+    as_written: bool = False
 
 
 # Hosts and paths that rarely hold prose worth training on.
@@ -48,17 +53,35 @@ LOW_VALUE_RULES = (
 )
 
 
-def site_rules(sites: Iterable[tuple[str, str, str]]) -> list[Rule]:
+def site_rules(sites: Iterable[tuple[str, str, str]], as_written: bool = False) -> list[Rule]:
     """Rules from (verdict, host, path prefix), covering subdomains too, the longest first."""
     rules = []
     for verdict, host, path in sites:
         literal = re.sub(r"[\\*?]", r"\\\g<0>", host.lower() + path)
         ends = [f"{literal}**"] if path else [literal, f"{literal}/**"]
         globs = tuple(subdomain + end for subdomain in ("", "*.") for end in ends)
-        rules.append(Rule(host + path, verdict, globs))
+        rules.append(Rule(host + path, verdict, globs, as_written))
     return sorted(rules, key=lambda rule: -len(rule.name))
 
 
+def canonical(url: str) -> str:
+    """A host and path without credentials, port, final dot, needless escapes or dot segments."""
+
+    def unescaped(escape: re.Match) -> str:
+        character = chr(int(escape[1], 16))
+        return character if character in _UNRESERVED else escape[0].upper()
+
+    host, *segments = re.sub("%([0-9A-Fa-f]{2})", unescaped, url).split("/")
+    host = re.sub(r"\.?(:[0-9]*)?\Z", "", host.rpartition("@")[2])
+    kept = [host.encode().lower().decode()]
+    for segment in segments:
+        if segment not in (".", ".."):
+            kept.append(segment)
+        elif segment == ".." and len(kept) > 1:
+            kept.pop()
+    return "/".join(kept) + "/" * (segments[-1:] in (["."], [".."]))
+
+
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[Rule] = LOW_VALUE_RULES,
@@ -70,19 +93,29 @@ def judge_urls(
 
     The host follows the first ``://``, with A-Z lower-cased. With ``bare_hosts`` it loses any
     credentials, port and final dot. The path ends before a query or fragment. A null URL, or one
-    without ``://``, has both empty. If no rule matches, the verdict is ``default``.
+    without ``://``, has both empty. Rules are matched against their :func:`canonical` form, and if
+    none matches, the verdict is ``default``. Repeated rows each stay, as do other columns unless
+    they have those four names. An empty table stays empty.
     """
     parts = "://([^/?#]*)([^?#]*)"
     host, path = (F.regexp_extract(text_of(url_col), parts, group) for group in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     if bare_hosts:
         host = F.regexp_replace(host, r"(?s)^.*@|\.?(:\d*)?\z", "")
-    automaton = GlobAutomaton([glob for rule in rules for glob in rule.globs])
-    names = pa.array([rule.name for rule in rules for _ in rule.globs] + [None], pa.string())
-    verdicts = pa.array([rule.verdict for rule in rules for _ in rule.globs] + [default])
+    names = pa.array([rule.name for rule in rules] + [None], pa.string())
+    verdicts = pa.array([rule.verdict for rule in rules] + [default])
+    automata, owners = {}, {}
+    for as_written in {rule.as_written for rule in rules}:
+        numbers = [n for n, rule in enumerate(rules) if rule.as_written == as_written]
+        automata[as_written] = GlobAutomaton([glob for n in numbers for glob in rules[n].globs])
+        owners[as_written] = np.array([n for n in numbers for _ in rules[n].globs] + [len(rules)])
+    words = max((automaton.words for automaton in automata.values()), default=1)
 
     def compute(urls: pa.Array) -> dict:
-        winners = automaton.first_matches(Texts(urls))
+        winners = np.full(len(urls), len(rules))
+        for as_written, automaton in automata.items():
+            matches = automaton.first_matches(Texts(urls if as_written else _all_canonical(urls)))
+            winners = np.minimum(winners, owners[as_written][matches])
         return {"rule": names.take(winners), "verdict": verdicts.take(winners)}
 
     return map_column(
@@ -90,10 +123,16 @@ def judge_urls(
         F.concat("host", "path"),
         compute,
         "rule string, verdict string",
-        chunk_bytes=min(CHUNK_BYTES, ROW_BYTES * _STATE_WORDS_PER_CHUNK // automaton.words),
+        chunk_bytes=min(CHUNK_BYTES, ROW_BYTES * _STATE_WORDS_PER_CHUNK // words),
     )
 
 
+def _all_canonical(urls: pa.Array) -> pa.Array:
+    suspects = pc.match_substring_regex(urls, _MAYBE_NOT_CANONICAL)
+    mended = pa.array(map(canonical, urls.filter(suspects).to_pylist()), urls.type)
+    return pc.replace_with_mask(urls, suspects, mended)
+
+
 class GlobAutomaton:
     """All globs side by side: a start bit for each, then a bit for each character it consumes.
 

@@ -65,6 +65,26 @@ def test_credentials_and_ports_do_not_hide_a_host(frame):
     assert values(judge_urls(pages, [], default="block"), "verdict") == ["block"] * 3
 
 
+def test_patterns_see_the_canonical_url_and_sites_the_written_one(spark, frame, tmp_path):
+    cases = {
+        "a.xxx:80/p": "adult",
+        "a.xxx./p": "adult",
+        "a.%58xx": "adult",
+        "casino@a.net/": None,
+        "a.net/%6Cogin": "account",
+        "a.net/x%2Flogin": None,
+        "a.net/login/../ok": None,
+        "a.net/../x/%2e%2E/./cart": "account",
+        "a.net/a.zip/.": None,
+        "example.org:80/es/": None,
+        "example.org/es/../login": "example.org/es/",
+    }
+    pages = frame(page_id=range(len(cases)), url=[f"http://{url}" for url in cases])
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    judged = queries.url_verdicts(spark, str(tmp_path)).selectExpr("host || path", "reason")
+    assert dict(judged.collect()) == cases
+
+
 def test_query_matches_its_sql(spark, small_dir, by_sql):
     query = queries.url_verdicts
     assert_same_rows(to_pandas(query(spark, small_dir)), by_sql(query))
