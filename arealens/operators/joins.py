@@ -40,7 +40,7 @@ def join_one_to_one(
     if SLOT not in left.columns:
         return _single_rows(left, on).join(right, list(on), how)
     # The optimizer would take a known constant out of the join keys, and so miss the buckets.
-    right = computed_once(right.withColumn(SLOT, F.lit(0)), SLOT)
+    right = computed_once(right.withColumn(SLOT, F.lit(0)), *on, SLOT)
     left = _single_rows(left.where(f"{SLOT} < 1"), [*on, SLOT])
     return left.join(right, [*on, SLOT], how).drop(SLOT)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arealens.functions.sql import quote
+from arealens.runtime.expressions import computed_once
 from arealens.runtime.storage import checkpointed
 
 MAX_BROADCAST_ROWS = 100_000
@@ -206,7 +207,8 @@ def bucketed_join(
 
     keys, heavy = [*by, SLOT], F.col("_load") > ROWS_PER_TASK
     left, loads = per_slot(left.join(F.broadcast(special), list(by), "left")), per_slot(special)
-    joined = left.where(~heavy).join(stored, keys)
+    # The optimizer would take a known constant out of the join keys, and so miss the buckets.
+    joined = computed_once(left.where(~heavy), *keys).join(stored, keys)
     if size_of(special).rows:
         moved = stored.join(F.broadcast(loads.where(heavy)), keys, "left_semi")
         spread = salted_join(left.where(heavy), moved, keys, loads, spread_by=spread_by)
