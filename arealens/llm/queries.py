@@ -1,4 +1,4 @@
-"""Each corpus operator with its production settings, as a function of a session and a data folder.
+"""Corpus operators with their production settings, as functions of a session and a data folder.
 
 The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as Parquet. Where an
 operator's output is bulky, such as token ids, the query reports a digest of it.
