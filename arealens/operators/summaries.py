@@ -12,6 +12,7 @@ from arealens.functions.sql import array, literal, quote
 from arealens.operators.order_statistics import quantile_edges
 from arealens.operators.reshape import melt_numbered, name_columns, roll_up, with_blanks
 from arealens.runtime.lookups import attach, join_groups, materialize
+from arealens.runtime.tasks import concurrently
 
 # Aggregates of a melted value.
 MOMENTS = {
@@ -115,12 +116,16 @@ def describe(
     that is the only key, even an empty table has those rows.
     """
     keys, values = [*by, "_column"], melt_numbered(df, by, cols)
-    if overall:
-        moments = pooled_moments(values, keys, overall, len(cols) if len(by) == 1 else 0)
-    else:
-        moments = value_moments(values, keys)
-    known = known or quartiles(df, cols, by, overall=overall)
-    described = join_groups(moments, known, keys, "left")
+
+    def moments() -> DataFrame:
+        if overall:
+            return pooled_moments(values, keys, overall, len(cols) if len(by) == 1 else 0)
+        return value_moments(values, keys)
+
+    def middles() -> DataFrame:
+        return known or quartiles(df, cols, by, overall=overall)
+
+    described = join_groups(*concurrently(df.sparkSession, moments, middles), keys, "left")
     return name_columns(described.selectExpr("* EXCEPT (max_value)", "max_value"), cols)
 
 
