@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame
 from arealens.llm.arrays import matrix_to_lists, mix, offsets_of, to_lists
 from arealens.llm.texts import Texts, map_texts
 
+# A bitmap of this many 64-bit words tells sets of up to about 2,000 shingles apart.
+BITMAP_WORDS = 16
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -31,14 +34,17 @@ class MinHash:
     band_rows: int = 6
 
     def with_shingles(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add ``shingles``, the full set of each text."""
+        """Add ``shingles``, the full set of each text, and its parity ``bitmap``."""
 
         def compute(texts: Texts) -> dict:
             sets = shingle_sets(texts, self.shingle_words)
             offsets = offsets_of([len(shingles) for shingles in sets])
-            return {"shingles": to_lists(np.concatenate(sets).view(np.int64), offsets)}
+            return {
+                "shingles": to_lists(np.concatenate(sets).view(np.int64), offsets),
+                "bitmap": matrix_to_lists(np.array([parity_bitmap(each) for each in sets])),
+            }
 
-        return map_texts(docs, text_col, compute, "shingles array<long>")
+        return map_texts(docs, text_col, compute, "shingles array<long>, bitmap array<long>")
 
     def with_sketch(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``n_shingles``, a 128-bit ``fingerprint`` of the set, and a bucket for each band."""
@@ -79,6 +85,17 @@ def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
     return sets
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A fixed number of bits, of which each shingle flips one (Sandes et al., 2020).
+
+    Shared shingles cancel, so two sets differ in at least as many shingles as their bitmaps differ
+    in bits.
+    """
+    bits = 64 * BITMAP_WORDS
+    flips = np.bincount((shingles % bits).astype(np.intp), minlength=bits)
+    return np.packbits(flips & 1).view(np.int64)
+
+
 def probe_sequences(bins: int) -> np.ndarray:
     """Row i lists the bins in the order in which bin i tries them: itself, then by hash."""
     priority = mix(np.arange(bins * bins, dtype=np.uint64)).reshape(bins, bins)

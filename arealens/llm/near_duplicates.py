@@ -7,6 +7,10 @@ Two members may still be alike although neither resembles the hub. So where the
 different components, they are bucketed again, exactly this time, by their rarest shingles (the
 prefix and position filters of Xiao et al., 2008). Sets that only share boilerplate fall out there,
 and what remains gets further stars until every bucket is one component. Nothing is capped.
+
+Texts filled in from one template have no rare shingles, so their buckets stay crowded. Each edge
+of the further stars must therefore pass an exact bound from two small bitmaps, inside the salted
+join that forms it. Only edges that are links, or nearly so, are stored and have their sets moved.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 
 from arealens.functions.sql import quote
 from arealens.llm.components import connected_components
-from arealens.llm.minhash import MinHash
+from arealens.llm.minhash import BITMAP_WORDS, MinHash
 from arealens.runtime.lookups import attach, materialize, salted_join, sift, size_of
 from arealens.runtime.storage import stage
 
@@ -27,6 +31,7 @@ HUB_GROWTH = 32
 
 # From 0 to 1 by the id alone, so that a set tends to become a hub in all its buckets at once.
 _DRAW = "pmod(xxhash64(id), 4294967296) / 4294967296"
+_BITMAP = [f"bits{word}" for word in range(BITMAP_WORDS)]
 
 
 def near_duplicates(
@@ -41,7 +46,8 @@ def near_duplicates(
     Gives a row for each input row: the id, ``n_shingles``, ``component_id`` (the least id that
     links lead to) and ``kept`` (it is its own component). Every link is confirmed on the full sets.
     A text without words, a null text and a row without an id are linked with nothing, and kept.
-    Rows that share an id are judged each by its own text.
+    Rows that share an id are judged each by its own text. Other columns are ignored, and no rows
+    give no rows. A long text is read whole, and its set takes eight bytes a shingle.
     """
     texts = docs.select(F.col(quote(id_col)).alias("id"), F.col(quote(text_col)).alias("text"))
     sketches = stage(minhash.with_sketch(texts).drop("text"))
@@ -109,9 +115,10 @@ def _components(
         return components
 
     members, hubs_per_bucket = _rare_shingle_buckets(unsettled, sets, similarity), HUB_GROWTH
+    bitmaps = _bitmaps(members, sets)
     while size_of(members := _open_members(members, components)).rows:
         is_hub = f"component <> largest AND {_DRAW} * outsiders < {hubs_per_bucket}"
-        links = _confirm(_star_edges(members, is_hub, similarity), sets, similarity)
+        links = _confirm(_star_edges(members, bitmaps, is_hub, similarity), sets, similarity)
         if size_of(links).rows:
             components = connected_components(components.union(links))
         members, hubs_per_bucket = members.where(f"NOT ({is_hub})"), hubs_per_bucket * HUB_GROWTH
@@ -177,14 +184,28 @@ def _rare_shingle_buckets(members: DataFrame, sets: DataFrame, similarity: Fract
     )
 
 
-def _star_edges(members: DataFrame, is_hub: str, similarity: Fraction) -> DataFrame:
+def _bitmaps(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The bitmap of each of ``members``, a column a word, so that generated code compares them."""
+    words = (f"bitmap[{word}] AS {name}" for word, name in enumerate(_BITMAP))
+    ids = members.select("id").distinct()
+    return materialize(attach(sets.selectExpr("id", *words), ids, ["id"]))
+
+
+def _star_edges(
+    members: DataFrame, bitmaps: DataFrame, is_hub: str, similarity: Fraction
+) -> DataFrame:
     """Edges from each hub to the members of other components that the bounds leave possible."""
-    renamed = [f"{name} AS hub_{name}" for name in ("size", "reach", "component")]
-    hubs = members.where(is_hub).selectExpr("bucket", "id AS hub", *renamed)
+    loads = members.groupBy("bucket").agg(F.expr(f"count(*) * count_if({is_hub}) AS _load"))
+    members = members.selectExpr("* EXCEPT (largest, outsiders)", f"{is_hub} AS is_hub")
+    members = attach(members, bitmaps, ["id"])
+    renamed = [f"{name} AS hub_{name}" for name in ("size", "reach", "component", *_BITMAP)]
+    hubs = members.where("is_hub").selectExpr("bucket", "id AS hub", *renamed)
+    differing = " + ".join(f"bit_count({name} ^ hub_{name})" for name in _BITMAP)
+    overlap = f"least(reach, hub_reach, (size + hub_size - ({differing})) DIV 2)"
     return (
-        members.join(hubs, "bucket")
-        .where(f"component <> hub_component AND (hub < id OR NOT ({is_hub}))")
-        .where(_suffices("least(reach, hub_reach)", "size + hub_size", similarity))
+        salted_join(members, hubs, ["bucket"], loads, spread_by="hash(id)")
+        .where("component <> hub_component AND (hub < id OR NOT is_hub)")
+        .where(_suffices(overlap, "size + hub_size", similarity))
     )
 
 
@@ -195,6 +216,7 @@ def _confirm(edges: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFra
         return materialize(edges.drop("hub_size"))
     # An edge brings a whole set to its hub, so the load is counted in shingles.
     loads = materialize(edges.groupBy("hub").agg(F.sum("hub_size").alias("_load")))
+    sets = sets.select("id", "shingles")
     hub_sets = attach(sets.toDF("hub", "hub_shingles"), loads, ["hub"]).drop("_load")
     pairs = salted_join(attach(sets, edges, ["id"]), hub_sets, ["hub"], loads, spread_by="hash(id)")
     overlap = "size(array_intersect(shingles, hub_shingles))"

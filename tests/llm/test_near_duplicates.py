@@ -11,7 +11,7 @@ import pytest
 from arealens.llm import near_duplicates as dedup
 from arealens.llm import queries
 from arealens.llm.components import connected_components
-from arealens.llm.minhash import MinHash, probe_sequences, signature
+from arealens.llm.minhash import MinHash, parity_bitmap, probe_sequences, signature
 from arealens.runtime import lookups
 from tests.comparing import assert_same_rows, to_pandas, tuples
 from tests.llm.corpus import ODD_TEXTS, words_of
@@ -130,6 +130,26 @@ def test_copies_edited_to_around_the_threshold_cost_few_comparisons(documents, c
     assert sum(confirmed) < 10 * len(texts)
 
 
+@pytest.mark.parametrize("size", [0, 1, 200, 50_000])
+def test_bitmaps_never_overstate_a_difference(size):
+    hashes = np.random.default_rng(size).integers(2**64, size=size + 30, dtype=np.uint64)
+    differing = parity_bitmap(hashes[:size]) ^ parity_bitmap(hashes)
+    assert 24 <= np.unpackbits(differing.view(np.uint8)).sum() <= 30
+
+
+@pytest.mark.parametrize("pages", [300, 900])
+def test_filled_in_templates_cost_comparisons_in_step_with_their_number(
+    documents, confirmed, monkeypatch, pages
+):
+    monkeypatch.setattr(lookups, "ROWS_PER_TASK", 300_000)
+    choices = np.random.default_rng(0).integers(2, size=(pages, 50))
+    texts = [" ".join(f"a{n} b{n} c{n} v{n}_{v}" for n, v in enumerate(row)) for row in choices]
+    result = dedup.near_duplicates(documents(texts), MinHash(shingle_words=2))
+    assert tuples(result) == by_all_pairs(texts, 2)
+    first_stars, *further_stars = confirmed
+    assert first_stars <= MinHash.bands * pages and sum(further_stars) < pages
+
+
 def test_no_documents(documents):
     assert dedup.drop_near_duplicates(documents([])).isEmpty()
 
