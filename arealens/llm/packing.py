@@ -53,6 +53,8 @@ def cut_documents(
 
     Gives for each piece the document's id, ``start``, ``length``, ``doc_tokens`` and ``ids``
     (little-endian unsigned 32-bit numbers). A null or empty text is one piece of the end id.
+    Repeated rows each give their pieces, other columns are left behind, and no rows give no rows.
+    A long text is tokenized segment by segment, and all its ids are held by one task.
     """
 
     def compute(texts: Texts) -> dict:
@@ -95,19 +97,15 @@ def pack_tightly(
     """Pack the result of ``cut_documents`` like ``pack_pieces``, cutting further where that pays.
 
     Many pieces of one awkward length, such as copies a little over half a sequence long, leave gaps
-    that nothing fills. If the plan pads more than the share ``max_padding``, ``pieces`` is computed
-    a second time and those lengths are cut. ``finish`` maps the final pieces to the columns to
-    carry through the shuffle, which must include the id, ``start`` and ``length``.
+    that nothing fills. If the plan pads more than the share ``max_padding``, those lengths are cut.
+    The pieces are stored first, so each text is tokenized once either way. ``finish`` maps the
+    final pieces to the columns to carry through the shuffle, which must include the id, ``start``
+    and ``length``.
     """
-
-    def staged(rows: DataFrame) -> DataFrame:
-        return stage(finish(rows).drop("sequence_id", "offset"))
-
-    final = staged(pieces)
-    histogram = _histogram(final, capacity)
+    stored = stage(pieces.drop("sequence_id", "offset"))
+    histogram = _histogram(stored, capacity)
     cuts, patterns = plan_with_cuts(histogram, capacity, max_padding)
-    if cuts:
-        final = staged(_cut_further(pieces, cuts))
+    final = finish(_cut_further(stored, cuts) if cuts else stored)
     return _placed(final, _after_cuts(histogram, cuts), patterns, id_col)
 
 

@@ -39,6 +39,19 @@ def test_only_lengths_that_leave_gaps_are_cut(histogram, cuts):
     assert packing.plan_with_cuts(histogram, 2_048, 0.05)[0] == cuts
 
 
+def test_each_text_is_tokenized_once_although_pieces_are_cut(spark, documents, byte_pairs):
+    tokenized = spark.sparkContext.accumulator(0)
+
+    class Counting:
+        def encode(self, texts):
+            tokenized.add(len(texts))
+            return byte_pairs.encode(texts)
+
+    pieces = packing.cut_documents(documents([" the" * 34] * 100), Counting(), 64, 1)
+    assert len(packing.pack_tightly(pieces, 64).collect()) > 100
+    assert tokenized.value == 100
+
+
 def test_copies_just_over_half_a_sequence_fill_their_sequences(documents, clashing, byte_pairs):
     docs = clashing(documents([" the" * 34] * 100 + [" the" * 98, None, ""]))
     pieces = packing.cut_documents(docs, byte_pairs, 64, 1)
