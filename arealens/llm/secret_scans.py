@@ -52,11 +52,12 @@ PATTERNS = (
     Pattern("hex", "[0-9a-f]{16,}"),
 )
 
-# Base 64 in both spellings, base 36 and base 16. Each limit lies about two standard deviations
-# below the mean entropy of a random window.
+# Base 64 in both spellings, base 36 in either case, and base 16. Each limit lies about two standard
+# deviations below the mean entropy of a random window.
 CHARACTER_CLASSES = (
     CharacterClass(string.ascii_letters + string.digits + "+/_-", 20, 3.75),
     CharacterClass(string.ascii_uppercase + string.digits, 20, 3.5),
+    CharacterClass(string.ascii_lowercase + string.digits, 20, 3.5),
     CharacterClass(string.hexdigits, 20, 3.0),
 )
 
@@ -82,7 +83,8 @@ def find_secrets(
 
     Places count code points from 0, and ends are exclusive. Findings are ordered by start, then as
     the patterns are listed, with the kind ``entropy`` last. Kinds may overlap. The allow-list never
-    suppresses a pattern. A null or empty text has no findings.
+    suppresses a pattern. A null or empty text has no findings, and a long one is scanned whole.
+    Every row stays, repeats included, and a column named ``secrets`` is replaced.
     """
     kinds = F.lit([pattern.kind for pattern in patterns] + [ENTROPY])
     allowed = "|".join(f"(?:{regex})" for regex in allow_list) or "(?!)"

@@ -82,6 +82,15 @@ def test_random_keys_are_found_and_explicable_strings_are_not(documents):
     assert [span for spans in found[3:] for span in spans] == [("hex", 0, 26)]
 
 
+@pytest.mark.parametrize(
+    "letters", [string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters]
+)
+def test_short_keys_are_found_whatever_their_case(documents, letters):
+    characters = np.random.default_rng(0).choice(list(letters + string.digits), (400, 20))
+    scanned = secret_scans.find_secrets(documents([f"use {''.join(key)}." for key in characters]))
+    assert np.mean([bool(spans) for spans in values(scanned, "secrets")]) >= 0.93
+
+
 def test_spans_and_masks_of_odd_and_jumbled_texts(documents, clashing):
     random = np.random.default_rng(1)
     parts = ["PassWord", "token", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "\ufeff"]
