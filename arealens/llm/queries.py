@@ -28,6 +28,8 @@ N_SHARDS = 40
 N_NEIGHBOURS = 20
 N_EXACT_MATCHES = 10
 QUANTIZATION_SCALE = 1_024
+# The labels only say "toxic", so these categories are found in the toxic rows, commonest first.
+ABUSE_KINDS = ("kind_1", "kind_2", "kind_3", "kind_4")
 
 # A quarter of the documents, whose labels the quality classifier never sees.
 HELD_OUT = "crc32(cast(string(doc_id) AS binary)) % 4 = 2"
@@ -72,7 +74,7 @@ def sentence_piece_digests(
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic, with its score overall and in each category."""
     docs = read_table(spark, data_dir, "documents")
-    scores = [f"category_scores.{name} AS {name}_score" for name in toxicity.SEED_TERMS]
+    scores = [f"category_scores.{name} AS {name}_score" for name in ABUSE_KINDS]
     scored = toxicity.score_toxicity(docs, toxicity_chain(spark, data_dir))
     return scored.selectExpr("doc_id", "toxic", "score", *scores)
 
@@ -166,9 +168,9 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityClassifier:
 
 
 def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.Chain:
-    """The chain of the seeded categories and then the labelled one, ``toxic``."""
+    """The chain of the discovered categories and then the labelled one, ``toxic``."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return toxicity.fit_chain(docs, labels, [*toxicity.SEED_TERMS, "toxic"], toxicity.SEED_TERMS)
+    return toxicity.fit_chain(docs, labels, ["toxic"], ABUSE_KINDS)
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

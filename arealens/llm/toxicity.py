@@ -3,32 +3,27 @@
 Each category has a logistic model that sees the words of a text and the probabilities of all
 earlier categories. In training those probabilities come from models that have not seen the row,
 so a later link trusts an earlier one only as far as it holds on new text.
+
+Where labels only say "toxic", the earlier categories are found in the toxic rows themselves, as
+groups that use the same telling terms. That needs no word list, and works in any language.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.sql import quote
-from arealens.llm.arrays import matrix_to_lists, mix
+from arealens.llm.arrays import matrix_to_lists, mix, row_sums
 from arealens.llm.linear import SPARSE_SCHEMA, LinearModel, SparseRows, fit_logistic, sigmoid
 from arealens.llm.sampling import SampleLimits, training_sample
 from arealens.llm.texts import Texts, map_texts
 
-# Common English terms of abuse by category, for corpora whose labels only say "toxic".
-SEED_TERMS = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "pathetic", "scum", "trash", "vermin", "worthless"),
-    "threat": ("hurt", "kill", "murder", "shoot", "stab", "strangle"),
-}
-
 HASH_BITS = 20
 # The first bytes of a word stand for its stem, whatever the language and the ending.
 STEM_BYTES = (4, 5, 6, 8)
@@ -36,6 +31,8 @@ STEM_BYTES = (4, 5, 6, 8)
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # A link uses the terms that are this many standard errors more frequent in its category.
 _MIN_EVIDENCE = 4.5
+# Groups of toxic rows are refined until a step adds less than this to their summed cosines.
+_MIN_GAIN = 1e-6
 
 
 @dataclass(frozen=True)
@@ -44,6 +41,7 @@ class Link:
 
     terms: np.ndarray
     linear: LinearModel
+    examples: int
 
     def probabilities(self, rows: SparseRows, earlier: np.ndarray) -> np.ndarray:
         """Score texts, given a column of probabilities for each earlier category."""
@@ -69,7 +67,7 @@ def fit_chain(
     docs: DataFrame,
     labels: DataFrame,
     categories: Sequence[str],
-    seed_terms: Mapping[str, Sequence[str]] | None = None,
+    discovered: Sequence[str] = (),
     folds: int = 3,
     limits: SampleLimits = SampleLimits(rows=4_000, text_bytes=16 << 20),
     penalty: float = 0.05,
@@ -79,17 +77,14 @@ def fit_chain(
     """Fit a chain on a sample, within ``limits``, of the toxic and of the clean labelled rows.
 
     ``categories`` are 0/1 columns of ``labels``, and the last says whether a text is toxic at all.
-    A category of ``seed_terms`` needs no column: its examples are the toxic texts with one of its
-    terms. A null label leaves the row out of that category, and a null last label out of all. With
-    no labelled rows every probability is 1/2.
+    The categories named by ``discovered`` come before them and need no column: their examples are
+    the groups of ``discover_kinds``. A null label leaves the row out of that category, and a null
+    last label out of all. An id counts once in each class, and other columns are ignored.
     """
-    seed_terms = seed_terms or {}
     targets = {f"target_{place}": name for place, name in enumerate(categories)}
-    given = {"label": categories[-1]} | {k: v for k, v in targets.items() if v not in seed_terms}
-    seeded = {k: _seeded(seed_terms[v]) for k, v in targets.items() if v in seed_terms}
+    given = {"label": categories[-1]} | targets
 
     def add_features(rows: DataFrame) -> DataFrame:
-        rows = rows.select("*", *(label.alias(name) for name, label in seeded.items()))
         return map_texts(rows, "text", lambda t: term_counts(t).to_columns(), SPARSE_SCHEMA)
 
     columns = [f"try_cast({quote(name)} AS int) AS {alias}" for alias, name in given.items()]
@@ -97,16 +92,17 @@ def fit_chain(
     sample = training_sample(docs, labels, add_features, limits, id_col, text_col)
     rows = SparseRows.of_table(sample, 1 << HASH_BITS)
     fold_of = sample["place"].to_numpy() % folds
+    kinds = discover_kinds(rows, sample["label"].to_numpy() == 1, len(discovered))
+    answers = [*kinds, *(sample[name].to_numpy() for name in targets)]
 
     links, earlier = [], np.empty((len(rows), 0))
-    for name in targets:
-        values = sample[name].to_numpy()
+    for values in answers:
         truth, weights = 1.0 * (values == 1), sample["weight"].to_numpy() * np.isin(values, (0, 1))
         links.append(fit_link(rows, earlier, truth, weights, penalty))
-        if len(links) < len(targets):
+        if len(links) < len(answers):
             unseen = out_of_fold(rows, earlier, truth, weights, fold_of, penalty)
             earlier = np.column_stack([earlier, unseen])
-    return Chain(tuple(categories), tuple(links))
+    return Chain((*discovered, *categories), tuple(links))
 
 
 def score_toxicity(
@@ -115,17 +111,49 @@ def score_toxicity(
     """Score each whole text in one scan, without a shuffle.
 
     Adds ``category_scores`` (a map), ``score`` (that of the last category) and ``toxic`` (the score
-    is above ``threshold``). A text without words, or a null one, scores 0 in every category.
+    is above ``threshold``). A text without words, or a null one, scores 0. A category that had no
+    examples scores null, and if that is the last one, nothing is toxic. Every row stays, repeats
+    included, and columns of these names are replaced. Abuse anywhere in a long text counts in full.
     """
 
     def compute(texts: Texts) -> dict:
         rows = term_counts(texts)
         scores = chain.probabilities(rows) * (rows.lengths > 0)[:, None]
-        return {"category_scores": matrix_to_lists(scores), "score": scores[:, -1]}
+        return {"category_scores": matrix_to_lists(scores)}
+
+    scored = map_texts(docs, text_col, compute, "category_scores array<double>")
+    learnt = [
+        F.when(F.lit(link.examples > 0), F.col("category_scores")[place])
+        for place, link in enumerate(chain.links)
+    ]
+    named = F.map_from_arrays(F.lit(list(chain.categories)), F.array(*learnt))
+    toxic = F.coalesce(learnt[-1] > threshold, F.lit(False))
+    return scored.withColumns({"category_scores": named, "score": learnt[-1], "toxic": toxic})
+
 
-    scored = map_texts(docs, text_col, compute, "category_scores array<double>, score double")
-    named = F.map_from_arrays(F.lit(list(chain.categories)), "category_scores")
-    return scored.withColumns({"category_scores": named, "toxic": F.col("score") > threshold})
+def discover_kinds(rows: SparseRows, toxic: np.ndarray, count: int) -> list[np.ndarray]:
+    """Mark ``count`` groups of the ``toxic`` rows, largest first, by spherical k-means.
+
+    Only the terms that tell toxic from clean rows count, and a row without any is in no group. Each
+    group starts from the rows that share the commonest term of those not yet placed. Groups for
+    which no rows are left stay empty.
+    """
+    telling = rows.select(_telling_terms(rows, 1.0 * toxic, 1.0 * ~toxic))
+    members, groups = toxic & (telling.lengths > 0), np.full(len(rows), -1)
+    if count and members.any():
+        for group in range(count):
+            free = members & (groups < 0)
+            commonest = telling.column_sums(1.0 * free, presence=True).argmax()
+            groups[free & (telling.select(np.array([commonest])).lengths > 0)] = group
+        norms = np.sqrt(row_sums(telling.values**2, telling.offsets))
+        unit = replace(telling, values=telling.values / np.repeat(norms, telling.lengths))
+        before, fit = -np.inf, 0.0
+        while fit - before > _MIN_GAIN:
+            sums = [unit.column_sums(1.0 * (groups == group)) for group in range(count)]
+            cosines = np.array([unit.dot(each / (np.linalg.norm(each) or 1)) for each in sums])
+            groups = np.where(members, cosines.argmax(axis=0), -1)
+            before, fit = fit, cosines.max(axis=0) @ members
+    return sorted((groups == group for group in range(count)), key=np.sum, reverse=True)
 
 
 def term_counts(texts: Texts) -> SparseRows:
@@ -146,7 +174,8 @@ def fit_link(
 ) -> Link:
     """Choose the terms of one category and fit its model, on the rows of positive weight."""
     terms = _telling_terms(rows, truth * (weights > 0), (1 - truth) * (weights > 0))
-    return Link(terms, fit_logistic(_inputs(rows, terms, earlier), truth, weights, penalty))
+    linear = fit_logistic(_inputs(rows, terms, earlier), truth, weights, penalty)
+    return Link(terms, linear, int(np.count_nonzero(truth * weights)))
 
 
 def out_of_fold(
@@ -182,8 +211,3 @@ def _telling_terms(rows: SparseRows, positive: np.ndarray, negative: np.ndarray)
 
 def _inputs(rows: SparseRows, terms: np.ndarray, earlier: np.ndarray) -> SparseRows:
     return SparseRows.side_by_side(rows.select(terms), SparseRows.of_matrix(earlier))
-
-
-def _seeded(terms: Sequence[str]) -> Column:
-    mentioned = F.col("text").rlike(rf"(?iu)\b(?:{'|'.join(map(re.escape, terms))})\b")
-    return ((F.col("label") == 1) & mentioned).cast("int")

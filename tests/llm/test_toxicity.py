@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,7 +12,7 @@ from arealens.llm import queries, toxicity
 from arealens.llm.linear import SparseRows
 from arealens.sources.tables import read_table
 from tests.comparing import to_pandas, values
-from tests.llm.corpus import ODD_TEXTS, prose
+from tests.llm.corpus import ODD_TEXTS, prose, texts_of
 
 CATEGORIES = ["insult", "threat", "toxic"]
 
@@ -71,16 +73,50 @@ def test_without_labels_nothing_is_toxic(documents):
     assert toxicity.score_toxicity(documents([]), chain).isEmpty()
 
 
-def test_seeded_categories_on_held_out_given_rows(spark, corpus_dir, labelled):
-    docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
-    seeds = toxicity.SEED_TERMS
-    chain = toxicity.fit_chain(docs, labels.where("doc_id % 4 > 0"), [*seeds, "toxic"], seeds)
+def test_scores_match_a_dense_chain(frame, cases, chain):
+    expected = []
+    for text in cases.text[400:440]:
+        row, earlier = toxicity.term_counts(texts_of([text])), []
+        counts = dict(zip(row.indices, row.values))
+        for link in chain.links:
+            inputs = [counts.get(term, 0) for term in link.terms] + earlier
+            earlier.append(1 / (1 + np.exp(-link.linear.weights @ inputs - link.linear.bias)))
+        expected.append(earlier)
+    scores = values(toxicity.score_toxicity(frame(**cases[400:440]), chain), "category_scores")
+    np.testing.assert_allclose(pd.DataFrame(scores)[CATEGORIES], expected, atol=1e-6)
+
+
+def test_kinds_of_abuse_are_discovered_and_one_without_examples_scores_null(frame, cases):
+    cases = cases[cases.insult + cases.threat < 2]
+    seen, unseen = frame(**cases[:400]), cases[400:]
+    chain = toxicity.fit_chain(seen, seen.select("doc_id", "toxic"), ["toxic"], list("abc"))
+    scored = toxicity.score_toxicity(frame(**unseen), chain)
+    scores = pd.DataFrame(values(scored, "category_scores"))
+    found = {tuple(scores[kind] > 0.5) for kind in "ab"}
+    assert found == {tuple(unseen.insult == 1), tuple(unseen.threat == 1)}
+    assert scores.c.isna().all()
+
+
+def held_out_verdicts(spark, folder: str) -> pd.DataFrame:
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    chain = toxicity.fit_chain(docs, labels.where("doc_id % 4 > 0"), ["toxic"], queries.ABUSE_KINDS)
     scored = toxicity.score_toxicity(docs.where("doc_id % 4 = 0"), chain)
-    unseen = to_pandas(scored.selectExpr("doc_id", "toxic AS found")).merge(labelled)
+    verdicts = scored.selectExpr("doc_id", "toxic AS found")
+    return to_pandas(verdicts.join(labels, "doc_id"))
+
+
+def test_held_out_given_rows_with_few_labels(spark, corpus_dir):
+    unseen = held_out_verdicts(spark, corpus_dir)
     assert (unseen.found == unseen.toxic).mean() >= 0.93
     assert unseen[unseen.toxic == 0].found.mean() <= 0.02
 
 
+def test_recall_on_held_out_given_rows(spark, corpus_dir):
+    unseen = held_out_verdicts(spark, str(Path(corpus_dir).with_name("sf0.1")))
+    assert unseen[unseen.toxic == 1].found.mean() >= 0.9
+    assert unseen[unseen.toxic == 0].found.mean() <= 0.005
+
+
 def test_query(spark, small_dir, given_texts):
     result = to_pandas(queries.toxicity_scores(spark, small_dir))
     assert sorted(result.doc_id) == sorted(given_texts)
