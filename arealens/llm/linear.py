@@ -14,6 +14,7 @@ from arealens.llm.arrays import (
     bounded_slices,
     from_lists,
     offsets_of,
+    owners_of,
     ranges,
     row_sums,
     to_lists,
@@ -72,6 +73,14 @@ class SparseRows:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def __add__(self, other: SparseRows) -> SparseRows:
+        cells = [owners_of(part.offsets) * self.width + part.indices for part in (self, other)]
+        cells, places = np.unique(np.concatenate(cells), return_inverse=True)
+        sums = np.bincount(places, np.concatenate([self.values, other.values]))
+        offsets = np.searchsorted(cells, np.arange(len(self) + 1) * self.width)
+        indices = (cells % self.width).astype(np.int32)
+        return SparseRows(offsets, indices, sums.astype(np.float32), self.width)
+
     @property
     def lengths(self) -> np.ndarray:
         """The number of entries in each row."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow.compute as pc
@@ -27,6 +29,8 @@ REPEAT_WINDOW = 8
 
 # Every fourth sampled row of each class is kept from the fit, and calibrates it instead.
 _CALIBRATION_STRIDE = 4
+# Character n-grams are hashed this many at a time, however long a text is.
+_WINDOW = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -51,29 +55,37 @@ class NgramFeatures:
         """The number of columns."""
         return len(self.word_sizes + self.character_sizes) << self.bits
 
-    def of(self, texts: Texts) -> SparseRows:
+    def of(self, texts: Texts, words: Words | None = None) -> SparseRows:
         """Square roots of n-gram shares, so that every size has unit norm at any text length."""
-        words = texts.words()
+        words = words or texts.words()
         # All words that repeat their predecessor share one hash, so stutter is learnt only once.
         words = replace(words, hashes=np.where(words.echoes(), GOLDEN, words.hashes))
         parts = []
         for size in self.word_sizes:
             firsts, hashes = words.ngrams(size)
-            parts.append(self._shares(words.owners[firsts], hashes, len(texts)))
+            parts.append(SparseRows.of_hashes(words.owners[firsts], hashes, len(texts), self.bits))
         points, offsets = texts.code_points()
-        owners = owners_of(offsets)
-        for size in self.character_sizes:
-            count = max(len(points) - size + 1, 0)
+        parts += [self._character_counts(points, offsets, size) for size in self.character_sizes]
+        return SparseRows.side_by_side(*map(self._shares, parts))
+
+    def _character_counts(self, points: np.ndarray, offsets: np.ndarray, size: int) -> SparseRows:
+        """Add up the counts of windows, which overlap so that each n-gram starts in just one."""
+
+        def counts_from(start: int) -> SparseRows:
+            window = points[start : start + _WINDOW + size - 1]
+            owners = owners_of(np.clip(offsets - start, 0, len(window)))
+            count = max(len(window) - size + 1, 0)
             hashes = np.zeros(count, np.uint64)
             for step in range(size):
                 hashes *= GOLDEN
-                hashes += points[step : step + count]
-            within = owners[:count] == owners[size - 1 :]
-            parts.append(self._shares(owners[:count][within], hashes[within], len(texts)))
-        return SparseRows.side_by_side(*parts)
+                hashes += window[step : step + count]
+            within = np.flatnonzero(owners[:count] == owners[size - 1 :])
+            return SparseRows.of_hashes(owners[within], hashes[within], len(offsets) - 1, self.bits)
+
+        return reduce(add, map(counts_from, range(0, max(len(points), 1), _WINDOW)))
 
-    def _shares(self, owners: np.ndarray, hashes: np.ndarray, rows: int) -> SparseRows:
-        counts = SparseRows.of_hashes(owners, hashes, rows, self.bits)
+    @staticmethod
+    def _shares(counts: SparseRows) -> SparseRows:
         totals = np.repeat(row_sums(counts.values, counts.offsets), counts.lengths)
         return replace(counts, values=np.sqrt(counts.values / totals))
 
@@ -131,7 +143,9 @@ def apply_quality_rules(
     ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier line) and
     ``n_repeat_words`` (words inside any run of eight that occurs more than once). ``base_failed``
     marks texts that are too short or too repetitive, and ``kept`` the others if they are likely
-    enough to be good. A null text is empty, so it counts nothing and fails.
+    enough to be good. A null text is empty, so it counts nothing and fails. Every row stays,
+    repeats included, and columns of these names are replaced. A long text has its character n-grams
+    counted in windows, but its words are held together, since a repeat may lie anywhere.
     """
 
     def compute(texts: Texts) -> dict:
@@ -143,7 +157,7 @@ def apply_quality_rules(
             "n_symbols": texts.count(texts.among(SYMBOLS)),
             "n_dup_lines": _duplicate_lines(texts),
             "n_repeat_words": _repeated_words(words),
-            "probability": sigmoid(model.linear.margins(model.features.of(texts))),
+            "probability": sigmoid(model.linear.margins(model.features.of(texts, words))),
         }
 
     schema = (

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from arealens.llm import queries
+from arealens.llm import queries, quality_rules
 from arealens.llm.linear import LinearModel
 from arealens.llm.quality_rules import (
     NgramFeatures,
@@ -56,6 +56,18 @@ def test_features_of_a_text_do_not_depend_on_its_neighbours():
     assert FEATURES.of(texts_of(strings)).dot(weights).tolist() == alone
 
 
+@pytest.mark.parametrize("window", [1, 7, 1_000])
+def test_features_are_roots_of_ngram_shares_whatever_the_window(monkeypatch, window):
+    monkeypatch.setattr(quality_rules, "_WINDOW", window)
+    strings = ["ab cd ab cd é😀 ab", "", "a", prose(np.random.default_rng(0), 12)]
+    rows = NgramFeatures(bits=24).of(texts_of(strings))
+    for text, found in zip(strings, np.split(rows.values, rows.offsets[1:-1])):
+        words = words_of(text)
+        kinds = map(Counter, [words, zip(words, words[1:]), zip(text, text[1:], text[2:])])
+        shares = [count / kind.total() for kind in kinds for count in kind.values()]
+        assert sorted(found**2) == pytest.approx(sorted(shares))
+
+
 def test_probabilities_are_accurate_and_calibrated_on_held_out_rows(spark, corpus_dir, labelled):
     docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
     model = fit_ngram_model(docs, labels.where("doc_id % 3 > 0"))
