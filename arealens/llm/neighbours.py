@@ -1,47 +1,75 @@
 """Approximate largest-inner-product search with a hash-prefix forest (Bawa et al., 2005).
 
-A tree is a sorted array of long strings of hyperplane signs. A query descends each tree to its
-longest prefix match, then ascends all trees together, one bit at a time, scoring the rows that come
-into range. It stops once a row better than its k-th best would have been met with the wanted
-probability (Aumüller et al., 2019), so recall holds on any data, and easy queries cost little.
-
-Rows are dealt into shards of bounded size by id, which also spreads repeated vectors. One task
-searches one shard for one block of queries, and Spark merges the best rows of all shards.
+A tree is a sorted array of long strings of hyperplane signs. Rows are hashed once, and each tree is
+cut by prefix into leaves of about equal size, which Spark deals out to tasks. A query travels only
+to the leaves under its prefixes, and a leaf that no query asks for is not shuffled.
+
+A query first descends each tree to the longest prefix that it shares with enough rows. It then
+ascends all trees together, in rounds, until a row better than its k-th best would have been met
+with the wanted probability (Aumüller et al., 2019). So recall holds on any data. With close
+neighbours a query stays in one leaf a tree. Without any it ends at the root, and meets every row.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from arealens.functions.sql import quote
-from arealens.llm.arrays import from_lists, ranges
+from arealens.llm.arrays import from_lists, matrix_to_lists
+from arealens.llm.prefix_trees import (
+    HASH_BITS,
+    MAX_TREES,
+    best_products,
+    hash_strings,
+    leaf_starts,
+    longest_prefixes,
+    prefix_ranges,
+    shared_ranges,
+)
+from arealens.runtime.lookups import MAX_JOIN_TASKS, attach, materialize, size_of
+from arealens.runtime.storage import stage
 from arealens.runtime.tasks import ship_with_jobs
 
-HASH_BITS = 32
+_LEAF = ["length", "leaf"]
+_FOUND = pa.schema({"query_id": "int64", "id": "int64", "score": "double", "depth": "int32"})
 
-# With fewer queries than this, a task would spend most of its time building the trees.
-_MIN_BLOCK_QUERIES = 256
-# A cosine in single precision is off by less than this for each component.
-_ROUNDING = 2.0**-22
+# A prefix with fewer sampled strings says too little about its rows to be split.
+_MIN_SAMPLED = 8
+# A round on the way up must be this many bits deeper, and so cheaper, than the goal.
+_MIN_SAVING_BITS = 3
 
 ship_with_jobs()
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``recall`` is the least chance of finding each true neighbour. The sizes bound a task."""
+    """``recall`` is the least chance of finding each true neighbour.
+
+    More ``trees`` let queries stop deeper, and each is a copy of the rows in the shuffle. The
+    descent ends at ``first_rows`` rows a tree. Leaves are laid out for ``leaf_rows`` rows, from the
+    hash strings of at most ``sample_rows``. A task holds up to about two leaves' worth of rows and
+    ``block_queries`` queries at a time.
+    """
 
-    trees: int = 96
+    trees: int = 8
     recall: float = 0.95
-    shard_rows: int = 32_768
+    first_rows: int = 128
+    leaf_rows: int = 8_192
     block_queries: int = 65_536
+    sample_rows: int = 262_144
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not (0 < self.trees <= MAX_TREES and 0 < self.recall <= 1):
+            raise ValueError(f"A forest takes 1 to {MAX_TREES} trees, and a recall in (0, 1].")
+
 
 def nearest_neighbours(
     rows: DataFrame,
@@ -56,126 +84,188 @@ def nearest_neighbours(
     Gives ``query_id``, ``rank`` (from 1, ties to the smaller id), the row's integer id and
     ``score``, the exact inner product in double precision. With ``k`` or fewer candidates, all are
     returned. Vectors only meet others of their length. A row without an id, or whose vector is
-    null, zero or has a null or non-finite component, takes no part. A repeated row counts once.
+    null, zero or has a null or non-finite component, takes no part. A repeated id counts once, with
+    its least vector. Other columns are ignored, and no rows or no queries give no rows.
     """
     rows, queries = (_usable(side, id_col, vector_col) for side in (rows, queries))
-    cores, n_queries = rows.sparkSession.sparkContext.defaultParallelism, queries.count()
-    shards = rows.count() // settings.shard_rows + 1
-    # Each block gets a copy of the rows, so there are only as many as memory and cores ask for.
-    to_fill_cores = min(cores // shards, n_queries // _MIN_BLOCK_QUERIES)
-    blocks = max(n_queries // settings.block_queries + 1, to_fill_cores)
-    rows = rows.select("*", _dealt(shards).alias("shard"), _every(blocks).alias("block"))
-    queries = queries.select("*", _every(shards).alias("shard"), _dealt(blocks).alias("block"))
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if len(shard) and len(block):
-            forest = Forest(*_distinct_rows(shard), settings)
-            for query_id, query, codes in zip(*forest.with_codes(*_distinct_rows(block))):
-                ids, scores = forest.search(query_id, query, codes, k)
-                found.append((np.full(len(ids), query_id), ids, scores))
-        return pa.table([np.concatenate(part) for part in zip(*found)], ["query_id", "id", "score"])
-
-    keys = ["length", "shard", "block"]
-    # The work is in the search and not in the bytes, so the tasks must not be merged by size.
-    tasks = max(shards * blocks, 4 * cores)
-    rows, queries = (side.repartition(tasks, *keys).groupBy(*keys) for side in (rows, queries))
-    found = rows.cogroup(queries).applyInArrow(search, "query_id long, id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    ranked = found.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score")
-    return ranked.where(F.col("rank") <= k)
+    forest = Forest(rows, k, settings)
+    queries = stage(_hashed(_one_per_id(queries), _norm(), settings).withColumn("norm", _norm()))
+    queries = queries.withColumnRenamed("id", "query_id")
+
+    found = materialize(forest.descend(queries))
+    reached = found.groupBy("query_id").agg(F.max("depth").alias("depth"))
+    queries = queries.join(reached, "query_id")
+    best = materialize(_best(found, k))
+    while size_of(queries := materialize(forest.unfinished(queries, best))).rows:
+        best = materialize(_best(best.unionByName(forest.ascend(queries), True), k))
+    return best.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
 class Forest:
-    """The trees over one shard, whose ``ids`` are ascending."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: ForestSettings):
-        self.ids, self.vectors, self.settings = ids, vectors, settings
-        shape = settings.trees, vectors.shape[1] + 1, HASH_BITS
-        self._planes = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
-        # One more coordinate puts all rows on a sphere, where a larger product is a smaller angle.
-        norms = np.hypot.reduce(vectors, axis=1, initial=0)
-        self._radius = norms.max()
-        height = np.sqrt(1 - (norms / self._radius) ** 2)
-        self._scaled = (vectors / self._radius).astype(np.float32)
-        codes = self._hash(np.column_stack([self._scaled, height]))
-        order = np.argsort(codes, axis=1)
-        self._rows = order.astype(np.int32).ravel()
-        self._codes = np.take_along_axis(codes, order, axis=1).ravel()
-
-    def with_codes(self, ids: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The queries with their hash strings in every tree."""
-        directions = queries / np.hypot.reduce(queries, axis=1, keepdims=True, initial=0)
-        return ids, queries, self._hash(np.pad(directions, [(0, 0), (0, 1)])).T
-
-    def search(
-        self, own_id: int, query: np.ndarray, codes: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` rows found, best first."""
-        unseen = self.ids != own_id
-        best, scores = np.empty(0, np.int64), np.empty(0)
-        length = np.hypot.reduce(query, initial=0)
-        direction, worst_cosine = (query / length).astype(np.float32), -1.0
-        low = high = np.searchsorted(self._codes, codes)
-        for depth in range(self._longest_match(codes, low), -1, -1):
-            free = HASH_BITS - depth
-            first = codes >> free << free
-            wider_low, wider_high = np.searchsorted(self._codes, [first, first + (1 << free)])
-            added = np.concatenate([low - wider_low, wider_high - high])
-            met = np.zeros(len(self.ids), bool)
-            met[self._rows[ranges(np.concatenate([wider_low, high]), added)]] = True
-            new, low, high = np.flatnonzero(met & unseen), wider_low, wider_high
-            unseen[new] = False
-            cosines = self._scaled.take(new, axis=0) @ direction
-            new = new[cosines >= worst_cosine - _ROUNDING * len(query)]
-            products = np.einsum("ij,j->i", self.vectors[new], query)
-            best, scores = np.append(best, new), np.append(scores, products)
-            order = np.lexsort([best, -scores])[:k]
-            best, scores = best[order], scores[order]
-            if len(best) == k:
-                worst_cosine = scores[-1] / self._radius / length
-            if self._chance_met(worst_cosine, depth) >= self.settings.recall:
-                break
-        # The reported products are summed from left to right, so they are the same on any machine.
-        return self.ids[best], np.cumsum(self.vectors[best] * query, axis=1)[:, -1]
-
-    def _hash(self, points: np.ndarray) -> np.ndarray:
-        """A row of hash strings for each tree, led by its number so that all sort as one array."""
-        points, codes = points.astype(np.float32), []
-        for tree, planes in enumerate(self._planes):
-            signs = np.packbits(points @ planes > 0).view(">u4")
-            codes.append(signs.astype(np.int64) | tree << HASH_BITS)
-        return np.array(codes)
-
-    def _longest_match(self, codes: np.ndarray, places: np.ndarray) -> int:
-        """The longest prefix shared with any row. Such a row lies next to the query's place."""
-        beside = self._codes.take([places - 1, places], mode="clip")
-        return HASH_BITS - int((beside ^ codes).min()).bit_length()
-
-    def _chance_met(self, cosine: float, depth: int) -> float:
-        """The chance that a row at this angle shares ``depth`` bits with the query in some tree."""
-        same_sign = 1 - np.arccos(max(min(cosine, 1), -1)) / np.pi
-        return 1 - (1 - same_sign**depth) ** self.settings.trees
+    """The hashed rows in the shared folder, and the layout of their leaves."""
+
+    def __init__(self, rows: DataFrame, k: int, settings: ForestSettings):
+        self.k, self.settings = k, settings
+        self._radius = rows.agg(F.max(_norm())).first()[0] or 1.0
+        # Ties go to the smaller id, so no query can want more of a vector's copies than these.
+        copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+        rows = _one_per_id(rows).withColumn("copy", copy).where(F.col("copy") <= k + 1)
+        rows = stage(_hashed(rows, F.lit(self._radius), settings))
+
+        share = min(settings.sample_rows / max(rows.count(), 1), 1.0)
+        sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 52)) < share * (1 << 52))
+        sample = sample.select("strings").limit(settings.sample_rows).toArrow()["strings"]
+        capacity = max(share * settings.leaf_rows, _MIN_SAMPLED)
+        self._starts = leaf_starts(from_lists(sample)[0], settings.trees, capacity)
+
+        entries = rows.select("id", "vector", "length", F.explode("strings").alias("string"))
+        self._entries = entries.withColumn("leaf", self._leaf_of(F.col("string")))
+        self._sizes = materialize(self._entries.groupBy(_LEAF).agg(F.count("*").alias("rows")))
+
+    def descend(self, queries: DataFrame) -> DataFrame:
+        """The best rows under each query's longest prefixes, with the ``depth`` of those.
+
+        A descent sees only its own leaf. Rows without an id give the depths of those leaves.
+        """
+        widths = np.diff(self._starts, append=self.settings.trees << HASH_BITS)
+        depths = HASH_BITS - np.rint(np.log2(widths))
+        visits = queries.withColumn("string", F.explode("strings"))
+        leaves = visits.select("query_id", self._leaf_of(F.col("string"), depths).alias("depth"))
+        visits = visits.withColumn("leaf", self._leaf_of(F.col("string")))
+        return self._search(visits.drop("strings")).unionByName(leaves, allowMissingColumns=True)
+
+    def ascend(self, queries: DataFrame) -> DataFrame:
+        """The best of the rows that share ``depth`` bits with each query in any tree."""
+        # All roots hold the same rows, so one of them is enough.
+        string = F.expr("explode(if(depth = 0, slice(strings, 1, 1), strings))")
+        free = f"(shiftleft(1L, {HASH_BITS} - depth) - 1)"
+        ends = (self._leaf_of(F.expr(end)) for end in (f"string & ~{free}", f"string | {free}"))
+        visits = queries.withColumn("string", string).withColumn("leaf", F.sequence(*ends))
+        return self._search(visits.withColumn("leaf", F.explode("leaf")).drop("strings"))
+
+    def unfinished(self, queries: DataFrame, best: DataFrame) -> DataFrame:
+        """The queries whose recall is not yet assured, each with the ``depth`` to search next.
+
+        Far from its goal a query only halves its depth, because better rows may move the goal.
+        """
+        last = best.where(F.col("rank") == self.k).select("query_id", "score")
+        cosine = F.coalesce(F.col("score") / F.col("norm") / self._radius, F.lit(-1.0))
+        same_sign = 1 - F.acos(F.greatest(F.least(cosine, F.lit(1 - 1e-12)), F.lit(-1.0))) / math.pi
+        per_tree = 1 - (1 - self.settings.recall) ** (1 / self.settings.trees)
+        goal = F.coalesce(F.floor(math.log(per_tree) / F.log(same_sign)), F.lit(0))
+        # From this depth upwards, the ranges of all trees hold as many rows as one root.
+        top = self.settings.trees.bit_length() - 1
+        depth = f"""CASE
+            WHEN depth DIV 2 >= greatest(goal, {top}) + {_MIN_SAVING_BITS} THEN depth DIV 2
+            WHEN goal > {top} THEN goal ELSE 0 END"""
+        return (
+            queries.join(last, "query_id", "left")
+            .withColumn("goal", goal)
+            .where("goal < depth")
+            .withColumn("depth", F.expr(depth).cast("int"))
+            .drop("goal", "score")
+        )
+
+    def _leaf_of(self, string: Column, values: np.ndarray | None = None) -> Column:
+        """The number of the leaf that holds a hash string, or else that leaf's entry of ``values``."""
+        starts = self._starts
+
+        def locate(strings: pa.Array) -> pa.Array:
+            leaves = np.searchsorted(starts, strings.to_numpy(), "right") - 1
+            return pa.array((leaves if values is None else values[leaves]).astype(np.int32))
+
+        return F.arrow_udf(locate, "int")(string)
+
+    def _search(self, visits: DataFrame) -> DataFrame:
+        """Bring visits and leaves together. Crowded leaves and busy ones are split among tasks."""
+        settings, k = self.settings, self.k
+        splits = materialize(
+            visits.groupBy(_LEAF)
+            .count()
+            .join(self._sizes, _LEAF)
+            .selectExpr(
+                *_LEAF,
+                f"int(ceil(rows / {2 * settings.leaf_rows})) AS pieces",
+                f"int(ceil(count / {settings.block_queries})) AS blocks",
+            )
+        )
+        entries = attach(self._entries, splits, _LEAF).selectExpr(
+            "* EXCEPT (pieces, blocks)",
+            "pmod(hash(id), pieces) AS piece",
+            "explode(sequence(0, blocks - 1)) AS block",
+        )
+        visits = attach(visits, splits, _LEAF).selectExpr(
+            "* EXCEPT (pieces, blocks)",
+            "explode(sequence(0, pieces - 1)) AS piece",
+            "pmod(hash(query_id), blocks) AS block",
+        )
+
+        def search(leaf: pa.Table, block: pa.Table) -> pa.Table:
+            return _search_leaf(leaf, block, k, max(settings.first_rows, k + 1))
+
+        # The work is in the search and not in the bytes, so the tasks must not be merged by size.
+        tasks = min(splits.selectExpr("sum(1L * pieces * blocks)").first()[0] or 1, MAX_JOIN_TASKS)
+        keys = [*_LEAF, "piece", "block"]
+        entries, visits = (side.repartition(tasks, *keys).groupBy(keys) for side in (entries, visits))
+        return entries.cogroup(visits).applyInArrow(search, from_arrow_schema(_FOUND))
+
+
+def _search_leaf(leaf: pa.Table, visits: pa.Table, k: int, first_rows: int) -> pa.Table:
+    """The best rows in each visit's range. Visits without a ``depth`` descend to find theirs."""
+    found = [_FOUND.empty_table()]
+    if len(leaf) and len(visits):
+        ids, vectors, ordered = _arrays(leaf.sort_by("string"), "id")
+        query_ids, queries, strings = _arrays(visits, "query_id")
+        if "depth" in visits.column_names:
+            depths = visits["depth"].to_numpy()
+        else:
+            depths = longest_prefixes(ordered, strings, first_rows)
+        for batch, rows in shared_ranges(*prefix_ranges(ordered, strings, depths)):
+            at, *best = best_products(query_ids[batch], queries[batch], ids[rows], vectors[rows], k)
+            found.append(pa.table([query_ids[batch[at]], *best, depths[batch[at]]], schema=_FOUND))
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _arrays(table: pa.Table, id_col: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    vectors = from_lists(table["vector"])[0].reshape(len(table), -1).astype(float)
+    return table[id_col].to_numpy(), vectors, table["string"].to_numpy()
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` rows of each query, with their ``rank``. A row met twice counts once."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    ranked = found.where("id IS NOT NULL").select("query_id", "id", "score", rank.alias("rank"))
+    return ranked.where(F.col("rank") <= k).distinct()
 
 
 def _usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    vector = f"cast({quote(vector_col)} AS array<double>) AS vector"
-    return (
-        df.selectExpr(f"bigint({quote(id_col)}) AS id", vector)
-        .where("id IS NOT NULL AND exists(vector, x -> x <> 0)")
-        .where("forall(vector, x -> abs(x) < double('inf'))")
-        .withColumn("length", F.size("vector"))
-    )
+    df = df.selectExpr(f"bigint({quote(id_col)}) AS id", f"{quote(vector_col)} AS vector")
+    # Single precision halves the shuffle, and tasks widen it without loss.
+    if dict(df.dtypes)["vector"] != "array<float>":
+        df = df.withColumn("vector", F.col("vector").cast("array<double>"))
+    df = df.where("id IS NOT NULL AND exists(vector, x -> x <> 0)")
+    return df.where("forall(vector, x -> abs(x) < double('inf'))")
+
+
+def _one_per_id(df: DataFrame) -> DataFrame:
+    return df.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _dealt(parts: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+def _norm() -> Column:
+    return F.expr("aggregate(vector, 0D, (norm, x) -> hypot(norm, x))")
 
 
-def _every(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _hashed(df: DataFrame, radius: Column, settings: ForestSettings) -> DataFrame:
+    """Each id and vector with its ``length``, and its hash ``strings`` once divided by ``radius``."""
 
+    def strings_of(vectors: pa.Array, radii: pa.Array) -> pa.Array:
+        values, offsets = from_lists(vectors)
+        lengths, strings = np.diff(offsets), np.empty((len(vectors), settings.trees), np.int64)
+        for length in np.unique(lengths):
+            rows = np.flatnonzero(lengths == length)
+            points = values[offsets[rows, None] + np.arange(length)] / radii.to_numpy()[rows, None]
+            strings[rows] = hash_strings(points, settings.trees, settings.seed)
+        return matrix_to_lists(strings).cast(pa.list_(pa.int64()))
 
-def _distinct_rows(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    ids, firsts = np.unique(table["id"].to_numpy(), return_index=True)
-    return ids, from_lists(table["vector"])[0].reshape(len(table), -1)[firsts]
+    strings = F.arrow_udf(strings_of, "array<long>")("vector", radius)
+    return df.select("id", "vector", F.size("vector").alias("length"), strings.alias("strings"))

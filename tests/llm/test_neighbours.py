@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from os.path import commonprefix
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
-from arealens.llm import queries
-from arealens.llm.neighbours import Forest, ForestSettings, nearest_neighbours
+from arealens.llm import neighbours, prefix_trees, queries
+from arealens.llm.neighbours import ForestSettings, nearest_neighbours
 from tests.comparing import to_pandas, tuples
 
 
@@ -27,7 +29,7 @@ def recall(result: pd.DataFrame, vectors: np.ndarray, k: int) -> float:
 
 
 @pytest.mark.parametrize("shape", ["sphere", "uneven_norms", "clusters"])
-def test_recall_of_one_forest(shape):
+def test_recall_of_one_forest(frame, shape):
     random = np.random.default_rng(0)
     noise = random.normal(size=(8_000, 64))
     vectors = {
@@ -35,18 +37,49 @@ def test_recall_of_one_forest(shape):
         "uneven_norms": noise * random.lognormal(size=(8_000, 1)),
         "clusters": noise[np.arange(8_000) % 50] + noise / 10,
     }[shape]
-    forest = Forest(np.arange(8_000), vectors, ForestSettings())
-    hits = [
-        len(set(forest.search(*query, 20)[0]) & exact_neighbours(vectors, query[0], 20))
-        for query in zip(*forest.with_codes(np.arange(100), vectors[:100]))
-    ]
-    assert np.mean(hits) / 20 >= 0.95
-
-
-def test_shards_and_blocks_are_merged(frame):
+    rows = frame(vec_id=range(8_000), embedding=list(vectors))
+    result = nearest_neighbours(rows, rows.where("vec_id < 100"), 20, ForestSettings(leaf_rows=4_000))
+    result = to_pandas(result)
+    assert result.query_id.nunique() == 100 and recall(result, vectors, 20) >= 0.95
+
+
+def test_work_grows_in_step_with_clustered_rows(spark, frame, monkeypatch):
+    scored, per_query = spark.sparkContext.accumulator(0), []
+    best_products = prefix_trees.best_products
+
+    def counting(query_ids, queries, ids, *arguments):
+        scored.add(len(query_ids) * len(ids))
+        return best_products(query_ids, queries, ids, *arguments)
+
+    monkeypatch.setattr(neighbours, "best_products", counting)
+    for size in (5_000, 40_000):
+        random, scored.value = np.random.default_rng(3), 0
+        vectors = np.repeat(random.normal(size=(size // 100, 32)), 100, axis=0)
+        vectors += random.normal(size=(size, 32)) / 8
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        rows = frame(vec_id=range(size), embedding=list(vectors))
+        result = to_pandas(nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), 20))
+        assert result.query_id.nunique() == size // 100 and recall(result, vectors, 20) >= 0.95
+        per_query.append(scored.value / (size // 100))
+    assert per_query[1] < 1.3 * per_query[0]
+
+
+def test_descents_and_leaves_match_the_written_out_prefixes():
+    points = np.random.default_rng(4).normal(size=(300, 3)) / 10
+    strings = np.sort(prefix_trees.hash_strings(points, 2, 0).ravel())
+    written = [f"{string:064b}" for string in strings]
+    shared = [sorted(len(commonprefix([a, b])) - 8 for b in written)[-5] for a in written[::20]]
+    assert prefix_trees.longest_prefixes(strings, strings[::20], 5).tolist() == shared
+    starts = prefix_trees.leaf_starts(strings, 2, 25)
+    widths = np.diff(starts, append=2 << prefix_trees.HASH_BITS)
+    assert not (widths & widths - 1).any() and not (starts % widths).any()
+    assert np.bincount(np.searchsorted(starts, np.unique(strings), "right")).max() <= 25
+
+
+def test_crowded_leaves_and_blocks_are_merged(frame):
     vectors = np.random.default_rng(1).normal(size=(900, 16))
     rows = frame(vec_id=range(900), embedding=list(vectors))
-    settings = ForestSettings(shard_rows=400, block_queries=20)
+    settings = ForestSettings(leaf_rows=200, block_queries=20, sample_rows=4)
     result = to_pandas(nearest_neighbours(rows, rows.where("vec_id % 30 = 0"), 10, settings))
     assert result.query_id.nunique() == 30 and recall(result, vectors, 10) >= 0.95
 
@@ -62,12 +95,12 @@ def test_odd_vectors_ties_and_repeated_rows(frame, clashing):
     assert nearest_neighbours(rows.limit(0), asked, 20).isEmpty()
 
 
-def test_ties_among_very_many_copies_go_to_the_least_ids():
+def test_ties_among_very_many_copies_go_to_the_least_ids(frame):
     vectors = np.random.default_rng(2).normal(size=(3_000, 8))
     vectors[::3] = 3
-    forest = Forest(np.arange(3_000), vectors, ForestSettings())
-    (query,) = zip(*forest.with_codes(np.array([3]), vectors[[3]]))
-    assert forest.search(*query, 4)[0].tolist() == [0, 6, 9, 12]
+    rows = frame(vec_id=range(3_000), embedding=list(vectors))
+    found = nearest_neighbours(rows, rows.where("vec_id = 3"), 4)
+    assert tuples(found.select("rank", "vec_id")) == [(1, 0), (2, 6), (3, 9), (4, 12)]
 
 
 def test_query(spark, small_dir):
