@@ -112,7 +112,9 @@ class Forest:
         rows = _one_per_id(rows).withColumn("copy", copy).where(F.col("copy") <= k + 1)
         rows = stage(_hashed(rows, F.lit(self._radius), settings))
 
-        share = min(settings.sample_rows / max(rows.count(), 1), 1.0)
+        n_rows = rows.count()
+        self._leaf_depth = (n_rows // settings.leaf_rows).bit_length()
+        share = min(settings.sample_rows / max(n_rows, 1), 1.0)
         sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 52)) < share * (1 << 52))
         sample = sample.select("strings").limit(settings.sample_rows).toArrow()["strings"]
         capacity = max(share * settings.leaf_rows, _MIN_SAMPLED)
@@ -146,17 +148,19 @@ class Forest:
     def unfinished(self, queries: DataFrame, best: DataFrame) -> DataFrame:
         """The queries whose recall is not yet assured, each with the ``depth`` to search next.
 
-        Far from its goal a query only halves its depth, because better rows may move the goal.
+        Far from its goal a query only halves its depth, because better rows may move the goal. Such
+        a step covers at least a leaf, since a round shuffles whole leaves anyway.
         """
         last = best.where(F.col("rank") == self.k).select("query_id", "score")
         cosine = F.coalesce(F.col("score") / F.col("norm") / self._radius, F.lit(-1.0))
-        same_sign = 1 - F.acos(F.greatest(F.least(cosine, F.lit(1 - 1e-12)), F.lit(-1.0))) / math.pi
+        angle = F.acos(F.greatest(F.least(cosine, F.lit(1 - 1e-12)), F.lit(-1.0)))
         per_tree = 1 - (1 - self.settings.recall) ** (1 / self.settings.trees)
-        goal = F.coalesce(F.floor(math.log(per_tree) / F.log(same_sign)), F.lit(0))
+        goal = F.coalesce(F.floor(math.log(per_tree) / F.log(1 - angle / math.pi)), F.lit(0))
         # From this depth upwards, the ranges of all trees hold as many rows as one root.
         top = self.settings.trees.bit_length() - 1
+        step = f"least(depth DIV 2, {self._leaf_depth})"
         depth = f"""CASE
-            WHEN depth DIV 2 >= greatest(goal, {top}) + {_MIN_SAVING_BITS} THEN depth DIV 2
+            WHEN {step} >= greatest(goal, {top}) + {_MIN_SAVING_BITS} THEN {step}
             WHEN goal > {top} THEN goal ELSE 0 END"""
         return (
             queries.join(last, "query_id", "left")
@@ -167,7 +171,7 @@ class Forest:
         )
 
     def _leaf_of(self, string: Column, values: np.ndarray | None = None) -> Column:
-        """The number of the leaf that holds a hash string, or else that leaf's entry of ``values``."""
+        """The number of the leaf that holds a hash string, or that leaf's entry of ``values``."""
         starts = self._starts
 
         def locate(strings: pa.Array) -> pa.Array:
@@ -206,7 +210,7 @@ class Forest:
         # The work is in the search and not in the bytes, so the tasks must not be merged by size.
         tasks = min(splits.selectExpr("sum(1L * pieces * blocks)").first()[0] or 1, MAX_JOIN_TASKS)
         keys = [*_LEAF, "piece", "block"]
-        entries, visits = (side.repartition(tasks, *keys).groupBy(keys) for side in (entries, visits))
+        entries, visits = (df.repartition(tasks, *keys).groupBy(keys) for df in (entries, visits))
         return entries.cogroup(visits).applyInArrow(search, from_arrow_schema(_FOUND))
 
 
@@ -256,7 +260,7 @@ def _norm() -> Column:
 
 
 def _hashed(df: DataFrame, radius: Column, settings: ForestSettings) -> DataFrame:
-    """Each id and vector with its ``length``, and its hash ``strings`` once divided by ``radius``."""
+    """Each id and vector with its ``length``, and the hash ``strings`` of vector / ``radius``."""
 
     def strings_of(vectors: pa.Array, radii: pa.Array) -> pa.Array:
         values, offsets = from_lists(vectors)

@@ -36,7 +36,7 @@ def hash_strings(points: np.ndarray, trees: int, seed: int) -> np.ndarray:
 
 
 def leaf_starts(sample: np.ndarray, trees: int, capacity: float) -> np.ndarray:
-    """The first string of each leaf: prefixes split until they hold ``capacity`` sampled strings."""
+    """The first string of each leaf. A prefix of more than ``capacity`` sampled strings splits."""
     sample = np.unique(sample)
     nodes = np.arange(trees, dtype=np.int64) << HASH_BITS
     starts = [nodes]

@@ -38,8 +38,8 @@ def test_recall_of_one_forest(frame, shape):
         "clusters": noise[np.arange(8_000) % 50] + noise / 10,
     }[shape]
     rows = frame(vec_id=range(8_000), embedding=list(vectors))
-    result = nearest_neighbours(rows, rows.where("vec_id < 100"), 20, ForestSettings(leaf_rows=4_000))
-    result = to_pandas(result)
+    settings = ForestSettings(leaf_rows=4_000)
+    result = to_pandas(nearest_neighbours(rows, rows.where("vec_id < 100"), 20, settings))
     assert result.query_id.nunique() == 100 and recall(result, vectors, 20) >= 0.95
 
 
@@ -76,6 +76,16 @@ def test_descents_and_leaves_match_the_written_out_prefixes():
     assert np.bincount(np.searchsorted(starts, np.unique(strings), "right")).max() <= 25
 
 
+def test_a_query_far_from_its_goal_ascends_by_halves(frame):
+    angles = np.arange(300)
+    rows = frame(id=angles, vector=list(np.column_stack([np.cos(angles), np.sin(angles)])))
+    forest = neighbours.Forest(rows, 1, ForestSettings(leaf_rows=1))
+    asked = frame(query_id=range(5), norm=[1.0] * 5, depth=[20, 40, 40, 14, 7])
+    best = frame(query_id=range(4), rank=[1] * 4, score=[0.99, 0.99, 0.1, 0.1])
+    steps = forest.unfinished(asked, best).select("query_id", "depth")
+    assert tuples(steps) == [(1, 25), (2, 9), (3, 7), (4, 0)]
+
+
 def test_crowded_leaves_and_blocks_are_merged(frame):
     vectors = np.random.default_rng(1).normal(size=(900, 16))
     rows = frame(vec_id=range(900), embedding=list(vectors))
