@@ -23,6 +23,7 @@ from arealens.llm.arrays import (
 SPARSE_SCHEMA = "indices array<int>, values array<float>"
 
 _BLOCK_ENTRIES = 1 << 19
+_SIEVE_MASK = (1 << 20) - 1
 _REMEMBERED_STEPS = 8
 
 
@@ -95,13 +96,26 @@ class SparseRows:
 
     def select(self, columns: np.ndarray) -> SparseRows:
         """Keep the given ascending ``columns``, numbered anew from 0."""
-        wanted = np.zeros(self.width, bool)
-        wanted[columns] = True
-        kept = np.flatnonzero(wanted[self.indices])
+        sieve = np.zeros(_SIEVE_MASK + 1, bool)
+        sieve[columns & _SIEVE_MASK] = True
+        passes = np.empty(len(self.indices), bool)
+        for _, entries in self._blocks():
+            passes[entries] = sieve[self.indices[entries] & _SIEVE_MASK]
+        kept = np.flatnonzero(passes)
+        kept = kept[np.isin(self.indices[kept], columns, kind="sort")]
         offsets = np.searchsorted(kept, self.offsets)
         indices = np.searchsorted(columns, self.indices[kept])
         return SparseRows(offsets, indices, self.values[kept], len(columns))
 
+    def compacted(self) -> tuple[np.ndarray, SparseRows]:
+        """The ascending columns that hold any entry, and the matrix of those alone."""
+        used, indices = np.empty(0, np.int32), np.empty_like(self.indices)
+        for _, entries in self._blocks():
+            used = np.union1d(used, self.indices[entries])
+        for _, entries in self._blocks():
+            indices[entries] = np.searchsorted(used, self.indices[entries])
+        return used, SparseRows(self.offsets, indices, self.values, len(used))
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """The product with a vector of one weight per column."""
         products, lengths = np.zeros(len(self)), self.lengths

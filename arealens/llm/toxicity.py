@@ -24,7 +24,8 @@ from arealens.llm.linear import SPARSE_SCHEMA, LinearModel, SparseRows, fit_logi
 from arealens.llm.sampling import SampleLimits, training_sample
 from arealens.llm.texts import Texts, map_texts
 
-HASH_BITS = 20
+# With fewer bits, the many distinct words of a long text would hit abusive terms by chance.
+HASH_BITS = 31
 # The first bytes of a word stand for its stem, whatever the language and the ending.
 STEM_BYTES = (4, 5, 6, 8)
 
@@ -90,7 +91,8 @@ def fit_chain(
     columns = [f"try_cast({quote(name)} AS int) AS {alias}" for alias, name in given.items()]
     labels = labels.selectExpr(f"{quote(id_col)} AS id", *columns)
     sample = training_sample(docs, labels, add_features, limits, id_col, text_col)
-    rows = SparseRows.of_table(sample, 1 << HASH_BITS)
+    rows, sample = SparseRows.of_table(sample, 1 << HASH_BITS), sample.drop(["indices", "values"])
+    vocabulary, rows = rows.compacted()
     fold_of = sample["place"].to_numpy() % folds
     kinds = discover_kinds(rows, sample["label"].to_numpy() == 1, len(discovered))
     answers = [*kinds, *(sample[name].to_numpy() for name in targets)]
@@ -102,7 +104,8 @@ def fit_chain(
         if len(links) < len(answers):
             unseen = out_of_fold(rows, earlier, truth, weights, fold_of, penalty)
             earlier = np.column_stack([earlier, unseen])
-    return Chain((*discovered, *categories), tuple(links))
+    links = tuple(replace(link, terms=vocabulary[link.terms]) for link in links)
+    return Chain((*discovered, *categories), links)
 
 
 def score_toxicity(

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
-from arealens.llm.texts import Texts
+from arealens.llm.texts import CHUNK_BYTES, Texts
 
 SYLLABLES = "ka lo mi ren tu sha vel or in da qué nö".split()
 
@@ -26,6 +26,9 @@ ODD_TEXTS = [
     "echo " * 30_000,
 ]
 
+# A text that is too long for any one chunk.
+LONG_TEXT = " ".join(f"word{number % 150_000}é" for number in range(CHUNK_BYTES // 5))
+
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")

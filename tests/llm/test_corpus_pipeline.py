@@ -11,7 +11,7 @@ import corpus_pipeline
 from arealens.llm.segments import tokenizer_file
 from arealens.runtime.storage import stage
 from tests.comparing import to_pandas
-from tests.llm.corpus import ODD_TEXTS
+from tests.llm.corpus import LONG_TEXT, ODD_TEXTS
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 PLANTED = 10**6
@@ -47,13 +47,27 @@ def test_planted_cases_are_caught_and_clean_documents_stay(spark, corpus_dir, cl
 
 @pytest.mark.parametrize(("name", "step"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, clean, clashing, name, step):
-    rows = [(number, text, None, None, None) for number, text in enumerate(ODD_TEXTS, start=1)]
+    texts = dict(enumerate([*ODD_TEXTS, f"{LONG_TEXT} password=hunter2-hunter2"], start=1))
+    rows = [(number, text, None, None, None) for number, text in texts.items()]
     good = [(doc_id, clean.text.iloc[0], "en", None, 7) for doc_id in (0, 0, None)]
     docs = spark.createDataFrame(rows + good, SCHEMA).coalesce(1)
     result = stage(step(spark, clashing(docs), corpus_dir))
+    odd = to_pandas(result.where("doc_id > 0"))
     if name == "packing":
         assert result.where("start = 0").count() == len(rows + good)
+        library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+        ids = odd.sort_values("start").groupby("doc_id").ids.agg(b"".join)
+        decoded = [library.decode(np.frombuffer(each, "<u4")[:-1].tolist()) for each in ids]
+        assert decoded == [text or "" for text in texts.values()]
     else:
         assert result.dtypes == docs.dtypes
         assert result.where("lang = 'en'").count() == (2 if name == "near_dedup" else 3)
+        kept = dict(zip(odd.doc_id, odd.text))
+        if name == "quality_classifier":
+            without_words = {1, 2, 3}
+            assert kept.items() <= texts.items() and without_words.isdisjoint(kept)
+        elif name == "secret_scans":
+            assert kept == texts | {len(texts): f"{LONG_TEXT} password=[SECRET]"}
+        else:
+            assert kept == texts
     assert step(spark, docs.limit(0), corpus_dir).isEmpty()
