@@ -84,7 +84,11 @@ def encode(
     add_eos: bool = False,
     text_col: str = "text",
 ) -> DataFrame:
-    """Add ``ids``, the encoding of each whole text. A null or empty text has only the added ids."""
+    """Add ``ids``, the encoding of each whole text. A null or empty text has only the added ids.
+
+    Every row stays, repeats included, and a column named ``ids`` is replaced. A long text is
+    encoded segment by segment, and all its ids are held by one task.
+    """
     encoder = _encoder(vocabulary, add_bos, add_eos)
     return map_texts(docs, text_col, lambda t: {"ids": encoder(t)}, "ids array<int>", CHUNK_BYTES)
 
@@ -93,7 +97,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> Dat
     """Add ``decoded``, the text of each list of ids.
 
     Control ids and nulls give no text, and each byte that is not valid UTF-8 gives U+FFFD. An id
-    outside the vocabulary fails the job.
+    outside the vocabulary fails the job. Every row stays, and a column ``decoded`` is replaced.
     """
     ids = F.coalesce(F.array_compact(quote(ids_col)), F.array()).cast("array<int>")
     decoder = _decoder(vocabulary)

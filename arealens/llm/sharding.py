@@ -54,7 +54,8 @@ def shard_records(
     The newest map in ``map_folder`` is used, and with it its number of slots. If there is none, or
     it is off balance by more than ``tolerance``, the next version is stored first. A size is the
     UTF-8 bytes of the text, none if null, plus 16. Rows with equal keys, null included, share a
-    slot, and each has its own position.
+    slot, and each has its own position. Equal texts under different keys may part, and a long text
+    is never cut. Columns of those five names are replaced. No rows still store an even map.
     """
     spark = docs.sparkSession
     known = load_map(spark, map_folder)

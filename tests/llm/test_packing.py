@@ -63,6 +63,23 @@ def test_patterns_hold_every_length_exactly(histogram):
     assert placed == histogram and len(patterns) <= 2 * len(histogram)
 
 
+@settings(deadline=None)
+@given(st.dictionaries(st.integers(1, 32), st.integers(1, 20)))
+def test_patterns_fill_sequences_as_placing_single_pieces_does(histogram):
+    used = []
+    for length, left in sorted(histogram.items(), reverse=True):
+        while left and used and min(used) + length <= 32:
+            used[used.index(min(used))] += length
+            left -= 1
+        while copies := min(left, 32 // length):
+            used.append(copies * length)
+            left -= copies
+    planned = Counter()
+    for pattern in packing.shortest_pack_first(histogram, 32):
+        planned[sum(length * copies for length, copies in pattern.contents)] += pattern.sequences
+    assert planned == Counter(used)
+
+
 def test_the_shortest_pack_is_filled_first():
     patterns = packing.shortest_pack_first({7: 1, 6: 1, 3: 1}, 10)
     assert {pattern.contents for pattern in patterns} == {((7, 1),), ((6, 1), (3, 1))}

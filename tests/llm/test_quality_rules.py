@@ -18,7 +18,7 @@ from arealens.llm.quality_rules import (
 )
 from arealens.sources.tables import read_table
 from tests.comparing import assert_same_rows, to_pandas, values
-from tests.llm.corpus import ODD_TEXTS, prose, texts_of, words_of
+from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, prose, texts_of, words_of
 
 FEATURES = NgramFeatures(bits=4)
 TRUSTING = NgramModel(FEATURES, LinearModel(np.zeros(FEATURES.width), 3.0))
@@ -50,6 +50,11 @@ def test_counts_of_odd_and_repeated_rows(documents, clashing):
     assert result.kept.tolist() == kept * 2
 
 
+def test_a_text_of_several_chunks_is_counted_whole(documents):
+    result = to_pandas(apply_quality_rules(documents([LONG_TEXT]), TRUSTING))
+    assert result[list(counts(""))].to_dict("records") == [counts(LONG_TEXT)]
+
+
 def test_features_of_a_text_do_not_depend_on_its_neighbours():
     strings, weights = ["ab ab", "", "a", "ab cd é😀 cd"], np.sin(np.arange(FEATURES.width))
     alone = [FEATURES.of(texts_of([text])).dot(weights)[0] for text in strings]

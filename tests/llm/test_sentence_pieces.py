@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from arealens.llm import queries, sentence_pieces
 from arealens.llm.segments import tokenizer_file
 from tests.comparing import tuples, values
-from tests.llm.corpus import ODD_TEXTS
+from tests.llm.corpus import LONG_TEXT, ODD_TEXTS
 
 MODEL_FILE = "piece_bpe_32k.model"
 
@@ -47,6 +47,7 @@ def test_odd_rows_tied_scores_and_glued_pieces(documents, clashing, library, voc
     glued = ["".join(random.choice(pieces, 40)) for _ in range(500)]
     spaces = [f"{' ' * count}a{' ' * count}" for count in range(70)]
     texts = [*ODD_TEXTS * 2, *glued, *spaces, "▁a ▁▁", "<s>x</s><unk><0x41>", " " * 5_000]
+    texts.append(LONG_TEXT)
     docs = clashing(documents(texts, [None] * len(texts)))
     encoded = sentence_pieces.encode(docs, vocabulary, add_bos=True, add_eos=True)
     result = sentence_pieces.decode(encoded, vocabulary).toArrow()

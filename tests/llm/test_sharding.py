@@ -37,6 +37,15 @@ def test_an_edit_restores_the_balance_and_moves_little(n_shards):
     assert sizes[np.not_equal(first.shards, second.shards)].sum() < 0.035 * sizes.sum()
 
 
+def test_the_first_map_gives_each_slot_to_the_lightest_shard_largest_first():
+    sizes = np.random.default_rng(1).integers(1, 50, 300)
+    totals, expected = np.zeros(7), np.empty(300, int)
+    for slot in np.argsort(-sizes, kind="stable"):
+        expected[slot] = totals.argmin()
+        totals[expected[slot]] += sizes[slot]
+    assert rebalance(None, loads_of(sizes), 7).shards == tuple(expected)
+
+
 def test_a_giant_slot_gets_a_shard_to_itself():
     shards = rebalance(None, loads_of(np.array([10**9, *[5] * 99])), 4).shards
     assert sorted(np.bincount(shards)) == [1, 33, 33, 33]
