@@ -16,7 +16,7 @@ from arealens.functions.labels import stars
 from arealens.functions.numeric import variance_sql
 from arealens.functions.sql import quote
 from arealens.operators.reshape import melt_numbered, name_columns
-from arealens.runtime.lookups import attach, materialize
+from arealens.runtime.lookups import attach, materialize, size_of
 
 # Pairwise tests compare categories. More labels than this means the column is not one.
 MAX_LABELS = 1_000
@@ -126,12 +126,17 @@ def bonferroni(tests: DataFrame, family: Sequence[str]) -> DataFrame:
 
 
 def group_pairs(moments: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each unordered pair of labels of :func:`group_moments`, as structs ``a`` before ``b``."""
-    labels = "sort_array(collect_list(struct(label, n, mean, squares)))"
-    refusal = f"raise_error('Pairwise tests need a category of at most {MAX_LABELS} labels.')"
+    """Each unordered pair of labels of :func:`group_moments`, as structs ``a`` before ``b``.
+
+    A group with more than ``MAX_LABELS`` raises ValueError before any task gathers them.
+    """
+    moments = materialize(moments)
+    crowded = moments.groupBy(*by).agg(F.count("*").alias("_n")).where(f"_n > {MAX_LABELS}")
+    if size_of(moments).rows > MAX_LABELS and not crowded.isEmpty():
+        raise ValueError(f"Pairwise tests need a category of at most {MAX_LABELS} labels.")
     return (
         moments.groupBy(*by)
-        .agg(F.expr(f"IF(count(*) <= {MAX_LABELS}, {labels}, {refusal}) AS labels"))
+        .agg(F.expr("sort_array(collect_list(struct(label, n, mean, squares))) AS labels"))
         .selectExpr("*", "posexplode(labels) AS (place, a)")
         .selectExpr(*by, "a", "explode(slice(labels, place + 2, size(labels))) AS b")
     )

@@ -42,10 +42,10 @@ def test_skipped_pairs_count_towards_the_adjustment(twelve):
 
 
 def test_pairs_of_an_identifier_are_refused(spark):
-    with pytest.raises(Exception, match="at most 1000 labels"):
-        hypothesis.pairwise_student(
-            spark.range(1_001).selectExpr("id", "id AS y"), "id", "y"
-        ).collect()
+    rows = spark.range(1_001).selectExpr("id", "id AS y", "id DIV 2 AS g")
+    with pytest.raises(ValueError, match="at most 1000 labels"):
+        hypothesis.pairwise_student(rows, "id", "y")
+    assert hypothesis.pairwise_student(rows, "id", "y", ["g"]).count() == 500
 
 
 def test_least_squares(twelve):
