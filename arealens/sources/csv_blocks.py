@@ -3,6 +3,9 @@
 A block is a small CSV file of its own: ``content`` starts with the file's header, and
 ``records_before`` counts the data records of the earlier blocks. A line may end inside a quoted
 cell, so a cut is only made where the text before it shows that a record begins.
+
+A quote that is never closed makes the rest of its file one record. Before a task would have to
+hold more than ``MAX_RECORD_CHARACTERS`` of one record, the job fails and says where that begins.
 """
 
 from __future__ import annotations
@@ -19,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealens.functions.sql import literal
-from arealens.runtime.lookups import attach, materialize
+from arealens.runtime.lookups import attach, materialize, size_of
 from arealens.runtime.tasks import decode_files
 from arealens.sources.csv_text import PLAIN_RECORD, RECORD
 
 BLOCK_CHARACTERS = 1 << 20
+MAX_RECORD_CHARACTERS = 1 << 27
 BLOCK_SCHEMA = "content string, records_before bigint"
 
 _READING = "struct<head int, records bigint, ends_inside boolean>"
@@ -54,9 +58,12 @@ def read_lines(text: str, inside: bool) -> Reading:
 
 def stream_blocks(stream: TextIO, size: int = BLOCK_CHARACTERS) -> Iterator[dict]:
     """The blocks of a file that can only be read from its start. There is at least one."""
-    header, pending, inside, earlier, begun = "", "", False, 0, 0
+    header, pending, inside, earlier, begun, overhang = "", "", False, 0, 0, 0
     while text := stream.read(size) + stream.readline():
         head, records, inside = read_lines(text, inside)
+        if overhang + head > MAX_RECORD_CHARACTERS:
+            raise _runaway(begun - 1, "a CSV file")
+        overhang = 0 if records else overhang + head
         if records and begun > earlier:
             yield {"content": header + pending + text[:head], "records_before": max(earlier - 1, 0)}
             header = header or re.search(RECORD, pending + text[:head])[0] + "\n"
@@ -92,7 +99,10 @@ def read_blocks(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
         "make_valid_utf8(value) AS line",
     )
     chunks = materialize(lines.mapInArrow(_chunks, _CHUNK_SCHEMA))
-    chunks = attach(chunks, _chained(chunks), ["path", "place"])
+    chain = materialize(_chained(chunks))
+    if size_of(chunks).bytes > MAX_RECORD_CHARACTERS:
+        _require_bounded_records(chain)
+    chunks = attach(chunks, chain, ["path", "place"])
     tails = (
         chunks.where("head > 0")
         .groupBy("path", F.col("owner").alias("place"))
@@ -110,6 +120,22 @@ def read_blocks(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     )
 
 
+def _require_bounded_records(chain: DataFrame) -> None:
+    """Measure the cut-off ends of each record from the chain's figures, before any text moves."""
+    ends = chain.groupBy("path", "owner").agg(
+        F.sum("head").alias("overhang"), F.expr("min(earlier) - 1 AS record_no")
+    )
+    for end in ends.where(F.col("overhang") > MAX_RECORD_CHARACTERS).take(1):
+        raise _runaway(end.record_no, end.path)
+
+
+def _runaway(record_no: int, file: str) -> ValueError:
+    return ValueError(
+        f"Record {record_no} of {file} runs on for over {MAX_RECORD_CHARACTERS} characters; "
+        "it probably has a quote that is never closed."
+    )
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join each batch's lines of the same split into texts of bounded size, and read them."""
     reading = pa.struct({"head": pa.int32(), "records": pa.int64(), "ends_inside": pa.bool_()})

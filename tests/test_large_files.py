@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from arealens.operators.cleaning import CleaningSpec
-from arealens.sources import archives, csv_files, seekable, shapefiles
+from arealens.sources import archives, csv_blocks, csv_files, seekable, shapefiles
 from arealens.sources.csv_blocks import stream_blocks
 from arealens.sources.csv_text import split_records
 from tests.comparing import tuples, values
@@ -60,6 +60,23 @@ def test_a_csv_file_is_split_even_inside_quoted_cells(spark, tmp_path, request):
     assert rows.selectExpr("spark_partition_id()").distinct().count() > 5
 
 
+def test_an_unclosed_quote_is_reported_before_its_text_moves(spark, tmp_path, monkeypatch, request):
+    monkeypatch.setattr(csv_blocks, "MAX_RECORD_CHARACTERS", 5_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+    sound = "id,x\n" + ('1,"' + "a line\n" * 650 + '"\n') * 3
+    broken = sound + '4,"never closed\n' + "5,plain\n" * 1_000
+    (tmp_path / "sound.csv").write_text(sound)
+    (tmp_path / "broken.csv").write_text(broken)
+
+    assert len(list(stream_blocks(io.StringIO(sound), 100))) == 3
+    with pytest.raises(ValueError, match="Record 4 of a CSV file"):
+        list(stream_blocks(io.StringIO(broken), 100))
+    assert csv_blocks.read_blocks(spark, [f"{tmp_path}/sound.csv"]).count() == 3
+    with pytest.raises(ValueError, match="Record 4 of .*broken.csv"):
+        csv_blocks.read_blocks(spark, [str(tmp_path)])
+
+
 def test_plain_reads_split_files_with_quoted_line_breaks(spark, tmp_path, request):
     text = awkward_csv(600)
     (tmp_path / "a.csv").write_text(text, newline="")
