@@ -174,10 +174,11 @@ def _rare_shingle_buckets(members: DataFrame, sets: DataFrame, similarity: Fract
     owners = attach(sets, members.select("id", "size", "component").distinct(), ["id"])
     shingles = owners.selectExpr("explode(shingles) AS bucket", "id", "size", "component")
     figures = "min(component) < max(component) AS shared", "count(*) AS n", "min(size) AS smallest"
-    shared = shingles.groupBy("bucket").agg(*map(F.expr, figures)).where("shared")
+    shared = materialize(shingles.groupBy("bucket").agg(*map(F.expr, figures)).where("shared"))
+    loads = shared.selectExpr("bucket", "n AS _load")
     commonest_first = Window.partitionBy("id").orderBy(F.desc("n"), "bucket")
     return materialize(
-        shingles.join(shared, "bucket")
+        salted_join(shingles, shared, ["bucket"], loads, spread_by="hash(id)")
         .withColumn("reach", F.row_number().over(commonest_first))
         .where(_suffices("reach", "size + greatest(reach, smallest)", similarity))
         .select("bucket", "id", "size", "reach")
