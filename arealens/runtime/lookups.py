@@ -22,6 +22,10 @@ from arealens.runtime.storage import checkpointed
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
 
+# A computed table is read back in this many tasks a core, or in more if each gets so many bytes.
+TASKS_PER_CORE = 2
+MIN_TASK_BYTES = 1 << 20
+
 # A key that yields more joined rows than this is split into parts of about this size.
 ROWS_PER_TASK = 1_000_000
 # Any key after the heaviest so many holds less than this fraction of the work, and needs no split.
@@ -54,6 +58,8 @@ def materialize(summary: DataFrame) -> DataFrame:
     """Compute a table now, once, so that later steps do not repeat the scans behind it.
 
     The executors measure it while they write it to the shared folder, where it outlives them.
+    A small table is read back in few tasks, however many shuffle partitions it came from, so its
+    partitioning is not kept.
     """
     if summary in _sizes:
         return summary
@@ -63,7 +69,9 @@ def materialize(summary: DataFrame) -> DataFrame:
     table = checkpointed(measured)
     # An Observation would wait for a listener event, which a busy application may drop.
     figures = measured._jdf.queryExecution().observedMetrics().apply("size")
-    _sizes[table] = Size(figures.getLong(0), figures.getLong(1))
+    size = Size(figures.getLong(0), figures.getLong(1))
+    table = _in_few_tasks(table, size)
+    _sizes[table] = size
     return table
 
 
@@ -216,6 +224,13 @@ def bucketed_join(
     return joined.drop("_load", SLOT)
 
 
+def _in_few_tasks(checkpoint: DataFrame, size: Size) -> DataFrame:
+    cores = checkpoint.sparkSession.sparkContext.defaultParallelism
+    tasks = max(TASKS_PER_CORE * cores, size.bytes // MIN_TASK_BYTES)
+    written = checkpoint._jdf.queryExecution().logical().rdd().getNumPartitions()
+    return checkpoint.coalesce(tasks) if tasks < written else checkpoint
+
+
 def _width(value: str, kind: T.DataType) -> str | None:
     """An expression for the bytes that a value takes beyond its eight-byte slot, if any."""
     if isinstance(kind, T.StringType | T.BinaryType):

@@ -27,6 +27,16 @@ def test_a_null_key_is_a_group(frame):
     assert tuples(lookups.attach(rows, figures, ["g"])) == [(None, 2, 5), ("a", 1, 4)]
 
 
+def test_a_table_is_read_back_in_as_many_tasks_as_its_size_needs(spark, monkeypatch):
+    few = lookups.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    rows = spark.range(1_000, numPartitions=2 * few)
+    small = lookups.materialize(rows)
+    assert small.rdd.getNumPartitions() == few and tuples(small) == tuples(rows)
+    assert lookups.size_of(small).rows == 1_000 and lookups.materialize(small) is small
+    monkeypatch.setattr(lookups, "MIN_TASK_BYTES", 1)
+    assert lookups.materialize(rows).rdd.getNumPartitions() == 2 * few
+
+
 def test_an_absent_overall_figure(frame):
     rows, nothing = frame(x=[1]), frame(y=[4]).where("y > 9")
     assert tuples(lookups.attach(rows, nothing, [])) == []
