@@ -19,6 +19,7 @@ COMMIT_MARKER = "_COMMITTED"
 
 # A table's folder holds part files, partition folders and hidden markers.
 _TABLE_ENTRY = re.compile(r"part-|[^=]+=|[._]")
+_MAX_ESTIMATE = 1 << 256
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -77,7 +78,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     folder, context = shared_folder(df.sparkSession), df.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
-    return df.checkpoint()
+    return _with_bounded_estimate(df.checkpoint())
 
 
 def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
@@ -158,6 +159,19 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{COMMIT_MARKER}")
 
 
+def _with_bounded_estimate(table: DataFrame) -> DataFrame:
+    """Let a checkpoint forget a size estimate that has lost all meaning.
+
+    A checkpoint inherits the estimate of its plan, and joins multiply estimates. In a loop their
+    digits grow exponentially, until planning a pass takes far longer than running it.
+    """
+    plan, spark = table._jdf.queryExecution().logical(), table.sparkSession
+    if int(str(plan.stats().sizeInBytes())) <= _MAX_ESTIMATE:
+        return table
+    bare = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), table._jdf.schema(), False)
+    return DataFrame(bare, spark)
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -37,6 +37,14 @@ def test_a_table_is_read_back_in_as_many_tasks_as_its_size_needs(spark, monkeypa
     assert lookups.materialize(rows).rdd.getNumPartitions() == 2 * few
 
 
+def test_size_estimates_stay_bounded_in_a_loop_of_joins(frame):
+    state = frame(g=[1, 2])
+    for _ in range(5):
+        state = lookups.materialize(state.join(state, "g").join(state, "g"))
+        assert state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= 1 << 256
+    assert tuples(state) == [(1,), (2,)]
+
+
 def test_an_absent_overall_figure(frame):
     rows, nothing = frame(x=[1]), frame(y=[4]).where("y > 9")
     assert tuples(lookups.attach(rows, nothing, [])) == []
