@@ -36,9 +36,9 @@ def peak(run: str, window: int) -> float:
     )
 
 
-def spans_of(text: str | None) -> list[tuple[str, int, int]]:
+def spans_of(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     spans = {
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, shortest) in BASE.items()
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest
@@ -111,7 +111,7 @@ def test_no_documents(documents):
 def test_query_needs_no_python_and_no_shuffle(spark, small_dir, given_texts, capsys):
     expected = []
     for doc_id, text in sorted(given_texts.items()):
-        entries = [":".join(map(str, span)) for span in spans_of(text)]
+        entries = [":".join(map(str, span)) for span in spans_of(text, whole_matches=True)]
         base = ",".join(entry for entry in entries if not entry.startswith("entropy"))
         counts = (base.count(kind) for kind in BASE)
         expected.append((doc_id, *counts, sha256(base.encode()).hexdigest(), ",".join(entries)))
@@ -119,3 +119,18 @@ def test_query_needs_no_python_and_no_shuffle(spark, small_dir, given_texts, cap
     assert sorted(map(tuple, result.collect())) == expected
     result.explain()
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
+
+
+def test_query_places_an_assignment_from_its_name_on(spark, documents, tmp_path):
+    expected = {
+        f'é😀 Token = "{"0a" * 8}"': "assign:3:28,hex:12:28",
+        f"token=short api_key: AKIA{'Q' * 14}": "assign:12:39,access:21:39",
+        f"{'0' * 15}apikey={'x' * 12}": "hex:0:16,assign:15:34",
+        f"password = {'x' * 11}": "",
+    }
+    documents(list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    assert [row[1:] for row in rows] == [
+        (*map(spans.count, BASE), sha256(spans.encode()).hexdigest(), spans)
+        for spans in expected.values()
+    ]
