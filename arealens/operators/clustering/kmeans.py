@@ -2,30 +2,34 @@
 
 MLlib fits one model at a time, with a pass over the rows for each of dozens of steps. Here the
 search for good centres runs on each group's grid cells. Lloyd's steps over all rows then finish
-the job, which usually takes two passes.
+the job. They read the points from blocks that are packed once, and Spark merges the blocks' sums.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealens.functions.sql import array, quote
 from arealens.operators.cleaning import complete_numbers, is_complete_sql
+from arealens.operators.clustering.blocks import pack_points, read_points
 from arealens.operators.clustering.grid import grid_cells, grid_widths
 from arealens.operators.clustering.seeding import SEED_SCHEMA, seed_centres
 from arealens.runtime.expressions import computed_once
 from arealens.runtime.iteration import ConvergenceError, until_converged
 from arealens.runtime.lookups import attach, materialize
-from arealens.runtime.tasks import solve_groups
+from arealens.runtime.tasks import decode_files, solve_groups
 
 DEFAULT_SEED = 42
 
 _N_POINTS = "aggregate(sizes, 0L, (total, size) -> total + size)"
+_SUMS_SCHEMA = """k int, _id int, _size bigint, _sums array<double>, _moved bigint,
+    _distances double, _squares double, _outpost struct<square: double, point: array<double>>"""
 
 
 @dataclass(frozen=True)
@@ -81,9 +85,10 @@ def kmeans(
         "0D AS distortion",
         "0D AS inertia",
     )
+    blocks = materialize(pack_points(points, features, by))
 
     def step(state: DataFrame, _: int) -> DataFrame:
-        return _lloyd_step(points, state, features, by, max_k, tolerance)
+        return _lloyd_step(blocks, state, len(features), by, tolerance)
 
     table = materialize(until_converged(step, state, [*by, "k"], max_passes))
     if short := table.where("size(sizes) < k").select(*by, "k").take(1):
@@ -133,21 +138,20 @@ def elbow(model: KMeansModel) -> DataFrame:
 
 
 def _lloyd_step(
-    points: DataFrame,
-    state: DataFrame,
-    features: Sequence[str],
-    by: Sequence[str],
-    max_k: int,
-    tolerance: float,
+    blocks: DataFrame, state: DataFrame, n_features: int, by: Sequence[str], tolerance: float
 ) -> DataFrame:
     """Move the centres of ``state`` to its means, unless few points would change cluster."""
     keys = [*by, "k"]
-    state = materialize(state.selectExpr("*", *_flat(features, max_k)))
+    figures = [name for name in state.columns if name not in keys]
+    listed = F.collect_list(F.struct("k", *figures)).alias("_fits")
+    fits = materialize(state.groupBy(*by).agg(listed))
     # A cluster that lost all its points starts again from the point farthest from any centre.
     outposts = "filter(sort_array(clusters.outpost, false), o -> o.square > 1e-24).point"
     shift = "array_max(zip_with(flatten(means), flatten(next_means), (a, b) -> abs(a - b)))"
     return (
-        attach(_clusters_around_means(points, state, features, by, max_k), state, keys)
+        attach(_clusters_around_means(blocks, fits, n_features, by), fits, by)
+        .selectExpr("* EXCEPT (_fits)", "filter(_fits, fit -> fit.k = k)[0] AS _fit")
+        .select("*", *(f"_fit.{name}" for name in figures))
         .selectExpr(
             "*",
             f"size(sizes) = k AND moved <= {tolerance}D AS settled",
@@ -166,28 +170,21 @@ def _lloyd_step(
 
 
 def _clusters_around_means(
-    points: DataFrame, state: DataFrame, features: Sequence[str], by: Sequence[str], max_k: int
+    blocks: DataFrame, fits: DataFrame, n_features: int, by: Sequence[str]
 ) -> DataFrame:
     """One pass over the points: the ``clusters`` that the means give, and the share ``moved``."""
-    keys = [*by, "k"]
-    rows = attach(points, state, by)
-    for centres in ("_centers", "_means"):
-        rows = _with_nearest(rows, centres, features, max_k)
+    keys, rows = [*by, "k"], attach(blocks, fits, by)
     cluster = f"""named_struct(
-        'id', _means_nearest,
-        'size', count(*),
-        'mean', {array(f"sum({quote(name)}) / count(*)" for name in features)},
-        'outpost', named_struct(
-            'square', max(_means_square),
-            'point', {array(f"max_by({quote(name)}, _means_square)" for name in features)}))"""
+        'id', _id,
+        'size', sum(_size),
+        'mean', {array(f"sum(_sums[{i}]) / sum(_size)" for i in range(n_features))},
+        'outpost', max(_outpost))"""
     return (
-        computed_once(rows, "_centers_nearest", "_means_nearest", "_means_square")
-        .groupBy(*keys, "_means_nearest")
+        decode_files(rows, ["_points", "_fits"], partial(_block_sums, n_features), _SUMS_SCHEMA)
+        .groupBy(*keys, "_id")
         .agg(
             F.expr(f"{cluster} AS cluster"),
-            F.expr("count_if(_means_nearest != _centers_nearest) AS moved"),
-            F.expr("sum(sqrt(_means_square)) AS distances"),
-            F.expr("sum(_means_square) AS squares"),
+            *(F.expr(f"sum(_{x}) AS {x}") for x in ("moved", "distances", "squares")),
         )
         .groupBy(*keys)
         .agg(
@@ -199,6 +196,42 @@ def _clusters_around_means(
     )
 
 
+def _block_sums(n_features: int, block: bytes, fits: list[dict]) -> Iterator[dict]:
+    """What the points of one block add to each cluster, for every ``k`` of their group."""
+    axes = np.ascontiguousarray(read_points(block, n_features).T)
+    for fit in fits:
+        for sums in _cluster_sums(axes, fit["centers"], fit["means"]):
+            yield {"k": fit["k"]} | sums
+
+
+def _cluster_sums(axes: np.ndarray, centres: list, means: list) -> Iterator[dict]:
+    nearest, least = _nearest(axes, means)
+    moved = nearest != (_nearest(axes, centres)[0] if centres else 0)
+    for cluster in np.flatnonzero(np.bincount(nearest)):
+        rows = np.flatnonzero(nearest == cluster)
+        members, squares = axes.take(rows, axis=1), least[rows]
+        farthest = members[:, squares == squares.max()]
+        outpost = farthest[:, np.lexsort(farthest[::-1])[-1]]
+        yield {
+            "_id": cluster,
+            "_size": len(rows),
+            "_sums": members.sum(axis=1).tolist(),
+            "_moved": np.count_nonzero(moved[rows]),
+            "_distances": np.sqrt(squares).sum(),
+            "_squares": squares.sum(),
+            "_outpost": {"square": squares.max(), "point": outpost.tolist()},
+        }
+
+
+def _nearest(axes: np.ndarray, centres: list) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's centre, as :func:`_with_nearest` chooses it, and its squared distance."""
+    squares = np.zeros((len(centres), axes.shape[1]))
+    for total, centre in zip(squares, centres):
+        for axis, place in zip(axes, centre):
+            total += (axis - place) ** 2
+    return squares.astype(np.float32).argmin(axis=0), squares.min(axis=0)
+
+
 def _flat(features: Sequence[str], max_k: int) -> list[str]:
     """Centres and means as flat arrays, filled up to ``max_k`` with places nearest to no point."""
     return [
@@ -217,7 +250,7 @@ def _squared_distance(centres: str, cluster: int | str, features: Sequence[str])
 
 
 def _with_nearest(rows: DataFrame, centres: str, features: Sequence[str], max_k: int) -> DataFrame:
-    """Add ``<centres>_nearest`` and the squared distance to that centre, ``<centres>_square``.
+    """Add ``<centres>_nearest``, the number of the nearest centre.
 
     Distances are compared in single precision, so rounding noise never decides a tie. Each is
     written twice, which makes Spark compile it once, into a small method of its own.
@@ -225,6 +258,4 @@ def _with_nearest(rows: DataFrame, centres: str, features: Sequence[str], max_k:
     squares = [_squared_distance(centres, cluster, features) for cluster in range(max_k)]
     least = f"least({', '.join(squares)}, NULL)"
     place = f"array_position({array(f'float({square})' for square in squares)}, float({least}))"
-    return rows.selectExpr(
-        "*", f"int({place}) - 1 AS {centres}_nearest", f"{least} AS {centres}_square"
-    )
+    return rows.selectExpr("*", f"int({place}) - 1 AS {centres}_nearest")

@@ -14,6 +14,7 @@ from arealens.operators.scaling import zscore
 from arealens.runtime.iteration import ConvergenceError
 from tests import brute_force
 from tests.comparing import to_pandas, tuples, values
+from tests.counting import passes_of
 
 RAW = list("abcde")
 SCORES = [f"{name}_std" for name in RAW]
@@ -115,3 +116,9 @@ def test_unconverged_clusters_are_an_error(frame, clouds, monkeypatch):
     monkeypatch.setattr(grid, "MIN_CELLS", 1)
     with pytest.raises(ConvergenceError, match="'g': 'blobs'"):
         clustering.kmeans(frame(**clouds[:300]), RAW, 3, ["g"], max_passes=1)
+
+
+def test_the_input_is_read_three_times_however_many_steps_a_fit_takes(frame, clouds, monkeypatch):
+    monkeypatch.setattr(grid, "MIN_CELLS", 1)
+    rows = frame(**clouds[:300]).coalesce(2)
+    assert passes_of(lambda table: clustering.kmeans(table, RAW, 2, tolerance=0.1), rows) == 3
