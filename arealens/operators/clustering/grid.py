@@ -21,6 +21,9 @@ from arealens.runtime.lookups import attach, materialize
 # grows with the fourth root of their size, up to the maximum.
 MIN_CELLS = 8_192
 MAX_CELLS = 65_536
+# The fine grid has one allowance for every so many rows of a group, up to the maximum.
+ROWS_PER_ALLOWANCE = 16_384
+MAX_ALLOWANCES = 4
 
 # Width 0 gives each distinct point its own cell, and the last width puts all points in one.
 _WIDTHS = (0, 2**-20, 2**-13, 2**-9, 2**-6, 2**-4, 0.125, 0.25, 0.35, 0.5, 0.7, 1, 2, 4, 2_000)
@@ -31,6 +34,7 @@ def grid_widths(
 ) -> DataFrame:
     """For each group, the finest cell ``width`` that keeps it within ``finer`` allowances.
 
+    ``fine_width`` is that of the fine grid, which differs only for large groups.
     The occupied cells of each width are estimated from those whose hash is in the lowest 64th.
     """
     widths = array(f"{width!r}D" for width in _WIDTHS)
@@ -40,32 +44,45 @@ def grid_widths(
         .selectExpr(*by, "width", f"{_cell_sql(features)} AS cell")
     )
     allowance = f"least({MAX_CELLS}, {MIN_CELLS} * greatest(1, pow(max(n) / 2e4, 0.25D)))"
-    # Exact coordinates carry rounding noise, so their count must never be what tips the choice.
-    too_many = f"grid.cells * IF(grid.width = 0, 2, 1) > {finer} * {allowance}"
-    too_fine = f"array_max(filter(collect_list(struct(width, cells)), grid -> {too_many}).width)"
-    finest = f"array_min(filter({widths}, candidate -> candidate > coalesce({too_fine}, -1)))"
+    allowances = f"least({MAX_ALLOWANCES}, greatest(1, max(n) / {ROWS_PER_ALLOWANCE}))"
+
+    def finest(cells: str) -> str:
+        # Exact coordinates carry rounding noise, so their count must never be what tips the choice.
+        many = f"grid.cells * IF(grid.width = 0, 2, 1) > {cells}"
+        too_fine = f"array_max(filter(collect_list(struct(width, cells)), grid -> {many}).width)"
+        allowed = f"filter({widths}, candidate -> candidate > coalesce({too_fine}, -1))"
+        return f"coalesce(array_min({allowed}), {_WIDTHS[-1]})"
+
     return materialize(
         computed_once(hashed, "cell")
         .where(f"cell >>> 58 = 0 OR width = {_WIDTHS[-1]}")
         .groupBy(*by, "width")
         .agg(F.expr("count(*) AS n"), F.expr("64 * approx_count_distinct(cell, 0.1D) AS cells"))
         .groupBy(*by)
-        .agg(F.expr(f"coalesce({finest}, {_WIDTHS[-1]}) AS width"))
+        .agg(
+            F.expr(finest(f"{finer} * {allowance}")).alias("width"),
+            F.expr(finest(f"greatest({finer}, {allowances}) * {allowance}")).alias("fine_width"),
+        )
     )
 
 
 def grid_cells(
-    points: DataFrame, features: Sequence[str], keys: Sequence[str], widths: DataFrame
+    points: DataFrame,
+    features: Sequence[str],
+    keys: Sequence[str],
+    widths: DataFrame,
+    width: str = "width",
 ) -> DataFrame:
     """The occupied cells of each group of ``keys``, to be read with :func:`read_cells`."""
     # Plain sums keep the partial aggregates small, and are precise enough for z-scores.
     centroid = [f"sum({quote(name)}) / count(*)" for name in features]
     mean_square = f"sum({' + '.join(f'pow({quote(name)}, 2)' for name in features)}) / count(*)"
     variance = " - ".join([mean_square, *(f"pow({mean}, 2)" for mean in centroid)])
-    by = [key for key in widths.columns if key != "width"]
+    by = [key for key in widths.columns if key not in ("width", "fine_width")]
+    cell = f"{width} = 0 AS exact", f"{_cell_sql(features, width)} AS cell"
     return (
         attach(_companded(points.select(*keys, *features), features), widths, by)
-        .groupBy(*keys, F.expr("width = 0 AS exact"), F.expr(f"{_cell_sql(features)} AS cell"))
+        .groupBy(*keys, *map(F.expr, cell))
         .agg(
             F.expr("count(*) AS weight"),
             F.expr(f"greatest({variance}, 0) AS variance"),
@@ -99,7 +116,7 @@ def _companded(points: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def _cell_sql(features: Sequence[str]) -> str:
+def _cell_sql(features: Sequence[str], width: str = "width") -> str:
     exact = ", ".join(map(quote, features))
-    snapped = ", ".join(f"floor(_axis{i} / width + 0.5D)" for i in range(len(features)))
-    return f"IF(width = 0, xxhash64({exact}), xxhash64({snapped}))"
+    snapped = ", ".join(f"floor(_axis{i} / {width} + 0.5D)" for i in range(len(features)))
+    return f"IF({width} = 0, xxhash64({exact}), xxhash64({snapped}))"

@@ -16,8 +16,13 @@ import numpy as np
 # Neighbouring rows share one choice of parts. Opening fewer than MIN_OPENED would save nothing.
 BLOCK_ROWS = 256
 MIN_OPENED = 48
+# Choosing visits the whole tree, so in a large group more rows share a choice, up to the maximum.
+BLOCKS_PER_GROUP = 32
+MAX_BLOCK_ROWS = 4_096
 
 _AIM = 0.9
+# This many distances are taken at a time, which keeps them in the processor's cache.
+_TILE = 32_768
 _FIGURES = "parent", "label", "weight", "low", "high"
 
 
@@ -56,9 +61,9 @@ class PartTree:
 
     def __init__(self, parts: np.ndarray, n_features: int):
         parts = parts.reshape(-1, len(_FIGURES) + n_features)
-        self.parent, self.label = parts[:, :2].T.astype(np.int64)
-        self.weight, self.low, self.high = parts[:, 2 : len(_FIGURES)].T
-        self.centre = parts[:, len(_FIGURES) :]
+        self.parent, self.label = parts[:, :2].T.astype(np.int64, order="C")
+        self.weight, self.low, self.high = parts[:, 2 : len(_FIGURES)].T.copy()
+        self.centre = np.asfortranarray(parts[:, len(_FIGURES) :])
         self.roots = np.arange(self.label.max() + 1)
         self.sizes = self.weight[self.roots]
 
@@ -73,10 +78,12 @@ class PartTree:
         sums, spare, taken, bias = np.zeros(3), 0.0, 0, 1.0
         if len(self.sizes) == 1 or self.sizes[own] <= 1:
             return sums, taken
-        for rows in _blocks(points, np.arange(len(points))):
+        most = np.clip(self.sizes.sum() // BLOCKS_PER_GROUP, BLOCK_ROWS, MAX_BLOCK_ROWS)
+        for rows in _blocks(points, np.arange(len(points)), most):
             block, n = points[rows], copies[rows].sum()
-            order, gaps = self._opening_order(block, own)
-            taken += len(self.label) + len(block) * len(self.roots)
+            guides = block[:: -(-len(block) // BLOCK_ROWS)]
+            order, gaps = self._opening_order(guides, own)
+            taken += len(self.label) + len(guides) * len(self.roots)
             allowed, least = width + max(spare, 0) / n, MIN_OPENED
             while True:
                 opened = min(max(np.count_nonzero(gaps * bias > _AIM * allowed), least), len(order))
@@ -134,15 +141,20 @@ class PartTree:
         low, high, labels = self.low[parts], self.high[parts], self.label[parts]
         left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
         right = np.vstack([-2 * centres.T, np.ones(len(parts)), (centres**2).sum(axis=1) + low])
-        squares = np.abs(left @ right)
 
         shares = np.zeros((len(parts), len(self.sizes)))
         shares[np.arange(len(parts)), labels] = self.weight[parts] / self.sizes[labels]
         # Only the spread across the line from a point to a centroid lengthens the mean distance.
         along = np.minimum(high / block.shape[1] / (high - low + 1e-300), 1)[:, None]
-        lower = np.sqrt(squares) @ np.hstack([shares, shares * along])
-        squares += high - low
-        upper = np.sqrt(squares, out=squares) @ np.hstack([shares, shares * (1 - along)])
+        to_lower, to_upper = (np.hstack([shares, shares * part]) for part in (along, 1 - along))
+        lower, upper = np.empty((2, len(block), 2 * len(self.sizes)))
+        step, slack = max(_TILE // len(parts), 16), high - low
+        for start in range(0, len(block), step):
+            rows = slice(start, start + step)
+            squares = left[rows] @ right
+            lower[rows] = np.sqrt(np.abs(squares, out=squares)) @ to_lower
+            squares += slack
+            upper[rows] = np.sqrt(squares, out=squares) @ to_upper
         (lower, from_lower), (upper, from_upper) = np.hsplit(lower, 2), np.hsplit(upper, 2)
         return np.array([lower, from_lower + from_upper, upper])
 
@@ -175,11 +187,11 @@ def _describe(cells: np.ndarray, weights: np.ndarray, parts: np.ndarray) -> tupl
     return np.column_stack(figures), looseness, upper
 
 
-def _blocks(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
-    """Halve ``rows`` along their widest feature until each block is small."""
-    if len(rows) <= BLOCK_ROWS:
+def _blocks(points: np.ndarray, rows: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """Halve ``rows`` along their widest feature until no block has more than ``most``."""
+    if len(rows) <= most:
         yield rows
         return
     order = np.argpartition(points[rows, points[rows].var(axis=0).argmax()], len(rows) // 2)
     for half in np.array_split(rows[order], 2):
-        yield from _blocks(points, half)
+        yield from _blocks(points, half, most)

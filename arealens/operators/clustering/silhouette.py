@@ -2,8 +2,9 @@
 
 The definition compares every pair of points, and MLlib's shortcut squares the distances, which
 gives quite different numbers. Here one scan condenses each label to a tree of parts, and a second
-scores every row, where it lies, against as few parts as the bound allows (see ``part_trees``).
-Groups whose bracket stays too wide are scored again with finer trees.
+scores every row against as few parts as the bound allows (see ``part_trees``). Groups whose bracket
+stays too wide are scored again with finer trees. Large groups start with fine ones, because a tree
+costs far less than another pass over their rows.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from arealens.functions.sql import group_hash_sql, quote
 from arealens.operators.cleaning import complete_cases, complete_numbers
+from arealens.operators.clustering.blocks import pack_points, read_points
 from arealens.operators.clustering.grid import grid_cells, grid_widths, read_cells
 from arealens.operators.clustering.part_trees import PartTree, grow_tree
 from arealens.runtime.iteration import until_converged
@@ -27,9 +29,14 @@ from arealens.runtime.tasks import reduce_chunks, solve_groups, solve_pairs
 # Leaves per group in the first pass. Each further pass has this many times more leaves and cells.
 FIRST_PARTS = 1_024
 REFINEMENT = 4
+# A large group starts with FIRST_PARTS for every so many rows, but no more than once for each label.
+ROWS_PER_START = 4_096
+MAX_STARTS = 8
 # Trees of more bytes than this are not broadcast. They then meet their rows in slices of this size.
 MAX_SHARED_BYTES = 64 << 20
 ROWS_PER_SLICE = 65_536
+# A task deals a group's rows to one in so many of its slices, and to no more than so many.
+_FAN_OUT = 16
 
 _TREE_SCHEMA = "_slices int, _labels array<string>, _parts binary"
 _SUMS_SCHEMA = "n bigint, n_labels int, distances bigint, low double, estimate double, high double"
@@ -76,8 +83,8 @@ def silhouette_bounds(
         if number and by:
             rows = attach(points, unfinished.select(*by), by)
         grid = widths if widths and not number else grid_widths(rows, features, by, finer)
-        cells = grid_cells(rows, features, [*by, label], grid)
-        grow = partial(_grow, label, FIRST_PARTS * finer)
+        cells = grid_cells(rows, features, [*by, label], grid, "fine_width")
+        grow = partial(_grow, label, finer)
         trees = materialize(solve_groups(cells, by, grow, _TREE_SCHEMA, heavy=True))
         score = _score_in_place if size_of(trees).bytes <= MAX_SHARED_BYTES else _score_in_slices
         means = (f"sum({x}) / sum(n) AS {x}" for x in ("distances", "low", "estimate", "high"))
@@ -91,10 +98,12 @@ def silhouette_bounds(
     return until_converged(bracket, None, by, max_passes).drop("converged")
 
 
-def _grow(label: str, leaves: int, cells: pa.Table) -> Iterator[dict]:
+def _grow(label: str, finer: int, cells: pa.Table) -> Iterator[dict]:
     cells, centroids, weights = read_cells(cells, decimals=None)
     labels = cells[label].combine_chunks().dictionary_encode()
     variances, numbers = cells["variance"].to_numpy(), labels.indices.to_numpy()
+    start = min(weights.sum() // ROWS_PER_START + 1, len(labels.dictionary), MAX_STARTS)
+    leaves = FIRST_PARTS * max(int(start), finer)
     yield {
         "_slices": int(weights.sum() // ROWS_PER_SLICE) + 1,
         "_labels": labels.dictionary.to_pylist(),
@@ -131,27 +140,29 @@ def _score_in_slices(
     by: Sequence[str],
     width: float,
 ) -> DataFrame:
-    """Sums of scores for each slice of a group's rows, which meets a copy of the group's tree."""
+    """Sums of scores for each slice of a group's rows, which meets a copy of the group's tree.
 
-    def score(rows: pa.Table, trees: pa.Table) -> Iterator[dict]:
+    Rows travel in blocks, which stay large because each task deals its rows to few slices.
+    """
+
+    def score(blocks: pa.Table, trees: pa.Table) -> Iterator[dict]:
         (tree,) = trees.to_pylist()
-        points = np.column_stack([rows[name].to_numpy() for name in features])
-        labels, copies = rows[label].to_numpy(), rows["_copies"].to_numpy()
-        for name in set(labels):
-            yield _score(tree, points[labels == name], name, width, copies[labels == name])
-
-    distinct = rows.groupBy(*map(quote, rows.columns)).agg(F.count("*").alias("_copies"))
-    dealt = f"int(pmod(xxhash64({', '.join(map(quote, features))}), _slices)) AS _slice"
-    slices = attach(distinct, trees.select(*by, "_slices"), by).selectExpr("*", dealt)
+        labels, packed = blocks[label].to_numpy(), blocks["_points"].to_numpy()
+        for name in sorted(set(labels)):
+            points = read_points(b"".join(packed[labels == name]), len(features))
+            yield _score(tree, points, name, width)
+
+    lanes = f"least(_slices div {_FAN_OUT} + 1, {_FAN_OUT})"
+    lane = f"pmod(xxhash64({', '.join(map(quote, features))}), {lanes})"
+    dealt = f"int(pmod(spark_partition_id() * {lanes} + {lane}, _slices)) AS _slice"
+    rows = attach(rows, trees.select(*by, "_slices"), by).selectExpr("*", dealt)
+    slices = pack_points(rows, features, [*by, "_slice", label])
     copies = trees.selectExpr("*", "explode(sequence(0, _slices - 1)) AS _slice")
     return solve_pairs(slices, copies, [*by, "_slice"], score, _SUMS_SCHEMA)
 
 
-def _score(
-    tree: dict, points: np.ndarray, label: str, width: float, copies: np.ndarray | None = None
-) -> dict:
-    copies = np.ones(len(points), np.int64) if copies is None else copies
+def _score(tree: dict, points: np.ndarray, label: str, width: float) -> dict:
     parts, labels = PartTree(np.frombuffer(tree["_parts"]), points.shape[1]), tree["_labels"]
-    sums, distances = parts.score(points, copies, labels.index(label), width)
-    figures = {"n": copies.sum(), "n_labels": len(labels), "distances": distances}
+    sums, distances = parts.score(points, np.ones(len(points)), labels.index(label), width)
+    figures = {"n": len(points), "n_labels": len(labels), "distances": distances}
     return figures | dict(zip(("low", "estimate", "high"), sums))

@@ -46,3 +46,16 @@ def test_rows_take_few_distances_wherever_they_meet_their_tree(frame, monkeypatc
     (bounds,) = module.silhouette_bounds(rows, list("abcde"), "label").collect()
     assert bounds.low <= brute_force.silhouette(points, labels) <= bounds.high <= bounds.low + 0.04
     assert bounds.n == 3_500 and bounds.distances < 600
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_large_group_of_touching_clusters_is_scored_in_one_pass(frame, monkeypatch, broadcast):
+    module = import_module(clustering.silhouette.__module__)
+    monkeypatch.setattr(module, "MAX_SHARED_BYTES", broadcast * module.MAX_SHARED_BYTES)
+    monkeypatch.setattr(module, "ROWS_PER_SLICE", 500)
+    points = np.random.default_rng(7).normal(size=(10_000, 5)) * [1, 1, 1, 0.7, 0.5]
+    labels = (points[:, :3] > 0) @ [1, 2, 4]
+    rows = frame(**dict(zip("abcde", points.T)), label=labels).coalesce(2)
+    (bounds,) = module.silhouette_bounds(rows, list("abcde"), "label", max_passes=1).collect()
+    assert bounds.low <= brute_force.silhouette(points, labels) <= bounds.high <= bounds.low + 0.04
+    assert bounds.n == 10_000
