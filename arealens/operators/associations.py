@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arealens.functions.numeric import equal_width_bin_sql, finite_sql
+from arealens.functions.numeric import finite_sql
 from arealens.functions.sql import array, literal, quote
 from arealens.operators.cleaning import columns_of_kind
 from arealens.operators.correlation import corr_matrix
@@ -16,6 +18,7 @@ from arealens.operators.hypothesis import group_moments, variance_components
 from arealens.operators.rank_correlation import spearman
 from arealens.operators.reshape import name_at_sql, union_tagged
 from arealens.runtime.lookups import attach, materialize
+from arealens.runtime.tasks import reduce_chunks
 
 # Text with more values than this is no category. Beside a category, a measure is cut into bins.
 MAX_CATEGORY_VALUES = 100
@@ -60,11 +63,10 @@ def associations(df: DataFrame, measures: Sequence[str], categories: Sequence[st
 def _varying_columns(df: DataFrame, ids: Sequence[str]) -> tuple[dict[str, tuple], list[str]]:
     """The extremes of the measures that vary, and the text columns that are categories."""
     numbers, texts = (columns_of_kind(df, kind, exclude=ids) for kind in ("number", "text"))
-    extents, estimates, _ = df.selectExpr(
-        array(f"array(min({finite_sql(col)}), max({finite_sql(col)}))" for col in numbers),
-        array(f"approx_count_distinct({quote(col)})" for col in texts),
-        "count(*)",
-    ).first()
+    ends = array(f"array(min({finite_sql(col)}), max({finite_sql(col)}))" for col in numbers)
+    sketches = array(f"approx_count_distinct({quote(col)})" for col in texts)
+    # In one aggregate, the sketches would keep Spark from compiling the search for the extremes.
+    extents, estimates = (df.selectExpr(each, "count(*)").first()[0] for each in (ends, sketches))
     # A sketch never doubles so small a count, and it spares counting free text exactly.
     texts = [col for col, estimate in zip(texts, estimates) if estimate <= 2 * MAX_CATEGORY_VALUES]
     exact = array(f"count(DISTINCT {quote(col)})" for col in texts)
@@ -79,19 +81,16 @@ def _corrected_cramers_v(
     df: DataFrame, categories: Sequence[str], extents: Mapping[str, tuple]
 ) -> DataFrame:
     """Each category against the later ones and all measures, from one scan. Tables are small."""
-    labels = [f"IF({quote(col)} IS NULL, NULL, xxhash64({quote(col)}))" for col in categories]
-    bins = [
-        f"IF({finite_sql(col)} IS NULL, NULL, "
-        f"{equal_width_bin_sql(f'double({quote(col)})', f'{low!r}D', f'{high!r}D', MEASURE_BINS)})"
-        for col, (low, high) in extents.items()
-    ]
+    # A double holds 53 bits of a hash exactly.
+    labels = [f"IF({col} IS NULL, NULL, xxhash64({col}) >>> 11)" for col in map(quote, categories)]
+    columns = enumerate([*labels, *map(quote, extents)])
+    values = df.selectExpr(*(f"{value} AS _value{place}" for place, value in columns))
+    count = partial(_cross_tables, len(categories), list(extents.values()))
+    schema = "i int, j int, x double, y double, rows bigint"
     cells = (
-        df.selectExpr(f"explode(array({array([*labels, *bins])})) AS levels")
-        .selectExpr("levels", f"posexplode(slice(levels, 1, {len(labels)})) AS (i, x)")
-        .selectExpr("i", "x", "posexplode(levels) AS (j, y)")
-        .where("i < j")
+        reduce_chunks(values, (), values.columns, count, schema)
         .groupBy("i", "j", "x", "y")
-        .agg(F.expr("count_if(x IS NOT NULL AND y IS NOT NULL) AS rows"))
+        .agg(F.sum("rows").alias("rows"))
     )
     shares = {
         f"of_{side}": F.try_divide("rows", F.sum("rows").over(Window.partitionBy("i", "j", side)))
@@ -115,6 +114,29 @@ def _corrected_cramers_v(
     )
 
 
+def _cross_tables(
+    n_categories: int, extents: Sequence[tuple], values: np.ndarray
+) -> dict[str, np.ndarray]:
+    """Count a chunk's rows by the levels ``x`` and ``y`` of each category ``i`` and later column
+    ``j``. The level of a gap is NaN, and its cells count no rows.
+    """
+    columns = list(values.T[:n_categories])
+    for measure, (low, high) in zip(values.T[n_categories:], extents):
+        bins = np.floor(np.fmax(MEASURE_BINS * (measure - low) / (high - low), 0))
+        columns.append(np.where(np.isnan(measure), np.nan, bins.clip(max=MEASURE_BINS - 1)))
+    levels = [np.unique(column) for column in columns]
+    codes = [known.searchsorted(column) for known, column in zip(levels, columns)]
+
+    cells = [np.empty((5, 0))]
+    for i in range(n_categories):
+        for j in range(i + 1, len(columns)):
+            counts = np.bincount(codes[i] * len(levels[j]) + codes[j])
+            (used,) = counts.nonzero()
+            x, y = levels[i][used // len(levels[j])], levels[j][used % len(levels[j])]
+            cells.append(np.broadcast_arrays(i, j, x, y, counts[used] * ~np.isnan(x + y)))
+    return dict(zip(("i", "j", "x", "y", "rows"), np.hstack(cells)))
+
+
 def _correlation_ratios(
     df: DataFrame, measures: Sequence[str], categories: Sequence[str]
 ) -> DataFrame:

@@ -41,19 +41,22 @@ def histogram(
     bins: int | None = None,
     by: Sequence[str] = (),
     known: DataFrame | None = None,
+    tallies: DataFrame | None = None,
 ) -> DataFrame:
     """Count each column in equal bins between its extremes, empty bins included.
 
     Gives ``column_name``, ``bin``, ``bin_low``, ``bin_high``, ``n_values`` and the column's
     ``mean``. Without ``bins`` their number follows from the quartiles, and the ``median`` is
-    given too. A constant column is widened by 0.5 to either side.
+    given too. A constant column is widened by 0.5 to either side. ``tallies``, as for
+    ``summaries.quartiles``, spare the scans of ``df``.
     """
-    keys = [*by, "_column"]
-    values = melt_numbered(df, by, cols).where("value IS NOT NULL")
-    extent = ["count(*) AS n", "min(value) AS _low", "max(value) AS _high", "avg(value) AS mean"]
+    keys, weight = [*by, "_column"], "n_rows" if tallies else "1"
+    values = tallies or melt_numbered(df, by, cols).where("value IS NOT NULL")
+    mean = f"sum(value * {weight}) / sum({weight}) AS mean"
+    extent = [f"sum({weight}) AS n", "min(value) AS _low", "max(value) AS _high", mean]
     layout = values.groupBy(*keys).agg(*map(F.expr, extent))
     if bins is None:
-        layout = join_groups(layout, known or quartiles(df, cols, by), keys)
+        layout = join_groups(layout, known or quartiles(df, cols, by, tallies=tallies), keys)
     margin = "IF(_low = _high, 0.5D, 0D)"
     layout = materialize(
         layout.selectExpr(
@@ -66,7 +69,7 @@ def histogram(
     counts = (
         attach(values, layout, keys)
         .groupBy(*keys, F.expr(f"{equal_width_bin_sql('value', '_low', '_high', '_bins')} AS bin"))
-        .agg(F.count("*").alias("_count"))
+        .agg(F.expr(f"sum({weight}) AS _count"))
     )
     every_bin = layout.selectExpr("*", "explode(sequence(1, _bins)) AS bin")
     counted = join_groups(every_bin, counts, [*keys, "bin"], "left").selectExpr(
@@ -239,17 +242,29 @@ def pair_grid(
     axes = extremes.selectExpr(
         "*", *(f"IF(_low{i} < _high{i}, _high{i} - _low{i}, 1) AS _span{i}" for i in places)
     )
-    positions = attach(df, axes, by).selectExpr(
-        *by, *(
-            f"try_divide({bins} * (double({quote(cols[i])}) - _low{i}), _span{i}) AS _at{i}"
-            for i in places
-        )
-    )
     count = partial(_count_cells, pairs, bins)
     schema = "i int, j int, bin_x int, bin_y int, n_rows bigint"
+    if by:
+        positions = attach(df, axes, by).selectExpr(
+            *by, *(
+                f"try_divide({bins} * (double({quote(cols[i])}) - _low{i}), _span{i}) AS _at{i}"
+                for i in places
+            )
+        )
+        counts = reduce_chunks(positions, by, [f"_at{i}" for i in places], count, schema)
+    else:
+        # With the same axes for all rows, a whole chunk is placed at once.
+        ends = axes.first()
+        lows, spans = (np.array([ends[f"_{x}{i}"] for i in places]) for x in ("low", "span"))
+
+        def place_and_count(values: np.ndarray) -> dict[str, np.ndarray]:
+            positions = bins * (values - lows) / spans
+            positions[np.isinf(positions)] = np.nan
+            return count(positions)
+
+        counts = reduce_chunks(df, by, cols, place_and_count, schema)
     return (
-        reduce_chunks(positions, by, [f"_at{i}" for i in places], count, schema)
-        .groupBy(*by, "i", "j", "bin_x", "bin_y")
+        counts.groupBy(*by, "i", "j", "bin_x", "bin_y")
         .agg(F.sum("n_rows").alias("n_rows"))
         .selectExpr(
             *by,
@@ -295,7 +310,7 @@ def _count_cells(
 ) -> dict[str, np.ndarray]:
     """Count rows by cell from their positions along each axis. Gaps fall in a spare last bin."""
     size = bins + 1
-    places = np.nan_to_num(positions.T.clip(max=bins - 1), nan=bins).astype(np.intp)
+    places = [np.fmin(axis.clip(max=bins - 1), bins).astype(np.intp) for axis in positions.T]
     counts = [np.bincount(places[i] * size + places[j], minlength=size**2) for i, j in pairs]
     grids = np.reshape(counts, (-1, size, size))[:, :bins, :bins]
     pair, x, y = grids.nonzero()

@@ -7,35 +7,55 @@ Every test is arithmetic on those moments.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arealens.functions.distributions import f_tail, t_two_sided
 from arealens.functions.labels import stars
-from arealens.functions.numeric import variance_sql
-from arealens.functions.sql import quote
-from arealens.operators.reshape import melt_numbered, name_columns
+from arealens.functions.numeric import finite, variance_sql
+from arealens.functions.sql import array, quote
+from arealens.operators.reshape import doubles_sql, name_columns
 from arealens.runtime.lookups import attach, materialize, size_of
 
 # Pairwise tests compare categories. More labels than this means the column is not one.
 MAX_LABELS = 1_000
 TOO_FEW = "too few obs"
 
+# This many outcomes share one lookup of their label, in an aggregate that Spark still compiles.
+_OUTCOMES_PER_BAND = 6
+
 
 def group_moments(
     df: DataFrame, group: str, outcomes: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Per ``outcome`` and ``label``: ``n_rows``, ``n`` values, ``mean`` and centred ``squares``."""
+    bands = array(map(doubles_sql, batched(outcomes, _OUTCOMES_PER_BAND)))
+    values = [f"_value{i}" for i in range(min(len(outcomes), _OUTCOMES_PER_BAND) or 1)]
+    figures = array(
+        f"""named_struct(
+            'n', count({value}),
+            'mean', IF(min({value}) = max({value}), min({value}), avg({value})),
+            'squares', count({value}) * {variance_sql(value, ddof=0)})"""
+        for value in values
+    )
+    keys = list(map(quote, by))
     moments = (
-        melt_numbered(df.where(f"{quote(group)} IS NOT NULL"), [*by, group], outcomes)
-        .groupBy(*by, "_column", F.col(group).alias("label"))
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count(value) AS n"),
-            F.expr("IF(min(value) = max(value), min(value), avg(value)) AS mean"),
-            F.expr(f"count(value) * {variance_sql('value', ddof=0)} AS squares"),
+        df.where(f"{quote(group)} IS NOT NULL")
+        .selectExpr(
+            *keys,
+            f"{quote(group)} AS label",
+            f"posexplode(CAST({bands} AS ARRAY<ARRAY<DOUBLE>>)) AS (_band, _values)",
         )
+        .selectExpr("*", *(f"get(_values, {i}) AS {value}" for i, value in enumerate(values)))
+        .select(*keys, "label", "_band", *map(finite, values))
+        .groupBy(*keys, "label", "_band")
+        .agg(F.expr("count(*) AS n_rows"), F.expr(f"{figures} AS _figures"))
+        .selectExpr("*", "posexplode(_figures) AS (_place, _moments)")
+        .withColumn("_column", F.expr(f"_band * {_OUTCOMES_PER_BAND} + _place"))
+        .where(f"_column < {len(outcomes)}")
+        .select(*keys, "_column", "label", "n_rows", "_moments.*")
     )
     return name_columns(moments, outcomes, "outcome")
 

@@ -14,6 +14,7 @@ from arealens.operators.missingness import missing_corr, missing_summary
 from arealens.operators.profiling import describe_all, repeated_rows, value_frequencies
 from arealens.operators.ranking import top_k
 from arealens.operators.reshape import doubles_sql, name_at_sql, union_tagged
+from arealens.operators.summaries import quartiles
 from arealens.runtime.lookups import materialize
 from arealens.runtime.storage import stage
 from arealens.runtime.tasks import once
@@ -36,6 +37,8 @@ ALERTS = {
     "skewed": ("abs(skewness) > 20", "skewness"),
 }
 
+_NUMBER = "coalesce(number, try_cast(text AS DOUBLE))"
+
 
 def profile(
     df: DataFrame, ids: Sequence[str] = (), minimal: bool = False
@@ -49,13 +52,14 @@ def profile(
     """
     measures = columns_of_kind(df, "number", exclude=ids)
     frequencies = once(lambda: stage(value_frequencies(df)))
-    variables = once(lambda: materialize(_variables(df, measures, frequencies())))
+    tallies = once(lambda: _tallies(frequencies(), measures))
+    variables = once(lambda: materialize(_variables(df, measures, frequencies(), tallies())))
     tables = {
         "variables": variables,
         "alerts": lambda: _alerts(variables()),
         "frequent_values": lambda: _listed(frequencies(), [F.desc("n_rows"), "text", "number"]),
         "extreme_values": lambda: _extreme_values(frequencies(), measures),
-        "histograms": lambda: histogram(df, measures, HISTOGRAM_BINS),
+        "histograms": lambda: histogram(df, measures, HISTOGRAM_BINS, tallies=tallies()),
         "missing": lambda: missing_summary(df, only_missing=False),
     }
     if minimal:
@@ -84,7 +88,19 @@ def profile(
     }
 
 
-def _variables(df: DataFrame, measures: Sequence[str], frequencies: DataFrame) -> DataFrame:
+def _tallies(frequencies: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The frequencies of the measures, which give quartiles and histograms without more scans."""
+    names = F.lit(list(measures)).cast("array<string>")
+    return frequencies.where(F.col("column_name").isin(list(measures))).select(
+        (F.array_position(names, F.col("column_name")) - 1).cast("int").alias("_column"),
+        F.expr(f"{_NUMBER} AS value"),
+        "n_rows",
+    )
+
+
+def _variables(
+    df: DataFrame, measures: Sequence[str], frequencies: DataFrame, tallies: DataFrame
+) -> DataFrame:
     value = "IF(abs(raw) < double('inf'), raw, NULL)"
     shapes = (
         df.selectExpr(f"posexplode({doubles_sql(measures)}) AS (place, raw)")
@@ -97,7 +113,8 @@ def _variables(df: DataFrame, measures: Sequence[str], frequencies: DataFrame) -
         )
         .selectExpr(f"{name_at_sql(measures, 'place')} AS column_name", "* EXCEPT (place)")
     )
-    return describe_all(df, measures, frequencies).join(shapes, "column_name", "left")
+    known = quartiles(df, measures, tallies=tallies)
+    return describe_all(df, measures, frequencies, known).join(shapes, "column_name", "left")
 
 
 def _alerts(variables: DataFrame, linked: DataFrame | None = None) -> DataFrame:
@@ -122,6 +139,6 @@ def _listed(frequencies: DataFrame, order: Sequence) -> DataFrame:
 
 def _extreme_values(frequencies: DataFrame, measures: Sequence[str]) -> DataFrame:
     numbers = frequencies.where(F.col("column_name").isin(list(measures)))
-    size = F.expr("coalesce(number, try_cast(text AS DOUBLE))")
+    size = F.expr(_NUMBER)
     ends = {"smallest": _listed(numbers, [size.asc()]), "largest": _listed(numbers, [size.desc()])}
     return union_tagged(ends, "end")

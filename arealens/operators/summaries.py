@@ -91,14 +91,17 @@ def quartiles(
     by: Sequence[str] = (),
     exact: bool = True,
     overall: str | None = None,
+    tallies: DataFrame | None = None,
 ) -> DataFrame:
     """``q25``, ``q50`` and ``q75`` per group and numbered ``_column``.
 
     They are the costly part of descriptions, boxes and automatic bins. A job that needs several of
-    those for the same columns can compute them once and pass them as ``known``.
+    those for the same columns can compute them once and pass them as ``known``. ``tallies``, the
+    ``n_rows`` of each group, ``_column`` and finite ``value``, are read instead of ``df`` if given.
     """
-    keys, values = [*by, "_column"], melt_numbered(df, by, cols)
-    edges = quantile_edges(values, "value", [0.25, 0.5, 0.75], keys, exact, overall)
+    keys, values = [*by, "_column"], tallies or melt_numbered(df, by, cols)
+    weight = "n_rows" if tallies else None
+    edges = quantile_edges(values, "value", [0.25, 0.5, 0.75], keys, exact, overall, weight)
     return edges.selectExpr(*keys, *(f"quantiles[{i}] AS q{25 * (i + 1)}" for i in range(3)))
 
 
